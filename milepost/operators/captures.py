@@ -57,6 +57,11 @@ def filter_lines_regex(lines: DataFrame, pattern: str) -> DataFrame:
     return lines.where(search(text, pattern)).withColumns(groups)
 
 
+def matching_files(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The ``file_path`` of each file in which some line meets the rule."""
+    return lines.where(rule.holds(F.col("line"))).select("file_path").distinct()
+
+
 def examine_files(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Per file: whether some line meets the rule (``matched``), and its lines and jam lines."""
     line = F.col("line")
