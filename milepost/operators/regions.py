@@ -71,7 +71,9 @@ def assign_regions(
 ) -> DataFrame:
     """One row per point and ``region_code`` that contains it."""
     placed = with_regions(points, regions, lon, lat)
-    return placed.select(*points.columns, F.explode("regions").alias("region_code"))
+    # For a plain explode Spark would add a filter that works out the regions a second time.
+    rows = placed.select(*points.columns, F.explode_outer("regions").alias("region_code"))
+    return rows.where("region_code IS NOT NULL")
 
 
 def coverage_audit(observations: DataFrame, regions: DataFrame) -> DataFrame:

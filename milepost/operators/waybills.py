@@ -67,33 +67,31 @@ def movements(waybills: DataFrame, *columns: Column | str) -> DataFrame:
     destination. The last of several movements belongs to the terminating railroad.
     ``next_railroad`` takes over at the movement's end; a middle railroad may be unknown.
     """
-    kept = waybills.select(*columns).columns
     first_blank = " ".join(
         f"WHEN {junction} IS NULL THEN {count}" for count, junction in enumerate(JUNCTION_COLUMNS)
     )
+    junctions = F.expr(f"CASE {first_blank} ELSE {len(JUNCTION_COLUMNS)} END")
 
-    def per_movement(names: Sequence[str]) -> Column:
+    def pick(names: Sequence[str], index: str, final: str) -> str:
+        """The field at ``index``, from 0. Index ``final`` of a route takes the last of them."""
         *leading, terminal = names
-        earlier = f"slice(array({', '.join(leading)}), 1, junctions)"
-        return F.expr(f"concat({earlier}, array(if(junctions = 0, {leading[0]}, {terminal})))")
-
-    via = f"slice(array({', '.join(JUNCTION_COLUMNS)}), 1, junctions)"
-    routes = waybills.withColumn(
-        "junctions", F.expr(f"CASE {first_blank} ELSE {len(JUNCTION_COLUMNS)} END")
-    ).select(
-        *columns,
-        F.expr(f"concat(array(orig_splc), {via}, array(dest_splc))").alias("stops"),
-        per_movement(CARRIER_COLUMNS).alias("railroads"),
-        per_movement(DISTANCE_COLUMNS).alias("distances"),
-    )
-    return routes.select("*", F.posexplode("railroads").alias("index", "railroad")).selectExpr(
-        *kept,
-        "index + 1 AS movement_no",
-        "railroad",
-        f"stops[index] AS {ORIGIN}",
-        f"stops[index + 1] AS {DESTINATION}",
-        "distances[index] AS miles",
-        "get(railroads, index + 1) AS next_railroad",
+        earlier = f"get(array({', '.join(leading)}), {index})"
+        return f"if({index} > 0 AND {index} = {final}, {terminal}, {earlier})"
+
+    stops = ("orig_splc", *JUNCTION_COLUMNS, "dest_splc")
+    successor = pick(CARRIER_COLUMNS, "step + 1", "junctions")
+    stretch = {
+        "movement_no": "step + 1",
+        "railroad": pick(CARRIER_COLUMNS, "step", "junctions"),
+        ORIGIN: pick(stops, "step", "junctions + 1"),
+        DESTINATION: pick(stops, "step + 1", "junctions + 1"),
+        "miles": pick(DISTANCE_COLUMNS, "step", "junctions"),
+        "next_railroad": f"if(step < junctions, {successor}, NULL)",
+    }
+    return (
+        waybills.withColumn("junctions", junctions)
+        .withColumn("step", F.expr("explode(sequence(0, junctions))"))
+        .select(*columns, *[F.expr(sql).alias(name) for name, sql in stretch.items()])
     )
 
 
