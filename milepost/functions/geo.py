@@ -21,7 +21,7 @@ def map_cell(degrees: Column, cells_per_degree: int) -> Column:
 
 
 def length(x: Column, y: Column, z: Column) -> Column:
-    return F.sqrt(x * x + y * y + z * z)
+    return F.sqrt(x**2 + y**2 + z**2)
 
 
 def chord(a: Column, b: Column) -> Column:

@@ -5,18 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.text import contains_any, is_filled, strip
+from milepost.functions.text import contains_any, is_filled
 from milepost.functions.times import Period, utc_date
-from milepost.operators.captures import drop_jam_lines, is_jam, stamp
+from milepost.operators.captures import drop_jam_lines, is_jam, stamp, stripped
 from milepost.operators.decoding import good_lines, parse_lines
+from milepost.operators.statistics import count_by_case
+
+# The JSON names of variant types. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def _json_type(value: Column) -> Column:
-    """The JSON name of a variant's type."""
-    names = F.expr(
-        """map('STRING', 'string', 'BOOLEAN', 'boolean', 'OBJECT', 'object', 'ARRAY', 'array',
-               'VOID', 'null')"""
-    )
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
     return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
@@ -30,16 +36,17 @@ def _time_span() -> list[Column]:
 
 def key_inventory(lines: DataFrame) -> DataFrame:
     """Every top-level JSON key and value type of the lines that decode, with where and when."""
-    entries = F.map_entries(F.from_json(strip(F.col("line")), "map<string, variant>"))
-    shape = F.transform(
-        entries,
-        lambda entry: F.struct(
-            entry["key"].alias("json_key"), _json_type(entry["value"]).alias("json_type")
-        ),
-    )
+    entries = F.from_json(stripped(F.col("line")), "map<string, variant>")
+    # As in decoding, the last value of a repeated key is the one that counts.
+    is_repeated = F.expr("array_contains(slice(keys, pos + 2, size(keys)), key)")
     return (
         good_lines(lines)
-        .select("file_path", "pub_millis", F.inline(F.array_distinct(shape)))
+        .select("file_path", "pub_millis", entries.alias("entries"))
+        .select("*", F.map_keys("entries").alias("keys"))
+        .withColumn("keys", F.when(F.size(F.array_distinct("keys")) < F.size("keys"), F.col("keys")))
+        .select("file_path", "pub_millis", "keys", F.posexplode_outer("entries"))
+        .where(F.isnull("keys") | ~is_repeated)
+        .withColumns({"json_key": F.col("key"), "json_type": _json_type(F.col("value"))})
         .groupBy("json_key", "json_type")
         .agg(
             F.count("*").alias("observations"),
@@ -80,17 +87,9 @@ def text_filter_losses(lines: DataFrame) -> DataFrame:
         .when(stamp(line).isNull(), "no_stamp")
         .otherwise("wrong_stamp")
     )
-    fates = ("lost_to_jams", "no_stamp", "wrong_stamp", "kept")
-    return (
-        parse_lines(lines)
-        .where("reason IS NULL")
-        .select(F.trunc(utc_date(millis), "month").alias("month_start"), fate.alias("fate"))
-        .groupBy("month_start")
-        .agg(
-            F.count("*").alias("observations"),
-            *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
-        )
-    )
+    month = F.trunc(utc_date(millis), "month").alias("month_start")
+    sound = parse_lines(lines).where("reason IS NULL")
+    return count_by_case(sound, month, fate, ("lost_to_jams", "no_stamp", "wrong_stamp", "kept"))
 
 
 def compare_file_rules(lines: DataFrame, subtypes: Sequence[str], period: Period) -> DataFrame:

@@ -23,10 +23,15 @@ def drop_jam_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_jam(F.col("line")))
 
 
+def stripped(line: Column) -> Column:
+    """The line without outer white space. Nearly all have none, and skip the work."""
+    return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
+
+
 def stamp(line: Column) -> Column:
     """The 13 digits before a line's final brace, which are its time if that is the last key."""
-    digits = F.regexp_extract(F.right(strip(line), F.lit(14)), r"([0-9]{13})\}", 1)
-    return F.nullif(digits, F.lit("")).try_cast("bigint")
+    tail = F.substring(stripped(line).cast("binary"), -14, 14).cast("string")
+    return F.when(tail.rlike(r"[0-9]{13}\}"), F.substring(tail, 1, 13).try_cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -43,16 +48,16 @@ class LineRule:
     def holds(self, line: Column) -> Column:
         test = ~is_jam(line) & line.contains(self.period.leading_digits())
         if _TIME_GROUP in re.compile(self.pattern).groupindex:
-            millis = named_group(strip(line), self.pattern, _TIME_GROUP).try_cast("bigint")
+            millis = named_group(stripped(line), self.pattern, _TIME_GROUP).try_cast("bigint")
             return test & self.period.holds(millis)
         if self.pattern:
-            test &= search(strip(line), self.pattern)
+            test &= search(stripped(line), self.pattern)
         return test & self.period.holds(stamp(line))
 
 
 def filter_lines_regex(lines: DataFrame, pattern: str) -> DataFrame:
     """The lines in whose stripped text ``pattern`` is found, with a column per named group."""
-    text = strip(F.col("line"))
+    text = stripped(F.col("line"))
     groups = {name: named_group(text, pattern, name) for name in re.compile(pattern).groupindex}
     return lines.where(search(text, pattern)).withColumns(groups)
 

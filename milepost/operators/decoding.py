@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.codes import subtype_code, type_code
-from milepost.functions.text import DECIMAL, contains_any, matches_whole, strip
+from milepost.functions.text import DECIMAL, contains_any, matches_whole
 from milepost.functions.times import Period, is_usable_time
-from milepost.operators.captures import drop_jam_lines
+from milepost.operators.captures import drop_jam_lines, stripped
+from milepost.operators.evaluation import with_columns_once
 from milepost.operators.validation import Checked
 from milepost.schemas.alerts import ALERT_COLUMNS
 from milepost.sources.lines import LINE_KEY
@@ -45,21 +46,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     # Spark's parser stops after the first value. Putting a closing element behind the line makes
     # it read to the end, so trailing text is an error.
-    enveloped = F.concat(F.lit("["), strip(F.col("line")), F.lit(',{"closesLine":true}]'))
-    # Filters are not pushed through a generator, so each line is parsed only once.
-    parsed_once = F.explode(F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)))
+    enveloped = F.concat(F.lit("["), stripped(F.col("line")), F.lit(',{"closesLine":true}]'))
+    alert = F.expr("if(size(_json) = 2 AND get(_json, 1).closesLine, get(_json, 0), NULL)")
+    parsed = with_columns_once(
+        lines.withColumn("_json", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)),
+        _alert=alert,
+        latitude=_numeric(F.expr("get(_json, 0).location.y")),
+        longitude=_numeric(F.expr("get(_json, 0).location.x")),
+    )
 
     def key(name: str) -> Column:
-        return F.expr(f"get(_json, 0).{name}")
+        return F.col(f"_alert.{name}")
 
     millis = key("pubMillis")
-    longitude, latitude = _numeric(key("location.x")), _numeric(key("location.y"))
-    is_object = F.expr("size(_json) = 2 AND get(_json, 0) IS NOT NULL AND get(_json, 1).closesLine")
     has_time = is_usable_time(millis)
     reason = (
-        F.when(~is_object.eqNullSafe(True), "not_json_object")
+        F.when(F.isnull("_alert"), "not_json_object")
         .when(~has_time.eqNullSafe(True), "bad_time")
-        .when(longitude.isNull() | latitude.isNull(), "bad_location")
+        .when(F.isnull("latitude") | F.isnull("longitude"), "bad_location")
     )
     columns = {
         "uuid": key("uuid"),
@@ -74,13 +78,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "street": key("street"),
         "pub_millis": millis,
         "report_time_utc": F.timestamp_millis(F.when(has_time, millis)),
-        "latitude": latitude,
-        "longitude": longitude,
         "type": key("type"),
         "subtype": key("subtype"),
         "reason": reason,
     }
-    return lines.withColumn("_json", parsed_once).withColumns(columns).drop("_json")
+    return parsed.withColumns(columns).drop("_json", "_alert")
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

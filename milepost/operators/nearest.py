@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from milepost.functions import geo
 from milepost.limits import POINTS_PER_CELL
 from milepost.operators.ordering import top_per_key
-from milepost.operators.skew import lookup_join
+from milepost.operators.skew import lookup_join, spread
 from milepost.workspace import materialize
 
 # Each level divides a cube's edge by 8. At the last level the edge is about a centimetre.
 _DIVISIONS = 8
 _LAST_LEVEL = 10
 
-# Distances that agree to this many decimals of a nautical mile, or 2 micrometres, are a tie.
-_TIE_DECIMALS = 9
+# Distances that agree to 2 micrometres are a tie, and bounds leave room for one.
+_TIE_NM = 1e-9
+_SLACK = 10 * _TIE_NM
 
 
 def _locate(points: DataFrame) -> DataFrame:
@@ -32,11 +33,14 @@ def _locate(points: DataFrame) -> DataFrame:
 
 
 def _cube(at: str, level: int) -> Column:
-    """The cube of a level that holds a position. Level 0 has one cube around the whole Earth."""
+    """An id for the cube of a level that holds a position. At level 0 one cube holds the Earth.
+
+    Should two cubes ever share an id, a search would only visit both.
+    """
     half = 1.001 * geo.SPHERE.equator_radius
     edge = 2 * half / _DIVISIONS**level
-    indexes = [f"floor(({at}.{axis} + {half}D) / {edge}D) AS {axis}" for axis in geo.AXES]
-    return F.expr(f"struct({level} AS level, {', '.join(indexes)})")
+    indexes = [f"floor(({at}.{axis} + {half}D) / {edge}D)" for axis in geo.AXES]
+    return F.expr(f"xxhash64({level}, {', '.join(indexes)})")
 
 
 def _summaries(candidates: DataFrame, level: int) -> DataFrame:
@@ -45,24 +49,26 @@ def _summaries(candidates: DataFrame, level: int) -> DataFrame:
         F.struct(*[pick(f"other_at.{axis}").alias(axis) for axis in geo.AXES]).alias(name)
         for name, pick in (("low", F.min), ("high", F.max))
     ]
-    return candidates.groupBy(
-        _cube("other_at", level - 1).alias("cube"), _cube("other_at", level).alias("part")
-    ).agg(F.count("*").alias("size"), F.min(F.struct("other_id", "other_at")).alias("one"), *corners)
+    member = F.min(F.struct("other_id", "other_at")).alias("member")
+    cubes = _cube("other_at", level - 1).alias("cube"), _cube("other_at", level).alias("part")
+    return candidates.groupBy(*cubes).agg(F.count("*").alias("size"), member, *corners)
 
 
 def _step_down(searches: DataFrame, summaries: DataFrame) -> DataFrame:
     """Replace each search's cubes with those of their parts that may hold its nearest."""
     at = F.col("at")
-    seen = F.when(F.col("one.other_id") != F.col("id"), geo.chord(at, F.col("one.other_at")))
-    bounds = (
+    seen = geo.chord(at, F.col("member.other_at"))
+    searches = spread(searches, "id")
+    improved = (
         lookup_join(searches, summaries, ["cube"])
+        .where((seen < F.col("bound")) & (F.col("member.other_id") != F.col("id")))
         .groupBy("id")
-        .agg(F.min(F.least(seen, "bound")).alias("bound"))
+        .agg(F.min(seen).alias("seen"))
     )
-    gap = geo.box_gap(at, at, F.col("low"), F.col("high"))
+    bounded = searches.join(improved, "id", "left").withColumn("bound", F.least("bound", "seen"))
     return (
-        lookup_join(searches.drop("bound").join(bounds, "id"), summaries, ["cube"])
-        .where(gap <= F.col("bound") + 10.0 ** (1 - _TIE_DECIMALS))
+        lookup_join(bounded, summaries, ["cube"])
+        .where(geo.box_gap(at, at, F.col("low"), F.col("high")) <= F.col("bound") + _SLACK)
         .select("id", "at", "bound", F.col("part").alias("cube"), "size")
     )
 
@@ -90,13 +96,12 @@ def nearest_points(points: DataFrame, candidates: DataFrame) -> DataFrame:
 
     cubes = F.array(*[_cube("other_at", level + 1) for level in range(len(finals))])
     members = candidates.withColumn("cube", F.explode(cubes))
-    nm = geo.SPHERE.arc(geo.chord(F.col("at"), F.col("other_at")))
-    tie = F.rint(F.col("nm") * 10**_TIE_DECIMALS).alias("tie")
+    straight = geo.chord(F.col("at"), F.col("other_at"))
+    tie = F.rint(F.col("nm") / _TIE_NM).alias("tie")
     nearest = (
-        lookup_join(reduce(DataFrame.union, finals), members, ["cube"])
-        .where("id <> other_id")
-        .where(geo.chord(F.col("at"), F.col("other_at")) <= F.col("bound") + 1e-8)
-        .withColumn("nm", nm)
+        lookup_join(spread(reduce(DataFrame.union, finals), "id"), members, ["cube"])
+        .where((straight <= F.col("bound") + _SLACK) & (F.col("id") != F.col("other_id")))
+        .withColumn("nm", geo.SPHERE.arc(straight))
         .groupBy("id")
         .agg(F.min(F.struct(tie, F.col("other_id").alias("nearest_id"), "nm")).alias("best"))
     )

@@ -5,8 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.operators.skew import lookup_join
 from milepost.workspace import materialize
 
+# Large groups are numbered in slices of at most 2^15 rows.
+_SLICE_BITS = 15
+
 
 def _one_per_key(
     df: DataFrame,
@@ -56,15 +60,16 @@ def number_within(
 ) -> DataFrame:
     """Number the rows of each key from 1 and give the group's size. Null is a key like any other.
 
-    The rows are cut into even slices of the overall order, so a large group spans several
-    tasks. Each slice is numbered alone and then shifted by the group's rows in earlier slices.
+    The rows are sorted and cut into short slices, so a large group spans many tasks. A group's
+    piece in each slice is numbered alone and then shifted by its rows in earlier slices.
     """
-    ranged = materialize(df).repartitionByRange(key, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    in_order = materialize(df).orderBy(key, *order)
+    slice_no = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+    sliced = materialize(in_order.withColumn("_slice", slice_no))
     sliced = sliced.withColumn("_piece", F.struct(key, "_slice"))
 
     group = Window.partitionBy(f"_piece.{key}")
-    shifts = (
+    shifts = materialize(
         sliced.groupBy("_piece")
         .count()
         .withColumn("_before", F.sum("count").over(group.orderBy("_piece")) - F.col("count"))
@@ -72,9 +77,8 @@ def number_within(
         .where("_size > count")
         .drop("count")
     )
-    piece = Window.partitionBy("_piece")
-    # Only a slice's first and last group can reach beyond it: at most two shifts per slice.
-    return sliced.join(F.broadcast(shifts), "_piece", "left").select(
+    piece = Window.partitionBy(key, "_slice")
+    return lookup_join(sliced, shifts, ["_piece"], "left").select(
         *df.columns,
         (F.row_number().over(piece.orderBy(*order)) + F.zeroifnull("_before")).alias(number),
         F.coalesce("_size", F.count("*").over(piece)).alias(size),

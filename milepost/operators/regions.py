@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import is_usable_position
 from milepost.functions.text import DECIMAL, matches_whole
 from milepost.operators.skew import lookup_join
+from milepost.operators.statistics import count_by_case
 
 _TILE = ("tile_x", "tile_y")
 
@@ -86,13 +87,5 @@ def coverage_audit(observations: DataFrame, regions: DataFrame) -> DataFrame:
         .otherwise("in_none")
     )
     places = ("no_position", "in_own", "in_other", "in_none")
-    counts = (
-        with_regions(observations, regions)
-        .select("region_code", place.alias("place"))
-        .groupBy("region_code")
-        .agg(
-            F.count("*").alias("observations"),
-            *[F.count_if(F.col("place") == name).alias(name) for name in places],
-        )
-    )
+    counts = count_by_case(with_regions(observations, regions), "region_code", place, places)
     return regions.select("region_code").join(counts, "region_code", "left").fillna(0)

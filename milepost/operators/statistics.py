@@ -11,6 +11,20 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
+def count_by_case(
+    df: DataFrame, key: Column | str, case: Column, names: Sequence[str]
+) -> DataFrame:
+    """Per key, its ``observations`` and a column for how many of them ``case`` gives each name."""
+    counts = df.groupBy(key, case.alias("case")).count()
+    return counts.groupBy(counts.columns[0]).agg(
+        F.sum("count").alias("observations"),
+        *[
+            F.sum(F.when(F.col("case") == name, F.col("count")).otherwise(0)).alias(name)
+            for name in names
+        ],
+    )
+
+
 def describe(
     df: DataFrame, keys: Sequence[str], measure: str, percentiles: Sequence[int] = (25, 50, 75)
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.text import is_filled, matches_whole
+from milepost.operators.evaluation import with_columns_once
 from milepost.schemas.fields import TEXT, Field, FieldType
 
 
@@ -83,17 +84,30 @@ def typed_sql(text_sql: str, field: Field) -> str:
 
 def split_on_fault(df: DataFrame, record_fault: Column) -> Checked:
     """The rows without a fault, still untyped, and the others with ``reason, field_name``."""
-    judged = df.withColumn("_fault", record_fault)
+    judged = with_columns_once(df, _fault=record_fault)
     return Checked(
         judged.where("_fault IS NULL").drop("_fault"),
         judged.where("_fault IS NOT NULL").select(*df.columns, "_fault.*"),
     )
 
 
+def _is_plain(field: Field) -> Column:
+    """A quick test that only valid values pass."""
+    value = F.col(f"`{field.name}`")
+    if field.type.plain:
+        sound = matches_whole(value, field.type.plain)
+    else:
+        sound = _is_of_type(value, field.type)
+    if field.max_length:
+        sound &= F.length(value) <= field.max_length
+    return F.when(is_filled(value), sound).otherwise(not field.required)
+
+
 def enforce_schema(df: DataFrame, fields: Sequence[Field]) -> Checked:
     """Validate and type the text columns named by ``fields``. Other columns pass through."""
     declared = {field.name: field for field in fields}
-    sound, rejected = split_on_fault(df, first_fault(F.array(*declared), fields))
+    is_plain = F.array_min(F.array(*map(_is_plain, fields)))
+    sound, rejected = split_on_fault(df, F.when(~is_plain, first_fault(F.array(*declared), fields)))
     typed = [
         typed_sql(f"`{name}`", declared[name]) if name in declared else f"`{name}`"
         for name in df.columns

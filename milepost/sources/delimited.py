@@ -50,7 +50,7 @@ def parse_delimited(
     sound, rejected = split_on_fault(records, record_fault)
     typed = sound.withColumn("_values", values).selectExpr(
         *[name for name in lines.columns if name != "line"],
-        *[typed_sql(f"_values[{place}]", field) for place, field in enumerate(fields)],
+        *[typed_sql(f"get(_values, {place})", field) for place, field in enumerate(fields)],
     )
     return Checked(typed, rejected)
 

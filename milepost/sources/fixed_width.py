@@ -1,12 +1,13 @@
 """Records whose fields lie at fixed byte positions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.text import WHITE_SPACE, strip
+from milepost.functions.text import matches_whole, strip
 from milepost.operators.validation import (
     Checked,
     fault,
@@ -21,6 +22,8 @@ from milepost.sources.lines import read_lines
 # How many digits always fit each integer type.
 _SAFE_DIGITS = {INT: 9, BIGINT: 18}
 
+_PRINTABLE = "[ -~]"
+
 _Placed = Sequence[tuple[int, Field]]
 
 
@@ -33,51 +36,73 @@ def _place(layout: Sequence[Field], columns: Collection[str] | None = None) -> _
     return [(start, f) for start, f in zip(starts, layout) if columns is None or f.name in columns]
 
 
+def _run(characters: str, count: int) -> str:
+    return characters * count if count < 2 else f"{characters}{{{count}}}"
+
+
 def _plain_field(field: Field) -> str:
     """A pattern for the everyday valid values: printable ASCII, or digits that fill the field."""
     width = field.width
-    forms = [] if field.required else [f" {{{width}}}"]
+    forms = [] if field.required else [_run(" ", width)]
     if field.type == TEXT and (field.max_length or width) >= width:
-        forms.append(f"[!-~][ -~]{{{width - 1}}}")
-    elif field.type == DOUBLE:
-        forms.append(f"[0-9]{{{width}}}")
+        forms.append("[!-~]" + _run(_PRINTABLE, width - 1))
+    elif field.type == DOUBLE or width <= _SAFE_DIGITS.get(field.type, 0):
+        forms.append(_run("[0-9]", width))
+    if field.type == DOUBLE:
         forms += [rf"[0-9]{{{n}}}\.[0-9]{{{width - n - 1}}}" for n in range(1, width - 1)]
-    elif width <= _SAFE_DIGITS.get(field.type, 0):
-        forms.append(f"[0-9]{{{width}}}")
-    return f"(?>{'|'.join(forms)})" if forms else "(?!)"
+    return forms[0] if len(forms) == 1 else f"(?>{'|'.join(forms) or '(?!)'})"
 
 
 def _plain_record(placed: _Placed) -> str:
     pattern, position = r"\A", 1
     for start, field in placed:
         if start > position:
-            pattern += f"[ -~]{{{start - position}}}"
+            pattern += _run(_PRINTABLE, start - position)
         pattern += _plain_field(field)
         position = start + field.width
     return pattern
 
 
-def _values(placed: _Placed) -> Column:
-    """The stripped text of every field. A character cut by a field's edge becomes U+FFFD."""
+def _map_fields(placed: _Placed, convert: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``convert(stripped text, width)`` for every field of the line.
+
+    Bytes that are not UTF-8, such as half of a character at a field's edge, become ``?``.
+    """
     spans = literal_rows(
         [{"start": start, "width": field.width} for start, field in placed],
         "start: int, width: int",
     )
 
     def cut(record: Column, span: Column) -> Column:
-        piece = F.substring(record, span["start"], span["width"])
-        return strip(F.make_valid_utf8(piece.cast("string")))
+        text = F.substring(record, span["start"], span["width"]).cast("string")
+        mended = F.translate(F.make_valid_utf8(text), "\N{REPLACEMENT CHARACTER}", "?")
+        return convert(strip(F.coalesce(F.try_validate_utf8(text), mended)), span["width"])
 
     return F.zip_with(F.array_repeat(F.col("line").cast("binary"), len(placed)), spans, cut)
 
 
+def _first_fault(placed: _Placed) -> Column:
+    values = _map_fields(placed, lambda text, width: text)
+    return first_fault(values, [field for _, field in placed], forbid_tabs=True)
+
+
+def _with_record(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    """Add ``_record``: the line's bytes, in which every field is UTF-8 padded only with spaces.
+
+    Printable ASCII is like that already. Rebuilding the few other lines here halves the cost of
+    cutting a field from all the rest.
+    """
+    padded = _map_fields(
+        _place(layout), lambda text, width: F.rpad(text.cast("binary"), width, F.lit(b" "))
+    )
+    line = F.col("line")
+    rebuilt = F.array_join(padded.cast("array<string>"), "")
+    record = F.when(matches_whole(line, _PRINTABLE + "*+"), line).otherwise(rebuilt)
+    return lines.withColumn("_record", record.cast("binary"))
+
+
 def _value_sql(start: int, field: Field) -> str:
-    piece = f"string(substr(_record, {start}, {field.width}))"
-    if field.type == TEXT:
-        piece = f"make_valid_utf8({piece})"
-    elif field.required:
-        return piece
-    return f"btrim({piece}, '{WHITE_SPACE}')"
+    return f"trim(string(substr(_record, {start}, {field.width})))"
 
 
 def _is_short(layout: Sequence[Field]) -> Column:
@@ -97,10 +122,10 @@ def parse_fixed_width(
     record_fault = (
         F.when(_is_short(layout), fault("short_record"))
         .when(line.rlike(_plain_record(placed)), None)
-        .otherwise(first_fault(_values(placed), [field for _, field in placed], forbid_tabs=True))
+        .otherwise(_first_fault(placed))
     )
     sound, rejected = split_on_fault(lines.where(line.isNotNull()), record_fault)
-    typed = sound.withColumn("_record", line.cast("binary")).selectExpr(
+    typed = _with_record(sound, layout).selectExpr(
         *[name for name in lines.columns if name != "line"],
         *[typed_sql(_value_sql(start, field), field) for start, field in placed],
     )
@@ -122,12 +147,14 @@ def to_tab_delimited(
     Only lines that cannot be written that way are rejected: short ones, and those with a tab
     inside a field.
     """
-    placed = _place(layout, columns)
-    as_text = [Field(field.name, TEXT, required=False) for _, field in placed]
-    values = _values(placed)
-    line = F.col("line")
+    placed = _place([replace(field, type=TEXT, required=False) for field in layout], columns)
     record_fault = F.when(_is_short(layout), fault("short_record")).when(
-        line.contains("\t"), first_fault(values, as_text, forbid_tabs=True)
+        F.col("line").contains("\t"), _first_fault(placed)
     )
-    sound, rejected = split_on_fault(lines.where(line.isNotNull()), record_fault)
-    return Checked(sound.withColumn("tsv_line", F.array_join(values, "\t")).drop("line"), rejected)
+    sound, rejected = split_on_fault(lines.where("line IS NOT NULL"), record_fault)
+    values = ", ".join(_value_sql(start, field) for start, field in placed)
+    converted = _with_record(sound, layout).selectExpr(
+        *[name for name in lines.columns if name != "line"],
+        rf"concat_ws('\t', {values}) AS tsv_line",
+    )
+    return Checked(converted, rejected)

@@ -57,8 +57,8 @@ def _kind(data_type: pa.DataType) -> str:
     return str(data_type).split("[")[0].split("<")[0]
 
 
-def assert_same_rows(df, sql: str, data_dir: str) -> None:
-    """The DataFrame has the statement's column names, types and rows, in any order."""
+def assert_same_rows(df, sql: str, data_dir: str) -> int:
+    """Check for the statement's column names, types and rows, in any order, and count the rows."""
     actual = df.toArrow()
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
@@ -68,3 +68,4 @@ def assert_same_rows(df, sql: str, data_dir: str) -> None:
     rows = [sorted(map(_plain, table.to_pylist()), key=_order) for table in (actual, expected)]
     for got, wanted in zip(*rows):
         assert _same(got, wanted), f"\n   got {got}\nwanted {wanted}"
+    return actual.num_rows

@@ -1,7 +1,5 @@
 """Every query with an exact result equals its DuckDB statement."""
 
-import os
-
 import pytest
 
 from milepost.plans.catalog import QUERIES
@@ -11,9 +9,11 @@ EXACT = [name for name in QUERIES if statement(name)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_query_equals_its_statement(spark, data_root, tables, name):
-    data_dir = f"{data_root}/{tables}"
-    if tables == "odd" and not os.path.isdir(data_dir):
-        pytest.skip("there is no copy of the tables with extra nulls and repeats")
-    assert_same_rows(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_query_on_sample_tables(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.01"
+    assert assert_same_rows(QUERIES[name](spark, data_dir), statement(name), data_dir) > 0
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_on_edge_cases(spark, odd_dir, name):
+    assert assert_same_rows(QUERIES[name](spark, odd_dir), statement(name), odd_dir) > 0
