@@ -39,9 +39,16 @@ class SnapshotArchive:
     def scan(self, regions: Sequence[str] = (), dates: Sequence[date | str] = ()) -> DataFrame:
         """The stored snapshots of some regions and dates; empty means all.
 
-        Other regions are not even listed, and other dates are not read.
+        Other regions are not even listed, and other dates are not read. Region-days that a
+        stopped run was rewriting are read from its copy.
         """
-        stored = self._stored(regions)
+        stored = self._stored(regions).drop("file")
+        for copy in self._unpublished_copies():
+            pending = self._read_copy(copy)
+            if regions:
+                pending = pending.where(F.col("region_code").isin(list(regions)))
+            unaffected = lookup_join(stored, self._days_of(pending), REGION_DAY, "left_anti")
+            stored = unaffected.unionByName(pending)
         if dates:
             stored = stored.where(F.col("capture_date").isin([F.to_date(F.lit(d)) for d in dates]))
         return stored.select(*SNAPSHOT.names, "archive_key", "capture_date")
@@ -82,6 +89,7 @@ class SnapshotArchive:
 
     def compact(self) -> int:
         """Rewrite the region-days that have gathered new files, and return how many there were."""
+        self._finish_stopped_rewrites()
         is_scattered = F.min("file") != F.max("file")
         days = materialize(
             self._stored()
@@ -138,17 +146,25 @@ class SnapshotArchive:
         self._publish(copy.path)
         copy.remove()
 
+    def _read_copy(self, copy: str) -> DataFrame:
+        return self.spark.read.schema(_STORED).parquet(f"{copy}/rows")
+
     def _publish(self, copy: str) -> None:
-        rows = self.spark.read.schema(_STORED).parquet(f"{copy}/rows")
-        writer = self._writer(rows, compacted=True).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.root, mode="overwrite")
+        writer = self._writer(self._read_copy(copy), compacted=True)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
         files.touch(self.spark, f"{copy}.published")
 
-    def _finish_stopped_rewrites(self) -> None:
+    def _unpublished_copies(self) -> list[str]:
         names = set(files.child_names(self.spark, self._rewrites))
-        for name in names:
-            if f"{name}.complete" in names and f"{name}.published" not in names:
-                self._publish(f"{self._rewrites}/{name}")
+        return [
+            f"{self._rewrites}/{name}"
+            for name in names
+            if f"{name}.complete" in names and f"{name}.published" not in names
+        ]
+
+    def _finish_stopped_rewrites(self) -> None:
+        for copy in self._unpublished_copies():
+            self._publish(copy)
 
 
 def _latest_deliveries(rows: DataFrame) -> DataFrame:

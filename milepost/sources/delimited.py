@@ -79,6 +79,7 @@ def load_quoted(
         sep=separator,
         header=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep="\n",
     )

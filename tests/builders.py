@@ -1,5 +1,7 @@
 """Small inputs for tests. Every value here is made up."""
 
+import csv
+import io
 import json
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -129,6 +131,12 @@ def part_texts(folder: Path) -> list[str]:
     return [part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*"))]
 
 
+def records(folder: Path, separator: str = ",") -> list[dict]:
+    """The records of a delimited export, read without Spark."""
+    texts = [io.StringIO(text, newline="") for text in part_texts(folder)]
+    return [record for text in texts for record in csv.DictReader(text, delimiter=separator)]
+
+
 def rows(df, *columns) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
     found = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]

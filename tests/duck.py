@@ -20,6 +20,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def statement(query_name: str) -> str | None:
     """The SQL that stands beside a named query, if its result can be stated exactly."""
     try:
