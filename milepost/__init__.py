@@ -1,3 +1 @@
 """Road, rail and airport data jobs on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -101,14 +101,19 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             options = _flag_options(parameter)
             if job is query and parameter.name == "name":
-                options["choices"] = sorted(QUERIES)
+                options |= {"choices": sorted(QUERIES), "metavar": "NAME"}
             command.add_argument("--" + parameter.name.replace("_", "-"), **options)
+    commands.add_parser("list-queries", help="Describe the named queries.").set_defaults(job=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
+    if job is None:
+        for name, named_query in QUERIES.items():
+            print(f"{name:30} {inspect.getdoc(named_query).splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"milepost {job.__name__}").getOrCreate()

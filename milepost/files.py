@@ -10,9 +10,9 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def any_match(spark: SparkSession, glob: str) -> bool:
+    system, location = _locate(spark, glob)
+    return bool(system.globStatus(location))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -30,6 +30,11 @@ def contains_any(text: Column, pieces: Iterable[str]) -> Column:
     return reduce(operator.or_, [text.contains(piece) for piece in pieces], F.lit(False))
 
 
+def uri_decode(text: Column) -> Column:
+    """Undo the percent escapes of a file's URI. Unlike in a web form, a plus stays a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def search(text: Column, pattern: str) -> Column:
     """Whether a regular expression, written as for Python, matches anywhere in the text."""
     return text.rlike(_for_jvm(pattern))

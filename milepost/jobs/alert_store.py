@@ -10,8 +10,8 @@ from milepost.operators.ordering import last_per_key
 from milepost.operators.snapshots import OBSERVATION_ORDER, observed
 from milepost.schemas.alerts import DECODED_SCHEMA
 from milepost.sinks.incremental import Ledger, MergedTable
-from milepost.sinks.tables import replace_table
-from milepost.sources.lines import number_lines, scan_lines
+from milepost.sinks.tables import replace_table, write_partitioned
+from milepost.sources.lines import list_files, number_lines, only_files, scan_lines
 from milepost.sources.snapshots import read_snapshots
 from milepost.workspace import materialize
 
@@ -22,11 +22,20 @@ class AlertStore:
     """Decoded alerts laid out by UTC report date. Each capture file is loaded exactly once."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.ledger = Ledger(spark, root, ["file_path"])
+        self.ledger = Ledger(spark, root)
 
     def load(self, lines: DataFrame) -> bool:
         """Load the files among ``lines`` that are new, and say whether there were any."""
-        return self.ledger.load(lines, self._write)
+
+        def write(files: DataFrame, run: int) -> None:
+            parsed = parse_lines(drop_jam_lines(number_lines(only_files(lines, files))))
+            alerts, rejected = split_parsed(materialize(without_decoded_text(parsed)))
+            replace_table(rejected, self.ledger.run_path("quarantine", run))
+            dated = alerts.withColumn("report_date", utc_date(F.col("pub_millis")))
+            path = self.ledger.run_path("alerts", run)
+            write_partitioned(dated, path, ["report_date"], "replace_all")
+
+        return self.ledger.load(list_files(lines), write)
 
     def alerts(self) -> DataFrame:
         return self.ledger.committed("alerts", f"{DECODED_SCHEMA}, run int, report_date date")
@@ -48,28 +57,24 @@ class AlertStore:
             )
         )
 
-    def _write(self, lines: DataFrame, run: int) -> None:
-        parsed = parse_lines(drop_jam_lines(number_lines(lines)))
-        alerts, rejected = split_parsed(materialize(without_decoded_text(parsed)))
-        replace_table(rejected, f"{self.ledger.root}/quarantine/run={run}")
-        (
-            alerts.withColumn("report_date", utc_date(F.col("pub_millis")))
-            .hint("rebalance", "report_date")
-            .write.partitionBy("report_date")
-            .option("partitionOverwriteMode", "static")
-            .parquet(f"{self.ledger.root}/alerts/run={run}", mode="overwrite")
-        )
-
 
 class CurrentAlerts:
     """The last captured version of every alert. Batches may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MergedTable(spark, root, ["snapshot_id"])
+        self.table = MergedTable(spark, root)
 
     def merge(self, snapshots: DataFrame) -> bool:
         """Merge the snapshots that are new, and say whether there were any."""
-        return self.table.ledger.load(snapshots, self._write)
+
+        def write(deliveries: DataFrame, run: int) -> None:
+            news = snapshots.join(deliveries, "snapshot_id", "left_semi")
+            versions = observed(news, "uuid", *_VERSION_FIELDS).withColumns(
+                {"first_captured_at": F.col("captured_at"), "observations": F.lit(1)}
+            )
+            self.table.write_merged(versions, run, self._fold)
+
+        return self.table.load(snapshots.select("snapshot_id"), write)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -82,12 +87,6 @@ class CurrentAlerts:
             "observations",
         )
 
-    def _write(self, snapshots: DataFrame, run: int) -> None:
-        versions = observed(snapshots, "uuid", *_VERSION_FIELDS).withColumns(
-            {"first_captured_at": F.col("captured_at"), "observations": F.lit(1)}
-        )
-        self.table.write_merged(versions, run, self._fold)
-
     @staticmethod
     def _fold(versions: DataFrame) -> DataFrame:
         return last_per_key(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.codes import SAFETY_SUBTYPES
 from milepost.functions.times import Period
-from milepost.operators.captures import LineRule, examine_files, ingest_counters, lines_of_files
+from milepost.operators.captures import LineRule, examine_files, ingest_counters
 from milepost.operators.decoding import (
     parse_lines,
     select_alerts,
@@ -20,7 +20,7 @@ from milepost.operators.decoding import (
 from milepost.schemas.alerts import ALERT_COLUMNS
 from milepost.sinks.reports import write_extract, write_study
 from milepost.sinks.tables import replace_table
-from milepost.sources.lines import number_lines, read_lines, scan_lines
+from milepost.sources.lines import number_lines, only_files, read_lines, scan_lines
 from milepost.sources.tables import Table
 from milepost.workspace import materialize
 
@@ -33,7 +33,8 @@ class Study(NamedTuple):
 
 
 def _replace_subset(lines: DataFrame, files: DataFrame, subset: Table) -> DataFrame:
-    return replace_table(number_lines(lines_of_files(lines, files)), subset)
+    content = number_lines(only_files(lines, files)).where("line IS NOT NULL")
+    return replace_table(content, subset)
 
 
 def run_alert_study(

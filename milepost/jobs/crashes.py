@@ -15,6 +15,7 @@ from milepost.operators.crashes import (
 from milepost.operators.decoding import decode_alerts
 from milepost.operators.linkage import CELLS_PER_DEGREE, monthly_grid
 from milepost.operators.ordering import last_per_key
+from milepost.operators.skew import lookup_join
 from milepost.operators.validation import Checked
 from milepost.schemas.crashes import STATE_FIELDS
 from milepost.sinks.incremental import MergedTable
@@ -46,24 +47,27 @@ class CurrentCrashes:
     """The latest valid record of every case. Releases may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MergedTable(spark, root, ["release_no", "file_path"])
+        self.table = MergedTable(spark, root)
 
     def merge(self, lines: DataFrame) -> bool:
         """Merge the release files that are new, and say whether there were any."""
-        return self.table.ledger.load(with_release(lines), self._write)
+        lines = with_release(lines)
+        release_file = ["release_no", "file_path"]
+
+        def write(files: DataFrame, run: int) -> None:
+            valid, rejected = parse_crashes(lookup_join(lines, files, release_file, "left_semi"))
+            replace_table(rejected, self.table.run_path("quarantine", run))
+            history = {"first_release_no": F.col("release_no"), "versions": F.lit(1)}
+            self.table.write_merged(valid.withColumns(history), run, self._fold)
+
+        return self.table.load(lines.select(*release_file).distinct(), write)
 
     def read(self) -> DataFrame:
         """All 52 fields and the source line, with ``first_release_no`` and ``versions``."""
         return self.table.read()
 
     def quarantine(self) -> DataFrame:
-        return self.table.ledger.committed("quarantine")
-
-    def _write(self, lines: DataFrame, run: int) -> None:
-        valid, rejected = parse_crashes(lines)
-        replace_table(rejected, f"{self.table.ledger.root}/quarantine/run={run}")
-        records = valid.withColumns({"first_release_no": F.col("release_no"), "versions": F.lit(1)})
-        self.table.write_merged(records, run, self._fold)
+        return self.table.committed("quarantine")
 
     @staticmethod
     def _fold(records: DataFrame) -> DataFrame:

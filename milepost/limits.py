@@ -33,8 +33,11 @@ POINTS_PER_CELL = Limit("spark.milepost.pointsPerCell", 64)
 # The most graph edges that one task holds in memory.
 EDGES_PER_TASK = Limit("spark.milepost.edgesPerTask", 1_000_000)
 
-# How many route searches share one copy of a network.
-SEARCHES_PER_TASK = Limit("spark.milepost.searchesPerTask", 1_000)
+# How many trips are routed over one copy of a network.
+TRIPS_PER_TASK = Limit("spark.milepost.tripsPerTask", 2_000)
+
+# The longest list of wanted files that is handed to a scan as a filter instead of being joined.
+FILES_PER_FILTER = Limit("spark.milepost.filesPerFilter", 20_000)
 
 # The most input that one batch of a stream takes on, so that a backlog is worked off in steps.
 BYTES_PER_BATCH = Limit("spark.milepost.bytesPerBatch", 64 * 2**30)

@@ -57,11 +57,8 @@ def estimate_crashes(training: DataFrame, cells: DataFrame) -> DataFrame:
     """
     if training.isEmpty():
         return cells.withColumn("estimated_crashes", F.lit(0.0))
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LinearRegression(labelCol="crashes", weightCol="weight", solver="normal", regParam=0.01),
-        ]
-    ).fit(training.withColumn("weight", 1 / F.col("alerts")))
+    features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    fit = LinearRegression(labelCol="crashes", weightCol="weight", solver="normal", regParam=0.01)
+    model = Pipeline(stages=[features, fit]).fit(training.withColumn("weight", 1 / F.col("alerts")))
     estimate = F.greatest("prediction", F.lit(0.0)).alias("estimated_crashes")
     return model.transform(cells).select(*cells.columns, estimate)

@@ -37,7 +37,7 @@ def score_alerts(training: DataFrame, alerts: DataFrame) -> DataFrame:
     if not 0 < matches < total:
         return alerts.withColumn("score", F.lit((matches + 1) / (total + 2)))
     features = _features()
-    examples = training.select(features.alias("features"), F.col("matched").cast("int").alias("label"))
+    examples = training.select(features.alias("features"), F.expr("int(matched) AS label"))
     model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples)
     scored = model.transform(alerts.withColumn("features", features))
     return scored.select(*alerts.columns, vector_to_array("probability")[1].alias("score"))

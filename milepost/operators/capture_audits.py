@@ -38,14 +38,15 @@ def key_inventory(lines: DataFrame) -> DataFrame:
     """Every top-level JSON key and value type of the lines that decode, with where and when."""
     entries = F.from_json(stripped(F.col("line")), "map<string, variant>")
     # As in decoding, the last value of a repeated key is the one that counts.
-    is_repeated = F.expr("array_contains(slice(keys, pos + 2, size(keys)), key)")
+    has_repeats = F.size(F.array_distinct("keys")) < F.size("keys")
+    is_overridden = F.expr("has_repeats AND array_contains(slice(keys, pos + 2, size(keys)), key)")
     return (
         good_lines(lines)
         .select("file_path", "pub_millis", entries.alias("entries"))
         .select("*", F.map_keys("entries").alias("keys"))
-        .withColumn("keys", F.when(F.size(F.array_distinct("keys")) < F.size("keys"), F.col("keys")))
-        .select("file_path", "pub_millis", "keys", F.posexplode_outer("entries"))
-        .where(F.isnull("keys") | ~is_repeated)
+        .withColumn("has_repeats", has_repeats)
+        .select("*", F.posexplode_outer("entries"))
+        .where(~is_overridden)
         .withColumns({"json_key": F.col("key"), "json_type": _json_type(F.col("value"))})
         .groupBy("json_key", "json_type")
         .agg(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from milepost.functions.text import named_group, search, strip
 from milepost.functions.times import Period
-from milepost.operators.skew import lookup_join
 
 _TIME_GROUP = "pubMillis"
 
@@ -77,12 +76,6 @@ def examine_files(lines: DataFrame, rule: LineRule) -> DataFrame:
     )
 
 
-def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The whole content of the files listed in ``files``, which should be materialized."""
-    content = lines.where(F.col("line").isNotNull())
-    return lookup_join(content, files.select("file_path"), ["file_path"], "left_semi")
-
-
 def ingest_counters(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row that accounts for a study's files and for every line of the matched ones.
 

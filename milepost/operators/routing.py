@@ -1,14 +1,14 @@
 """Exact shortest routes between given points, over many separate networks.
 
 A network whose links are counted and fit one task is copied to several tasks, each of which
-searches from its share of the origins. A larger network is never brought together: all its
+routes a bounded share of the trips. A larger network is never brought together: all its
 searches advance one link at a time, as joins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from milepost.limits import EDGES_PER_TASK, SEARCHES_PER_TASK
+from milepost.limits import EDGES_PER_TASK, TRIPS_PER_TASK
 from milepost.operators.components import connected_components, relabel
 from milepost.operators.graph_tasks import route_trips
 from milepost.operators.ordering import first_per_key
@@ -29,10 +29,12 @@ def shortest_routes(trips: DataFrame, links: DataFrame) -> DataFrame:
     spark = trips.sparkSession
     trips, links = materialize(trips), materialize(links)
     journeys = trips.where("origin <> destination").select(*_TRIP).distinct()
-    shares = F.ceil(F.count_distinct("origin") / SEARCHES_PER_TASK.of(spark))
+    loads = F.col("count") / TRIPS_PER_TASK.of(spark)
     networks = materialize(
-        journeys.groupBy("network")
-        .agg(shares.alias("shares"))
+        journeys.groupBy(*_SEARCH)
+        .count()
+        .groupBy("network")
+        .agg(F.ceil(F.sum(loads)).alias("shares"), F.ceil(F.max(loads)).alias("shares_per_origin"))
         .join(links.groupBy("network").count(), "network")
     )
     fits = F.col("count") <= EDGES_PER_TASK.of(spark)
@@ -54,12 +56,15 @@ def shortest_routes(trips: DataFrame, links: DataFrame) -> DataFrame:
 def _search_in_tasks(trips: DataFrame, links: DataFrame, networks: DataFrame) -> DataFrame:
     tasks = trips.sparkSession.sparkContext.defaultParallelism
 
-    def by_share(rows: DataFrame, share):
-        shared = lookup_join(rows, networks, ["network"]).select(*rows.columns, share.alias("share"))
+    def by_share(rows: DataFrame, share: Column) -> GroupedData:
+        sized = lookup_join(rows, networks, ["network"])
+        shared = sized.select(*rows.columns, share.alias("share"))
         # The searches cost far more than their bytes suggest, so the task count is fixed.
         return shared.repartition(tasks, "network", "share").groupBy("network", "share")
 
-    own_share = F.pmod(F.xxhash64("origin"), F.col("shares"))
+    # Trips from one origin stay together and share a search, unless an origin has too many.
+    offset = F.pmod(F.xxhash64("destination"), "shares_per_origin")
+    own_share = F.pmod(F.hash("origin") + offset, "shares")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     paired = by_share(trips, own_share).cogroup(by_share(links, every_share))
     return paired.applyInPandas(route_trips, _ROUTES)

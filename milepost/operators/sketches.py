@@ -75,16 +75,15 @@ def frequent_streets(snapshots: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({street}, {counters})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Grouping by a constant gives no row for no input, where merging nothing would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("total").alias("total"),
         )
     )
-    heavy = (
-        merged.where("total > 0")
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")))
-        .where(F.col("count") >= 0.75 * share * F.col("total"))
-    )
+    counted = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {counters}))")
+    heavy = counted.where(F.col("count") >= 0.75 * share * F.col("total"))
     return heavy.withColumn("item", F.from_json("item", "city string, street string")).select(
         "item.*",
         F.col("count").alias("approx_observations"),

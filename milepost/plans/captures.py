@@ -109,7 +109,8 @@ def alert_store_incremental_load(spark: SparkSession, data_dir: str) -> DataFram
 def alert_observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sightings of each alert, numbered in order of time."""
     details = ("pub_millis", "alert_subtype", "confidence", "reliability")
-    history = alerts.group_alerts(inputs.alerts(spark, data_dir).select(*LINE_KEY, "uuid", *details))
+    sightings = inputs.alerts(spark, data_dir).select(*LINE_KEY, "uuid", *details)
+    history = alerts.group_alerts(sightings)
     return history.select(*LINE_KEY, "uuid", "observation_no", "observations", *details)
 
 

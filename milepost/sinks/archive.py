@@ -4,24 +4,24 @@ from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from milepost import files
 from milepost.operators.ordering import last_per_key
 from milepost.operators.skew import lookup_join
 from milepost.operators.snapshots import with_archive_key
 from milepost.schemas.snapshots import DELIVERY_ORDER, SNAPSHOT
+from milepost.sinks.tables import write_partitioned
 from milepost.workspace import materialize
 
 REGION_DAY = ("region_code", "capture_date")
 
-_STORED = (
-    StructType(list(SNAPSHOT))
-    .add("archive_key", "string")
-    .add("capture_date", "date")
-    .add("compacted", "boolean")
+_STORED = StructType([*SNAPSHOT]).add("archive_key", StringType()).add("capture_date", DateType())
+_LISTING = (
+    "path string, modificationTime timestamp, length bigint, content binary, "
+    "region_code string, capture_date date"
 )
 
 
@@ -42,101 +42,85 @@ class SnapshotArchive:
         Other regions are not even listed, and other dates are not read. Region-days that a
         stopped run was rewriting are read from its copy.
         """
-        stored = self._stored(regions).drop("file")
+        stored = self._read(self._region_folders(regions))
         for copy in self._unpublished_copies():
             pending = self._read_copy(copy)
             if regions:
                 pending = pending.where(F.col("region_code").isin(list(regions)))
-            unaffected = lookup_join(stored, self._days_of(pending), REGION_DAY, "left_anti")
-            stored = unaffected.unionByName(pending)
+            unaffected = lookup_join(stored, _days_of(pending), REGION_DAY, "left_anti")
+            stored = pending.unionByName(unaffected)
         if dates:
             stored = stored.where(F.col("capture_date").isin([F.to_date(F.lit(d)) for d in dates]))
-        return stored.select(*SNAPSHOT.names, "archive_key", "capture_date")
+        return stored
 
     def append(self, snapshots: DataFrame) -> None:
         """Add every delivery whose ``snapshot_id`` is not stored yet."""
         self._finish_stopped_rewrites()
         rows = with_archive_key(snapshots)
-        if self._region_folders():
-            stored = self._stored_on(self._days_of(rows))
+        stored = self._stored_on_dates_of(rows)
+        if stored is not None:
             rows = rows.join(stored.select("snapshot_id"), "snapshot_id", "left_anti")
-        self._writer(rows, compacted=False).parquet(self.root, mode="append")
+        write_partitioned(rows, self.root, REGION_DAY, "append")
 
     def put(self, snapshots: DataFrame) -> None:
         """Store each snapshot under its key, where a later delivery replaces an earlier one."""
         self._finish_stopped_rewrites()
-        rows = _latest_deliveries(with_archive_key(snapshots))
-        if not self._region_folders():
-            self._writer(rows, compacted=False).parquet(self.root, mode="append")
+        rows = with_archive_key(snapshots)
+        stored = self._stored_on_dates_of(rows)
+        if stored is None:
+            write_partitioned(_latest_deliveries(rows), self.root, REGION_DAY, "append")
             return
         delivery = F.struct(*DELIVERY_ORDER)
-        held = (
-            self._stored_on(self._days_of(with_archive_key(snapshots)))
-            .groupBy("archive_key")
-            .agg(F.max(delivery).alias("held"))
-        )
+        held = stored.groupBy("archive_key").agg(F.max(delivery).alias("held"))
         news = materialize(
-            rows.join(held, "archive_key", "left")
-            .where(F.col("held").isNull() | (delivery > F.col("held")))
-            .select(*rows.columns, F.col("held").isNotNull().alias("replaces"))
+            _latest_deliveries(rows)
+            .join(held, "archive_key", "left")
+            .where(F.isnull("held") | (delivery > F.col("held")))
         )
-        additions = news.where("NOT replaces").drop("replaces")
-        self._writer(additions, compacted=False).parquet(self.root, mode="append")
-        replacements = news.where("replaces").drop("replaces")
+        write_partitioned(news.where("held IS NULL").drop("held"), self.root, REGION_DAY, "append")
+        replacements = news.where("held IS NOT NULL").drop("held")
         if not replacements.isEmpty():
-            around = self._stored_on(self._days_of(replacements)).select(*rows.columns)
+            around = self._stored_on(_days_of(replacements))
             self._rewrite(_latest_deliveries(around.unionByName(replacements)))
 
     def compact(self) -> int:
-        """Rewrite the region-days that have gathered new files, and return how many there were."""
+        """Rewrite the region-days that have gathered new files, and return how many there were.
+
+        One write leaves well-sized files, and names them all after itself. So the file names
+        alone show which region-days hold files from several writes.
+        """
         self._finish_stopped_rewrites()
-        is_scattered = F.min("file") != F.max("file")
-        days = materialize(
-            self._stored()
-            .groupBy(*REGION_DAY)
-            .agg((is_scattered & ~F.bool_and("compacted")).alias("due"))
-            .where("due")
-            .drop("due")
-        )
+        listing = _with_region(self.spark.read.load(self.root, "binaryFile", _LISTING))
+        write_id = F.regexp_extract("path", r"/part-\d+-([0-9a-f-]{36})[^/]*\z", 1)
+        writes = listing.groupBy(*REGION_DAY).agg(F.count_distinct(write_id).alias("writes"))
+        days = materialize(writes.where("writes > 1").drop("writes"))
         count = days.count()
         if count:
-            self._rewrite(self._stored_on(days).drop("file"))
+            self._rewrite(self._stored_on(days))
         return count
 
-    def _region_folders(self) -> dict[str, str]:
-        names = files.child_names(self.spark, self.root)
-        return {
-            unquote(name.partition("=")[2]): f"{self.root}/{name}"
-            for name in names
-            if name.startswith("region_code=")
-        }
+    def _region_folders(self, regions: Sequence[str] = ()) -> list[str]:
+        names = [name.partition("=") for name in files.child_names(self.spark, self.root)]
+        return [
+            f"{self.root}/region_code={code}"
+            for column, _, code in names
+            if column == "region_code" and (not regions or _region_of_folder(code) in regions)
+        ]
 
-    def _stored(self, regions: Sequence[str] = ()) -> DataFrame:
-        found = self._region_folders()
-        folders = [folder for code, folder in found.items() if not regions or code in regions]
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(_STORED).option("basePath", self.root).parquet(*folders)
-        # A folder name cannot tell an empty region code from a null one, and none is null.
-        return rows.withColumns(
-            {
-                "region_code": F.coalesce("region_code", F.lit("")),
-                "file": F.xxhash64("_metadata.file_path"),
-            }
-        )
+        return _with_region(rows).select(*_STORED.names)
 
-    @staticmethod
-    def _days_of(rows: DataFrame) -> DataFrame:
-        return materialize(rows.select(*REGION_DAY).distinct())
+    def _stored_on_dates_of(self, rows: DataFrame) -> DataFrame | None:
+        """What the archive holds under the capture dates of ``rows``, if anything."""
+        if not self._region_folders():
+            return None
+        dates = rows.agg(F.concat_ws(",", F.collect_set(F.col("capture_date").cast("string"))))
+        folders = f"{self.root}/region_code=*/capture_date={{{dates.collect()[0][0]}}}"
+        return self._read([folders]) if files.any_match(self.spark, folders) else None
 
     def _stored_on(self, days: DataFrame) -> DataFrame:
-        first, last = days.agg(F.min("capture_date"), F.max("capture_date")).first()
-        in_range = self._stored().where(F.col("capture_date").between(first, last))
-        return lookup_join(in_range, days, REGION_DAY, "left_semi")
-
-    @staticmethod
-    def _writer(rows: DataFrame, compacted: bool) -> DataFrameWriter:
-        """One file for an ordinary region-day; rebalancing splits a huge one over several tasks."""
-        marked = rows.withColumn("compacted", F.lit(compacted))
-        return marked.hint("rebalance", *REGION_DAY).write.partitionBy(*REGION_DAY)
+        return lookup_join(self._stored_on_dates_of(days), days, REGION_DAY, "left_semi")
 
     def _rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of their region-days, from a copy that outlives a stop."""
@@ -150,8 +134,7 @@ class SnapshotArchive:
         return self.spark.read.schema(_STORED).parquet(f"{copy}/rows")
 
     def _publish(self, copy: str) -> None:
-        writer = self._writer(self._read_copy(copy), compacted=True)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+        write_partitioned(self._read_copy(copy), self.root, REGION_DAY, "replace_partitions")
         files.touch(self.spark, f"{copy}.published")
 
     def _unpublished_copies(self) -> list[str]:
@@ -167,5 +150,18 @@ class SnapshotArchive:
             self._publish(copy)
 
 
+def _region_of_folder(escaped: str) -> str:
+    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)
+
+
+def _with_region(rows: DataFrame) -> DataFrame:
+    """A folder name cannot tell an empty region code from a null one, and none is null."""
+    return rows.withColumn("region_code", F.coalesce("region_code", F.lit("")))
+
+
+def _days_of(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select(*REGION_DAY).distinct())
+
+
 def _latest_deliveries(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, ["archive_key"], DELIVERY_ORDER)

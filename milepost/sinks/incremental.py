@@ -5,30 +5,31 @@ see only committed runs, and a rerun overwrites whatever a stopped run left unde
 One writer works on a table at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import files
-from milepost.operators.skew import lookup_join
 from milepost.sinks.tables import replace_table
 
 
 class Ledger:
-    """Which inputs a table holds. ``input_key`` names one input, such as a file or a delivery."""
+    """The runs of the table under ``root``, and the inputs, such as files, that they loaded."""
 
-    def __init__(self, spark: SparkSession, root: str, input_key: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.input_key = list(input_key)
 
     def last_run(self) -> int:
         """The number of the last committed run; 0 before the first."""
         return max(map(int, files.child_names(self.spark, f"{self.root}/commits")), default=0)
 
+    def run_path(self, folder: str, run: int) -> str:
+        return f"{self.root}/{folder}/run={run}"
+
     def committed(self, folder: str, schema: str | None = None) -> DataFrame:
-        """What committed runs wrote to ``folder/run=N``."""
+        """What the committed runs wrote to their :meth:`run_path` in ``folder``."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(f"{self.root}/{folder}")
         return rows.where(F.col("run") <= self.last_run()).drop("run")
@@ -37,38 +38,32 @@ class Ledger:
         return self.committed("inputs")
 
     def load(self, offered: DataFrame, write: Callable[[DataFrame, int], None]) -> bool:
-        """Call ``write(rows, run)`` with the rows of inputs not loaded before, then commit.
+        """Call ``write(inputs, run)`` with the offered inputs not loaded before, then commit.
 
-        Returns whether there were any.
+        ``offered`` has one row per input. Returns whether a run took place.
         """
         run = self.last_run() + 1
-        inputs = offered.select(*self.input_key).distinct()
-        if run > 1:
-            inputs = inputs.join(self.inputs(), self.input_key, "left_anti")
-        inputs = replace_table(inputs, f"{self.root}/inputs/run={run}")
         if run > 1:
-            if inputs.isEmpty():
-                return False
-            offered = lookup_join(offered, inputs, self.input_key, "left_semi")
-        write(offered, run)
+            offered = offered.join(self.inputs(), offered.columns, "left_anti")
+        inputs = replace_table(offered, self.run_path("inputs", run))
+        if run > 1 and inputs.isEmpty():
+            return False
+        write(inputs, run)
         files.touch(self.spark, f"{self.root}/commits/{run}")
         return True
 
 
-class MergedTable:
-    """A keyed table into which batches are merged.
+class MergedTable(Ledger):
+    """A keyed table into which each run merges its rows.
 
     Runs alternate between two copies, so the last committed one stays readable during a merge.
     """
 
-    def __init__(self, spark: SparkSession, root: str, input_key: Sequence[str]):
-        self.ledger = Ledger(spark, root, input_key)
-
     def _copy(self, run: int) -> str:
-        return f"{self.ledger.root}/rows/{'odd' if run & 1 else 'even'}"
+        return f"{self.root}/rows/{'odd' if run & 1 else 'even'}"
 
     def read(self) -> DataFrame:
-        return self.ledger.spark.read.parquet(self._copy(self.ledger.last_run()))
+        return self.spark.read.parquet(self._copy(self.last_run()))
 
     def write_merged(
         self, versions: DataFrame, run: int, fold: Callable[[DataFrame], DataFrame]

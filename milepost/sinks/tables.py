@@ -1,10 +1,12 @@
 """Create, replace and update stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators.validation import Checked
+from milepost.settings import unless_set
 from milepost.sources.tables import DatabaseTable, Table, scan_table
 from milepost.workspace import materialize
 
@@ -25,6 +27,25 @@ def replace_table(df: DataFrame, table: Table, drop_existing: bool = True) -> Da
     return scan_table(df.sparkSession, table)
 
 
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    mode: Literal["append", "replace_all", "replace_partitions"],
+) -> None:
+    """Write a folder per value of ``columns``: one file for a small one, many for a huge one."""
+    writer = (
+        df.hint("rebalance", *columns)
+        .write.partitionBy(*columns)
+        .mode("append" if mode == "append" else "overwrite")
+        .option("partitionOverwriteMode", "dynamic" if mode == "replace_partitions" else "static")
+    )
+    # Creating many small files is slow whatever their size, so keep them on several tasks.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    with unless_set(df.sparkSession, small_tasks):
+        writer.parquet(path)
+
+
 def store_checked(checked: Checked, table: Table, quarantine: Table) -> Checked:
     """Replace a table with the valid rows of a load, and its quarantine with the others."""
     rejected = replace_table(checked.rejected, quarantine)

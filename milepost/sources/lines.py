@@ -4,12 +4,18 @@ Every job that reads text takes a location in either of two forms: the files the
 file, a folder or a glob), or a *line table*, a ``.parquet`` path that holds files packed into
 these three columns. Paths are relative to the folder and lines count from 1. An empty file is one
 row with ``line_no`` 0 and a null ``line``.
+
+Numbering the lines of raw files takes a pass of its own. Jobs that need no numbers, or need them
+for few files, therefore work on the bare :func:`scan_lines` first.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost import files
+from milepost.functions.text import uri_decode
+from milepost.limits import FILES_PER_FILTER
 from milepost.operators.skew import lookup_join, spread
 from milepost.sources.tables import is_parquet
 from milepost.workspace import materialize
@@ -18,11 +24,9 @@ LINE_KEY = ("file_path", "line_no")
 LINE_SCHEMA = "file_path string, line_no bigint, line string"
 
 
-def relative_path(uri: Column, folder: str) -> Column:
-    """The readable path of a file's URI below ``folder``."""
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(folder.rstrip("/")) + 2))
+def _relative_path(uri: Column, folder: str) -> Column:
+    absolute = uri_decode(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
+    return F.substr(absolute, F.lit(len(folder.rstrip("/")) + 2)).alias("file_path")
 
 
 def located_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -30,25 +34,19 @@ def located_lines(text: DataFrame, folder: str) -> DataFrame:
     without_return = F.expr("string(substr(binary(value), 1, octet_length(value) - 1))")
     value = F.col("value")
     return text.select(
-        relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
+        _relative_path(F.col("_metadata.file_path"), folder),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.when(value.endswith("\r"), without_return).otherwise(value).alias("line"),
     )
 
 
-def with_scan_order(located: DataFrame) -> DataFrame:
-    """Number rows as they come off the scan. Within a block the numbers are consecutive."""
-    return located.withColumn("scan_order", F.monotonically_increasing_id())
-
-
 def scan_lines(
     spark: SparkSession, path: str, recursive: bool = True, skip_unreadable: bool = False
 ) -> DataFrame:
     """``file_path`` and ``line`` of every line, in a plain scan that splits large files.
 
-    Raw files have no ``line_no`` yet, and each has an extra row with a null ``line`` so that
-    empty ones are seen. Pass the result, or whole files of it, to :func:`number_lines`.
-    A missing ``path`` is always an error.
+    Raw files have no ``line_no`` yet, and each has a marker row with a null ``line`` so that
+    empty ones are seen. A missing ``path`` is always an error.
     """
     if is_parquet(path):
         return spread(spark.read.parquet(path), *LINE_KEY)
@@ -58,35 +56,68 @@ def scan_lines(
         ignoreMissingFiles=skip_unreadable,
     ).text(path, lineSep="\n")
     folder = files.base_folder(spark, path)
-    listing = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
     markers = listing.select(
-        relative_path(F.col("uri"), folder).alias("file_path"), F.lit(-1).alias("block_start")
+        _relative_path(F.col("uri"), folder),
+        F.lit(0).alias("block_start"),
+        F.lit(True).alias("is_marker"),
     )
-    lines = with_scan_order(located_lines(text, folder))
+    lines = located_lines(text, folder).withColumn("is_marker", F.lit(False))
     return lines.unionByName(markers, allowMissingColumns=True)
 
 
+def list_files(scanned: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file in a scan. Raw files are not opened for it."""
+    if "is_marker" in scanned.columns:
+        return scanned.where("is_marker").select("file_path")
+    return scanned.select("file_path").distinct()
+
+
+def only_files(scanned: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the files listed in ``wanted``, which should be a stored table.
+
+    A short list becomes a filter on the scan, so that other files are not read at all.
+    """
+    wanted = wanted.select("file_path")
+    limit = FILES_PER_FILTER.of(scanned.sparkSession)
+    names = [row.file_path for row in wanted.take(limit + 1)]
+    if len(names) <= limit:
+        return scanned.where(F.col("file_path").isin(names))
+    return lookup_join(_with_scan_order(scanned), wanted, ["file_path"], "left_semi")
+
+
+def _with_scan_order(scanned: DataFrame) -> DataFrame:
+    """Note the order of raw lines before a shuffle loses it. In a block it has no gaps."""
+    if {"line_no", "scan_order"} & set(scanned.columns):
+        return scanned
+    return scanned.withColumn("scan_order", F.monotonically_increasing_id())
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give scanned lines their ``line_no``, without bringing any file into one task.
+    """Give the lines of a scan, or of whole files of it, their ``line_no``.
 
-    A line's number is its place in its block plus the lines in the file's earlier blocks.
+    A line's number is its place in its block plus the lines in the file's earlier blocks, so no
+    file has to pass through one task.
     """
     if "line_no" in scanned.columns:
         return scanned
-    lines = materialize(scanned)
+    lines = materialize(_with_scan_order(scanned))
     block = ["file_path", "block_start"]
     file = Window.partitionBy("file_path")
     earlier = F.sum("lines").over(file.orderBy("block_start")) - F.col("lines")
     shifts = (
         lines.groupBy(*block)
-        .agg(F.count("line").alias("lines"), F.min("scan_order").alias("first"))
+        .agg(
+            F.count("line").alias("lines"),
+            F.min(F.when(F.isnotnull("line"), F.col("scan_order"))).alias("first"),
+        )
         .withColumns({"shift": earlier + 1 - F.col("first"), "total": F.sum("lines").over(file)})
-        .where("lines > 0 OR total = 0")
-        .select(*block, "shift")
     )
     line_no = F.zeroifnull(F.col("scan_order") + F.col("shift"))
-    return lookup_join(lines, materialize(shifts), block).select(
-        "file_path", line_no.alias("line_no"), "line"
+    return (
+        lookup_join(lines, materialize(shifts), block)
+        .where("line IS NOT NULL OR total = 0")
+        .select("file_path", line_no.alias("line_no"), "line")
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.schemas.snapshots import SNAPSHOT, json_key, with_json_keys
+from milepost.functions.text import uri_decode
+from milepost.schemas.snapshots import SNAPSHOT, WINDOW_COLUMNS, json_key, with_json_keys
 from milepost.sources.tables import is_parquet
 
 DOCUMENT = with_json_keys(SNAPSHOT)
@@ -23,7 +24,7 @@ def from_documents(documents: DataFrame) -> DataFrame:
     ``regionCode``, ``capturedAt`` or ``landedAt`` is absent, it comes from the file: a hash of
     its path, its name ``REGION_YYYY-MM-DD_HH-MM-SS.json`` in UTC, and its modification time.
     """
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = uri_decode(F.col("_metadata.file_name"))
     modified = F.col("_metadata.file_modification_time")
     named_time = F.regexp_replace(name, _FILE_NAME, "$2 $3:$4:$5Z").try_cast("timestamp")
     from_file = {
@@ -50,3 +51,15 @@ def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False)
     reader = spark.read.schema(DOCUMENT).options(**document_options(one_per_line))
     snapshots = from_documents(reader.json(folders))
     return snapshots.unionByName(read_snapshots(spark, *tables)) if tables else snapshots
+
+
+def scan_all_alert_keys(
+    spark: SparkSession, *folders: str, one_per_line: bool = False
+) -> DataFrame:
+    """One row per listed alert with every key that any document uses, in the feed's own spelling.
+
+    Finding the keys takes an extra pass over the files, so this is for exploring a changed feed.
+    """
+    documents = spark.read.options(**document_options(one_per_line)).json(list(folders))
+    window = [key for key in map(json_key, WINDOW_COLUMNS) if key in documents.columns]
+    return documents.select(F.inline(F.array_compact("alerts")), *window)

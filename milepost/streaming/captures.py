@@ -13,7 +13,8 @@ from milepost.functions.times import utc_date
 from milepost.operators.captures import is_jam
 from milepost.operators.decoding import good_lines, parse_lines, split_parsed, without_decoded_text
 from milepost.operators.regions import with_regions
-from milepost.sources.lines import number_lines, with_scan_order
+from milepost.operators.skew import spread
+from milepost.sources.lines import LINE_KEY, number_lines
 from milepost.sources.tables import Table, scan_table
 from milepost.streaming.runtime import (
     for_each_batch,
@@ -31,8 +32,7 @@ _REGION_DAY = ("region_code", "report_date")
 
 
 def _decode_batch(lines: DataFrame, batch_id: int, output: str) -> None:
-    if "line_no" not in lines.columns:
-        lines = number_lines(with_scan_order(lines))
+    lines = spread(lines, *LINE_KEY) if "line_no" in lines.columns else number_lines(lines)
     flagged = lines.withColumn("jam", is_jam(F.col("line")))
     parsed = materialize(without_decoded_text(parse_lines(flagged)))
     alerts, rejected = split_parsed(parsed.where("NOT jam"))

@@ -4,8 +4,7 @@ Feed data may be days late and every row must count, so no stream sets a waterma
 in RocksDB, on the executors' disks and in the checkpoint, so it may outgrow their memory.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -14,6 +13,7 @@ from milepost import files
 from milepost.limits import BYTES_PER_BATCH
 from milepost.operators.ordering import last_per_key
 from milepost.schemas.snapshots import SNAPSHOT
+from milepost.settings import unless_set
 from milepost.sources.lines import LINE_SCHEMA, located_lines
 from milepost.sources.snapshots import DOCUMENT, document_options, from_documents
 from milepost.sources.tables import is_parquet
@@ -56,25 +56,12 @@ def line_stream(spark: SparkSession, landing: str) -> DataFrame:
     return located_lines(text, files.base_folder(spark, landing))
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts. Those the caller chose are kept."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str = ""
 ) -> StreamingQuery:
     """Run a batch ``every`` so often, such as "5 minutes". By default, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(spark):
+    with unless_set(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

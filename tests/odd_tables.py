@@ -68,8 +68,9 @@ def _alert_lines() -> pa.Table:
 
 def _feed_snapshots() -> pa.Table:
     july_start, july_end = 1498881600000, 1501300800000
-    # The last two are both 01:30 in New York, on the night that daylight saving ends.
-    times = [None, -1, 2**63 - 1, july_start, july_start + 1, july_end, 1509859800000, 1509863400000]
+    # Both are 01:30 in New York, on the night that daylight saving ends.
+    repeated_hour = [1509859800000, 1509863400000]
+    times = [None, -1, 2**63 - 1, july_start, july_start + 1, july_end, *repeated_hour]
     home = "Port Alderwick, MA"
     chain = [
         listed(f"k{i}", y=30 + i * 0.007, pub_millis=JULY_10_MILLIS + i * 30 * _MINUTE)
@@ -155,7 +156,8 @@ def _table(names: str, *rows: tuple) -> pa.Table:
 
 
 def _waybill_legs() -> pa.Table:
-    distances = [(200, 0), (0, 0), (0, 50), (200, 215), (200, 216), (200, 231), (None, 9), (9, None)]
+    distances = [(200, 0), (0, 0), (0, 50), (200, 215), (200, 216), (200, 231)]
+    distances += [(None, 9), (9, None)]
     return _table(
         "railroad orig_splc_or_rule260 dest_splc_or_rule260 freq wb_median_miles flow_dist_miles",
         ("CSXT", "000001", "000002", 3, 100.5, 104.5),

@@ -97,7 +97,8 @@ def test_frequent_uuid_stays_adjacent_across_parts(spark, tmp_path):
 
 
 def test_subtype_subset_and_extract_from_a_folder(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a": ["junk", alert_line(), alert_line()], "b": [HAZARD]})
+    captures = {"a": ["junk", alert_line(), alert_line()], "b": [HAZARD]}
+    folder = write_files(tmp_path / "in", captures)
     subset = alert_study.write_subtype_subset(spark, folder, str(tmp_path / "subset"), *DAY)
     assert rows(subset, "file_path", "line_no") == [("a", 1), ("a", 2), ("a", 3)]
     alert_study.extract_subtypes(spark, folder, str(tmp_path / "extract"), *DAY)

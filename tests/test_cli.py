@@ -1,6 +1,7 @@
 import pytest
 
 from milepost import cli
+from milepost.plans.catalog import QUERIES
 from tests.builders import alert_line, records, rows, write_files
 
 
@@ -12,6 +13,12 @@ def test_every_job_explains_itself(job, capsys):
     assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    cli.main(["list-queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == QUERIES.keys()
+
+
 def test_job_runs_with_arguments_from_a_file(spark, tmp_path):
     lines = [alert_line(), alert_line(uuid="fog", subtype="HAZARD_WEATHER_FOG")]
     settings = tmp_path / "fog.args"

@@ -59,8 +59,8 @@ def test_clocks_survive_the_hour_that_the_session_zone_skips(spark):
     assert apply(spark, times.utc_clock, "millis long", [skipped]) == [
         datetime(2017, 3, 12, 2, 30, 0, 123_000)
     ]
-    there_and_back = apply(spark, lambda t: times.clock_millis(times.utc_clock(t)), "t long", [skipped])
-    assert there_and_back == [skipped]
+    back = apply(spark, lambda t: times.clock_millis(times.utc_clock(t)), "t long", [skipped])
+    assert back == [skipped]
 
 
 def test_utc_date_before_and_after_the_epoch(spark):
@@ -69,7 +69,7 @@ def test_utc_date_before_and_after_the_epoch(spark):
 
 
 def test_great_circle_miles(spark):
-    ends = [(0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 180.0, 0.0), (5.0, 5.0, 5.0, 5.0), (None, 0.0, 0.0, 0.0)]
+    ends = [(0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 180.0, 0.0), (5.0,) * 4, (None, 0.0, 0.0, 0.0)]
     miles = apply(spark, geo.great_circle_miles, "a double, b double, c double, d double", ends)
     assert miles == [pytest.approx(69.097617), pytest.approx(180 * 69.097617), 0.0, None]
 
@@ -78,7 +78,7 @@ def test_great_circle_miles(spark):
 def test_geodesic_keeps_its_stated_accuracy(spark, nm, metres_off):
     chance, step = random.Random(nm), nm / 60 / 1.42
     starts = [(chance.uniform(-180, 180), chance.uniform(-80, 80)) for _ in range(300)]
-    ends = [(x, y, x + chance.uniform(-step, step), y + chance.uniform(-step, step)) for x, y in starts]
+    ends = [(*start, *[at + chance.uniform(-step, step) for at in start]) for start in starts]
     found = apply(spark, geo.geodesic_nm, "a double, b double, c double, d double", ends)
     exact = [vincenty_nm(*pair) for pair in ends]
     assert found == pytest.approx(exact, abs=metres_off / geo.METRES_PER_NM)

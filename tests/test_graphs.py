@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milepost.limits import BROADCAST_BYTES, EDGES_PER_TASK, SEARCHES_PER_TASK
+from milepost.limits import BROADCAST_BYTES, EDGES_PER_TASK, TRIPS_PER_TASK
 from milepost.operators.components import connected_components
 from milepost.operators.graph_tasks import least_connected
 from milepost.operators.routing import shortest_routes
@@ -39,7 +39,7 @@ def test_graph_without_links_has_no_components(spark):
 @pytest.mark.parametrize("edges_per_task", [1000, 10], ids=["in tasks", "by joins"])
 def test_routes_are_shortest_and_follow_links(spark, set_limit, edges_per_task):
     set_limit(EDGES_PER_TASK, edges_per_task)
-    set_limit(SEARCHES_PER_TASK, 4)
+    set_limit(TRIPS_PER_TASK, 10)
     chance = random.Random(3)
     points = [f"p{n}" for n in range(14)]
     pairs = {tuple(sorted(chance.sample(points, 2))) for _ in range(30)} | {("far", "off")}

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from milepost.jobs.alert_reports import pack_lines
+from milepost.limits import BROADCAST_BYTES, FILES_PER_FILTER, ROWS_PER_TASK
 from milepost.operators.captures import corpus_counts
-from milepost.sources.lines import read_lines, scan_lines
+from milepost.sources.lines import list_files, number_lines, only_files, read_lines, scan_lines
 from tests.builders import column, line_rows, rows, write_files
 
 FILES = {
@@ -51,6 +52,25 @@ def test_unreadable_file_is_passed_over_only_on_request(spark, tmp_path):
         read_lines(spark, str(tmp_path))
 
 
+def test_listing_and_picking_files_opens_no_others(spark, tmp_path):
+    (tmp_path / "bad.json.gz").write_bytes(b"made up: reading this would fail")
+    scanned = scan_lines(spark, write_files(tmp_path, FILES))
+    assert column(list_files(scanned), "file_path") == sorted([*FILES, "bad.json.gz"])
+    wanted = list_files(scanned).where("file_path <> 'bad.json.gz'")
+    assert rows(number_lines(only_files(scanned, wanted))) == sorted(line_rows(FILES))
+
+
+def test_lines_keep_their_numbers_when_files_are_picked_by_a_salted_join(spark, tmp_path):
+    session = spark.newSession()
+    for limit, value in ((FILES_PER_FILTER, 0), (BROADCAST_BYTES, 0), (ROWS_PER_TASK, 10)):
+        session.conf.set(limit.key, value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    big = {"big.txt": [str(number) for number in range(100)]}
+    scanned = scan_lines(session, write_files(tmp_path, FILES | big))
+    wanted = list_files(scanned).where("file_path = 'big.txt'")
+    assert rows(number_lines(only_files(scanned, wanted))) == line_rows(big)
+
+
 def test_packed_lines_read_back_like_the_files(spark, tmp_path):
     packed = str(tmp_path / "lines.parquet")
     pack_lines(spark, write_files(tmp_path / "in", FILES), packed)

@@ -12,7 +12,7 @@ from milepost.models.road_type import RoadTypeModel
 from milepost.plans import estimates
 from milepost.plans.crashes_sql import MATCHES, PLACED
 from milepost.plans.inputs_sql import FEED, waybills
-from tests.builders import rows
+from tests.builders import column, rows
 from tests.duck import assert_same_rows, fetch
 
 TYPED_EARLY = "captured_at < TIMESTAMP '2017-10-01' AND road_type IS NOT NULL"
@@ -104,5 +104,5 @@ def test_revenue_of_an_unseen_commodity_from_a_single_example(spark):
 
 
 def test_cell_estimates_from_a_handful_of_cells_are_finite(spark, odd_dir):
-    found = [row.estimated_crashes for row in estimates.cell_crash_estimate(spark, odd_dir).collect()]
+    found = column(estimates.cell_crash_estimate(spark, odd_dir), "estimated_crashes")
     assert found and all(0 <= value < math.inf for value in found)

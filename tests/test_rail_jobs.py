@@ -56,8 +56,10 @@ def test_junction_correction_changes_nothing_else(spark, tmp_path):
 
 def test_tolerance_in_miles_and_in_percent(spark):
     distances = [(200.0, 0.0), (0.0, 0.0), (0.0, 50.0), (200.0, 215.0), (200.0, 216.0)]
-    legs = spark.createDataFrame([("R", "a", "b", n, *d) for n, d in enumerate(distances)], LEG_SCHEMA)
-    assert rows(flag_legs(legs), "freq", "status") == [(0, "no_flow"), (1, "no_flow"), (4, "mismatch")]
+    numbered = [("R", "a", "b", number, *pair) for number, pair in enumerate(distances)]
+    legs = spark.createDataFrame(numbered, LEG_SCHEMA)
+    flagged = rows(flag_legs(legs), "freq", "status")
+    assert flagged == [(0, "no_flow"), (1, "no_flow"), (4, "mismatch")]
     assert column(flag_legs(legs, unit="percent"), "freq") == [0, 1]
     with pytest.raises(ValueError, match="furlongs"):
         flag_legs(legs, unit="furlongs")

@@ -41,7 +41,8 @@ def test_age_quartiles(spark, data_dir):
         _, count, least, *quartiles, greatest = found[kind]
         assert (count, least, greatest) == (len(ages), ages[0], ages[-1])
         for share, age in zip((0.25, 0.5, 0.75), quartiles):
-            first, last, slack = bisect_left(ages, age) + 1, bisect_right(ages, age), 0.002 * count + 1
+            first, last = bisect_left(ages, age) + 1, bisect_right(ages, age)
+            slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 
@@ -70,3 +71,7 @@ def test_frequent_streets_among_far_more_than_the_sketch_holds(spark):
     alerts = [listed(street=street) for (_, street), count in exact.items() for _ in range(count)]
     snapshots = snapshots_df(spark, *[snapshot(n, alerts[n::16]) for n in range(16)])
     assert_frequent(frequent_streets(snapshots.repartition(8), 0.01).collect(), exact, 0.01)
+
+
+def test_no_streets_are_frequent_in_an_empty_feed(spark):
+    assert frequent_streets(snapshots_df(spark, snapshot(1))).collect() == []

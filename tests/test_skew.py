@@ -63,9 +63,11 @@ def test_numbering_across_slices_equals_a_window(spark):
 def test_previous_across_spans_equals_a_window(spark):
     facts = skewed(spark, 1000).where("key IS NOT NULL AND id NOT BETWEEN 200 AND 500")
     expected = facts.withColumn("was", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
-    assert rows(with_previous(facts, "key", "id", F.expr("id DIV 30"), F.col("id"))) == rows(expected)
+    found = with_previous(facts, "key", "id", F.expr("id DIV 30"), F.col("id"))
+    assert rows(found) == rows(expected)
 
 
 def test_last_row_keeps_its_own_nulls(spark):
     loaded = spark.createDataFrame([("a", 2, None), ("a", 1, 5.0)], "id string, seq int, x double")
-    assert rows(last_per_key(loaded, ["id"], ["seq"], F.count("*").alias("n"))) == [("a", 2, None, 2)]
+    last = last_per_key(loaded, ["id"], ["seq"], F.count("*").alias("versions"))
+    assert rows(last) == [("a", 2, None, 2)]

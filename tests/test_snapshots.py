@@ -9,7 +9,7 @@ import pytest
 from milepost.jobs.feed import export_observations, summarize_scores
 from milepost.operators.snapshots import flatten, with_archive_key
 from milepost.operators.statistics import describe_by
-from milepost.sources.snapshots import read_snapshots
+from milepost.sources.snapshots import read_snapshots, scan_all_alert_keys
 from tests.builders import (
     JULY_10_MILLIS,
     add_part,
@@ -59,6 +59,11 @@ def test_documents_align_by_name(spark, documents):
     ]
 
 
+def test_keys_outside_the_schema_can_be_discovered(spark, documents):
+    alerts = scan_all_alert_keys(spark, documents)
+    assert rows(alerts, "uuid", "unknownKey", "endTimeMillis") == [("a", [1], 5), ("b", None, None)]
+
+
 def test_region_and_capture_time_come_from_the_file_name(spark, documents):
     keyed = with_archive_key(read_snapshots(spark, documents))
     assert column(keyed, "archive_key") == sorted([FIRST, SECOND, EMPTY])

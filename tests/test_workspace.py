@@ -22,5 +22,5 @@ def test_scope_removes_its_own_tables_and_no_others(spark):
     with scratch_scope(spark):
         [inner_file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
         assert files.base_folder(spark, shared_folder(spark)) in inner_file
-    assert not files.exists(spark, inner_file)
+    assert not files.any_match(spark, inner_file)
     assert outer.count() == 3
