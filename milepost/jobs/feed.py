@@ -10,6 +10,7 @@ from milepost.operators.exploration import score_means, score_statistics
 from milepost.operators.sketches import daily_alert_sketches
 from milepost.operators.snapshots import enrich, filter_city, filter_period, flatten
 from milepost.sinks.archive import SnapshotArchive
+from milepost.sinks.incremental import Ledger
 from milepost.sinks.tables import replace_table
 from milepost.sinks.text import write_csv
 from milepost.sources.snapshots import read_snapshots
@@ -89,6 +90,16 @@ def compact_archive(spark: SparkSession, archive: str) -> int:
     return count
 
 
-def store_alert_sketches(spark: SparkSession, snapshots: str, table: Table) -> DataFrame:
-    """Store a sketch of the distinct alerts of each region and day, to be combined later."""
-    return replace_table(daily_alert_sketches(read_snapshots(spark, snapshots)), table)
+def store_alert_sketches(spark: SparkSession, snapshots: str, store: str) -> DataFrame:
+    """Add sketches of the distinct alerts per region and day in snapshots not seen before.
+
+    Returns the sketches of all runs so far, which combine without the snapshots.
+    """
+    offered, ledger = read_snapshots(spark, snapshots), Ledger(spark, store)
+
+    def write(deliveries: DataFrame, run: int) -> None:
+        news = offered.join(deliveries, "snapshot_id", "left_semi")
+        replace_table(daily_alert_sketches(news), ledger.run_path("sketches", run))
+
+    ledger.load(offered.select("snapshot_id"), write)
+    return ledger.committed("sketches")

@@ -25,7 +25,7 @@ BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 64 * 2**20)
 ROWS_PER_TASK = Limit("spark.milepost.rowsPerTask", 1_000_000)
 
 # The same for a map cell in a proximity join, where each point meets many others.
-POINTS_PER_TASK = Limit("spark.milepost.pointsPerTask", 2_000)
+POINTS_PER_TASK = Limit("spark.milepost.pointsPerTask", 10_000)
 
 # A map cell with more points than this is crowded: it is summarised or subdivided, not paired off.
 POINTS_PER_CELL = Limit("spark.milepost.pointsPerCell", 64)
@@ -41,3 +41,6 @@ FILES_PER_FILTER = Limit("spark.milepost.filesPerFilter", 20_000)
 
 # The most input that one batch of a stream takes on, so that a backlog is worked off in steps.
 BYTES_PER_BATCH = Limit("spark.milepost.bytesPerBatch", 64 * 2**30)
+
+# A stream's stored totals are written out in full once in this many batches, and else as changes.
+BATCHES_PER_BASELINE = Limit("spark.milepost.batchesPerBaseline", 100)

@@ -11,11 +11,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.limits import POINTS_PER_CELL, POINTS_PER_TASK
+from milepost.limits import POINTS_PER_CELL
 from milepost.operators.components import connected_components, relabel
 from milepost.operators.ordering import top_per_key
 from milepost.operators.proximity import Reach, in_own_cube, in_reachable_cubes
-from milepost.operators.skew import lookup_join, salted_join
+from milepost.operators.skew import lookup_join, pairing_join
 from milepost.workspace import materialize
 
 
@@ -91,4 +91,4 @@ def _missed_links(spots: DataFrame, reach: Reach, crowd: int) -> DataFrame:
     near = facing("a", "b").selectExpr("border", "at", "cluster AS src", "other.cluster AS dst")
     far = facing("b", "a").selectExpr("border", "at AS far_at")
     close = reach.links(F.col("at"), F.col("far_at"))
-    return salted_join(near, far, ["border"], "left_semi", close, POINTS_PER_TASK)
+    return pairing_join(near, far, "border", close, "left_semi")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions import geo
 from milepost.functions.times import MINUTE_MILLIS
-from milepost.limits import POINTS_PER_TASK
-from milepost.operators.skew import salted_join
+from milepost.operators.skew import pairing_join, salted_join
 from milepost.workspace import materialize
 
 # A cube's edge, in reaches. From 2 upwards a point's surroundings touch at most two cubes per
@@ -99,14 +98,9 @@ def in_reachable_cubes(located: DataFrame, reach: Reach, name: str) -> DataFrame
 
 
 def _meet(left: DataFrame, right: DataFrame, reach: Reach, how: str) -> DataFrame:
-    return salted_join(
-        in_own_cube(left, reach, "left"),
-        in_reachable_cubes(right, reach, "right"),
-        ["cube"],
-        how,
-        reach.links(F.col("left.at"), F.col("right.at")),
-        POINTS_PER_TASK,
-    )
+    close = reach.links(F.col("left.at"), F.col("right.at"))
+    sides = in_own_cube(left, reach, "left"), in_reachable_cubes(right, reach, "right")
+    return pairing_join(*sides, "cube", close, how)
 
 
 def proximity_join(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
@@ -115,7 +109,8 @@ def proximity_join(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame
     Each right point is shuffled a few times, so make the smaller side the right one.
     """
     located = materialize(reach.locate(left))
-    pairs = _meet(located, located if right is left else reach.locate(right), reach, "inner")
+    others = located if right is left else materialize(reach.locate(right))
+    pairs = _meet(located, others, reach, "inner")
     nm = reach.earth.arc(geo.chord(F.col("left.at"), F.col("right.at")))
     return pairs.select("left", "right", nm.alias("nm"))
 
@@ -128,6 +123,6 @@ def flag_close(points: DataFrame, others: DataFrame, reach: Reach, flag: str) ->
     located = materialize(reach.locate(points))
     spots = materialize(reach.locate(others).select("at").distinct())
     found = _meet(located.select("at").distinct(), spots, reach, "left_semi")
-    hits = found.select("left.at", F.lit(True).alias(flag))
+    hits = found.select("left.at").distinct().withColumn(flag, F.lit(True))
     flagged = salted_join(located, hits, ["at"], "left")
     return flagged.select(*points.columns, F.col(flag).isNotNull().alias(flag))

@@ -1,14 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.limits import BROADCAST_BYTES, ROWS_PER_TASK, Limit
+from milepost.limits import BROADCAST_BYTES, POINTS_PER_TASK, ROWS_PER_TASK, Limit
 from milepost.workspace import materialize
 
-# A key outside the heaviest 10,000 holds under 0.01 percent of the rows and joins unsplit.
+# The bound on the broadcast list of hot keys. Any other key holds a tiny share and joins unsplit.
 _HOT_KEYS = 10_000
 
 
@@ -26,38 +27,70 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES.of(df.sparkSession)
 
 
+def _hot_keys(sides: Mapping[str, DataFrame], keys: list[str], limit: Limit) -> DataFrame | None:
+    """The keys that have over ``limit`` rows on some side, with each side's number of pieces."""
+    tagged = [df.select(*keys, F.lit(name).alias("_side")) for name, df in sides.items()]
+    spark = tagged[0].sparkSession
+    pieces = [F.ceil(F.count_if(F.col("_side") == name) / limit.of(spark)) for name in sides]
+    most = F.array_max(F.array(*sides))
+    heaviest = (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*keys)
+        .agg(*[F.greatest(count, F.lit(1)).alias(name) for name, count in zip(sides, pieces)])
+        .where(most > 1)
+        .orderBy(most.desc())
+        .limit(_HOT_KEYS)
+    )
+    found = heaviest.collect()
+    return spark.createDataFrame(found, heaviest.schema) if found else None
+
+
+def _salt(df: DataFrame, hot: DataFrame, keys: list[str], own: str | None) -> DataFrame:
+    """Add a salt per side of ``hot``: one piece of the ``own`` side, and every piece of others."""
+    sides = [name for name in hot.columns if name not in keys]
+    pieces = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), *sides))
+    # Structs that hold nulls are equal, so a crowd of null keys is spread out too.
+    salted = df.withColumn("_hot", F.struct(*keys)).join(pieces, "_hot", "left").drop("_hot")
+    for side in sides:
+        count = F.coalesce(side, F.lit(1))
+        one, every = F.pmod(F.xxhash64(*df.columns), count), F.sequence(F.lit(0), count - 1)
+        salted = salted.withColumn(side, one if side == own else F.explode(every))
+    return salted
+
+
 def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-    limit: Limit = ROWS_PER_TASK,
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join, splitting each key that has more than ``limit`` of ``rows`` over several tasks.
+    """Equi-join, splitting each key that has too many ``rows`` over several tasks.
 
     The rows of ``other`` under such a key are repeated once per piece, so ``how`` may be inner,
-    left, left_semi or left_anti. Apart from ``on``, the two sides share no column names.
+    left, left_semi or left_anti.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / limit.of(spark)).alias("_pieces"))
-    heaviest = sizes.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(_HOT_KEYS)
-    hot_keys = heaviest.collect()
     keys = list(on)
-    if hot_keys:
-        hot = F.broadcast(spark.createDataFrame(hot_keys, heaviest.schema))
-        pieces = F.coalesce("_pieces", F.lit(1))
-        own_piece = F.pmod(F.xxhash64(*rows.columns), pieces)
-        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        rows = rows.join(hot, keys, "left").withColumn("_salt", own_piece).drop("_pieces")
-        other = other.join(hot, keys, "left").withColumn("_salt", every_piece).drop("_pieces")
-        keys.append("_salt")
-    renamed = {key: f"_other_{key}" for key in keys}
-    tests = [F.col(key) == F.col(name) for key, name in renamed.items()]
-    if condition is not None:
-        tests.append(condition)
-    joined = rows.join(other.withColumnsRenamed(renamed), tests, how)
-    return joined.drop("_salt", *renamed.values())
+    hot = _hot_keys({"_salt": rows}, keys, ROWS_PER_TASK)
+    if hot is None:
+        return rows.join(other, keys, how)
+    rows, other = _salt(rows, hot, keys, "_salt"), _salt(other, hot, keys, None)
+    return rows.join(other, [*keys, "_salt"], how).drop("_salt")
+
+
+def pairing_join(
+    left: DataFrame, right: DataFrame, key: str, condition: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows that share a key and meet a condition, where both sides may crowd under one key.
+
+    A crowded key's rows are cut into pieces on both sides, and each pair of pieces is a join key
+    of its own. With ``left_semi``, a row may therefore come out once per piece of ``right``.
+    """
+    keys = [key]
+    hot = _hot_keys({"_left": left, "_right": right}, keys, POINTS_PER_TASK)
+    if hot is not None:
+        left, right = _salt(left, hot, keys, "_left"), _salt(right, hot, keys, "_right")
+        keys = [key, "_left", "_right"]
+    renamed = {name: f"_other{name}" for name in keys}
+    same_keys = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), [*same_keys, condition], how)
+    return joined.drop(*keys[1:], *renamed.values())
 
 
 def lookup_join(

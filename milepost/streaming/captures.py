@@ -16,15 +16,8 @@ from milepost.operators.regions import with_regions
 from milepost.operators.skew import spread
 from milepost.sources.lines import LINE_KEY, number_lines
 from milepost.sources.tables import Table, scan_table
-from milepost.streaming.runtime import (
-    for_each_batch,
-    keep_totals,
-    line_stream,
-    read_batches,
-    read_totals,
-    start,
-    write_batch,
-)
+from milepost.streaming.runtime import for_each_batch, line_stream, read_batches, start, write_batch
+from milepost.streaming.totals import RunningTotals
 from milepost.workspace import materialize
 
 _FILE_COUNTS = ("line_count", "jams_skipped", "decoded", "rejected")
@@ -79,8 +72,8 @@ def count_alerts_by_region(
             F.count_if(F.col("alert_type") == ACCIDENT).alias("accidents"),
         )
     )
-    return keep_totals(totals, table, checkpoint, every)
+    return RunningTotals(spark, table, _REGION_DAY).follow(totals, checkpoint, every)
 
 
 def read_region_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_totals(spark, table, _REGION_DAY)
+    return RunningTotals(spark, table, _REGION_DAY).read()

@@ -11,15 +11,11 @@ from milepost.functions.times import HOUR_MILLIS, MINUTE_MILLIS, is_usable_time,
 from milepost.operators.exploration import on_named_streets
 from milepost.operators.snapshots import observed
 from milepost.sinks.archive import SnapshotArchive
-from milepost.streaming.runtime import (
-    for_each_batch,
-    keep_totals,
-    read_totals,
-    snapshot_stream,
-    start,
-)
+from milepost.streaming.runtime import for_each_batch, snapshot_stream, start
 from milepost.streaming.thinning import distinct_rows
+from milepost.streaming.totals import RunningTotals
 
+_PRESENCE_KEY = ("uuid", "slot")
 _HOUR_KEY = ("region_code", "hour_start", "alert_type")
 
 # Presence is stored per quarter of an hour, which is also the longest pause within an episode.
@@ -73,11 +69,11 @@ def count_alerts_hourly(
         .groupBy(*_HOUR_KEY)
         .agg(F.count("*").alias("observations"), F.avg("reliability").alias("mean_reliability"))
     )
-    return keep_totals(totals, table, checkpoint, every)
+    return RunningTotals(spark, table, _HOUR_KEY).follow(totals, checkpoint, every)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_totals(spark, table, _HOUR_KEY)
+    return RunningTotals(spark, table, _HOUR_KEY).read()
 
 
 def track_alert_presence(
@@ -98,7 +94,7 @@ def track_alert_presence(
             F.max("reliability").alias("max_reliability"),
         )
     )
-    return keep_totals(totals, table, checkpoint, every)
+    return RunningTotals(spark, table, _PRESENCE_KEY).follow(totals, checkpoint, every)
 
 
 def read_episodes(spark: SparkSession, table: str) -> DataFrame:
@@ -106,7 +102,8 @@ def read_episodes(spark: SparkSession, table: str) -> DataFrame:
     in_time = Window.partitionBy("uuid").orderBy("slot")
     pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_time))
     return (
-        read_totals(spark, table, ["uuid", "slot"])
+        RunningTotals(spark, table, _PRESENCE_KEY)
+        .read()
         .withColumn("resumes", pause > 1000 * _EPISODE_GAP_MILLIS)
         .withColumn("episode", F.count_if("resumes").over(in_time))
         .groupBy("uuid", "episode")

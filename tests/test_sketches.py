@@ -4,10 +4,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from milepost.operators.sketches import frequent_streets
+from milepost.jobs.feed import store_alert_sketches
+from milepost.operators.sketches import frequent_streets, monthly_distinct_alerts
 from milepost.plans import feed
 from milepost.plans.inputs_sql import FEED
-from tests.builders import listed, snapshot, snapshots_df
+from tests.builders import add_part, listed, rows, snapshot, snapshot_table, snapshots_df
 from tests.duck import fetch
 
 
@@ -28,6 +29,16 @@ def test_distinct_alerts(spark, data_dir):
     assert found == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.03)
 
 
+def test_sketches_of_separate_runs_combine(spark, tmp_path):
+    repeated = snapshot(2, [listed("b")], "RI")
+    runs = {"first": snapshot(1, [listed("a"), listed("b")]), "second": snapshot(3, [listed("a")])}
+    for name, new in runs.items():
+        landed = add_part(tmp_path / f"{name}.parquet", snapshot_table([new, repeated]))
+        sketches = store_alert_sketches(spark, landed, str(tmp_path / "store"))
+    monthly = monthly_distinct_alerts(sketches).drop("month_start")
+    assert rows(monthly) == [(None, 4, 2), ("MA", 3, 2), ("RI", 1, 1)]
+
+
 def test_age_quartiles(spark, data_dir):
     exact = fetch(
         f"""WITH {FEED}

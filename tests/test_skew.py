@@ -34,9 +34,10 @@ def test_salted_join_equals_plain_join(without_broadcast, how):
     assert rows(lookup_join(facts, lookup, ["key"], how), *plain.columns) == rows(plain)
 
 
-def test_salting_spreads_the_hot_key(without_broadcast):
-    lookup = without_broadcast.range(100).toDF("key")
-    joined = lookup_join(skewed(without_broadcast, 4000), lookup, ["key"])
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_salting_spreads_the_hot_key_even_if_it_is_null(without_broadcast, key):
+    facts = skewed(without_broadcast, 4000).withColumn("key", F.expr(key))
+    joined = lookup_join(facts, without_broadcast.range(100).toDF("key"), ["key"], "left")
     busiest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert busiest < 1000
 

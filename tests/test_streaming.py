@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.jobs.feed import scan_archive
+from milepost.limits import BATCHES_PER_BASELINE, BYTES_PER_BATCH
 from milepost.operators.snapshots import observation_count
 from milepost.plans import streams_sql as sql
 from milepost.streaming import captures, feed
@@ -74,6 +75,24 @@ def test_late_snapshot_joins_two_episodes(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_totals_carry_over_a_baseline_and_its_replay(spark, tmp_path, set_limit):
+    set_limit(BATCHES_PER_BASELINE, 2)
+    set_limit(BYTES_PER_BATCH, 1)
+    table, checkpoint = tmp_path / "counts", tmp_path / "checkpoint"
+
+    def counts_after(*regions):
+        for region in regions:
+            part = snapshot_table([snapshot(1, [listed()], region)])
+            landing = add_part(tmp_path / "landing.parquet", part)
+        feed.count_alerts_hourly(spark, landing, str(table), str(checkpoint)).awaitTermination()
+        return rows(feed.read_hourly_counts(spark, str(table)), "region_code", "observations")
+
+    assert counts_after("MA", "RI") == [("MA", 1), ("RI", 1)]
+    assert (table / "baselines/batch=1").exists()
+    forget_last_commit(checkpoint)
+    assert counts_after("MA") == [("MA", 2), ("RI", 1)]
+
+
 def test_documents_are_archived_however_old_their_files_are(spark, tmp_path):
     archive, checkpoint = str(tmp_path / "archive"), str(tmp_path / "checkpoint")
     document = [json.dumps({"alerts": [{"uuid": "a"}]})]
