@@ -27,8 +27,11 @@ ROWS_PER_TASK = Limit("spark.milepost.rowsPerTask", 1_000_000)
 # The same for a map cell in a proximity join, where each point meets many others.
 POINTS_PER_TASK = Limit("spark.milepost.pointsPerTask", 10_000)
 
-# A map cell with more points than this is crowded: it is summarised or subdivided, not paired off.
-POINTS_PER_CELL = Limit("spark.milepost.pointsPerCell", 64)
+# The nearest-point search subdivides a cube that has more candidates than this.
+POINTS_PER_CUBE = Limit("spark.milepost.pointsPerCube", 256)
+
+# How many points of each cell are paired off in the first step of clustering.
+WITNESSES_PER_CELL = Limit("spark.milepost.witnessesPerCell", 16)
 
 # The most graph edges that one task holds in memory.
 EDGES_PER_TASK = Limit("spark.milepost.edgesPerTask", 1_000_000)

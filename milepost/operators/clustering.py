@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.limits import POINTS_PER_CELL
+from milepost.limits import WITNESSES_PER_CELL
 from milepost.operators.components import connected_components, relabel
 from milepost.operators.ordering import top_per_key
 from milepost.operators.proximity import Reach, in_own_cube, in_reachable_cubes
@@ -35,7 +35,7 @@ def cluster_points(points: DataFrame, reach: Reach) -> DataFrame:
     """The usable points with an opaque ``cluster`` label. An unlinked point is its own cluster."""
     cell = _per_axis(reach, "floor(at.{axis} / {edge}D)")
     members = materialize(reach.locate(points).withColumn("cell", cell))
-    crowd = POINTS_PER_CELL.of(points.sparkSession)
+    crowd = WITNESSES_PER_CELL.of(points.sparkSession)
 
     spots = members.select("cell", "at").distinct()
     witnesses = top_per_key(spots, ["cell"], [F.xxhash64("at"), "at"], crowd, "rank").drop("rank")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import geo
-from milepost.limits import POINTS_PER_CELL
+from milepost.limits import POINTS_PER_CUBE
 from milepost.operators.ordering import top_per_key
 from milepost.operators.skew import lookup_join, spread
 from milepost.workspace import materialize
@@ -83,7 +83,7 @@ def nearest_points(points: DataFrame, candidates: DataFrame) -> DataFrame:
     # Of many candidates on one spot only the two smallest ids can win: one may be the point's own.
     eligible = top_per_key(_locate(candidates), ["at"], ["id"], 2, "rank")
     candidates = materialize(eligible.selectExpr("id AS other_id", "at AS other_at"))
-    crowded = F.col("size") > POINTS_PER_CELL.of(points.sparkSession)
+    crowded = F.col("size") > POINTS_PER_CUBE.of(points.sparkSession)
 
     searches = points.withColumns({"bound": F.lit(float("inf")), "cube": _cube("at", 0)})
     finals = []

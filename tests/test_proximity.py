@@ -8,7 +8,7 @@ import pytest
 
 from milepost.functions.geo import SPHERE
 from milepost.jobs.airports import report_close_airports
-from milepost.limits import BROADCAST_BYTES, POINTS_PER_CELL, POINTS_PER_TASK
+from milepost.limits import BROADCAST_BYTES, POINTS_PER_CUBE, POINTS_PER_TASK, WITNESSES_PER_CELL
 from milepost.operators.clustering import cluster_points
 from milepost.operators.nearest import nearest_points
 from milepost.operators.proximity import Reach, flag_close, proximity_join
@@ -63,7 +63,7 @@ def test_join_equals_brute_force_with_crowded_cubes_split(spark, set_limit, metr
 
 @pytest.mark.parametrize("metric", REACHES)
 def test_clusters_are_exact_even_with_one_witness_per_cell(spark, set_limit, metric):
-    set_limit(POINTS_PER_CELL, 1)
+    set_limit(WITNESSES_PER_CELL, 1)
     reach, distance = REACHES[metric]
     points = clumps(3, 150, degrees=0.28 if reach.millis is None else 0.15)
     links = [(a[0], b[0]) for a, b in combinations(points, 2) if are_close(a, b, reach, distance)]
@@ -74,7 +74,7 @@ def test_clusters_are_exact_even_with_one_witness_per_cell(spark, set_limit, met
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_nearest_equals_brute_force(spark, set_limit, broadcast_bytes):
-    set_limit(POINTS_PER_CELL, 16)
+    set_limit(POINTS_PER_CUBE, 16)
     set_limit(BROADCAST_BYTES, broadcast_bytes)
     chance = random.Random(4)
     remote = [(n, chance.uniform(-180, 180), chance.uniform(-90, 90), 0) for n in range(900, 960)]
