@@ -48,6 +48,7 @@ JOBS: tuple[Callable, ...] = (
     alert_store.merge_current_alerts,
     feed.export_observations,
     feed.summarize_scores,
+    feed.quarantine_documents,
     feed.archive_snapshots,
     feed.export_archive,
     feed.compact_archive,

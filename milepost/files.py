@@ -10,9 +10,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def any_match(spark: SparkSession, glob: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, glob: str) -> list[str]:
     system, location = _locate(spark, glob)
-    return bool(system.globStatus(location))
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

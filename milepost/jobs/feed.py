@@ -13,7 +13,7 @@ from milepost.sinks.archive import SnapshotArchive
 from milepost.sinks.incremental import Ledger
 from milepost.sinks.tables import replace_table
 from milepost.sinks.text import write_csv
-from milepost.sources.snapshots import read_snapshots
+from milepost.sources.snapshots import read_snapshots, unreadable_documents
 from milepost.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,11 @@ def summarize_scores(
     write_csv(score_statistics(observations), f"{reports}/statistics", partition_by=tables)
 
 
+def quarantine_documents(spark: SparkSession, snapshots: str, quarantine: Table) -> DataFrame:
+    """Store the feed documents that cannot be read, which all other jobs pass over."""
+    return replace_table(unreadable_documents(spark, snapshots), quarantine)
+
+
 def archive_snapshots(
     spark: SparkSession, snapshots: str, archive: str, keep_repeats: bool = False
 ) -> None:

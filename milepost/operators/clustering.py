@@ -35,23 +35,30 @@ def cluster_points(points: DataFrame, reach: Reach) -> DataFrame:
     """The usable points with an opaque ``cluster`` label. An unlinked point is its own cluster."""
     cell = _per_axis(reach, "floor(at.{axis} / {edge}D)")
     members = materialize(reach.locate(points).withColumn("cell", cell))
+    spots = members.select("cell", "at").distinct()
     crowd = WITNESSES_PER_CELL.of(points.sparkSession)
 
-    spots = members.select("cell", "at").distinct()
+    witnessed = connected_components(_witnessed_links(spots, reach, crowd))
+    members = relabel(members.withColumn("cluster", F.col("cell")), "cluster", witnessed)
+
+    if not members.groupBy("cell").count().where(F.col("count") > crowd).isEmpty():
+        spots = members.select("cell", "cluster", "at").distinct()
+        borders = materialize(_open_borders(spots, reach, crowd))
+        if not borders.isEmpty():
+            missed = connected_components(_missed_links(spots, borders, reach))
+            members = relabel(members, "cluster", missed)
+    return members.select(*points.columns, "cluster")
+
+
+def _witnessed_links(spots: DataFrame, reach: Reach, crowd: int) -> DataFrame:
+    """The links between cells that up to ``crowd`` scattered points of each cell establish."""
     witnesses = top_per_key(spots, ["cell"], [F.xxhash64("at"), "at"], crowd, "rank").drop("rank")
-    links = (
+    return (
         in_own_cube(witnesses, reach, "a")
         .join(in_reachable_cubes(witnesses, reach, "b"), "cube")
         .where(reach.links(F.col("a.at"), F.col("b.at")))
         .selectExpr("a.cell AS src", "b.cell AS dst")
     )
-    members = members.withColumn("cluster", F.col("cell"))
-    members = relabel(members, "cluster", connected_components(links))
-
-    if not spots.groupBy("cell").count().where(F.col("count") > crowd).isEmpty():
-        missed = _missed_links(members.select("cell", "cluster", "at").distinct(), reach, crowd)
-        members = relabel(members, "cluster", connected_components(missed))
-    return members.select(*points.columns, "cluster")
 
 
 def _open_borders(spots: DataFrame, reach: Reach, crowd: int) -> DataFrame:
@@ -76,9 +83,8 @@ def _open_borders(spots: DataFrame, reach: Reach, crowd: int) -> DataFrame:
     )
 
 
-def _missed_links(spots: DataFrame, reach: Reach, crowd: int) -> DataFrame:
+def _missed_links(spots: DataFrame, borders: DataFrame, reach: Reach) -> DataFrame:
     """The links between clusters that only points beyond a cell's witnesses establish."""
-    borders = materialize(_open_borders(spots, reach, crowd))
 
     def facing(own: str, other: str) -> DataFrame:
         """The points on one side of each border that the other side's box is close to."""

@@ -116,8 +116,9 @@ class SnapshotArchive:
         if not self._region_folders():
             return None
         dates = rows.agg(F.concat_ws(",", F.collect_set(F.col("capture_date").cast("string"))))
-        folders = f"{self.root}/region_code=*/capture_date={{{dates.collect()[0][0]}}}"
-        return self._read([folders]) if files.any_match(self.spark, folders) else None
+        glob = f"{self.root}/region_code=*/capture_date={{{dates.collect()[0][0]}}}"
+        folders = files.matching(self.spark, glob)
+        return self._read(folders) if folders else None
 
     def _stored_on(self, days: DataFrame) -> DataFrame:
         return lookup_join(self._stored_on_dates_of(days), days, REGION_DAY, "left_semi")

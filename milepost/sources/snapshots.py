@@ -1,14 +1,20 @@
-"""Feed snapshots from JSON documents, or from a ``.parquet`` table of them."""
+"""Feed snapshots from JSON documents, or from a ``.parquet`` table of them.
+
+A value of the wrong type reads as null. A document whose alerts cannot be read at all, such as a
+cut one, is no snapshot: taken for an empty poll, it would say that every alert had cleared.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from milepost.functions.text import uri_decode
 from milepost.schemas.snapshots import SNAPSHOT, WINDOW_COLUMNS, json_key, with_json_keys
 from milepost.sources.tables import is_parquet
 
-DOCUMENT = with_json_keys(SNAPSHOT)
+DOCUMENT = with_json_keys(SNAPSHOT).add("_corrupt_record", StringType())
 
+_IS_UNREADABLE = "_corrupt_record IS NOT NULL AND alerts IS NULL"
 _FILE_NAME = r"\A(.+)_(\d{4}-\d\d-\d\d)_(\d\d)-(\d\d)-(\d\d)\.json(?:\.\w+)?\z"
 
 
@@ -39,7 +45,7 @@ def from_documents(documents: DataFrame) -> DataFrame:
         if column.name in from_file:
             value = F.coalesce(value, from_file[column.name])
         columns.append(value.alias(column.name))
-    return documents.select(*columns)
+    return documents.where(~F.expr(_IS_UNREADABLE)).select(*columns)
 
 
 def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False) -> DataFrame:
@@ -53,13 +59,20 @@ def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False)
     return snapshots.unionByName(read_snapshots(spark, *tables)) if tables else snapshots
 
 
-def scan_all_alert_keys(
-    spark: SparkSession, *folders: str, one_per_line: bool = False
-) -> DataFrame:
+def unreadable_documents(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
+    """The ``file_path`` and ``text`` of the documents that :func:`read_snapshots` passes over."""
+    documents = spark.read.schema(DOCUMENT).options(**document_options(one_per_line)).json(folder)
+    return documents.where(_IS_UNREADABLE).select(
+        uri_decode(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_corrupt_record").alias("text"),
+    )
+
+
+def scan_all_alert_keys(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
     """One row per listed alert with every key that any document uses, in the feed's own spelling.
 
     Finding the keys takes an extra pass over the files, so this is for exploring a changed feed.
     """
-    documents = spark.read.options(**document_options(one_per_line)).json(list(folders))
+    documents = spark.read.options(**document_options(one_per_line)).json(folder)
     window = [key for key in map(json_key, WINDOW_COLUMNS) if key in documents.columns]
     return documents.select(F.inline(F.array_compact("alerts")), *window)

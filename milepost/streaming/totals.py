@@ -50,6 +50,6 @@ class RunningTotals:
 
     def _batches_since_baseline(self) -> range:
         first = end = self._baseline() + 1
-        while files.any_match(self.spark, f"{self.table}/changes/batch={end}"):
+        while files.exists(self.spark, f"{self.table}/changes/batch={end}"):
             end += 1
         return range(first, end)

@@ -6,7 +6,7 @@ import random
 import pandas as pd
 import pytest
 
-from milepost.jobs.feed import export_observations, summarize_scores
+from milepost.jobs.feed import export_observations, quarantine_documents, summarize_scores
 from milepost.operators.snapshots import flatten, with_archive_key
 from milepost.operators.statistics import describe_by
 from milepost.sources.snapshots import read_snapshots, scan_all_alert_keys
@@ -70,6 +70,17 @@ def test_region_and_capture_time_come_from_the_file_name(spark, documents):
     assert len(set(column(keyed, "snapshot_id"))) == 3
 
 
+def test_cut_document_is_quarantined_and_a_wrong_type_is_null(spark, tmp_path):
+    # Both documents are damaged on purpose.
+    cut, mistyped = '{"alerts":[{"uuid":"a"},{"uu', '{"alerts":[{"magvar":"N","uuid":"b"}]}'
+    folder = write_files(tmp_path / "feed", {FIRST: [cut], SECOND: [mistyped]})
+    snapshots = read_snapshots(spark, folder)
+    assert snapshots.count() == 1
+    assert rows(flatten(snapshots), "uuid", "magvar") == [("b", None)]
+    [(path, text)] = rows(quarantine_documents(spark, folder, str(tmp_path / "rejects")))
+    assert path.endswith(FIRST) and text.strip() == cut
+
+
 def test_folders_and_tables_combine(spark, documents, tmp_path):
     table = add_part(tmp_path / "more.parquet", snapshot_table([snapshot(1, [listed("c")])]))
     combined = read_snapshots(spark, f"{documents}/MA", f"{documents}/CA_N", table)
