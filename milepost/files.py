@@ -50,8 +50,7 @@ class OwnFolder:
     """A new, uniquely named folder. Only such folders are ever removed by this library."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.name = f"{purpose}-{uuid.uuid4().hex}"
-        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 

@@ -20,7 +20,7 @@ from milepost.operators.decoding import (
 from milepost.schemas.alerts import ALERT_COLUMNS
 from milepost.sinks.reports import write_extract, write_study
 from milepost.sinks.tables import replace_table
-from milepost.sources.lines import number_lines, only_files, read_lines, scan_lines
+from milepost.sources.lines import is_numbered, number_lines, only_files, scan_lines
 from milepost.sources.tables import Table
 from milepost.workspace import materialize
 
@@ -37,6 +37,11 @@ def _replace_subset(lines: DataFrame, files: DataFrame, subset: Table) -> DataFr
     return replace_table(content, subset)
 
 
+def _files_with(lines: DataFrame, subtypes: Sequence[str], period: Period) -> DataFrame:
+    hits = select_lines(lines, subtypes=subtypes, period=period)
+    return materialize(hits.select("file_path").distinct())
+
+
 def run_alert_study(
     spark: SparkSession,
     captures: str,
@@ -80,8 +85,8 @@ def write_subtype_subset(
 ) -> DataFrame:
     """Replace the working subset with the whole files that hold these subtypes in a period."""
     lines = scan_lines(spark, captures, skip_unreadable=True)
-    hits = select_lines(lines, subtypes=subtypes, period=Period.of_seconds(first_epoch, last_epoch))
-    return _replace_subset(lines, materialize(hits.select("file_path").distinct()), subset)
+    files = _files_with(lines, subtypes, Period.of_seconds(first_epoch, last_epoch))
+    return _replace_subset(lines, files, subset)
 
 
 def extract_subtypes(
@@ -93,8 +98,10 @@ def extract_subtypes(
     subtypes: Sequence[str] = SAFETY_SUBTYPES,
 ) -> DataFrame:
     """Export the alerts of some subtypes in a period, going by their parsed fields."""
-    lines = read_lines(spark, captures, skip_unreadable=True)
+    lines = scan_lines(spark, captures, skip_unreadable=True)
     period = Period.of_seconds(first_epoch, last_epoch)
+    if not is_numbered(lines):
+        lines = number_lines(only_files(lines, _files_with(lines, subtypes, period)))
     alerts = materialize(select_alerts(lines, subtypes=subtypes, period=period))
     write_extract(alerts, extract)
     return alerts

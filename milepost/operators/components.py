@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from milepost.limits import EDGES_PER_TASK
 from milepost.operators.graph_tasks import elect_leaders
 from milepost.operators.skew import lookup_join
-from milepost.workspace import materialize
+from milepost.workspace import LoopTable, materialize
 
 
 def _leaders(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
@@ -46,10 +46,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes, not by any particular one. Nodes may be of any
     simple type or structs of such, without nulls. Apply the result with :func:`relabel`.
     """
-    passes = []
+    passes, remaining = [], LoopTable()
     while True:
         ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-        edges = materialize(edges.where("src <> dst").select(*ends).distinct())
+        edges = remaining.replace(edges.where("src <> dst").select(*ends).distinct())
         edge_count = edges.count()
         if not edge_count:
             break

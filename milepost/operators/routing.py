@@ -13,10 +13,11 @@ from milepost.operators.components import connected_components, relabel
 from milepost.operators.graph_tasks import route_trips
 from milepost.operators.ordering import first_per_key
 from milepost.operators.skew import lookup_join
-from milepost.workspace import materialize
+from milepost.workspace import LoopTable, materialize
 
 _TRIP = ["network", "origin", "destination"]
 _SEARCH = ["network", "origin"]
+_STATE = [*_TRIP, "miles", "improved", "stops", "wanted"]
 _ROUTES = "network string, origin string, destination string, miles double, stops array<string>"
 
 
@@ -83,34 +84,45 @@ def _connected_trips(trips: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _search_by_joins(trips: DataFrame, links: DataFrame) -> DataFrame:
-    """Bellman-Ford from all origins at once. No search goes past its farthest destination."""
-    trips = _connected_trips(trips, links)
+    """Bellman-Ford from all origins at once.
+
+    The state has the best known way from each origin to each point reached. Points that trips
+    lead to are ``wanted`` and start infinitely far off. Only ``improved`` points are followed up.
+    """
     arcs = materialize(
         links.select("network", "src", "dst", "miles")
         .union(links.select("network", "dst", "src", "miles"))
         .toDF("network", "destination", "onward", "length")
     )
-    reached = frontier = materialize(
-        trips.select(*_SEARCH)
-        .distinct()
-        .selectExpr("*", "origin AS destination", "0D AS miles", "array(origin) AS stops")
+    goals = _connected_trips(trips, links)
+    starts = goals.select(*_SEARCH).distinct()
+    state = (
+        starts.selectExpr(*_SEARCH, "origin AS destination", "0D", "true", "array(origin)", "false")
+        .union(goals.selectExpr(*_TRIP, "double('inf')", "false", "NULL", "true"))
+        .toDF(*_STATE)
     )
-    while not frontier.isEmpty():
+    relaxed, pruned = LoopTable(), LoopTable()
+    while not (frontier := state.where("improved")).isEmpty():
         offers = lookup_join(frontier, arcs, ["network", "destination"]).selectExpr(
-            *_SEARCH,
-            "onward AS destination",
-            "miles + length AS miles",
-            "array_append(stops, onward) AS stops",
-            "true AS improved",
-        )
-        known = reached.withColumn("improved", F.lit(False)).unionByName(offers)
-        reached = materialize(first_per_key(known, _TRIP, ["miles", "improved", "stops"]))
-        horizons = (
-            trips.join(reached, _TRIP, "left")
-            .groupBy(*_SEARCH)
-            .agg(F.max(F.coalesce("miles", F.lit(float("inf")))).alias("horizon"))
+            *_SEARCH, "onward", "miles + length", "true", "array_append(stops, onward)", "false"
         )
-        frontier = materialize(
-            reached.where("improved").join(horizons, _SEARCH).where("miles < horizon")
-        )
-    return trips.join(reached, _TRIP).drop("improved")
+        wanted = F.bool_or("wanted").alias("wanted")
+        known = state.withColumn("improved", F.lit(False)).union(offers)
+        best = first_per_key(known, _TRIP, ["miles", "improved", "stops"], wanted)
+        state = pruned.replace(_worth_keeping(relaxed.replace(best)))
+    return state.where("wanted").select(*_TRIP, "miles", "stops")
+
+
+def _worth_keeping(state: DataFrame) -> DataFrame:
+    """Drop the points past a search's farthest goal, and all but the goals once it has ended."""
+    searches = state.groupBy(*_SEARCH).agg(
+        F.expr("max(miles) FILTER (WHERE wanted) AS horizon"),
+        F.expr("min(miles) FILTER (WHERE improved) AS nearest_news"),
+    )
+    return (
+        state.join(searches, _SEARCH)
+        .withColumn("useful", F.expr("(miles < horizon AND nearest_news < horizon) <=> true"))
+        .where("wanted OR useful")
+        .withColumn("improved", F.expr("improved AND useful"))
+        .select(*_STATE)
+    )

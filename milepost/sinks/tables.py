@@ -1,14 +1,18 @@
 """Create, replace and update stored tables."""
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.files import OwnFolder
 from milepost.operators.validation import Checked
 from milepost.settings import unless_set
 from milepost.sources.tables import DatabaseTable, Table, scan_table
-from milepost.workspace import materialize
+from milepost.workspace import materialize, shared_folder
+
+log = logging.getLogger(__name__)
 
 
 def replace_table(df: DataFrame, table: Table, drop_existing: bool = True) -> DataFrame:
@@ -55,11 +59,15 @@ def store_checked(checked: Checked, table: Table, quarantine: Table) -> Checked:
 def update_table(
     spark: SparkSession, table: Table, change: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Replace a table with ``change`` of itself. The new rows are complete before it is touched.
+    """Replace a table with ``change`` of itself.
 
-    Columns that ``change`` adds, such as a count of changes, are returned but not stored.
+    The new rows are complete in the shared folder before the table is touched, and stay there if
+    writing it fails. Columns that ``change`` adds, such as a count, are returned but not stored.
     """
     stored = scan_table(spark, table)
-    changed = materialize(change(stored))
+    copy = OwnFolder(spark, shared_folder(spark), "milepost-update")
+    changed = materialize(change(stored), copy)
+    log.info("Updating %s from %s", table, copy.path)
     replace_table(changed.select(*stored.columns), table)
+    copy.remove_at_exit()
     return changed

@@ -66,6 +66,10 @@ def scan_lines(
     return lines.unionByName(markers, allowMissingColumns=True)
 
 
+def is_numbered(lines: DataFrame) -> bool:
+    return "line_no" in lines.columns
+
+
 def list_files(scanned: DataFrame) -> DataFrame:
     """The ``file_path`` of every file in a scan. Raw files are not opened for it."""
     if "is_marker" in scanned.columns:
@@ -88,7 +92,7 @@ def only_files(scanned: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _with_scan_order(scanned: DataFrame) -> DataFrame:
     """Note the order of raw lines before a shuffle loses it. In a block it has no gaps."""
-    if {"line_no", "scan_order"} & set(scanned.columns):
+    if is_numbered(scanned) or "scan_order" in scanned.columns:
         return scanned
     return scanned.withColumn("scan_order", F.monotonically_increasing_id())
 
@@ -99,7 +103,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     A line's number is its place in its block plus the lines in the file's earlier blocks, so no
     file has to pass through one task.
     """
-    if "line_no" in scanned.columns:
+    if is_numbered(scanned):
         return scanned
     lines = materialize(_with_scan_order(scanned))
     block = ["file_path", "block_start"]

@@ -14,7 +14,7 @@ from milepost.operators.captures import is_jam
 from milepost.operators.decoding import good_lines, parse_lines, split_parsed, without_decoded_text
 from milepost.operators.regions import with_regions
 from milepost.operators.skew import spread
-from milepost.sources.lines import LINE_KEY, number_lines
+from milepost.sources.lines import LINE_KEY, is_numbered, number_lines
 from milepost.sources.tables import Table, scan_table
 from milepost.streaming.runtime import for_each_batch, line_stream, read_batches, start, write_batch
 from milepost.streaming.totals import RunningTotals
@@ -25,7 +25,7 @@ _REGION_DAY = ("region_code", "report_date")
 
 
 def _decode_batch(lines: DataFrame, batch_id: int, output: str) -> None:
-    lines = spread(lines, *LINE_KEY) if "line_no" in lines.columns else number_lines(lines)
+    lines = spread(lines, *LINE_KEY) if is_numbered(lines) else number_lines(lines)
     flagged = lines.withColumn("jam", is_jam(F.col("line")))
     parsed = materialize(without_decoded_text(parse_lines(flagged)))
     alerts, rejected = split_parsed(parsed.where("NOT jam"))

@@ -50,18 +50,37 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for data that need not outlive the application."""
-    folder = _scope_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and read it from there.
 
     Like ``checkpoint`` this cuts the lineage. A written table also keeps column pruning and
     gives the optimizer a true size, where estimates would grow with each pass of a loop.
     """
-    path = new_path(df.sparkSession, "stage")
+    path = f"{folder.path}/rows" if folder else new_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class LoopTable:
+    """A table that each pass of a loop computes anew. Only the latest version takes up space."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Materialize ``df``, which may read the previous version, and then remove that."""
+        folder = OwnFolder(df.sparkSession, _current_folder(df.sparkSession).path, "pass")
+        stored = materialize(df, folder)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored

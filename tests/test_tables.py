@@ -1,7 +1,10 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from milepost.sinks import tables
 from milepost.sinks.tables import replace_table, update_table
 from milepost.sources.tables import DatabaseTable, scan_table
 from tests.builders import rows
@@ -27,6 +30,17 @@ def test_update_stores_changes_but_not_added_columns(spark, table):
     assert rows(scan_table(spark, table)) == [(1,), (2,)]
 
 
+def test_failed_update_leaves_a_copy_of_the_new_rows(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    monkeypatch.setattr(tables, "shared_folder", lambda _: str(tmp_path))
+    replace_table(spark.range(2), table)
+    monkeypatch.setattr(tables, "replace_table", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        update_table(spark, table, lambda df: df.selectExpr("id + 1 AS id"))
+    [copy] = tmp_path.glob("milepost-update-*/rows")
+    assert rows(scan_table(spark, str(copy))) == [(1,), (2,)]
+
+
 def test_database_table_passes_options_on_and_does_not_print_them():
     # The login is made up for this test.
     table = DatabaseTable("jdbc:example:rail", "legs", {"password": "made-up", "fetchsize": "5"})
