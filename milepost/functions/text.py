@@ -2,7 +2,7 @@
 
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,6 +30,18 @@ def contains_any(text: Column, pieces: Iterable[str]) -> Column:
     return reduce(operator.or_, [text.contains(piece) for piece in pieces], F.lit(False))
 
 
+def is_one_of(text: str, values: Sequence[str]) -> Column:
+    """As ``isin`` on the column ``text``, for thousands of values.
+
+    ``isin`` calls the JVM once per value. Here they go over in one statement, in hexadecimal so
+    that none needs quoting, with their range as a test that Parquet statistics can answer.
+    """
+    if not values:
+        return F.lit(False)
+    listed = ", ".join(f"'{value.encode().hex().upper()}'" for value in values)
+    return F.col(text).between(min(values), max(values)) & F.expr(f"hex({text}) IN ({listed})")
+
+
 def uri_decode(text: Column) -> Column:
     """Undo the percent escapes of a file's URI. Unlike in a web form, a plus stays a plus."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

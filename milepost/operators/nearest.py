@@ -86,13 +86,16 @@ def nearest_points(points: DataFrame, candidates: DataFrame) -> DataFrame:
     crowded = F.col("size") > POINTS_PER_CUBE.of(points.sparkSession)
 
     searches = points.withColumns({"bound": F.lit(float("inf")), "cube": _cube("at", 0)})
-    finals = []
+    finals, to_divide = [], candidates
     for level in range(1, _LAST_LEVEL + 1):
-        kept = materialize(_step_down(searches, materialize(_summaries(candidates, level))))
+        summaries = materialize(_summaries(to_divide, level))
+        kept = materialize(_step_down(searches, summaries))
         finals.append(kept if level == _LAST_LEVEL else kept.where(~crowded))
         searches = kept.where(crowded).drop("size")
         if searches.isEmpty():
             break
+        placed = candidates.withColumn("part", _cube("other_at", level))
+        to_divide = lookup_join(placed, summaries.where(crowded).select("part"), ["part"], "semi")
 
     cubes = F.array(*[_cube("other_at", level + 1) for level in range(len(finals))])
     members = candidates.withColumn("cube", F.explode(cubes))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost import files
-from milepost.functions.text import uri_decode
+from milepost.functions.text import is_one_of, uri_decode
 from milepost.limits import FILES_PER_FILTER
 from milepost.operators.skew import lookup_join, spread
 from milepost.sources.tables import is_parquet
@@ -86,7 +86,7 @@ def only_files(scanned: DataFrame, wanted: DataFrame) -> DataFrame:
     limit = FILES_PER_FILTER.of(scanned.sparkSession)
     names = [row.file_path for row in wanted.take(limit + 1)]
     if len(names) <= limit:
-        return scanned.where(F.col("file_path").isin(names))
+        return scanned.where(is_one_of("file_path", names))
     return lookup_join(_with_scan_order(scanned), wanted, ["file_path"], "left_semi")
 
 
