@@ -1,19 +1,31 @@
 """Every query with an exact result equals its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from milepost.plans.catalog import QUERIES
 from tests.duck import assert_same_rows, statement
 
-EXACT = [name for name in QUERIES if statement(name)]
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dir):
+    """The selected comparisons, running side by side: one small query leaves most cores idle."""
+    folders = {"sample": f"{data_root}/sf0.01", "edge_cases": odd_dir}
+
+    def compare(tables: str, name: str) -> int:
+        data_dir = folders[tables]
+        return assert_same_rows(QUERIES[name](spark, data_dir), statement(name), data_dir)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert assert_same_rows(QUERIES[name](spark, data_dir), statement(name), data_dir) > 0
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_on_edge_cases(spark, odd_dir, name):
-    assert assert_same_rows(QUERIES[name](spark, odd_dir), statement(name), odd_dir) > 0
+@pytest.mark.parametrize("tables", ["sample", "edge_cases"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
+def test_query_equals_its_statement(comparisons, tables, name):
+    matching_rows = comparisons[tables, name].result()
+    assert matching_rows > 0
