@@ -117,7 +117,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
+    owns_session = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName(f"milepost {job.__name__}").getOrCreate()
-    result = job(spark, **arguments)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+    try:
+        result = job(spark, **arguments)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+    finally:
+        if owns_session:
+            spark.stop()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from milepost import files
 from milepost.limits import BYTES_PER_BATCH
 from milepost.schemas.snapshots import SNAPSHOT
-from milepost.settings import unless_set
+from milepost.settings import is_local, unless_set
 from milepost.sources.lines import LINE_SCHEMA, located_lines
 from milepost.sources.snapshots import DOCUMENT, document_options, from_documents
 from milepost.sources.tables import is_parquet
@@ -60,7 +60,11 @@ def start(
 ) -> StreamingQuery:
     """Run a batch ``every`` so often, such as "5 minutes". By default, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with unless_set(spark, _STATE_DEFAULTS):
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition has state stores of its own, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with unless_set(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

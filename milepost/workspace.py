@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.files import OwnFolder
+from milepost.settings import is_local
 
 _application_folders: dict[str, OwnFolder] = {}
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
     return context.getCheckpointDir()
