@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from milepost import files
-from milepost.workspace import materialize, scratch_scope, shared_folder
+from milepost.workspace import LoopTable, materialize, scratch_scope, shared_folder
 
 
 def cluster_session(settings: dict):
@@ -24,3 +24,12 @@ def test_scope_removes_its_own_tables_and_no_others(spark):
         assert files.base_folder(spark, shared_folder(spark)) in inner_file
     assert not files.exists(spark, inner_file)
     assert outer.count() == 3
+
+
+def test_loop_table_keeps_only_its_latest_version(spark):
+    table = LoopTable()
+    first = table.replace(spark.range(1, numPartitions=1))
+    [first_file] = first.inputFiles()
+    second = table.replace(first.selectExpr("id + 1 AS id"))
+    assert not files.exists(spark, first_file)
+    assert second.first().id == 1
