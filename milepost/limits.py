@@ -19,7 +19,7 @@ class Limit:
 
 
 # The largest measured table that is copied to every executor.
-BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 64 * 2**20)
+BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 32 * 2**20)
 
 # A join key with more rows than this is split over several tasks.
 ROWS_PER_TASK = Limit("spark.milepost.rowsPerTask", 1_000_000)

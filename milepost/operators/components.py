@@ -19,18 +19,18 @@ from milepost.operators.skew import lookup_join
 from milepost.workspace import LoopTable, materialize
 
 
-def _leaders(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
-    limit = EDGES_PER_TASK.of(edges.sparkSession)
+def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     node_type = edges.schema["src"].dataType
     schema = StructType().add("node", node_type).add("component", node_type)
     both_ways = edges.union(edges.select("dst", "src"))
-    return (
-        both_ways.hint("rebalance", math.ceil(2 * edge_count / limit), "src")
-        .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")})
-        .mapInArrow(partial(elect_leaders, rows=limit), schema)
-        .groupBy("node")
-        .agg(F.min_by("component", F.xxhash64("component", F.lit(seed))).alias("component"))
-    )
+    dealt = both_ways.coalesce(1) if tasks == 1 else both_ways.hint("rebalance", tasks, "src")
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    elect = partial(elect_leaders, rows=EDGES_PER_TASK.of(edges.sparkSession))
+    elected = dealt.withColumns(ranks).mapInArrow(elect, schema)
+    if tasks == 1:
+        return elected
+    lowest = F.min_by("component", F.xxhash64("component", F.lit(seed)))
+    return elected.groupBy("node").agg(lowest.alias("component"))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -50,11 +50,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
         edges = remaining.replace(edges.where("src <> dst").select(*ends).distinct())
-        edge_count = edges.count()
-        if not edge_count:
+        tasks = math.ceil(2 * edges.count() / EDGES_PER_TASK.of(edges.sparkSession))
+        if not tasks:
             break
-        leaders = materialize(_leaders(edges, edge_count, seed=len(passes)))
+        leaders = materialize(_leaders(edges, tasks, seed=len(passes)))
         passes.append(leaders)
+        if tasks == 1:
+            # What is left of the graph fits one task, which contracts it completely.
+            break
         edges = relabel(relabel(edges, "src", leaders), "dst", leaders)
 
     components = passes.pop() if passes else edges.toDF("node", "component")

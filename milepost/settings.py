@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

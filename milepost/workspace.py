@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,14 +17,12 @@ _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -37,15 +35,17 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the intermediate tables made inside the block when it ends.
 
-    Otherwise they last as long as the application, which is too long for a stream.
+    Otherwise they last as long as the application. The block is handed a function that
+    materializes a result outside the scope, so that it stays readable afterwards.
     """
-    folder = OwnFolder(spark, _application_folder(spark).path, "scope")
+    outside = _current_folder(spark).path
+    folder = OwnFolder(spark, outside, "scope")
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda result: materialize(result, OwnFolder(spark, outside, "result"))
     finally:
         _scope_folder.reset(token)
         folder.remove()
@@ -67,7 +67,7 @@ def materialize(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     gives the optimizer a true size, where estimates would grow with each pass of a loop.
     """
     path = f"{folder.path}/rows" if folder else new_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
