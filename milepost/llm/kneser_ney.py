@@ -1,0 +1,90 @@
+"""Estimate an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) from counts.
+
+No group in the joins here can be larger than the alphabet, however frequent a word is.
+
+The model is a table of weights that simply add up. An n-gram's weight is the log of how much more
+likely it is than backing off would make it, plus the log of the back-off factor that applies after
+it. The log-likelihood of a text is then that of uniform guessing plus the weights of all n-grams
+in it, of every order, so each can be looked up on its own.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from milepost.llm.ngrams import SYMBOL_BITS, last_symbols
+from milepost.llm.tables import release_shuffle_files
+from milepost.workspace import materialize, scratch_scope
+
+# Weights are whole numbers of this many per nat, so their sums do not depend on the order.
+UNITS_PER_NAT = 2**12
+
+# For counts of 1, 2 and more, where too little text gives no sensible estimate.
+_USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
+
+
+def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
+    """What is taken off a count of 1, 2 and more, given how many n-grams occur 1 to 4 times."""
+    seen = (once, twice, thrice, four_times)
+    if not all(seen):
+        return _USUAL_DISCOUNTS
+    base = once / (once + 2 * twice)
+    estimates = tuple(n - (n + 1) * base * seen[n] / seen[n - 1] for n in (1, 2, 3))
+    return estimates if min(estimates) > 0 else _USUAL_DISCOUNTS
+
+
+def _interpolate(
+    counts: DataFrame, order: int, lower: DataFrame | None, alphabet: int
+) -> tuple[DataFrame, DataFrame]:
+    """``gram, probability, gain`` for one order, and ``context, backoff`` for its contexts."""
+    count = F.col("count")
+    taken = discounts(*counts.agg(*[F.count_if(count == n) for n in (1, 2, 3, 4)]).first())
+    discount = F.when(count == 1, taken[0]).when(count == 2, taken[1]).otherwise(taken[2])
+    counts = counts.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
+    contexts = materialize(
+        counts.groupBy("context").agg(
+            F.sum(count).alias("total"), (F.sum(discount) / F.sum(count)).alias("backoff")
+        )
+    )
+    own = (count - discount) / F.col("total")
+    grams = counts.join(contexts, "context").select("gram", own.alias("own"), "backoff")
+    if lower is None:
+        grams = grams.withColumn("lower", F.lit(1 / alphabet))
+    else:
+        suffix = F.col("gram").bitwiseAND(last_symbols(order - 1))
+        shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
+        grams = grams.withColumn("suffix", suffix).join(shorter, "suffix")
+    backed_off = F.col("backoff") * F.col("lower")
+    probability = (F.col("own") + backed_off).alias("probability")
+    gain = F.log1p(F.col("own") / backed_off).alias("gain")
+    return grams.select("gram", probability, gain), contexts
+
+
+def estimate_weights(counts: DataFrame, order: int, alphabet: int) -> DataFrame:
+    """``gram, weight`` from partial ``gram, count`` rows of the highest order.
+
+    ``alphabet`` is the number of symbols that can follow. An n-gram may have two rows, to be added.
+    """
+    spark = counts.sparkSession
+
+    def weights(rows: DataFrame, gram: str, nats: Column) -> DataFrame:
+        weight = F.rint(nats * UNITS_PER_NAT).cast("int")
+        return rows.select(F.col(gram).alias("gram"), weight.alias("weight"))
+
+    with scratch_scope(spark) as keep:
+        levels = [materialize(counts.groupBy("gram").agg(F.sum("count").alias("count")))]
+        for shorter in range(order - 1, 0, -1):
+            # Below the highest order, an n-gram counts once for each symbol that it follows.
+            suffix = F.col("gram").bitwiseAND(last_symbols(shorter)).alias("gram")
+            levels.insert(0, materialize(levels[0].groupBy(suffix).count()))
+
+        parts, lower = [], None
+        for length, level in enumerate(levels, start=1):
+            grams, contexts = _interpolate(level, length, lower, alphabet)
+            if length < order:
+                lower = grams = materialize(grams)
+            parts += [weights(grams, "gram", F.col("gain"))]
+            parts += [weights(contexts, "context", F.log("backoff"))]
+        release_shuffle_files(spark)
+        return keep(reduce(DataFrame.union, parts))

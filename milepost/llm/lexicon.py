@@ -1,0 +1,111 @@
+"""Learn which words and word beginnings tell toxic text from ordinary text.
+
+Evidence is a term's continuation count: how many different words it follows in each class. Unlike
+a plain count, that is not inflated by copies of a document or by a word repeated on end.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from milepost.llm.hashing import hash_strings
+from milepost.llm.ngrams import FIRST_FREE
+from milepost.llm.ragged import Ragged
+from milepost.llm.text import LARGE_BLOCK, blocks, number_words
+from milepost.workspace import materialize, scratch_scope
+
+_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_MARK = "*"
+
+# A term must be this significant (a G statistic; about p < 0.0001), and this many times as common
+# in one class as in the other.
+_LEAST_EVIDENCE = 16
+_LEAST_RATIO = 4
+
+SHARED = FIRST_FREE
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """As :func:`number_words`, for lower-cased runs of letters and digits."""
+    chunks, chunk_numbers = number_words(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+", " ")
+    words, numbers = number_words(spaced)
+    return words, numbers.spell(chunk_numbers)
+
+
+class Lexicon:
+    """A symbol for each term, the most telling first. A term is a word, or a stem and asterisk."""
+
+    def __init__(self, terms: list[str]):
+        self.terms = terms
+        self.size = SHARED + 1 + len(terms)
+
+    def symbols(self, texts: pa.Array) -> Ragged:
+        """For each word the symbol of the most telling term that it matches, or else SHARED."""
+        words, numbers = _plain_words(texts)
+        terms = pa.array(self.terms, pa.string())
+        stems = pa.array([t[:-1] if t.endswith(_STEM_MARK) else None for t in self.terms], "string")
+        matches = [pc.index_in(words, terms)] + [
+            pc.index_in(pc.utf8_slice_codeunits(words, 0, n), stems) for n in _STEM_LENGTHS
+        ]
+        of_word = pc.min_element_wise(*matches).fill_null(-1).to_numpy() + SHARED + 1
+        return numbers.with_values(of_word[numbers.values])
+
+
+def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct ``toxic, word, after`` of each block, ``after`` being a hash of a word."""
+    for block in blocks(batches, LARGE_BLOCK):
+        words, numbers = _plain_words(block["text"])
+        hashes = (hash_strings(Ragged.of_binary(words)) >> 48).astype(np.int64)
+        after = np.where(numbers.positions() > 0, np.roll(hashes[numbers.values], 1), 0)
+        toxic = np.repeat(block["toxic"].to_numpy(zero_copy_only=False), numbers.sizes())
+        seen = np.sort(pd.unique(numbers.values.astype(np.int64) << 17 | after << 1 | toxic))
+        yield pa.record_batch(
+            {
+                "toxic": seen & 1 == 1,
+                "word": words.take(seen >> 17),
+                "after": (seen >> 1 & 0xFFFF).astype(np.int32),
+            }
+        )
+
+
+def _evidence(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
+
+
+def learn_lexicon(examples: DataFrame, most_terms: int) -> Lexicon:
+    """The most telling terms in rows of ``text`` and a boolean ``toxic``, neither of them null."""
+    toxic, ordinary, word = F.col("toxic"), F.col("ordinary"), F.col("word")
+    with scratch_scope(examples.sparkSession):
+        counts = materialize(
+            examples.mapInArrow(_continuations, "toxic boolean, word string, after int")
+            .distinct()
+            .groupBy("word")
+            .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("ordinary"))
+        )
+        all_toxic, all_ordinary = counts.agg(F.sum(toxic), F.sum(ordinary)).first()
+        if not all_toxic or not all_ordinary:
+            return Lexicon([])
+
+        stems = [
+            F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(_STEM_MARK)))
+            for n in _STEM_LENGTHS
+        ]
+        share = (toxic + ordinary) / (all_toxic + all_ordinary)
+        evidence = _evidence(toxic, share * all_toxic) + _evidence(ordinary, share * all_ordinary)
+        rates = toxic / all_toxic, ordinary / all_ordinary
+        telling = (
+            counts.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+            .groupBy("term")
+            .agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
+            .where(evidence >= _LEAST_EVIDENCE)
+            .where(F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates))
+            .orderBy(evidence.desc(), "term")
+            .limit(most_terms)
+        )
+        return Lexicon([row.term for row in telling.collect()])
