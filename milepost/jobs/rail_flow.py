@@ -13,7 +13,7 @@ from milepost.operators.legs import (
     on_roster,
     select_railroads,
 )
-from milepost.operators.rail_network import link_traffic, route_legs
+from milepost.operators.track import link_traffic, route_legs, unroutable_legs
 from milepost.operators.waybills import leg_totals, remap_codes, total_column
 from milepost.schemas.waybills import WAYBILL_FIELDS
 from milepost.sinks.reports import write_flagged_legs, write_flow_overview
@@ -68,17 +68,26 @@ def flow_waybills(
     where: str = "",
     railroads: Sequence[str] = (),
 ) -> Flow:
-    """Route every waybill leg over the routed legs in ``network`` and total each link's traffic.
+    """Route every waybill leg over the track in ``network`` and total each link's traffic.
 
-    Writes the tables ``output/routes`` and ``output/links``.
+    Writes the tables ``output/routes``, which ``report_flow_quality`` takes as its legs, and
+    ``output/links``.
     """
     totals = leg_totals(read_waybills(spark, files), measure, where, railroads)
-    track = read_legs(spark, network, railroads)
+    track = scan_table(spark, network)
     routes = replace_table(route_legs(totals, track), f"{output}/routes")
     links = replace_table(link_traffic(routes, track, total_column(measure)), f"{output}/links")
     return Flow(routes, links)
 
 
+def check_network(
+    spark: SparkSession, files: str, network: Table, table: Table, railroads: Sequence[str] = ()
+) -> DataFrame:
+    """Store the waybill legs without a route, and whether a station, track or right is missing."""
+    totals = leg_totals(read_waybills(spark, files), railroads=railroads).drop("wb_median_miles")
+    return replace_table(unroutable_legs(totals, scan_table(spark, network)), table)
+
+
 def report_flow_quality(
     spark: SparkSession,
     legs: Table,

@@ -36,8 +36,8 @@ WITNESSES_PER_CELL = Limit("spark.milepost.witnessesPerCell", 16)
 # The most graph edges that one task holds in memory.
 EDGES_PER_TASK = Limit("spark.milepost.edgesPerTask", 1_000_000)
 
-# How many trips are routed over one copy of a network.
-TRIPS_PER_TASK = Limit("spark.milepost.tripsPerTask", 2_000)
+# A network is copied to one more task for this many origins, up to the number of cores.
+SEARCHES_PER_TASK = Limit("spark.milepost.searchesPerTask", 200)
 
 # The longest list of wanted files that is handed to a scan as a filter instead of being joined.
 FILES_PER_FILTER = Limit("spark.milepost.filesPerFilter", 20_000)
@@ -47,3 +47,7 @@ BYTES_PER_BATCH = Limit("spark.milepost.bytesPerBatch", 64 * 2**30)
 
 # A stream's stored totals are written out in full once in this many batches, and else as changes.
 BATCHES_PER_BASELINE = Limit("spark.milepost.batchesPerBaseline", 100)
+
+# A stream cannot count its keys first, so its joins divide every key among this many tasks and
+# repeat the other side as often. It must not change while a checkpoint is in use.
+STREAM_JOIN_SHARES = Limit("spark.milepost.streamJoinShares", 4)

@@ -60,22 +60,25 @@ def elect_leaders(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.R
 
 
 def _search(arcs: list[list[tuple[int, float]]], origin: int, targets: set[int]) -> dict:
-    """Dijkstra's search, stopped once all targets are settled: node -> (miles, previous node)."""
-    settled, queue = {}, [(0.0, origin, -1)]
+    """Dijkstra's search, stopped once all targets are settled: node -> (miles, previous node).
+
+    Equal miles are decided by the number of links, and then by the previous node.
+    """
+    settled, queue = {}, [(0.0, 0, -1, origin)]
     while targets:
-        miles, node, previous = heapq.heappop(queue)
+        miles, hops, previous, node = heapq.heappop(queue)
         if node in settled:
             continue
         settled[node] = (miles, previous)
         targets.discard(node)
         for neighbor, length in arcs[node]:
             if neighbor not in settled:
-                heapq.heappush(queue, (miles + length, neighbor, node))
+                heapq.heappush(queue, (miles + length, hops + 1, node, neighbor))
     return settled
 
 
-def route_trips(trips: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """The trips that one network's two-way links connect, with their ``miles`` and ``stops``."""
+def route_trips(trips: pd.DataFrame, links: pd.DataFrame, *, with_stops: bool) -> pd.DataFrame:
+    """The ``miles`` and ``stops`` of trips over the two-way links of their island."""
     names = pd.Index(sorted({*links["src"], *links["dst"]}))
     src, dst = names.get_indexer(links["src"]), names.get_indexer(links["dst"])
     arcs = [[] for _ in names]
@@ -83,21 +86,18 @@ def route_trips(trips: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         arcs[a].append((b, length))
         arcs[b].append((a, length))
 
-    start, end = names.get_indexer(trips["origin"]), names.get_indexer(trips["destination"])
-    trips = trips.assign(start=start, end=end)[(start >= 0) & (end >= 0)]
-    island = least_connected(src, dst, len(names))
-    trips = trips[island[trips["start"]] == island[trips["end"]]]
-
     wanted = {}
-    for network, origin, destination in zip(trips["network"], trips["start"], trips["end"]):
-        wanted.setdefault((network, origin), []).append(destination)
+    origins, ends = names.get_indexer(trips["origin"]), names.get_indexer(trips["destination"])
+    for origin, end in zip(origins.tolist(), ends.tolist()):
+        wanted.setdefault(origin, []).append(end)
     name_of, routes = names.tolist(), []
-    for (network, origin), destinations in wanted.items():
+    for origin, destinations in wanted.items():
         settled = _search(arcs, origin, set(destinations))
-        for node in destinations:
-            miles, stops = settled[node][0], []
-            while node >= 0:
+        for end in destinations:
+            node, stops = end, []
+            while with_stops and node >= 0:
                 stops.append(name_of[node])
                 node = settled[node][1]
-            routes.append((network, stops[-1], stops[0], miles, stops[::-1]))
-    return pd.DataFrame(routes, columns=["network", "origin", "destination", "miles", "stops"])
+            routes.append((name_of[origin], name_of[end], settled[end][0], stops[::-1] or None))
+    found = pd.DataFrame(routes, columns=["origin", "destination", "miles", "stops"])
+    return found.assign(island=links["island"].iloc[0])

@@ -1,4 +1,4 @@
-"""The rail network that routed legs imply: its islands, detours and tonnage.
+"""The rail network that routed legs imply: its islands and detours.
 
 A leg with a routed distance is a two-way track link on which its railroad has running rights.
 """
@@ -12,8 +12,6 @@ from milepost.operators.routing import shortest_routes
 from milepost.operators.skew import lookup_join, with_group_totals
 from milepost.workspace import materialize
 
-_AS_TRIP = {"railroad": "network", ORIGIN: "origin", DESTINATION: "destination"}
-
 
 def _complete(legs: DataFrame) -> DataFrame:
     return legs.where(" AND ".join(f"{name} IS NOT NULL" for name in LEG_KEY))
@@ -58,38 +56,9 @@ def network_islands(legs: DataFrame) -> DataFrame:
     )
 
 
-def route_legs(wanted: DataFrame, legs: DataFrame) -> DataFrame:
-    """Add ``routed_miles`` and ``stops`` to the wanted legs, over their own railroad's links."""
-    routes = shortest_routes(wanted.withColumnsRenamed(_AS_TRIP), track_links(legs))
-    as_leg = {trip: leg for leg, trip in _AS_TRIP.items()}
-    return routes.withColumnsRenamed({**as_leg, "miles": "routed_miles"})
-
-
 def no_flow_detours(legs: DataFrame) -> DataFrame:
     """For each leg that failed to route, the shortest way over legs that did; null if none."""
-    failed = _complete(legs).where(F.zeroifnull("flow_dist_miles") == 0)
-    routes = route_legs(failed.select(*LEG_KEY).distinct(), legs)
-    return routes.select(*LEG_KEY, F.col("routed_miles").alias("detour_miles"))
-
-
-def link_traffic(routes: DataFrame, legs: DataFrame, total: str = "total_tons") -> DataFrame:
-    """Per railroad and track link, the movements and the ``total`` that routes carry either way.
-
-    Links that no route uses are listed with zeros.
-    """
-    steps = F.expr(
-        """transform(slice(stops, 2, size(stops)), (stop, i) ->
-            struct(least(stops[i], stop) AS src, greatest(stops[i], stop) AS dst))"""
-    )
-    link = ["network", "src", "dst"]
-    carried = (
-        routes.select(F.col("railroad").alias("network"), F.inline(steps), "freq", total)
-        .groupBy(*link)
-        .agg(F.sum("freq").alias("freq"), F.sum(total).alias(total))
-    )
-    return (
-        track_links(legs)
-        .join(carried, link, "left")
-        .fillna(0, ["freq", total])
-        .withColumnsRenamed({"network": "railroad", "src": "point_a", "dst": "point_b"})
-    )
+    failed = _complete(legs).where(F.zeroifnull("flow_dist_miles") == 0).select(*LEG_KEY).distinct()
+    trips = failed.toDF("network", "origin", "destination")
+    routes = shortest_routes(trips, track_links(legs), with_stops=False)
+    return routes.toDF(*LEG_KEY, "detour_miles")

@@ -1,128 +1,156 @@
 """Exact shortest routes between given points, over many separate networks.
 
-A network whose links are counted and fit one task is copied to several tasks, each of which
-routes a bounded share of the trips. A larger network is never brought together: all its
-searches advance one link at a time, as joins.
+Each network is first divided into its islands, which settles the trips that have no route. An
+island whose links are counted and fit one task is copied to at most as many tasks as there are
+cores, each of which routes a share of the trips. A larger island is never brought together: all
+its searches advance one link at a time, as joins.
+
+Both ways break ties alike. Of equally long routes the one with the fewest links wins, and then the
+one with the lesser stop at the first difference, going back from the destination.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from milepost.limits import EDGES_PER_TASK, TRIPS_PER_TASK
-from milepost.operators.components import connected_components, relabel
+from milepost.limits import EDGES_PER_TASK, SEARCHES_PER_TASK
+from milepost.operators.components import connected_components
 from milepost.operators.graph_tasks import route_trips
 from milepost.operators.ordering import first_per_key
 from milepost.operators.skew import lookup_join
-from milepost.workspace import LoopTable, materialize
+from milepost.workspace import LoopTable, materialize, new_path, scratch_scope
+
+_SEARCH = ["island", "origin"]
+_TRIP = [*_SEARCH, "destination"]
+_STATE = [*_TRIP, "miles", "hops", "previous", "wanted"]
+_ROUTES = "island string, origin string, destination string, miles double, stops array<string>"
+
+
+def islands(links: DataFrame) -> DataFrame:
+    """``network, point, island`` for every point on a link of ``network, src, dst``."""
+    ends = [F.struct("network", F.col(end).alias("point")).alias(end) for end in ("src", "dst")]
+    components = connected_components(links.select(*ends))
+    return components.select("node.*", F.to_json("component").alias("island"))
+
 
-_TRIP = ["network", "origin", "destination"]
-_SEARCH = ["network", "origin"]
-_STATE = [*_TRIP, "miles", "improved", "stops", "wanted"]
-_ROUTES = "network string, origin string, destination string, miles double, stops array<string>"
+def with_island(rows: DataFrame, points: DataFrame, end: str, name: str) -> DataFrame:
+    """Add, under ``name``, the island of the point in the column ``end``; null if it is on none."""
+    lookup = points.select("network", F.col("point").alias(end), F.col("island").alias(name))
+    return lookup_join(rows, lookup, ["network", end], "left")
 
 
-def shortest_routes(trips: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``miles`` and the list of ``stops`` to trips; both are null where no route exists.
+def shortest_routes(trips: DataFrame, links: DataFrame, with_stops: bool = True) -> DataFrame:
+    """Add ``miles``, and on request the list of ``stops``, to trips; null where no route exists.
 
     ``trips`` has ``network, origin, destination`` and any other columns. ``links`` has
     ``network, src, dst`` and positive ``miles``, and a link may be used in both directions.
     """
     spark = trips.sparkSession
-    trips, links = materialize(trips), materialize(links)
-    journeys = trips.where("origin <> destination").select(*_TRIP).distinct()
-    loads = F.col("count") / TRIPS_PER_TASK.of(spark)
-    networks = materialize(
-        journeys.groupBy(*_SEARCH)
-        .count()
-        .groupBy("network")
-        .agg(F.ceil(F.sum(loads)).alias("shares"), F.ceil(F.max(loads)).alias("shares_per_origin"))
-        .join(links.groupBy("network").count(), "network")
-    )
-    fits = F.col("count") <= EDGES_PER_TASK.of(spark)
-    routes = _search_in_tasks(journeys, links, networks.where(fits).drop("count"))
-    large = networks.where(~fits).select("network")
-    if not large.isEmpty():
-        within = [lookup_join(df, large, ["network"], "left_semi") for df in (journeys, links)]
-        routes = routes.unionByName(_search_by_joins(*within))
-
-    stays = F.col("origin") == F.col("destination")
-    return trips.join(routes, _TRIP, "left").withColumns(
-        {
-            "miles": F.when(stays, 0.0).otherwise(F.col("miles")),
-            "stops": F.when(stays, F.array("origin")).otherwise(F.col("stops")),
-        }
-    )
-
-
-def _search_in_tasks(trips: DataFrame, links: DataFrame, networks: DataFrame) -> DataFrame:
-    tasks = trips.sparkSession.sparkContext.defaultParallelism
+    with scratch_scope(spark) as keep:
+        trips, links = materialize(trips), materialize(links)
+        points = islands(links)
+        placed = with_island(trips, points, "origin", "island")
+        placed = materialize(with_island(placed, points, "destination", "far_island"))
+        journeys = placed.where("origin <> destination AND island = far_island")
+        journeys = journeys.select(*_TRIP).distinct()
+        links = with_island(links, points, "src", "island").select("island", "src", "dst", "miles")
+
+        searches = journeys.groupBy("island").agg(F.count_distinct("origin").alias("searches"))
+        sizes = materialize(searches.join(links.groupBy("island").count(), "island"))
+        fits = F.col("count") <= EDGES_PER_TASK.of(spark)
+        routes = _search_in_tasks(journeys, links, sizes.where(fits), with_stops)
+        large = sizes.where(~fits).select("island")
+        if not large.isEmpty():
+            within = [lookup_join(df, large, ["island"], "left_semi") for df in (journeys, links)]
+            routes = routes.unionByName(_search_by_joins(*within, with_stops))
+
+        stays = F.col("origin") == F.col("destination")
+        found = [F.when(stays, 0.0).otherwise(F.col("miles")).alias("miles")]
+        if with_stops:
+            found.append(F.when(stays, F.array("origin")).otherwise(F.col("stops")).alias("stops"))
+        return keep(placed.join(routes, _TRIP, "left").select(*trips.columns, *found))
+
+
+def _search_in_tasks(
+    trips: DataFrame, links: DataFrame, sizes: DataFrame, with_stops: bool
+) -> DataFrame:
+    spark = trips.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    copies = F.least(F.ceil(F.col("searches") / SEARCHES_PER_TASK.of(spark)), F.lit(cores))
+    shares = sizes.select("island", copies.alias("shares"))
 
     def by_share(rows: DataFrame, share: Column) -> GroupedData:
-        sized = lookup_join(rows, networks, ["network"])
-        shared = sized.select(*rows.columns, share.alias("share"))
+        shared = lookup_join(rows, shares, ["island"]).select(*rows.columns, share.alias("share"))
         # The searches cost far more than their bytes suggest, so the task count is fixed.
-        return shared.repartition(tasks, "network", "share").groupBy("network", "share")
+        return shared.repartition(2 * cores, "island", "share").groupBy("island", "share")
 
-    # Trips from one origin stay together and share a search, unless an origin has too many.
-    offset = F.pmod(F.xxhash64("destination"), "shares_per_origin")
-    own_share = F.pmod(F.hash("origin") + offset, "shares")
+    # Trips from one origin share a search. There are no more of them than the island has points.
+    own_share = F.pmod(F.hash("origin"), "shares")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     paired = by_share(trips, own_share).cogroup(by_share(links, every_share))
-    return paired.applyInPandas(route_trips, _ROUTES)
+    return paired.applyInPandas(partial(route_trips, with_stops=with_stops), _ROUTES)
 
 
-def _connected_trips(trips: DataFrame, links: DataFrame) -> DataFrame:
-    """The trips that have a route. A search for any other would cover its whole island."""
-
-    def ends(df: DataFrame, first: str, second: str) -> DataFrame:
-        nodes = [F.struct("network", F.col(end).alias("point")) for end in (first, second)]
-        return df.withColumns(dict(zip(("src", "dst"), nodes)))
-
-    islands = connected_components(ends(links, "src", "dst"))
-    placed = relabel(relabel(ends(trips, "origin", "destination"), "src", islands), "dst", islands)
-    return materialize(placed.where("src = dst").select(*_TRIP))
-
-
-def _search_by_joins(trips: DataFrame, links: DataFrame) -> DataFrame:
+def _search_by_joins(trips: DataFrame, links: DataFrame, with_stops: bool) -> DataFrame:
     """Bellman-Ford from all origins at once.
 
-    The state has the best known way from each origin to each point reached. Points that trips
-    lead to are ``wanted`` and start infinitely far off. Only ``improved`` points are followed up.
+    The state has the best known way from each origin to each point reached, as its length and the
+    ``previous`` point. Points that trips lead to are ``wanted`` and start infinitely far off. A
+    search ends, and leaves the state, once nothing new is nearer than its farthest wanted point.
     """
+    spark = trips.sparkSession
     arcs = materialize(
-        links.select("network", "src", "dst", "miles")
-        .union(links.select("network", "dst", "src", "miles"))
-        .toDF("network", "destination", "onward", "length")
+        links.union(links.select("island", "dst", "src", "miles")).toDF(
+            "island", "destination", "onward", "length"
+        )
     )
-    goals = _connected_trips(trips, links)
-    starts = goals.select(*_SEARCH).distinct()
-    state = (
-        starts.selectExpr(*_SEARCH, "origin AS destination", "0D", "true", "array(origin)", "false")
-        .union(goals.selectExpr(*_TRIP, "double('inf')", "false", "NULL", "true"))
+    starts = trips.select(*_SEARCH).distinct()
+    states, progress, finished = LoopTable(), LoopTable(), new_path(spark, "searches")
+    state = states.replace(
+        starts.selectExpr(*_SEARCH, "origin AS destination", "0D", "0", "string(NULL)", "false")
+        .union(trips.selectExpr(*_TRIP, "double('inf')", "-1", "NULL", "true"))
         .toDF(*_STATE)
     )
-    relaxed, pruned = LoopTable(), LoopTable()
-    while not (frontier := state.where("improved")).isEmpty():
-        offers = lookup_join(frontier, arcs, ["network", "destination"]).selectExpr(
-            *_SEARCH, "onward", "miles + length", "true", "array_append(stops, onward)", "false"
+    hops = 0
+    while True:
+        horizon = F.max(F.when(F.col("wanted"), F.col("miles")))
+        nearest_news = F.min(F.when(F.col("hops") == hops, F.col("miles")))
+        going = (nearest_news < horizon).eqNullSafe(True)
+        searches = state.groupBy(*_SEARCH).agg(horizon.alias("horizon"), going.alias("going"))
+        searches = progress.replace(searches)
+        state = lookup_join(state, searches, _SEARCH).where("wanted OR miles < horizon")
+        ended = state.where(~F.col("going") & (F.col("wanted") | F.lit(with_stops)))
+        ended.select(*_STATE).write.parquet(finished, mode="append")
+        if searches.where("going").isEmpty():
+            break
+        frontier = state.where(F.col("going") & (F.col("hops") == hops))
+        offers = (
+            lookup_join(frontier, arcs, ["island", "destination"])
+            .where("miles + length <= horizon")
+            .selectExpr(*_SEARCH, "onward", "miles + length", "hops + 1", "destination", "false")
         )
+        known = state.where("going").select(*_STATE).union(offers)
         wanted = F.bool_or("wanted").alias("wanted")
-        known = state.withColumn("improved", F.lit(False)).union(offers)
-        best = first_per_key(known, _TRIP, ["miles", "improved", "stops"], wanted)
-        state = pruned.replace(_worth_keeping(relaxed.replace(best)))
-    return state.where("wanted").select(*_TRIP, "miles", "stops")
-
-
-def _worth_keeping(state: DataFrame) -> DataFrame:
-    """Drop the points past a search's farthest goal, and all but the goals once it has ended."""
-    searches = state.groupBy(*_SEARCH).agg(
-        F.expr("max(miles) FILTER (WHERE wanted) AS horizon"),
-        F.expr("min(miles) FILTER (WHERE improved) AS nearest_news"),
-    )
-    return (
-        state.join(searches, _SEARCH)
-        .withColumn("useful", F.expr("(miles < horizon AND nearest_news < horizon) <=> true"))
-        .where("wanted OR useful")
-        .withColumn("improved", F.expr("improved AND useful"))
-        .select(*_STATE)
-    )
+        state = states.replace(first_per_key(known, _TRIP, ["miles", "hops", "previous"], wanted))
+        hops += 1
+
+    reached = spark.read.parquet(finished)
+    routes = reached.where("wanted").select(*_TRIP, "miles")
+    if not with_stops:
+        return routes.withColumn("stops", F.lit(None).cast("array<string>"))
+    return routes.join(_trace_back(reached), _TRIP)
+
+
+def _trace_back(reached: DataFrame) -> DataFrame:
+    """The ``stops`` of each wanted point's route, by following ``previous`` to the origin."""
+    spark = reached.sparkSession
+    tree = reached.select(*_SEARCH, F.col("destination").alias("stop"), "hops", "previous")
+    steps = new_path(spark, "steps")
+    step = reached.where("wanted").selectExpr(*_TRIP, "destination AS stop", "hops", "previous")
+    for number in range(reached.where("wanted").agg(F.max("hops")).first()[0] + 1):
+        step.write.parquet(f"{steps}/step={number}")
+        step = spark.read.parquet(f"{steps}/step={number}").selectExpr(*_TRIP, "previous AS stop")
+        step = lookup_join(step, tree, [*_SEARCH, "stop"])
+    in_order = F.sort_array(F.collect_list(F.struct("hops", "stop")))["stop"]
+    return spark.read.parquet(steps).groupBy(*_TRIP).agg(in_order.alias("stops"))

@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.limits import BROADCAST_BYTES, POINTS_PER_TASK, ROWS_PER_TASK, Limit
+from milepost.limits import (
+    BROADCAST_BYTES,
+    POINTS_PER_TASK,
+    ROWS_PER_TASK,
+    STREAM_JOIN_SHARES,
+    Limit,
+)
 from milepost.workspace import materialize
 
 # The bound on the broadcast list of hot keys. Any other key holds a tiny share and joins unsplit.
@@ -103,7 +109,10 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
-        return rows.join(lookup, list(on), how)
+        shares = STREAM_JOIN_SHARES.of(rows.sparkSession)
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shares)))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
     return salted_join(rows, lookup, on, how)
 
 

@@ -63,16 +63,26 @@ def no_flow_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     return rail_network.no_flow_detours(_legs(spark, data_dir))
 
 
+def _waybills_and_track(data_dir: str) -> tuple[str, str]:
+    return inputs.path(data_dir, "waybill_lines"), inputs.path(data_dir, "rail_links")
+
+
+def rail_network_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waybill legs that cannot be routed over the track, and what is missing for each."""
+    table = new_path(spark, "faults")
+    faults = rail_flow.check_network(spark, *_waybills_and_track(data_dir), table)
+    return faults.toDF("railroad", "from_point", "to_point", "reason", "freq", "tons")
+
+
 def rail_tonnage_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route all waybill legs, and list both results of the flow in one table.
+    """Route all waybill legs over the track, and list both results of the flow in one table.
 
-    Rows of kind ``leg`` have the routed miles, or null without a route. Rows of kind ``link``
-    have the link's length and the movements and tons that the routes put on it.
+    Rows of kind ``leg`` have the routed miles, or 0 without a route. Rows of kind ``link`` have a
+    link's owner, length and id, and the movements and tons that all railroads put on it.
     """
-    files = inputs.path(data_dir, "waybill_lines")
-    routes, links = rail_flow.flow_waybills(spark, files, _table(data_dir), new_path(spark, "flow"))
+    flow = rail_flow.flow_waybills(spark, *_waybills_and_track(data_dir), new_path(spark, "flow"))
     traffic = ("freq", "total_tons")
-    both = routes.selectExpr("'leg'", *legs.LEG_KEY, "routed_miles", *traffic).union(
-        links.selectExpr("'link'", "railroad", "point_a", "point_b", "miles", *traffic)
-    )
-    return both.toDF("kind", "railroad", "from_point", "to_point", "miles", "freq", "tons")
+    routes = flow.routes.selectExpr("'leg'", *legs.LEG_KEY, "flow_dist_miles", *traffic, "NULL")
+    link = ("owner", "from_point", "to_point", "miles")
+    both = routes.union(flow.links.selectExpr("'link'", *link, *traffic, "link_id"))
+    return both.toDF("kind", "railroad", *link[1:], "freq", "tons", "link_id")

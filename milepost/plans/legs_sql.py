@@ -1,6 +1,6 @@
 """The exact results of :mod:`milepost.plans.legs` in DuckDB's SQL."""
 
-from milepost.plans.inputs_sql import components
+from milepost.plans.inputs_sql import MOVEMENTS, components
 
 _LEG = "railroad, orig_splc_or_rule260, dest_splc_or_rule260"
 _COLUMNS = f"{_LEG}, freq, wb_median_miles, flow_dist_miles"
@@ -86,3 +86,29 @@ best(railroad, origin, destination, miles) USING KEY (railroad, origin, destinat
 SELECT railroad, origin AS orig_splc_or_rule260, destination AS dest_splc_or_rule260,
     miles AS detour_miles
 FROM failed LEFT JOIN best USING (railroad, origin, destination)"""
+
+_ON_TRACK = "SELECT DISTINCT [railroad, a] FROM granted"
+_OPEN_LINKS = "SELECT [railroad, a], [railroad, b] FROM granted"
+
+# The railroad '' may run everywhere.
+RAIL_NETWORK_CHECK = f"""WITH RECURSIVE {MOVEMENTS},
+rights AS (
+    SELECT unnest(list_distinct(['', owner] || coalesce(trackage_rights, []))), from_point, to_point
+    FROM rail_links WHERE from_point <> to_point AND miles > 0),
+granted(railroad, a, b) AS (FROM rights UNION SELECT #1, to_point, from_point FROM rights),
+{components(_ON_TRACK, _OPEN_LINKS)},
+legs AS (
+    SELECT railroad, orig_splc_or_rule260 AS from_point, dest_splc_or_rule260 AS to_point,
+        count(*) AS freq, sum(expanded_tons)::BIGINT AS tons
+    FROM movements WHERE railroad IS NOT NULL GROUP BY ALL)
+SELECT railroad, from_point, to_point,
+    CASE WHEN a.root IS NULL OR b.root IS NULL THEN 'off_network'
+        WHEN a.root <> b.root THEN 'track_gap'
+        WHEN c.root IS NULL OR d.root IS NULL THEN 'no_access' ELSE 'missing_rights' END AS reason,
+    freq, tons
+FROM legs
+    LEFT JOIN components a ON a.node = ['', from_point]
+    LEFT JOIN components b ON b.node = ['', to_point]
+    LEFT JOIN components c ON c.node = [railroad, from_point]
+    LEFT JOIN components d ON d.node = [railroad, to_point]
+WHERE from_point <> to_point AND (c.root = d.root) IS NOT TRUE"""

@@ -70,6 +70,17 @@ def waybill_line(**values) -> str:
     return record.decode()
 
 
+def track_table(*links: tuple) -> pa.Table:
+    """Track links of ``(from_point, to_point, miles, owner, trackage_rights)``, numbered from 1."""
+    text = pa.string()
+    schema = pa.schema(
+        {"link_id": pa.int64(), "from_point": text, "to_point": text, "miles": pa.float64()}
+        | {"owner": text, "trackage_rights": pa.list_(text)}
+    )
+    numbered = [dict(zip(schema.names, (n, *link))) for n, link in enumerate(links, start=1)]
+    return pa.Table.from_pylist(numbered, schema)
+
+
 def listed(uuid="u1", x=-85.5, y=40.2, **fields) -> dict:
     """An alert as a snapshot lists it."""
     usual = {"city": "Eastwick", "street": "I-69", "type": "ACCIDENT", "reliability": 7}

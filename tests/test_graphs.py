@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milepost.limits import BROADCAST_BYTES, EDGES_PER_TASK, TRIPS_PER_TASK
+from milepost.limits import BROADCAST_BYTES, EDGES_PER_TASK, SEARCHES_PER_TASK
 from milepost.operators.components import connected_components
 from milepost.operators.graph_tasks import least_connected
 from milepost.operators.routing import shortest_routes
@@ -39,7 +39,7 @@ def test_graph_without_links_has_no_components(spark):
 @pytest.mark.parametrize("edges_per_task", [1000, 10], ids=["in tasks", "by joins"])
 def test_routes_are_shortest_and_follow_links(spark, set_limit, edges_per_task):
     set_limit(EDGES_PER_TASK, edges_per_task)
-    set_limit(TRIPS_PER_TASK, 10)
+    set_limit(SEARCHES_PER_TASK, 2)
     chance = random.Random(3)
     points = [f"p{n}" for n in range(14)]
     pairs = {tuple(sorted(chance.sample(points, 2))) for _ in range(30)} | {("far", "off")}
@@ -65,3 +65,16 @@ def test_routes_are_shortest_and_follow_links(spark, set_limit, edges_per_task):
             steps = map(frozenset, zip(route.stops, route.stops[1:]))
             assert sum(length[step] for step in steps) == route.miles
             assert (route.stops[0], route.stops[-1]) == (route.origin, route.destination)
+
+
+@pytest.mark.parametrize("edges_per_task", [1000, 6], ids=["in tasks", "by joins"])
+def test_ties_go_to_fewer_links_and_then_to_the_lesser_stop(spark, set_limit, edges_per_task):
+    set_limit(EDGES_PER_TASK, edges_per_task)
+    links = [("X", "Z", 20.0), ("X", "A", 10.0), ("A", "Z", 10.0)]
+    links += [("Z", "é", 1.0), ("é", "W", 2.0), ("Z", "b", 2.0), ("b", "W", 1.0)]
+    trips = [("N", "X", "W"), ("N", "W", "X")]
+    routes = shortest_routes(
+        spark.createDataFrame(trips, ["network", "origin", "destination"]),
+        spark.createDataFrame([("N", *link) for link in links], ["network", "src", "dst", "miles"]),
+    )
+    assert sorted("".join(route.stops) for route in routes.collect()) == ["WbZX", "XZbW"]
