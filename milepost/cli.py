@@ -20,11 +20,12 @@ from milepost.jobs import (
 )
 from milepost.plans.catalog import QUERIES
 from milepost.sinks.tables import replace_table
+from milepost.sources.tables import DatabaseTable, Table
 from milepost.streaming import captures as capture_streams
 from milepost.streaming import feed as feed_streams
 
 
-def query(spark: SparkSession, name: str, data_dir: str, table: str = "") -> None:
+def query(spark: SparkSession, name: str, data_dir: str, table: Table = "") -> None:
     """Run a named query on a folder of input tables; store its result, or show the first rows."""
     result = QUERIES[name](spark, data_dir)
     if table:
@@ -36,6 +37,7 @@ def query(spark: SparkSession, name: str, data_dir: str, table: str = "") -> Non
 JOBS: tuple[Callable, ...] = (
     alert_reports.pack_lines,
     alert_study.run_alert_study,
+    alert_study.audit_capture_files,
     alert_study.write_subtype_subset,
     alert_study.extract_subtypes,
     alert_reports.extract_all_alerts,
@@ -45,6 +47,7 @@ JOBS: tuple[Callable, ...] = (
     alert_reports.report_alert_counts,
     alert_reports.load_alert_table,
     alert_store.load_alert_store,
+    alert_store.compact_alert_store,
     alert_store.merge_current_alerts,
     feed.export_observations,
     feed.summarize_scores,
@@ -61,6 +64,7 @@ JOBS: tuple[Callable, ...] = (
     waybills.load_waybills,
     waybills.correct_junctions,
     rail_flow.build_leg_totals,
+    rail_flow.check_network,
     rail_flow.flow_waybills,
     rail_flow.report_flow_quality,
     airports.report_close_airports,
@@ -74,6 +78,23 @@ JOBS: tuple[Callable, ...] = (
     query,
 )
 
+_JDBC_SETTINGS = "spark.milepost.jdbc."
+
+
+def as_table(spark: SparkSession, text: str) -> Table:
+    """``jdbc:URL#NAME`` is a database table, with the options set as ``spark.milepost.jdbc.*``."""
+    if not text.startswith("jdbc:"):
+        return text
+    url, mark, name = text.rpartition("#")
+    if not mark:
+        raise ValueError("A database table is written jdbc:URL#NAME.")
+    options = {
+        key.removeprefix(_JDBC_SETTINGS): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(_JDBC_SETTINGS)
+    }
+    return DatabaseTable(url, name, options)
+
 
 def _flag_options(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is bool:
@@ -120,6 +141,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     owns_session = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName(f"milepost {job.__name__}").getOrCreate()
     try:
+        for name, parameter in inspect.signature(job).parameters.items():
+            if parameter.annotation == Table:
+                arguments[name] = as_table(spark, arguments[name])
         result = job(spark, **arguments)
         if isinstance(result, StreamingQuery):
             result.awaitTermination()

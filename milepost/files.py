@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,6 +46,43 @@ def base_folder(spark: SparkSession, path: str) -> str:
     return location.toUri().getPath()
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed, empty ones too. They stay in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def hidden_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame | None:
+    """The ``uri`` of the files that Spark leaves out under ``path``; None if there are none.
+
+    Those are the files and folders whose names start with ``_`` or ``.``. They are found by one
+    pattern per depth, so the many other names are not looked at here.
+    """
+    system, _ = _locate(spark, path)
+
+    def matches(pattern: str):
+        return system.globStatus(_locate(spark, pattern)[1]) or ()
+
+    level = path.rstrip("/")
+    parent, _, name = level.rpartition("/")
+    named = {"_": level, ".": level, "*": f"{parent}/[_.]{name}"}.get(name[:1])
+    pending = [status for status in matches(named) if status.isFile()] if named else []
+    pending += matches(f"{level}/[_.]*")
+    while recursive and matches(level := f"{level}/*"):
+        pending += matches(f"{level}/[_.]*")
+
+    uris = set()
+    while pending:
+        status = pending.pop()
+        if status.isFile():
+            uris.add(status.getPath().toUri().toASCIIString())
+        elif recursive:
+            pending += system.listStatus(status.getPath())
+    return spark.createDataFrame([(uri,) for uri in sorted(uris)], "uri string") if uris else None
+
+
 class OwnFolder:
     """A new, uniquely named folder. Only such folders are ever removed by this library."""
 

@@ -34,12 +34,12 @@ def is_one_of(text: str, values: Sequence[str]) -> Column:
     """As ``isin`` on the column ``text``, for thousands of values.
 
     ``isin`` calls the JVM once per value. Here they go over in one statement, in hexadecimal so
-    that none needs quoting, with their range as a test that Parquet statistics can answer.
+    that none needs quoting. They fold into a plain list, which reaches the scan.
     """
     if not values:
         return F.lit(False)
-    listed = ", ".join(f"'{value.encode().hex().upper()}'" for value in values)
-    return F.col(text).between(min(values), max(values)) & F.expr(f"hex({text}) IN ({listed})")
+    listed = ", ".join(f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values)
+    return F.expr(f"{text} IN ({listed})")
 
 
 def uri_decode(text: Column) -> Column:

@@ -13,19 +13,28 @@ from milepost.sinks.reports import EXTRACT_SEPARATOR, write_duplicate_report, wr
 from milepost.sinks.tables import replace_table, store_checked
 from milepost.sinks.text import write_csv
 from milepost.sources.delimited import load_quoted
-from milepost.sources.lines import read_lines, scan_lines
+from milepost.sources.lines import only_readable, read_lines, scan_lines
 from milepost.sources.tables import Table
 from milepost.workspace import materialize
 
 
-def pack_lines(spark: SparkSession, files: str, line_table: str) -> DataFrame:
-    """Pack text files into a ``.parquet`` line table, which any job then reads in their place."""
-    return replace_table(read_lines(spark, files), line_table)
+def _unnumbered(spark: SparkSession, captures: str) -> DataFrame:
+    return only_readable(scan_lines(spark, captures, skip_unreadable=True))
+
+
+def pack_lines(
+    spark: SparkSession, files: str, line_table: str, full_paths: bool = False
+) -> DataFrame:
+    """Pack text files into a ``.parquet`` line table, which any job then reads in their place.
+
+    Incremental loads tell files apart by the paths in the table, so give them ``full_paths``.
+    """
+    return replace_table(read_lines(spark, files, full_paths=full_paths), line_table)
 
 
 def extract_all_alerts(spark: SparkSession, captures: str, extract: str) -> None:
     """Export every line that decodes as a pipe-delimited extract."""
-    write_extract(good_lines(scan_lines(spark, captures, skip_unreadable=True)), extract)
+    write_extract(good_lines(_unnumbered(spark, captures)), extract)
 
 
 def extract_collapsed_alerts(spark: SparkSession, captures: str, extract: str) -> DataFrame:
@@ -44,7 +53,7 @@ def quarantine_alert_lines(spark: SparkSession, captures: str, quarantine: Table
 
 def report_duplicates(spark: SparkSession, captures: str, report: str) -> DataFrame:
     """Report the lines that repeat inside a capture file."""
-    duplicates = materialize(duplicate_lines(scan_lines(spark, captures, skip_unreadable=True)))
+    duplicates = materialize(duplicate_lines(_unnumbered(spark, captures)))
     write_duplicate_report(duplicates, report)
     return duplicates
 
@@ -53,7 +62,7 @@ def report_alert_counts(
     spark: SparkSession, captures: str, reports: str, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Count sightings by hour, road type, type and subtype, into one report per breakdown."""
-    alerts = good_lines(scan_lines(spark, captures, skip_unreadable=True))
+    alerts = good_lines(_unnumbered(spark, captures))
     counts = materialize(alert_counts(alerts, zone))
     write_csv(counts, reports, partition_by=["breakdown"])
     return counts
@@ -63,4 +72,4 @@ def load_alert_table(spark: SparkSession, extract: str, table: Table, quarantine
     """Replace the typed alert table with an extract, keeping times to the second."""
     valid, rejected = load_quoted(spark, extract, ALERT_FIELDS, EXTRACT_SEPARATOR)
     valid = valid.withColumn("report_time_utc", nearest_second(F.col("report_time_utc")))
-    return store_checked(Checked(valid, rejected), table, quarantine)
+    return store_checked(Checked(valid, rejected), table, quarantine, ALERT_FIELDS)

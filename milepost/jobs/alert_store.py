@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.functions.times import utc_date
 from milepost.operators.captures import drop_jam_lines
@@ -9,8 +10,10 @@ from milepost.operators.decoding import parse_lines, split_parsed, without_decod
 from milepost.operators.ordering import last_per_key
 from milepost.operators.snapshots import OBSERVATION_ORDER, observed
 from milepost.schemas.alerts import DECODED_SCHEMA
-from milepost.sinks.incremental import Ledger, MergedTable
-from milepost.sinks.tables import replace_table, write_partitioned
+from milepost.sinks.incremental import RUNS_PER_FOLD, Ledger, MergedTable
+from milepost.sinks.partitioned import PartitionedTable
+from milepost.sinks.quarantine import set_aside_documents
+from milepost.sinks.tables import replace_table
 from milepost.sources.lines import list_files, number_lines, only_files, scan_lines
 from milepost.sources.snapshots import read_snapshots
 from milepost.workspace import materialize
@@ -19,10 +22,15 @@ _VERSION_FIELDS = ("type", "subtype", "confidence", "reliability", "pub_millis",
 
 
 class AlertStore:
-    """Decoded alerts laid out by UTC report date. Each capture file is loaded exactly once."""
+    """Decoded alerts in a folder per UTC report date. Each capture file is loaded exactly once.
+
+    Rows carry the number of their run, by which those of a stopped run are told apart.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.ledger = Ledger(spark, root)
+        schema = StructType.fromDDL(f"{DECODED_SCHEMA}, run int, report_date date")
+        self._table = PartitionedTable(spark, f"{root}/alerts", schema, ["report_date"])
 
     def load(self, lines: DataFrame) -> bool:
         """Load the files among ``lines`` that are new, and say whether there were any."""
@@ -31,14 +39,23 @@ class AlertStore:
             parsed = parse_lines(drop_jam_lines(number_lines(only_files(lines, files))))
             alerts, rejected = split_parsed(materialize(without_decoded_text(parsed)))
             replace_table(rejected, self.ledger.run_path("quarantine", run))
-            dated = alerts.withColumn("report_date", utc_date(F.col("pub_millis")))
-            path = self.ledger.run_path("alerts", run)
-            write_partitioned(dated, path, ["report_date"], "replace_all")
+            filed = {"run": F.lit(run), "report_date": utc_date(F.col("pub_millis"))}
+            self._table.add(alerts.withColumns(filed))
+
+        loaded = self.ledger.load(list_files(lines), write)
+        if loaded and len(self.ledger.runs()) % RUNS_PER_FOLD == 0:
+            self.compact()
+        return loaded
 
-        return self.ledger.load(list_files(lines), write)
+    def compact(self) -> int:
+        """Merge the files of each date that several runs wrote to, and count those dates."""
+        return self._table.compact(self._committed)
+
+    def _committed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.ledger.is_committed(F.col("run")))
 
     def alerts(self) -> DataFrame:
-        return self.ledger.committed("alerts", f"{DECODED_SCHEMA}, run int, report_date date")
+        return self._committed(self._table.read()).drop("run")
 
     def quarantine(self) -> DataFrame:
         return self.ledger.committed("quarantine")
@@ -62,7 +79,7 @@ class CurrentAlerts:
     """The last captured version of every alert. Batches may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MergedTable(spark, root)
+        self.table = MergedTable(spark, root, self._fold)
 
     def merge(self, snapshots: DataFrame) -> bool:
         """Merge the snapshots that are new, and say whether there were any."""
@@ -72,7 +89,7 @@ class CurrentAlerts:
             versions = observed(news, "uuid", *_VERSION_FIELDS).withColumns(
                 {"first_captured_at": F.col("captured_at"), "observations": F.lit(1)}
             )
-            self.table.write_merged(versions, run, self._fold)
+            self.table.write_merged(versions)
 
         return self.table.load(snapshots.select("snapshot_id"), write)
 
@@ -101,11 +118,18 @@ class CurrentAlerts:
 def load_alert_store(spark: SparkSession, captures: str, store: str) -> bool:
     """Add the capture files not loaded before to the alert store.
 
-    An unreadable file stops the run, since passing over it would record it as loaded.
+    Files are told apart by their full paths, so it does not matter through which folder they are
+    given. An unreadable file stops the run, since passing over it would record it as loaded.
     """
-    return AlertStore(spark, store).load(scan_lines(spark, captures))
+    return AlertStore(spark, store).load(scan_lines(spark, captures, full_paths=True))
+
+
+def compact_alert_store(spark: SparkSession, store: str) -> int:
+    """Merge the small files of the alert store now. Every 16th load does so too."""
+    return AlertStore(spark, store).compact()
 
 
 def merge_current_alerts(spark: SparkSession, snapshots: str, table: str) -> bool:
     """Merge the snapshots not seen before into the table of current alerts."""
+    set_aside_documents(spark, snapshots, table)
     return CurrentAlerts(spark, table).merge(read_snapshots(spark, snapshots))

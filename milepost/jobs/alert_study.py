@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.codes import SAFETY_SUBTYPES
 from milepost.functions.times import Period
-from milepost.operators.captures import LineRule, examine_files, ingest_counters
+from milepost.operators.captures import LineRule, file_totals, ingest_counters, selecting_lines
 from milepost.operators.decoding import (
     parse_lines,
     select_alerts,
@@ -17,20 +17,54 @@ from milepost.operators.decoding import (
     split_parsed,
     without_decoded_text,
 )
+from milepost.operators.skew import lookup_join
 from milepost.schemas.alerts import ALERT_COLUMNS
 from milepost.sinks.reports import write_extract, write_study
 from milepost.sinks.tables import replace_table
-from milepost.sources.lines import is_numbered, number_lines, only_files, scan_lines
+from milepost.sources.lines import (
+    LINE_KEY,
+    account_for_files,
+    is_numbered,
+    number_lines,
+    only_files,
+    scan_lines,
+)
 from milepost.sources.tables import Table
-from milepost.workspace import materialize
+from milepost.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
 class Study(NamedTuple):
-    alerts: DataFrame
+    """The stored tables of a study that has run, and its counters."""
+
+    subset: DataFrame
+    records: DataFrame
+    file_rule: LineRule
     counters: dict[str, int]
 
+    @property
+    def alerts(self) -> DataFrame:
+        """The rows of the extract."""
+        return split_parsed(self.records).valid.select(*ALERT_COLUMNS)
+
+    def trace(self) -> DataFrame:
+        """Every record that matched, the line that selected its file, and whether it decoded."""
+        selectors = materialize(selecting_lines(self.subset, self.file_rule))
+        decoded = F.col("reason").isNull()
+        return lookup_join(self.records, selectors, ["file_path"]).select(
+            *LINE_KEY,
+            "match_millis",
+            *selectors.columns[1:],
+            decoded.alias("decoded"),
+            *[F.when(decoded, F.col(c)).alias(c) for c in ("uuid", "alert_type", "pub_millis")],
+        )
+
+
+def _count_by_status(files: DataFrame) -> dict[str, int]:
+    counts = dict(files.groupBy("status").count().collect())
+    return {f"files_{status}": counts.get(status, 0) for status in ("read", "empty", "unreadable")}
+
 
 def _replace_subset(lines: DataFrame, files: DataFrame, subset: Table) -> DataFrame:
     content = number_lines(only_files(lines, files)).where("line IS NOT NULL")
@@ -56,23 +90,36 @@ def run_alert_study(
 
     The files with a line that matches ``file_pattern`` from ``first_epoch`` up to ``last_epoch``
     (in seconds) replace the working ``subset``. Its lines that match ``record_pattern`` in that
-    period are decoded into ``output/extract``, or kept in ``output/quarantine`` if they cannot
-    be. Unreadable files are passed over.
+    period are parsed into the table ``output/records``. From there they go to ``output/extract``,
+    or to ``output/quarantine`` if they do not decode. ``output/files`` accounts for every file;
+    unreadable ones are logged, counted and passed over.
     """
     period = Period.of_seconds(first_epoch, last_epoch)
-    lines = scan_lines(spark, captures, skip_unreadable=True)
-    files = materialize(examine_files(lines, LineRule(period, file_pattern)))
-    working = _replace_subset(lines, files.where("matched"), subset)
-
-    selected = working.where(LineRule(period, record_pattern).holds(F.col("line")))
-    records = materialize(without_decoded_text(parse_lines(selected)))
+    file_rule, record_rule = LineRule(period, file_pattern), LineRule(period, record_pattern)
+    with scratch_scope(spark):
+        lines = scan_lines(spark, captures, skip_unreadable=True)
+        files = replace_table(account_for_files(lines, *file_totals(file_rule)), f"{output}/files")
+        working = _replace_subset(lines, files.where("matched"), subset)
+
+    hits = working.where(record_rule.holds(F.col("line")))
+    hits = hits.withColumn("match_millis", record_rule.millis(F.col("line")))
+    records = replace_table(without_decoded_text(parse_lines(hits)), f"{output}/records")
     alerts, rejected = split_parsed(records)
     replace_table(rejected, f"{output}/quarantine")
     write_study(alerts, f"{output}/extract")
 
-    counters = ingest_counters(files, records).first().asDict()
+    counters = ingest_counters(files, records).first().asDict() | _count_by_status(files)
     log.info("Alert study: %s", counters)
-    return Study(alerts.select(*ALERT_COLUMNS), counters)
+    return Study(working, records, file_rule, counters)
+
+
+def audit_capture_files(spark: SparkSession, captures: str, table: Table) -> DataFrame:
+    """Store for every capture file whether it is read, empty or unreadable, and if so why."""
+    with scratch_scope(spark):
+        accounts = account_for_files(scan_lines(spark, captures, skip_unreadable=True))
+        files = replace_table(accounts, table)
+    log.info("Capture files: %s", _count_by_status(files))
+    return files
 
 
 def write_subtype_subset(
@@ -84,9 +131,10 @@ def write_subtype_subset(
     subtypes: Sequence[str] = SAFETY_SUBTYPES,
 ) -> DataFrame:
     """Replace the working subset with the whole files that hold these subtypes in a period."""
-    lines = scan_lines(spark, captures, skip_unreadable=True)
-    files = _files_with(lines, subtypes, Period.of_seconds(first_epoch, last_epoch))
-    return _replace_subset(lines, files, subset)
+    with scratch_scope(spark):
+        lines = scan_lines(spark, captures, skip_unreadable=True)
+        files = _files_with(lines, subtypes, Period.of_seconds(first_epoch, last_epoch))
+        return _replace_subset(lines, files, subset)
 
 
 def extract_subtypes(

@@ -17,7 +17,7 @@ from milepost.operators.linkage import CELLS_PER_DEGREE, monthly_grid
 from milepost.operators.ordering import last_per_key
 from milepost.operators.skew import lookup_join
 from milepost.operators.validation import Checked
-from milepost.schemas.crashes import STATE_FIELDS
+from milepost.schemas.crashes import CRASH_FIELDS, STATE_FIELDS
 from milepost.sinks.incremental import MergedTable
 from milepost.sinks.tables import replace_table, store_checked
 from milepost.sources.delimited import load_delimited
@@ -35,30 +35,33 @@ def load_crashes(
     """Replace the typed crash table, dating the crashes up to ``last_year``."""
     valid, rejected = parse_crashes(read_lines(spark, files))
     dated = add_crash_datetime(valid.drop("release_no"), last_year)
-    return store_checked(Checked(dated, rejected), table, quarantine)
+    return store_checked(Checked(dated, rejected), table, quarantine, CRASH_FIELDS)
 
 
 def load_state_codes(spark: SparkSession, files: str, table: Table, quarantine: Table) -> Checked:
     """Replace the lookup table of state codes with a headerless file."""
-    return store_checked(load_delimited(spark, files, STATE_FIELDS), table, quarantine)
+    states = load_delimited(spark, files, STATE_FIELDS)
+    return store_checked(states, table, quarantine, STATE_FIELDS)
 
 
 class CurrentCrashes:
     """The latest valid record of every case. Releases may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MergedTable(spark, root)
+        self.table = MergedTable(spark, root, self._fold)
 
     def merge(self, lines: DataFrame) -> bool:
         """Merge the release files that are new, and say whether there were any."""
-        lines = with_release(lines)
+        lines = with_release(lines, otherwise=None)
         release_file = ["release_no", "file_path"]
 
         def write(files: DataFrame, run: int) -> None:
+            if unplaced := files.where("release_no IS NULL").first():
+                raise ValueError(f"Give release_no: {unplaced.file_path} is in no folder releaseN.")
             valid, rejected = parse_crashes(lookup_join(lines, files, release_file, "left_semi"))
             replace_table(rejected, self.table.run_path("quarantine", run))
             history = {"first_release_no": F.col("release_no"), "versions": F.lit(1)}
-            self.table.write_merged(valid.withColumns(history), run, self._fold)
+            self.table.write_merged(valid.withColumns(history))
 
         return self.table.load(lines.select(*release_file).distinct(), write)
 
@@ -83,9 +86,10 @@ class CurrentCrashes:
 def merge_crash_releases(spark: SparkSession, files: str, table: str, release_no: int = 0) -> bool:
     """Merge crash files into the table of current crashes.
 
-    Without ``release_no``, each file's release is that of the folder ``releaseN`` it lies in.
+    Without ``release_no``, each file's release is that of the folder ``releaseN`` it lies in. Files
+    are told apart by their full paths, so it does not matter through which folder they are given.
     """
-    lines = read_lines(spark, files)
+    lines = read_lines(spark, files, full_paths=True)
     if release_no:
         lines = lines.withColumn("release_no", F.lit(release_no))
     return CurrentCrashes(spark, table).merge(lines)

@@ -11,9 +11,10 @@ from milepost.operators.sketches import daily_alert_sketches
 from milepost.operators.snapshots import enrich, filter_city, filter_period, flatten
 from milepost.sinks.archive import SnapshotArchive
 from milepost.sinks.incremental import Ledger
+from milepost.sinks.quarantine import set_aside_documents
 from milepost.sinks.tables import replace_table
 from milepost.sinks.text import write_csv
-from milepost.sources.snapshots import read_snapshots, unreadable_documents
+from milepost.sources.snapshots import read_snapshots, rejected_documents
 from milepost.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,7 @@ def export_observations(
     observations = _explored(read_snapshots(spark, snapshots), after, before, zone, city)
     enriched = enrich(observations.drop("region_code", "captured_at"), zone)
     write_csv(enriched, export)
+    set_aside_documents(spark, snapshots, export)
     return enriched
 
 
@@ -54,11 +56,12 @@ def summarize_scores(
     write_csv(score_means(observations), f"{reports}/means")
     tables = ["measure", "group_field"]
     write_csv(score_statistics(observations), f"{reports}/statistics", partition_by=tables)
+    set_aside_documents(spark, snapshots, reports)
 
 
 def quarantine_documents(spark: SparkSession, snapshots: str, quarantine: Table) -> DataFrame:
-    """Store the feed documents that cannot be read, which all other jobs pass over."""
-    return replace_table(unreadable_documents(spark, snapshots), quarantine)
+    """Store the feed documents that the other jobs would reject, each with the reason."""
+    return replace_table(rejected_documents(spark, snapshots), quarantine)
 
 
 def archive_snapshots(
@@ -68,6 +71,7 @@ def archive_snapshots(
     store = SnapshotArchive(spark, archive)
     write = store.append if keep_repeats else store.put
     write(read_snapshots(spark, snapshots))
+    set_aside_documents(spark, snapshots, archive)
 
 
 def scan_archive(
@@ -106,5 +110,6 @@ def store_alert_sketches(spark: SparkSession, snapshots: str, store: str) -> Dat
         news = offered.join(deliveries, "snapshot_id", "left_semi")
         replace_table(daily_alert_sketches(news), ledger.run_path("sketches", run))
 
+    set_aside_documents(spark, snapshots, store)
     ledger.load(offered.select("snapshot_id"), write)
     return ledger.committed("sketches")

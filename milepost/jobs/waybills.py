@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators.validation import Checked
-from milepost.operators.waybills import override_junctions, remap_codes
+from milepost.operators.waybills import override_junctions, remap_audit, remap_codes
 from milepost.schemas.waybills import KEY_COLUMNS, WAYBILL_FIELDS
 from milepost.sinks.tables import replace_table, store_checked, update_table
 from milepost.sinks.text import write_lines
 from milepost.sources.fixed_width import scan_fixed_width, to_tab_delimited
 from milepost.sources.lines import read_lines
 from milepost.sources.tables import Table
-from milepost.workspace import materialize
+from milepost.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -30,22 +30,28 @@ def convert_waybills(
     columns = KEY_COLUMNS if key_fields_only else [field.name for field in WAYBILL_FIELDS]
     converted, rejected = to_tab_delimited(read_lines(spark, files), WAYBILL_FIELDS, columns)
     replace_table(rejected, quarantine)
-    records = materialize(converted)
-    write_lines(records, "tsv_line", export, header="\t".join(columns))
-    count = records.count()
+    count = write_lines(converted, "tsv_line", export, header="\t".join(columns))
     log.info("Converted %d waybill records", count)
-    return Conversion(records, count)
+    return Conversion(converted, count)
 
 
 def load_waybills(
     spark: SparkSession, files: str, table: Table, quarantine: Table, key_fields_only: bool = False
 ) -> Checked:
-    """Replace the typed waybill table, with carrier aliases cleaned up."""
+    """Replace the typed waybill table, with carrier aliases cleaned up.
+
+    The number of waybills that each alias changed in each column is logged.
+    """
     columns = KEY_COLUMNS if key_fields_only else None
-    valid, rejected = scan_fixed_width(spark, files, WAYBILL_FIELDS, columns)
-    return store_checked(Checked(remap_codes(valid), rejected), table, quarantine)
+    with scratch_scope(spark):
+        valid, rejected = scan_fixed_width(spark, files, WAYBILL_FIELDS, columns)
+        if log.isEnabledFor(logging.INFO):
+            for column, old, new, count in sorted(remap_audit(valid).collect()):
+                log.info("Changed %s to %s in %s of %d waybills", old, new, column, count)
+        cleaned = Checked(remap_codes(valid), rejected)
+        return store_checked(cleaned, table, quarantine, WAYBILL_FIELDS)
 
 
 def correct_junctions(spark: SparkSession, table: Table) -> DataFrame:
     """Rename ambiguous junction codes in the stored waybill table, changing nothing else."""
-    return update_table(spark, table, override_junctions)
+    return update_table(spark, table, override_junctions, WAYBILL_FIELDS)

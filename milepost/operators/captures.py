@@ -44,14 +44,24 @@ class LineRule:
     period: Period
     pattern: str = ""
 
+    def group(self, line: Column, name: str) -> Column:
+        """What the named group captures in the line; null if the pattern has no such group."""
+        if name not in re.compile(self.pattern).groupindex:
+            return F.lit(None).cast("string")
+        return named_group(stripped(line), self.pattern, name)
+
+    def millis(self, line: Column) -> Column:
+        return self.group(line, _TIME_GROUP).try_cast("bigint") if self._has_time else stamp(line)
+
     def holds(self, line: Column) -> Column:
         test = ~is_jam(line) & line.contains(self.period.leading_digits())
-        if _TIME_GROUP in re.compile(self.pattern).groupindex:
-            millis = named_group(stripped(line), self.pattern, _TIME_GROUP).try_cast("bigint")
-            return test & self.period.holds(millis)
-        if self.pattern:
+        if self.pattern and not self._has_time:
             test &= search(stripped(line), self.pattern)
-        return test & self.period.holds(stamp(line))
+        return test & self.period.holds(self.millis(line))
+
+    @property
+    def _has_time(self) -> bool:
+        return _TIME_GROUP in re.compile(self.pattern).groupindex
 
 
 def filter_lines_regex(lines: DataFrame, pattern: str) -> DataFrame:
@@ -66,20 +76,32 @@ def matching_files(lines: DataFrame, rule: LineRule) -> DataFrame:
     return lines.where(rule.holds(F.col("line"))).select("file_path").distinct()
 
 
-def examine_files(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Per file: whether some line meets the rule (``matched``), and its lines and jam lines."""
+def file_totals(rule: LineRule) -> list[Column]:
+    """Aggregates per file: whether some line meets the rule, and its lines and jam lines."""
     line = F.col("line")
-    return lines.groupBy("file_path").agg(
+    return [
         (F.count(F.when(rule.holds(line), 1)) > 0).alias("matched"),
         F.count(line).alias("total_lines"),
         F.count_if(is_jam(line)).alias("jams_skipped"),
+    ]
+
+
+def selecting_lines(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Per file, the first line that meets the rule: its number, ``type`` group and time."""
+    line = F.col("line")
+    hit = F.struct(
+        F.col("line_no").alias("selected_by_line_no"),
+        rule.group(line, "type").alias("selected_type"),
+        rule.millis(line).alias("selected_millis"),
     )
+    first = lines.where(rule.holds(line)).groupBy("file_path").agg(F.min(hit).alias("hit"))
+    return first.select("file_path", "hit.*")
 
 
 def ingest_counters(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row that accounts for a study's files and for every line of the matched ones.
 
-    ``files`` comes from :func:`examine_files`; ``records`` are the selected lines, parsed.
+    ``files`` has the :func:`file_totals`; ``records`` are the selected lines, parsed.
     ``study_size`` counts distinct uuids, with all null uuids as one.
     """
     matched = F.col("matched")

@@ -17,12 +17,12 @@ VERSION_ORDER = ("release_no", *LINE_KEY)
 RURAL, URBAN = 1, 2
 
 
-def with_release(lines: DataFrame) -> DataFrame:
-    """Where ``release_no`` is not given, it is the N of a folder ``releaseN``, or else 1."""
+def with_release(lines: DataFrame, otherwise: int | None = 1) -> DataFrame:
+    """Where ``release_no`` is not given, it is the N of the innermost folder ``releaseN``."""
     if "release_no" in lines.columns:
         return lines
-    named = F.nullif(F.regexp_extract("file_path", r"(?:\A|/)release(\d+)/", 1), F.lit(""))
-    return lines.withColumn("release_no", F.coalesce(named.try_cast("int"), F.lit(1)))
+    named = F.nullif(F.regexp_extract("file_path", r"\A(?:.*/)?release(\d+)/", 1), F.lit(""))
+    return lines.withColumn("release_no", F.coalesce(named.try_cast("int"), F.lit(otherwise)))
 
 
 def parse_crashes(lines: DataFrame) -> Checked:

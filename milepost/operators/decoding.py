@@ -19,10 +19,10 @@ from milepost.schemas.alerts import ALERT_COLUMNS
 from milepost.sources.lines import LINE_KEY
 
 # Fields that may come as numbers or as text are read as variants, which tell the two apart.
-_ENVELOPE = """array<struct<
+_ALERT_KEYS = """
     uuid: string, city: string, street: string, type: string, subtype: string,
     reportRating: int, confidence: variant, reliability: variant, roadType: int, magvar: int,
-    location: struct<x: variant, y: variant>, pubMillis: bigint, closesLine: boolean>>"""
+    location: struct<x: variant, y: variant>, pubMillis: bigint"""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -38,21 +38,29 @@ def _score(value: Column) -> Column:
     return F.zeroifnull(_numeric(value).try_cast("int"))
 
 
+def with_json_object(lines: DataFrame, keys: str, name: str) -> DataFrame:
+    """Add the struct ``name`` with these typed keys; null unless the line is just one object."""
+    # Spark's parser stops after the first value. Putting a closing element behind the line makes
+    # it read to the end, so trailing text is an error. No line can hold its own hash to fake that.
+    seal = F.xxhash64("line")
+    closing = F.concat(F.lit(',{"closesLine":'), seal.cast("string"), F.lit("}]"))
+    enveloped = F.concat(F.lit("["), stripped(F.col("line")), closing)
+    elements = F.from_json(enveloped, f"array<struct<{keys}, closesLine: bigint>>", _STRICT_JSON)
+    is_closed = (F.size("_json") == 2) & (F.get("_json", 1)["closesLine"] == seal)
+    whole = {name: F.when(is_closed, F.get("_json", 0))}
+    return with_columns_once(lines.withColumn("_json", elements), **whole).drop("_json")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the decoded columns, the ``type`` and ``subtype`` names, and a ``reason``.
 
     The reason is null for a sound line, or else the first of ``not_json_object``, ``bad_time``
     and ``bad_location``. Jam lines get no special treatment here.
     """
-    # Spark's parser stops after the first value. Putting a closing element behind the line makes
-    # it read to the end, so trailing text is an error.
-    enveloped = F.concat(F.lit("["), stripped(F.col("line")), F.lit(',{"closesLine":true}]'))
-    alert = F.expr("if(size(_json) = 2 AND get(_json, 1).closesLine, get(_json, 0), NULL)")
     parsed = with_columns_once(
-        lines.withColumn("_json", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)),
-        _alert=alert,
-        latitude=_numeric(F.expr("get(_json, 0).location.y")),
-        longitude=_numeric(F.expr("get(_json, 0).location.x")),
+        with_json_object(lines, _ALERT_KEYS, "_alert"),
+        latitude=_numeric(F.col("_alert.location.y")),
+        longitude=_numeric(F.col("_alert.location.x")),
     )
 
     def key(name: str) -> Column:

@@ -1,7 +1,8 @@
-"""Keep the optimizer from repeating a costly expression."""
+"""Keep the optimizer from repeating a costly expression, or from planning a scan anew."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -12,3 +13,15 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
     return df.select("*", F.inline(F.array(row)))
+
+
+def with_fixed_plan(df: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """``df`` with its physical plan, and so its tasks, settled now. Nothing is stored.
+
+    ``schema`` may declare columns as never null that are known not to be.
+    """
+    spark = df.sparkSession
+    session = spark._jsparkSession
+    declared = session.parseDataType((schema or df.schema).json())
+    rows = df._jdf.queryExecution().toRdd()
+    return DataFrame(session.internalCreateDataFrame(rows, declared, False), spark)

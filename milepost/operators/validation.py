@@ -103,11 +103,17 @@ def _is_plain(field: Field) -> Column:
     return F.when(is_filled(value), sound).otherwise(not field.required)
 
 
-def enforce_schema(df: DataFrame, fields: Sequence[Field]) -> Checked:
-    """Validate and type the text columns named by ``fields``. Other columns pass through."""
+def enforce_schema(
+    df: DataFrame, fields: Sequence[Field], record_fault: Column | None = None
+) -> Checked:
+    """Validate and type the text columns named by ``fields``. Other columns pass through.
+
+    Where ``record_fault`` is not null, it comes before any fault of a field.
+    """
     declared = {field.name: field for field in fields}
     is_plain = F.array_min(F.array(*map(_is_plain, fields)))
-    sound, rejected = split_on_fault(df, F.when(~is_plain, first_fault(F.array(*declared), fields)))
+    field_fault = F.when(~is_plain, first_fault(F.array(*declared), fields))
+    sound, rejected = split_on_fault(df, F.coalesce(F.lit(record_fault), field_fault))
     typed = [
         typed_sql(f"`{name}`", declared[name]) if name in declared else f"`{name}`"
         for name in df.columns

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.functions.codes import SAFETY_SUBTYPES
 from milepost.functions.times import Period
 from milepost.jobs import alert_reports, alert_study
 from milepost.jobs.alert_store import AlertStore
-from milepost.operators import alerts, capture_audits, captures, decoding, regions
+from milepost.operators import alerts, capture_audits, captures, decoding, jams, regions
+from milepost.operators.validation import Checked
 from milepost.plans import inputs
+from milepost.schemas.alerts import DECODED_SCHEMA
 from milepost.sources.lines import LINE_KEY
 from milepost.workspace import new_path
 
@@ -23,20 +26,27 @@ def _captures(data_dir: str) -> str:
     return inputs.path(data_dir, "alert_lines")
 
 
-def _study(spark: SparkSession, data_dir: str, period: tuple[int, int], files: str) -> DataFrame:
-    subset, output = new_path(spark, "subset"), new_path(spark, "study")
-    study = alert_study.run_alert_study(spark, _captures(data_dir), subset, output, *period, files)
-    return study.alerts
+def _study(
+    spark: SparkSession, data_dir: str, period: tuple[int, int], *patterns: str
+) -> alert_study.Study:
+    places = _captures(data_dir), new_path(spark, "subset"), new_path(spark, "study")
+    return alert_study.run_alert_study(spark, *places, *period, *patterns)
 
 
 def alert_study_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly study: export every alert stamped in 2016."""
-    return _study(spark, data_dir, YEAR_2016, files="")
+    return _study(spark, data_dir, YEAR_2016).alerts
 
 
 def accident_file_study_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all August 2017 alerts from the files that mention an accident in that month."""
-    return _study(spark, data_dir, AUGUST_2017, files="ACCIDENT")
+    return _study(spark, data_dir, AUGUST_2017, "ACCIDENT").alerts
+
+
+def named_group_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study 2016's accident files by patterns with named groups, and show what those captured."""
+    timed = r"(.*)(?P<pubMillis>\d{13})}$"
+    return _study(spark, data_dir, YEAR_2016, "(?P<type>ACCIDENT)+" + timed, timed).trace()
 
 
 def capture_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +54,8 @@ def capture_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.alert_lines(spark, data_dir)
     rule = captures.LineRule(Period.of_seconds(*YEAR_2016))
     records = decoding.parse_lines(lines.where(rule.holds(F.col("line"))))
-    return captures.ingest_counters(captures.examine_files(lines, rule), records)
+    files = lines.groupBy("file_path").agg(*captures.file_totals(rule))
+    return captures.ingest_counters(files, records)
 
 
 def capture_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +102,27 @@ def alert_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_reports.quarantine_alert_lines(spark, _captures(data_dir), quarantine)
 
 
-def alert_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all alerts and load the extract into the typed alert table."""
+def jam_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every jam in the records that the alert jobs skip: its level, time, start and length."""
+    return jams.decode_jams(inputs.alert_lines(spark, data_dir))
+
+
+def _loaded_extract(spark: SparkSession, data_dir: str) -> Checked:
     extract, table, quarantine = (new_path(spark, p) for p in ("extract", "alerts", "quarantine"))
     alert_reports.extract_all_alerts(spark, _captures(data_dir), extract)
-    return alert_reports.load_alert_table(spark, extract, table, quarantine).valid
+    return alert_reports.load_alert_table(spark, extract, table, quarantine)
+
+
+def alert_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all alerts and load the extract into the typed alert table."""
+    return _loaded_extract(spark, data_dir).valid
+
+
+def alert_table_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported alerts that the typed table refuses, with the first fault of each."""
+    decoded = [c for c in StructType.fromDDL(DECODED_SCHEMA) if c.name not in LINE_KEY]
+    values = [F.nullif(c.name, F.lit("")).try_cast(c.dataType).alias(c.name) for c in decoded]
+    return _loaded_extract(spark, data_dir).rejected.select(*values, "reason", "field_name")
 
 
 def alert_store_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

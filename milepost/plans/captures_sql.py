@@ -1,10 +1,12 @@
 """The results of :mod:`milepost.plans.captures` in DuckDB's SQL."""
 
 from milepost.plans.inputs_sql import (
+    BLANKS,
     CAPTURES,
     CROSSES_EDGE,
     REGION_EDGES,
     described,
+    haversine_miles,
     new_york_clock,
     utc_clock,
 )
@@ -144,3 +146,59 @@ FROM parsed WHERE reason IS NULL GROUP BY ALL"""
 ASSIGN_REGIONS = f"""WITH {CAPTURES}, {REGION_EDGES}
 SELECT file_path, line_no, ring_code AS region_code, uuid
 FROM good JOIN edges ON {CROSSES_EDGE} GROUP BY ALL HAVING count(*) & 1 = 1"""
+
+NAMED_GROUP_STUDY = f"""WITH {CAPTURES},
+selectors AS (
+    SELECT file_path, min(line_no) AS selected_by_line_no, 'ACCIDENT' AS selected_type,
+        arg_min(stamp, line_no) AS selected_millis
+    FROM parsed
+    WHERE {_IN_2016} AND regexp_matches(trim(line, {BLANKS}), 'ACCIDENT.*[0-9]{{13}}[}}]$')
+    GROUP BY file_path)
+SELECT file_path, line_no, hits.stamp AS match_millis, selected_by_line_no, selected_type,
+    selected_millis, good.line IS NOT NULL AS decoded, uuid, alert_type, pub_millis
+FROM (SELECT file_path, line_no, stamp FROM parsed WHERE {_IN_2016}) hits
+    JOIN selectors USING (file_path) LEFT JOIN good USING (file_path, line_no)"""
+
+ALERT_TABLE_REJECTS = f"""WITH {CAPTURES},
+judged AS (
+    SELECT * REPLACE (nullif(uuid, '') AS uuid, nullif(city, '') AS city,
+        nullif(street, '') AS street), CASE
+        WHEN coalesce(uuid, '') = '' THEN 'uuid'
+        WHEN length(city) > 64 THEN 'city'
+        WHEN report_rating NOT BETWEEN -32768 AND 32767 THEN 'report_rating'
+        WHEN confidence NOT BETWEEN -32768 AND 32767 THEN 'confidence'
+        WHEN reliability NOT BETWEEN -32768 AND 32767 THEN 'reliability'
+        WHEN road_type NOT BETWEEN -32768 AND 32767 THEN 'road_type'
+        WHEN magvar NOT BETWEEN -32768 AND 32767 THEN 'magvar'
+        WHEN length(street) > 128 THEN 'street'
+        WHEN abs(latitude) >= 999.9999995 THEN 'latitude'
+        WHEN abs(longitude) >= 999.9999995 THEN 'longitude' END AS field_name
+    FROM good)
+SELECT {_DECODED}, CASE WHEN field_name = 'uuid' THEN 'empty'
+    WHEN field_name IN ('city', 'street') THEN 'too_long' ELSE 'bad_value' END AS reason, field_name
+FROM judged WHERE field_name IS NOT NULL"""
+
+
+def _json_number(holder: str, key: str, sql_type: str, *more_kinds: str) -> str:
+    is_number = f"json_type({holder}, '$.{key}') IN {['BIGINT', 'UBIGINT', *more_kinds]}"
+    return f"CASE WHEN {is_number} THEN try_cast({holder} ->> '$.{key}' AS {sql_type}) END"
+
+
+JAM_RECORD_DECODE = f"""WITH {CAPTURES},
+listed AS (
+    SELECT file_path, line_no, {_json_number("doc", "endTimeMillis", "BIGINT")} AS millis,
+        unnest(jams) AS jam, generate_subscripts(jams, 1) AS place
+    FROM (SELECT *, json_extract(doc, '$.jams[*]') AS jams FROM documents)),
+tracked AS (
+    SELECT *, [{{lon: {_json_number("p", "x", "DOUBLE", "DOUBLE")},
+        lat: {_json_number("p", "y", "DOUBLE", "DOUBLE")}}} FOR p IN listed_points] AS track,
+        list_bool_and([(abs(p.lon) <= 180 AND abs(p.lat) <= 90) IS TRUE FOR p IN track]) AS whole
+    FROM (SELECT *, json_extract(jam, '$.line[*]') AS listed_points FROM listed)
+    WHERE json_type(jam) = 'OBJECT')
+SELECT file_path, line_no, place::INT AS jam_pos, {_json_number("jam", "level", "INT")} AS level,
+    if(millis BETWEEN 0 AND 9999999999999, millis, NULL) AS end_time_millis,
+    len(track)::INT AS points,
+    if(whole, track[1].lon, NULL) AS start_lon, if(whole, track[1].lat, NULL) AS start_lat,
+    if(whole, list_sum([0] || [{haversine_miles("track[i]", "track[i + 1]")}
+        FOR i IN range(1, len(track))]), NULL) AS miles
+FROM tracked"""

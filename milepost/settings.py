@@ -1,9 +1,8 @@
-"""Spark settings that suit one step, applied without overruling the caller's."""
+"""Spark settings that suit one step, applied without touching the caller's session."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -11,14 +10,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use these values for the settings that the session leaves open."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+def with_defaults(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``df`` in a copy of its session that has these values for the settings it leaves open."""
+    spark = df.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, spark.conf.get(key, None) or value)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(copy._jsparkSession, df._jdf.logicalPlan()), copy)

@@ -9,95 +9,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from milepost import files
-from milepost.operators.ordering import last_per_key
 from milepost.operators.skew import lookup_join
 from milepost.operators.snapshots import with_archive_key
 from milepost.schemas.snapshots import DELIVERY_ORDER, SNAPSHOT
-from milepost.sinks.tables import write_partitioned
-from milepost.workspace import materialize
+from milepost.sinks.partitioned import PartitionedTable
+from milepost.workspace import materialize, scratch_scope
 
 REGION_DAY = ("region_code", "capture_date")
 
 _STORED = StructType([*SNAPSHOT]).add("archive_key", StringType()).add("capture_date", DateType())
-_LISTING = (
-    "path string, modificationTime timestamp, length bigint, content binary, "
-    "region_code string, capture_date date"
-)
 
 
-class SnapshotArchive:
+class SnapshotArchive(PartitionedTable):
     """An archive under ``root``. Every write can be stopped and rerun; one writer works at a time.
 
     Use :meth:`append` to keep every delivery, or :meth:`put` to keep one snapshot per key.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._rewrites = f"{self.root}/_rewrites"
+        super().__init__(spark, root, _STORED, REGION_DAY)
 
     def scan(self, regions: Sequence[str] = (), dates: Sequence[date | str] = ()) -> DataFrame:
         """The stored snapshots of some regions and dates; empty means all.
 
-        Other regions are not even listed, and other dates are not read. Region-days that a
-        stopped run was rewriting are read from its copy.
+        Other regions are not even listed, and other dates are not read.
         """
-        stored = self._read(self._region_folders(regions))
-        for copy in self._unpublished_copies():
-            pending = self._read_copy(copy)
-            if regions:
-                pending = pending.where(F.col("region_code").isin(list(regions)))
-            unaffected = lookup_join(stored, _days_of(pending), REGION_DAY, "left_anti")
-            stored = pending.unionByName(unaffected)
+        stored = self._with_pending(self._read(self._region_folders(regions)))
+        if regions:
+            stored = stored.where(F.col("region_code").isin(list(regions)))
         if dates:
             stored = stored.where(F.col("capture_date").isin([F.to_date(F.lit(d)) for d in dates]))
         return stored
 
     def append(self, snapshots: DataFrame) -> None:
         """Add every delivery whose ``snapshot_id`` is not stored yet."""
-        self._finish_stopped_rewrites()
+        self._publish()
         rows = with_archive_key(snapshots)
         stored = self._stored_on_dates_of(rows)
         if stored is not None:
-            rows = rows.join(stored.select("snapshot_id"), "snapshot_id", "left_anti")
-        write_partitioned(rows, self.root, REGION_DAY, "append")
+            rows = lookup_join(rows, stored.select("snapshot_id"), ["snapshot_id"], "left_anti")
+        self.add(rows)
 
     def put(self, snapshots: DataFrame) -> None:
         """Store each snapshot under its key, where a later delivery replaces an earlier one."""
-        self._finish_stopped_rewrites()
-        rows = with_archive_key(snapshots)
-        stored = self._stored_on_dates_of(rows)
-        if stored is None:
-            write_partitioned(_latest_deliveries(rows), self.root, REGION_DAY, "append")
-            return
-        delivery = F.struct(*DELIVERY_ORDER)
-        held = stored.groupBy("archive_key").agg(F.max(delivery).alias("held"))
-        news = materialize(
-            _latest_deliveries(rows)
-            .join(held, "archive_key", "left")
-            .where(F.isnull("held") | (delivery > F.col("held")))
-        )
-        write_partitioned(news.where("held IS NULL").drop("held"), self.root, REGION_DAY, "append")
-        replacements = news.where("held IS NOT NULL").drop("held")
-        if not replacements.isEmpty():
-            around = self._stored_on(_days_of(replacements))
-            self._rewrite(_latest_deliveries(around.unionByName(replacements)))
-
-    def compact(self) -> int:
-        """Rewrite the region-days that have gathered new files, and return how many there were.
-
-        One write leaves well-sized files, and names them all after itself. So the file names
-        alone show which region-days hold files from several writes.
-        """
-        self._finish_stopped_rewrites()
-        listing = _with_region(self.spark.read.load(self.root, "binaryFile", _LISTING))
-        write_id = F.regexp_extract("path", r"/part-\d+-([0-9a-f-]{36})[^/]*\z", 1)
-        writes = listing.groupBy(*REGION_DAY).agg(F.count_distinct(write_id).alias("writes"))
-        days = materialize(writes.where("writes > 1").drop("writes"))
-        count = days.count()
-        if count:
-            self._rewrite(self._stored_on(days))
-        return count
+        self._publish()
+        with scratch_scope(self.spark):
+            rows = latest_deliveries(with_archive_key(snapshots))
+            stored = self._stored_on_dates_of(rows)
+            if stored is None:
+                self.add(rows)
+                return
+            delivery = F.struct(*DELIVERY_ORDER)
+            held = materialize(stored.groupBy("archive_key").agg(F.max(delivery).alias("held")))
+            rows = lookup_join(rows, held, ["archive_key"], "left")
+            self.add(rows.where("held IS NULL").drop("held"))
+            replacements = materialize(rows.where(delivery > F.col("held")).drop("held"))
+            if not replacements.isEmpty():
+                around = self._stored_in(self._partitions_of(replacements))
+                self._rewrite(latest_deliveries(around.unionByName(replacements)))
+
+    def _as_written(self, rows: DataFrame) -> DataFrame:
+        """A folder name cannot tell an empty region code from a null one, and none is null."""
+        return rows.withColumn("region_code", F.coalesce("region_code", F.lit("")))
 
     def _region_folders(self, regions: Sequence[str] = ()) -> list[str]:
         names = [name.partition("=") for name in files.child_names(self.spark, self.root)]
@@ -107,10 +80,6 @@ class SnapshotArchive:
             if column == "region_code" and (not regions or _region_of_folder(code) in regions)
         ]
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(_STORED).option("basePath", self.root).parquet(*folders)
-        return _with_region(rows).select(*_STORED.names)
-
     def _stored_on_dates_of(self, rows: DataFrame) -> DataFrame | None:
         """What the archive holds under the capture dates of ``rows``, if anything."""
         if not self._region_folders():
@@ -120,49 +89,19 @@ class SnapshotArchive:
         folders = files.matching(self.spark, glob)
         return self._read(folders) if folders else None
 
-    def _stored_on(self, days: DataFrame) -> DataFrame:
-        return lookup_join(self._stored_on_dates_of(days), days, REGION_DAY, "left_semi")
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of their region-days, from a copy that outlives a stop."""
-        copy = files.OwnFolder(self.spark, self._rewrites, "copy")
-        rows.write.parquet(f"{copy.path}/rows")
-        files.touch(self.spark, f"{copy.path}.complete")
-        self._publish(copy.path)
-        copy.remove()
-
-    def _read_copy(self, copy: str) -> DataFrame:
-        return self.spark.read.schema(_STORED).parquet(f"{copy}/rows")
-
-    def _publish(self, copy: str) -> None:
-        write_partitioned(self._read_copy(copy), self.root, REGION_DAY, "replace_partitions")
-        files.touch(self.spark, f"{copy}.published")
-
-    def _unpublished_copies(self) -> list[str]:
-        names = set(files.child_names(self.spark, self._rewrites))
-        return [
-            f"{self._rewrites}/{name}"
-            for name in names
-            if f"{name}.complete" in names and f"{name}.published" not in names
-        ]
-
-    def _finish_stopped_rewrites(self) -> None:
-        for copy in self._unpublished_copies():
-            self._publish(copy)
+    def _stored_in(self, partitions: DataFrame) -> DataFrame:
+        on_their_dates = self._stored_on_dates_of(partitions)
+        return lookup_join(on_their_dates, partitions, REGION_DAY, "left_semi")
 
 
 def _region_of_folder(escaped: str) -> str:
     return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)
 
 
-def _with_region(rows: DataFrame) -> DataFrame:
-    """A folder name cannot tell an empty region code from a null one, and none is null."""
-    return rows.withColumn("region_code", F.coalesce("region_code", F.lit("")))
-
-
-def _days_of(rows: DataFrame) -> DataFrame:
-    return materialize(rows.select(*REGION_DAY).distinct())
-
-
-def _latest_deliveries(rows: DataFrame) -> DataFrame:
-    return last_per_key(rows, ["archive_key"], DELIVERY_ORDER)
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """The last delivery under each key. Only key columns are shuffled to find the superseded."""
+    delivery = F.struct(*DELIVERY_ORDER)
+    totals = F.max(delivery).alias("last"), F.count("*").alias("deliveries")
+    last = materialize(rows.groupBy("archive_key").agg(*totals).where("deliveries > 1"))
+    joined = lookup_join(rows, last, ["archive_key"], "left")
+    return joined.where(F.isnull("last") | (delivery == F.col("last"))).select(*rows.columns)

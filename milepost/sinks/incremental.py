@@ -1,17 +1,21 @@
 """Tables that grow run by run, take each input once and survive a stop at any point.
 
 A run writes its data under its own number and then commits by creating one marker file. Readers
-see only committed runs, and a rerun overwrites whatever a stopped run left under that number.
-One writer works on a table at a time.
+see only committed runs, and the number of a stopped run is never used again. One writer works on a
+table at a time.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import files
 from milepost.sinks.tables import replace_table
+from milepost.workspace import scratch_scope
+
+# Once in this many runs, what they wrote is merged. Stored tables rely on the number.
+RUNS_PER_FOLD = 16
 
 
 class Ledger:
@@ -21,18 +25,22 @@ class Ledger:
         self.spark = spark
         self.root = root
 
-    def last_run(self) -> int:
-        """The number of the last committed run; 0 before the first."""
-        return max(map(int, files.child_names(self.spark, f"{self.root}/commits")), default=0)
+    def runs(self) -> list[int]:
+        """The numbers of the committed runs, in order."""
+        return sorted(map(int, files.child_names(self.spark, f"{self.root}/commits")))
 
     def run_path(self, folder: str, run: int) -> str:
         return f"{self.root}/{folder}/run={run}"
 
-    def committed(self, folder: str, schema: str | None = None) -> DataFrame:
+    def is_committed(self, run: Column) -> Column:
+        runs = self.runs()
+        last = max(runs, default=0)
+        return (run <= last) & ~run.isin(sorted(set(range(1, last)) - set(runs)))
+
+    def committed(self, folder: str) -> DataFrame:
         """What the committed runs wrote to their :meth:`run_path` in ``folder``."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(f"{self.root}/{folder}")
-        return rows.where(F.col("run") <= self.last_run()).drop("run")
+        rows = self.spark.read.parquet(f"{self.root}/{folder}")
+        return rows.where(self.is_committed(F.col("run"))).drop("run")
 
     def inputs(self) -> DataFrame:
         return self.committed("inputs")
@@ -42,33 +50,46 @@ class Ledger:
 
         ``offered`` has one row per input. Returns whether a run took place.
         """
-        run = self.last_run() + 1
-        if run > 1:
+        if self.runs():
             offered = offered.join(self.inputs(), offered.columns, "left_anti")
-        inputs = replace_table(offered, self.run_path("inputs", run))
-        if run > 1 and inputs.isEmpty():
-            return False
-        write(inputs, run)
+            if offered.isEmpty():
+                return False
+        begun = files.child_names(self.spark, f"{self.root}/inputs")
+        run = 1 + max((int(name.removeprefix("run=")) for name in begun), default=0)
+        with scratch_scope(self.spark):
+            write(replace_table(offered, self.run_path("inputs", run)), run)
         files.touch(self.spark, f"{self.root}/commits/{run}")
         return True
 
 
 class MergedTable(Ledger):
-    """A keyed table into which each run merges its rows.
+    """A keyed table, stored as a baseline and the changes of each run since.
 
-    Runs alternate between two copies, so the last committed one stays readable during a merge.
+    ``fold`` reduces any versions, folded before or not, to one row per key. Most runs write only
+    their own keys. New baselines alternate between two folders, so the last committed one stays
+    readable, and the folders of changes are used again after each.
     """
 
-    def _copy(self, run: int) -> str:
-        return f"{self.root}/rows/{'odd' if run & 1 else 'even'}"
+    def __init__(self, spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, root)
+        self.fold = fold
+
+    def _folder(self, count: int) -> str:
+        """Where the run writes that is the ``count``-th to commit."""
+        baseline, change = divmod(count, RUNS_PER_FOLD)
+        return f"{self.root}/rows/" + (f"change{change}" if change else f"baseline{baseline % 2}")
+
+    def _versions(self) -> DataFrame:
+        count = len(self.runs())
+        since = max(1, count - count % RUNS_PER_FOLD)
+        return self.spark.read.parquet(*map(self._folder, range(since, count + 1)))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._copy(self.last_run()))
-
-    def write_merged(
-        self, versions: DataFrame, run: int, fold: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Write the run's copy: ``fold`` reduces the stored and the new versions to one per key."""
-        if run > 1:
-            versions = versions.unionByName(self.read())
-        replace_table(fold(versions), self._copy(run))
+        return self.fold(self._versions())
+
+    def write_merged(self, versions: DataFrame) -> None:
+        """Write the share of the run that is under way."""
+        count = len(self.runs()) + 1
+        if count % RUNS_PER_FOLD == 0:
+            versions = versions.unionByName(self._versions())
+        replace_table(self.fold(versions), self._folder(count))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.legs import LEG_COLUMNS
-from milepost.operators.skew import with_group_totals
 from milepost.schemas.alerts import ALERT_COLUMNS
 from milepost.sinks.text import write_csv, write_lines
 
@@ -49,29 +48,14 @@ def write_study(alerts: DataFrame, path: str) -> None:
     write_extract(alerts.orderBy("uuid", "pub_millis", "file_path", "line_no"), path)
 
 
-def write_duplicate_report(
-    duplicates: DataFrame, path: str, names_per_record: int = 100_000
-) -> None:
-    """Overwrite a CSV of ``line, file_name``, listing a file once per extra copy of the line.
+def write_duplicate_report(duplicates: DataFrame, path: str) -> None:
+    """Overwrite a CSV with one record per ``line``, whose ``file_name`` lists each extra copy.
 
-    A line has one record. Only if its list would pass ``names_per_record`` does it continue in
-    further records, so that no copy is lost and no cell outgrows a task.
+    Only a count per file is shuffled. The names are repeated as the record is written.
     """
-    extra = F.col("extra_copies")
-    starts = F.sequence(F.lit(0), extra - 1, F.lit(names_per_record))
-    copies = F.least(extra - F.col("start"), F.lit(names_per_record)).cast("int")
-    record = F.pmod(
-        F.crc32("file_path") + F.floor(F.col("start") / names_per_record), F.col("records")
-    )
-    names = F.sort_array(F.flatten(F.collect_list(F.array_repeat("file_path", copies))))
-    records = F.ceil(F.sum(extra) / names_per_record).alias("records")
-    report = (
-        with_group_totals(duplicates, ["line"], records)
-        .withColumn("start", F.explode(starts))
-        .groupBy("line", record.alias("record"))
-        .agg(names.alias("file_name"))
-    )
-    write_csv(report.select("line", "file_name"), path)
+    files = F.sort_array(F.collect_list(F.struct("file_path", "extra_copies")))
+    names = F.transform(files, lambda f: F.array_repeat(f.file_path, f.extra_copies.cast("int")))
+    write_csv(duplicates.groupBy("line").agg(F.flatten(names).alias("file_name")), path)
 
 
 def write_flow_overview(overview: DataFrame, path: str) -> None:

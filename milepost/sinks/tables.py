@@ -1,73 +1,106 @@
 """Create, replace and update stored tables."""
 
-import logging
 from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from milepost.files import OwnFolder
+from milepost import files
+from milepost.operators.evaluation import with_fixed_plan
 from milepost.operators.validation import Checked
-from milepost.settings import unless_set
-from milepost.sources.tables import DatabaseTable, Table, scan_table
-from milepost.workspace import materialize, shared_folder
+from milepost.schemas.fields import TEXT, Field
+from milepost.settings import with_defaults
+from milepost.sources.tables import DatabaseTable, Table, scan_table, update_journal
 
-log = logging.getLogger(__name__)
 
+def declared_for_database(
+    df: DataFrame, fields: Sequence[Field]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Rows and JDBC options that create a table with the fields' NOT NULL rules and lengths."""
+    declared = [field for field in fields if field.name in df.columns]
+    required = {field.name for field in declared if field.required}
+    columns = [StructField(c.name, c.dataType, c.name not in required) for c in df.schema]
+    schema = StructType(columns)
+    lengths = {f.name: f.max_length or f.width for f in declared if f.type == TEXT}
+    types = ", ".join(f"`{name}` VARCHAR({length})" for name, length in lengths.items() if length)
+    return with_fixed_plan(df, schema), {"createTableColumnTypes": types} if types else {}
 
-def replace_table(df: DataFrame, table: Table, drop_existing: bool = True) -> DataFrame:
+
+def replace_table(
+    df: DataFrame, table: Table, drop_existing: bool = True, fields: Sequence[Field] = ()
+) -> DataFrame:
     """Store ``df`` as the table's whole content and return the stored rows.
 
-    Without ``drop_existing``, it is an error if the table exists.
+    Without ``drop_existing``, it is an error if the table exists. A database table is created with
+    the rules of those ``fields`` that ``df`` has, and that it was validated against.
     """
-    writer = df.write.mode("overwrite" if drop_existing else "errorifexists")
+    spark, mode = df.sparkSession, "overwrite" if drop_existing else "errorifexists"
+    is_path = isinstance(table, str) and "/" in table
     if isinstance(table, DatabaseTable):
-        writer.format("jdbc").options(**table.jdbc_options()).save()
-    elif "/" in table:
-        writer.parquet(table)
-        return df.sparkSession.read.schema(df.schema).parquet(table)
+        rows, options = declared_for_database(df, fields)
+        rows.write.save(format="jdbc", mode=mode, **(options | table.jdbc_options()))
+    elif is_path:
+        df.write.parquet(table, mode)
     else:
-        writer.saveAsTable(table)
-    return scan_table(df.sparkSession, table)
+        df.write.saveAsTable(table, mode=mode)
+    update_journal(spark, table).mark_published()
+    return spark.read.schema(df.schema).parquet(table) if is_path else scan_table(spark, table)
+
+
+def add_new_rows(df: DataFrame, path: str) -> None:
+    """Append to a Parquet table the rows that it does not hold yet."""
+    if files.exists(df.sparkSession, path):
+        df = df.subtract(df.sparkSession.read.schema(df.schema).parquet(path))
+    df.write.parquet(path, "append")
 
 
 def write_partitioned(
     df: DataFrame,
     path: str,
     columns: Sequence[str],
-    mode: Literal["append", "replace_all", "replace_partitions"],
+    mode: Literal["append", "replace_partitions"],
 ) -> None:
     """Write a folder per value of ``columns``: one file for a small one, many for a huge one."""
-    writer = (
-        df.hint("rebalance", *columns)
-        .write.partitionBy(*columns)
-        .mode("append" if mode == "append" else "overwrite")
-        .option("partitionOverwriteMode", "dynamic" if mode == "replace_partitions" else "static")
-    )
     # Creating many small files is slow whatever their size, so keep them on several tasks.
     small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-    with unless_set(df.sparkSession, small_tasks):
-        writer.parquet(path)
+    writer = with_defaults(df, small_tasks).hint("rebalance", *columns).write.partitionBy(*columns)
+    writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "append" if mode == "append" else "overwrite")
 
 
-def store_checked(checked: Checked, table: Table, quarantine: Table) -> Checked:
+def store_checked(
+    checked: Checked, table: Table, quarantine: Table, fields: Sequence[Field]
+) -> Checked:
     """Replace a table with the valid rows of a load, and its quarantine with the others."""
     rejected = replace_table(checked.rejected, quarantine)
-    return Checked(replace_table(checked.valid, table), rejected)
+    return Checked(replace_table(checked.valid, table, fields=fields), rejected)
 
 
 def update_table(
-    spark: SparkSession, table: Table, change: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    table: Table,
+    change: Callable[[DataFrame], DataFrame],
+    fields: Sequence[Field] = (),
 ) -> DataFrame:
-    """Replace a table with ``change`` of itself.
+    """Replace a table with ``change`` of itself, in a way that can be stopped and rerun.
 
-    The new rows are complete in the shared folder before the table is touched, and stay there if
-    writing it fails. Columns that ``change`` adds, such as a count, are returned but not stored.
+    The new rows go to the table's journal and are committed there by a marker. Until then
+    ``scan_table`` gives the old rows, and from then on the new. Columns that ``change`` adds, such
+    as a count, are returned but not stored.
     """
+    journal = update_journal(spark, table)
+
+    def publish() -> None:
+        if journal.pending():
+            replace_table(scan_table(spark, table), table, fields=fields)
+
+    publish()
     stored = scan_table(spark, table)
-    copy = OwnFolder(spark, shared_folder(spark), "milepost-update")
-    changed = materialize(change(stored), copy)
-    log.info("Updating %s from %s", table, copy.path)
-    replace_table(changed.select(*stored.columns), table)
+    changed = change(stored)
+    added = [name for name in changed.columns if name not in stored.columns]
+    copy = journal.record(changed.select(F.struct(*stored.columns).alias("stored"), *added))
+    publish()
     copy.remove_at_exit()
-    return changed
+    return spark.read.parquet(f"{copy.path}/rows").select("stored.*", *added)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -35,11 +35,17 @@ def write_csv(
     ).csv(path, mode="overwrite")
 
 
-def write_lines(df: DataFrame, column: str, path: str, header: str | None = None) -> None:
-    """Write a text column exactly as it is, one line per row."""
-    line = F.col(column)
+def write_lines(df: DataFrame, column: str, path: str, header: str | None = None) -> int:
+    """Write a text column exactly as it is, one line per row, and return how many there were."""
+    line, written = F.col(column), Observation()
     if header is not None:
         # The low 33 bits of this id count the rows of a task, and each task writes one part.
         opens_part = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
         line = F.concat(F.when(opens_part, header + "\n").otherwise(""), line)
-    df.select(line).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    lines = df.select(line).observe(written, F.count("*").alias("lines"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    count = written.get["lines"]
+    if header is not None and not count:
+        only_header = df.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+        only_header.write.mode("overwrite").text(path)
+    return count

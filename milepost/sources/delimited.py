@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.text import matches_whole
+from milepost.functions.text import matches_whole, uri_decode
 from milepost.operators.validation import (
     Checked,
     enforce_schema,
@@ -71,16 +71,21 @@ def load_quoted(
 ) -> Checked:
     """Read and type files that have a header and quote their values where needed.
 
-    A quoted value may span lines, so each file is read by one task; exports come in many parts.
+    A record with the wrong number of fields is rejected as ``field_count`` and keeps its whole
+    ``record``. Rejected rows name their file. A quoted value may span lines, so each file is read
+    by one task; exports come in many parts.
     """
     text = spark.read.csv(
         path,
-        schema=", ".join(f"`{field.name}` string" for field in fields),
+        schema=", ".join(f"`{name}` string" for name in [*(f.name for f in fields), "record"]),
         sep=separator,
         header=True,
         escape='"',
         charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep="\n",
-    )
-    return enforce_schema(text, fields)
+        columnNameOfCorruptRecord="record",
+    ).withColumn("file_path", uri_decode(F.col("_metadata.file_path")))
+    miscounted = F.when(F.col("record").isNotNull(), fault("field_count"))
+    valid, rejected = enforce_schema(text, fields, miscounted)
+    return Checked(valid.drop("record", "file_path"), rejected)

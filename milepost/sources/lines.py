@@ -5,48 +5,106 @@ file, a folder or a glob), or a *line table*, a ``.parquet`` path that holds fil
 these three columns. Paths are relative to the folder and lines count from 1. An empty file is one
 row with ``line_no`` 0 and a null ``line``.
 
-Numbering the lines of raw files takes a pass of its own. Jobs that need no numbers, or need them
+Numbering the lines of raw files takes a counting pass. Jobs that need no numbers, or need them
 for few files, therefore work on the bare :func:`scan_lines` first.
 """
 
-import pyarrow as pa
+import logging
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost import files
 from milepost.functions.text import is_one_of, uri_decode
 from milepost.limits import FILES_PER_FILTER
+from milepost.operators.evaluation import with_fixed_plan
 from milepost.operators.skew import lookup_join, spread
+from milepost.sources.direct import READ_SCHEMA, archive_error, read_files
 from milepost.sources.tables import is_parquet
 from milepost.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 LINE_KEY = ("file_path", "line_no")
 LINE_SCHEMA = "file_path string, line_no bigint, line string"
 
+_COMPRESSED = r"\.(?:gz|bz2|zst|zstd|lz4|snappy|deflate)\z"
+_VERIFIABLE = r"\.(?:gz|bz2|zst)\z"
+
+# A compressed file that is larger than this has at least one line.
+_EMPTY_ARCHIVE_BYTES = 512
+
 
-def _relative_path(uri: Column, folder: str) -> Column:
+def _file_path(uri: Column, folder: str | None) -> Column:
+    """The path below ``folder``, or without one the whole URI in a single spelling."""
+    if folder is None:
+        return uri_decode(F.regexp_replace(uri, r"\A([^:/]+:)///", "$1/")).alias("file_path")
     absolute = uri_decode(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
     return F.substr(absolute, F.lit(len(folder.rstrip("/")) + 2)).alias("file_path")
 
 
-def located_lines(text: DataFrame, folder: str) -> DataFrame:
-    """The rows of a text scan with their file and the start of the block they were read from."""
+def _line() -> Column:
     without_return = F.expr("string(substr(binary(value), 1, octet_length(value) - 1))")
-    value = F.col("value")
+    value = F.col("value").cast("string")
+    return F.when(value.endswith("\r"), without_return).otherwise(value).alias("line")
+
+
+def located_lines(text: DataFrame, folder: str | None) -> DataFrame:
+    """The rows of a text scan with their file, their block's start and the bytes they took."""
     return text.select(
-        _relative_path(F.col("_metadata.file_path"), folder),
+        _file_path(F.col("_metadata.file_path"), folder),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.when(value.endswith("\r"), without_return).otherwise(value).alias("line"),
+        _line(),
+        (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
+        F.lit(None).cast("string").alias("error"),
+        F.lit(False).alias("is_marker"),
     )
 
 
+def _with_sizes(listing: DataFrame, path: str, recursive: bool) -> DataFrame:
+    reader = listing.sparkSession.read.option("recursiveFileLookup", recursive)
+    filled = reader.load(path, "binaryFile")
+    sizes = filled.select(_file_path(F.col("_metadata.file_path"), None), "length")
+    sized = listing.select("uri", _file_path(F.col("uri"), None)).join(sizes, "file_path", "left")
+    return sized.select("uri", F.zeroifnull("length").alias("size"))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path, size`` of every file below a folder. One with a hidden name has no size."""
+    visible = files.input_files(spark.read.text(folder, recursiveFileLookup=True))
+    sized = _with_sizes(visible, folder, recursive=True)
+    if (hidden := files.hidden_files(spark, folder)) is not None:
+        sized = sized.unionByName(hidden, allowMissingColumns=True)
+    return sized.select(_file_path(F.col("uri"), files.base_folder(spark, folder)), "size")
+
+
+def _with_expectations(sized: DataFrame) -> DataFrame:
+    """The ``bytes`` that a file's lines must make up for, and any ``error`` of an archive."""
+    size, uri = F.col("size"), F.col("uri")
+    # Three bytes may be a byte order mark, which the reader drops.
+    least = F.when(uri.rlike(_COMPRESSED), F.sign(size - _EMPTY_ARCHIVE_BYTES)).otherwise(size - 3)
+    sized = sized.select("uri", (-least).cast("bigint").alias("bytes"))
+    archives = sized.where(uri.rlike(_VERIFIABLE))
+    archives = archives.repartition(sized.sparkSession.sparkContext.defaultParallelism)
+    verified = archives.withColumn("error", F.udf(archive_error, useArrow=True)("uri"))
+    return verified.unionByName(sized.where(~uri.rlike(_VERIFIABLE)), allowMissingColumns=True)
+
+
 def scan_lines(
-    spark: SparkSession, path: str, recursive: bool = True, skip_unreadable: bool = False
+    spark: SparkSession,
+    path: str,
+    recursive: bool = True,
+    skip_unreadable: bool = False,
+    full_paths: bool = False,
 ) -> DataFrame:
-    """``file_path`` and ``line`` of every line, in a plain scan that splits large files.
+    """``file_path`` and ``line`` of every line of every file, in a scan that splits large files.
 
     Raw files have no ``line_no`` yet, and each has a marker row with a null ``line`` so that
-    empty ones are seen. A missing ``path`` is always an error.
+    empty ones are seen. With ``skip_unreadable`` a failing file just ends early: pass the scan
+    through :func:`account_for_files`, :func:`only_readable` or :func:`number_lines`, which tell.
+    With ``full_paths`` a raw file has the same name from whichever folder it is reached. A missing
+    ``path`` is always an error.
     """
     if is_parquet(path):
         return spread(spark.read.parquet(path), *LINE_KEY)
@@ -55,14 +113,17 @@ def scan_lines(
         ignoreCorruptFiles=skip_unreadable,
         ignoreMissingFiles=skip_unreadable,
     ).text(path, lineSep="\n")
-    folder = files.base_folder(spark, path)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    markers = listing.select(
-        _relative_path(F.col("uri"), folder),
-        F.lit(0).alias("block_start"),
-        F.lit(True).alias("is_marker"),
-    )
-    lines = located_lines(text, folder).withColumn("is_marker", F.lit(False))
+    folder = None if full_paths else files.base_folder(spark, path)
+    place = [_file_path(F.col("uri"), folder), F.lit(0).alias("block_start")]
+    lines, listing = located_lines(text, folder), files.input_files(text)
+    if skip_unreadable:
+        listing = _with_expectations(_with_sizes(listing, path, recursive))
+    if (hidden := files.hidden_files(spark, path, recursive)) is not None:
+        read = hidden.mapInArrow(partial(read_files, skip_unreadable=skip_unreadable), READ_SCHEMA)
+        read = read.select(*place, _line(), "error", F.lit(False).alias("is_marker"))
+        lines = lines.unionByName(read, allowMissingColumns=True)
+        listing = listing.unionByName(hidden, allowMissingColumns=True)
+    markers = listing.select(*place, "*", F.lit(True).alias("is_marker")).drop("uri")
     return lines.unionByName(markers, allowMissingColumns=True)
 
 
@@ -77,6 +138,45 @@ def list_files(scanned: DataFrame) -> DataFrame:
     return scanned.select("file_path").distinct()
 
 
+def _failure(error: Column, byte_balance: Column) -> Column:
+    return F.coalesce(error, F.when(byte_balance < 0, "Reading stopped before the file's end."))
+
+
+def _log_failures(accounts: DataFrame) -> None:
+    failures = accounts.where("error IS NOT NULL").select("file_path", "error").distinct()
+    for file in failures.toLocalIterator():
+        log.error("Passing over the unreadable file %s: %s", *file)
+
+
+def account_for_files(scanned: DataFrame, *totals: Column) -> DataFrame:
+    """Store, per file: ``status, line_count, error`` and further ``totals`` over its rows.
+
+    The status is ``read``, ``empty`` or ``unreadable``. An unreadable file is logged with its
+    error, and its count and totals are null, even if some of its lines came through.
+    """
+    raw = not is_numbered(scanned)
+    error = _failure(F.max("error"), F.sum("bytes")) if raw else F.lit(None).cast("string")
+    counted = scanned.groupBy("file_path").agg(
+        error.alias("error"), F.count("line").alias("line_count"), *totals
+    )
+    failed = F.col("error").isNotNull()
+    status = F.when(failed, "unreadable").when(F.col("line_count") == 0, "empty").otherwise("read")
+    line_count, *others = [F.when(~failed, F.col(name)).alias(name) for name in counted.columns[2:]]
+    accounts = counted.select("file_path", status.alias("status"), line_count, "error", *others)
+    accounts = materialize(accounts)
+    if raw:
+        _log_failures(accounts)
+    return accounts
+
+
+def only_readable(scanned: DataFrame) -> DataFrame:
+    """The rows of the files that can be read to their end. The others are logged."""
+    if is_numbered(scanned):
+        return scanned
+    failed = account_for_files(scanned).where("status = 'unreadable'").select("file_path")
+    return lookup_join(scanned, failed, ["file_path"], "left_anti")
+
+
 def only_files(scanned: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of the files listed in ``wanted``, which should be a stored table.
 
@@ -91,42 +191,58 @@ def only_files(scanned: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _with_scan_order(scanned: DataFrame) -> DataFrame:
-    """Note the order of raw lines before a shuffle loses it. In a block it has no gaps."""
+    """Note the order of raw lines before a shuffle loses it. In a block it has no gaps.
+
+    The scan's division into tasks is fixed here, so every pass over it sees the same order.
+    """
     if is_numbered(scanned) or "scan_order" in scanned.columns:
         return scanned
-    return scanned.withColumn("scan_order", F.monotonically_increasing_id())
+    lines = with_fixed_plan(scanned.where("NOT is_marker"))
+    ordered = lines.withColumn("scan_order", F.monotonically_increasing_id())
+    return ordered.unionByName(scanned.where("is_marker"), allowMissingColumns=True)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give the lines of a scan, or of whole files of it, their ``line_no``.
 
-    A line's number is its place in its block plus the lines in the file's earlier blocks, so no
-    file has to pass through one task.
+    A line's number is its place in its block plus the lines in the file's earlier blocks. A first
+    pass stores one count per block, so no text is copied and no file passes through one task.
+    Unreadable files are logged and left out.
     """
     if is_numbered(scanned):
         return scanned
-    lines = materialize(_with_scan_order(scanned))
+    scanned = _with_scan_order(scanned)
     block = ["file_path", "block_start"]
     file = Window.partitionBy("file_path")
     earlier = F.sum("lines").over(file.orderBy("block_start")) - F.col("lines")
-    shifts = (
-        lines.groupBy(*block)
+    blocks = materialize(
+        scanned.groupBy(*block)
         .agg(
             F.count("line").alias("lines"),
-            F.min(F.when(F.isnotnull("line"), F.col("scan_order"))).alias("first"),
+            F.min("scan_order").alias("first"),
+            F.max("error").alias("error"),
+            F.sum("bytes").alias("bytes"),
+        )
+        .select(
+            *block,
+            (earlier + 1 - F.col("first")).alias("shift"),
+            F.sum("lines").over(file).alias("total"),
+            _failure(F.max("error").over(file), F.sum("bytes").over(file)).alias("error"),
         )
-        .withColumns({"shift": earlier + 1 - F.col("first"), "total": F.sum("lines").over(file)})
-    )
-    line_no = F.zeroifnull(F.col("scan_order") + F.col("shift"))
-    return (
-        lookup_join(lines, materialize(shifts), block)
-        .where("line IS NOT NULL OR total = 0")
-        .select("file_path", line_no.alias("line_no"), "line")
     )
+    _log_failures(blocks)
+    sound = blocks.where("error IS NULL")
+    lines = lookup_join(scanned.where("NOT is_marker"), sound.select(*block, "shift"), block)
+    numbered = lines.selectExpr("file_path", "scan_order + shift AS line_no", "line")
+    return numbered.union(sound.where("total = 0").selectExpr("file_path", "0", "NULL"))
 
 
 def read_lines(
-    spark: SparkSession, path: str, recursive: bool = True, skip_unreadable: bool = False
+    spark: SparkSession,
+    path: str,
+    recursive: bool = True,
+    skip_unreadable: bool = False,
+    full_paths: bool = False,
 ) -> DataFrame:
     """``file_path, line_no, line`` of text files or of a line table."""
-    return number_lines(scan_lines(spark, path, recursive, skip_unreadable))
+    return number_lines(scan_lines(spark, path, recursive, skip_unreadable, full_paths))

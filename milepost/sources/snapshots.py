@@ -1,20 +1,22 @@
 """Feed snapshots from JSON documents, or from a ``.parquet`` table of them.
 
-A value of the wrong type reads as null. A document whose alerts cannot be read at all, such as a
-cut one, is no snapshot: taken for an empty poll, it would say that every alert had cleared.
+A value of the wrong type reads as null, and so does a listed alert that is no object. Two kinds of
+document are rejected. One that is ``unreadable``, such as a cut one, would say as an empty poll
+that every alert had cleared. Of an ``unknown_poll`` neither content nor name gives region and time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from milepost import files
 from milepost.functions.text import uri_decode
+from milepost.operators.validation import Checked
 from milepost.schemas.snapshots import SNAPSHOT, WINDOW_COLUMNS, json_key, with_json_keys
 from milepost.sources.tables import is_parquet
 
 DOCUMENT = with_json_keys(SNAPSHOT).add("_corrupt_record", StringType())
 
-_IS_UNREADABLE = "_corrupt_record IS NOT NULL AND alerts IS NULL"
 _FILE_NAME = r"\A(.+)_(\d{4}-\d\d-\d\d)_(\d\d)-(\d\d)-(\d\d)\.json(?:\.\w+)?\z"
 
 
@@ -23,29 +25,72 @@ def document_options(one_per_line: bool) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "multiLine": str(not one_per_line), "timeZone": "UTC"}
 
 
-def from_documents(documents: DataFrame) -> DataFrame:
-    """Turn a scan of feed documents into snapshots.
+def _reread(text: Column) -> Column:
+    """Parse a document alert by alert, so that a bad one costs no other."""
+    as_text = StructField("alerts", ArrayType(StringType()))
+    loose = StructType([as_text if key.name == "alerts" else key for key in DOCUMENT])
+    document = F.from_json(text, loose, {"timeZone": "UTC"})
+    alert = DOCUMENT["alerts"].dataType.elementType
 
-    The feed itself does not say how a document was delivered. Where ``snapshotId``,
-    ``regionCode``, ``capturedAt`` or ``landedAt`` is absent, it comes from the file: a hash of
-    its path, its name ``REGION_YYYY-MM-DD_HH-MM-SS.json`` in UTC, and its modification time.
+    def parsed(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, alert))
+
+    return document.withField("alerts", F.transform(document["alerts"], parsed))
+
+
+def judge_documents(documents: DataFrame) -> DataFrame:
+    """A scan of feed documents as snapshot columns, with ``file_path, reason, text`` of rejects.
+
+    The feed itself does not say how a document was delivered. Where ``regionCode`` or
+    ``capturedAt`` is absent, it comes from the name ``REGION_YYYY-MM-DD_HH-MM-SS.json``, in UTC.
+    ``landedAt`` defaults to the file's modification time, and ``snapshotId`` to a hash of its path,
+    size and that time, so that a new delivery under an old name is a new snapshot.
     """
+    corrupt = F.col("_corrupt_record")
+    has_lost_alerts = corrupt.isNotNull() & F.col("alerts").isNull()
+    reread = F.when(has_lost_alerts, _reread(corrupt))
+    documents = documents.select("*", "_metadata", reread.alias("_reread"))
+
     name = uri_decode(F.col("_metadata.file_name"))
     modified = F.col("_metadata.file_modification_time")
     named_time = F.regexp_replace(name, _FILE_NAME, "$2 $3:$4:$5Z").try_cast("timestamp")
     from_file = {
-        "snapshot_id": F.xxhash64("_metadata.file_path"),
-        "region_code": F.regexp_extract(name, _FILE_NAME, 1),
-        "captured_at": F.coalesce(named_time, modified),
+        "snapshot_id": F.xxhash64("_metadata.file_path", "_metadata.file_size", modified),
+        "region_code": F.nullif(F.regexp_extract(name, _FILE_NAME, 1), F.lit("")),
+        "captured_at": F.when(name.rlike(_FILE_NAME), named_time),
         "landed_at": modified,
     }
-    columns = []
+    values = {}
     for column in SNAPSHOT:
-        value = F.col(json_key(column.name)).cast(column.dataType)
-        if column.name in from_file:
-            value = F.coalesce(value, from_file[column.name])
-        columns.append(value.alias(column.name))
-    return documents.where(~F.expr(_IS_UNREADABLE)).select(*columns)
+        key = json_key(column.name)
+        value = F.coalesce(f"_reread.{key}", key).cast(column.dataType)
+        values[column.name] = F.coalesce(value, from_file.get(column.name, F.lit(None)))
+    reason = F.when(has_lost_alerts & F.isnull("_reread.alerts"), "unreadable").when(
+        values["region_code"].isNull() | values["captured_at"].isNull(), "unknown_poll"
+    )
+    return documents.select(
+        *[value.alias(name) for name, value in values.items()],
+        uri_decode(F.col("_metadata.file_path")).alias("file_path"),
+        reason.alias("reason"),
+        corrupt.alias("text"),
+    )
+
+
+def split_documents(judged: DataFrame) -> Checked:
+    """Judged documents as snapshots and as rejects. The rows of a snapshot table all pass."""
+    if "reason" not in judged.columns:
+        nothing = F.lit(None).cast("string")
+        judged = judged.withColumns(dict.fromkeys(("file_path", "reason", "text"), nothing))
+    content = F.coalesce("text", F.to_json(F.struct(*WINDOW_COLUMNS, "alerts"))).alias("text")
+    return Checked(
+        judged.where("reason IS NULL").select(*SNAPSHOT.names),
+        judged.where("reason IS NOT NULL").select("file_path", "reason", content),
+    )
+
+
+def _read_documents(spark: SparkSession, folders: list[str], one_per_line: bool) -> Checked:
+    reader = spark.read.schema(DOCUMENT).options(**document_options(one_per_line))
+    return split_documents(judge_documents(reader.json(folders)))
 
 
 def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False) -> DataFrame:
@@ -54,18 +99,20 @@ def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False)
     folders = [path for path in paths if not is_parquet(path)]
     if not folders:
         return spark.read.schema(SNAPSHOT).parquet(*tables)
-    reader = spark.read.schema(DOCUMENT).options(**document_options(one_per_line))
-    snapshots = from_documents(reader.json(folders))
+    snapshots = _read_documents(spark, folders, one_per_line).valid
     return snapshots.unionByName(read_snapshots(spark, *tables)) if tables else snapshots
 
 
-def unreadable_documents(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
-    """The ``file_path`` and ``text`` of the documents that :func:`read_snapshots` passes over."""
-    documents = spark.read.schema(DOCUMENT).options(**document_options(one_per_line)).json(folder)
-    return documents.where(_IS_UNREADABLE).select(
-        uri_decode(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_corrupt_record").alias("text"),
-    )
+def rejected_documents(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
+    """``file_path, reason, text`` of all that :func:`read_snapshots` passes over in a folder.
+
+    That includes files with a ``hidden_name``, which is how uploads mark what is not complete.
+    """
+    rejected = _read_documents(spark, [folder], one_per_line).rejected
+    if (hidden := files.hidden_files(spark, folder)) is None:
+        return rejected
+    path = uri_decode(F.col("uri"))
+    return rejected.union(hidden.select(path, F.lit("hidden_name"), F.lit(None)))
 
 
 def scan_all_alert_keys(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:

@@ -1,10 +1,13 @@
 """Stored tables: Parquet at a path, a table of the Spark catalog, or a table of a database."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from milepost.journal import Journal
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -30,14 +33,29 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def update_journal(spark: SparkSession, table: Table) -> Journal:
+    """The journal of a table's updates: beside a path, and otherwise in Spark's warehouse."""
+    if isinstance(table, str) and "/" in table:
+        parent, _, name = table.rstrip("/").rpartition("/")
+        return Journal(spark, f"{parent}/_journal/{name}")
+    name = table.lower() if isinstance(table, str) else f"{table.url} {table.name}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return Journal(spark, f"{warehouse}/_journal/{hashlib.sha256(name.encode()).hexdigest()}")
+
+
 def scan_table(
     spark: SparkSession,
     table: Table,
     columns: Sequence[str] = (),
     where: Column | str | None = None,
 ) -> DataFrame:
-    """Read chosen columns and rows of a table. Both choices are pushed down to its storage."""
-    if isinstance(table, DatabaseTable):
+    """Read chosen columns and rows of a table. Both choices are pushed down to its storage.
+
+    If an update was stopped while it overwrote the table, its complete copy is read instead.
+    """
+    if copies := update_journal(spark, table).pending():
+        rows = spark.read.parquet(*copies).select("stored.*")
+    elif isinstance(table, DatabaseTable):
         rows = spark.read.format("jdbc").options(**table.jdbc_options()).load()
     elif "/" in table:
         rows = spark.read.parquet(table)

@@ -2,6 +2,7 @@
 doubling rows, and a bad line never stops it.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,43 @@ from milepost.operators.captures import is_jam
 from milepost.operators.decoding import good_lines, parse_lines, split_parsed, without_decoded_text
 from milepost.operators.regions import with_regions
 from milepost.operators.skew import spread
-from milepost.sources.lines import LINE_KEY, is_numbered, number_lines
+from milepost.sinks.tables import replace_table
+from milepost.sources.lines import LINE_KEY, file_sizes, is_numbered, list_files, number_lines
 from milepost.sources.tables import Table, scan_table
 from milepost.streaming.runtime import for_each_batch, line_stream, read_batches, start, write_batch
 from milepost.streaming.totals import RunningTotals
 from milepost.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _FILE_COUNTS = ("line_count", "jams_skipped", "decoded", "rejected")
 _REGION_DAY = ("region_code", "report_date")
 
 
-def _decode_batch(lines: DataFrame, batch_id: int, output: str) -> None:
-    lines = spread(lines, *LINE_KEY) if is_numbered(lines) else number_lines(lines)
+def _read_arrived_files(arrived: DataFrame, batch_id: int, landing: str, output: str) -> DataFrame:
+    """The numbered lines of a batch of raw files, and a row for each empty file among them.
+
+    A file stream shows no trace of a file that gave it no line. So the files without lines so far
+    are taken from a listing: the empty ones, and in ``output/waiting`` those with a hidden name,
+    those that cannot be read, and those that the stream has yet to reach.
+    """
+    spark = arrived.sparkSession
+    lines = number_lines(arrived)
+    unseen = file_sizes(spark, landing).join(list_files(lines), "file_path", "left_anti")
+    if batch_id:
+        earlier = spark.read.parquet(f"{output}/file_counts").where(F.col("batch") < batch_id)
+        unseen = unseen.join(earlier, "file_path", "left_anti")
+    unseen, is_empty = materialize(unseen), F.col("size").eqNullSafe(0)
+    if waiting := replace_table(unseen.where(~is_empty), f"{output}/waiting").count():
+        log.warning("%d capture files have given no lines yet; see %s/waiting", waiting, output)
+    return lines.union(unseen.where(is_empty).selectExpr("file_path", "0", "NULL"))
+
+
+def _decode_batch(lines: DataFrame, batch_id: int, landing: str, output: str) -> None:
+    if is_numbered(lines):
+        lines = spread(lines, *LINE_KEY)
+    else:
+        lines = _read_arrived_files(lines, batch_id, landing, output)
     flagged = lines.withColumn("jam", is_jam(F.col("line")))
     parsed = materialize(without_decoded_text(parse_lines(flagged)))
     alerts, rejected = split_parsed(parsed.where("NOT jam"))
@@ -44,8 +70,9 @@ def decode_arriving_captures(
     spark: SparkSession, landing: str, output: str, checkpoint: str, every: str = ""
 ) -> StreamingQuery:
     """Decode lines into ``output/alerts`` or ``output/quarantine``, and count them per file."""
-    writer = for_each_batch(line_stream(spark, landing), partial(_decode_batch, output=output))
-    return start(spark, writer, checkpoint, every)
+    lines = line_stream(spark, landing, skip_unreadable=True)
+    decode = partial(_decode_batch, landing=landing, output=output)
+    return start(for_each_batch(lines, decode), checkpoint, every)
 
 
 def read_file_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.codes import ACCIDENT, JAM, type_code
 from milepost.functions.times import HOUR_MILLIS, MINUTE_MILLIS, is_usable_time, time_slot
+from milepost.limits import STREAM_JOIN_SHARES
 from milepost.operators.exploration import on_named_streets
 from milepost.operators.snapshots import observed
 from milepost.sinks.archive import SnapshotArchive
-from milepost.streaming.runtime import for_each_batch, snapshot_stream, start
+from milepost.sinks.quarantine import set_aside
+from milepost.sources.snapshots import split_documents
+from milepost.sources.tables import is_parquet
+from milepost.streaming.runtime import document_stream, for_each_batch, snapshot_stream, start
 from milepost.streaming.thinning import distinct_rows
 from milepost.streaming.totals import RunningTotals
+from milepost.workspace import materialize
 
 _PRESENCE_KEY = ("uuid", "slot")
 _HOUR_KEY = ("region_code", "hour_start", "alert_type")
@@ -21,13 +26,10 @@ _HOUR_KEY = ("region_code", "hour_start", "alert_type")
 # Presence is stored per quarter of an hour, which is also the longest pause within an episode.
 _EPISODE_GAP_MILLIS = 15 * MINUTE_MILLIS
 
-# The jams of one street and time slot are divided among this many tasks.
-_PAIR_SHARES = 4
-
 
 def _append(rows: DataFrame, table: str, checkpoint: str, every: str) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").option("path", table)
-    return start(rows.sparkSession, writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def archive_landed_snapshots(
@@ -38,12 +40,19 @@ def archive_landed_snapshots(
     every: str = "",
     one_per_line: bool = False,
 ) -> StreamingQuery:
-    """Append each landed snapshot once to the region and date archive, however late it is."""
-    writer = for_each_batch(
-        snapshot_stream(spark, landing, one_per_line),
-        lambda batch, _: SnapshotArchive(batch.sparkSession, archive).append(batch),
-    )
-    return start(spark, writer, checkpoint, every)
+    """Append each landed snapshot once to the region and date archive, however late it is.
+
+    Rejected documents go to the archive's quarantine in the same batch.
+    """
+
+    def write(documents: DataFrame, batch_id: int) -> None:
+        if not is_parquet(landing):
+            documents = materialize(documents)
+            set_aside(split_documents(documents).rejected, archive)
+        SnapshotArchive(documents.sparkSession, archive).append(split_documents(documents).valid)
+
+    documents = document_stream(spark, landing, one_per_line)
+    return start(for_each_batch(documents, write), checkpoint, every)
 
 
 def append_alert_versions(
@@ -126,7 +135,7 @@ def pair_accidents_with_jams(
     minutes: int = 30,
 ) -> StreamingQuery:
     """Append each accident and jam on one street, the jam published up to ``minutes`` later."""
-    window = minutes * MINUTE_MILLIS
+    window, shares = minutes * MINUTE_MILLIS, STREAM_JOIN_SHARES.of(spark)
     fields = ("uuid", "type", "city", "street", "pub_millis")
     sightings = on_named_streets(observed(snapshot_stream(spark, landing), *fields))
     sightings = sightings.where(is_usable_time(F.col("pub_millis")))
@@ -141,12 +150,12 @@ def pair_accidents_with_jams(
     accidents = (
         reports(ACCIDENT, "accident")
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("share", F.explode(F.lit(list(range(_PAIR_SHARES)))))
+        .withColumn("share", F.explode(F.lit(list(range(shares)))))
     )
     jams = reports(JAM, "jam").withColumns(
         {
             "slot": time_slot(F.col("jam_pub_millis"), window),
-            "share": F.pmod(F.hash("jam_uuid", "jam_pub_millis"), F.lit(_PAIR_SHARES)),
+            "share": F.pmod(F.hash("jam_uuid", "jam_pub_millis"), F.lit(shares)),
         }
     )
     pairs = (

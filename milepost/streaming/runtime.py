@@ -7,14 +7,15 @@ in RocksDB, on the executors' disks and in the checkpoint, so it may outgrow the
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from milepost import files
 from milepost.limits import BYTES_PER_BATCH
 from milepost.schemas.snapshots import SNAPSHOT
-from milepost.settings import is_local, unless_set
+from milepost.settings import is_local, with_defaults
 from milepost.sources.lines import LINE_SCHEMA, located_lines
-from milepost.sources.snapshots import DOCUMENT, document_options, from_documents
+from milepost.sources.snapshots import DOCUMENT, document_options, judge_documents, split_documents
 from milepost.sources.tables import is_parquet
 from milepost.workspace import scratch_scope
 
@@ -39,33 +40,43 @@ def _as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def snapshot_stream(spark: SparkSession, landing: str, one_per_line: bool = False) -> DataFrame:
-    """Snapshots as their JSON documents, or the files of a ``.parquet`` table, arrive."""
+def _with_state_defaults(stream: DataFrame) -> DataFrame:
+    spark, settings = stream.sparkSession, dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition has state stores of its own, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return with_defaults(stream, settings)
+
+
+def document_stream(spark: SparkSession, landing: str, one_per_line: bool = False) -> DataFrame:
+    """Judged JSON documents, or the rows of a ``.parquet`` table, as their files arrive."""
     if is_parquet(landing):
-        return _reader(spark).schema(SNAPSHOT).parquet(_as_glob(landing))
+        return _with_state_defaults(_reader(spark).schema(SNAPSHOT).parquet(_as_glob(landing)))
     reader = _reader(spark).schema(DOCUMENT).options(**document_options(one_per_line))
-    return from_documents(reader.json(landing))
+    return _with_state_defaults(judge_documents(reader.json(landing)))
 
 
-def line_stream(spark: SparkSession, landing: str) -> DataFrame:
+def snapshot_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The sound snapshots. Each batch's progress counts the others as ``documents.rejected``."""
+    documents = document_stream(spark, landing)
+    if not is_parquet(landing):
+        documents = documents.observe("documents", F.count("reason").alias("rejected"))
+    return split_documents(documents).valid
+
+
+def line_stream(spark: SparkSession, landing: str, skip_unreadable: bool = False) -> DataFrame:
     """Lines as their text files, or the files of a line table, arrive."""
     if is_parquet(landing):
-        return _reader(spark).schema(LINE_SCHEMA).parquet(_as_glob(landing))
-    text = _reader(spark).text(landing, lineSep="\n", recursiveFileLookup=True)
-    return located_lines(text, files.base_folder(spark, landing))
+        return _with_state_defaults(_reader(spark).schema(LINE_SCHEMA).parquet(_as_glob(landing)))
+    reader = _reader(spark).option("ignoreCorruptFiles", skip_unreadable)
+    text = reader.text(landing, lineSep="\n", recursiveFileLookup=True)
+    return _with_state_defaults(located_lines(text, files.base_folder(spark, landing)))
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str = ""
-) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, every: str = "") -> StreamingQuery:
     """Run a batch ``every`` so often, such as "5 minutes". By default, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        # Each partition has state stores of its own, and one machine has no use for 200.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with unless_set(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -27,7 +27,7 @@ class RunningTotals:
 
     def follow(self, totals: DataFrame, checkpoint: str, every: str = "") -> StreamingQuery:
         writer = totals.writeStream.outputMode("update").foreachBatch(self._write)
-        return start(self.spark, writer, checkpoint, every)
+        return start(writer, checkpoint, every)
 
     def read(self) -> DataFrame:
         batches = self._batches_since_baseline()

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -37,6 +39,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def set_limit(spark):
     """Lower a size limit for one test, so that small data takes the path meant for large data."""

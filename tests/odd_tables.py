@@ -17,6 +17,7 @@ from tests.builders import (
     listed,
     snapshot,
     snapshot_table,
+    track_table,
     waybill_line,
 )
 
@@ -25,6 +26,17 @@ _MINUTE = 60_000
 # 1 January 2015, 01:01 in New York, which is when an ordinary test crash happens.
 _CRASH_MILLIS = 1420092060000
 
+JAM_RECORDS = [
+    '{"jams":[{"level":3,"line":[{"x":0,"y":0},{"x":1.0,"y":0},{"x":1,"y":1e0}]}],'
+    '"endTimeMillis":5}',
+    '{"endTimeMillis":-1,"jams":[7,{"level":"3","line":[{"x":2.5,"y":-3}]},null,{"level":3.0}]}',
+    '{"jams":[{"level":4294967296,"line":[{"x":0,"y":0},{"x":"1","y":0}]},{"line":[null]}]}',
+    '{"j\\u0061ms":[{"line":[{"x":0,"y":91}]},{"line":{"x":0,"y":0}}],"endTimeMillis":"5"}',
+    '{"jams":{"level":1}}',
+    '{"jams":[{"level":1}]} junk',
+    '{"nested":{"jams":[{"level":1}]}}',
+]
+
 
 def _alert_lines() -> pa.Table:
     times = [0, -1, 1496923200, 9999999999999, 10**13, 2**63 - 1, 10**30, "1496923200500", 1.5e12]
@@ -53,8 +65,10 @@ def _alert_lines() -> pa.Table:
         "broken.json": [
             *["", " ", "[]", "null", "7", "<html>503</html>", '{"jams":[]}', f"[{late}]"],
             *[late[:40], late[20:], late + " x", late + late, f"{late},{late}", late + "]"],
+            late + ',{"closesLine":true}] junk',
             *[late.replace('"', "'"), f"\v {late}\t\f", late[:-1] + f',"updateMillis":{NOON}}}'],
         ],
+        "jams.json": JAM_RECORDS,
         "repeats.json": [late, late, late, "", "", '{"jams":[]}', '{"jams":[]}'],
         "august/hazard.json": [alert_line(type="HAZARD", subtype="", pubMillis=1502000000000)],
         "near_crashes.json": [
@@ -173,6 +187,19 @@ def _waybill_legs() -> pa.Table:
     )
 
 
+def _rail_links() -> pa.Table:
+    return track_table(
+        ("000001", "mid", 50.25, "CSXT", None),
+        ("000002", "mid", 50.0, "CN", [None, "CSXT", "CSXT"]),
+        ("000002", "mid", 50.0, "csxt", []),
+        ("PTL", "stub", 1.0, None, ["CN"]),
+        ("PTL", "PTL", 1.0, "CN", None),
+        ("PTL", "000001", 0.0, "CN", None),
+        ("PTL", "000002", None, "CN", None),
+        (None, "000002", 1.0, "A", None),
+    )
+
+
 def _airport_sites() -> pa.Table:
     sites = [
         *[("list1", "A", 10.0, 10.0), ("list2", "a", 10.0, 10.0), ("list2", "A ", 10.0, 10.0)],
@@ -206,6 +233,7 @@ def write_tables(folder: Path, empty: bool = False) -> str:
             "roster_position railroad freq",
             *[(1, "KCS", 5), (2, "CSXT", None), (3, "CN", 1), (4, "CSXT", 1), (5, "IDLE", 1)],
         ),
+        "rail_links": _rail_links(),
         "airport_sites": _airport_sites(),
     }
     for name, table in tables.items():

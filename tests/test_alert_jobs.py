@@ -9,10 +9,11 @@ import pytest
 from milepost import files
 from milepost.jobs import alert_reports, alert_study
 from milepost.jobs.alert_store import AlertStore, CurrentAlerts, load_alert_store
-from milepost.operators.captures import duplicate_lines
 from milepost.operators.decoding import decode_alerts
 from milepost.schemas.alerts import ALERT_COLUMNS
+from milepost.sinks import incremental
 from milepost.sinks.reports import write_duplicate_report, write_study
+from milepost.workspace import new_path, scratch_scope
 from tests.builders import (
     NOON,
     alert_line,
@@ -53,7 +54,9 @@ def test_study_exports_all_alerts_of_files_with_an_accident(spark, tmp_path):
     (tmp_path / "in" / "broken.json.gz").write_bytes(b"made up: not gzip at all")
     subset, output = str(tmp_path / "subset"), tmp_path / "out"
 
-    alert_study.run_alert_study(spark, folder, subset, str(output), *DAY)
+    with scratch_scope(spark):
+        alert_study.run_alert_study(spark, folder, subset, str(output), *DAY)
+        assert files.child_names(spark, new_path(spark, "probe").rpartition("/")[0]) == []
     assert set(column(spark.read.parquet(subset), "file_path")) == {"a.json", "b.json"}
 
     patterns = r"(?P<type>ACCIDENT).*(?P<pubMillis>\d{13})}$", r"(?P<pubMillis>\d{13})}$"
@@ -69,6 +72,11 @@ def test_study_exports_all_alerts_of_files_with_an_accident(spark, tmp_path):
     assert rows(spark.read.parquet(f"{output}/quarantine"), "line_no", "reason") == [
         (4, "not_json_object")
     ]
+    assert rows(study.trace()) == [
+        ("a.json", 1, NOON, 1, "ACCIDENT", NOON, True, "u1", 1, NOON),
+        ("a.json", 2, NOON, 1, "ACCIDENT", NOON, True, "h", 4, NOON),
+        ("a.json", 4, NOON, 1, "ACCIDENT", NOON, False, None, None, None),
+    ]
     assert study.counters == {
         "files_examined": 4,
         "files_matched": 1,
@@ -78,6 +86,9 @@ def test_study_exports_all_alerts_of_files_with_an_accident(spark, tmp_path):
         "rejected": 1,
         "decoded": 2,
         "study_size": 2,
+        "files_read": 2,
+        "files_empty": 1,
+        "files_unreadable": 1,
     }
 
 
@@ -113,12 +124,12 @@ def test_duplicate_report_names_a_file_once_per_extra_copy(spark, tmp_path):
     assert records(report) == [{"line": line, "file_name": '["a","a","c"]'}]
 
 
-def test_overlong_duplicate_list_continues_in_further_records(spark, tmp_path):
-    duplicates = duplicate_lines(lines_df(spark, {"a": ["x"] * 26, "b": ["x"] * 4}))
-    write_duplicate_report(duplicates, str(tmp_path), names_per_record=10)
-    lists = [json.loads(record["file_name"]) for record in records(tmp_path)]
-    assert len(lists) == 3
-    assert sorted(sum(lists, [])) == ["a"] * 25 + ["b"] * 3
+def test_duplicate_list_of_any_length_is_one_record(spark, tmp_path):
+    counts = [("x", "b", 3), ("x", "a", 100_001)]
+    duplicates = spark.createDataFrame(counts, "line string, file_path string, extra_copies long")
+    write_duplicate_report(duplicates, str(tmp_path))
+    _, record = "".join(part_texts(tmp_path)).splitlines()
+    assert json.loads(record[3:-1].replace('""', '"')) == ["a"] * 100_001 + ["b"] * 3
 
 
 def test_counts_and_collapsed_extract_are_written(spark, tmp_path):
@@ -149,6 +160,32 @@ def test_table_load_quarantines_and_can_be_rerun(spark, tmp_path):
     ]
 
 
+def test_extract_record_with_too_many_or_too_few_fields_is_rejected(spark, tmp_path):
+    record = f"u||3|0|7|1|2|3|90||{NOON}|2017-06-08 12:00:00.500+00:00|40.2|-85.5"
+    miscounted = [record.rpartition("|")[0], record + "||"]
+    content = ["|".join(ALERT_COLUMNS), record, *miscounted]
+    extract = write_files(tmp_path / "in", {"x.psv": content})
+    tables = str(tmp_path / "table"), str(tmp_path / "rejects")
+    valid, rejected = alert_reports.load_alert_table(spark, extract, *tables)
+    assert (valid.count(), tuple(valid.columns)) == (1, ALERT_COLUMNS)
+    found = [(r.reason, r.record.strip(), r.file_path[-5:]) for r in rejected.collect()]
+    assert sorted(found) == [("field_count", text, "x.psv") for text in miscounted]
+
+
+def test_store_tells_files_apart_through_whichever_folder_they_come(spark, tmp_path):
+    root, store = str(tmp_path / "store"), AlertStore(spark, str(tmp_path / "store"))
+    days = {"d1/alerts.json": [alert_line()], "d2/alerts.json": [HAZARD]}
+    folder = write_files(tmp_path / "in", days)
+    loads = [load_alert_store(spark, f"{folder}/{part}", root) for part in ("d1", "d2", "")]
+    assert loads == [True, True, False]
+
+    day = tmp_path / "store/alerts/report_date=2017-06-08"
+    assert len(list(day.glob("*.parquet"))) == 2
+    assert store.compact() == 1
+    assert len(list(day.glob("*.parquet"))) == 1
+    assert column(store.alerts(), "uuid") == ["h", "u1"]
+
+
 def test_store_loads_each_file_once_despite_a_stop(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "store")
     store = AlertStore(spark, root)
@@ -162,8 +199,9 @@ def test_store_loads_each_file_once_despite_a_stop(spark, tmp_path, monkeypatch)
     assert load_alert_store(spark, folder, root)
     assert not load_alert_store(spark, folder, root)
     assert rows(store.daily_summary()) == [(date(1970, 1, 1), 1, 1, 1), (date(2017, 6, 8), 3, 2, 2)]
-    assert column(store.loaded_files(), "file_path") == ["a", "empty", "late"]
-    assert rows(store.quarantine()) == [("a", 3, "not_json_object", "junk")]
+    paths = [f"file:{folder}/{name}" for name in ("a", "empty", "late")]
+    assert column(store.loaded_files(), "file_path") == paths
+    assert rows(store.quarantine()) == [(paths[0], 3, "not_json_object", "junk")]
 
 
 def test_current_alerts_ignore_batch_order_repeats_and_stops(spark, tmp_path, monkeypatch):
@@ -179,3 +217,22 @@ def test_current_alerts_ignore_batch_order_repeats_and_stops(spark, tmp_path, mo
     assert current.merge(snapshots_df(spark, newer, late))
     assert not current.merge(snapshots_df(spark, late))
     assert rows(current.read(), *seen) == [("u1", 1, None, 3), ("u2", 2, 7, 1)]
+
+
+def test_small_merge_leaves_stored_files_alone_until_they_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "RUNS_PER_FOLD", 3)
+    current = CurrentAlerts(spark, str(tmp_path))
+
+    def merge(number: int, *uuids: str) -> set:
+        current.merge(snapshots_df(spark, snapshot(number, map(listed, uuids), minute=number)))
+        return set(tmp_path.glob("rows/*/*.parquet"))
+
+    first = merge(1, "a", "b", "c")
+    [change] = merge(2, "a") ^ first
+    assert spark.read.parquet(str(change)).count() == 1
+    stop_before_commit(monkeypatch, lambda: merge(3, "b"))
+    assert column(current.read(), "observations") == [1, 1, 2]
+    merge(3, "b")
+    merge(4, "b")
+    seen = ("uuid", "snapshot_id", "observations")
+    assert rows(current.read(), *seen) == [("a", 2, 2), ("b", 4, 3), ("c", 1, 1)]

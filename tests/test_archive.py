@@ -4,6 +4,7 @@ import pytest
 
 from milepost.jobs.feed import archive_snapshots, compact_archive, export_archive
 from milepost.schemas.snapshots import SNAPSHOT
+from milepost.sinks import partitioned
 from milepost.sinks.archive import SnapshotArchive
 from tests.builders import add_part, column, listed, rows, snapshot, snapshot_table, snapshots_df
 
@@ -71,16 +72,24 @@ def test_compaction_merges_only_days_with_new_files(spark, tmp_path, scattered):
 def test_compaction_that_stops_halfway_loses_nothing(spark, tmp_path, scattered, monkeypatch):
     archive, content = scattered
 
-    def stop_after_clearing_the_day(self, copy):
+    def stop_after_clearing_the_day(*_):
         for file in tmp_path.glob("region_code=MA/*/*.parquet"):
             file.unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SnapshotArchive, "_publish", stop_after_clearing_the_day)
+        patch.setattr(partitioned, "write_partitioned", stop_after_clearing_the_day)
         archive.compact()
     assert rows(archive.scan(), *SNAPSHOT.names) == content
 
     archive.compact()
     assert rows(archive.scan(), *SNAPSHOT.names) == content
     assert [len(files) for files in data_files(tmp_path).values()] == [1, 1]
+
+
+def test_snapshots_are_shuffled_only_by_the_write(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(partitioned, "write_partitioned", lambda rows, *_: rows.explain())
+    repeated = snapshot_table([snapshot(1), snapshot(2, delay=5)])
+    archive_snapshots(spark, add_part(tmp_path / "in.parquet", repeated), str(tmp_path / "archive"))
+    plan = capsys.readouterr().out
+    assert "alerts" in plan and plan.count("Exchange") == plan.count("BroadcastExchange")

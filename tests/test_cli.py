@@ -2,6 +2,7 @@ import pytest
 
 from milepost import cli
 from milepost.plans.catalog import QUERIES
+from milepost.sources.tables import DatabaseTable
 from tests.builders import alert_line, records, rows, write_files
 
 
@@ -32,3 +33,11 @@ def test_named_query_is_stored(spark, odd_dir, tmp_path):
     arguments = ["--name", "score_means", "--data-dir", odd_dir, "--table", str(tmp_path)]
     cli.main(["query", *arguments])
     assert len(rows(spark.read.parquet(str(tmp_path)))) == 1
+
+
+def test_database_table_is_named_by_url_and_takes_its_options_from_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.milepost.jdbc.numPartitions", "4")
+    table = cli.as_table(session, "jdbc:example://host/rail#legs")
+    assert table == DatabaseTable("jdbc:example://host/rail", "legs", {"numPartitions": "4"})
+    assert cli.as_table(session, "/data/legs") == "/data/legs"

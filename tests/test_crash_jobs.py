@@ -50,3 +50,20 @@ def test_releases_merge_in_any_order_and_only_once(spark, tmp_path):
     assert rows(current.read(), *shown) == [(1, 3, 2, 1, 2), (2, 1, 1, 1, 2)]
     assert set(CRASH_COLUMNS) < set(current.read().columns)
     assert rows(current.quarantine(), "line_no", "field_name") == [(3, "fatals")]
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_releases_merge_from_their_own_folders(spark, tmp_path, order):
+    releases = {f"release{n}/accident.csv": [CRASH_HEADER, crash_line(fatals=n)] for n in order}
+    folder, table = write_files(tmp_path / "in", releases), str(tmp_path / "current")
+    for number in order:
+        assert crashes.merge_crash_releases(spark, f"{folder}/release{number}", table)
+    assert not crashes.merge_crash_releases(spark, folder, table)
+    assert rows(crashes.CurrentCrashes(spark, table).read(), "fatals", "versions") == [(2, 2)]
+
+
+def test_file_of_no_known_release_is_refused(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"accident.csv": [CRASH_HEADER, crash_line()]})
+    with pytest.raises(ValueError, match="release_no"):
+        crashes.merge_crash_releases(spark, folder, str(tmp_path / "current"))
+    assert crashes.merge_crash_releases(spark, folder, str(tmp_path / "current"), release_no=4)

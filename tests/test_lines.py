@@ -6,7 +6,15 @@ from pyspark.errors import AnalysisException
 from milepost.jobs.alert_reports import pack_lines
 from milepost.limits import BROADCAST_BYTES, FILES_PER_FILTER, ROWS_PER_TASK
 from milepost.operators.captures import corpus_counts
-from milepost.sources.lines import list_files, number_lines, only_files, read_lines, scan_lines
+from milepost.sources.lines import (
+    account_for_files,
+    list_files,
+    number_lines,
+    only_files,
+    only_readable,
+    read_lines,
+    scan_lines,
+)
 from tests.builders import column, line_rows, rows, write_files
 
 FILES = {
@@ -43,15 +51,42 @@ def test_missing_path_is_an_error(spark, tmp_path):
         read_lines(spark, str(tmp_path / "nothing"), skip_unreadable=True)
 
 
-def test_unreadable_file_is_passed_over_only_on_request(spark, tmp_path):
-    (tmp_path / "good.json.gz").write_bytes(gzip.compress(b"kept\n"))
-    (tmp_path / "bad.json.gz").write_bytes(b"made up: not gzip at all")
-    lines = read_lines(spark, str(tmp_path), skip_unreadable=True)
-    assert rows(lines) == [("bad.json.gz", 0, None), ("good.json.gz", 1, "kept")]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+def test_every_file_is_read_or_reported(spark, tmp_path, caplog):
+    sound = {"_a.json": ["x", ""], "d/.b é": ["y"], "_d/deep/c": ["z"], "_none": [], "none": []}
+    folder = write_files(tmp_path, sound, "\r\n")
+    # The damaged archives are made up: two are no gzip at all, and one breaks off halfway.
+    long_archive = gzip.compress("\n".join(map(str, range(200_000))).encode())
+    damaged = {"bad.gz": b"no gzip", "_bad.gz": b"no gzip", "cut.gz": long_archive[:200_000]}
+    for name, content in {**damaged, "good.gz": gzip.compress(b"kept\n")}.items():
+        (tmp_path / name).write_bytes(content)
+    sound["good.gz"] = ["kept"]
+
+    scanned = scan_lines(spark, folder, skip_unreadable=True)
+    accounts = account_for_files(scanned).selectExpr("*", "error IS NOT NULL").drop("error")
+    assert rows(accounts) == sorted(
+        [(name, "read" if lines else "empty", len(lines), False) for name, lines in sound.items()]
+        + [(name, "unreadable", None, True) for name in damaged]
+    )
+    assert all(f"file {name}: " in caplog.text for name in damaged)
+    assert rows(number_lines(scanned)) == sorted(line_rows(sound))
+    assert set(column(only_readable(scanned), "file_path")) == set(sound)
+
+
+@pytest.mark.parametrize("name", ["bad.json.gz", "_bad.json.gz"])
+def test_unreadable_file_is_passed_over_only_on_request(spark, tmp_path, name):
+    (tmp_path / name).write_bytes(b"made up: not gzip at all")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Cannot read"):
         read_lines(spark, str(tmp_path))
 
 
+def test_numbers_hold_when_the_scan_would_now_be_split_otherwise(spark, tmp_path):
+    files = {"big.txt": [str(number) for number in range(3000)]}
+    session = spark.newSession()
+    lines = read_lines(session, write_files(tmp_path, files))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    assert rows(lines.where("line = '2999'")) == [("big.txt", 3000, "2999")]
+
+
 def test_listing_and_picking_files_opens_no_others(spark, tmp_path):
     (tmp_path / "bad.json.gz").write_bytes(b"made up: reading this would fail")
     scanned = scan_lines(spark, write_files(tmp_path, FILES))

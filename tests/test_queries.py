@@ -9,9 +9,9 @@ from tests.duck import assert_same_rows, statement
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, odd_dir):
+def comparisons(request, spark, data_root, odd_dir, empty_dir):
     """The selected comparisons, running side by side: one small query leaves most cores idle."""
-    folders = {"sample": f"{data_root}/sf0.01", "edge_cases": odd_dir}
+    folders = {"sample": f"{data_root}/sf0.01", "edge_cases": odd_dir, "empty": empty_dir}
 
     def compare(tables: str, name: str) -> int:
         data_dir = folders[tables]
@@ -24,8 +24,8 @@ def comparisons(request, spark, data_root, odd_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "edge_cases"])
+@pytest.mark.parametrize("tables", ["sample", "edge_cases", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_query_equals_its_statement(comparisons, tables, name):
     matching_rows = comparisons[tables, name].result()
-    assert matching_rows > 0
+    assert matching_rows > 0 or tables == "empty"

@@ -4,12 +4,21 @@ import pytest
 
 from milepost.jobs import rail_flow, waybills
 from milepost.operators.legs import flag_legs
-from milepost.plans.legs import rail_tonnage_flow
+from milepost.plans.legs import rail_network_check, rail_tonnage_flow
 from milepost.schemas.waybills import KEY_COLUMNS, WAYBILL_FIELDS
 from milepost.sinks.tables import replace_table
 from milepost.sinks.text import write_lines
 from tests.brute_force import distances_from
-from tests.builders import LEG_SCHEMA, column, part_texts, rows, waybill_line, write_files
+from tests.builders import (
+    LEG_SCHEMA,
+    add_part,
+    column,
+    part_texts,
+    rows,
+    track_table,
+    waybill_line,
+    write_files,
+)
 
 
 def stored(spark, folder, content, schema) -> str:
@@ -33,15 +42,19 @@ def test_conversion_keeps_values_as_text(spark, tmp_path):
 def test_every_part_of_a_text_export_starts_with_the_header(spark, tmp_path):
     write_lines(spark.range(4, numPartitions=2).selectExpr("string(id)"), "id", str(tmp_path), "h")
     assert part_texts(tmp_path) == ["h\n0\n1\n", "h\n2\n3\n"]
+    assert write_lines(spark.range(0).selectExpr("string(id)"), "id", str(tmp_path), "h") == 0
+    assert part_texts(tmp_path) == ["h\n"]
 
 
-def test_key_field_load_is_narrow_and_cleans_carriers(spark, tmp_path):
+def test_key_field_load_is_narrow_and_cleans_carriers(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "milepost")
     line = waybill_line(term_rr_alpha="KCSM", billed_weight="not known")
     folder = write_files(tmp_path / "in", {"q1.txt": [line]})
     paths = str(tmp_path / "table"), str(tmp_path / "rejects")
     loaded = waybills.load_waybills(spark, folder, *paths, key_fields_only=True).valid
     assert tuple(loaded.columns[2:]) == KEY_COLUMNS
     assert rows(loaded, "term_rr_alpha", "intrchng_rr_1_alpha") == [("KCS", None)]
+    assert "Changed KCSM to KCS in term_rr_alpha of 1 waybills" in caplog.text
 
 
 def test_junction_correction_changes_nothing_else(spark, tmp_path):
@@ -93,39 +106,41 @@ def test_flow_reports_follow_the_roster(spark, tmp_path):
     assert rows(report.overview, "railroad", "mismatch_legs") == [("ZZ", 0)]
 
 
-def test_traffic_flows_over_its_own_railroads_links(spark, tmp_path):
-    track = [
-        ("A", "X", "Y", 1, 0.0, 10.0),
-        ("A", "Z", "Y", 1, 0.0, 10.0),
-        ("A", "X", "Z", 1, 0.0, 30.0),
-        ("B", "X", "Z", 1, 0.0, 1.0),
-    ]
-    network = stored(spark, tmp_path / "network", track, LEG_SCHEMA)
+def test_traffic_flows_over_the_links_open_to_its_railroad(spark, tmp_path):
+    track = track_table(
+        ("X", "Y", 10.0, "A", None),
+        ("Z", "Y", 10.0, "B", ["A"]),
+        ("Y", "Z", 10.0, "A", None),
+        ("X", "Z", 30.0, "A", None),
+        ("X", "Z", 1.0, "B", ["a"]),
+    )
+    network = add_part(tmp_path / "network", track)
     trips = [("X", "Z", 5), ("Z", "Y", 2), ("X", "FAR", 9), ("X", "Z", 100)]
     lines = [waybill_line(orig_splc=a, dest_splc=b, expanded_carloads=n) for a, b, n in trips]
     folder = write_files(tmp_path / "in", {"q1.txt": lines})
     flow = rail_flow.flow_waybills(
         spark, folder, network, str(tmp_path / "out"), "EXPANDED_CARLOADS", "expanded_carloads < 50"
     )
-    assert rows(flow.routes, "routed_miles", "stops") == [
-        (None, None),
+    assert rows(flow.routes, "flow_dist_miles", "stops") == [
+        (0.0, None),
         (10.0, ["Z", "Y"]),
         (20.0, ["X", "Y", "Z"]),
     ]
-    assert rows(flow.links, "railroad", "point_a", "point_b", "freq", "total_carloads") == [
-        ("A", "X", "Y", 1, 5),
-        ("A", "X", "Z", 0, 0),
-        ("A", "Y", "Z", 2, 7),
-        ("B", "X", "Z", 0, 0),
-    ]
+    traffic = [(1, 1, 5), (2, 2, 7), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+    assert rows(flow.links, "link_id", "freq", "total_carloads") == traffic
 
 
 def test_tonnage_flow_takes_shortest_routes_and_conserves_ton_miles(spark, data_root):
-    flow = rail_tonnage_flow(spark, f"{data_root}/sf0.01").collect()
+    data_dir = f"{data_root}/sf0.001"
+    flow = rail_tonnage_flow(spark, data_dir).collect()
     legs, links = ([row for row in flow if row.kind == kind] for kind in ("leg", "link"))
+    track = spark.read.parquet(f"{data_dir}/rail_links.parquet")
+    track = track.where("miles > 0 AND from_point <> to_point").collect()
     assert any(leg.miles for leg in legs)
     for leg in legs:
-        own = [link[2:5] for link in links if link.railroad == leg.railroad]
-        assert leg.miles == distances_from(leg.from_point, own).get(leg.to_point)
-    ton_miles = [sum(row.tons * (row.miles or 0) for row in part) for part in (legs, links)]
+        own = [t[1:4] for t in track if leg.railroad in [t.owner, *(t.trackage_rights or [])]]
+        assert leg.miles == distances_from(leg.from_point, own).get(leg.to_point, 0)
+    ton_miles = [sum(row.tons * row.miles for row in part) for part in (legs, links)]
     assert ton_miles[0] == pytest.approx(ton_miles[1])
+    unrouted = [leg[1:4] for leg in legs if not leg.miles and leg.from_point != leg.to_point]
+    assert [fault[:3] for fault in rows(rail_network_check(spark, data_dir))] == sorted(unrouted)

@@ -6,7 +6,13 @@ import random
 import pandas as pd
 import pytest
 
-from milepost.jobs.feed import export_observations, quarantine_documents, summarize_scores
+from milepost.jobs.alert_store import CurrentAlerts, merge_current_alerts
+from milepost.jobs.feed import (
+    archive_snapshots,
+    export_observations,
+    quarantine_documents,
+    summarize_scores,
+)
 from milepost.operators.snapshots import flatten, with_archive_key
 from milepost.operators.statistics import describe_by
 from milepost.sources.snapshots import read_snapshots, scan_all_alert_keys
@@ -77,8 +83,30 @@ def test_cut_document_is_quarantined_and_a_wrong_type_is_null(spark, tmp_path):
     snapshots = read_snapshots(spark, folder)
     assert snapshots.count() == 1
     assert rows(flatten(snapshots), "uuid", "magvar") == [("b", None)]
-    [(path, text)] = rows(quarantine_documents(spark, folder, str(tmp_path / "rejects")))
-    assert path.endswith(FIRST) and text.strip() == cut
+    [(path, reason, text)] = rows(quarantine_documents(spark, folder, str(tmp_path / "rejects")))
+    assert path.endswith(FIRST) and (reason, text.strip()) == ("unreadable", cut)
+
+
+def test_bad_element_costs_no_other_and_jobs_keep_what_they_reject(spark, tmp_path):
+    # The stray elements and the names are wrong on purpose.
+    mixed = '{"alerts":[{"uuid":"a"},5,"x",{"uuid":"b"}],"endTimeMillis":7}'
+    names = [FIRST, "notes.json", "_up.json"]
+    folder = write_files(tmp_path / "feed", dict.fromkeys(names, [mixed]))
+    found = rows(flatten(read_snapshots(spark, folder)), "uuid", "alert_pos", "end_time_millis")
+    assert found == [("a", 1, 7), ("b", 4, 7)]
+    for _ in range(2):
+        archive_snapshots(spark, folder, str(tmp_path / "archive"))
+    rejected = spark.read.parquet(str(tmp_path / "archive/_quarantine/documents"))
+    assert column(rejected, "reason") == ["hidden_name", "unknown_poll"]
+
+
+def test_new_delivery_under_an_old_name_is_a_new_snapshot(spark, tmp_path):
+    table = str(tmp_path / "current")
+    for alerts in ([{"uuid": "a"}], [{"uuid": "a"}, {"uuid": "b"}]):
+        folder = write_files(tmp_path / "feed", {FIRST: [json.dumps({"alerts": alerts})]})
+        assert merge_current_alerts(spark, folder, table)
+    assert not merge_current_alerts(spark, f"{folder}/MA", table)
+    assert rows(CurrentAlerts(spark, table).read(), "uuid", "observations") == [("a", 2), ("b", 1)]
 
 
 def test_folders_and_tables_combine(spark, documents, tmp_path):

@@ -123,3 +123,14 @@ def test_running_stream_decodes_capture_files_as_they_arrive(spark, tmp_path):
     assert rows(decoded, "file_path", "line_no") == [("a.json", 2), ("new/b.json", 1)]
     rejected = read_batches(spark, f"{output}/quarantine")
     assert rows(rejected) == [("a.json", 3, "not_json_object", "junk")]
+
+
+def test_files_that_give_no_lines_are_counted_or_reported(spark, tmp_path):
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    # The archive is made up, and no gzip.
+    for files in ({"a": ["junk"], "empty": [], "_up": ["x"], "bad.gz": ["x"]}, {"also_empty": []}):
+        landing = write_files(tmp_path / "landing", files)
+        captures.decode_arriving_captures(spark, landing, output, checkpoint).awaitTermination()
+    counts = [("a", 1, 0, 0, 1), ("also_empty", 0, 0, 0, 0), ("empty", 0, 0, 0, 0)]
+    assert rows(captures.read_file_counts(spark, output)) == counts
+    assert rows(spark.read.parquet(f"{output}/waiting")) == [("_up", None), ("bad.gz", 2)]

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from milepost import files
+from milepost.schemas.crashes import STATE_FIELDS
 from milepost.sinks import tables
 from milepost.sinks.tables import replace_table, update_table
 from milepost.sources.tables import DatabaseTable, scan_table
@@ -30,15 +32,37 @@ def test_update_stores_changes_but_not_added_columns(spark, table):
     assert rows(scan_table(spark, table)) == [(1,), (2,)]
 
 
-def test_failed_update_leaves_a_copy_of_the_new_rows(spark, tmp_path, monkeypatch):
-    table = str(tmp_path / "table")
-    monkeypatch.setattr(tables, "shared_folder", lambda _: str(tmp_path))
+@pytest.mark.parametrize("committed", [False, True])
+def test_stopped_update_leaves_a_whole_table_and_a_rerun_completes(
+    spark, table, monkeypatch, committed
+):
+    def raised(df):
+        return df.selectExpr("greatest(id, 5) AS id")
+
+    def stop_halfway(df, *_, **__):
+        writer = df.limit(0).write.mode("overwrite")
+        writer.parquet(table) if "/" in table else writer.saveAsTable(table)
+        raise InterruptedError
+
     replace_table(spark.range(2), table)
-    monkeypatch.setattr(tables, "replace_table", Mock(side_effect=InterruptedError))
-    with pytest.raises(InterruptedError):
-        update_table(spark, table, lambda df: df.selectExpr("id + 1 AS id"))
-    [copy] = tmp_path.glob("milepost-update-*/rows")
-    assert rows(scan_table(spark, str(copy))) == [(1,), (2,)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        if committed:
+            patch.setattr(tables, "replace_table", stop_halfway)
+        else:
+            patch.setattr(files, "touch", Mock(side_effect=InterruptedError))
+        update_table(spark, table, raised)
+    assert rows(scan_table(spark, table)) == ([(5,), (5,)] if committed else [(0,), (1,)])
+
+    update_table(spark, table, raised)
+    assert rows(spark.read.parquet(table) if "/" in table else spark.table(table)) == [(5,), (5,)]
+
+
+def test_database_table_is_declared_with_lengths_and_not_null(spark):
+    states = spark.createDataFrame([(1, "Northia", None)], "code int, statename string, note int")
+    declared, options = tables.declared_for_database(states, STATE_FIELDS)
+    assert options == {"createTableColumnTypes": "`statename` VARCHAR(20)"}
+    assert [column.nullable for column in declared.schema] == [False, False, True]
+    assert rows(declared) == rows(states)
 
 
 def test_database_table_passes_options_on_and_does_not_print_them():
