@@ -23,7 +23,7 @@ _NEVER = np.iinfo(np.int64).max
 
 
 class _Processes(NamedTuple):
-    """Each covers the levels in ``(low, high]`` of an element and has its next point at ``time``."""
+    """Each covers the levels ``(low, high]`` of an element and has its next point at ``time``."""
 
     element: np.ndarray
     low: np.ndarray

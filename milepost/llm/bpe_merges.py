@@ -37,7 +37,7 @@ class MergeTable:
         absorbed = np.zeros(len(symbols), dtype=bool)
         sizes = words.sizes()
         sizes = sizes[sizes > 0]
-        # For the symbols of unfinished words: where each stands, and the rank of the pair it starts.
+        # For each symbol of an unfinished word: its place, and the rank of the pair it starts.
         place = np.arange(len(symbols))
         rank = np.append(self._rank(symbols[:-1], symbols[1:]), np.int32(_NO_MERGE))
         rank[np.cumsum(sizes) - 1] = _NO_MERGE

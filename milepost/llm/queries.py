@@ -119,7 +119,9 @@ def training_matrices(
     return spark.read.parquet(path)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = _vocabulary("byte_bpe_50k", tokenizer_dir)
     texts = documents(spark, data_dir).select("doc_id", "text")

@@ -21,7 +21,7 @@ _FOLD = bytes(range(256)).translate(bytes.maketrans(string.hexdigits.encode(), b
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``. Those before ``secret_start`` are only its label."""
+    """Code points from ``start`` up to ``end``. Those before ``secret_start`` are a mere label."""
 
     kind: str
     start: int

@@ -52,7 +52,8 @@ def with_computed(
     given, names = df.columns, [field.name for field in fields.values()]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks((batch.rename_columns(given) for batch in batches), block_bytes, inputs):
+        named = (batch.rename_columns(given) for batch in batches)
+        for block in blocks(named, block_bytes, inputs):
             columns = dict(zip(given, block.columns))
             columns.update(zip(added.names, compute(*[columns[name] for name in inputs])))
             yield pa.record_batch([columns[name] for name in names], names=names)

@@ -57,7 +57,8 @@ def test_one_of_each_class_stays_among_odd_rows(spark):
     docs = corpus.with_clashing_columns(corpus.documents(spark, [*rows, long_copy]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = [rows[place] + ("mine",) * len(corpus.CLASHING) for place in (0, 3, 5, 6, 7, 9, 10, 11)]
+    others = ("mine",) * len(corpus.CLASHING)
+    expected = [rows[place] + others for place in (0, 3, 5, 6, 7, 9, 10, 11)]
     assert Counter(map(tuple, kept.collect())) == Counter(expected)
 
 

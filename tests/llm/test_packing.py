@@ -94,7 +94,7 @@ def test_odd_rows_are_cut_and_placed_without_loss(spark, word_bpe):
 
 
 @pytest.mark.parametrize("pad_id, id_type", [(50256, "<u2"), (70_000, "<u4")])
-def test_written_matrices_hold_every_document(spark, byte_bpe, set_limit, tmp_path, pad_id, id_type):
+def test_written_matrices_hold_every_id(spark, byte_bpe, set_limit, tmp_path, pad_id, id_type):
     set_limit(BYTES_PER_MATRIX, 300_000)
     vocabulary, library = byte_bpe
     rng = random.Random(10)

@@ -29,7 +29,8 @@ def _sha256(content: bytes) -> str:
 
 
 def test_best_matches_equal_their_statement(spark, data_dir):
-    assert assert_same_rows(queries.best_matches(spark, data_dir), queries_sql.BEST_MATCHES, data_dir)
+    found = queries.best_matches(spark, data_dir)
+    assert assert_same_rows(found, queries_sql.BEST_MATCHES, data_dir) > 0
 
 
 def test_toxicity_on_held_out_labels(spark, data_root):
@@ -73,7 +74,8 @@ def test_packing_plan_is_whole_and_nearly_free_of_padding(spark, data_dir, word_
     expected = []
     for doc_id, text in _column(data_dir, "documents", "text").items():
         ids = np.array([*word_bpe[1].encode(text).ids, 0], "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+        for start in range(0, len(ids), 2048):
+            expected.append((doc_id, start, zlib.crc32(ids[start : start + 2048])))
     plan = queries.packing_plan(spark, data_dir).collect()
     assert sorted((row.doc_id, row.start, row.ids_crc32) for row in plan) == sorted(expected)
     room = 2048 * len({row.sequence_id for row in plan})

@@ -16,7 +16,9 @@ from milepost.llm.secret_rules import SHAPE_RULES
 from milepost.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from tests.llm import corpus
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 SHAPES = [
     ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),

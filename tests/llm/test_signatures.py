@@ -88,7 +88,8 @@ def test_likeness_follows_the_weighted_overlap_of_words(spark):
     pairs = [(text, corpus.edited(rng, text, 10 * n).upper()) for n, text in enumerate(texts)]
     table = spark.createDataFrame(pairs, "one string, other string")
     prints = with_fingerprints(table, {"a": "one", "b": "other"}, samples=512)
-    for one, other, found in prints.select("one", "other", likeness(F.col("a"), F.col("b"))).collect():
+    compared = prints.select("one", "other", likeness(F.col("a"), F.col("b")))
+    for one, other, found in compared.collect():
         expected = corpus.jaccard(Counter(one.split()), Counter(other.lower().split()))
         assert found == pytest.approx(expected, abs=0.08)
 

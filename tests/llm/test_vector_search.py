@@ -36,7 +36,8 @@ def _brute_force(vectors: np.ndarray, k: int) -> list[tuple]:
 def _search_locally(vectors: np.ndarray) -> list[tuple]:
     ids = np.arange(len(vectors))
     floors = np.full(len(ids[::50]), length_buckets.NO_SCORE)
-    return list(zip(*length_buckets.best_products(ids[::50], vectors[::50], floors, ids, vectors, 5)))
+    found = length_buckets.best_products(ids[::50], vectors[::50], floors, ids, vectors, 5)
+    return list(zip(*found))
 
 
 @pytest.mark.parametrize(
@@ -44,7 +45,8 @@ def _search_locally(vectors: np.ndarray) -> list[tuple]:
 )
 def test_one_task_is_exact(kind):
     vectors = _vectors(kind)
-    assert _search_locally(vectors) == [(q, n, score) for q, _, n, score in _brute_force(vectors, 5)]
+    expected = [(query, number, score) for query, _, number, score in _brute_force(vectors, 5)]
+    assert _search_locally(vectors) == expected
 
 
 @pytest.mark.parametrize(
@@ -77,7 +79,7 @@ def test_shards_and_query_blocks_together_are_exact(spark, set_limit, kind):
 
 
 def test_odd_rows(spark):
-    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [2.0]), (1, [2.0]), (2, []), (3, [-1.0, 0.0])]
+    rows = [(0, [1.0, -0.001]), (1, [2.0])] * 2 + [(2, []), (3, [-1.0, 0.0])]
     rows += [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("inf")]), (8, [1e30])]
     rows += [(None, [9.0])]
     table = spark.createDataFrame(rows, "id long, length array<float>")
