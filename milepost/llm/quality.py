@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.language_model import perplexities, train_language_model
@@ -26,6 +26,10 @@ class QualityRule:
     words: int = 4096
 
 
+def _has_words() -> Column:
+    return whole_text().rlike(r"(?U)[^\s\x1c-\x1f]").alias("has_words")
+
+
 def _thresholds(scored: DataFrame, rule: QualityRule) -> DataFrame:
     # To the next percent, a language has only some thousand values, so the quantile can be exact.
     level = F.ceil(F.log("perplexity") * 100) / 100
@@ -59,14 +63,14 @@ def judge_quality(
 
         measured = perplexities(rows, model).withColumnRenamed("doc_id", "measured_id")
         scored = materialize(
-            rows.select("doc_id", "language", set_aside.alias("set_aside"))
+            rows.select("doc_id", "language", set_aside.alias("set_aside"), _has_words())
             .join(trusted, "doc_id", "left")
             .join(measured, F.col("doc_id").eqNullSafe(F.col("measured_id")))
             .select(
                 "doc_id",
                 "language",
-                "n_words",
-                F.when(F.col("n_words") > 0, F.col("perplexity")).alias("perplexity"),
+                F.when(F.col("has_words"), F.col("n_words")).otherwise(0).alias("n_words"),
+                F.when(F.col("has_words"), F.col("perplexity")).alias("perplexity"),
                 (F.col("trusted") & F.col("set_aside")).alias("calibrates"),
             )
         )
@@ -81,6 +85,6 @@ def keep_quality(
 ) -> DataFrame:
     """The whole rows that :func:`judge_quality` keeps."""
     key = F.struct(doc_id(), "lang").alias("key")
-    rejected = judge_quality(docs, trusted_ids, rule).where(~F.col("keep")).select(key)
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return rows.join(beside_texts(rejected), "key", "left_anti").select("row.*")
+    unlikely = judge_quality(docs, trusted_ids, rule).where("perplexity > threshold").select(key)
+    rows = docs.where(_has_words()).select(key, F.struct("*").alias("row"))
+    return rows.join(beside_texts(unlikely), "key", "left_anti").select("row.*")
