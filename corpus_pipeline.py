@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the one before kept, and the fo
 tables. All but the last return documents with the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = latest.replace(stage(spark, docs, sf_dir))
             release_shuffle_files(spark)
         return keep(docs)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packing plan")
+    arguments = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").getOrCreate() as session:
+        run(session, arguments.tables).write.parquet(arguments.output)
