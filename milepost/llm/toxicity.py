@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.kneser_ney import discounts
-from milepost.llm.lexicon import Lexicon, learn_lexicon
+from milepost.llm.lexicon import SHARED, Lexicon, learn_lexicon
 from milepost.llm.ngrams import SYMBOL_BITS, ngrams
 from milepost.llm.tables import whole_text, with_computed
 from milepost.llm.text import LARGE_BLOCK, blocks
@@ -58,12 +58,15 @@ def _interpolated(counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
     return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower
 
 
+def _continuations(counts: np.ndarray) -> np.ndarray:
+    """How many different words each symbol follows. SHARED is taken for a new word every time."""
+    return counts[SHARED] + np.count_nonzero(np.delete(counts, SHARED, axis=0), axis=0)
+
+
 def class_probabilities(counts: np.ndarray) -> list[np.ndarray]:
     """Each class's P(b | a), from its ``counts[class, a, b]``."""
-    shared = _interpolated(np.count_nonzero(counts.sum(axis=0), axis=0), 1 / counts.shape[-1])
-    return [
-        _interpolated(own, _interpolated(np.count_nonzero(own, axis=0), shared)) for own in counts
-    ]
+    shared = _interpolated(_continuations(counts.sum(axis=0)), 1 / counts.shape[-1])
+    return [_interpolated(own, _interpolated(_continuations(own), shared)) for own in counts]
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:

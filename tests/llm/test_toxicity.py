@@ -46,6 +46,10 @@ def test_an_unseen_inflection_is_known_by_its_stem_at_any_length(model):
     assert model.scores(pa.array([corpus.prose(rng, words) for words in lengths])).max() < 0.1
 
 
+def test_insults_in_an_order_never_seen_are_toxic(model):
+    assert model.scores(pa.array(["zork " * 50, "grumbba zork grumbce"])).min() > 0.5
+
+
 def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
     assert model.scores(pa.array(["harmless bystander " * 3]))[0] < 0.1
 
