@@ -54,6 +54,13 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
+def _is_hidden(status) -> bool:
+    """Spark's rule, which spares partition folders and folders of table metadata."""
+    name = status.getPath().getName()
+    is_metadata = name.startswith(("_metadata", "_common_metadata")) and status.isDirectory()
+    return name.startswith(".") or name.startswith("_") and "=" not in name and not is_metadata
+
+
 def hidden_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame | None:
     """The ``uri`` of the files that Spark leaves out under ``path``; None if there are none.
 
@@ -73,7 +80,7 @@ def hidden_files(spark: SparkSession, path: str, recursive: bool = True) -> Data
     while recursive and matches(level := f"{level}/*"):
         pending += matches(f"{level}/[_.]*")
 
-    uris = set()
+    uris, pending = set(), list(filter(_is_hidden, pending))
     while pending:
         status = pending.pop()
         if status.isFile():

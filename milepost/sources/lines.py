@@ -133,9 +133,8 @@ def is_numbered(lines: DataFrame) -> bool:
 
 def list_files(scanned: DataFrame) -> DataFrame:
     """The ``file_path`` of every file in a scan. Raw files are not opened for it."""
-    if "is_marker" in scanned.columns:
-        return scanned.where("is_marker").select("file_path")
-    return scanned.select("file_path").distinct()
+    markers = scanned.where("is_marker") if "is_marker" in scanned.columns else scanned
+    return markers.select("file_path").distinct()
 
 
 def _failure(error: Column, byte_balance: Column) -> Column:

@@ -16,7 +16,15 @@ from milepost.operators.decoding import good_lines, parse_lines, split_parsed, w
 from milepost.operators.regions import with_regions
 from milepost.operators.skew import spread
 from milepost.sinks.tables import replace_table
-from milepost.sources.lines import LINE_KEY, file_sizes, is_numbered, list_files, number_lines
+from milepost.sources.lines import (
+    LINE_KEY,
+    file_sizes,
+    is_numbered,
+    list_files,
+    number_lines,
+    only_files,
+    scan_lines,
+)
 from milepost.sources.tables import Table, scan_table
 from milepost.streaming.runtime import for_each_batch, line_stream, read_batches, start, write_batch
 from milepost.streaming.totals import RunningTotals
@@ -36,7 +44,9 @@ def _read_arrived_files(arrived: DataFrame, batch_id: int, landing: str, output:
     those that cannot be read, and those that the stream has yet to reach.
     """
     spark = arrived.sparkSession
-    lines = number_lines(arrived)
+    # The stream only says which files have come. The batch reader can tell if one breaks off.
+    arrivals = materialize(arrived.select("file_path").distinct())
+    lines = number_lines(only_files(scan_lines(spark, landing, skip_unreadable=True), arrivals))
     unseen = file_sizes(spark, landing).join(list_files(lines), "file_path", "left_anti")
     if batch_id:
         earlier = spark.read.parquet(f"{output}/file_counts").where(F.col("batch") < batch_id)

@@ -53,6 +53,7 @@ def test_missing_path_is_an_error(spark, tmp_path):
 
 def test_every_file_is_read_or_reported(spark, tmp_path, caplog):
     sound = {"_a.json": ["x", ""], "d/.b é": ["y"], "_d/deep/c": ["z"], "_none": [], "none": []}
+    sound |= {"_day=1/once": ["1"], "_metadata.json": ["2"], "_metadata/once": ["3"]}
     folder = write_files(tmp_path, sound, "\r\n")
     # The damaged archives are made up: two are no gzip at all, and one breaks off halfway.
     long_archive = gzip.compress("\n".join(map(str, range(200_000))).encode())
