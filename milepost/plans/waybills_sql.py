@@ -1,6 +1,7 @@
 """The results of :mod:`milepost.plans.waybills` in DuckDB's SQL."""
 
 from milepost.plans.inputs_sql import MOVEMENTS, waybills
+from milepost.schemas.waybills import FLAGGED_STATES
 
 _LEG = "railroad, orig_splc_or_rule260, dest_splc_or_rule260"
 _TOTALS = f"""
@@ -71,7 +72,9 @@ SELECT state, count(*) FILTER (touches) AS waybills,
     sum(if(touches, expanded_tons, 0))::BIGINT AS tons,
     sum(if(touches AND orig_state <> state AND term_state <> state, expanded_tons, 0))::BIGINT
         AS through_tons
-FROM flags GROUP BY state"""
+FROM unnest({[state.upper() for state in FLAGGED_STATES]}) AS every(state)
+    LEFT JOIN flags USING (state)
+GROUP BY state"""
 
 WAYBILL_FLOW_CHECK = f"""WITH {MOVEMENTS}, totals AS ({_TOTALS}),
 known AS (

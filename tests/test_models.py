@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from milepost.models.revenue import estimate_revenue
 from milepost.models.road_type import RoadTypeModel
 from milepost.plans import estimates
+from milepost.plans.catalog import QUERIES
 from milepost.plans.crashes_sql import MATCHES, PLACED
 from milepost.plans.inputs_sql import FEED, waybills
 from tests.builders import column, rows
-from tests.duck import assert_same_rows, fetch
+from tests.duck import assert_same_rows, fetch, statement
 
 TYPED_EARLY = "captured_at < TIMESTAMP '2017-10-01' AND road_type IS NOT NULL"
 PRICEABLE = "billed_weight_in_tons > 0 AND total_distance > 0"
@@ -106,3 +107,8 @@ def test_revenue_of_an_unseen_commodity_from_a_single_example(spark):
 def test_cell_estimates_from_a_handful_of_cells_are_finite(spark, odd_dir):
     found = column(estimates.cell_crash_estimate(spark, odd_dir), "estimated_crashes")
     assert found and all(0 <= value < math.inf for value in found)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not statement(name)])
+def test_query_without_a_statement_gives_nothing_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
