@@ -61,15 +61,15 @@ def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The distinct ``toxic, word, after`` of each block, ``after`` being a hash of a word."""
     for block in blocks(batches, LARGE_BLOCK):
         words, numbers = _plain_words(block["text"])
-        hashes = (hash_strings(Ragged.of_binary(words)) >> 48).astype(np.int64)
+        hashes = (hash_strings(Ragged.of_binary(words)) >> 33).astype(np.int64)
         after = np.where(numbers.positions() > 0, np.roll(hashes[numbers.values], 1), 0)
         toxic = np.repeat(block["toxic"].to_numpy(zero_copy_only=False), numbers.sizes())
-        seen = np.sort(pd.unique(numbers.values.astype(np.int64) << 17 | after << 1 | toxic))
+        seen = np.sort(pd.unique(numbers.values.astype(np.int64) << 32 | after << 1 | toxic))
         yield pa.record_batch(
             {
                 "toxic": seen & 1 == 1,
-                "word": words.take(seen >> 17),
-                "after": (seen >> 1 & 0xFFFF).astype(np.int32),
+                "word": words.take(seen >> 32),
+                "after": (seen >> 1 & 0x7FFFFFFF).astype(np.int32),
             }
         )
 
