@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from milepost.llm.ngrams import (
 )
 from milepost.llm.ragged import Ragged, group_by
 from milepost.llm.tables import doc_id, release_shuffle_files, whole_text
-from milepost.llm.text import LARGE_BLOCK, blocks
+from milepost.llm.text import LARGE_BLOCK, NGRAM_BLOCK, blocks
 
 _LEAST_SHARDS = 16
 
@@ -86,7 +87,7 @@ def _requests(
     batches: Iterator[pa.RecordBatch], alphabet: Alphabet, order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Per block and shard: the documents with n-grams there, how many each has, and the n-grams."""
-    for block in blocks(batches, LARGE_BLOCK):
+    for block in blocks(batches, NGRAM_BLOCK):
         grams = ngrams(alphabet.symbols(block["text"]), order)
         shard, places = group_by(_shard_of(grams.values & last_symbols(2), shards))
         senders, sizes = places.with_values(grams.owners()[places.values]).runs()
@@ -103,15 +104,17 @@ def _requests(
 
 def _look_up(requests: pa.Table, shard: pa.Table, order: int, of_symbol: np.ndarray) -> pa.Table:
     """For each requesting document, the number and summed weight of its n-grams in this shard."""
-    weights = shard.to_pandas().groupby("gram")["weight"].sum()
-    weight_or_zero = np.append(weights.to_numpy(), 0)
+    places, known = pd.Index(shard["gram"].to_numpy()).factorize()
+    # An unknown n-gram is given the place -1, which is the extra one at the end.
+    weight_or_zero = np.zeros(len(known) + 1, dtype=np.int32)
+    np.add.at(weight_or_zero, places, shard["weight"].to_numpy())
     totals = [np.zeros(0, dtype=np.int64)]
     for sizes, planes in zip(requests["size"], requests["grams"]):
         sizes = sizes.values.to_numpy()
         grams = _unpack(planes.as_py(), int(sizes.sum()))
         found = of_symbol[grams & last_symbols(1)]
         for ending in [*(grams & last_symbols(n) for n in range(2, order)), grams]:
-            found += weight_or_zero[weights.index.get_indexer(ending)]
+            found += weight_or_zero[known.get_indexer(ending)]
         totals.append(Ragged.of_sizes(found, sizes).sums())
     flat = {name: requests[name].combine_chunks().flatten() for name in ("doc_id", "size")}
     return pa.table({**flat, "weight": np.concatenate(totals)})

@@ -11,8 +11,8 @@ from milepost.llm.hashing import hash_strings, hash_windows
 from milepost.llm.ragged import Ragged
 
 # Work per byte is fastest in blocks that fit the processor's cache. Work per distinct word is
-# cheapest in large blocks, where most words recur.
-SMALL_BLOCK, LARGE_BLOCK = 2**18, 2**23
+# cheapest in large blocks, where most words recur. N-grams take several numbers per word.
+SMALL_BLOCK, NGRAM_BLOCK, LARGE_BLOCK = 2**18, 2**22, 2**23
 
 
 def blocks(
@@ -25,6 +25,8 @@ def blocks(
         starts = np.flatnonzero(np.diff(block_numbers, prepend=-1)).tolist()
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and NumPy cannot use the memory that Arrow keeps in reserve.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
