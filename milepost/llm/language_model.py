@@ -2,12 +2,12 @@
 
 Model and documents meet on a hash of each n-gram's last two symbols, so one shard knows an n-gram
 and all its shorter forms. Only the weights of single symbols are copied to every task. A shard's
-work is divided further by groups of input partitions, which bounds a task even if one phrase makes
-up much of the corpus.
+lookups are divided among as many tasks as they need, so one phrase may make up much of the corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +34,9 @@ from milepost.llm.text import LARGE_BLOCK, NGRAM_BLOCK, blocks
 
 _LEAST_SHARDS = 16
 
+# Even an empty text has an n-gram to look up.
+_BYTES_PER_ROW = 8
+
 # Multiplier and prime modulus of the minimal standard generator, which here scatters word pairs.
 _SCATTER, _PRIME = 48271, 2**31 - 1
 
@@ -134,6 +137,19 @@ def _copied_weights(model: LanguageModel) -> tuple[np.ndarray, int]:
     return of_symbol + of_symbol[0] + guess, int(weights[opening].sum())
 
 
+def _tasks_per_shard(texts: DataFrame, ask: Callable, shards: int) -> list[int]:
+    """Among how many tasks each shard's lookups are divided. A sample shows which are busy."""
+    limit = BYTES_PER_LOOKUP.of(texts.sparkSession)
+    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    if size <= _LEAST_SHARDS * limit:
+        return [1] * shards
+    sample = texts.sample(_LEAST_SHARDS * limit / size, seed=0).mapInArrow(ask, _REQUESTS)
+    asked = sample.select("shard", F.explode("size").alias("size")).groupBy("shard").sum("size")
+    loads = Counter(dict(asked.collect()))
+    tasks_per_ngram = size / limit / max(1, loads.total())
+    return [max(1, math.ceil(loads[shard] * tasks_per_ngram)) for shard in range(shards)]
+
+
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_words, perplexity`` per id. Rows that share an id, or lack one, are pooled.
 
@@ -142,13 +158,12 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(doc_id(), whole_text())
     shards = max(_LEAST_SHARDS, math.ceil(model.weights.count() / NGRAMS_PER_SHARD.of(spark)))
-    size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    groups = math.ceil(size / shards / BYTES_PER_LOOKUP.of(spark))
     of_symbol, of_start = _copied_weights(model)
     order = model.order
     release_shuffle_files(spark)
 
     ask = partial(_requests, alphabet=model.alphabet, order=order, shards=shards)
+    groups = F.get(F.lit(_tasks_per_shard(texts, ask, shards)), F.col("shard").cast("int"))
     requests = texts.mapInArrow(ask, _REQUESTS).withColumn("group", F.spark_partition_id() % groups)
     stocked = (
         model.weights.where(F.col("gram") > MOST_SYMBOLS)

@@ -53,7 +53,7 @@ def test_discounts_follow_the_counts_of_counts():
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_perplexity_equals_the_plain_recursion(spark, set_limit, order):
     set_limit(NGRAMS_PER_SHARD, 300)
-    set_limit(BYTES_PER_LOOKUP, 200)
+    set_limit(BYTES_PER_LOOKUP, 100)
     rng = random.Random(12)
     training = [corpus.prose(rng, rng.randint(0, 150)) for _ in range(100)]
     texts = [corpus.prose(rng, n) for n in range(0, 60, 3)] + [training[0], "NEW!! a a a a | 12"]
