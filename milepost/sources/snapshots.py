@@ -103,18 +103,19 @@ def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False)
     return snapshots.unionByName(read_snapshots(spark, *tables)) if tables else snapshots
 
 
-def rejected_documents(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
-    """``file_path, reason, text`` of all that :func:`read_snapshots` passes over in a folder.
-
-    That includes files with a ``hidden_name``, which is how uploads mark what is not complete.
-    """
-    rejected = _read_documents(spark, [folder], one_per_line).rejected
-    if (hidden := files.hidden_files(spark, folder)) is None:
+def with_hidden_documents(rejected: DataFrame, folder: str) -> DataFrame:
+    """Add the files with a ``hidden_name``, which is how uploads mark what is not complete."""
+    if (hidden := files.hidden_files(rejected.sparkSession, folder)) is None:
         return rejected
     path = uri_decode(F.col("uri"))
     return rejected.union(hidden.select(path, F.lit("hidden_name"), F.lit(None)))
 
 
+def rejected_documents(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
+    """``file_path, reason, text`` of all that :func:`read_snapshots` passes over in a folder."""
+    return with_hidden_documents(_read_documents(spark, [folder], one_per_line).rejected, folder)
+
+
 def scan_all_alert_keys(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
     """One row per listed alert with every key that any document uses, in the feed's own spelling.
 

@@ -13,7 +13,7 @@ from milepost.operators.exploration import on_named_streets
 from milepost.operators.snapshots import observed
 from milepost.sinks.archive import SnapshotArchive
 from milepost.sinks.quarantine import set_aside
-from milepost.sources.snapshots import split_documents
+from milepost.sources.snapshots import split_documents, with_hidden_documents
 from milepost.sources.tables import is_parquet
 from milepost.streaming.runtime import document_stream, for_each_batch, snapshot_stream, start
 from milepost.streaming.thinning import distinct_rows
@@ -48,7 +48,7 @@ def archive_landed_snapshots(
     def write(documents: DataFrame, batch_id: int) -> None:
         if not is_parquet(landing):
             documents = materialize(documents)
-            set_aside(split_documents(documents).rejected, archive)
+            set_aside(with_hidden_documents(split_documents(documents).rejected, landing), archive)
         SnapshotArchive(documents.sparkSession, archive).append(split_documents(documents).valid)
 
     documents = document_stream(spark, landing, one_per_line)

@@ -100,12 +100,15 @@ def test_documents_are_archived_however_old_their_files_are(spark, tmp_path):
     feed.archive_landed_snapshots(spark, landing, archive, checkpoint).awaitTermination()
 
     write_files(tmp_path / "landing", {"old/RI_2017-01-01_00-00-00.json": document})
+    write_files(tmp_path / "landing", {".upload": document, "misnamed.json": document})
     os.utime(f"{landing}/old/RI_2017-01-01_00-00-00.json", (1483228800, 1483228800))
     feed.archive_landed_snapshots(spark, landing, archive, checkpoint).awaitTermination()
     assert rows(read_archive(spark, archive), "archive_key", "observations") == [
         ("MA/2017-07-10/MA_2017-07-10_12-00-00.json", 1),
         ("RI/2017-01-01/RI_2017-01-01_00-00-00.json", 1),
     ]
+    rejected = spark.read.parquet(f"{archive}/_quarantine/documents")
+    assert rows(rejected, "reason") == [("hidden_name",), ("unknown_poll",)]
 
 
 def test_running_stream_decodes_capture_files_as_they_arrive(spark, tmp_path):
