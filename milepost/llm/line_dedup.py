@@ -1,6 +1,6 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.measures import CharacterSets, Measure
@@ -12,6 +12,14 @@ from milepost.workspace import scratch_scope
 _PADDING = " \t\r\v\f"
 
 
+def _unpadded(line: Column) -> Column:
+    """Trimming by a set of characters walks the whole line, and few lines need it."""
+    padded = F.lit(False)
+    for character in _PADDING:
+        padded |= line.startswith(character) | line.endswith(character)
+    return F.when(padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
+
 def _repeated_lines(docs: DataFrame, measure: Measure) -> DataFrame:
     """Per ``document`` that loses lines, their numbers from 0 as ``repeats``."""
     lines = (
@@ -19,7 +27,7 @@ def _repeated_lines(docs: DataFrame, measure: Measure) -> DataFrame:
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select(
             F.struct("document", "number").alias("place"),
-            F.btrim("line", F.lit(_PADDING)).alias("text"),
+            _unpadded(F.col("line")).alias("text"),
         )
         .where("text <> ''")
     )

@@ -5,8 +5,8 @@ The classes are the connected components of all such links, yet no bucket is exp
 
 1. Each member is compared with one leader of its bucket. That settles buckets of two, and draws
    a crowd of near copies together at a cost in proportion to its size.
-2. Where a bucket still spans several components, the members outside its largest one are compared
-   with all members. That is done in tiles of bounded size, each of which returns a forest.
+2. Where the other members still span several components, those outside the largest one are compared
+   with all of them. That is done in tiles of bounded size, each of which returns a forest.
 """
 
 from functools import partial
@@ -33,10 +33,14 @@ def _digest() -> Column:
     return F.unhex(F.left(F.sha2("text", 256), F.lit(32))).alias("digest")
 
 
-def _links_to_leaders(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    leaders = materialize(members.groupBy("bucket").agg(F.min("node").alias("dst")))
-    led = lookup_join(members, leaders, ["bucket"]).select(F.col("node").alias("src"), "dst")
-    pairs = materialize(led.where("src <> dst").distinct())
+def _followers(members: DataFrame) -> DataFrame:
+    """``bucket, node, leader`` for all members but each bucket's leader."""
+    leaders = materialize(members.groupBy("bucket").agg(F.min("node").alias("leader")))
+    return materialize(lookup_join(members, leaders, ["bucket"]).where("node <> leader").distinct())
+
+
+def _links_to_leaders(followers: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    pairs = materialize(followers.selectExpr("node AS src", "leader AS dst").distinct())
     return (
         salted_join(pairs, texts.toDF("dst", "dst_text"), ["dst"])
         .join(texts.toDF("src", "src_text"), "src")
@@ -44,31 +48,37 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, measure: Measure) ->
     )
 
 
-def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """Their ``main`` component, and into how many parts their outsiders and members are cut."""
+def _grids(members: DataFrame) -> DataFrame:
+    """Per bucket with several components: the ``main`` one, and the ``rows, columns`` of its tiles.
+
+    Of buckets that have the same members in several bands, one stands for all.
+    """
     limit = BYTES_PER_TILE.of(members.sparkSession)
-    return (
+    return materialize(
         members.groupBy("bucket", "component")
-        .agg(F.sum("load").alias("load"), F.count("*").alias("size"))
+        .agg(F.sum("load").alias("load"), F.bit_xor("node").alias("who"))
         .groupBy("bucket")
         .agg(
             F.max_by("component", F.struct("load", "component")).alias("main"),
             F.ceil((F.sum("load") - F.max("load")) / limit).alias("rows"),
             F.ceil(F.sum("load") / limit).alias("columns"),
-            F.sum("size").alias("size"),
+            F.bit_xor("who").alias("who"),
         )
-        .where("rows > 0 AND size > 2")
-        .drop("size")
+        .where(F.col("rows") > 0)
+        .groupBy("who", "main", "rows", "columns")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("who")
     )
 
 
 def _links_of_outsiders(
-    members: DataFrame, components: DataFrame, texts: DataFrame, measure: Measure
+    followers: DataFrame, components: DataFrame, texts: DataFrame, measure: Measure
 ) -> DataFrame:
     load = F.greatest(F.octet_length("text"), F.lit(_LEAST_LOAD)).alias("load")
     nodes = texts.select("node", load, F.col("node").alias("component"))
-    members = materialize(members.join(relabel(nodes, "component", components), "node"))
-    unsettled = lookup_join(members, materialize(_unsettled_buckets(members)), ["bucket"])
+    members = followers.drop("leader").join(relabel(nodes, "component", components), "node")
+    members = materialize(members)
+    unsettled = lookup_join(members, _grids(members), ["bucket"])
 
     # The tiles of a bucket form a grid. Every member fills a column, and an outsider a row too.
     rows, columns = F.col("rows"), F.col("columns")
@@ -96,8 +106,9 @@ def _near_copies(units: DataFrame, measure: Measure, count: int) -> DataFrame:
     candidates = lookup_join(units, members.select("node").distinct(), ["node"], "left_semi")
     texts = materialize(candidates.groupBy("node").agg(F.min("text").alias("text")))
 
-    components = connected_components(_links_to_leaders(members, texts, measure))
-    further_links = _links_of_outsiders(members, components, texts, measure)
+    followers = _followers(members)
+    components = connected_components(_links_to_leaders(followers, texts, measure))
+    further_links = _links_of_outsiders(followers, components, texts, measure)
     components = connected_components(further_links.union(components))
     return materialize(texts.select("node", _digest()).join(components, "node").drop("node"))
 
