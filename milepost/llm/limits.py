@@ -11,6 +11,9 @@ BAND_KEYS_PER_TASK = Limit("spark.milepost.llm.bandKeysPerTask", 1_000_000)
 # Bytes of text on one side of a tile, in which texts of a bucket are compared exactly.
 BYTES_PER_TILE = Limit("spark.milepost.llm.bytesPerTile", 2**19)
 
+# A bucket whose tiles would copy each text more often than this is thinned out first.
+TILE_ROWS = Limit("spark.milepost.llm.tileRows", 16)
+
 # Vector components on one side of a search task.
 COMPONENTS_PER_TASK = Limit("spark.milepost.llm.componentsPerTask", 2**20)
 

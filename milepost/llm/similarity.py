@@ -7,6 +7,8 @@ The classes are the connected components of all such links, yet no bucket is exp
    a crowd of near copies together at a cost in proportion to its size.
 2. Where the other members still span several components, those outside the largest one are compared
    with all of them. That is done in tiles of bounded size, each of which returns a forest.
+3. Before a large bucket is tiled, the members that have too much of their own to resemble any other
+   are ruled out, exactly and in linear time. Texts that merely share a passage leave here.
 """
 
 from functools import partial
@@ -15,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.banding import shared_buckets
-from milepost.llm.limits import BYTES_PER_TILE
+from milepost.llm.limits import BYTES_PER_TILE, TILE_ROWS
 from milepost.llm.measures import Measure
 from milepost.llm.tables import release_shuffle_files
-from milepost.llm.verification import link_tile, verify_pairs
+from milepost.llm.verification import link_tile, list_elements, verify_pairs
 from milepost.operators.components import connected_components, relabel
 from milepost.operators.skew import lookup_join, salted_join
 from milepost.workspace import materialize, scratch_scope
@@ -71,14 +73,43 @@ def _grids(members: DataFrame) -> DataFrame:
     )
 
 
+def _without_loners(crowd: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """Drop the members whose elements that no other has keep them from reaching the threshold."""
+    shareable = F.col("size") - F.col("count")
+    loners = (
+        texts.join(crowd, "node", "left_semi")
+        .mapInArrow(partial(list_elements, measure=measure), "element long, node long, size long")
+        .groupBy("element")
+        .agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("texts"))
+        .where("texts = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(shareable / F.col("size") < measure.threshold)
+    )
+    return crowd.join(loners, "node", "left_anti")
+
+
+def _unsettled(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """The members that may still have links to find, each with the grid of its bucket."""
+    grids = _grids(members)
+    unsettled = lookup_join(members, grids, ["bucket"])
+    crowded = F.col("rows") > TILE_ROWS.of(members.sparkSession)
+    if grids.where(crowded).isEmpty():
+        return unsettled
+    crowd = unsettled.where(crowded).select(*members.columns)
+    thinned = materialize(_without_loners(crowd, texts, measure))
+    regridded = lookup_join(thinned, _grids(thinned), ["bucket"])
+    return unsettled.where(~crowded).unionByName(regridded)
+
+
 def _links_of_outsiders(
     followers: DataFrame, components: DataFrame, texts: DataFrame, measure: Measure
 ) -> DataFrame:
-    load = F.greatest(F.octet_length("text"), F.lit(_LEAST_LOAD)).alias("load")
+    whole_tile = F.lit(BYTES_PER_TILE.of(texts.sparkSession))
+    load = F.least(F.greatest(F.octet_length("text"), F.lit(_LEAST_LOAD)), whole_tile).alias("load")
     nodes = texts.select("node", load, F.col("node").alias("component"))
     members = followers.drop("leader").join(relabel(nodes, "component", components), "node")
-    members = materialize(members)
-    unsettled = lookup_join(members, _grids(members), ["bucket"])
+    unsettled = _unsettled(materialize(members), texts, measure)
 
     # The tiles of a bucket form a grid. Every member fills a column, and an outsider a row too.
     rows, columns = F.col("rows"), F.col("columns")

@@ -27,6 +27,15 @@ def verify_pairs(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterato
         yield block.select(["src", "dst"]).filter(similar)
 
 
+def list_elements(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+    """Each ``element`` of each ``text``, with the text's ``node`` and its ``size`` in elements."""
+    for block in blocks(batches, SMALL_BLOCK):
+        sets = measure.elements(block["text"])
+        owner = sets.owners()
+        columns = [sets.values.view(np.int64), block["node"].take(owner), sets.sizes()[owner]]
+        yield pa.record_batch(columns, names=["element", "node", "size"])
+
+
 def _overlaps(sets: Ragged, probes: np.ndarray) -> np.ndarray:
     """How many elements each probed set shares with each other set."""
     element = pa.array(sets.values).dictionary_encode().indices.to_numpy()

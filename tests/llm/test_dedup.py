@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from milepost.limits import BROADCAST_BYTES, ROWS_PER_TASK
-from milepost.llm.limits import BAND_KEYS_PER_TASK, BYTES_PER_TILE
+from milepost.llm import similarity
+from milepost.llm.limits import BAND_KEYS_PER_TASK, BYTES_PER_TILE, TILE_ROWS
 from milepost.llm.line_dedup import drop_repeated_lines
 from milepost.llm.measures import WordBags
 from milepost.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -32,6 +33,7 @@ def _texts() -> list[str]:
 def test_classes_are_the_components_of_all_similar_pairs(spark, set_limit, crowded):
     if crowded:
         set_limit(BYTES_PER_TILE, 16_000)
+        set_limit(TILE_ROWS, 1)
         set_limit(BAND_KEYS_PER_TASK, 500)
         set_limit(BROADCAST_BYTES, 0)
         set_limit(ROWS_PER_TASK, 20)
@@ -42,6 +44,17 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, set_limit, crowd
     assert sorted(map(tuple, found)) == [(n, c, first.count(c)) for n, c in enumerate(first)]
 
 
+def test_texts_that_only_share_a_passage_are_never_tiled(spark, set_limit):
+    set_limit(TILE_ROWS, 0)
+    rng = random.Random(17)
+    passage = corpus.prose(rng, 100)
+    texts = [f"{passage} {corpus.prose(rng, 40)}" for _ in range(200)]
+    texts = corpus.documents(spark, [*texts, corpus.edited(rng, texts[7], 1)]).toDF("node", "text")
+    members = texts.selectExpr("node", "0 AS bucket", "1000 AS load", "node AS component")
+    left = similarity._unsettled(members, texts, WordBags())
+    assert sorted(row.node for row in left.collect()) == [7, 200]
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_a_tile_returns_a_forest():
     words = corpus.WORDS[:14]
     texts = [" ".join(words[:count]) for count in (14, 12)] + [" ".join(words[3:])]

@@ -80,6 +80,7 @@ def test_a_signature_does_not_depend_on_the_other_texts_in_its_block(measure):
     texts = [text or "" for _, text in corpus.odd_rows()] + ["ha ha " * 500]
     alone = np.concatenate([measure.signatures(pa.array([text])) for text in texts])
     assert (measure.signatures(pa.array(texts)) == alone).all()
+    assert measure.band_keys(pa.array([], pa.string())).shape == (0, measure.bands)
 
 
 def test_likeness_follows_the_weighted_overlap_of_words(spark):
