@@ -3,6 +3,7 @@
 import pytest
 
 from milepost.plans.catalog import QUERIES
+from milepost.sources.lines import only_files
 
 
 @pytest.fixture
@@ -38,3 +39,9 @@ def test_filters_reach_the_scan(plan_of):
 @pytest.mark.parametrize("name", ["worst_legs", "top_accident_streets"])
 def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert ", Partial" in plan_of(name)
+
+
+def test_wanted_files_reach_the_scan_as_a_list(spark, data_root, capsys):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/alert_lines.parquet")
+    only_files(lines, spark.createDataFrame([("a'",), ("b",)], ["file_path"])).explain("formatted")
+    assert "In(file_path, [a',b])" in capsys.readouterr().out
