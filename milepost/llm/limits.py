@@ -26,5 +26,5 @@ BYTES_PER_LOOKUP = Limit("spark.milepost.llm.bytesPerLookup", 64 * 2**20)
 # Pieces of documents that one task packs by their lengths.
 PIECES_PER_TASK = Limit("spark.milepost.llm.piecesPerTask", 25_000)
 
-# Bytes of text whose token ids one task lays out as a matrix.
-BYTES_PER_MATRIX = Limit("spark.milepost.llm.bytesPerMatrix", 8 * 2**20)
+# Token ids that a task gathers before it packs them into sequences.
+IDS_PER_PACKING = Limit("spark.milepost.llm.idsPerPacking", 2**21)

@@ -12,13 +12,34 @@ from milepost.llm.tables import doc_id
 from milepost.llm.text import LARGE_BLOCK, blocks
 
 
+def cut_into_pieces(
+    docs: pa.RecordBatch, vocabulary: Vocabulary, capacity: int, end_id: int, id_type: str
+) -> pa.RecordBatch:
+    """:func:`document_pieces` for one block inside a task, with ``ids`` of a NumPy type."""
+    ids = vocabulary.encode(docs["text"])
+    ids = ids.with_values(ids.values.astype(id_type, copy=False)).framed([], [end_id])
+    pieces = Ragged.of_repeats(-(-ids.sizes() // capacity))
+    start = pieces.positions() * capacity
+    length = np.minimum(ids.sizes()[pieces.values] - start, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(pieces.values),
+            "piece": pieces.positions().astype(np.int32),
+            "start": start,
+            "length": length,
+            "ids": Ragged.of_sizes(ids.values, length).to_binary(),
+        }
+    )
+
+
 def document_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, id_type: str = "<u4"
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for each document's ids followed by ``end_id``.
 
     Only a document of over ``capacity`` ids is cut: into full pieces and a last one with the rest.
-    ``start`` counts the document's ids before the piece, and ``ids`` is binary, of ``id_type``.
+    ``start`` counts the document's ids before the piece, and ``ids`` holds little-endian unsigned
+    32-bit integers.
 
     A null or empty text is one piece that holds just ``end_id``. Every row is a document of its
     own, even if it is repeated or its id is null. Other columns are ignored.
@@ -26,20 +47,7 @@ def document_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, LARGE_BLOCK):
-            ids = vocabulary.encode(block["text"])
-            ids = ids.with_values(ids.values.astype(id_type, copy=False)).framed([], [end_id])
-            pieces = Ragged.of_repeats(-(-ids.sizes() // capacity))
-            start = pieces.positions() * capacity
-            length = np.minimum(ids.sizes()[pieces.values] - start, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"].take(pieces.values),
-                    "piece": pieces.positions().astype(np.int32),
-                    "start": start,
-                    "length": length,
-                    "ids": Ragged.of_sizes(ids.values, length).to_binary(),
-                }
-            )
+            yield cut_into_pieces(block, vocabulary, capacity, end_id, "<u4")
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return docs.select(doc_id(), "text").mapInArrow(cut, schema)

@@ -115,7 +115,7 @@ def training_matrices(
     end = vocabulary.special_ids["<|endoftext|>"]
     path = new_path(spark, "matrices")
     layout = Layout(SEQUENCE_LENGTH, end_id=end, pad_id=end)
-    write_token_matrices(documents(spark, data_dir), vocabulary, path, layout)
+    write_token_matrices(table(spark, data_dir, "documents"), vocabulary, path, layout)
     return spark.read.parquet(path)
 
 

@@ -1,9 +1,10 @@
-"""Write a corpus as matrices of token ids, packed and ready for a trainer to read."""
+"""Write a corpus as matrices of token ids, packed and ready for a trainer to read.
+
+The task that encodes documents also packs them, a few million ids at a time, so no id is shuffled.
+"""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +13,17 @@ from pyspark.sql import functions as F
 
 from milepost.llm.best_fit import best_fit_decreasing
 from milepost.llm.bpe import Vocabulary
-from milepost.llm.limits import BYTES_PER_MATRIX
-from milepost.llm.pieces import document_pieces
+from milepost.llm.limits import IDS_PER_PACKING
+from milepost.llm.pieces import cut_into_pieces
 from milepost.llm.ragged import Ragged
+from milepost.llm.tables import doc_id
+from milepost.llm.text import LARGE_BLOCK, blocks
 
 _SEQUENCES = (
-    "shard int, row int, n_tokens int, id_type string, input_ids binary, position_ids binary, "
+    "row int, n_tokens int, id_type string, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<long>, doc_starts array<long>"
 )
 
-# What a piece costs a task besides its ids, so that many tiny documents also fill a shard.
-_BYTES_PER_ROW = 64
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,14 +39,20 @@ class Layout:
         return "<u2" if greatest < 2**16 else "<u4"
 
 
-def _lay_out(
-    batches: Iterator[pa.RecordBatch], layout: Layout, id_type: str
-) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    pieces = pa.Table.from_batches(batches)
-    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "piece", "ids")])
+def _pools(pieces: Iterator[pa.RecordBatch], ids: int) -> Iterator[pa.Table]:
+    """Gather batches of pieces until they hold this many ids."""
+    held, size = [], 0
+    for batch in pieces:
+        held.append(batch)
+        size += batch["length"].to_numpy().sum()
+        if size >= ids:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _lay_out(pieces: pa.Table, first_row: int, layout: Layout, id_type: str) -> pa.RecordBatch:
     packing = best_fit_decreasing(pieces["length"].to_numpy(), layout.length)
     order = np.lexsort((packing.offset, packing.bin))
     pieces, rows = pieces.take(order), len(packing.fill)
@@ -63,10 +69,9 @@ def _lay_out(
 
     piece_ends = (packing.offset[order] + ids.sizes()).astype(np.int32)
     ends = Ragged.of_sizes(piece_ends, np.bincount(packing.bin))
-    yield pa.record_batch(
+    return pa.record_batch(
         {
-            "shard": pa.repeat(pieces["shard"][0], rows),
-            "row": np.arange(rows, dtype=np.int32),
+            "row": np.arange(first_row, first_row + rows, dtype=np.int32),
             "n_tokens": packing.fill.astype(np.int32),
             "id_type": pa.repeat(id_type, rows),
             "input_ids": matrix(ids.values, layout.pad_id),
@@ -87,21 +92,27 @@ def packed_sequences(
     which the first ``n_tokens`` are real. Positions restart at 0 with each segment, and
     ``cu_seqlens`` has the segments' cumulative lengths from 0, as variable-length attention wants
     them. ``doc_ids`` and ``doc_starts`` say where each segment comes from. No id is lost: only a
-    document longer than a sequence is cut, and each shard is packed by best-fit decreasing.
+    document longer than a sequence is cut, and the pieces are packed by best-fit decreasing.
 
-    A null or empty text is a segment of just the end id. Repeated rows are all packed, a null id
-    stays null, and equal lengths go by id. Other columns are ignored, and no rows give no rows.
+    A shard is one partition of ``docs``, so repartition a table that is sorted by length. A null or
+    empty text is a segment of just the end id. Repeated rows are all packed, a null id stays null,
+    and equal lengths go in input order. Other columns are ignored, and no rows give no rows.
     """
-    # A text has about as many ids as bytes at most, so its size bounds what a task will hold.
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0]
-    shards = math.ceil((size or 1) / BYTES_PER_MATRIX.of(docs.sparkSession))
-    id_type = layout.id_type(vocabulary)
-    return (
-        document_pieces(docs, vocabulary, layout.length, layout.end_id, id_type)
-        .repartition(shards)
-        .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(partial(_lay_out, layout=layout, id_type=id_type), _SEQUENCES)
-    )
+    limit, id_type = IDS_PER_PACKING.of(docs.sparkSession), layout.id_type(vocabulary)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            cut_into_pieces(block, vocabulary, layout.length, layout.end_id, id_type)
+            for block in blocks(batches, LARGE_BLOCK)
+        )
+        rows = 0
+        for pool in _pools(pieces, limit):
+            sequences = _lay_out(pool, rows, layout, id_type)
+            rows += sequences.num_rows
+            yield sequences
+
+    sequences = docs.select(doc_id(), "text").mapInArrow(pack, _SEQUENCES)
+    return sequences.select(F.spark_partition_id().alias("shard"), "*")
 
 
 def write_token_matrices(

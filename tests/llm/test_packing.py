@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milepost.llm.best_fit import best_fit_decreasing, least_bins
-from milepost.llm.limits import BYTES_PER_MATRIX, PIECES_PER_TASK
+from milepost.llm.limits import IDS_PER_PACKING, PIECES_PER_TASK
 from milepost.llm.packing import pack_pieces
 from milepost.llm.pieces import document_pieces
 from milepost.llm.token_matrices import Layout, as_matrix, packed_sequences, write_token_matrices
@@ -94,8 +94,7 @@ def test_odd_rows_are_cut_and_placed_without_loss(spark, word_bpe):
 
 
 @pytest.mark.parametrize("pad_id, id_type", [(50256, "<u2"), (70_000, "<u4")])
-def test_written_matrices_hold_every_id(spark, byte_bpe, set_limit, tmp_path, pad_id, id_type):
-    set_limit(BYTES_PER_MATRIX, 300_000)
+def test_written_matrices_hold_every_id(spark, byte_bpe, tmp_path, pad_id, id_type):
     vocabulary, library = byte_bpe
     rng = random.Random(10)
     rows = corpus.odd_rows() + [(n, corpus.prose(rng, rng.randint(1, 90))) for n in range(10, 300)]
@@ -124,5 +123,14 @@ def test_written_matrices_hold_every_id(spark, byte_bpe, set_limit, tmp_path, pa
     assert found == expected
 
 
+def test_a_long_partition_is_packed_in_pools_and_numbered_through(spark, byte_bpe):
+    session = spark.newSession()
+    session.conf.set(IDS_PER_PACKING.key, 10)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    docs = corpus.documents(session, ["a"] * 12).coalesce(1)
+    sequences = packed_sequences(docs, byte_bpe[0], Layout(length=8)).collect()
+    assert [(row.row, row.n_tokens) for row in sequences] == list(enumerate([8, 2, 8, 2, 4]))
+
+
 def test_no_documents_give_no_sequences(spark, byte_bpe):
     assert packed_sequences(corpus.documents(spark, []), byte_bpe[0]).count() == 0
