@@ -25,6 +25,7 @@ _TOO_LONG = 2.0**31
 _CLASSES_PER_DOUBLING = 4
 
 _SEED_CANDIDATES = 256
+_TASKS_PER_CORE = 4
 
 
 def quantize(embedding: Column | str, scale: int = 256) -> Column:
@@ -44,6 +45,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return measured.where(F.col("id").isNotNull() & (F.col("length") < _TOO_LONG))
 
 
+def _components() -> Column:
+    return F.sum(F.array_size("vector") + 1)
+
+
+def _total_components(vectors: DataFrame) -> int:
+    return vectors.agg(_components()).first()[0] or 1
+
+
+def _length_classes(candidates: DataFrame) -> DataFrame:
+    """Each class's ``longest`` vector, and ``shards`` enough to fit tasks and occupy all cores."""
+    spark = candidates.sparkSession
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    per_shard = min(COMPONENTS_PER_TASK.of(spark), _total_components(candidates) / tasks)
+    shards = F.ceil(_components() / per_shard).alias("shards")
+    return materialize(candidates.groupBy("class").agg(F.max("length").alias("longest"), shards))
+
+
 def _matrices(*tables: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     """The vectors of each table, filled up with zeros to one width."""
     sizes = [pc.list_value_length(table["vector"]).to_numpy() for table in tables]
@@ -88,18 +106,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     answered once, for its least vector. Other columns are ignored, and either table may be empty.
     """
     spark = candidates.sparkSession
-    limit = COMPONENTS_PER_TASK.of(spark)
-    components = F.sum(F.array_size("vector") + 1)
     length_class = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.col("length") + 1))
     with scratch_scope(spark) as keep:
         candidates = materialize(_usable(candidates).withColumn("class", length_class))
+        classes = _length_classes(candidates)
         queries = _usable(queries).groupBy("id").agg(F.min(F.struct("vector", "length")).alias("v"))
         queries = materialize(_with_floors(queries.select("id", "v.*"), candidates, k))
-        query_blocks = math.ceil((queries.agg(components).first()[0] or 1) / limit)
-        classes = candidates.groupBy("class").agg(
-            F.max("length").alias("longest"), F.ceil(components / limit).alias("shards")
-        )
-        classes = materialize(classes)
+        query_blocks = math.ceil(_total_components(queries) / COMPONENTS_PER_TASK.of(spark))
 
         stocked = (
             candidates.join(F.broadcast(classes), "class")
