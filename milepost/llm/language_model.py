@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,12 @@ _BYTES_PER_ROW = 8
 # Multiplier and prime modulus of the minimal standard generator, which here scatters word pairs.
 _SCATTER, _PRIME = 48271, 2**31 - 1
 
+# Arrow batches of the model that are packed together.
+_BATCHES_PER_PARCEL = 50
+_WEIGHT_BITS = 32
+
 _REQUESTS = "shard long, doc_id array<long>, size array<int>, grams array<binary>"
+_PARCELS = "shard long, size long, grams array<binary>, weights array<binary>"
 
 
 @dataclass(frozen=True)
@@ -73,17 +79,40 @@ def _shard_of(last_two_symbols, shards: int):
     return last_two_symbols * _SCATTER % _PRIME % shards
 
 
-def _pack(grams: np.ndarray, order: int) -> list[pa.Buffer]:
-    """Compress each byte of the n-grams apart, since each has its own few frequent values."""
-    planes = grams.astype("<i8").view(np.uint8).reshape(-1, 8).T[: order * SYMBOL_BITS // 8]
+def _pack(numbers: np.ndarray, bits: int) -> list[bytes]:
+    """Compress each byte of the numbers apart, since each has its own few frequent values."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[: bits // 8]
     return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
 
 
 def _unpack(planes: list[bytes], count: int) -> np.ndarray:
-    grams = np.zeros((count, 8), dtype=np.uint8)
+    numbers = np.zeros((count, 8), dtype=np.uint8)
     for place, plane in enumerate(planes):
-        grams[:, place] = np.frombuffer(pa.decompress(plane, count, "zstd"), np.uint8)
-    return grams.view("<i8").ravel()
+        numbers[:, place] = np.frombuffer(pa.decompress(plane, count, "zstd"), np.uint8)
+    return numbers.view("<i8").ravel()
+
+
+def _parcels(
+    batches: Iterator[pa.RecordBatch], order: int, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """The model's rows, packed by shard. One by one they would make a far larger shuffle."""
+    while gathered := list(islice(batches, _BATCHES_PER_PARCEL)):
+        rows = pa.Table.from_batches(gathered).sort_by("gram")
+        grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
+        shard, places = group_by(_shard_of(grams & last_symbols(2), shards))
+        yield pa.record_batch(
+            {
+                "shard": shard,
+                "size": places.sizes(),
+                "grams": [_pack(grams[own], order * SYMBOL_BITS) for own in places],
+                "weights": [_pack(weights[own], _WEIGHT_BITS) for own in places],
+            }
+        )
+
+
+def _contents(parcels: pa.Table, column: str) -> np.ndarray:
+    parts = map(_unpack, parcels[column].to_pylist(), parcels["size"].to_pylist())
+    return np.concatenate([np.zeros(0, dtype=np.int64), *parts])
 
 
 def _requests(
@@ -100,17 +129,17 @@ def _requests(
                 "shard": shard,
                 "doc_id": pa.ListArray.from_arrays(bounds, block["doc_id"].take(senders.values)),
                 "size": pa.ListArray.from_arrays(bounds, sizes.astype(np.int32)),
-                "grams": [_pack(grams.values[own], order) for own in places],
+                "grams": [_pack(grams.values[own], order * SYMBOL_BITS) for own in places],
             }
         )
 
 
 def _look_up(requests: pa.Table, shard: pa.Table, order: int, of_symbol: np.ndarray) -> pa.Table:
     """For each requesting document, the number and summed weight of its n-grams in this shard."""
-    places, known = pd.Index(shard["gram"].to_numpy()).factorize()
+    places, known = pd.Index(_contents(shard, "grams")).factorize()
     # An unknown n-gram is given the place -1, which is the extra one at the end.
     weight_or_zero = np.zeros(len(known) + 1, dtype=np.int32)
-    np.add.at(weight_or_zero, places, shard["weight"].to_numpy())
+    np.add.at(weight_or_zero, places, _contents(shard, "weights").astype(np.int32))
     totals = [np.zeros(0, dtype=np.int64)]
     for sizes, planes in zip(requests["size"], requests["grams"]):
         sizes = sizes.values.to_numpy()
@@ -167,7 +196,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     requests = texts.mapInArrow(ask, _REQUESTS).withColumn("group", F.spark_partition_id() % groups)
     stocked = (
         model.weights.where(F.col("gram") > MOST_SYMBOLS)
-        .withColumn("shard", _shard_of(F.col("gram").bitwiseAND(last_symbols(2)), shards))
+        .mapInArrow(partial(_parcels, order=order, shards=shards), _PARCELS)
         .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     )
     answers = (
