@@ -31,7 +31,7 @@ from milepost.llm.ngrams import (
 )
 from milepost.llm.ragged import Ragged, group_by
 from milepost.llm.tables import doc_id, release_shuffle_files, whole_text
-from milepost.llm.text import LARGE_BLOCK, NGRAM_BLOCK, blocks
+from milepost.llm.text import NGRAM_BLOCK, blocks
 
 _LEAST_SHARDS = 16
 
@@ -66,7 +66,7 @@ def train_language_model(docs: DataFrame, order: int = 3, words: int = 4096) ->
     alphabet = learn_alphabet(texts, words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, LARGE_BLOCK):
+        for block in blocks(batches, NGRAM_BLOCK):
             grams = ngrams(alphabet.symbols(block["text"]), order).values
             yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
 

@@ -12,7 +12,7 @@ from milepost.llm.ragged import Ragged
 
 # Work per byte is fastest in blocks that fit the processor's cache. Work per distinct word is
 # cheapest in large blocks, where most words recur. N-grams take several numbers per word.
-SMALL_BLOCK, NGRAM_BLOCK, LARGE_BLOCK = 2**18, 2**22, 2**23
+SMALL_BLOCK, NGRAM_BLOCK, LARGE_BLOCK = 2**18, 2**21, 2**23
 
 
 def blocks(
