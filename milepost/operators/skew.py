@@ -15,8 +15,9 @@ from milepost.limits import (
 )
 from milepost.workspace import materialize
 
-# The bound on the broadcast list of hot keys. Any other key holds a tiny share and joins unsplit.
-_HOT_KEYS = 10_000
+# Hot keys are listed by a slot of their hash, so the list is bounded however many they are. A key
+# that shares a hot key's slot is split along with it, which changes no result.
+_SLOTS = 2**18
 
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
@@ -33,30 +34,40 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES.of(df.sparkSession)
 
 
-def _hot_keys(sides: Mapping[str, DataFrame], keys: list[str], limit: Limit) -> DataFrame | None:
-    """The keys that have over ``limit`` rows on some side, with each side's number of pieces."""
+def key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys of both tables, even where their types differ."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*[F.col(key).cast(field.dataType) for key, field in zip(keys, common)])
+
+
+def _slot(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    # Null has a hash too, so a crowd of null keys is spread out like any other.
+    return F.pmod(key_hash(left, right, keys), F.lit(_SLOTS))
+
+
+def _hot_slots(
+    sides: Mapping[str, DataFrame], keys: list[str], slot: Column, limit: Limit
+) -> DataFrame | None:
+    """The slots of keys with over ``limit`` rows on some side, and each side's number of pieces."""
     tagged = [df.select(*keys, F.lit(name).alias("_side")) for name, df in sides.items()]
     spark = tagged[0].sparkSession
     pieces = [F.ceil(F.count_if(F.col("_side") == name) / limit.of(spark)) for name in sides]
-    most = F.array_max(F.array(*sides))
-    heaviest = (
+    hot = (
         reduce(DataFrame.union, tagged)
         .groupBy(*keys)
         .agg(*[F.greatest(count, F.lit(1)).alias(name) for name, count in zip(sides, pieces)])
-        .where(most > 1)
-        .orderBy(most.desc())
-        .limit(_HOT_KEYS)
+        .where(F.array_max(F.array(*sides)) > 1)
+        .groupBy(slot.alias("_slot"))
+        .agg(*[F.max(name).alias(name) for name in sides])
     )
-    found = heaviest.collect()
-    return spark.createDataFrame(found, heaviest.schema) if found else None
+    found = hot.collect()
+    return spark.createDataFrame(found, hot.schema) if found else None
 
 
-def _salt(df: DataFrame, hot: DataFrame, keys: list[str], own: str | None) -> DataFrame:
+def _salt(df: DataFrame, hot: DataFrame, slot: Column, own: str | None) -> DataFrame:
     """Add a salt per side of ``hot``: one piece of the ``own`` side, and every piece of others."""
-    sides = [name for name in hot.columns if name not in keys]
-    pieces = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), *sides))
-    # Structs that hold nulls are equal, so a crowd of null keys is spread out too.
-    salted = df.withColumn("_hot", F.struct(*keys)).join(pieces, "_hot", "left").drop("_hot")
+    sides = [name for name in hot.columns if name != "_slot"]
+    salted = df.withColumn("_slot", slot).join(F.broadcast(hot), "_slot", "left").drop("_slot")
     for side in sides:
         count = F.coalesce(side, F.lit(1))
         one, every = F.pmod(F.xxhash64(*df.columns), count), F.sequence(F.lit(0), count - 1)
@@ -73,10 +84,11 @@ def salted_join(
     left, left_semi or left_anti.
     """
     keys = list(on)
-    hot = _hot_keys({"_salt": rows}, keys, ROWS_PER_TASK)
+    slot = _slot(rows, other, keys)
+    hot = _hot_slots({"_salt": rows}, keys, slot, ROWS_PER_TASK)
     if hot is None:
         return rows.join(other, keys, how)
-    rows, other = _salt(rows, hot, keys, "_salt"), _salt(other, hot, keys, None)
+    rows, other = _salt(rows, hot, slot, "_salt"), _salt(other, hot, slot, None)
     return rows.join(other, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -89,9 +101,10 @@ def pairing_join(
     of its own. With ``left_semi``, a row may therefore come out once per piece of ``right``.
     """
     keys = [key]
-    hot = _hot_keys({"_left": left, "_right": right}, keys, POINTS_PER_TASK)
+    slot = _slot(left, right, keys)
+    hot = _hot_slots({"_left": left, "_right": right}, keys, slot, POINTS_PER_TASK)
     if hot is not None:
-        left, right = _salt(left, hot, keys, "_left"), _salt(right, hot, keys, "_right")
+        left, right = _salt(left, hot, slot, "_left"), _salt(right, hot, slot, "_right")
         keys = [key, "_left", "_right"]
     renamed = {name: f"_other{name}" for name in keys}
     same_keys = [F.col(name) == F.col(other) for name, other in renamed.items()]

@@ -42,6 +42,15 @@ def test_salting_spreads_the_hot_key_even_if_it_is_null(without_broadcast, key):
     assert busiest < 1000
 
 
+def test_every_hot_key_is_split_however_many_there_are(without_broadcast):
+    without_broadcast.conf.set(ROWS_PER_TASK.key, "1")
+    facts = without_broadcast.range(12_000 * 24).selectExpr("id", "id DIV 24 AS key")
+    lookup = without_broadcast.range(12_000).selectExpr("int(id) AS key")
+    joined = lookup_join(facts, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+    split = joined.groupBy("key").agg(F.expr("count(*) = 24 AND min(task) < max(task) AS split"))
+    assert split.where("split").count() == 12_000
+
+
 def test_broadcast_goes_by_measured_size(spark, set_limit):
     set_limit(BROADCAST_BYTES, 1000)
     assert fits_broadcast(spark.range(10))
