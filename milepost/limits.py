@@ -21,6 +21,9 @@ class Limit:
 # The largest measured table that is copied to every executor.
 BROADCAST_BYTES = Limit("spark.milepost.broadcastBytes", 32 * 2**20)
 
+# The most words of 64 bits in a Bloom filter that is copied to every executor in a table's stead.
+FILTER_WORDS = Limit("spark.milepost.filterWords", 2**20)
+
 # A join key with more rows than this is split over several tasks.
 ROWS_PER_TASK = Limit("spark.milepost.rowsPerTask", 1_000_000)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from milepost import files
+from milepost.operators.bloom import bulky_join
 from milepost.operators.skew import lookup_join
 from milepost.operators.snapshots import with_archive_key
 from milepost.schemas.snapshots import DELIVERY_ORDER, SNAPSHOT
@@ -47,7 +48,7 @@ class SnapshotArchive(PartitionedTable):
         rows = with_archive_key(snapshots)
         stored = self._stored_on_dates_of(rows)
         if stored is not None:
-            rows = lookup_join(rows, stored.select("snapshot_id"), ["snapshot_id"], "left_anti")
+            rows = bulky_join(rows, stored.select("snapshot_id"), "snapshot_id", "left_anti")
         self.add(rows)
 
     def put(self, snapshots: DataFrame) -> None:
@@ -61,7 +62,7 @@ class SnapshotArchive(PartitionedTable):
                 return
             delivery = F.struct(*DELIVERY_ORDER)
             held = materialize(stored.groupBy("archive_key").agg(F.max(delivery).alias("held")))
-            rows = lookup_join(rows, held, ["archive_key"], "left")
+            rows = bulky_join(rows, held, "archive_key", "left")
             self.add(rows.where("held IS NULL").drop("held"))
             replacements = materialize(rows.where(delivery > F.col("held")).drop("held"))
             if not replacements.isEmpty():
@@ -103,5 +104,5 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     delivery = F.struct(*DELIVERY_ORDER)
     totals = F.max(delivery).alias("last"), F.count("*").alias("deliveries")
     last = materialize(rows.groupBy("archive_key").agg(*totals).where("deliveries > 1"))
-    joined = lookup_join(rows, last, ["archive_key"], "left")
+    joined = bulky_join(rows, last, "archive_key", "left")
     return joined.where(F.isnull("last") | (delivery == F.col("last"))).select(*rows.columns)
