@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from milepost.llm.measures import CharacterSets, Measure
 from milepost.llm.similarity import similarity_classes
-from milepost.llm.tables import beside_texts, document_key
+from milepost.llm.tables import document_key
+from milepost.operators.bloom import bulky_join
 from milepost.operators.evaluation import with_columns_once
 from milepost.workspace import scratch_scope
 
@@ -48,7 +49,7 @@ def drop_repeated_lines(docs: DataFrame, measure: Measure = CharacterSets()) ->
     alike. Other columns pass through, but for an old ``lines_removed``. No rows give no rows.
     """
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    rows = rows.join(beside_texts(_repeated_lines(docs, measure)), "document", "left")
+    rows = bulky_join(rows, _repeated_lines(docs, measure), "document", "left")
     rows = with_columns_once(
         rows, lines=F.when(F.col("repeats").isNotNull(), F.split("row.text", "\n"))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from milepost.llm.measures import Measure, WordBags
 from milepost.llm.similarity import similarity_classes
-from milepost.llm.tables import beside_texts, document_key, whole_text
+from milepost.llm.tables import document_key, whole_text
+from milepost.operators.bloom import bulky_join
 from milepost.workspace import materialize
 
 
@@ -45,9 +46,9 @@ def drop_near_duplicates(docs: DataFrame, measure: Measure = WordBags()) -> Data
         .drop("count")
     )
     rows = docs.select(document_key().alias("place"), F.struct("*").alias("row"))
-    kept = rows.join(beside_texts(verdicts.select("place")), "place", "left_anti")
+    kept = bulky_join(rows, verdicts.select("place"), "place", "left_anti")
     repeated = verdicts.where("stays").select("place")
     if not repeated.isEmpty():
-        copies = rows.join(beside_texts(repeated), "place", "left_semi")
+        copies = bulky_join(rows, repeated, "place", "left_semi")
         kept = kept.union(copies.dropDuplicates(["place"]))
     return kept.select("row.*")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.language_model import perplexities, train_language_model
-from milepost.llm.tables import beside_texts, doc_id, whole_text
+from milepost.llm.tables import doc_id, whole_text
+from milepost.operators.bloom import bulky_join
 from milepost.operators.skew import lookup_join
 from milepost.workspace import materialize, scratch_scope
 
@@ -58,7 +59,7 @@ def judge_quality(
         rows = docs.select(doc_id(), whole_text(), F.struct("lang").alias("language"))
         # Going by the text keeps copies on one side.
         set_aside = F.pmod(F.xxhash64("text"), F.lit(rule.calibration_share)) == 0
-        training = rows.where(~set_aside).join(beside_texts(trusted), "doc_id", "left_semi")
+        training = bulky_join(rows.where(~set_aside), trusted, "doc_id", "left_semi")
         model = train_language_model(training, rule.order, rule.words)
 
         measured = perplexities(rows, model).withColumnRenamed("doc_id", "measured_id")
@@ -87,4 +88,4 @@ def keep_quality(
     key = F.struct(doc_id(), "lang").alias("key")
     unlikely = judge_quality(docs, trusted_ids, rule).where("perplexity > threshold").select(key)
     rows = docs.where(_has_words()).select(key, F.struct("*").alias("row"))
-    return rows.join(beside_texts(unlikely), "key", "left_anti").select("row.*")
+    return bulky_join(rows, unlikely, "key", "left_anti").select("row.*")

@@ -19,10 +19,10 @@ from milepost.llm.pieces import document_pieces
 from milepost.llm.quality import judge_quality
 from milepost.llm.secret_rules import SHAPE_RULES
 from milepost.llm.secret_scan import find_secrets
-from milepost.llm.tables import beside_texts
 from milepost.llm.token_matrices import Layout, write_token_matrices
 from milepost.llm.toxicity import score_toxicity, train_toxicity_model
 from milepost.llm.vector_search import quantize, top_inner_products
+from milepost.operators.bloom import bulky_join
 from milepost.operators.skew import spread
 from milepost.plans.inputs import table
 from milepost.workspace import new_path
@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     texts = documents(spark, data_dir).select("doc_id", "text")
     labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity_model(texts.join(beside_texts(labels), "doc_id"))
+    model = train_toxicity_model(bulky_join(texts, labels, "doc_id"))
     return score_toxicity(texts, model).select(
         "doc_id",
         held_out.alias("held_out"),

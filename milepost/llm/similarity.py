@@ -21,6 +21,7 @@ from milepost.llm.limits import BYTES_PER_TILE, TILE_ROWS
 from milepost.llm.measures import Measure
 from milepost.llm.tables import release_shuffle_files
 from milepost.llm.verification import link_tile, list_elements, verify_pairs
+from milepost.operators.bloom import bulky_join
 from milepost.operators.components import connected_components, relabel
 from milepost.operators.skew import lookup_join, salted_join
 from milepost.workspace import materialize, scratch_scope
@@ -134,7 +135,7 @@ def _near_copies(units: DataFrame, measure: Measure, count: int) -> DataFrame:
     units = units.select(F.xxhash64("text").alias("node"), "text")
     members = materialize(shared_buckets(units, measure, count))
     release_shuffle_files(units.sparkSession)
-    candidates = lookup_join(units, members.select("node").distinct(), ["node"], "left_semi")
+    candidates = bulky_join(units, members.select("node").distinct(), "node", "left_semi")
     texts = materialize(candidates.groupBy("node").agg(F.min("text").alias("text")))
 
     followers = _followers(members)

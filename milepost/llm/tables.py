@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.llm.text import LARGE_BLOCK, blocks
-from milepost.operators.skew import fits_broadcast
 
 
 def doc_id() -> Column:
@@ -27,14 +26,6 @@ def document_key() -> Column:
     return F.struct(unnamed, doc_id(), F.xxhash64(whole_text()).alias("content"))
 
 
-def beside_texts(narrow: DataFrame) -> DataFrame:
-    """Prepare a narrow table, which is read twice, for a join with texts.
-
-    If it measures small it goes to the texts. Otherwise they are shuffled but need no sorting.
-    """
-    return F.broadcast(narrow) if fits_broadcast(narrow) else narrow.hint("shuffle_hash")
-
-
 def with_computed(
     df: DataFrame,
     inputs: Sequence[str],

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from milepost.llm.kneser_ney import discounts
 from milepost.llm.lexicon import SHARED, Lexicon, learn_lexicon
 from milepost.llm.ngrams import SYMBOL_BITS, ngrams
-from milepost.llm.tables import whole_text, with_computed
+from milepost.llm.tables import release_shuffle_files, whole_text, with_computed
 from milepost.llm.text import LARGE_BLOCK, blocks
 
 # A text is normalised as if it had this many more words, so that one word cannot sway a short one.
@@ -120,6 +120,7 @@ def train_toxicity_model(examples: DataFrame, most_terms: int = 1500) -> Toxicit
     """
     examples = examples.select(whole_text(), F.col("toxic").cast("boolean")).dropna()
     lexicon = learn_lexicon(examples, most_terms)
+    release_shuffle_files(examples.sparkSession)
     model = ToxicityModel(lexicon, _log_ratios(examples, lexicon))
     histogram = (
         with_computed(examples, ["text"], lambda texts: [model.margins(texts)], "margin double")

@@ -64,7 +64,9 @@ def test_a_similarity_of_exactly_the_threshold_links_and_a_tile_returns_a_forest
     assert link_tile(copies, WordBags()).num_rows == 49
 
 
-def test_one_of_each_class_stays_among_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_one_of_each_class_stays_among_odd_rows(spark, set_limit, broadcast_bytes):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
     rows = corpus.odd_rows()
     long_copy = (7, rows[-1][1] + " more")
     docs = corpus.with_clashing_columns(corpus.documents(spark, [*rows, long_copy]))
@@ -105,7 +107,9 @@ def test_the_first_line_of_each_component_stays(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_lines_of_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_lines_of_odd_rows(spark, set_limit, broadcast_bytes):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
     rows = [*corpus.odd_rows(), (8, "again\n" * 50_000), (None, "again\nnew")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     result = drop_repeated_lines(docs.selectExpr("*", "'old' AS lines_removed"))

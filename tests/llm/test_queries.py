@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from milepost.limits import BROADCAST_BYTES
 from milepost.llm import queries, queries_sql
 from tests.duck import assert_same_rows
 from tests.llm import corpus
@@ -117,6 +118,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
     assert len(cleaned) > 0.65 * len(texts)
 
 
+@pytest.mark.parametrize("query", [queries.toxicity_scores, corpus_pipeline.run])
+def test_results_are_the_same_when_no_lookup_can_be_broadcast(spark, set_limit, data_root, query):
+    def result() -> list:
+        placement = "sequence_id", "offset"
+        return sorted(query(spark, f"{data_root}/sf0.001").drop(*placement).collect())
+
+    expected = result()
+    set_limit(BROADCAST_BYTES, 0)
+    assert expected and result() == expected
+
+
 def test_the_pipeline_on_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{data_dir}/{name}").slice(0, 0), tmp_path / name)
