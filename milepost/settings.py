@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options. On a mounted folder Hadoop would put a checksum file beside every part, and without
+# its native library it starts a process for each file that it makes. Parquet has its own checksums.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""

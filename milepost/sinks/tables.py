@@ -11,15 +11,9 @@ from milepost import files
 from milepost.operators.evaluation import with_fixed_plan
 from milepost.operators.validation import Checked
 from milepost.schemas.fields import TEXT, Field
-from milepost.settings import with_defaults
+from milepost.settings import NO_CHECKSUM_FILES, with_defaults
 from milepost.sources.tables import DatabaseTable, Table, scan_table, update_journal
 
-# On a mounted folder Hadoop would put a checksum file beside every part. Parquet has its own.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def declared_for_database(
     df: DataFrame, fields: Sequence[Field]
@@ -72,7 +66,7 @@ def write_partitioned(
     # Creating many small files is slow whatever their size, so keep them on several tasks.
     small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
     writer = with_defaults(df, small_tasks).hint("rebalance", *columns).write.partitionBy(*columns)
-    writer.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+    writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
     writer.parquet(path, "append" if mode == "append" else "overwrite")
 
 

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.files import OwnFolder
-from milepost.settings import is_local
+from milepost.settings import NO_CHECKSUM_FILES, is_local
 
 _application_folders: dict[str, OwnFolder] = {}
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
@@ -67,8 +67,9 @@ def materialize(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     gives the optimizer a true size, where estimates would grow with each pass of a loop.
     """
     path = f"{folder.path}/rows" if folder else new_path(df.sparkSession, "stage")
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.options(**NO_CHECKSUM_FILES).parquet(path, compression="zstd")
+    verified = df.sparkSession.read.option("parquet.page.verify-checksum.enabled", True)
+    return verified.schema(df.schema).parquet(path)
 
 
 class LoopTable:
