@@ -1,7 +1,7 @@
 """Score how likely a new accident alert is to concern a fatal crash, from its own fields."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ _SCORE_RANGES = {"confidence": (0, 5), "reliability": (5, 10), "report_rating":
 _NIGHT_ENDS = 5
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     features = []
     for name, (low, high) in _SCORE_RANGES.items():
         given = F.when(F.col(name).between(low, high), F.col(name) - low)
@@ -25,7 +25,7 @@ def _features() -> Column:
         features.append(F.col("alert_subtype") == ALERT_SUBTYPES.index(subtype) + 1)
     features += [F.col("road_type") == code for code in ROAD_LABELS]
     features.append(F.pmod(time_slot(F.col("millis"), HOUR_MILLIS), F.lit(24)) < _NIGHT_ENDS)
-    return array_to_vector(F.array(*[F.zeroifnull(value.cast("double")) for value in features]))
+    return [F.zeroifnull(value.cast("double")) for value in features]
 
 
 def score_alerts(training: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -37,7 +37,10 @@ def score_alerts(training: DataFrame, alerts: DataFrame) -> DataFrame:
     if not 0 < matches < total:
         return alerts.withColumn("score", F.lit((matches + 1) / (total + 2)))
     features = _features()
-    examples = training.select(features.alias("features"), F.expr("int(matched) AS label"))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    examples = training.select(vector, F.expr("int(matched) AS label"))
     model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples)
-    scored = model.transform(alerts.withColumn("features", features))
-    return scored.select(*alerts.columns, vector_to_array("probability")[1].alias("score"))
+    # The model's own transform sends its session to the tasks, which fails in Spark 4.1 once that
+    # session has observed a metric.
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
+    return alerts.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from milepost.models import fatal_alerts
 from milepost.models.revenue import estimate_revenue
 from milepost.models.road_type import RoadTypeModel
 from milepost.plans import estimates
@@ -112,3 +114,13 @@ def test_cell_estimates_from_a_handful_of_cells_are_finite(spark, odd_dir):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not statement(name)])
 def test_query_without_a_statement_gives_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_alerts_are_scored_in_a_session_that_has_observed_a_metric(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    columns = [f"int(id % 6) AS {name}" for name in fatal_alerts.INPUT_COLUMNS]
+    alerts = session.range(60).selectExpr(*columns, "id AS millis", "id % 6 > 3 AS matched")
+    scored = fatal_alerts.score_alerts(alerts, alerts).collect()
+    assert all((row.score > 0.5) == row.matched for row in scored)
+    assert sum(row.score for row in scored) == pytest.approx(20, abs=0.1)
