@@ -60,7 +60,8 @@ def _keep_shared(shard: pa.Table) -> pa.Table:
     )
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows[rows["bucket"].duplicated(keep=False) | (rows["bucket"] & _KNOWN_SHARED > 0)]
+        repeated = (rows["bucket"] & ~_KNOWN_SHARED).duplicated(keep=False)
+        return rows[repeated | (rows["bucket"] & _KNOWN_SHARED > 0)]
 
     # Copies of one text may come from several senders, and do not make a bucket shared.
     found = shared(shared(members).drop_duplicates())

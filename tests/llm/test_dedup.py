@@ -122,3 +122,20 @@ def test_lines_of_odd_rows(spark, set_limit, broadcast_bytes):
 @pytest.mark.parametrize("operator", [drop_near_duplicates, drop_repeated_lines])
 def test_no_documents(spark, operator):
     assert operator(corpus.documents(spark, [])).collect() == []
+
+
+def _case_variants_in_two_partitions(spark):
+    text = corpus.prose(random.Random(18), 40)
+    partitions = [[(0, text), (1, text.upper())], [(2, text.title())]]
+    rows = spark.sparkContext.parallelize(partitions, 2).flatMap(iter)
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_a_lone_document_joins_two_near_copies_in_another_partition(spark):
+    found = near_duplicate_classes(_case_variants_in_two_partitions(spark))
+    assert sorted(map(tuple, found.collect())) == [(n, 0, 3) for n in range(3)]
+
+
+def test_a_lone_line_joins_two_near_copies_in_another_partition(spark):
+    found = drop_repeated_lines(_case_variants_in_two_partitions(spark))
+    assert [row.lines_removed for row in sorted(found.collect())] == [0, 1, 1]
