@@ -1,23 +1,21 @@
-"""The symbols of the quality model: frequent words, and the shapes of all others.
+"""The symbols of the quality model: a hash of each word, with the word's shape in its low bits.
 
-Modelling rare words by their shape keeps the model indifferent to topic, yet sharp about shouting,
-stray symbols and lists. A word that merely repeats the one before becomes a symbol of its own with
-each further repeat, since a model of words alone finds "the the the" all too likely.
+Every word is a symbol of its own, so the vocabulary grows with the corpus. The shape is only the
+last level of back-off, which makes unseen shouting and stray marks cost more than unseen prose.
+A word that merely repeats the one before becomes a special symbol with each further repeat, since
+a model of words alone finds "the the the" all too likely.
 """
 
 import math
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from milepost.llm.ngrams import FIRST_FREE, MOST_SYMBOLS
+from milepost.llm.hashing import STEP, hash_strings, mix
 from milepost.llm.ragged import Ragged
-from milepost.llm.text import LARGE_BLOCK, blocks, number_words
+from milepost.llm.text import number_words
 
 _REPEATS = 8
 _LENGTH_STEPS = [1, 5, 9]
@@ -26,11 +24,19 @@ _MOST_MARKS = 3
 # Kinds of case, of characters, of length, of number of marks around a word, and of last mark.
 _SHAPES = (4, 3, len(_LENGTH_STEPS) + 1, _MOST_MARKS + 1, 3)
 
-_FIRST_SHAPE = FIRST_FREE + _REPEATS
-_FIRST_WORD = _FIRST_SHAPE + math.prod(_SHAPES)
+# The end of a text is shape 0, and the n-th repeat shape n. Those of words follow.
+_FIRST_WORD_SHAPE = 1 + _REPEATS
+SHAPE_COUNT = _FIRST_WORD_SHAPE + math.prod(_SHAPES)
+SHAPE_BITS = SHAPE_COUNT.bit_length()
+SHAPE_MASK = 2**SHAPE_BITS - 1
 
-# Rarer words never get a symbol, so that even a small corpus shows the model what shapes do.
-_LEAST_COUNT = 5
+
+def _symbols(hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    return (mix(hashes + STEP) >> 1).view(np.int64) & ~SHAPE_MASK | shapes
+
+
+_SPECIAL = _symbols(np.arange(SHAPE_COUNT + 1, dtype=np.uint64), np.arange(SHAPE_COUNT + 1))
+START, END = int(_SPECIAL[SHAPE_COUNT]), int(_SPECIAL[0])
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -50,38 +56,10 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return np.ravel_multi_index(traits, _SHAPES)
 
 
-class Alphabet:
-    def __init__(self, words: list[str]):
-        self.words = pa.array(words, pa.string())
-        # Every symbol but 0 and START can come next in a text.
-        self.size = _FIRST_WORD + len(words) - 2
-        if self.size >= MOST_SYMBOLS:
-            raise ValueError(f"At most {MOST_SYMBOLS - _FIRST_WORD} words can have a symbol.")
-
-    def symbols(self, texts: pa.Array) -> Ragged:
-        """One symbol for each word between white space."""
-        words, numbers = number_words(texts)
-        known = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        of_word = np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + _shapes(words))
-        repeat = Ragged.of_sizes(numbers.values, numbers.runs()[1]).positions()
-        of_repeat = FIRST_FREE - 1 + np.minimum(repeat, _REPEATS)
-        return numbers.with_values(np.where(repeat > 0, of_repeat, of_word[numbers.values]))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, LARGE_BLOCK):
-        words, numbers = number_words(block["text"])
-        yield pa.record_batch({"word": words, "count": np.bincount(numbers.values)})
-
-
-def learn_alphabet(texts: DataFrame, words: int) -> Alphabet:
-    """Give a symbol to the most frequent ``words`` in the non-null column ``text``."""
-    frequent = (
-        texts.mapInArrow(_count_words, "word string, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= _LEAST_COUNT)
-        .orderBy(F.desc("count"), "word")
-        .limit(words)
-    )
-    return Alphabet([row.word for row in frequent.collect()])
+def word_symbols(texts: pa.Array) -> Ragged:
+    """One symbol, never negative, for each word between white space."""
+    words, numbers = number_words(texts)
+    of_word = _symbols(hash_strings(Ragged.of_binary(words)), _FIRST_WORD_SHAPE + _shapes(words))
+    repeat = Ragged.of_sizes(numbers.values, numbers.runs()[1]).positions()
+    of_repeat = _SPECIAL[np.minimum(repeat, _REPEATS)]
+    return numbers.with_values(np.where(repeat > 0, of_repeat, of_word[numbers.values]))

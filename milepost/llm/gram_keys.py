@@ -1,0 +1,46 @@
+"""An n-gram of hashed symbols as one 64-bit key, the same from columns and from arrays.
+
+Each symbol is rotated by its distance from the end, and all are combined by exclusive or. A single
+symbol is thus its own key. The keys of longer n-grams are made negative, and 0 is the empty one.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from milepost.llm.alphabet import END, START
+from milepost.llm.ragged import Ragged
+
+_ROTATION = 21
+_SIGN = -(2**63)
+
+HIGHEST_ORDER = 64 // _ROTATION + 1
+
+
+def gram_key(symbols: Sequence[Column | str]) -> Column:
+    """The key of the n-gram whose symbols are in these columns, in reading order."""
+    key = F.lit(0).cast("long")
+    for back, symbol in enumerate(reversed(symbols)):
+        bits = _ROTATION * back
+        rotated = F.shiftleft(symbol, bits).bitwiseOR(F.shiftrightunsigned(symbol, -bits % 64))
+        key = key.bitwiseXOR(rotated)
+    return key.bitwiseOR(_SIGN) if len(symbols) > 1 else key
+
+
+def gram_symbols(texts: Ragged, order: int) -> list[np.ndarray]:
+    """In columns, the n-gram that ends at each symbol of each text, and at the END after it."""
+    framed = texts.framed([START] * (order - 1), [END]).values
+    ends = np.flatnonzero(framed != START)
+    return [framed[ends - back] for back in reversed(range(order))]
+
+
+def ending_keys(symbols: Sequence[np.ndarray]) -> np.ndarray:
+    """For each n-gram in these columns, a row with the keys of its last 1, 2, ... symbols."""
+    keys = np.empty((len(symbols[0]), len(symbols)), dtype=np.int64)
+    keys[:, 0] = key = symbols[-1]
+    for back in range(1, len(symbols)):
+        symbol, bits = symbols[-1 - back].view(np.uint64), _ROTATION * back
+        keys[:, back] = key = key ^ (symbol << bits | symbol >> 64 - bits).view(np.int64) | _SIGN
+    return keys

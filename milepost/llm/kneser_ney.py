@@ -1,21 +1,29 @@
 """Estimate an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) from counts.
 
-No group in the joins here can be larger than the alphabet, however frequent a word is.
+Single words back off to a guess. It picks a shape by how many distinct words have it, plus one, and
+takes every shape to hold one word more than the model knows in all.
 
 The model is a table of weights that simply add up. An n-gram's weight is the log of how much more
 likely it is than backing off would make it, plus the log of the back-off factor that applies after
-it. The log-likelihood of a text is then that of uniform guessing plus the weights of all n-grams
-in it, of every order, so each can be looked up on its own.
+it. The log-likelihood of a text is then that of guessing its symbols plus the weights of all
+n-grams in it, of every order, so each can be looked up on its own.
 """
 
+import math
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.ngrams import SYMBOL_BITS, last_symbols
-from milepost.llm.tables import release_shuffle_files
-from milepost.workspace import materialize, scratch_scope
+from milepost.files import OwnFolder
+from milepost.limits import ROWS_PER_TASK
+from milepost.llm.alphabet import SHAPE_BITS, SHAPE_COUNT, SHAPE_MASK
+from milepost.llm.gram_keys import gram_key
+from milepost.llm.limits import ESTIMATION_PASSES, NGRAMS_PER_SHARD
+from milepost.llm.tables import in_passes, release_shuffle_files
+from milepost.operators.skew import salted_join
+from milepost.workspace import materialize, new_path, scratch_scope
 
 # Weights are whole numbers of this many per nat, so their sums do not depend on the order.
 UNITS_PER_NAT = 2**12
@@ -34,58 +42,127 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return estimates if min(estimates) > 0 else _USUAL_DISCOUNTS
 
 
-def _interpolate(
-    counts: DataFrame, order: int, lower: DataFrame | None, alphabet: int
-) -> tuple[DataFrame, DataFrame]:
-    """``gram, probability, gain`` for one order, and ``context, backoff`` for its contexts."""
+def _discount(counts: DataFrame) -> Column:
     count = F.col("count")
     taken = discounts(*counts.agg(*[F.count_if(count == n) for n in (1, 2, 3, 4)]).first())
-    discount = F.when(count == 1, taken[0]).when(count == 2, taken[1]).otherwise(taken[2])
-    counts = counts.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
-    contexts = materialize(
-        counts.groupBy("context").agg(
-            F.sum(count).alias("total"), (F.sum(discount) / F.sum(count)).alias("backoff")
-        )
-    )
-    own = (count - discount) / F.col("total")
-    grams = counts.join(contexts, "context").select("gram", own.alias("own"), "backoff")
-    if lower is None:
-        grams = grams.withColumn("lower", F.lit(1 / alphabet))
-    else:
-        suffix = F.col("gram").bitwiseAND(last_symbols(order - 1))
-        shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-        grams = grams.withColumn("suffix", suffix).join(shorter, "suffix")
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = (F.col("own") + backed_off).alias("probability")
-    gain = F.log1p(F.col("own") / backed_off).alias("gain")
-    return grams.select("gram", probability, gain), contexts
+    return F.when(count == 1, taken[0]).when(count == 2, taken[1]).otherwise(taken[2])
 
 
-def estimate_weights(counts: DataFrame, order: int, alphabet: int) -> DataFrame:
-    """``gram, weight`` from partial ``gram, count`` rows of the highest order.
+def _guesses(words: DataFrame, shape: Column) -> np.ndarray:
+    """The chance of guessing one given symbol of each shape."""
+    seen = np.zeros(SHAPE_COUNT)
+    for number, count in words.groupBy(shape).count().collect():
+        seen[number] = count
+    return (seen + 1) / (seen.sum() + SHAPE_COUNT) / (seen.sum() + 1)
 
-    ``alphabet`` is the number of symbols that can follow. An n-gram may have two rows, to be added.
-    """
-    spark = counts.sparkSession
 
-    def weights(rows: DataFrame, gram: str, nats: Column) -> DataFrame:
-        weight = F.rint(nats * UNITS_PER_NAT).cast("int")
-        return rows.select(F.col(gram).alias("gram"), weight.alias("weight"))
+def _weights(rows: DataFrame, symbols: list[str], nats: Column) -> DataFrame:
+    weight = F.rint(nats * UNITS_PER_NAT).cast("int")
+    return rows.select(gram_key(symbols).alias("gram"), weight.alias("weight"))
 
-    with scratch_scope(spark) as keep:
-        levels = [materialize(counts.groupBy("gram").agg(F.sum("count").alias("count")))]
-        release_shuffle_files(spark)
-        for shorter in range(order - 1, 0, -1):
+
+def _join(grams: DataFrame, other: DataFrame, symbols: list[str]) -> DataFrame:
+    """Join rows that tell how many ``partners`` they have. A frequent word may have very many."""
+    most = other.agg(F.max("partners")).first()[0] or 0
+    if most > ROWS_PER_TASK.of(grams.sparkSession):
+        return salted_join(grams, other.drop("partners"), symbols)
+    return grams.join(other.drop("partners"), symbols)
+
+
+def _interpolate(
+    counts: DataFrame, discount: Column, lower: DataFrame | Column
+) -> tuple[DataFrame, DataFrame]:
+    """The ``count, probability, gain`` of one order's n-grams, and the weights of their contexts.
+
+    ``lower`` is that first result for the order below, or for single symbols the chance of a guess.
+    """
+    symbols, count = counts.columns[:-1], F.col("count")
+    context, suffix = symbols[:-1], symbols[1:]
+    contexts = materialize(
+        counts.groupBy(*context)
+        .agg(
+            F.sum(count).alias("total"),
+            (F.sum(discount) / F.sum(count)).alias("backoff"),
+            F.count("*").alias("partners"),
+        )
+        .where("total > 0")
+    )
+    if context:
+        shorter = lower.select(*suffix, "probability", "count").toDF(*suffix, "lower", "partners")
+        grams = _join(_join(counts, contexts, context), shorter, suffix)
+    else:
+        grams = counts.crossJoin(F.broadcast(contexts)).withColumn("lower", lower)
+    own, backed_off = (count - discount) / F.col("total"), F.col("backoff") * F.col("lower")
+    gain = F.log1p(own / backed_off).alias("gain")
+    grams = grams.select(*symbols, count, (own + backed_off).alias("probability"), gain)
+    return grams, _weights(contexts, context, F.log("backoff"))
+
+
+def _longer_weights(levels: list[DataFrame], taken: list[Column], words: DataFrame) -> DataFrame:
+    """The weights of the orders from 2 up, given their counts and discounts."""
+    parts, grams = [], words
+    for level, discount in zip(levels, taken):
+        grams, backoffs = _interpolate(level, discount, grams)
+        if level is not levels[-1]:
+            grams = materialize(grams)
+        parts += [_weights(grams, level.columns[:-1], F.col("gain")), backoffs]
+    release_shuffle_files(words.sparkSession)
+    return reduce(DataFrame.union, parts)
+
+
+class _Slice:
+    """The counts of the orders from 2 up that one pass needs, stored under ``home`` until then."""
+
+    def __init__(self, counts: DataFrame, home: str):
+        symbols = counts.columns[:-1]
+        self._folders = [OwnFolder(counts.sparkSession, home, "level") for _ in symbols[1:]]
+        self.levels = [materialize(counts, self._folders[0])]
+        for first, folder in enumerate(self._folders[1:], start=1):
             # Below the highest order, an n-gram counts once for each symbol that it follows.
-            suffix = F.col("gram").bitwiseAND(last_symbols(shorter)).alias("gram")
-            levels.insert(0, materialize(levels[0].groupBy(suffix).count()))
-
-        parts, lower = [], None
-        for length, level in enumerate(levels, start=1):
-            grams, contexts = _interpolate(level, length, lower, alphabet)
-            if length < order:
-                lower = grams = materialize(grams)
-            parts += [weights(grams, "gram", F.col("gain"))]
-            parts += [weights(contexts, "context", F.log("backoff"))]
-        release_shuffle_files(spark)
-        return keep(reduce(DataFrame.union, parts))
+            shorter = self.levels[0].groupBy(*symbols[first:]).count()
+            self.levels.insert(0, materialize(shorter, folder))
+
+    def remove(self) -> None:
+        for folder in self._folders:
+            folder.remove()
+
+
+def _count_in_slices(grams: DataFrame) -> list[_Slice]:
+    """Slice by the last symbol but one, which an n-gram shares with its context and its suffix."""
+    spark, symbols = grams.sparkSession, grams.columns
+    home, slices = new_path(spark, "counts"), []
+    with scratch_scope(spark):
+        counts = materialize(grams.groupBy(*symbols).count())
+        shards = max(1, math.ceil(counts.count() / NGRAMS_PER_SHARD.of(spark)))
+        passes = min(shards, ESTIMATION_PASSES.of(spark))
+        for number in range(passes):
+            release_shuffle_files(spark)
+            due = F.shiftright(symbols[-2], SHAPE_BITS) % passes == number
+            slices.append(_Slice(counts.where(due), home))
+    return slices
+
+
+def estimate_weights(grams: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``gram, weight`` rows, and by shape the chance of guessing a symbol.
+
+    ``grams`` has a row for each occurrence of an n-gram of the highest order, and a column for each
+    of its symbols. In the result an n-gram may have two rows, to be added.
+    """
+    spark, last = grams.sparkSession, grams.columns[-1]
+    with scratch_scope(spark) as keep:
+        slices = _count_in_slices(grams)
+        levels = [reduce(DataFrame.union, own) for own in zip(*[part.levels for part in slices])]
+        singles = materialize(levels[0].groupBy(last).count())
+        taken = [_discount(level) for level in levels]
+
+        shape = F.col(last).bitwiseAND(SHAPE_MASK).cast("int")
+        guesses = _guesses(singles, shape)
+        words, backoffs = _interpolate(singles, _discount(singles), F.get(F.lit(guesses), shape))
+        words = materialize(words)
+        weights = [keep(_weights(words, [last], F.col("gain")).union(backoffs))]
+        for part in in_passes(spark, slices):
+            with scratch_scope(spark):
+                weights.append(keep(_longer_weights(part.levels, taken, words)))
+            part.remove()
+    release_shuffle_files(spark)
+    return reduce(DataFrame.union, weights), guesses

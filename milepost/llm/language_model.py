@@ -1,15 +1,15 @@
 """An n-gram language model that stays a table, and scores documents by a sharded join.
 
-Model and documents meet on a hash of each n-gram's last two symbols, so one shard knows an n-gram
-and all its shorter forms. Only the weights of single symbols are copied to every task. A shard's
-lookups are divided among as many tasks as they need, so one phrase may make up much of the corpus.
+Model and documents meet on the key of each n-gram, single words included, so no task holds the
+vocabulary. Only the weights of shapes are copied to every task. A shard's lookups are divided among
+as many tasks as they need, so one phrase may make up much of the corpus.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -18,65 +18,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.alphabet import Alphabet, learn_alphabet
+from milepost.llm.alphabet import SHAPE_BITS, SHAPE_MASK, START, word_symbols
+from milepost.llm.gram_keys import HIGHEST_ORDER, ending_keys, gram_symbols
 from milepost.llm.kneser_ney import UNITS_PER_NAT, estimate_weights
-from milepost.llm.limits import BYTES_PER_LOOKUP, NGRAMS_PER_SHARD
-from milepost.llm.ngrams import (
-    HIGHEST_ORDER,
-    MOST_SYMBOLS,
-    START,
-    SYMBOL_BITS,
-    last_symbols,
-    ngrams,
-)
+from milepost.llm.limits import BYTES_PER_LOOKUP, LOOKUP_PASSES, NGRAMS_PER_SHARD
 from milepost.llm.ragged import Ragged, group_by
-from milepost.llm.tables import doc_id, release_shuffle_files, whole_text
+from milepost.llm.tables import doc_id, in_passes, whole_text
 from milepost.llm.text import NGRAM_BLOCK, blocks
+from milepost.workspace import materialize, scratch_scope
 
 _LEAST_SHARDS = 16
 
 # Even an empty text has an n-gram to look up.
 _BYTES_PER_ROW = 8
 
-# Multiplier and prime modulus of the minimal standard generator, which here scatters word pairs.
-_SCATTER, _PRIME = 48271, 2**31 - 1
-
 # Arrow batches of the model that are packed together.
 _BATCHES_PER_PARCEL = 50
-_WEIGHT_BITS = 32
+_KEY_BITS, _WEIGHT_BITS = 64, 32
 
-_REQUESTS = "shard long, doc_id array<long>, size array<int>, grams array<binary>"
+_REQUESTS = "shard long, doc_id array<long>, size array<int>, grams binary"
 _PARCELS = "shard long, size long, grams array<binary>, weights array<binary>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has the ``gram, weight`` rows that :mod:`milepost.llm.kneser_ney` describes."""
+    """``gram, weight`` rows and guesses by shape, as :mod:`milepost.llm.kneser_ney` describes."""
 
-    alphabet: Alphabet
     order: int
     weights: DataFrame
+    guesses: np.ndarray
 
 
-def train_language_model(docs: DataFrame, order: int = 3, words: int = 4096) -> LanguageModel:
-    """A model of all n-grams in all the texts, in which ``words`` frequent words have a symbol."""
+def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+    """A model of all n-grams of all words in all the texts."""
     if not 2 <= order <= HIGHEST_ORDER:
         raise ValueError(f"The order must be from 2 to {HIGHEST_ORDER}.")
-    texts = docs.select(whole_text())
-    alphabet = learn_alphabet(texts, words)
+    names = [f"symbol{place}" for place in range(order)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, NGRAM_BLOCK):
-            grams = ngrams(alphabet.symbols(block["text"]), order).values
-            yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
+            yield pa.record_batch(gram_symbols(word_symbols(block["text"]), order), names)
 
-    counts = texts.mapInArrow(count, "gram long, count long")
-    return LanguageModel(alphabet, order, estimate_weights(counts, order, alphabet.size))
+    schema = ", ".join(f"{name} long" for name in names)
+    grams = docs.select(whole_text()).mapInArrow(list_grams, schema)
+    return LanguageModel(order, *estimate_weights(grams))
 
 
-def _shard_of(last_two_symbols, shards: int):
-    """The same arithmetic for a column and for an array."""
-    return last_two_symbols * _SCATTER % _PRIME % shards
+def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    return (grams >> SHAPE_BITS) % shards
 
 
 def _pack(numbers: np.ndarray, bits: int) -> list[bytes]:
@@ -92,19 +81,17 @@ def _unpack(planes: list[bytes], count: int) -> np.ndarray:
     return numbers.view("<i8").ravel()
 
 
-def _parcels(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int
-) -> Iterator[pa.RecordBatch]:
+def _parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """The model's rows, packed by shard. One by one they would make a far larger shuffle."""
     while gathered := list(islice(batches, _BATCHES_PER_PARCEL)):
         rows = pa.Table.from_batches(gathered).sort_by("gram")
         grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
-        shard, places = group_by(_shard_of(grams & last_symbols(2), shards))
+        shard, places = group_by(_shard_of(grams, shards))
         yield pa.record_batch(
             {
                 "shard": shard,
                 "size": places.sizes(),
-                "grams": [_pack(grams[own], order * SYMBOL_BITS) for own in places],
+                "grams": [_pack(grams[own], _KEY_BITS) for own in places],
                 "weights": [_pack(weights[own], _WEIGHT_BITS) for own in places],
             }
         )
@@ -116,60 +103,61 @@ def _contents(parcels: pa.Table, column: str) -> np.ndarray:
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], alphabet: Alphabet, order: int, shards: int
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, due: range
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and shard: the documents with n-grams there, how many each has, and the n-grams."""
+    """Per block and due shard: the documents with n-grams there, how many each has, and those."""
     for block in blocks(batches, NGRAM_BLOCK):
-        grams = ngrams(alphabet.symbols(block["text"]), order)
-        shard, places = group_by(_shard_of(grams.values & last_symbols(2), shards))
+        texts = word_symbols(block["text"])
+        keys = ending_keys(gram_symbols(texts, order)).ravel()
+        homes = _shard_of(keys, shards)
+        wanted = (homes >= due.start) & (homes < due.stop)
+        if not wanted.any():
+            continue
+        grams = Ragged.of_sizes(keys, (texts.sizes() + 1) * order).where(wanted)
+        shard, places = group_by(homes[wanted])
         senders, sizes = places.with_values(grams.owners()[places.values]).runs()
+        asked = (grams.values[own].astype("<i8").tobytes() for own in places)
         bounds = senders.offsets.astype(np.int32)
         yield pa.record_batch(
             {
                 "shard": shard,
                 "doc_id": pa.ListArray.from_arrays(bounds, block["doc_id"].take(senders.values)),
                 "size": pa.ListArray.from_arrays(bounds, sizes.astype(np.int32)),
-                "grams": [_pack(grams.values[own], order * SYMBOL_BITS) for own in places],
+                "grams": [pa.compress(own, "zstd", asbytes=True) for own in asked],
             }
         )
 
 
-def _look_up(requests: pa.Table, shard: pa.Table, order: int, of_symbol: np.ndarray) -> pa.Table:
+def _look_up(requests: pa.Table, shard: pa.Table, of_shape: np.ndarray) -> pa.Table:
     """For each requesting document, the number and summed weight of its n-grams in this shard."""
     places, known = pd.Index(_contents(shard, "grams")).factorize()
     # An unknown n-gram is given the place -1, which is the extra one at the end.
     weight_or_zero = np.zeros(len(known) + 1, dtype=np.int32)
     np.add.at(weight_or_zero, places, _contents(shard, "weights").astype(np.int32))
     totals = [np.zeros(0, dtype=np.int64)]
-    for sizes, planes in zip(requests["size"], requests["grams"]):
+    for sizes, packed in zip(requests["size"], requests["grams"]):
         sizes = sizes.values.to_numpy()
-        grams = _unpack(planes.as_py(), int(sizes.sum()))
-        found = of_symbol[grams & last_symbols(1)]
-        for ending in [*(grams & last_symbols(n) for n in range(2, order)), grams]:
-            found += weight_or_zero[known.get_indexer(ending)]
+        grams = np.frombuffer(pa.decompress(packed.as_py(), 8 * int(sizes.sum()), "zstd"), "<i8")
+        found = weight_or_zero[known.get_indexer(grams)].astype(np.int64)
+        single = grams >= 0
+        found[single] += of_shape[grams[single] & SHAPE_MASK]
         totals.append(Ragged.of_sizes(found, sizes).sums())
     flat = {name: requests[name].combine_chunks().flatten() for name in ("doc_id", "size")}
     return pa.table({**flat, "weight": np.concatenate(totals)})
 
 
 def _copied_weights(model: LanguageModel) -> tuple[np.ndarray, int]:
-    """What each symbol weighs wherever it stands, and what the start of a text weighs."""
-    starts = [sum(START << SYMBOL_BITS * i for i in range(n)) for n in range(1, model.order)]
-    gram = F.col("gram")
-    rows = model.weights.where((gram <= MOST_SYMBOLS) | gram.isin(starts)).toArrow()
-    grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
-    opening = np.isin(grams, starts)
-    of_symbol = np.zeros(MOST_SYMBOLS + 1, dtype=np.int64)
-    np.add.at(of_symbol, grams[~opening], weights[~opening])
-    # The empty n-gram, 0, holds the back-off to uniform guessing.
-    guess = round(-math.log(model.alphabet.size) * UNITS_PER_NAT)
-    return of_symbol + of_symbol[0] + guess, int(weights[opening].sum())
-
-
-def _tasks_per_shard(texts: DataFrame, ask: Callable, shards: int) -> list[int]:
+    """What a symbol of each shape weighs wherever it stands, and what a text's start weighs."""
+    starts = ending_keys([np.array([START])] * (model.order - 1)).ravel().tolist()
+    weights = Counter(dict(model.weights.where(F.col("gram").isin(0, *starts)).collect()))
+    guesses = np.rint(np.log(model.guesses) * UNITS_PER_NAT).astype(np.int64)
+    # The empty n-gram, 0, holds the back-off to guessing.
+    return guesses + weights[0], sum(weights[start] for start in starts)
+
+
+def _tasks_per_shard(texts: DataFrame, size: int, ask: Callable, shards: int) -> list[int]:
     """Among how many tasks each shard's lookups are divided. A sample shows which are busy."""
     limit = BYTES_PER_LOOKUP.of(texts.sparkSession)
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     if size <= _LEAST_SHARDS * limit:
         return [1] * shards
     sample = texts.sample(_LEAST_SHARDS * limit / size, seed=0).mapInArrow(ask, _REQUESTS)
@@ -187,33 +175,47 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(doc_id(), whole_text())
     shards = max(_LEAST_SHARDS, math.ceil(model.weights.count() / NGRAMS_PER_SHARD.of(spark)))
-    of_symbol, of_start = _copied_weights(model)
-    order = model.order
-    release_shuffle_files(spark)
-
-    ask = partial(_requests, alphabet=model.alphabet, order=order, shards=shards)
-    groups = F.get(F.lit(_tasks_per_shard(texts, ask, shards)), F.col("shard").cast("int"))
-    requests = texts.mapInArrow(ask, _REQUESTS).withColumn("group", F.spark_partition_id() % groups)
-    stocked = (
-        model.weights.where(F.col("gram") > MOST_SYMBOLS)
-        .mapInArrow(partial(_parcels, order=order, shards=shards), _PARCELS)
-        .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    )
-    answers = (
-        requests.groupBy("shard", "group")
-        .cogroup(stocked.groupBy("shard", "group"))
-        .applyInArrow(
-            lambda asked, shard: _look_up(asked, shard, order, of_symbol),
-            "doc_id long, size int, weight long",
+    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    # The keys of each order take about as many bytes as the text.
+    passes = math.ceil(size * model.order / BYTES_PER_LOOKUP.of(spark))
+    passes = min(passes, LOOKUP_PASSES.of(spark))
+    of_shape, of_start = _copied_weights(model)
+    ask = partial(_requests, order=model.order, shards=shards, due=range(shards))
+    groups = F.get(F.lit(_tasks_per_shard(texts, size, ask, shards)), F.col("shard").cast("int"))
+    home = F.pmod(F.shiftright("gram", SHAPE_BITS), F.lit(shards))
+
+    def answers(due: range) -> DataFrame:
+        requests = texts.mapInArrow(partial(ask, due=due), _REQUESTS)
+        stocked = (
+            model.weights.where(home.between(due.start, due.stop - 1))
+            .mapInArrow(partial(_parcels, shards=shards), _PARCELS)
+            .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         )
-        .withColumn("texts", F.lit(0))
-    )
-    openings = docs.select(doc_id(), F.lit(0), F.lit(of_start), F.lit(1))
-    return (
-        answers.union(openings)
-        .groupBy("doc_id")
-        .agg(
-            (F.sum("size") - F.sum("texts")).alias("n_words"),
-            F.exp(-F.sum("weight") / UNITS_PER_NAT / F.sum("size")).alias("perplexity"),
+        return (
+            requests.withColumn("group", F.spark_partition_id() % groups)
+            .groupBy("shard", "group")
+            .cogroup(stocked.groupBy("shard", "group"))
+            .applyInArrow(
+                lambda asked, shard: _look_up(asked, shard, of_shape),
+                "doc_id long, size int, weight long",
+            )
+            .groupBy("doc_id")
+            .agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+            .withColumn("texts", F.lit(0))
+        )
+
+    with scratch_scope(spark) as keep:
+        openings = docs.select(doc_id(), F.lit(0), F.lit(of_start), F.lit(1))
+        parts = [openings.toDF("doc_id", "size", "weight", "texts")]
+        for number in in_passes(spark, range(passes)):
+            due = range(shards * number // passes, shards * (number + 1) // passes)
+            parts.append(materialize(answers(due)))
+        predicted = (F.sum("size") / model.order).cast("long")
+        return keep(
+            reduce(DataFrame.union, parts)
+            .groupBy("doc_id")
+            .agg(
+                (predicted - F.sum("texts")).alias("n_words"),
+                F.exp(-F.sum("weight") / UNITS_PER_NAT / predicted).alias("perplexity"),
+            )
         )
-    )

@@ -23,6 +23,11 @@ NGRAMS_PER_SHARD = Limit("spark.milepost.llm.ngramsPerShard", 1_000_000)
 # Bytes of text whose n-grams one task looks up in its shard.
 BYTES_PER_LOOKUP = Limit("spark.milepost.llm.bytesPerLookup", 64 * 2**20)
 
+# A large language model is estimated, and consulted, in this many passes, each over a part of its
+# n-grams, so that only that part's shuffles are on disk at a time. A lookup pass reads all texts.
+ESTIMATION_PASSES = Limit("spark.milepost.llm.estimationPasses", 8)
+LOOKUP_PASSES = Limit("spark.milepost.llm.lookupPasses", 4)
+
 # Pieces of documents that one task packs by their lengths.
 PIECES_PER_TASK = Limit("spark.milepost.llm.piecesPerTask", 25_000)
 

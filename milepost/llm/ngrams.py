@@ -8,16 +8,9 @@ import numpy as np
 from milepost.llm.ragged import Ragged
 
 SYMBOL_BITS = 16
-MOST_SYMBOLS = 2 ** (SYMBOL_BITS - 1) - 1
-HIGHEST_ORDER = 64 // SYMBOL_BITS
 START, END, FIRST_FREE = 1, 2, 3
 
 
-def last_symbols(count: int) -> int:
-    """The mask of an n-gram's last ``count`` symbols."""
-    return (1 << SYMBOL_BITS * count) - 1
-
-
 def ngrams(texts: Ragged, order: int) -> Ragged:
     """The n-gram that ends at each symbol of each text, and at the END after it."""
     framed = texts.framed([START] * (order - 1), [END])

@@ -17,14 +17,13 @@ class QualityRule:
     """A language's threshold is ``headroom`` times the ``quantile`` of its trusted perplexities.
 
     One trusted text in ``calibration_share`` is kept from the model to measure these fairly. The
-    headroom allows for languages with few such texts. ``order`` and ``words`` shape the model.
+    headroom allows for languages with few such texts. ``order`` is that of the model.
     """
 
     quantile: float = 0.99
     headroom: float = 1.5
     calibration_share: int = 4
     order: int = 3
-    words: int = 4096
 
 
 def _has_words() -> Column:
@@ -60,7 +59,7 @@ def judge_quality(
         # Going by the text keeps copies on one side.
         set_aside = F.pmod(F.xxhash64("text"), F.lit(rule.calibration_share)) == 0
         training = bulky_join(rows.where(~set_aside), trusted, "doc_id", "left_semi")
-        model = train_language_model(training, rule.order, rule.words)
+        model = train_language_model(training, rule.order)
 
         measured = perplexities(rows, model).withColumnRenamed("doc_id", "measured_id")
         scored = materialize(

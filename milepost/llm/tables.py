@@ -1,7 +1,8 @@
 """DataFrame steps that the text operators share."""
 
 import gc
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from milepost.llm.text import LARGE_BLOCK, blocks
 
+# Py4J tells the JVM once a second which plans Python has let go of.
+_RELEASE_SECONDS = 1.1
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -61,3 +65,13 @@ def release_shuffle_files(spark: SparkSession) -> None:
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+
+
+def in_passes(spark: SparkSession, parts: Iterable) -> Iterator:
+    """Go through the parts, releasing the shuffle files of each before the next one begins."""
+    for number, part in enumerate(parts):
+        if number:
+            gc.collect()
+            time.sleep(_RELEASE_SECONDS)
+        release_shuffle_files(spark)
+        yield part

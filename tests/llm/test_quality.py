@@ -2,11 +2,14 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
+from milepost.limits import ROWS_PER_TASK
+from milepost.llm.alphabet import END, SHAPE_COUNT, SHAPE_MASK, word_symbols
 from milepost.llm.kneser_ney import discounts
 from milepost.llm.language_model import perplexities, train_language_model
 from milepost.llm.limits import BYTES_PER_LOOKUP, NGRAMS_PER_SHARD
@@ -15,8 +18,9 @@ from tests.llm import corpus
 
 
 class PlainKneserNey:
-    def __init__(self, texts: list[list[int]], order: int, alphabet: int):
-        self.order, self.alphabet = order, alphabet
+    def __init__(self, texts: list[list[int]], order: int):
+        self.order = order
+        self.shapes = Counter(symbol & SHAPE_MASK for symbol in {END}.union(*texts))
         counts = Counter(gram for text in texts for gram in self.grams(text))
         self.followers, self.taken = defaultdict(dict), {}
         for length in range(order, 0, -1):
@@ -27,13 +31,16 @@ class PlainKneserNey:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text: list[int]) -> list[tuple]:
-        framed = ["start"] * (self.order - 1) + text + ["end"]
+        framed = ["start"] * (self.order - 1) + text + [END]
         return [tuple(framed[i : i + self.order]) for i in range(len(text) + 1)]
 
+    def guess(self, symbol: int) -> float:
+        known = self.shapes.total()
+        return (self.shapes[symbol & SHAPE_MASK] + 1) / (known + SHAPE_COUNT) / (known + 1)
+
     def probability(self, gram: tuple) -> float:
-        if not gram:
-            return 1 / self.alphabet
-        lower, counts = self.probability(gram[1:]), self.followers.get(gram[:-1])
+        lower = self.probability(gram[1:]) if gram[1:] else self.guess(gram[0])
+        counts = self.followers.get(gram[:-1])
         if not counts:
             return lower
         taken, count = self.taken[len(gram)], counts.get(gram[-1], 0)
@@ -54,21 +61,43 @@ def test_discounts_follow_the_counts_of_counts():
 def test_perplexity_equals_the_plain_recursion(spark, set_limit, order):
     set_limit(NGRAMS_PER_SHARD, 300)
     set_limit(BYTES_PER_LOOKUP, 100)
+    set_limit(ROWS_PER_TASK, 200)
     rng = random.Random(12)
     training = [corpus.prose(rng, rng.randint(0, 150)) for _ in range(100)]
     texts = [corpus.prose(rng, n) for n in range(0, 60, 3)] + [training[0], "NEW!! a a a a | 12"]
-    model = train_language_model(corpus.documents(spark, training), order, words=60)
+    model = train_language_model(corpus.documents(spark, training), order)
 
     def symbols(some: list[str]) -> list[list[int]]:
-        return [row.tolist() for row in model.alphabet.symbols(pa.array(some))]
+        return [row.tolist() for row in word_symbols(pa.array(some))]
 
-    plain = PlainKneserNey(symbols(training), order, model.alphabet.size)
+    plain = PlainKneserNey(symbols(training), order)
     found = sorted(perplexities(corpus.documents(spark, texts), model).collect())
     assert [row.n_words for row in found] == [len(text.split()) for text in texts]
     expected = [plain.perplexity(text) for text in symbols(texts)]
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-3)
 
 
+def _random_strings(rng: random.Random, count: int) -> list[str]:
+    # Made up for the test: junk in the shape of ordinary words.
+    return ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(count)]
+
+
+def test_every_word_of_a_large_vocabulary_has_a_weight_of_its_own(spark):
+    words = _random_strings(random.Random(19), 40_000)
+    model = train_language_model(corpus.documents(spark, [" ".join(words)]))
+    weighted = {row.gram for row in model.weights.where("gram > 0 AND weight > 0").collect()}
+    assert weighted == {END, *word_symbols(pa.array(words)).values.tolist()}
+    assert len(weighted) == len(set(words)) + 1
+
+
+def test_random_lower_case_strings_are_rejected(spark):
+    rng = random.Random(20)
+    texts = [corpus.prose(rng, 200) for _ in range(101)] + [" ".join(_random_strings(rng, 500))]
+    docs = corpus.documents(spark, texts).selectExpr("*", "'en' AS lang")
+    verdicts = judge_quality(docs, docs.where("doc_id < 100")).where("doc_id >= 100")
+    assert [row.keep for row in sorted(verdicts.collect())] == [True, False]
+
+
 def test_each_language_has_its_own_threshold(spark):
     rng = random.Random(13)
     rows = [(n, "tick tock " * 30, "clock") for n in range(5)]

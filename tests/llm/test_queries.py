@@ -105,7 +105,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
         (9004, ". ".join(sentences[::-3]) + " password=madeup123"),
     ]
     rows = planted + [(n and n % 100 + 9100, text) for n, text in corpus.odd_rows()]
-    extra = corpus.documents(spark, rows).selectExpr("*", "'en' AS lang")
+    lang = _column(data_dir, "documents", "lang")[good]
+    extra = corpus.documents(spark, rows).selectExpr("*", f"'{lang}' AS lang")
     docs = queries.documents(spark, data_dir).unionByName(extra, allowMissingColumns=True)
     results = _through_the_stages(spark, corpus.with_clashing_columns(docs), data_dir, tmp_path)
 
