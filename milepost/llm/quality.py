@@ -1,5 +1,6 @@
 """Keep the documents that read like trusted text, judged by their perplexity."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,12 @@ def _has_words() -> Column:
 def _thresholds(scored: DataFrame, rule: QualityRule) -> DataFrame:
     # To the next percent, a language has only some thousand values, so the quantile can be exact.
     level = F.ceil(F.log("perplexity") * 100) / 100
-    quantile = F.coalesce(
-        F.percentile(F.when(F.col("calibrates"), level), rule.quantile),
-        F.percentile(level, rule.quantile),
+    calibrated, learned = (
+        F.percentile(F.when(F.col(among), level), rule.quantile)
+        for among in ("calibrates", "trusted")
     )
+    pooled = scored.agg(F.coalesce(calibrated, learned, F.lit(math.inf))).first()[0]
+    quantile = F.coalesce(calibrated, F.lit(pooled))
     return scored.groupBy("language").agg((rule.headroom * F.exp(quantile)).alias("threshold"))
 
 
@@ -49,9 +52,11 @@ def judge_quality(
     model and set a threshold per ``lang``. A document is kept up to and including its threshold.
 
     A null, empty or blank text has no perplexity and is not kept. A null language is a language.
-    One without trusted texts takes its quantile over all its documents, and with no trusted text at
-    all, everything that has words is kept. Rows that share an id, or lack one, share the perplexity
-    and word count of their texts together. Other columns are ignored, and no rows give no rows.
+    One without trusted texts set aside takes its quantile over those of all languages. If there are
+    none, the texts that the model learned from stand in, which is strict. Only with no trusted text
+    at all is everything kept that has words. Rows that share an id, or lack one, share the
+    perplexity and word count of their texts together. Other columns are ignored, and no rows give
+    no rows.
     """
     with scratch_scope(docs.sparkSession) as keep:
         trusted = materialize(trusted_ids.select(doc_id(), F.lit(True).alias("trusted")).distinct())
@@ -71,6 +76,7 @@ def judge_quality(
                 "language",
                 F.when(F.col("has_words"), F.col("n_words")).otherwise(0).alias("n_words"),
                 F.when(F.col("has_words"), F.col("perplexity")).alias("perplexity"),
+                "trusted",
                 (F.col("trusted") & F.col("set_aside")).alias("calibrates"),
             )
         )

@@ -110,6 +110,17 @@ def test_each_language_has_its_own_threshold(spark):
     assert [row.keep for row in sorted(verdicts.collect())] == [False, True, True]
 
 
+def test_a_language_without_trusted_texts_is_held_to_those_of_the_others(spark):
+    rng = random.Random(21)
+    rows = [(n, corpus.prose(rng, 100), "en") for n in range(100)]
+    # Made up for the test: shouting as junk.
+    prose, junk = corpus.prose(rng, 100), "BUY!! NOW!! " * 50
+    rows += [(100, prose, "new"), (101, junk, "new"), (102, prose, None), (103, junk, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    verdicts = judge_quality(docs, docs.where("doc_id < 100")).where("doc_id >= 100")
+    assert [row.keep for row in sorted(verdicts.collect())] == [True, False, True, False]
+
+
 def test_without_trusted_text_all_odd_rows_with_words_stay(spark):
     rows = corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
