@@ -10,6 +10,9 @@ import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
 
+# With its sign, this stands for every product of this size or more.
+OVERFLOW = np.iinfo(np.int64).max
+
 _BUCKET_SIZE = 512
 _QUERIES_PER_STEP = 2048
 
@@ -26,10 +29,16 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Exact integer inner products, through floating point where no sum can be rounded."""
-    if lengths(queries).max(initial=0) * lengths(candidates).max(initial=0) < 2**52:
+    """Integer inner products, exact up to OVERFLOW. Lengths tell which arithmetic is enough."""
+    query_lengths, candidate_lengths = lengths(queries), lengths(candidates)
+    if query_lengths.max(initial=0) * candidate_lengths.max(initial=0) < 2**52:
         return (queries.astype(np.float64) @ candidates.astype(np.float64).T).astype(np.int64)
-    return queries @ candidates.T
+    scores = queries @ candidates.T
+    unsafe = query_lengths[:, None] * candidate_lengths * (1 + SLACK) >= OVERFLOW
+    for query in np.flatnonzero(unsafe.any(axis=1)):
+        unbounded = candidates[unsafe[query]].astype(object) @ queries[query].astype(object)
+        scores[query, unsafe[query]] = np.clip(unbounded, -OVERFLOW, OVERFLOW)
+    return scores
 
 
 def _by_length(queries: np.ndarray, needed: np.ndarray, bucket: np.ndarray):
@@ -52,7 +61,7 @@ def _by_coordinates(queries: np.ndarray, cosines: np.ndarray, bucket: np.ndarray
     feasible = np.ones((len(queries), len(bucket)), dtype=bool)
     for axis in np.argsort(-np.abs(queries), axis=1).T[:_FOCUS_COORDINATES]:
         feasible &= np.abs(theirs[axis] - np.take_along_axis(own, axis[:, None], 1)) <= leeway
-    scores = [bucket[members] @ query for query, members in zip(queries, feasible)]
+    scores = [products(query[None], bucket[near])[0] for query, near in zip(queries, feasible)]
     return *np.nonzero(feasible), np.concatenate(scores)
 
 

@@ -14,14 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.length_buckets import NO_SCORE, SLACK, best_products, products
+from milepost.llm.length_buckets import NO_SCORE, OVERFLOW, SLACK, best_products, products
 from milepost.llm.limits import COMPONENTS_PER_TASK
 from milepost.operators.evaluation import with_columns_once
 from milepost.operators.ordering import top_per_key
 from milepost.workspace import materialize, scratch_scope
 
-# Products of shorter vectors fit 64 bits. With four classes per doubling there are at most 125.
-_TOO_LONG = 2.0**31
+# Vectors of 64-bit integers thus fall into some 300 classes at most.
 _CLASSES_PER_DOUBLING = 4
 
 _SEED_CANDIDATES = 256
@@ -42,7 +41,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     measured = with_columns_once(typed, length=F.sqrt(squares))
-    return measured.where(F.col("id").isNotNull() & (F.col("length") < _TOO_LONG))
+    return measured.where(F.col("id").isNotNull() & F.col("length").isNotNull())
 
 
 def _components() -> Column:
@@ -100,10 +99,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     Both tables have an integer ``id`` and an array of integers, ``vector``; see :func:`quantize`.
     Ties go to the lesser id, and a candidate with the query's own id is left out.
 
-    A row takes no part if its id, vector or any component is null, or if the vector's length is
-    2^31 or more, since its scores might overflow. A vector with fewer components than another is
-    read as ending in zeros. Repeated candidates are ranked once per row. A repeated query id is
-    answered once, for its least vector. Other columns are ignored, and either table may be empty.
+    A row takes no part if its id, vector or any component is null. Vectors may have any length, but
+    a score among the best that is 2^63 - 1 or more in size cannot be given, and raises an error.
+    A vector with fewer components than another is read as ending in zeros. Repeated candidates are
+    ranked once per row. A repeated query id is answered once, for its least vector. Other columns
+    are ignored, and either table may be empty.
     """
     spark = candidates.sparkSession
     length_class = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.col("length") + 1))
@@ -135,4 +135,6 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
             .applyInArrow(lambda q, c: _search(q, c, k), "query_id long, id long, score long")
         )
         ranked = top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
-        return keep(ranked.select("query_id", "rank", "id", "score"))
+        problem = F.format_string("The product of %d and %d overflows 64 bits.", "query_id", "id")
+        score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(F.raise_error(problem))
+        return keep(ranked.select("query_id", "rank", "id", score.alias("score")))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from milepost.llm import length_buckets
 from milepost.llm.limits import COMPONENTS_PER_TASK
@@ -78,6 +79,24 @@ def test_shards_and_query_blocks_together_are_exact(spark, set_limit, kind):
     assert sorted(map(tuple, found.collect())) == _brute_force(vectors, 5)
 
 
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    rows = [(0, [3, 1]), (1, [2**40, 2**40]), (2, [2**40 + 1, -(2**40)]), (3, [-(2**50), 0])]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = top_inner_products(table.where("id < 2"), table, 2)
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 1, 1, 2**42),
+        (0, 2, 2, 2**41 + 3),
+        (1, 1, 0, 2**42),
+        (1, 2, 2, 2**40),
+    ]
+
+
+def test_a_best_score_beyond_64_bits_is_an_error(spark):
+    table = spark.createDataFrame([(0, [2**40]), (1, [2**40]), (2, [1])], VECTORS)
+    with pytest.raises(SparkRuntimeException, match="of 0 and 1 overflows"):
+        top_inner_products(table.where("id = 0"), table, 1)
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, -0.001]), (1, [2.0])] * 2 + [(2, []), (3, [-1.0, 0.0])]
     rows += [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("inf")]), (8, [1e30])]
