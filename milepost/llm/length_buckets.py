@@ -23,21 +23,28 @@ _FOCUS_COORDINATES = 4
 # Bounds are computed in floating point and widened by this much. Scores are exact.
 SLACK = 1e-6
 
+# A length of this size rules nothing out. Greater ones count as it, so that squares stay finite.
+HUGE = 1e100
+
 
 def lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors.astype(np.float64), axis=1)
+    return np.linalg.norm(vectors.astype(np.float64).clip(-HUGE, HUGE), axis=1)
+
+
+def _unbounded(vectors: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(vectors)
 
 
 def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Integer inner products, exact up to OVERFLOW. Lengths tell which arithmetic is enough."""
     query_lengths, candidate_lengths = lengths(queries), lengths(candidates)
-    if query_lengths.max(initial=0) * candidate_lengths.max(initial=0) < 2**52:
-        return (queries.astype(np.float64) @ candidates.astype(np.float64).T).astype(np.int64)
-    scores = queries @ candidates.T
-    unsafe = query_lengths[:, None] * candidate_lengths * (1 + SLACK) >= OVERFLOW
-    for query in np.flatnonzero(unsafe.any(axis=1)):
-        unbounded = candidates[unsafe[query]].astype(object) @ queries[query].astype(object)
-        scores[query, unsafe[query]] = np.clip(unbounded, -OVERFLOW, OVERFLOW)
+    rounded = [vectors.astype(np.float64) for vectors in (queries, candidates)]
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = (rounded[0] @ rounded[1].T).astype(np.int64)
+    for query in np.flatnonzero(query_lengths * candidate_lengths.max(initial=0) >= 2**52):
+        unsafe = query_lengths[query] * candidate_lengths >= 2**52
+        unbounded = _unbounded(candidates[unsafe]) @ _unbounded(queries[query])
+        scores[query, unsafe] = np.clip(unbounded, -OVERFLOW, OVERFLOW)
     return scores
 
 

@@ -13,14 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from milepost.llm.length_buckets import NO_SCORE, OVERFLOW, SLACK, best_products, products
+from milepost.llm.length_buckets import HUGE, NO_SCORE, OVERFLOW, SLACK, best_products, products
 from milepost.llm.limits import COMPONENTS_PER_TASK
 from milepost.operators.evaluation import with_columns_once
 from milepost.operators.ordering import top_per_key
 from milepost.workspace import materialize, scratch_scope
 
-# Vectors of 64-bit integers thus fall into some 300 classes at most.
+# Vectors thus fall into some 1,300 classes at most.
 _CLASSES_PER_DOUBLING = 4
 
 _SEED_CANDIDATES = 256
@@ -28,19 +29,23 @@ _TASKS_PER_CORE = 4
 
 
 def quantize(embedding: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null where that is not a 64-bit integer."""
+    """``floor(scale * x)`` of each finite component, as a whole double of any size; else null."""
 
     def rounded(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        whole = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return whole.when(F.abs(component) < math.inf, scaled)
 
     return F.transform(embedding, rounded)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
+    element = vectors.select("vector").schema[0].dataType.elementType
+    kind = "array<long>" if isinstance(element, IntegralType) else "array<double>"
+    typed = vectors.select(F.col("id").cast("long"), F.col("vector").cast(kind))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    measured = with_columns_once(typed, length=F.sqrt(squares))
+    length = F.when(squares > HUGE**2, HUGE).otherwise(F.sqrt(squares))
+    measured = with_columns_once(typed, length=length)
     return measured.where(F.col("id").isNotNull() & F.col("length").isNotNull())
 
 
@@ -66,8 +71,9 @@ def _matrices(*tables: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     sizes = [pc.list_value_length(table["vector"]).to_numpy() for table in tables]
     width = max(own.max(initial=0) for own in sizes)
     for table, own in zip(tables, sizes):
-        matrix = np.zeros((len(own), width), dtype=np.int64)
-        matrix[np.arange(width) < own[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
+        components = pc.list_flatten(table["vector"]).to_numpy()
+        matrix = np.zeros((len(own), width), dtype=components.dtype)
+        matrix[np.arange(width) < own[:, None]] = components
         yield matrix
 
 
@@ -82,7 +88,7 @@ def _with_floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
             scores = np.pad(scores, [(0, 0), (k, 0)], constant_values=NO_SCORE)
             yield batch.append_column("floor", pa.array(np.sort(scores, axis=1)[:, -k]))
 
-    return queries.mapInArrow(probe, "id long, vector array<long>, length double, floor long")
+    return queries.mapInArrow(probe, f"{queries.schema.toDDL()}, floor long")
 
 
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -96,7 +102,7 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, id, score`` of each query's ``k`` best candidates, or all if fewer.
 
-    Both tables have an integer ``id`` and an array of integers, ``vector``; see :func:`quantize`.
+    Both tables have an integer ``id`` and a ``vector`` of whole numbers; see :func:`quantize`.
     Ties go to the lesser id, and a candidate with the query's own id is left out.
 
     A row takes no part if its id, vector or any component is null. Vectors may have any length, but

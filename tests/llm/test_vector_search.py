@@ -97,9 +97,17 @@ def test_a_best_score_beyond_64_bits_is_an_error(spark):
         top_inner_products(table.where("id = 0"), table, 1)
 
 
+def test_a_huge_component_does_not_remove_its_row(spark):
+    rows = [(0, [0.0, 1.0]), (1, [1e17, 2.0]), (2, [1.0, 1.0]), (3, [-1e300, 0.5])]
+    table = spark.createDataFrame(rows, "id long, embedding array<double>")
+    table = table.withColumn("vector", quantize("embedding"))
+    found = top_inner_products(table.where("id = 0"), table, 5).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 131072), (0, 2, 2, 65536), (0, 3, 3, 32768)]
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, -0.001]), (1, [2.0])] * 2 + [(2, []), (3, [-1.0, 0.0])]
-    rows += [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("inf")]), (8, [1e30])]
+    rows += [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("inf")])]
     rows += [(None, [9.0])]
     table = spark.createDataFrame(rows, "id long, length array<float>")
     table = table.withColumn("vector", quantize("length"))
