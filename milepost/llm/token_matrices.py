@@ -39,16 +39,27 @@ class Layout:
         return "<u2" if greatest < 2**16 else "<u4"
 
 
-def _pools(pieces: Iterator[pa.RecordBatch], ids: int) -> Iterator[pa.Table]:
-    """Gather batches of pieces until they hold this many ids."""
+def _may_grow(lengths: np.ndarray, capacity: int, ids: int) -> np.ndarray:
+    """Which pieces are packed into the emptiest sequences with room, up to this many ids."""
+    packing = best_fit_decreasing(lengths, capacity)
+    emptiest = np.argsort(packing.fill, kind="stable")
+    fill = packing.fill[emptiest]
+    return np.isin(packing.bin, emptiest[(fill < capacity) & (np.cumsum(fill) <= ids)])
+
+
+def _pools(pieces: Iterator[pa.RecordBatch], ids: int, capacity: int) -> Iterator[pa.Table]:
+    """Gather pieces until they hold this many ids. Unfilled sequences start the next pool."""
     held, size = [], 0
     for batch in pieces:
         held.append(batch)
         size += batch["length"].to_numpy().sum()
         if size >= ids:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
+            pool = pa.Table.from_batches(held)
+            lengths = pool["length"].to_numpy()
+            carried = _may_grow(lengths, capacity, ids // 2)
+            yield pool.filter(~carried)
+            held, size = pool.filter(carried).to_batches(), lengths[carried].sum()
+    if size:
         yield pa.Table.from_batches(held)
 
 
@@ -106,7 +117,7 @@ def packed_sequences(
             for block in blocks(batches, LARGE_BLOCK)
         )
         rows = 0
-        for pool in _pools(pieces, limit):
+        for pool in _pools(pieces, limit, layout.length):
             sequences = _lay_out(pool, rows, layout, id_type)
             rows += sequences.num_rows
             yield sequences

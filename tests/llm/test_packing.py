@@ -123,13 +123,13 @@ def test_written_matrices_hold_every_id(spark, byte_bpe, tmp_path, pad_id, id_ty
     assert found == expected
 
 
-def test_a_long_partition_is_packed_in_pools_and_numbered_through(spark, byte_bpe):
+def test_unfilled_sequences_are_carried_from_pool_to_pool(spark, byte_bpe):
     session = spark.newSession()
     session.conf.set(IDS_PER_PACKING.key, 10)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     docs = corpus.documents(session, ["a"] * 12).coalesce(1)
     sequences = packed_sequences(docs, byte_bpe[0], Layout(length=8)).collect()
-    assert [(row.row, row.n_tokens) for row in sequences] == list(enumerate([8, 2, 8, 2, 4]))
+    assert [(row.row, row.n_tokens) for row in sequences] == list(enumerate([8, 8, 8]))
 
 
 def test_no_documents_give_no_sequences(spark, byte_bpe):
