@@ -58,6 +58,21 @@ def with_computed(
     return numbered.mapInArrow(extend, StructType(list(fields.values())))
 
 
+def with_derived(
+    df: DataFrame,
+    inputs: Sequence[Column | str],
+    derive: Callable[[DataFrame], DataFrame],
+    outputs: Sequence[str],
+) -> DataFrame:
+    """Add the ``outputs`` that ``derive`` adds to the ``inputs``, in place of any old ones.
+
+    The other columns travel as one struct, ``_row``, so no name that ``derive`` uses can clash.
+    """
+    derived = derive(df.select(*inputs, F.struct("*").alias("_row")))
+    kept = [F.col("_row")[name].alias(name) for name in df.columns if name.lower() not in outputs]
+    return derived.select(*kept, *outputs)
+
+
 def release_shuffle_files(spark: SparkSession) -> None:
     """Let Spark remove the shuffle files of finished steps now, before a step that needs the room.
 
