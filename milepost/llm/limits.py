@@ -33,3 +33,6 @@ PIECES_PER_TASK = Limit("spark.milepost.llm.piecesPerTask", 25_000)
 
 # Token ids that a task gathers before it packs them into sequences.
 IDS_PER_PACKING = Limit("spark.milepost.llm.idsPerPacking", 2**21)
+
+# Turns of a conversation that are searched for their repair together.
+TURNS_PER_PART = Limit("spark.milepost.llm.turnsPerPart", 64)
