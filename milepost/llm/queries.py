@@ -1,8 +1,9 @@
 """The text operators with standard settings, on a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` for some of them
-(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked for in
-the folder that the environment variable ``TOKENIZER_DIR`` names, unless one is passed.
+(doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+Tokenizer files are looked for in the folder that the environment variable ``TOKENIZER_DIR`` names,
+unless one is passed.
 """
 
 import os
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.bpe import Vocabulary, encode_documents
+from milepost.llm.fill_in_middle import InfillRule, fill_in_middle, parts, restore
+from milepost.llm.html_extraction import extract_main_text
 from milepost.llm.line_dedup import drop_repeated_lines
 from milepost.llm.near_dedup import near_duplicate_classes
 from milepost.llm.packing import pack_pieces
@@ -136,3 +139,24 @@ def token_digests(
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines of which it or an earlier one already has a near copy."""
     return drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    extracted = extract_main_text(spread(table(spark, data_dir, "pages")))
+    size = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", size)
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document cut between lines for infilling, with digests of the output and its undoing."""
+    rule, output, form = InfillRule(seed=7), F.col("output"), F.col("form")
+    cut = parts(output, form, rule)
+    return fill_in_middle(documents(spark, data_dir), rule).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        *[F.length(cut[part]).cast("long").alias(f"{part}_chars") for part in ("prefix", "middle")],
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restore(output, form, rule), 256).alias("restored_sha256"),
+    )

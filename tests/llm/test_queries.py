@@ -1,7 +1,10 @@
 """The named queries and the pipeline on the sample tables."""
 
 import hashlib
+import html
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,8 +13,10 @@ import pytest
 import corpus_pipeline
 from milepost.limits import BROADCAST_BYTES
 from milepost.llm import queries, queries_sql
+from milepost.llm.fill_in_middle import InfillRule
 from tests.duck import assert_same_rows
 from tests.llm import corpus
+from tests.llm.test_fill_in_middle import plain_infill
 from tests.llm.test_secret_scan import plain_spans
 
 
@@ -83,6 +88,60 @@ def test_packing_plan_is_whole_and_nearly_free_of_padding(spark, data_dir, word_
     assert sum(row.length for row in plan) > 0.99 * room
 
 
+def test_page_texts_are_the_blocks_of_the_articles(spark, data_root):
+    expected = []
+    for page in pq.read_table(f"{data_root}/sf0.1/pages.parquet").to_pylist():
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        blocks = [" ".join(html.unescape(run).split()) for run in re.split("<[^>]*>", article)]
+        text = "\n".join(filter(None, blocks))
+        expected.append((page["page_id"], page["url"], text, len(text)))
+    found = queries.page_texts(spark, f"{data_root}/sf0.1").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_infill_digests(spark, data_dir):
+    expected = []
+    for doc_id, text in _column(data_dir, "documents", "text").items():
+        count, form, output, *cut = plain_infill(doc_id, text, InfillRule(seed=7))
+        sizes = [None if part is None else len(part) for part in cut]
+        digests = _sha256(output.encode()), _sha256(text.encode())
+        expected.append((doc_id, count, form, *sizes, *digests))
+    assert sorted(map(tuple, queries.infill_digests(spark, data_dir).collect())) == sorted(expected)
+
+
+def test_duplicate_classes_equal_those_of_all_pairs(spark, data_root):
+    texts = dict(sorted(_column(f"{data_root}/sf0.001", "documents", "text").items()))
+    firsts = corpus.first_of_class([corpus.word_bag(text) for text in texts.values()])
+    found = sorted(queries.duplicate_classes(spark, f"{data_root}/sf0.001").collect())
+    assert [row.class_id for row in found] == [list(texts)[first] for first in firsts]
+    assert len(set(firsts)) < len(firsts)
+
+
+def test_training_matrices_hold_every_id_of_every_document(spark, data_dir, byte_bpe):
+    pieces = []
+    for row in queries.training_matrices(spark, data_dir).collect():
+        ids = np.frombuffer(row.input_ids, row.id_type)
+        assert len(ids) == 2048
+        segments = np.split(ids[: row.n_tokens], row.cu_seqlens[1:-1])
+        pieces += zip(row.doc_ids, row.doc_starts, [segment.tolist() for segment in segments])
+    texts = sorted(_column(data_dir, "documents", "text").items())
+    expected = [token for _, text in texts for token in (*byte_bpe[1].encode(text).ids, 50256)]
+    assert [token for *_, ids in sorted(pieces) for token in ids] == expected
+
+
+def test_unique_lines_lose_only_lines_that_have_a_near_copy(spark, data_root):
+    def lines(texts) -> Counter:
+        return Counter(line.strip() for text in texts for line in text.split("\n") if line.strip())
+
+    given = lines(_column(f"{data_root}/sf0.001", "documents", "text").values())
+    left = lines(row.text for row in queries.unique_lines(spark, f"{data_root}/sf0.001").collect())
+    assert left < given and set(left.values()) == {1}
+    shingles = {line: corpus.character_set(line) for line in given}
+    for line in given.keys() - left.keys():
+        others = (own for other, own in shingles.items() if other != line)
+        assert any(corpus.jaccard(shingles[line], own) >= 0.8 for own in others)
+
+
 def _through_the_stages(spark, docs, data_dir, folder) -> dict[str, list]:
     results, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
