@@ -17,11 +17,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def with_defaults(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """``df`` in a copy of its session that has these values for the settings it leaves open."""
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``df`` in a copy of its session that has these settings."""
     spark = df.sparkSession
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in settings.items():
-        copy.conf.set(key, spark.conf.get(key, None) or value)
+        copy.conf.set(key, value)
     datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
     return DataFrame(datasets.ofRows(copy._jsparkSession, df._jdf.logicalPlan()), copy)
+
+
+def with_defaults(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """As :func:`with_settings`, for those settings that the session leaves open."""
+    chosen = df.sparkSession.conf
+    return with_settings(df, {key: chosen.get(key, None) or own for key, own in settings.items()})
+
+
+def releasing_shuffles(df: DataFrame) -> DataFrame:
+    """``df``, to be written once. Its shuffle files go when the write ends, not some time later."""
+    return with_defaults(df, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
