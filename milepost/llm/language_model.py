@@ -1,221 +1,113 @@
-"""An n-gram language model that stays a table, and scores documents by a sharded join.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) that stays a table of counts.
 
-Model and documents meet on the key of each n-gram, single words included, so no task holds the
-vocabulary. Only the weights of shapes are copied to every task. A shard's lookups are divided among
-as many tasks as they need, so one phrase may make up much of the corpus.
+Every n-gram of the training text is kept. Only the discounts and the guesses are copied to tasks.
+Single words back off to a guess. It picks a shape by how many distinct words have it, plus one, and
+takes every shape to hold one word more than the model knows in all.
 """
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.alphabet import SHAPE_BITS, SHAPE_MASK, START, word_symbols
-from milepost.llm.gram_keys import HIGHEST_ORDER, ending_keys, gram_symbols
-from milepost.llm.kneser_ney import UNITS_PER_NAT, estimate_weights
-from milepost.llm.limits import BYTES_PER_LOOKUP, LOOKUP_PASSES, NGRAMS_PER_SHARD
-from milepost.llm.ragged import Ragged, group_by
-from milepost.llm.tables import doc_id, in_passes, whole_text
-from milepost.llm.text import NGRAM_BLOCK, blocks
-from milepost.workspace import materialize, scratch_scope
+from milepost.llm.alphabet import SHAPE_COUNT, SHAPE_MASK, word_symbols
+from milepost.llm.count_table import Counts, CountTable, Keys
+from milepost.llm.limits import LOOKUP_PASSES
+from milepost.llm.ngram_counts import Columns, Counting, count_ngrams, ending_keys
+from milepost.llm.ragged import Ragged
+from milepost.llm.tables import whole_text
+from milepost.llm.tallies import Tally
 
-_LEAST_SHARDS = 16
+# For counts of 1, 2 and more, where too little text gives no sensible estimate.
+_USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Even an empty text has an n-gram to look up.
-_BYTES_PER_ROW = 8
 
-# Arrow batches of the model that are packed together.
-_BATCHES_PER_PARCEL = 50
-_KEY_BITS, _WEIGHT_BITS = 64, 32
+def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
+    """What is taken off a count of 1, 2 and more, given how many n-grams occur 1 to 4 times."""
+    seen = (once, twice, thrice, four_times)
+    if not all(seen):
+        return _USUAL_DISCOUNTS
+    base = once / (once + 2 * twice)
+    estimates = tuple(n - (n + 1) * base * seen[n] / seen[n - 1] for n in (1, 2, 3))
+    return estimates if min(estimates) > 0 else _USUAL_DISCOUNTS
 
-_REQUESTS = "shard long, doc_id array<long>, size array<int>, grams binary"
-_PARCELS = "shard long, size long, grams array<binary>, weights array<binary>"
+
+def _as_follower(counts: Columns) -> Columns:
+    """What a context needs to know: its total, and how many followers get each discount."""
+    count = counts[0]
+    return [count, count == 1, count == 2, count > 2]
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``gram, weight`` rows and guesses by shape, as :mod:`milepost.llm.kneser_ney` describes."""
+class _Perplexity:
+    """``taken[n]`` are the discounts of n-grams by count, and ``root`` is the empty context."""
 
-    order: int
-    weights: DataFrame
+    taken: dict[int, np.ndarray]
+    root: Columns
     guesses: np.ndarray
+    outputs = "n_words long, perplexity double"
+
+    @property
+    def widths(self) -> dict[int, int]:
+        return {n: 1 + len(self.root) * (n < len(self.taken)) for n in self.taken}
+
+    def read(self, texts: pa.Array) -> tuple[Ragged, Keys]:
+        return ending_keys(word_symbols(texts), len(self.taken))
+
+    def score(self, symbols: Ragged, counts: Counts) -> list[np.ndarray]:
+        chance, context = self.guesses[symbols.values[1:] & SHAPE_MASK], self.root
+        for length, taken in self.taken.items():
+            (total, *followers), count = context, counts[length][0][1:]
+            # An unseen context hands everything on to the order below.
+            freed = sum(map(np.multiply, taken[1:], followers)) + (total == 0)
+            kept = count - taken.take(count, mode="clip")
+            chance = (kept + freed * chance) / np.maximum(total, 1)
+            context = [column[:-1] for column in counts[length][1:]]
+        surprise = np.append(0, -np.log(chance))
+        surprise[symbols.offsets[:-1]] = 0
+        predicted = symbols.sizes() - 1
+        return [predicted - 1, np.exp(symbols.with_values(surprise).sums() / predicted)]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    order: int
+    vocabulary_size: int
+    counts: CountTable
+    scorer: _Perplexity
+
+
+def _spectrum(ngrams: Tally) -> np.ndarray:
+    """How many n-grams have a count of 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(ngrams.columns[0], 5), minlength=6)[1:5]
+
+
+def _word_summary(words: Tally) -> np.ndarray:
+    shapes = np.bincount(words.keys[words.columns[0] > 0] & SHAPE_MASK, minlength=SHAPE_MASK + 1)
+    return np.concatenate([_spectrum(words), np.sum(_as_follower(words.columns), axis=1), shapes])
 
 
 def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
-    """A model of all n-grams of all words in all the texts."""
-    if not 2 <= order <= HIGHEST_ORDER:
-        raise ValueError(f"The order must be from 2 to {HIGHEST_ORDER}.")
-    names = [f"symbol{place}" for place in range(order)]
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, NGRAM_BLOCK):
-            yield pa.record_batch(gram_symbols(word_symbols(block["text"]), order), names)
-
-    schema = ", ".join(f"{name} long" for name in names)
-    grams = docs.select(whole_text()).mapInArrow(list_grams, schema)
-    return LanguageModel(order, *estimate_weights(grams))
-
-
-def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
-    return (grams >> SHAPE_BITS) % shards
-
-
-def _pack(numbers: np.ndarray, bits: int) -> list[bytes]:
-    """Compress each byte of the numbers apart, since each has its own few frequent values."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[: bits // 8]
-    return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
-
-
-def _unpack(planes: list[bytes], count: int) -> np.ndarray:
-    numbers = np.zeros((count, 8), dtype=np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = np.frombuffer(pa.decompress(plane, count, "zstd"), np.uint8)
-    return numbers.view("<i8").ravel()
-
-
-def _parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """The model's rows, packed by shard. One by one they would make a far larger shuffle."""
-    while gathered := list(islice(batches, _BATCHES_PER_PARCEL)):
-        rows = pa.Table.from_batches(gathered).sort_by("gram")
-        grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
-        shard, places = group_by(_shard_of(grams, shards))
-        yield pa.record_batch(
-            {
-                "shard": shard,
-                "size": places.sizes(),
-                "grams": [_pack(grams[own], _KEY_BITS) for own in places],
-                "weights": [_pack(weights[own], _WEIGHT_BITS) for own in places],
-            }
-        )
-
-
-def _contents(parcels: pa.Table, column: str) -> np.ndarray:
-    parts = map(_unpack, parcels[column].to_pylist(), parcels["size"].to_pylist())
-    return np.concatenate([np.zeros(0, dtype=np.int64), *parts])
-
-
-def _requests(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int, due: range
-) -> Iterator[pa.RecordBatch]:
-    """Per block and due shard: the documents with n-grams there, how many each has, and those."""
-    for block in blocks(batches, NGRAM_BLOCK):
-        texts = word_symbols(block["text"])
-        keys = ending_keys(gram_symbols(texts, order)).ravel()
-        homes = _shard_of(keys, shards)
-        wanted = (homes >= due.start) & (homes < due.stop)
-        if not wanted.any():
-            continue
-        grams = Ragged.of_sizes(keys, (texts.sizes() + 1) * order).where(wanted)
-        shard, places = group_by(homes[wanted])
-        senders, sizes = places.with_values(grams.owners()[places.values]).runs()
-        asked = (grams.values[own].astype("<i8").tobytes() for own in places)
-        bounds = senders.offsets.astype(np.int32)
-        yield pa.record_batch(
-            {
-                "shard": shard,
-                "doc_id": pa.ListArray.from_arrays(bounds, block["doc_id"].take(senders.values)),
-                "size": pa.ListArray.from_arrays(bounds, sizes.astype(np.int32)),
-                "grams": [pa.compress(own, "zstd", asbytes=True) for own in asked],
-            }
-        )
-
-
-def _look_up(requests: pa.Table, shard: pa.Table, of_shape: np.ndarray) -> pa.Table:
-    """For each requesting document, the number and summed weight of its n-grams in this shard."""
-    places, known = pd.Index(_contents(shard, "grams")).factorize()
-    # An unknown n-gram is given the place -1, which is the extra one at the end.
-    weight_or_zero = np.zeros(len(known) + 1, dtype=np.int32)
-    np.add.at(weight_or_zero, places, _contents(shard, "weights").astype(np.int32))
-    totals = [np.zeros(0, dtype=np.int64)]
-    for sizes, packed in zip(requests["size"], requests["grams"]):
-        sizes = sizes.values.to_numpy()
-        grams = np.frombuffer(pa.decompress(packed.as_py(), 8 * int(sizes.sum()), "zstd"), "<i8")
-        found = weight_or_zero[known.get_indexer(grams)].astype(np.int64)
-        single = grams >= 0
-        found[single] += of_shape[grams[single] & SHAPE_MASK]
-        totals.append(Ragged.of_sizes(found, sizes).sums())
-    flat = {name: requests[name].combine_chunks().flatten() for name in ("doc_id", "size")}
-    return pa.table({**flat, "weight": np.concatenate(totals)})
-
-
-def _copied_weights(model: LanguageModel) -> tuple[np.ndarray, int]:
-    """What a symbol of each shape weighs wherever it stands, and what a text's start weighs."""
-    starts = ending_keys([np.array([START])] * (model.order - 1)).ravel().tolist()
-    weights = Counter(dict(model.weights.where(F.col("gram").isin(0, *starts)).collect()))
-    guesses = np.rint(np.log(model.guesses) * UNITS_PER_NAT).astype(np.int64)
-    # The empty n-gram, 0, holds the back-off to guessing.
-    return guesses + weights[0], sum(weights[start] for start in starts)
-
-
-def _tasks_per_shard(texts: DataFrame, size: int, ask: Callable, shards: int) -> list[int]:
-    """Among how many tasks each shard's lookups are divided. A sample shows which are busy."""
-    limit = BYTES_PER_LOOKUP.of(texts.sparkSession)
-    if size <= _LEAST_SHARDS * limit:
-        return [1] * shards
-    sample = texts.sample(_LEAST_SHARDS * limit / size, seed=0).mapInArrow(ask, _REQUESTS)
-    asked = sample.select("shard", F.explode("size").alias("size")).groupBy("shard").sum("size")
-    loads = Counter(dict(asked.collect()))
-    tasks_per_ngram = size / limit / max(1, loads.total())
-    return [max(1, math.ceil(loads[shard] * tasks_per_ngram)) for shard in range(shards)]
+    """A model of all n-grams of all words in all the texts. Repeated rows count each time."""
+    if order < 2:
+        raise ValueError("The order must be at least 2.")
+    texts = docs.select(whole_text(), F.lit(0).alias("label"))
+    table = count_ngrams(texts, Counting(order, word_symbols, _as_follower))
+    measures = {1: _word_summary} | dict.fromkeys(range(2, order + 1), _spectrum)
+    totals = dict.fromkeys(measures, np.zeros(8 + SHAPE_MASK + 1)) | table.totals(measures)
+    taken = {length: np.array([0, *discounts(*own[:4])]) for length, own in totals.items()}
+    _, root, shapes = np.split(totals[1], [4, 8])
+    known = shapes.sum()
+    guesses = (shapes + 1) / (known + SHAPE_COUNT) / (known + 1)
+    return LanguageModel(order, int(known), table, _Perplexity(taken, list(root), guesses))
 
 
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, n_words, perplexity`` per id. Rows that share an id, or lack one, are pooled.
+    """Replace the ``text`` of every row with its ``n_words`` and ``perplexity``.
 
     The end of each text is predicted too, so null and empty texts have a perplexity as well.
     """
-    spark = docs.sparkSession
-    texts = docs.select(doc_id(), whole_text())
-    shards = max(_LEAST_SHARDS, math.ceil(model.weights.count() / NGRAMS_PER_SHARD.of(spark)))
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    # The keys of each order take about as many bytes as the text.
-    passes = math.ceil(size * model.order / BYTES_PER_LOOKUP.of(spark))
-    passes = min(passes, LOOKUP_PASSES.of(spark))
-    of_shape, of_start = _copied_weights(model)
-    ask = partial(_requests, order=model.order, shards=shards, due=range(shards))
-    groups = F.get(F.lit(_tasks_per_shard(texts, size, ask, shards)), F.col("shard").cast("int"))
-    home = F.pmod(F.shiftright("gram", SHAPE_BITS), F.lit(shards))
-
-    def answers(due: range) -> DataFrame:
-        requests = texts.mapInArrow(partial(ask, due=due), _REQUESTS)
-        stocked = (
-            model.weights.where(home.between(due.start, due.stop - 1))
-            .mapInArrow(partial(_parcels, shards=shards), _PARCELS)
-            .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        )
-        return (
-            requests.withColumn("group", F.spark_partition_id() % groups)
-            .groupBy("shard", "group")
-            .cogroup(stocked.groupBy("shard", "group"))
-            .applyInArrow(
-                lambda asked, shard: _look_up(asked, shard, of_shape),
-                "doc_id long, size int, weight long",
-            )
-            .groupBy("doc_id")
-            .agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
-            .withColumn("texts", F.lit(0))
-        )
-
-    with scratch_scope(spark) as keep:
-        openings = docs.select(doc_id(), F.lit(0), F.lit(of_start), F.lit(1))
-        parts = [openings.toDF("doc_id", "size", "weight", "texts")]
-        for number in in_passes(spark, range(passes)):
-            due = range(shards * number // passes, shards * (number + 1) // passes)
-            parts.append(materialize(answers(due)))
-        predicted = (F.sum("size") / model.order).cast("long")
-        return keep(
-            reduce(DataFrame.union, parts)
-            .groupBy("doc_id")
-            .agg(
-                (predicted - F.sum("texts")).alias("n_words"),
-                F.exp(-F.sum("weight") / UNITS_PER_NAT / predicted).alias("perplexity"),
-            )
-        )
+    passes = LOOKUP_PASSES.of(docs.sparkSession) * (model.order - 1)
+    return model.counts.score(docs.withColumn("text", whole_text()), model.scorer, passes)

@@ -17,16 +17,16 @@ TILE_ROWS = Limit("spark.milepost.llm.tileRows", 16)
 # Vector components on one side of a search task.
 COMPONENTS_PER_TASK = Limit("spark.milepost.llm.componentsPerTask", 2**20)
 
-# N-grams in one shard of a language model.
-NGRAMS_PER_SHARD = Limit("spark.milepost.llm.ngramsPerShard", 1_000_000)
+# N-grams in one shard of a language model, if none were repeated.
+NGRAMS_PER_SHARD = Limit("spark.milepost.llm.ngramsPerShard", 3_000_000)
 
-# Bytes of text whose n-grams one task looks up in its shard.
-BYTES_PER_LOOKUP = Limit("spark.milepost.llm.bytesPerLookup", 64 * 2**20)
+# Bytes of text in a block, whose n-grams are looked up together.
+BYTES_PER_LOOKUP = Limit("spark.milepost.llm.bytesPerLookup", 4 * 2**20)
 
-# A large language model is estimated, and consulted, in this many passes, each over a part of its
-# n-grams, so that only that part's shuffles are on disk at a time. A lookup pass reads all texts.
-ESTIMATION_PASSES = Limit("spark.milepost.llm.estimationPasses", 8)
-LOOKUP_PASSES = Limit("spark.milepost.llm.lookupPasses", 4)
+# A large bigram model is counted, and consulted, in this many passes, so that only a part of the
+# shuffles is on disk at a time. Each further order takes as many again. A pass scans all texts.
+COUNTING_PASSES = Limit("spark.milepost.llm.countingPasses", 3)
+LOOKUP_PASSES = Limit("spark.milepost.llm.lookupPasses", 6)
 
 # Pieces of documents that one task packs by their lengths.
 PIECES_PER_TASK = Limit("spark.milepost.llm.piecesPerTask", 25_000)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.language_model import perplexities, train_language_model
-from milepost.llm.tables import doc_id, whole_text
+from milepost.llm.tables import doc_id, document_key, whole_text
 from milepost.operators.bloom import bulky_join
-from milepost.operators.skew import lookup_join
+from milepost.operators.skew import lookup_join, salted_join
 from milepost.workspace import materialize, scratch_scope
 
 
@@ -27,10 +27,6 @@ class QualityRule:
     order: int = 3
 
 
-def _has_words() -> Column:
-    return whole_text().rlike(r"(?U)[^\s\x1c-\x1f]").alias("has_words")
-
-
 def _thresholds(scored: DataFrame, rule: QualityRule) -> DataFrame:
     # To the next percent, a language has only some thousand values, so the quantile can be exact.
     level = F.ceil(F.log("perplexity") * 100) / 100
@@ -43,6 +39,33 @@ def _thresholds(scored: DataFrame, rule: QualityRule) -> DataFrame:
     return scored.groupBy("language").agg((rule.headroom * F.exp(quantile)).alias("threshold"))
 
 
+def _key() -> Column:
+    return F.struct(document_key().alias("document"), "lang").alias("key")
+
+
+def _verdicts(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule) -> DataFrame:
+    trusted = materialize(trusted_ids.select(doc_id(), F.lit(True).alias("trusted")).distinct())
+    rows = docs.select(_key(), doc_id(), whole_text(), F.struct("lang").alias("language"))
+    # Going by the text keeps copies on one side.
+    set_aside = F.pmod("key.document.content", F.lit(rule.calibration_share)) == 0
+    training = bulky_join(rows.where(~set_aside), trusted, "doc_id", "left_semi")
+    measured = perplexities(rows.select("key", "text"), train_language_model(training, rule.order))
+
+    keys = bulky_join(materialize(rows.drop("text")), trusted, "doc_id", "left")
+    scored = materialize(
+        salted_join(keys, measured, ["key"]).withColumns(
+            {
+                "perplexity": F.when(F.col("n_words") > 0, F.col("perplexity")),
+                "calibrates": F.col("trusted") & set_aside,
+            }
+        )
+    )
+    judged = lookup_join(scored, materialize(_thresholds(scored, rule)), ["language"])
+    passes = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+    columns = ["key", "doc_id", "language.lang", "n_words", "perplexity", "threshold"]
+    return judged.select(*columns, passes.alias("keep"))
+
+
 def judge_quality(
     docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
@@ -54,43 +77,19 @@ def judge_quality(
     A null, empty or blank text has no perplexity and is not kept. A null language is a language.
     One without trusted texts set aside takes its quantile over those of all languages. If there are
     none, the texts that the model learned from stand in, which is strict. Only with no trusted text
-    at all is everything kept that has words. Rows that share an id, or lack one, share the
-    perplexity and word count of their texts together. Other columns are ignored, and no rows give
-    no rows.
+    at all is everything kept that has words. Every text is scored whole and on its own, however
+    long it is, also in rows that repeat or share an id or lack one. Other columns are ignored, and
+    no rows give no rows.
     """
     with scratch_scope(docs.sparkSession) as keep:
-        trusted = materialize(trusted_ids.select(doc_id(), F.lit(True).alias("trusted")).distinct())
-        rows = docs.select(doc_id(), whole_text(), F.struct("lang").alias("language"))
-        # Going by the text keeps copies on one side.
-        set_aside = F.pmod(F.xxhash64("text"), F.lit(rule.calibration_share)) == 0
-        training = bulky_join(rows.where(~set_aside), trusted, "doc_id", "left_semi")
-        model = train_language_model(training, rule.order)
-
-        measured = perplexities(rows, model).withColumnRenamed("doc_id", "measured_id")
-        scored = materialize(
-            rows.select("doc_id", "language", set_aside.alias("set_aside"), _has_words())
-            .join(trusted, "doc_id", "left")
-            .join(measured, F.col("doc_id").eqNullSafe(F.col("measured_id")))
-            .select(
-                "doc_id",
-                "language",
-                F.when(F.col("has_words"), F.col("n_words")).otherwise(0).alias("n_words"),
-                F.when(F.col("has_words"), F.col("perplexity")).alias("perplexity"),
-                "trusted",
-                (F.col("trusted") & F.col("set_aside")).alias("calibrates"),
-            )
-        )
-        judged = lookup_join(scored, materialize(_thresholds(scored, rule)), ["language"])
-        passes = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
-        columns = ["doc_id", "language.lang", "n_words", "perplexity", "threshold"]
-        return keep(judged.select(*columns, passes.alias("keep")))
+        return keep(_verdicts(docs, trusted_ids, rule).drop("key"))
 
 
 def keep_quality(
     docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
     """The whole rows that :func:`judge_quality` keeps."""
-    key = F.struct(doc_id(), "lang").alias("key")
-    unlikely = judge_quality(docs, trusted_ids, rule).where("perplexity > threshold").select(key)
-    rows = docs.where(_has_words()).select(key, F.struct("*").alias("row"))
-    return bulky_join(rows, unlikely, "key", "left_anti").select("row.*")
+    with scratch_scope(docs.sparkSession) as keep:
+        rejected = keep(_verdicts(docs, trusted_ids, rule).where("NOT keep").select("key"))
+    rows = docs.select(_key(), F.struct("*").alias("row"))
+    return bulky_join(rows, rejected, "key", "left_anti").select("row.*")

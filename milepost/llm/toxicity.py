@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.kneser_ney import discounts
+from milepost.llm.language_model import discounts
 from milepost.llm.lexicon import SHARED, Lexicon, learn_lexicon
 from milepost.llm.ngrams import SYMBOL_BITS, ngrams
 from milepost.llm.tables import release_shuffle_files, whole_text, with_computed

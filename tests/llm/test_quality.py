@@ -8,12 +8,10 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from milepost.limits import ROWS_PER_TASK
 from milepost.llm.alphabet import END, SHAPE_COUNT, SHAPE_MASK, word_symbols
-from milepost.llm.kneser_ney import discounts
-from milepost.llm.language_model import perplexities, train_language_model
-from milepost.llm.limits import BYTES_PER_LOOKUP, NGRAMS_PER_SHARD
-from milepost.llm.quality import judge_quality, keep_quality
+from milepost.llm.language_model import discounts, perplexities, train_language_model
+from milepost.llm.limits import BYTES_PER_LOOKUP, COUNTING_PASSES, NGRAMS_PER_SHARD
+from milepost.llm.quality import QualityRule, judge_quality, keep_quality
 from tests.llm import corpus
 
 
@@ -59,9 +57,9 @@ def test_discounts_follow_the_counts_of_counts():
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_perplexity_equals_the_plain_recursion(spark, set_limit, order):
-    set_limit(NGRAMS_PER_SHARD, 300)
-    set_limit(BYTES_PER_LOOKUP, 100)
-    set_limit(ROWS_PER_TASK, 200)
+    set_limit(NGRAMS_PER_SHARD, 2000)
+    set_limit(BYTES_PER_LOOKUP, 200)
+    set_limit(COUNTING_PASSES, 1)
     rng = random.Random(12)
     training = [corpus.prose(rng, rng.randint(0, 150)) for _ in range(100)]
     texts = [corpus.prose(rng, n) for n in range(0, 60, 3)] + [training[0], "NEW!! a a a a | 12"]
@@ -82,12 +80,13 @@ def _random_strings(rng: random.Random, count: int) -> list[str]:
     return ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(count)]
 
 
-def test_every_word_of_a_large_vocabulary_has_a_weight_of_its_own(spark):
+def test_every_word_of_a_large_vocabulary_has_a_count_of_its_own(spark):
     words = _random_strings(random.Random(19), 40_000)
     model = train_language_model(corpus.documents(spark, [" ".join(words)]))
-    weighted = {row.gram for row in model.weights.where("gram > 0 AND weight > 0").collect()}
-    assert weighted == {END, *word_symbols(pa.array(words)).values.tolist()}
-    assert len(weighted) == len(set(words)) + 1
+    assert model.vocabulary_size == len(set(words)) + 1
+    unseen = _random_strings(random.Random(18), 1)
+    scored = sorted(perplexities(corpus.documents(spark, unseen + words), model).collect())
+    assert all(row.perplexity != scored[0].perplexity for row in scored[1:])
 
 
 def test_random_lower_case_strings_are_rejected(spark):
@@ -131,6 +130,27 @@ def test_without_trusted_text_all_odd_rows_with_words_stay(spark):
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(expected)
 
 
+def test_odd_rows_are_judged_one_by_one_and_a_tie_with_the_threshold_stays(spark):
+    rng = random.Random(22)
+    # Made up for the test: junk under the id of two good texts.
+    odd = [*corpus.odd_rows(), (5, "BUY!! NOW!! " * 20)]
+    rows = odd + [(n, corpus.prose(rng, 30)) for n in range(100, 400)]
+    docs = corpus.documents(spark, rows).selectExpr("*", "'en' AS lang")
+    trusted = docs.where("doc_id BETWEEN 100 AND 399")
+    verdicts = judge_quality(docs, trusted).collect()
+    assert len(verdicts) == len(rows)
+    found = Counter((v.doc_id, v.n_words, v.keep) for v in verdicts if 0 <= (v.doc_id or 0) < 7)
+    wordless = [(n, 0, False) for n in (1, 2, 3, None)]
+    prose = [(n, 30, True) for n in (4, 4, 5, 5, None)]
+    assert found == Counter([*wordless, *prose, (5, 40, False), (6, 120_000, True)])
+
+    [junk] = [v for v in verdicts if v.n_words == 40]
+    tie = QualityRule(headroom=junk.perplexity / (junk.threshold / QualityRule.headroom))
+    [again] = judge_quality(docs, trusted, tie).where("n_words = 40").collect()
+    assert again.threshold == pytest.approx(again.perplexity, rel=1e-12)
+    assert again.keep == (again.perplexity <= again.threshold)
+
+
 def test_no_documents(spark):
     docs = corpus.documents(spark, []).selectExpr("*", "'en' AS lang")
     assert judge_quality(docs, docs).count() == 0
