@@ -1,7 +1,6 @@
 """Text tests and conversions shared by the loaders."""
 
 import operator
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -45,25 +44,3 @@ def is_one_of(text: str, values: Sequence[str]) -> Column:
 def uri_decode(text: Column) -> Column:
     """Undo the percent escapes of a file's URI. Unlike in a web form, a plus stays a plus."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def search(text: Column, pattern: str) -> Column:
-    """Whether a regular expression, written as for Python, matches anywhere in the text."""
-    return text.rlike(_for_jvm(pattern))
-
-
-def named_group(text: Column, pattern: str, name: str) -> Column:
-    """What the group ``(?P<name>...)`` captures in the first match; null if nothing."""
-    captured = F.regexp_extract(text, _for_jvm(pattern), re.compile(pattern).groupindex[name])
-    return F.nullif(captured, F.lit(""))
-
-
-def _for_jvm(pattern: str) -> str:
-    """Respell named groups, which Java writes differently, and let only LF end a line."""
-    numbers = re.compile(pattern).groupindex
-    pattern = re.sub(r"\(\?P<\w+>", "(", pattern)
-    pattern = re.sub(r"\(\?P=(\w+)\)", lambda use: rf"(?:\{numbers[use[1]]})", pattern)
-    # Unanchored, a leading wildcard is retried from every position of a line that fails.
-    if pattern.startswith(("(.*)", ".*")) and not re.search(r"\\[1-9]", pattern):
-        pattern = "(?m:^)" + pattern
-    return "(?d)" + pattern

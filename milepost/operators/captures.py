@@ -1,12 +1,13 @@
 """Work on capture files as text: selecting, counting and comparing lines without decoding them."""
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.text import named_group, search, strip
+from milepost.functions import patterns
+from milepost.functions.text import strip
 from milepost.functions.times import Period
 
 _TIME_GROUP = "pubMillis"
@@ -38,37 +39,67 @@ class LineRule:
     """Selects non-jam lines by a period and, optionally, a regular expression.
 
     The expression is searched in the stripped line. If it has a group ``(?P<pubMillis>...)``,
-    that gives the line's time; otherwise the line's stamp does.
+    that gives the line's time; otherwise the line's stamp does. An invalid one is refused.
     """
 
     period: Period
     pattern: str = ""
 
+    def __post_init__(self):
+        patterns.pattern(self.pattern)
+
+    @property
+    def goes_by_stamp(self) -> bool:
+        return _TIME_GROUP not in patterns.pattern(self.pattern).names
+
     def group(self, line: Column, name: str) -> Column:
         """What the named group captures in the line; null if the pattern has no such group."""
-        if name not in re.compile(self.pattern).groupindex:
-            return F.lit(None).cast("string")
-        return named_group(stripped(line), self.pattern, name)
+        return patterns.pattern(self.pattern).group(stripped(line), name)
 
     def millis(self, line: Column) -> Column:
-        return self.group(line, _TIME_GROUP).try_cast("bigint") if self._has_time else stamp(line)
+        if self.goes_by_stamp:
+            return stamp(line)
+        return self.group(line, _TIME_GROUP).try_cast("bigint")
 
     def holds(self, line: Column) -> Column:
-        test = ~is_jam(line) & line.contains(self.period.leading_digits())
-        if self.pattern and not self._has_time:
-            test &= search(stripped(line), self.pattern)
+        sought = patterns.pattern(self.pattern)
+        test = ~is_jam(line) & line.contains(self.period.leading_digits()) & sought.may_occur(line)
+        if self.pattern and self.goes_by_stamp:
+            test &= sought.occurs(stripped(line))
         return test & self.period.holds(self.millis(line))
 
-    @property
-    def _has_time(self) -> bool:
-        return _TIME_GROUP in re.compile(self.pattern).groupindex
+
+def _has(line: Column, sought: patterns.Pattern) -> Column:
+    return sought.may_occur(line) & sought.occurs(stripped(line))
 
 
 def filter_lines_regex(lines: DataFrame, pattern: str) -> DataFrame:
     """The lines in whose stripped text ``pattern`` is found, with a column per named group."""
-    text = stripped(F.col("line"))
-    groups = {name: named_group(text, pattern, name) for name in re.compile(pattern).groupindex}
-    return lines.where(search(text, pattern)).withColumns(groups)
+    line, sought = F.col("line"), patterns.pattern(pattern)
+    groups = {name: sought.group(stripped(line), name) for name in sought.names}
+    return lines.where(_has(line, sought)).withColumns(groups)
+
+
+def search_lines(lines: DataFrame, sources: Sequence[str], group: str = "value") -> DataFrame:
+    """A row per pattern and non-jam line that it is found in, from one scan for all patterns.
+
+    The ``line`` gives way to ``pattern_no``, from 1, and the leftmost match in the stripped text:
+    its ``match_start``, the ``matched`` text, and what the named ``group`` captured, if anything.
+    """
+    line, text = F.col("line"), stripped(F.col("line"))
+    possible, hits = F.lit(False), []
+    for number, sought in enumerate(map(patterns.pattern, sources or ["(?!)"]), start=1):
+        hit = F.struct(
+            F.lit(number).alias("pattern_no"),
+            sought.start(text).alias("match_start"),
+            sought.matched(text).alias("matched"),
+            sought.group(text, group).alias(group),
+        )
+        hits.append(F.when(_has(line, sought), hit))
+        possible |= sought.may_occur(line)
+    found = drop_jam_lines(lines).where(possible).select("*", F.inline(F.array(*hits)))
+    columns = "pattern_no", *lines.drop("line").columns, "match_start", "matched", group
+    return found.where("pattern_no IS NOT NULL").select(*columns)
 
 
 def matching_files(lines: DataFrame, rule: LineRule) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.functions import codes, geo, text, times
+from milepost.functions import codes, geo, times
+from milepost.functions.patterns import Pattern
 from tests.brute_force import vincenty_nm
 from tests.builders import NOON
 
@@ -96,7 +97,7 @@ def test_geodesic_keeps_its_stated_accuracy(spark, nm, metres_off):
 def test_python_patterns_match_as_in_python(spark, pattern):
     lines = ["AB 123}", "123} AB", "221", "", "a b\r123}", "x"]
     matches = [re.search(pattern, line) for line in lines]
-    found = apply(spark, lambda line: text.search(line, pattern), "line string", lines)
+    found = apply(spark, lambda line: Pattern(pattern).occurs(line), "line string", lines)
     assert found == [bool(match) for match in matches]
-    captured = apply(spark, lambda s: text.named_group(s, pattern, "pub_millis"), "s string", lines)
+    captured = apply(spark, lambda s: Pattern(pattern).group(s, "pub_millis"), "s string", lines)
     assert captured == [match and match["pub_millis"] for match in matches]
