@@ -1,8 +1,10 @@
 """The few file system calls that DataFrames lack, on any file system Spark can reach."""
 
 import uuid
+from contextlib import closing
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,48 +48,71 @@ def base_folder(spark: SparkSession, path: str) -> str:
     return location.toUri().getPath()
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that a scan has listed, empty ones too. They stay in the JVM."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+class Status(NamedTuple):
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
 
 
-def _is_hidden(status) -> bool:
-    """Spark's rule, which spares partition folders and folders of table metadata."""
-    name = status.getPath().getName()
-    is_metadata = name.startswith(("_metadata", "_common_metadata")) and status.isDirectory()
-    return name.startswith(".") or name.startswith("_") and "=" not in name and not is_metadata
+def _statuses(found) -> list[Status]:
+    return [
+        Status(own.getPath().toString(), own.isDirectory(), own.getLen(), own.getModificationTime())
+        for own in found or ()
+    ]
 
 
-def hidden_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame | None:
-    """The ``uri`` of the files that Spark leaves out under ``path``; None if there are none.
+def statuses(spark: SparkSession, glob: str) -> list[Status]:
+    system, location = _locate(spark, glob)
+    return _statuses(system.globStatus(location))
 
-    Those are the files and folders whose names start with ``_`` or ``.``. They are found by one
-    pattern per depth, so the many other names are not looked at here.
-    """
-    system, _ = _locate(spark, path)
-
-    def matches(pattern: str):
-        return system.globStatus(_locate(spark, pattern)[1]) or ()
-
-    level = path.rstrip("/")
-    parent, _, name = level.rpartition("/")
-    named = {"_": level, ".": level, "*": f"{parent}/[_.]{name}"}.get(name[:1])
-    pending = [status for status in matches(named) if status.isFile()] if named else []
-    pending += matches(f"{level}/[_.]*")
-    while recursive and matches(level := f"{level}/*"):
-        pending += matches(f"{level}/[_.]*")
-
-    uris, pending = set(), list(filter(_is_hidden, pending))
-    while pending:
-        status = pending.pop()
-        if status.isFile():
-            uris.add(status.getPath().toUri().toASCIIString())
-        elif recursive:
-            pending += system.listStatus(status.getPath())
-    return spark.createDataFrame([(uri,) for uri in sorted(uris)], "uri string") if uris else None
+
+def children(spark: SparkSession, folder: str) -> list[Status]:
+    system, location = _locate(spark, folder)
+    return _statuses(system.listStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme and host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """It is an error if the new path exists."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It is an error if the file exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """As :func:`write_text`, for a file that must appear whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.part"
+    write_text(spark, unfinished, text)
+    rename(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 class OwnFolder:

@@ -42,6 +42,21 @@ EDGES_PER_TASK = Limit("spark.milepost.edgesPerTask", 1_000_000)
 # A network is copied to one more task for this many origins, up to the number of cores.
 SEARCHES_PER_TASK = Limit("spark.milepost.searchesPerTask", 200)
 
+# The folders that one task lists before what lies further down is dealt out again.
+FOLDERS_PER_TASK = Limit("spark.milepost.foldersPerTask", 1_000)
+
+# The bytes of a listed file that one task reads.
+BYTES_PER_BLOCK = Limit("spark.milepost.bytesPerBlock", 64 * 2**20)
+
+# The size that the buckets of a merged table are given whenever its baseline is written anew.
+BYTES_PER_BUCKET = Limit("spark.milepost.bytesPerBucket", 128 * 2**20)
+
+# How many versions of a table stay readable when it is replaced; 0 keeps all.
+VERSIONS_KEPT = Limit("spark.milepost.versionsKept", 2)
+
+# The search for a quantile cuts a range of values into this many bins, or sorts one this small.
+BINS_PER_RANGE = Limit("spark.milepost.binsPerRange", 16_384)
+
 # The longest list of wanted files that is handed to a scan as a filter instead of being joined.
 FILES_PER_FILTER = Limit("spark.milepost.filesPerFilter", 20_000)
 
@@ -51,6 +66,10 @@ BYTES_PER_BATCH = Limit("spark.milepost.bytesPerBatch", 64 * 2**30)
 # A stream's stored totals are written out in full once in this many batches, and else as changes.
 BATCHES_PER_BASELINE = Limit("spark.milepost.batchesPerBaseline", 100)
 
+# A stream over a folder lists it, for the files that Spark does not show, when it starts and then
+# once in this many batches. A stream over a manifest never does.
+BATCHES_PER_LISTING = Limit("spark.milepost.batchesPerListing", 100)
+
 # A stream cannot count its keys first, so its joins divide every key among this many tasks and
 # repeat the other side as often. It must not change while a checkpoint is in use.
 STREAM_JOIN_SHARES = Limit("spark.milepost.streamJoinShares", 4)

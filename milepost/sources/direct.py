@@ -1,13 +1,19 @@
-"""Read files inside a task, for the two things that Spark's text reader cannot do.
+"""List and read files inside a task, for what Spark's own readers cannot do.
 
-It never opens a name that starts with ``_`` or ``.``, and when it passes over a damaged archive it
-does not say so. These functions reach local folders, HDFS, S3, GCS and Azure through PyArrow.
+They hold every file name on the driver, never open a name that starts with ``_`` or ``.``, and do
+not say so when they pass over a damaged archive. These functions reach local folders, HDFS, S3, GCS
+and Azure through PyArrow.
 """
 
 import io
+import re
 import sys
-from collections.abc import Iterator
-from itertools import islice
+from codecs import BOM_UTF8
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,41 +22,159 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LINES_PER_BATCH = 10_000
-_READ = pa.schema({"uri": pa.string(), "value": pa.binary(), "error": pa.string()})
-READ_SCHEMA = "uri string, value binary, error string"
+# Endings of the archives that are unpacked here, and of those in Hadoop's own framing.
+ARCHIVES = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd", ".zstd": "zstd"}
+HADOOP_ARCHIVES = (".lz4", ".snappy", ".deflate")
 
+ENTRY_SCHEMA = "uri string, is_folder boolean, size bigint, modified bigint, hidden boolean"
+READ_SCHEMA = "file_path string, block_start bigint, scan_order bigint, value binary, error string"
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+_ENTRY_TYPES = (pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.bool_())
+_BYTES_PER_BATCH = 4 * 2**20
+_URI = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
+_ESCAPED_IN_URIS = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
 
 
-def archive_error(uri: str) -> str | None:
-    """Why a compressed file cannot be read to its end. None if it can, or is out of reach."""
-    try:
-        system, path = _locate(uri)
-    except (OSError, pa.ArrowException):
-        return None
-    try:
-        with system.open_input_stream(path) as content:
-            while content.read(2**20):
-                pass
-    except (OSError, pa.ArrowException) as error:
-        return str(error)
-    return None
+class Entry(NamedTuple):
+    """A file or folder. ``modified`` is in epoch milliseconds, and ``hidden`` is inherited."""
 
+    uri: str
+    is_folder: bool
+    size: int
+    modified: int
+    hidden: bool = False
 
-def read_files(uris: Iterator[pa.RecordBatch], skip_unreadable: bool) -> Iterator[pa.RecordBatch]:
-    """Each line of each file in order, as ``value``. A failure is one more row, with ``error``."""
-    for uri in (uri for batch in uris for uri in batch["uri"].to_pylist()):
+
+def escaped(path: str) -> str:
+    """A path as Spark spells it in a URI."""
+    return _ESCAPED_IN_URIS.sub(lambda found: quote(found[0]), path)
+
+
+def is_hidden(entry: Entry) -> bool:
+    """Spark's rule, which spares partition folders and folders of table metadata."""
+    name = entry.uri.rpartition("/")[2]
+    is_metadata = entry.is_folder and name.startswith(("_metadata", "_common_metadata"))
+    is_spared = "=" in name or is_metadata
+    return name[0] == "." or name[0] == "_" and not is_spared or name.endswith("._COPYING_")
+
+
+class FileSystems:
+    """Opens each host's file system once."""
+
+    def __init__(self):
+        self._known: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        scheme, host, path = _URI.fullmatch(uri).groups("")
+        root = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}/"
+        if root not in self._known:
+            self._known[root] = fs.FileSystem.from_uri(root)
+        system, prefix = self._known[root]
+        return system, prefix.rstrip("/") + unquote(path)
+
+    def reaches(self, uri: str) -> bool:
+        try:
+            system, path = self.locate(uri)
+            return system.get_file_info(path).type != fs.FileType.NotFound
+        except (OSError, pa.ArrowException):
+            return False
+
+    def children(self, folder: str) -> Iterator[Entry]:
+        system, path = self.locate(folder)
+        for child in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            name, is_folder = child.base_name, child.type == fs.FileType.Directory
+            is_checksum = name.startswith(".") and name.endswith(".crc")
+            if is_folder or child.is_file and not is_checksum:
+                uri = f"{folder.rstrip('/')}/{escaped(name)}"
+                yield Entry(uri, is_folder, child.size or 0, (child.mtime_ns or 0) // 10**6)
+
+    @contextmanager
+    def open(self, uri: str, offset: int = 0) -> Iterator[io.BufferedReader]:
+        system, path = self.locate(uri)
+        if path.endswith(HADOOP_ARCHIVES):
+            raise OSError("Only Spark's reader unpacks this kind of archive.")
+        if offset:
+            raw = system.open_input_file(path)
+            raw.seek(offset)
+        else:
+            raw = system.open_input_stream(path, ARCHIVES.get("." + path.rpartition(".")[2]))
+        with io.BufferedReader(raw, 2**18) as content:
+            yield content
+
+
+def walk(
+    entries: Iterable[Entry], children: Callable[[str], Iterable[Entry]], most_folders: float
+) -> Iterator[pa.RecordBatch]:
+    """The files below the entries, level by level, and then the folders that were not reached."""
+
+    def as_batch(rows: Iterable[Entry]) -> pa.RecordBatch:
+        schema = pa.schema(zip(Entry._fields, _ENTRY_TYPES))
+        return pa.RecordBatch.from_pylist([row._asdict() for row in rows], schema)
+
+    waiting = deque(entries)
+    while waiting and most_folders > 0:
+        folder, most_folders = waiting.popleft(), most_folders - 1
+        found = [e._replace(hidden=folder.hidden or is_hidden(e)) for e in children(folder.uri)]
+        waiting.extend(entry for entry in found if entry.is_folder)
+        yield as_batch(entry for entry in found if not entry.is_folder)
+    yield as_batch(waiting)
+
+
+def list_folders(folders: Iterator[pa.RecordBatch], deeper: int) -> Iterator[pa.RecordBatch]:
+    """:func:`walk` through the given folders and up to ``deeper`` further ones."""
+    systems = FileSystems()
+    for batch in folders:
+        given = [Entry(**row) for row in batch.to_pylist()]
+        yield from walk(given, systems.children, len(given) + deeper)
+
+
+def _block_lines(systems: FileSystems, uri: str, start: int, end: int | None) -> Iterator[list]:
+    """The lines that begin in a range of bytes, or in the whole file if the range has no end."""
+    with systems.open(uri, max(start - 1, 0)) as content:
+        position = start and start - 1 + len(content.readline())
+        while end is None or position < end:
+            chunk = content.read(min(_BYTES_PER_BATCH, (end or sys.maxsize) - position))
+            if not chunk:
+                if end is not None:
+                    raise OSError("The file is shorter than when it was listed.")
+                return
+            if not chunk.endswith(b"\n"):
+                chunk += content.readline()
+            if text := chunk if position else chunk.removeprefix(BOM_UTF8):
+                yield text.removesuffix(b"\n").split(b"\n")
+            position += len(chunk)
+
+
+def _read_block(systems: FileSystems, block: dict, whole: bool) -> Iterator[list[bytes]]:
+    lines = _block_lines(systems, block["uri"], block["block_start"], block["block_end"])
+    return iter([[b"\n".join(line for some in lines for line in some)]]) if whole else lines
+
+
+def read_blocks(
+    blocks: Iterator[pa.RecordBatch], skip_unreadable: bool, whole: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each block's lines in order, or its ``whole`` text. A failure is a row with an ``error``."""
+    systems = FileSystems()
+
+    def rows(block: dict, first: int, values: list, error: str | None = None) -> pa.RecordBatch:
+        count = len(values)
+        return pa.record_batch(
+            {
+                "file_path": pa.repeat(block["file_path"], count),
+                "block_start": pa.repeat(block["block_start"], count),
+                "scan_order": pa.array(range(first, first + count)),
+                "value": pa.array(values, pa.binary()),
+                "error": pa.repeat(pa.scalar(error, pa.string()), count),
+            }
+        )
+
+    for block in (block for batch in blocks for block in batch.to_pylist()):
+        done = 0
         try:
-            system, path = _locate(uri)
-            with io.BufferedReader(system.open_input_stream(path)) as content:
-                while raw := list(islice(content, _LINES_PER_BATCH)):
-                    lines = [line.removesuffix(b"\n") for line in raw]
-                    yield pa.record_batch([[uri] * len(lines), lines, [None] * len(lines)], _READ)
+            for values in _read_block(systems, block, whole):
+                yield rows(block, done, values)
+                done += len(values)
         except (OSError, pa.ArrowException) as error:
             if not skip_unreadable:
-                raise OSError(f"Cannot read {uri}") from error
-            yield pa.record_batch([[uri], [None], [str(error)]], _READ)
+                raise OSError(f"Cannot read {block['uri']}") from error
+            yield rows(block, done, [None], str(error))

@@ -1,26 +1,29 @@
 """Text files as rows of ``file_path, line_no, line``.
 
-Every job that reads text takes a location in either of two forms: the files themselves (one
-file, a folder or a glob), or a *line table*, a ``.parquet`` path that holds files packed into
-these three columns. Paths are relative to the folder and lines count from 1. An empty file is one
-row with ``line_no`` 0 and a null ``line``.
+Every job that reads text takes a location in any of three forms: the files themselves (one file, a
+folder or a glob), their stored *manifest*, or a *line table*, a ``.parquet`` path that holds files
+packed into these three columns. Paths are relative to the folder and lines count from 1. An empty
+file is one row with ``line_no`` 0 and a null ``line``.
 
 Numbering the lines of raw files takes a counting pass. Jobs that need no numbers, or need them
 for few files, therefore work on the bare :func:`scan_lines` first.
 """
 
 import logging
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost import files
-from milepost.functions.text import is_one_of, uri_decode
+from milepost.functions.text import is_one_of
 from milepost.limits import FILES_PER_FILTER
 from milepost.operators.evaluation import with_fixed_plan
 from milepost.operators.skew import lookup_join, spread
-from milepost.sources.direct import READ_SCHEMA, archive_error, read_files
+from milepost.sources.direct import ARCHIVES, HADOOP_ARCHIVES, FileSystems
+from milepost.sources.listing import ends_with_any, file_path, read_listed
+from milepost.sources.manifest import is_manifest, listed_files
 from milepost.sources.tables import is_parquet
 from milepost.workspace import materialize
 
@@ -29,21 +32,10 @@ log = logging.getLogger(__name__)
 LINE_KEY = ("file_path", "line_no")
 LINE_SCHEMA = "file_path string, line_no bigint, line string"
 
-_COMPRESSED = r"\.(?:gz|bz2|zst|zstd|lz4|snappy|deflate)\z"
-_VERIFIABLE = r"\.(?:gz|bz2|zst)\z"
-
 # A compressed file that is larger than this has at least one line.
 _EMPTY_ARCHIVE_BYTES = 512
 
 
-def _file_path(uri: Column, folder: str | None) -> Column:
-    """The path below ``folder``, or without one the whole URI in a single spelling."""
-    if folder is None:
-        return uri_decode(F.regexp_replace(uri, r"\A([^:/]+:)///", "$1/")).alias("file_path")
-    absolute = uri_decode(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
-    return F.substr(absolute, F.lit(len(folder.rstrip("/")) + 2)).alias("file_path")
-
-
 def _line() -> Column:
     without_return = F.expr("string(substr(binary(value), 1, octet_length(value) - 1))")
     value = F.col("value").cast("string")
@@ -53,7 +45,7 @@ def _line() -> Column:
 def located_lines(text: DataFrame, folder: str | None) -> DataFrame:
     """The rows of a text scan with their file, their block's start and the bytes they took."""
     return text.select(
-        _file_path(F.col("_metadata.file_path"), folder),
+        file_path(F.col("_metadata.file_path"), folder),
         F.col("_metadata.file_block_start").alias("block_start"),
         _line(),
         (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
@@ -62,33 +54,105 @@ def located_lines(text: DataFrame, folder: str | None) -> DataFrame:
     )
 
 
-def _with_sizes(listing: DataFrame, path: str, recursive: bool) -> DataFrame:
-    reader = listing.sparkSession.read.option("recursiveFileLookup", recursive)
-    filled = reader.load(path, "binaryFile")
-    sizes = filled.select(_file_path(F.col("_metadata.file_path"), None), "length")
-    sized = listing.select("uri", _file_path(F.col("uri"), None)).join(sizes, "file_path", "left")
-    return sized.select("uri", F.zeroifnull("length").alias("size"))
+def listed_lines(listing: DataFrame, skip_unreadable: bool) -> DataFrame:
+    """The lines of the files in a listing, read inside tasks. No other file is looked at."""
+    read = read_listed(listing, skip_unreadable)
+    place = ["file_path", "block_start", "scan_order"]
+    return read.select(*place, _line(), "error", F.lit(False).alias("is_marker"))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path, size`` of every file below a folder. One with a hidden name has no size."""
-    visible = files.input_files(spark.read.text(folder, recursiveFileLookup=True))
-    sized = _with_sizes(visible, folder, recursive=True)
-    if (hidden := files.hidden_files(spark, folder)) is not None:
-        sized = sized.unionByName(hidden, allowMissingColumns=True)
-    return sized.select(_file_path(F.col("uri"), files.base_folder(spark, folder)), "size")
+def _with_markers(lines: DataFrame, listing: DataFrame, least_bytes: Column) -> DataFrame:
+    """Add a row per file, with the ``bytes`` that its lines must make up for."""
+    markers = listing.select(
+        "file_path",
+        F.lit(0).alias("block_start"),
+        (-least_bytes).cast("bigint").alias("bytes"),
+        F.lit(True).alias("is_marker"),
+    )
+    return lines.unionByName(markers, allowMissingColumns=True)
+
 
+def scan_listed(listing: DataFrame, skip_unreadable: bool = False) -> DataFrame:
+    """As :func:`scan_lines`, for the files in a listing."""
+    return _with_markers(listed_lines(listing, skip_unreadable), listing, F.lit(0))
 
-def _with_expectations(sized: DataFrame) -> DataFrame:
-    """The ``bytes`` that a file's lines must make up for, and any ``error`` of an archive."""
-    size, uri = F.col("size"), F.col("uri")
-    # Three bytes may be a byte order mark, which the reader drops.
-    least = F.when(uri.rlike(_COMPRESSED), F.sign(size - _EMPTY_ARCHIVE_BYTES)).otherwise(size - 3)
-    sized = sized.select("uri", (-least).cast("bigint").alias("bytes"))
-    archives = sized.where(uri.rlike(_VERIFIABLE))
-    archives = archives.repartition(sized.sparkSession.sparkContext.defaultParallelism)
-    verified = archives.withColumn("error", F.udf(archive_error, useArrow=True)("uri"))
-    return verified.unionByName(sized.where(~uri.rlike(_VERIFIABLE)), allowMissingColumns=True)
+
+@dataclass(frozen=True)
+class LineSource:
+    """The text files at a location, listed once however often a job comes back to some of them.
+
+    The options are those of :func:`scan_lines`. With ``skip_hidden``, files with a hidden name are
+    taken for unfinished uploads: they are counted in the log, and left for a later run.
+    """
+
+    spark: SparkSession
+    path: str
+    recursive: bool = True
+    skip_unreadable: bool = False
+    full_paths: bool = False
+    skip_hidden: bool = False
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        """``file_path, uri, size, modified, hidden`` of the raw files."""
+        listing = listed_files(self.spark, self.path, self.recursive)
+        if is_manifest(self.path):
+            listing = materialize(listing)
+        if self.skip_hidden and (waiting := listing.where("hidden").count()):
+            log.warning("%d files with hidden names are waiting in %s", waiting, self.path)
+            listing = listing.where("NOT hidden")
+        name = file_path(F.col("uri"), None) if self.full_paths else F.col("file_path")
+        return listing.withColumn("file_path", name)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        if is_parquet(self.path):
+            return spread(self.spark.read.parquet(self.path), *LINE_KEY)
+        if is_manifest(self.path):
+            return scan_listed(self.listing, self.skip_unreadable)
+        return self._scan_folder()
+
+    def only(self, wanted: DataFrame) -> DataFrame:
+        """The lines of the files in ``wanted``, a stored table with their ``file_path``."""
+        if not is_manifest(self.path):
+            return only_files(self.lines, wanted)
+        chosen = self.listing.join(wanted, "file_path", "left_semi")
+        return scan_listed(materialize(chosen), self.skip_unreadable)
+
+    def editions(self) -> DataFrame:
+        """``file_path`` and a number, ``edition``, that changes with the file. No text is read."""
+        if not is_parquet(self.path):
+            return self.listing.select("file_path", F.xxhash64("size", "modified").alias("edition"))
+        part = F.xxhash64("_metadata.file_size", "_metadata.file_modification_time", "line_no")
+        packed = self.spark.read.parquet(self.path).select("file_path", part.alias("part"))
+        return packed.groupBy("file_path").agg(F.bit_xor("part").alias("edition"))
+
+    def _scan_folder(self) -> DataFrame:
+        """Spark reads what it can. The rest is hidden, or an archive whose damage must be told."""
+        # Spark lists second, so it knows every file that has a marker.
+        listing, uri = self.listing, F.col("uri")
+        text = self.spark.read.options(
+            recursiveFileLookup=self.recursive,
+            ignoreCorruptFiles=self.skip_unreadable,
+            ignoreMissingFiles=self.skip_unreadable,
+        ).text(self.path, lineSep="\n")
+        is_direct = F.col("hidden") | ends_with_any(uri, ARCHIVES if self.skip_unreadable else ())
+        example = listing.where(is_direct).first()
+        if example and self.skip_unreadable and FileSystems().reaches(example.uri):
+            text = text.where(~ends_with_any(F.col("_metadata.file_path"), ARCHIVES))
+        else:
+            is_direct = F.col("hidden")
+
+        folder = None if self.full_paths else files.base_folder(self.spark, self.path)
+        lines = located_lines(text, folder)
+        if example:
+            rest = listed_lines(listing.where(is_direct), self.skip_unreadable)
+            rest = rest.withColumnRenamed("scan_order", "place_in_block")
+            lines = lines.unionByName(rest, allowMissingColumns=True)
+        size, is_archive = F.col("size"), ends_with_any(uri, [*ARCHIVES, *HADOOP_ARCHIVES])
+        # Three bytes may be a byte order mark, which the reader drops.
+        least = F.when(is_archive, F.sign(size - _EMPTY_ARCHIVE_BYTES)).otherwise(size - 3)
+        return _with_markers(lines, listing, F.when(~is_direct & self.skip_unreadable, least))
 
 
 def scan_lines(
@@ -106,25 +170,7 @@ def scan_lines(
     With ``full_paths`` a raw file has the same name from whichever folder it is reached. A missing
     ``path`` is always an error.
     """
-    if is_parquet(path):
-        return spread(spark.read.parquet(path), *LINE_KEY)
-    text = spark.read.options(
-        recursiveFileLookup=recursive,
-        ignoreCorruptFiles=skip_unreadable,
-        ignoreMissingFiles=skip_unreadable,
-    ).text(path, lineSep="\n")
-    folder = None if full_paths else files.base_folder(spark, path)
-    place = [_file_path(F.col("uri"), folder), F.lit(0).alias("block_start")]
-    lines, listing = located_lines(text, folder), files.input_files(text)
-    if skip_unreadable:
-        listing = _with_expectations(_with_sizes(listing, path, recursive))
-    if (hidden := files.hidden_files(spark, path, recursive)) is not None:
-        read = hidden.mapInArrow(partial(read_files, skip_unreadable=skip_unreadable), READ_SCHEMA)
-        read = read.select(*place, _line(), "error", F.lit(False).alias("is_marker"))
-        lines = lines.unionByName(read, allowMissingColumns=True)
-        listing = listing.unionByName(hidden, allowMissingColumns=True)
-    markers = listing.select(*place, "*", F.lit(True).alias("is_marker")).drop("uri")
-    return lines.unionByName(markers, allowMissingColumns=True)
+    return LineSource(spark, path, recursive, skip_unreadable, full_paths).lines
 
 
 def is_numbered(lines: DataFrame) -> bool:
@@ -141,10 +187,14 @@ def _failure(error: Column, byte_balance: Column) -> Column:
     return F.coalesce(error, F.when(byte_balance < 0, "Reading stopped before the file's end."))
 
 
-def _log_failures(accounts: DataFrame) -> None:
+def log_failures(accounts: DataFrame) -> None:
+    """Log each ``file_path`` that has an ``error``, and then how many they are."""
     failures = accounts.where("error IS NOT NULL").select("file_path", "error").distinct()
-    for file in failures.toLocalIterator():
+    count = 0
+    for count, file in enumerate(failures.toLocalIterator(), start=1):
         log.error("Passing over the unreadable file %s: %s", *file)
+    if count:
+        log.warning("Unreadable files: %d", count)
 
 
 def account_for_files(scanned: DataFrame, *totals: Column) -> DataFrame:
@@ -164,10 +214,16 @@ def account_for_files(scanned: DataFrame, *totals: Column) -> DataFrame:
     accounts = counted.select("file_path", status.alias("status"), line_count, "error", *others)
     accounts = materialize(accounts)
     if raw:
-        _log_failures(accounts)
+        log_failures(accounts)
     return accounts
 
 
+def count_by_status(accounts: DataFrame) -> dict[str, int]:
+    """How many of the files that were accounted for are read, empty and unreadable."""
+    counts = dict(accounts.groupBy("status").count().collect())
+    return {f"files_{status}": counts.get(status, 0) for status in ("read", "empty", "unreadable")}
+
+
 def only_readable(scanned: DataFrame) -> DataFrame:
     """The rows of the files that can be read to their end. The others are logged."""
     if is_numbered(scanned):
@@ -197,7 +253,8 @@ def _with_scan_order(scanned: DataFrame) -> DataFrame:
     if is_numbered(scanned) or "scan_order" in scanned.columns:
         return scanned
     lines = with_fixed_plan(scanned.where("NOT is_marker"))
-    ordered = lines.withColumn("scan_order", F.monotonically_increasing_id())
+    known = ["place_in_block"] if "place_in_block" in lines.columns else []
+    ordered = lines.withColumn("scan_order", F.coalesce(*known, F.monotonically_increasing_id()))
     return ordered.unionByName(scanned.where("is_marker"), allowMissingColumns=True)
 
 
@@ -229,7 +286,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             _failure(F.max("error").over(file), F.sum("bytes").over(file)).alias("error"),
         )
     )
-    _log_failures(blocks)
+    log_failures(blocks)
     sound = blocks.where("error IS NULL")
     lines = lookup_join(scanned.where("NOT is_marker"), sound.select(*block, "shift"), block)
     numbered = lines.selectExpr("file_path", "scan_order + shift AS line_no", "line")

@@ -1,18 +1,21 @@
-"""Feed snapshots from JSON documents, or from a ``.parquet`` table of them.
+"""Feed snapshots from JSON documents, by folder or manifest, or from a ``.parquet`` table.
 
 A value of the wrong type reads as null, and so does a listed alert that is no object. Two kinds of
 document are rejected. One that is ``unreadable``, such as a cut one, would say as an empty poll
 that every alert had cleared. Of an ``unknown_poll`` neither content nor name gives region and time.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from milepost import files
-from milepost.functions.text import uri_decode
+from milepost.functions.text import strip, uri_decode
 from milepost.operators.validation import Checked
 from milepost.schemas.snapshots import SNAPSHOT, WINDOW_COLUMNS, json_key, with_json_keys
+from milepost.sources.listing import read_listed
+from milepost.sources.manifest import is_manifest, listed_files
 from milepost.sources.tables import is_parquet
 
 DOCUMENT = with_json_keys(SNAPSHOT).add("_corrupt_record", StringType())
@@ -49,7 +52,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     corrupt = F.col("_corrupt_record")
     has_lost_alerts = corrupt.isNotNull() & F.col("alerts").isNull()
     reread = F.when(has_lost_alerts, _reread(corrupt))
-    documents = documents.select("*", "_metadata", reread.alias("_reread"))
+    documents = documents.select(*DOCUMENT.names, "_metadata", reread.alias("_reread"))
 
     name = uri_decode(F.col("_metadata.file_name"))
     modified = F.col("_metadata.file_modification_time")
@@ -88,9 +91,34 @@ def split_documents(judged: DataFrame) -> Checked:
     )
 
 
-def _read_documents(spark: SparkSession, folders: list[str], one_per_line: bool) -> Checked:
-    reader = spark.read.schema(DOCUMENT).options(**document_options(one_per_line))
-    return split_documents(judge_documents(reader.json(folders)))
+def listed_documents(listing: DataFrame, one_per_line: bool = False) -> DataFrame:
+    """:func:`judge_documents` for the files in a listing, or in a stream of one."""
+    details = F.struct(
+        F.col("uri").alias("file_path"),
+        F.substring_index("uri", "/", -1).alias("file_name"),
+        F.col("size").alias("file_size"),
+        F.col("modified").alias("file_modification_time"),
+    )
+    # The reader hands each file's path back with its text, so all its details go in that place.
+    labelled = listing.where("NOT hidden").withColumn("file_path", F.to_json(details))
+    texts = read_listed(labelled, skip_unreadable=True, whole=not one_per_line)
+    text = F.coalesce(F.col("value").cast("string"), "error")
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "_corrupt_record"}
+    return judge_documents(
+        texts.where(strip(text) != "").select(
+            F.inline(F.array(F.from_json(text, DOCUMENT, options))),
+            F.from_json("file_path", listing.select(details).schema[0].dataType).alias("_metadata"),
+        )
+    )
+
+
+def _read_documents(spark: SparkSession, paths: list[str], one_per_line: bool) -> Checked:
+    listings = [listed_files(spark, path) for path in paths if is_manifest(path)]
+    judged = [listed_documents(listing, one_per_line) for listing in listings]
+    if folders := [path for path in paths if not is_manifest(path)]:
+        reader = spark.read.schema(DOCUMENT).options(**document_options(one_per_line))
+        judged.append(judge_documents(reader.json(folders)))
+    return split_documents(reduce(DataFrame.union, judged))
 
 
 def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False) -> DataFrame:
@@ -103,17 +131,16 @@ def read_snapshots(spark: SparkSession, *paths: str, one_per_line: bool = False)
     return snapshots.unionByName(read_snapshots(spark, *tables)) if tables else snapshots
 
 
-def with_hidden_documents(rejected: DataFrame, folder: str) -> DataFrame:
+def with_hidden_documents(rejected: DataFrame, listing: DataFrame) -> DataFrame:
     """Add the files with a ``hidden_name``, which is how uploads mark what is not complete."""
-    if (hidden := files.hidden_files(rejected.sparkSession, folder)) is None:
-        return rejected
     path = uri_decode(F.col("uri"))
-    return rejected.union(hidden.select(path, F.lit("hidden_name"), F.lit(None)))
+    return rejected.union(listing.where("hidden").select(path, F.lit("hidden_name"), F.lit(None)))
 
 
 def rejected_documents(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
     """``file_path, reason, text`` of all that :func:`read_snapshots` passes over in a folder."""
-    return with_hidden_documents(_read_documents(spark, [folder], one_per_line).rejected, folder)
+    rejected = _read_documents(spark, [folder], one_per_line).rejected
+    return with_hidden_documents(rejected, listed_files(spark, folder))
 
 
 def scan_all_alert_keys(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:

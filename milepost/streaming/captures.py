@@ -3,7 +3,6 @@ doubling rows, and a bad line never stops it.
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +14,20 @@ from milepost.operators.captures import is_jam
 from milepost.operators.decoding import good_lines, parse_lines, split_parsed, without_decoded_text
 from milepost.operators.regions import with_regions
 from milepost.operators.skew import spread
-from milepost.sinks.tables import replace_table
-from milepost.sources.lines import (
-    LINE_KEY,
-    file_sizes,
-    is_numbered,
-    list_files,
-    number_lines,
-    only_files,
-    scan_lines,
+from milepost.sinks.tables import add_new_rows
+from milepost.sources.lines import LINE_KEY, LineSource, list_files, number_lines, scan_listed
+from milepost.sources.listing import can_read_listed
+from milepost.sources.manifest import is_manifest
+from milepost.sources.tables import Table, is_parquet, scan_table
+from milepost.streaming.runtime import (
+    UnshownFiles,
+    file_stream,
+    for_each_batch,
+    line_stream,
+    read_batches,
+    start,
+    write_batch,
 )
-from milepost.sources.tables import Table, scan_table
-from milepost.streaming.runtime import for_each_batch, line_stream, read_batches, start, write_batch
 from milepost.streaming.totals import RunningTotals
 from milepost.workspace import materialize
 
@@ -36,32 +37,34 @@ _FILE_COUNTS = ("line_count", "jams_skipped", "decoded", "rejected")
 _REGION_DAY = ("region_code", "report_date")
 
 
-def _read_arrived_files(arrived: DataFrame, batch_id: int, landing: str, output: str) -> DataFrame:
+def _read_arrivals(arrivals: DataFrame, landing: str, output: str) -> DataFrame:
     """The numbered lines of a batch of raw files, and a row for each empty file among them.
 
-    A file stream shows no trace of a file that gave it no line. So the files without lines so far
-    are taken from a listing: the empty ones, and in ``output/waiting`` those with a hidden name,
-    those that cannot be read, and those that the stream has yet to reach.
+    Files with a hidden name and files that cannot be read are noted in ``output/waiting``.
     """
-    spark = arrived.sparkSession
-    # The stream only says which files have come. The batch reader can tell if one breaks off.
-    arrivals = materialize(arrived.select("file_path").distinct())
-    lines = number_lines(only_files(scan_lines(spark, landing, skip_unreadable=True), arrivals))
-    unseen = file_sizes(spark, landing).join(list_files(lines), "file_path", "left_anti")
-    if batch_id:
-        earlier = spark.read.parquet(f"{output}/file_counts").where(F.col("batch") < batch_id)
-        unseen = unseen.join(earlier, "file_path", "left_anti")
-    unseen, is_empty = materialize(unseen), F.col("size").eqNullSafe(0)
-    if waiting := replace_table(unseen.where(~is_empty), f"{output}/waiting").count():
-        log.warning("%d capture files have given no lines yet; see %s/waiting", waiting, output)
-    return lines.union(unseen.where(is_empty).selectExpr("file_path", "0", "NULL"))
-
-
-def _decode_batch(lines: DataFrame, batch_id: int, landing: str, output: str) -> None:
-    if is_numbered(lines):
-        lines = spread(lines, *LINE_KEY)
+    arrivals = materialize(arrivals)
+    finished = arrivals.where("NOT hidden")
+    if is_manifest(landing) or can_read_listed(finished):
+        scanned = scan_listed(finished, skip_unreadable=True)
     else:
-        lines = _read_arrived_files(lines, batch_id, landing, output)
+        scanned = LineSource(arrivals.sparkSession, landing, skip_unreadable=True).only(finished)
+    lines = number_lines(scanned)
+    sized = arrivals.select("file_path", F.when(~F.col("hidden"), F.col("size")).alias("size"))
+    waiting = materialize(sized.join(list_files(lines), "file_path", "left_anti"))
+    add_new_rows(waiting, f"{output}/waiting")
+    if count := waiting.count():
+        log.warning("%d capture files have given no lines; see %s/waiting", count, output)
+    return lines
+
+
+def _not_counted_before(listing: DataFrame, batch_id: int, output: str) -> DataFrame:
+    if not batch_id:
+        return listing
+    counted = listing.sparkSession.read.parquet(f"{output}/file_counts")
+    return listing.join(counted.where(F.col("batch") < batch_id), "file_path", "left_anti")
+
+
+def _decode_batch(lines: DataFrame, batch_id: int, output: str) -> None:
     flagged = lines.withColumn("jam", is_jam(F.col("line")))
     parsed = materialize(without_decoded_text(parse_lines(flagged)))
     alerts, rejected = split_parsed(parsed.where("NOT jam"))
@@ -80,9 +83,20 @@ def decode_arriving_captures(
     spark: SparkSession, landing: str, output: str, checkpoint: str, every: str = ""
 ) -> StreamingQuery:
     """Decode lines into ``output/alerts`` or ``output/quarantine``, and count them per file."""
-    lines = line_stream(spark, landing, skip_unreadable=True)
-    decode = partial(_decode_batch, landing=landing, output=output)
-    return start(for_each_batch(lines, decode), checkpoint, every)
+    unshown = UnshownFiles(landing)
+
+    def decode_lines(lines: DataFrame, batch_id: int) -> None:
+        _decode_batch(spread(lines, *LINE_KEY), batch_id, output)
+
+    def decode_files(arrivals: DataFrame, batch_id: int) -> None:
+        more = None if is_manifest(landing) else unshown.if_due(arrivals.sparkSession)
+        if more is not None:
+            arrivals = arrivals.unionByName(_not_counted_before(more, batch_id, output))
+        _decode_batch(_read_arrivals(arrivals, landing, output), batch_id, output)
+
+    if is_parquet(landing):
+        return start(for_each_batch(line_stream(spark, landing), decode_lines), checkpoint, every)
+    return start(for_each_batch(file_stream(spark, landing), decode_files), checkpoint, every)
 
 
 def read_file_counts(spark: SparkSession, output: str) -> DataFrame:

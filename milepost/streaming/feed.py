@@ -13,9 +13,17 @@ from milepost.operators.exploration import on_named_streets
 from milepost.operators.snapshots import observed
 from milepost.sinks.archive import SnapshotArchive
 from milepost.sinks.quarantine import set_aside
-from milepost.sources.snapshots import split_documents, with_hidden_documents
+from milepost.sources.manifest import is_manifest
+from milepost.sources.snapshots import listed_documents, split_documents, with_hidden_documents
 from milepost.sources.tables import is_parquet
-from milepost.streaming.runtime import document_stream, for_each_batch, snapshot_stream, start
+from milepost.streaming.runtime import (
+    UnshownFiles,
+    document_stream,
+    file_stream,
+    for_each_batch,
+    snapshot_stream,
+    start,
+)
 from milepost.streaming.thinning import distinct_rows
 from milepost.streaming.totals import RunningTotals
 from milepost.workspace import materialize
@@ -44,13 +52,21 @@ def archive_landed_snapshots(
 
     Rejected documents go to the archive's quarantine in the same batch.
     """
+    unshown = UnshownFiles(landing)
 
-    def write(documents: DataFrame, batch_id: int) -> None:
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        documents = listed_documents(arrived, one_per_line) if is_manifest(landing) else arrived
         if not is_parquet(landing):
             documents = materialize(documents)
-            set_aside(with_hidden_documents(split_documents(documents).rejected, landing), archive)
-        SnapshotArchive(documents.sparkSession, archive).append(split_documents(documents).valid)
-
+            rejected = split_documents(documents).rejected
+            listing = arrived if is_manifest(landing) else unshown.if_due(arrived.sparkSession)
+            if listing is not None:
+                rejected = with_hidden_documents(rejected, listing)
+            set_aside(rejected, archive)
+        SnapshotArchive(arrived.sparkSession, archive).append(split_documents(documents).valid)
+
+    if is_manifest(landing):
+        return start(for_each_batch(file_stream(spark, landing), write), checkpoint, every)
     documents = document_stream(spark, landing, one_per_line)
     return start(for_each_batch(documents, write), checkpoint, every)
 

@@ -5,20 +5,32 @@ in RocksDB, on the executors' disks and in the checkpoint, so it may outgrow the
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from milepost import files
-from milepost.limits import BYTES_PER_BATCH
+from milepost.limits import BATCHES_PER_LISTING, BYTES_PER_BATCH
 from milepost.schemas.snapshots import SNAPSHOT
 from milepost.settings import is_local, with_defaults
-from milepost.sources.lines import LINE_SCHEMA, located_lines
-from milepost.sources.snapshots import DOCUMENT, document_options, judge_documents, split_documents
+from milepost.sources.lines import LINE_SCHEMA, listed_lines, located_lines
+from milepost.sources.listing import LISTING_SCHEMA, file_path, list_tree
+from milepost.sources.manifest import Manifest, is_manifest
+from milepost.sources.snapshots import (
+    DOCUMENT,
+    document_options,
+    judge_documents,
+    listed_documents,
+    split_documents,
+)
 from milepost.sources.tables import is_parquet
 from milepost.workspace import scratch_scope
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,10 +60,36 @@ def _with_state_defaults(stream: DataFrame) -> DataFrame:
     return with_defaults(stream, settings)
 
 
+def file_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """A listing's row for each file that arrives in a folder or a manifest. None is opened."""
+    if is_manifest(landing):
+        return _with_state_defaults(Manifest(spark, landing).arrivals())
+    found = _reader(spark).load(landing, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    uri = F.col("_metadata.file_path")
+    name = file_path(uri, files.base_folder(spark, landing))
+    listed = found.select(name, uri, "length", "modificationTime", F.lit(False))
+    return _with_state_defaults(listed.toDF(*StructType.fromDDL(LISTING_SCHEMA).names))
+
+
+class UnshownFiles:
+    """Finds the empty and the hidden files of a folder, of which its stream shows no trace."""
+
+    def __init__(self, folder: str):
+        self._folder, self._batches = folder, count()
+
+    def if_due(self, spark: SparkSession) -> DataFrame | None:
+        """Their listing in a run's first batch and then now and again, so few pay for the tree."""
+        if next(self._batches) % BATCHES_PER_LISTING.of(spark):
+            return None
+        return list_tree(spark, self._folder).where("hidden OR size = 0")
+
+
 def document_stream(spark: SparkSession, landing: str, one_per_line: bool = False) -> DataFrame:
     """Judged JSON documents, or the rows of a ``.parquet`` table, as their files arrive."""
     if is_parquet(landing):
         return _with_state_defaults(_reader(spark).schema(SNAPSHOT).parquet(_as_glob(landing)))
+    if is_manifest(landing):
+        return listed_documents(file_stream(spark, landing), one_per_line)
     reader = _reader(spark).schema(DOCUMENT).options(**document_options(one_per_line))
     return _with_state_defaults(judge_documents(reader.json(landing)))
 
@@ -64,12 +102,13 @@ def snapshot_stream(spark: SparkSession, landing: str) -> DataFrame:
     return split_documents(documents).valid
 
 
-def line_stream(spark: SparkSession, landing: str, skip_unreadable: bool = False) -> DataFrame:
+def line_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Lines as their text files, or the files of a line table, arrive."""
     if is_parquet(landing):
         return _with_state_defaults(_reader(spark).schema(LINE_SCHEMA).parquet(_as_glob(landing)))
-    reader = _reader(spark).option("ignoreCorruptFiles", skip_unreadable)
-    text = reader.text(landing, lineSep="\n", recursiveFileLookup=True)
+    if is_manifest(landing):
+        return listed_lines(file_stream(spark, landing).where("NOT hidden"), skip_unreadable=False)
+    text = _reader(spark).text(landing, lineSep="\n", recursiveFileLookup=True)
     return _with_state_defaults(located_lines(text, files.base_folder(spark, landing)))
 
 
