@@ -7,10 +7,10 @@ from milepost.functions.times import DEFAULT_ZONE, nearest_second
 from milepost.operators.alerts import alert_counts, collapse_alerts
 from milepost.operators.captures import duplicate_lines
 from milepost.operators.decoding import decode_alerts, good_lines
-from milepost.operators.validation import Checked
+from milepost.operators.validation import Checked, Judged
 from milepost.schemas.alerts import ALERT_FIELDS
 from milepost.sinks.reports import EXTRACT_SEPARATOR, write_duplicate_report, write_extract
-from milepost.sinks.tables import replace_table, store_checked
+from milepost.sinks.tables import replace_table, store_judged
 from milepost.sinks.text import write_csv
 from milepost.sources.delimited import load_quoted
 from milepost.sources.lines import only_readable, read_lines, scan_lines
@@ -70,6 +70,6 @@ def report_alert_counts(
 
 def load_alert_table(spark: SparkSession, extract: str, table: Table, quarantine: Table) -> Checked:
     """Replace the typed alert table with an extract, keeping times to the second."""
-    valid, rejected = load_quoted(spark, extract, ALERT_FIELDS, EXTRACT_SEPARATOR)
-    valid = valid.withColumn("report_time_utc", nearest_second(F.col("report_time_utc")))
-    return store_checked(Checked(valid, rejected), table, quarantine, ALERT_FIELDS)
+    records = load_quoted(spark, extract, ALERT_FIELDS, EXTRACT_SEPARATOR).rows
+    rounded = records.withColumn("report_time_utc", nearest_second(F.col("report_time_utc")))
+    return store_judged(Judged(rounded), table, quarantine, ALERT_FIELDS)

@@ -13,8 +13,8 @@ from milepost.schemas.alerts import DECODED_SCHEMA
 from milepost.sinks.incremental import RUNS_PER_FOLD, Ledger, MergedTable
 from milepost.sinks.partitioned import PartitionedTable
 from milepost.sinks.quarantine import set_aside_documents
-from milepost.sinks.tables import replace_table
-from milepost.sources.lines import list_files, number_lines, only_files, scan_lines
+from milepost.sinks.tables import overwrite_parquet
+from milepost.sources.lines import LineSource, list_files, number_lines, only_files
 from milepost.sources.snapshots import read_snapshots
 from milepost.workspace import materialize
 
@@ -32,17 +32,19 @@ class AlertStore:
         schema = StructType.fromDDL(f"{DECODED_SCHEMA}, run int, report_date date")
         self._table = PartitionedTable(spark, f"{root}/alerts", schema, ["report_date"])
 
-    def load(self, lines: DataFrame) -> bool:
-        """Load the files among ``lines`` that are new, and say whether there were any."""
+    def load(self, captures: DataFrame | LineSource) -> bool:
+        """Load the files among the captures that are new, and say whether there were any."""
+        is_source = isinstance(captures, LineSource)
 
         def write(files: DataFrame, run: int) -> None:
-            parsed = parse_lines(drop_jam_lines(number_lines(only_files(lines, files))))
+            lines = captures.only(files) if is_source else only_files(captures, files)
+            parsed = parse_lines(drop_jam_lines(number_lines(lines)))
             alerts, rejected = split_parsed(materialize(without_decoded_text(parsed)))
-            replace_table(rejected, self.ledger.run_path("quarantine", run))
+            overwrite_parquet(rejected, self.ledger.run_path("quarantine", run))
             filed = {"run": F.lit(run), "report_date": utc_date(F.col("pub_millis"))}
             self._table.add(alerts.withColumns(filed))
 
-        loaded = self.ledger.load(list_files(lines), write)
+        loaded = self.ledger.load(list_files(captures.lines if is_source else captures), write)
         if loaded and len(self.ledger.runs()) % RUNS_PER_FOLD == 0:
             self.compact()
         return loaded
@@ -79,7 +81,7 @@ class CurrentAlerts:
     """The last captured version of every alert. Batches may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MergedTable(spark, root, self._fold)
+        self.table = MergedTable(spark, root, ["uuid"], self._fold)
 
     def merge(self, snapshots: DataFrame) -> bool:
         """Merge the snapshots that are new, and say whether there were any."""
@@ -119,9 +121,11 @@ def load_alert_store(spark: SparkSession, captures: str, store: str) -> bool:
     """Add the capture files not loaded before to the alert store.
 
     Files are told apart by their full paths, so it does not matter through which folder they are
-    given. An unreadable file stops the run, since passing over it would record it as loaded.
+    given. An unreadable file stops the run, since passing over it would record it as loaded. A file
+    with a hidden name is an unfinished upload, and waits until it has its real one.
     """
-    return AlertStore(spark, store).load(scan_lines(spark, captures, full_paths=True))
+    source = LineSource(spark, captures, full_paths=True, skip_hidden=True)
+    return AlertStore(spark, store).load(source)
 
 
 def compact_alert_store(spark: SparkSession, store: str) -> int:

@@ -1,4 +1,4 @@
-"""Load fatal crashes and state codes, merge crash releases, and build the analysis grid."""
+"""Load fatal crashes and state codes, merge and compare releases, and build the analysis grid."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from milepost.operators.crashes import (
     LAST_DATED_YEAR,
     VERSION_ORDER,
     add_crash_datetime,
+    case_changes,
     parse_crashes,
     with_release,
 )
@@ -16,13 +17,14 @@ from milepost.operators.decoding import decode_alerts
 from milepost.operators.linkage import CELLS_PER_DEGREE, monthly_grid
 from milepost.operators.ordering import last_per_key
 from milepost.operators.skew import lookup_join
-from milepost.operators.validation import Checked
+from milepost.operators.validation import Checked, Judged
 from milepost.schemas.crashes import CRASH_FIELDS, STATE_FIELDS
 from milepost.sinks.incremental import MergedTable
-from milepost.sinks.tables import replace_table, store_checked
+from milepost.sinks.tables import overwrite_parquet, replace_table, store_judged, write_version
 from milepost.sources.delimited import load_delimited
-from milepost.sources.lines import read_lines
+from milepost.sources.lines import LineSource, number_lines, read_lines
 from milepost.sources.tables import Table
+from milepost.versions import VersionedTable
 
 
 def load_crashes(
@@ -33,22 +35,33 @@ def load_crashes(
     last_year: int = LAST_DATED_YEAR,
 ) -> Checked:
     """Replace the typed crash table, dating the crashes up to ``last_year``."""
-    valid, rejected = parse_crashes(read_lines(spark, files))
-    dated = add_crash_datetime(valid.drop("release_no"), last_year)
-    return store_checked(Checked(dated, rejected), table, quarantine, CRASH_FIELDS)
+    records = parse_crashes(read_lines(spark, files)).rows.drop("release_no")
+    dated = Judged(add_crash_datetime(records, last_year))
+    return store_judged(dated, table, quarantine, CRASH_FIELDS)
 
 
 def load_state_codes(spark: SparkSession, files: str, table: Table, quarantine: Table) -> Checked:
     """Replace the lookup table of state codes with a headerless file."""
     states = load_delimited(spark, files, STATE_FIELDS)
-    return store_checked(states, table, quarantine, STATE_FIELDS)
+    return store_judged(states, table, quarantine, STATE_FIELDS)
+
+
+def _release_lines(spark: SparkSession, files: str, release_no: int) -> DataFrame:
+    """The lines of the finished files, under their full paths and with their ``release_no``."""
+    lines = number_lines(LineSource(spark, files, full_paths=True, skip_hidden=True).lines)
+    return lines.withColumn("release_no", F.lit(release_no)) if release_no else lines
+
+
+def _require_releases(files: DataFrame) -> None:
+    if unplaced := files.where("release_no IS NULL").first():
+        raise ValueError(f"Give release_no: {unplaced.file_path} is in no folder releaseN.")
 
 
 class CurrentCrashes:
     """The latest valid record of every case. Releases may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MergedTable(spark, root, self._fold)
+        self.table = MergedTable(spark, root, CASE_KEY, self._fold)
 
     def merge(self, lines: DataFrame) -> bool:
         """Merge the release files that are new, and say whether there were any."""
@@ -56,10 +69,9 @@ class CurrentCrashes:
         release_file = ["release_no", "file_path"]
 
         def write(files: DataFrame, run: int) -> None:
-            if unplaced := files.where("release_no IS NULL").first():
-                raise ValueError(f"Give release_no: {unplaced.file_path} is in no folder releaseN.")
+            _require_releases(files)
             valid, rejected = parse_crashes(lookup_join(lines, files, release_file, "left_semi"))
-            replace_table(rejected, self.table.run_path("quarantine", run))
+            overwrite_parquet(rejected, self.table.run_path("quarantine", run))
             history = {"first_release_no": F.col("release_no"), "versions": F.lit(1)}
             self.table.write_merged(valid.withColumns(history))
 
@@ -89,10 +101,48 @@ def merge_crash_releases(spark: SparkSession, files: str, table: str, release_no
     Without ``release_no``, each file's release is that of the folder ``releaseN`` it lies in. Files
     are told apart by their full paths, so it does not matter through which folder they are given.
     """
-    lines = read_lines(spark, files, full_paths=True)
-    if release_no:
-        lines = lines.withColumn("release_no", F.lit(release_no))
-    return CurrentCrashes(spark, table).merge(lines)
+    return CurrentCrashes(spark, table).merge(_release_lines(spark, files, release_no))
+
+
+def stored_releases(spark: SparkSession, table: str) -> dict[int, DataFrame]:
+    """The crash table as it stood after each release, in order of release."""
+    versions = VersionedTable(spark, table)
+    return {int(own.label): versions.rows_of(own) for own in versions.versions() if own.label}
+
+
+def publish_crash_releases(
+    spark: SparkSession, files: str, table: str, release_no: int = 0
+) -> list[int]:
+    """Replace the crash table once per new release, keeping every earlier version readable.
+
+    A version has each case's latest valid record up to its release. A run that fails leaves the
+    last finished version current, and a rerun goes on from there. Releases are numbered as for
+    ``merge_crash_releases``, and one that is stored is not read again. Returns the new ones.
+    """
+    lines = with_release(_release_lines(spark, files, release_no), otherwise=None)
+    _require_releases(lines)
+    stored, versions = stored_releases(spark, table), VersionedTable(spark, table, keep=0)
+    offered = {row.release_no for row in lines.select("release_no").distinct().collect()}
+    news = sorted(offered - stored.keys())
+    if news and stored and news[0] < max(stored):
+        raise ValueError(f"Release {news[0]} is older than release {max(stored)} of {table}.")
+    current = stored[max(stored)] if stored else None
+    for release in news:
+        records = parse_crashes(lines.where(F.col("release_no") == release)).valid
+        records = records if current is None else current.unionByName(records)
+        latest = last_per_key(records, CASE_KEY, VERSION_ORDER)
+        current = write_version(latest, versions, label=str(release))
+    return news
+
+
+def compare_crash_versions(
+    spark: SparkSession, table: str, old_release: int, new_release: int, report: Table
+) -> DataFrame:
+    """Store the cases and fields in which two stored versions of the crash table differ."""
+    stored = stored_releases(spark, table)
+    if unknown := {old_release, new_release} - stored.keys():
+        raise LookupError(f"{table} has the releases {list(stored)}, but not {sorted(unknown)}.")
+    return replace_table(case_changes(stored[old_release], stored[new_release]), report)
 
 
 def build_crash_alert_grid(

@@ -12,7 +12,7 @@ from milepost.operators.snapshots import enrich, filter_city, filter_period, fla
 from milepost.sinks.archive import SnapshotArchive
 from milepost.sinks.incremental import Ledger
 from milepost.sinks.quarantine import set_aside_documents
-from milepost.sinks.tables import replace_table
+from milepost.sinks.tables import overwrite_parquet, replace_table
 from milepost.sinks.text import write_csv
 from milepost.sources.snapshots import read_snapshots, rejected_documents
 from milepost.sources.tables import Table
@@ -108,7 +108,7 @@ def store_alert_sketches(spark: SparkSession, snapshots: str, store: str) -> Dat
 
     def write(deliveries: DataFrame, run: int) -> None:
         news = offered.join(deliveries, "snapshot_id", "left_semi")
-        replace_table(daily_alert_sketches(news), ledger.run_path("sketches", run))
+        overwrite_parquet(daily_alert_sketches(news), ledger.run_path("sketches", run))
 
     set_aside_documents(spark, snapshots, store)
     ledger.load(offered.select("snapshot_id"), write)

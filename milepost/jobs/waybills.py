@@ -4,16 +4,17 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from milepost.operators.validation import Checked
+from milepost.operators.validation import Checked, Judged
 from milepost.operators.waybills import override_junctions, remap_audit, remap_codes
-from milepost.schemas.waybills import KEY_COLUMNS, WAYBILL_FIELDS
-from milepost.sinks.tables import replace_table, store_checked, update_table
+from milepost.schemas.waybills import CARRIER_COLUMNS, KEY_COLUMNS, WAYBILL_FIELDS
+from milepost.sinks.tables import replace_table, store_judged, update_table
 from milepost.sinks.text import write_lines
 from milepost.sources.fixed_width import scan_fixed_width, to_tab_delimited
 from milepost.sources.lines import read_lines
 from milepost.sources.tables import Table
-from milepost.workspace import scratch_scope
+from milepost.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,9 @@ def convert_waybills(
 ) -> Conversion:
     """Rewrite waybill files as tab-delimited text under a header, leaving every value as text."""
     columns = KEY_COLUMNS if key_fields_only else [field.name for field in WAYBILL_FIELDS]
-    converted, rejected = to_tab_delimited(read_lines(spark, files), WAYBILL_FIELDS, columns)
+    judged = to_tab_delimited(read_lines(spark, files), WAYBILL_FIELDS, columns)
+    # The files are read once, and to their end before the old export is touched.
+    converted, rejected = Judged(materialize(judged.rows))
     replace_table(rejected, quarantine)
     count = write_lines(converted, "tsv_line", export, header="\t".join(columns))
     log.info("Converted %d waybill records", count)
@@ -44,12 +47,13 @@ def load_waybills(
     """
     columns = KEY_COLUMNS if key_fields_only else None
     with scratch_scope(spark):
-        valid, rejected = scan_fixed_width(spark, files, WAYBILL_FIELDS, columns)
-        if log.isEnabledFor(logging.INFO):
-            for column, old, new, count in sorted(remap_audit(valid).collect()):
-                log.info("Changed %s to %s in %s of %d waybills", old, new, column, count)
-        cleaned = Checked(remap_codes(valid), rejected)
-        return store_checked(cleaned, table, quarantine, WAYBILL_FIELDS)
+        judged = scan_fixed_width(spark, files, WAYBILL_FIELDS, columns)
+        cleaned = Judged(remap_codes(judged.rows.withColumn("filed", F.struct(*CARRIER_COLUMNS))))
+        valid, rejected = store_judged(cleaned, table, quarantine, WAYBILL_FIELDS, notes=["filed"])
+    if log.isEnabledFor(logging.INFO):
+        for column, old, new, count in sorted(remap_audit(valid.select("filed.*")).collect()):
+            log.info("Changed %s to %s in %s of %d waybills", old, new, column, count)
+    return Checked(valid.drop("filed"), rejected)
 
 
 def correct_junctions(spark: SparkSession, table: Table) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from milepost.operators.ordering import last_per_key
 from milepost.operators.statistics import describe, percent
-from milepost.operators.validation import Checked
-from milepost.schemas.crashes import CRASH_FIELDS
+from milepost.operators.validation import Judged
+from milepost.schemas.crashes import CRASH_COLUMNS, CRASH_FIELDS
 from milepost.sources.delimited import parse_delimited
 from milepost.sources.lines import LINE_KEY
 
@@ -25,7 +25,7 @@ def with_release(lines: DataFrame, otherwise: int | None = 1) -> DataFrame:
     return lines.withColumn("release_no", F.coalesce(named.try_cast("int"), F.lit(otherwise)))
 
 
-def parse_crashes(lines: DataFrame) -> Checked:
+def parse_crashes(lines: DataFrame) -> Judged:
     """The typed records of crash files, whose first line is a header."""
     return parse_delimited(with_release(lines), CRASH_FIELDS, first_line=2)
 
@@ -54,6 +54,27 @@ def time_audit(crashes: DataFrame, last_year: int = LAST_DATED_YEAR) -> DataFram
     )
 
 
+def case_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The cases that are ``added``, ``restated`` or ``removed`` between two tables of them.
+
+    Fields compare as typed. ``changed_fields`` names those that differ, in file order.
+    """
+    before, after = (
+        cases.select(*CASE_KEY, F.struct(*CRASH_COLUMNS).alias(side))
+        for side, cases in (("old", old), ("new", new))
+    )
+    differing = ", ".join(f"if(old.`{c}` <> new.`{c}`, '{c}', NULL)" for c in CRASH_COLUMNS)
+    changes = before.join(after, list(CASE_KEY), "full").where("NOT old <=> new")
+    return changes.selectExpr(
+        *CASE_KEY,
+        "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'restated')) AS change",
+        f"array_compact(array({differing})) AS changed_fields",
+        "new.state",
+        "new.fatals",
+        "old.fatals AS previous_fatals",
+    )
+
+
 def current_crashes(crashes: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each case's latest record."""
     narrow = crashes.select(*CASE_KEY, *VERSION_ORDER, *columns)

@@ -1,7 +1,8 @@
 """Enforce declared types, lengths, ranges and nullability on text values."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from milepost.functions.text import is_filled, matches_whole
 from milepost.operators.evaluation import with_columns_once
 from milepost.schemas.fields import TEXT, Field, FieldType
 
+VERDICT_COLUMNS = ("_fault", "_source")
+
 
 class Checked(NamedTuple):
     """Records split into typed ``valid`` rows and ``rejected`` rows that carry a ``reason``."""
@@ -26,6 +29,34 @@ class Checked(NamedTuple):
         return self.valid
 
 
+@dataclass(frozen=True)
+class Judged:
+    """Records with their verdicts, still in one table. It unpacks as :class:`Checked` does.
+
+    Beside the typed columns, a rejected row has its ``_fault`` and its untyped ``_source``.
+    """
+
+    rows: DataFrame
+
+    @property
+    def verdict(self) -> Column:
+        return F.when(F.isnull("_fault"), "valid").otherwise("rejected")
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.rows.where("_fault IS NULL").drop(*VERDICT_COLUMNS)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.rows.where("_fault IS NOT NULL").select("_source.*", "_fault.*")
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.valid, self.rejected))
+
+    def or_fail(self) -> DataFrame:
+        return Checked(*self).or_fail()
+
+
 def literal_rows(rows: Sequence[dict], columns: str) -> Column:
     """A constant array of structs. It is one node of the plan, however long it is."""
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
@@ -82,13 +113,10 @@ def typed_sql(text_sql: str, field: Field) -> str:
     return f"{value} AS `{field.name}`"
 
 
-def split_on_fault(df: DataFrame, record_fault: Column) -> Checked:
-    """The rows without a fault, still untyped, and the others with ``reason, field_name``."""
-    judged = with_columns_once(df, _fault=record_fault)
-    return Checked(
-        judged.where("_fault IS NULL").drop("_fault"),
-        judged.where("_fault IS NOT NULL").select(*df.columns, "_fault.*"),
-    )
+def with_fault(df: DataFrame, record_fault: Column) -> DataFrame:
+    """Add the two columns by which :class:`Judged` knows a rejected row."""
+    source = F.when(F.col("_fault").isNotNull(), F.struct(*[f"`{name}`" for name in df.columns]))
+    return with_columns_once(df, _fault=record_fault).withColumn("_source", source)
 
 
 def _is_plain(field: Field) -> Column:
@@ -105,7 +133,7 @@ def _is_plain(field: Field) -> Column:
 
 def enforce_schema(
     df: DataFrame, fields: Sequence[Field], record_fault: Column | None = None
-) -> Checked:
+) -> Judged:
     """Validate and type the text columns named by ``fields``. Other columns pass through.
 
     Where ``record_fault`` is not null, it comes before any fault of a field.
@@ -113,9 +141,9 @@ def enforce_schema(
     declared = {field.name: field for field in fields}
     is_plain = F.array_min(F.array(*map(_is_plain, fields)))
     field_fault = F.when(~is_plain, first_fault(F.array(*declared), fields))
-    sound, rejected = split_on_fault(df, F.coalesce(F.lit(record_fault), field_fault))
+    judged = with_fault(df, F.coalesce(F.lit(record_fault), field_fault))
     typed = [
         typed_sql(f"`{name}`", declared[name]) if name in declared else f"`{name}`"
         for name in df.columns
     ]
-    return Checked(sound.selectExpr(*typed), rejected)
+    return Judged(judged.selectExpr(*typed, *VERDICT_COLUMNS))

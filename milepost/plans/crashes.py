@@ -1,5 +1,7 @@
 """Queries over fatal crashes, alone and together with alerts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,19 @@ def crash_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read().select(*crashes.CASE_KEY, *details)
 
 
+def crash_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a version of the crash table per release, and list the cases that each one changed."""
+    table = new_path(spark, "versions")
+    jobs.publish_crash_releases(spark, inputs.path(data_dir, "crash_lines"), table)
+    nothing = inputs.crashes(spark, data_dir).limit(0)
+    stored = jobs.stored_releases(spark, table) or {0: nothing}
+    changes = [
+        crashes.case_changes(old, new).select(F.lit(release).alias("release_no"), "*")
+        for old, (release, new) in zip([nothing, *stored.values()], stored.items())
+    ]
+    return reduce(DataFrame.union, changes)
+
+
 def crash_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each year's crashes do or do not get a date and time."""
     return crashes.time_audit(inputs.crashes(spark, data_dir))

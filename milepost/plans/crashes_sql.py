@@ -8,6 +8,7 @@ from milepost.plans.inputs_sql import (
     new_york_clock,
     usable,
 )
+from milepost.schemas.crashes import CRASH_COLUMNS
 
 # Each uuid's first sighting among the ``accidents``, and their ``matches`` with current crashes.
 MATCHES = f"""{CRASHES}, {CAPTURES},
@@ -95,3 +96,18 @@ SELECT lat_cell, lon_cell, year, month,
     count(*) FILTER (alert_type NOT BETWEEN 1 AND 4) AS other_alerts,
     count(deaths) AS crashes, coalesce(sum(deaths), 0)::BIGINT AS fatals
 FROM placed WHERE month BETWEEN 1 AND 12 GROUP BY ALL"""
+
+_FIELDS = ", ".join(f'"{name}"' for name in CRASH_COLUMNS)
+_DIFFERING = ", ".join(f"if(now.{name} <> was.{name}, '{name}', NULL)" for name in CRASH_COLUMNS)
+
+CRASH_VERSION_CHANGES = f"""WITH {CRASHES},
+statements AS (
+    SELECT release_no, year, st_case, struct_pack({_FIELDS}) AS now FROM crashes
+    QUALIFY row_number() OVER (
+        PARTITION BY release_no, year, st_case ORDER BY file_path DESC, line_no DESC) = 1)
+SELECT release_no, year, st_case, if(was IS NULL, 'added', 'restated') AS change,
+    list_filter([{_DIFFERING}], lambda name: name IS NOT NULL) AS changed_fields,
+    now.state AS state, now.fatals AS fatals, was.fatals AS previous_fatals
+FROM (
+    SELECT *, lag(now) OVER (PARTITION BY year, st_case ORDER BY release_no) AS was FROM statements)
+WHERE now IS DISTINCT FROM was"""

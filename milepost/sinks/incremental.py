@@ -5,14 +5,19 @@ see only committed runs, and the number of a stopped run is never used again. On
 table at a time.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost import files
-from milepost.sinks.tables import replace_table
-from milepost.workspace import scratch_scope
+from milepost.limits import BYTES_PER_BUCKET
+from milepost.settings import NO_CHECKSUM_FILES
+from milepost.sinks.bucketed import BucketedFolder
+from milepost.sinks.tables import overwrite_parquet
+from milepost.workspace import new_path, scratch_scope
 
 # Once in this many runs, what they wrote is merged. Stored tables rely on the number.
 RUNS_PER_FOLD = 16
@@ -57,7 +62,7 @@ class Ledger:
         begun = files.child_names(self.spark, f"{self.root}/inputs")
         run = 1 + max((int(name.removeprefix("run=")) for name in begun), default=0)
         with scratch_scope(self.spark):
-            write(replace_table(offered, self.run_path("inputs", run)), run)
+            write(overwrite_parquet(offered, self.run_path("inputs", run)), run)
         files.touch(self.spark, f"{self.root}/commits/{run}")
         return True
 
@@ -68,10 +73,20 @@ class MergedTable(Ledger):
     ``fold`` reduces any versions, folded before or not, to one row per key. Most runs write only
     their own keys. New baselines alternate between two folders, so the last committed one stays
     readable, and the folders of changes are used again after each.
+
+    A baseline is stored sorted in buckets of the keys, as many as its size needs. Reading brings
+    the changes to those buckets, so the baseline itself is never shuffled. Keys are not null.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+    ):
         super().__init__(spark, root)
+        self.keys = keys
         self.fold = fold
 
     def _folder(self, count: int) -> str:
@@ -79,17 +94,43 @@ class MergedTable(Ledger):
         baseline, change = divmod(count, RUNS_PER_FOLD)
         return f"{self.root}/rows/" + (f"change{change}" if change else f"baseline{baseline % 2}")
 
-    def _versions(self) -> DataFrame:
+    def _paths(self) -> list[str]:
+        """The folders of the baseline, at first that of the first run, and of later changes."""
         count = len(self.runs())
-        since = max(1, count - count % RUNS_PER_FOLD)
-        return self.spark.read.parquet(*map(self._folder, range(since, count + 1)))
+        return [self._folder(n) for n in range(max(1, count - count % RUNS_PER_FOLD), count + 1)]
+
+    def _bucketed(self, path: str, schema: StructType, buckets: int) -> BucketedFolder:
+        return BucketedFolder(self.spark, path, schema, self.keys, buckets, NO_CHECKSUM_FILES)
 
     def read(self) -> DataFrame:
-        return self.fold(self._versions())
+        return self._folded(*self._paths())
+
+    def _folded(self, path: str, *later: str) -> DataFrame:
+        schema, buckets = json.loads(files.read_text(self.spark, f"{path}/_layout"))
+        baseline = self._bucketed(path, StructType.fromJson(schema), buckets).read()
+        if not later:
+            return baseline
+        keys, changes = list(self.keys), self.fold(self.spark.read.parquet(*later))
+        row = F.struct(*baseline.drop(*keys).columns)
+        met = baseline.join(changes.select(*keys, row.alias("_change")), keys, "left")
+        known = self.fold(met.select(*keys, F.inline(F.array_compact(F.array(row, "_change")))))
+        new = changes.join(baseline, keys, "left_anti")
+        return known.unionByName(new).select(*baseline.columns)
 
     def write_merged(self, versions: DataFrame) -> None:
         """Write the share of the run that is under way."""
-        count = len(self.runs()) + 1
-        if count % RUNS_PER_FOLD == 0:
-            versions = versions.unionByName(self._versions())
-        replace_table(self.fold(versions), self._folder(count))
+        count, rows = len(self.runs()) + 1, self.fold(versions)
+        path = self._folder(count)
+        if count > 1 and count % RUNS_PER_FOLD:
+            overwrite_parquet(rows, path)
+            return
+        with scratch_scope(self.spark):
+            staged = new_path(self.spark, "changes")
+            rows, paths = overwrite_parquet(rows, staged), [*self._paths(), staged]
+            size = sum(files.total_bytes(self.spark, own) for own in paths)
+            cores = self.spark.sparkContext.defaultParallelism
+            buckets = max(cores, size // BYTES_PER_BUCKET.of(self.spark))
+            rows = self._folded(*paths) if count > 1 else rows
+            self._bucketed(path, rows.schema, buckets).overwrite(rows)
+        layout = json.dumps([rows.schema.jsonValue(), buckets])
+        files.write_text(self.spark, f"{path}/_layout", layout)

@@ -1,18 +1,38 @@
-"""Create, replace and update stored tables."""
+"""Create, replace and update stored tables, all or nothing.
+
+The tables that this library creates are versioned; see :mod:`milepost.versions`. A name in the
+catalog is a view of the current version. Plain tables are those of a database, paths that end in
+``.parquet``, and whatever was there before. They are overwritten from a complete copy in a journal.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from milepost import files
 from milepost.operators.evaluation import with_fixed_plan
-from milepost.operators.validation import Checked
+from milepost.operators.validation import Checked, Judged
 from milepost.schemas.fields import TEXT, Field
 from milepost.settings import NO_CHECKSUM_FILES, with_defaults
-from milepost.sources.tables import DatabaseTable, Table, scan_table, update_journal
+from milepost.sources.tables import (
+    DatabaseTable,
+    Table,
+    is_parquet,
+    is_path,
+    scan_table,
+    update_journal,
+    versions_of,
+)
+from milepost.versions import Version, VersionedTable
+from milepost.workspace import materialize, scratch_scope
+
+# With a file open for each verdict, a task need not sort its rows before it writes them.
+_UNSORTED_ROUTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def declared_for_database(
@@ -28,25 +48,162 @@ def declared_for_database(
     return with_fixed_plan(df, schema), {"createTableColumnTypes": types} if types else {}
 
 
-def replace_table(
-    df: DataFrame, table: Table, drop_existing: bool = True, fields: Sequence[Field] = ()
+def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write plain Parquet in place, to a folder that nobody reads yet, and return the rows."""
+    df.write.options(**NO_CHECKSUM_FILES).parquet(path, "overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _may_exist(spark: SparkSession, table: Table) -> bool:
+    if is_path(table):
+        return bool(files.child_names(spark, table))
+    return isinstance(table, DatabaseTable) or spark.catalog.tableExists(table)
+
+
+def _versioned(spark: SparkSession, table: Table) -> VersionedTable | None:
+    """The table's versions, unless it is a plain one."""
+    if isinstance(table, DatabaseTable) or is_parquet(table):
+        return None
+    versions = versions_of(spark, table)
+    if not _may_exist(spark, table):
+        return versions
+    is_view = is_path(table) or spark.catalog.getTable(table).tableType == "VIEW"
+    return versions if is_view and versions.is_begun() else None
+
+
+def _commit(
+    table: Table, versions: VersionedTable, draft: Version, rows: DataFrame, notes: Sequence[str]
 ) -> DataFrame:
-    """Store ``df`` as the table's whole content and return the stored rows.
+    """Make a written version current. Its ``notes`` are returned, but are no part of the table."""
+    columns = rows.drop(*notes).schema
+    version = replace(draft, schema=columns.json())
+    versions.commit(version)
+    if not is_path(table):
+        listed = ", ".join(f"`{name.replace('`', '``')}`" for name in columns.names)
+        source = f"parquet.`{versions.folder_of(version)}`"
+        versions.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {listed} FROM {source}")
+    return versions.rows_of(version, [rows.schema[name] for name in notes])
+
+
+def write_version(
+    df: DataFrame, versions: VersionedTable, label: str = "", awaits: str = ""
+) -> DataFrame:
+    """Store ``df`` as the next version of a table at a path, and return the stored rows."""
+    draft = replace(versions.draft(), label=label, awaits=awaits)
+    overwrite_parquet(df, versions.folder_of(draft))
+    return _commit(versions.root, versions, draft, df, ())
 
-    Without ``drop_existing``, it is an error if the table exists. A database table is created with
-    the rules of those ``fields`` that ``df`` has, and that it was validated against.
-    """
-    spark, mode = df.sparkSession, "overwrite" if drop_existing else "errorifexists"
-    is_path = isinstance(table, str) and "/" in table
+
+def _write_plain(df: DataFrame, table: Table, mode: str, fields: Sequence[Field]) -> None:
     if isinstance(table, DatabaseTable):
         rows, options = declared_for_database(df, fields)
         rows.write.save(format="jdbc", mode=mode, **(options | table.jdbc_options()))
-    elif is_path:
+    elif is_path(table):
         df.write.parquet(table, mode)
     else:
         df.write.saveAsTable(table, mode=mode)
-    update_journal(spark, table).mark_published()
-    return spark.read.schema(df.schema).parquet(table) if is_path else scan_table(spark, table)
+
+
+def _publish(spark: SparkSession, table: Table, fields: Sequence[Field]) -> None:
+    """Overwrite a plain table with the copy in its journal, if one is waiting there."""
+    journal = update_journal(spark, table)
+    if journal.pending():
+        _write_plain(scan_table(spark, table), table, "overwrite", fields)
+        journal.mark_published()
+
+
+def _store(df: DataFrame, table: Table, fields: Sequence[Field], notes: Sequence[str]) -> DataFrame:
+    spark = df.sparkSession
+    if versions := _versioned(spark, table):
+        draft = versions.draft()
+        overwrite_parquet(df, versions.folder_of(draft))
+        return _commit(table, versions, draft, df, notes)
+    _publish(spark, table, fields)
+    if not notes and not _may_exist(spark, table):
+        _write_plain(df, table, "overwrite", fields)
+        return scan_table(spark, table)
+    stored = F.struct("*").dropFields(*notes) if notes else F.struct("*")
+    copy = update_journal(spark, table).record(df.select(stored.alias("stored"), *notes))
+    _publish(spark, table, fields)
+    if not notes:
+        copy.remove()
+        return scan_table(spark, table)
+    copy.remove_at_exit()
+    return spark.read.parquet(f"{copy.path}/rows").select("stored.*", *notes)
+
+
+def replace_table(
+    df: DataFrame, table: Table, drop_existing: bool = True, fields: Sequence[Field] = ()
+) -> DataFrame:
+    """Store ``df`` as the table's whole content and return the stored rows.
+
+    If the write fails, ``scan_table`` still gives the old rows. Without ``drop_existing``, it is an
+    error if the table exists. A database table is created with the rules of those ``fields`` that
+    ``df`` has, and that it was validated against.
+    """
+    spark = df.sparkSession
+    if not drop_existing:
+        versions = _versioned(spark, table)
+        if versions is None:
+            _write_plain(df, table, "errorifexists", fields)
+            return scan_table(spark, table)
+        if _may_exist(spark, table) and versions.current():
+            raise AnalysisException(f"The table {table} already exists.")
+    return _store(df, table, fields, ())
+
+
+def update_table(
+    spark: SparkSession,
+    table: Table,
+    change: Callable[[DataFrame], DataFrame],
+    fields: Sequence[Field] = (),
+) -> DataFrame:
+    """Replace a table with ``change`` of itself, in a way that can be stopped and rerun.
+
+    Columns that ``change`` adds, such as a count, are returned but are no part of the table.
+    """
+    stored = scan_table(spark, table)
+    changed = change(stored)
+    return _store(changed, table, fields, [c for c in changed.columns if c not in stored.columns])
+
+
+def store_judged(
+    judged: Judged,
+    table: Table,
+    quarantine: Table,
+    fields: Sequence[Field],
+    notes: Sequence[str] = (),
+) -> Checked:
+    """Replace a table with the valid rows of a load, and its quarantine with the others.
+
+    The input is scanned and validated once, by a write that routes each row by its verdict. If both
+    are versioned tables at paths, one commit makes both current. The columns ``notes`` are returned
+    with the valid rows, but are no part of the table.
+    """
+    spark = judged.rows.sparkSession
+    versions = _versioned(spark, table)
+    if versions is None:
+        with scratch_scope(spark):
+            valid, rejected = Judged(materialize(judged.rows))
+            rejected = replace_table(rejected, quarantine)
+            return Checked(_store(valid, table, fields, notes), rejected)
+
+    draft = versions.draft()
+    routed = with_defaults(judged.rows.withColumn("verdict", judged.verdict), _UNSORTED_ROUTING)
+    writer = routed.write.options(partitionOverwriteMode="static", **NO_CHECKSUM_FILES)
+    writer.parquet(versions.folder_of(draft), "overwrite", partitionBy="verdict")
+    valid, rejected = (replace(draft, part=f"verdict={name}") for name in ("valid", "rejected"))
+    if not files.exists(spark, versions.folder_of(valid)):
+        overwrite_parquet(judged.rows.limit(0), versions.folder_of(valid))
+    rejects = judged.rows.limit(0)
+    if files.exists(spark, versions.folder_of(rejected)):
+        rejects = spark.read.schema(rejects.schema).parquet(versions.folder_of(rejected))
+
+    if is_path(quarantine) and (own := _versioned(spark, quarantine)):
+        rejects = write_version(Judged(rejects).rejected, own, awaits=versions.commit_path(valid))
+    else:
+        rejects = replace_table(Judged(rejects).rejected, quarantine)
+    return Checked(_commit(table, versions, valid, judged.valid, notes), rejects)
 
 
 def add_new_rows(df: DataFrame, path: str) -> None:
@@ -68,39 +225,3 @@ def write_partitioned(
     writer = with_defaults(df, small_tasks).hint("rebalance", *columns).write.partitionBy(*columns)
     writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
     writer.parquet(path, "append" if mode == "append" else "overwrite")
-
-
-def store_checked(
-    checked: Checked, table: Table, quarantine: Table, fields: Sequence[Field]
-) -> Checked:
-    """Replace a table with the valid rows of a load, and its quarantine with the others."""
-    rejected = replace_table(checked.rejected, quarantine)
-    return Checked(replace_table(checked.valid, table, fields=fields), rejected)
-
-
-def update_table(
-    spark: SparkSession,
-    table: Table,
-    change: Callable[[DataFrame], DataFrame],
-    fields: Sequence[Field] = (),
-) -> DataFrame:
-    """Replace a table with ``change`` of itself, in a way that can be stopped and rerun.
-
-    The new rows go to the table's journal and are committed there by a marker. Until then
-    ``scan_table`` gives the old rows, and from then on the new. Columns that ``change`` adds, such
-    as a count, are returned but not stored.
-    """
-    journal = update_journal(spark, table)
-
-    def publish() -> None:
-        if journal.pending():
-            replace_table(scan_table(spark, table), table, fields=fields)
-
-    publish()
-    stored = scan_table(spark, table)
-    changed = change(stored)
-    added = [name for name in changed.columns if name not in stored.columns]
-    copy = journal.record(changed.select(F.struct(*stored.columns).alias("stored"), *added))
-    publish()
-    copy.remove_at_exit()
-    return spark.read.parquet(f"{copy.path}/rows").select("stored.*", *added)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.text import matches_whole, uri_decode
 from milepost.operators.validation import (
-    Checked,
+    VERDICT_COLUMNS,
+    Judged,
     enforce_schema,
     fault,
     first_fault,
-    split_on_fault,
     typed_sql,
+    with_fault,
 )
 from milepost.schemas.fields import TEXT, Field
 from milepost.sources.lines import read_lines
@@ -31,7 +32,7 @@ def _plain_pattern(field: Field, separator: str) -> str:
 
 def parse_delimited(
     lines: DataFrame, fields: Sequence[Field], separator: str = ",", first_line: int = 1
-) -> Checked:
+) -> Judged:
     """Cut lines at every separator, without quoting or trimming, and type them by position.
 
     Lines before ``first_line`` of each file are headers. A line with the wrong number of fields
@@ -47,12 +48,13 @@ def parse_delimited(
         .otherwise(first_fault(values, fields))
     )
     records = lines.where((F.col("line_no") >= first_line) & line.isNotNull())
-    sound, rejected = split_on_fault(records, record_fault)
-    typed = sound.withColumn("_values", values).selectExpr(
+    judged = with_fault(records, record_fault)
+    typed = judged.withColumn("_values", values).selectExpr(
         *[name for name in lines.columns if name != "line"],
         *[typed_sql(f"get(_values, {place})", field) for place, field in enumerate(fields)],
+        *VERDICT_COLUMNS,
     )
-    return Checked(typed, rejected)
+    return Judged(typed)
 
 
 def load_delimited(
@@ -61,14 +63,14 @@ def load_delimited(
     fields: Sequence[Field],
     separator: str = ",",
     first_line: int = 1,
-) -> Checked:
+) -> Judged:
     """:func:`parse_delimited` on the files at ``path``. A missing file is an error."""
     return parse_delimited(read_lines(spark, path), fields, separator, first_line)
 
 
 def load_quoted(
     spark: SparkSession, path: str, fields: Sequence[Field], separator: str = ","
-) -> Checked:
+) -> Judged:
     """Read and type files that have a header and quote their values where needed.
 
     A record with the wrong number of fields is rejected as ``field_count`` and keeps its whole
@@ -87,5 +89,4 @@ def load_quoted(
         columnNameOfCorruptRecord="record",
     ).withColumn("file_path", uri_decode(F.col("_metadata.file_path")))
     miscounted = F.when(F.col("record").isNotNull(), fault("field_count"))
-    valid, rejected = enforce_schema(text, fields, miscounted)
-    return Checked(valid.drop("record", "file_path"), rejected)
+    return Judged(enforce_schema(text, fields, miscounted).rows.drop("record", "file_path"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.text import matches_whole, strip
 from milepost.operators.validation import (
-    Checked,
+    VERDICT_COLUMNS,
+    Judged,
     fault,
     first_fault,
     literal_rows,
-    split_on_fault,
     typed_sql,
+    with_fault,
 )
 from milepost.schemas.fields import BIGINT, DOUBLE, INT, TEXT, Field
 from milepost.sources.lines import read_lines
@@ -111,7 +112,7 @@ def _is_short(layout: Sequence[Field]) -> Column:
 
 def parse_fixed_width(
     lines: DataFrame, layout: Sequence[Field], columns: Collection[str] | None = None
-) -> Checked:
+) -> Judged:
     """Cut, strip, validate and type the fields of each line; with ``columns``, only those.
 
     Blank is null and bytes past the layout are ignored. A line that is too short is rejected as
@@ -124,24 +125,25 @@ def parse_fixed_width(
         .when(line.rlike(_plain_record(placed)), None)
         .otherwise(_first_fault(placed))
     )
-    sound, rejected = split_on_fault(lines.where(line.isNotNull()), record_fault)
-    typed = _with_record(sound, layout).selectExpr(
+    judged = with_fault(lines.where(line.isNotNull()), record_fault)
+    typed = _with_record(judged, layout).selectExpr(
         *[name for name in lines.columns if name != "line"],
         *[typed_sql(_value_sql(start, field), field) for start, field in placed],
+        *VERDICT_COLUMNS,
     )
-    return Checked(typed, rejected)
+    return Judged(typed)
 
 
 def scan_fixed_width(
     spark: SparkSession, path: str, layout: Sequence[Field], columns: Collection[str] | None = None
-) -> Checked:
+) -> Judged:
     """:func:`parse_fixed_width` on the files at ``path``."""
     return parse_fixed_width(read_lines(spark, path), layout, columns)
 
 
 def to_tab_delimited(
     lines: DataFrame, layout: Sequence[Field], columns: Collection[str] | None = None
-) -> Checked:
+) -> Judged:
     """Join each line's stripped fields with tabs, as ``tsv_line``, typing and correcting nothing.
 
     Only lines that cannot be written that way are rejected: short ones, and those with a tab
@@ -151,10 +153,11 @@ def to_tab_delimited(
     record_fault = F.when(_is_short(layout), fault("short_record")).when(
         F.col("line").contains("\t"), _first_fault(placed)
     )
-    sound, rejected = split_on_fault(lines.where("line IS NOT NULL"), record_fault)
+    judged = with_fault(lines.where("line IS NOT NULL"), record_fault)
     values = ", ".join(_value_sql(start, field) for start, field in placed)
-    converted = _with_record(sound, layout).selectExpr(
+    converted = _with_record(judged, layout).selectExpr(
         *[name for name in lines.columns if name != "line"],
         rf"concat_ws('\t', {values}) AS tsv_line",
+        *VERDICT_COLUMNS,
     )
-    return Checked(converted, rejected)
+    return Judged(converted)

@@ -1,4 +1,4 @@
-"""Stored tables: Parquet at a path, a table of the Spark catalog, or a table of a database."""
+"""Stored tables: versioned or plain Parquet at a path, in the Spark catalog, or in a database."""
 
 import hashlib
 from collections.abc import Mapping, Sequence
@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from milepost.journal import Journal
+from milepost.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,32 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def is_path(table: Table) -> bool:
+    return isinstance(table, str) and "/" in table
+
+
+def _in_warehouse(spark: SparkSession, table: Table, purpose: str) -> str:
+    """A folder for what belongs to a table that has no path of its own."""
+    if isinstance(table, DatabaseTable):
+        name = f"{table.url} {table.name}"
+    else:
+        name = (table if "." in table else f"{spark.catalog.currentDatabase()}.{table}").lower()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse}/{purpose}/{hashlib.sha256(name.encode()).hexdigest()}"
+
+
 def update_journal(spark: SparkSession, table: Table) -> Journal:
-    """The journal of a table's updates: beside a path, and otherwise in Spark's warehouse."""
-    if isinstance(table, str) and "/" in table:
+    """The journal of a plain table: beside a path, and otherwise in Spark's warehouse."""
+    if is_path(table):
         parent, _, name = table.rstrip("/").rpartition("/")
         return Journal(spark, f"{parent}/_journal/{name}")
-    name = table.lower() if isinstance(table, str) else f"{table.url} {table.name}"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return Journal(spark, f"{warehouse}/_journal/{hashlib.sha256(name.encode()).hexdigest()}")
+    return Journal(spark, _in_warehouse(spark, table, "_journal"))
+
+
+def versions_of(spark: SparkSession, table: str) -> VersionedTable:
+    """The versions of a table: at its path, and otherwise in Spark's warehouse."""
+    root = table if is_path(table) else _in_warehouse(spark, table, "_tables")
+    return VersionedTable(spark, root)
 
 
 def scan_table(
@@ -48,12 +67,16 @@ def scan_table(
     table: Table,
     columns: Sequence[str] = (),
     where: Column | str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Read chosen columns and rows of a table. Both choices are pushed down to its storage.
 
-    If an update was stopped while it overwrote the table, its complete copy is read instead.
+    Of a versioned table an earlier ``version`` can be read. If a write was stopped while it
+    overwrote a plain table, its complete copy is read instead.
     """
-    if copies := update_journal(spark, table).pending():
+    if version or is_path(table) and not is_parquet(table) and versions_of(spark, table).is_begun():
+        rows = versions_of(spark, table).read(version)
+    elif copies := update_journal(spark, table).pending():
         rows = spark.read.parquet(*copies).select("stored.*")
     elif isinstance(table, DatabaseTable):
         rows = spark.read.format("jdbc").options(**table.jdbc_options()).load()

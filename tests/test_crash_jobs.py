@@ -1,12 +1,15 @@
 """The crash jobs, run on folders of made-up crash files."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from milepost import files
 from milepost.jobs import crashes
 from milepost.schemas.crashes import CRASH_COLUMNS
+from milepost.sources.tables import scan_table
 from tests.builders import CRASH_HEADER, column, crash_line, rows, write_files
 
 
@@ -67,3 +70,30 @@ def test_file_of_no_known_release_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="release_no"):
         crashes.merge_crash_releases(spark, folder, str(tmp_path / "current"))
     assert crashes.merge_crash_releases(spark, folder, str(tmp_path / "current"), release_no=4)
+
+
+def test_every_release_is_a_version_and_any_two_can_be_compared(spark, tmp_path, monkeypatch):
+    table, report = str(tmp_path / "crashes"), str(tmp_path / "report")
+    first = [CRASH_HEADER, crash_line(st_case=1), crash_line(st_case=2)]
+    folder = write_files(tmp_path / "in", {"release1/a.csv": first})
+    assert crashes.publish_crash_releases(spark, folder, table) == [1]
+
+    respelled = crash_line(st_case=2, fatals="01", latitude="40.2000001")
+    later = {
+        "release2/a.csv": [CRASH_HEADER, crash_line(st_case=1, fatals=3, day=2), respelled],
+        "release4/a.csv": [CRASH_HEADER, crash_line(st_case=3), crash_line(st_case=2, day="?")],
+    }
+    write_files(tmp_path / "in", later)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "rename", Mock(side_effect=InterruptedError))
+        crashes.publish_crash_releases(spark, folder, table)
+    assert rows(scan_table(spark, table), "st_case", "fatals") == [(1, 1), (2, 1)]
+
+    assert crashes.publish_crash_releases(spark, folder, table) == [2, 4]
+    assert rows(scan_table(spark, table), "st_case", "fatals") == [(1, 3), (2, 1), (3, 1)]
+    assert rows(crashes.compare_crash_versions(spark, table, 4, 1, report)) == [
+        (2015, 1, "restated", ["day", "fatals"], 1, 1, 3),
+        (2015, 3, "removed", [], None, None, 1),
+    ]
+    with pytest.raises(ValueError, match="older"):
+        crashes.publish_crash_releases(spark, folder, table, release_no=3)

@@ -1,3 +1,4 @@
+import uuid
 from unittest.mock import Mock
 
 import pytest
@@ -5,16 +6,104 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from milepost import files
+from milepost.jobs import crashes, waybills
 from milepost.schemas.crashes import STATE_FIELDS
 from milepost.sinks import tables
-from milepost.sinks.tables import replace_table, update_table
-from milepost.sources.tables import DatabaseTable, scan_table
-from tests.builders import rows
+from milepost.sinks.tables import replace_table, store_judged, update_table
+from milepost.sources import fixed_width
+from milepost.sources.delimited import parse_delimited
+from milepost.sources.lines import LINE_SCHEMA
+from milepost.sources.tables import DatabaseTable, scan_table, versions_of
+from tests.builders import crash_line, line_rows, lines_df, rows, waybill_line
 
 
-@pytest.fixture(params=["path", "catalog"])
-def table(request, tmp_path):
-    return str(tmp_path / "table") if request.param == "path" else tmp_path.name
+def _table(spark, tmp_path, kind: str) -> str:
+    name = f"table_{uuid.uuid4().hex}"
+    if kind == "plain in the catalog":
+        spark.range(0).write.saveAsTable(name)
+    return {"path": f"{tmp_path}/a table", "plain path": f"{tmp_path}/t.parquet"}.get(kind, name)
+
+
+@pytest.fixture(params=["path", "catalog", "plain path"])
+def table(request, spark, tmp_path):
+    return _table(spark, tmp_path, request.param)
+
+
+def _failing(spark):
+    return spark.range(4, numPartitions=2).selectExpr("if(id = 3, raise_error('broken'), id) AS id")
+
+
+def test_failed_write_leaves_the_old_rows_and_a_rerun_succeeds(spark, table):
+    replace_table(spark.range(2), table)
+    with pytest.raises(Exception, match="broken"):
+        replace_table(_failing(spark), table)
+    assert rows(scan_table(spark, table)) == [(0,), (1,)]
+    replace_table(scan_table(spark, table).where("id > 0"), table)
+    assert rows(scan_table(spark, table)) == [(1,)]
+
+
+def test_recent_versions_stay_readable_and_expired_ones_are_written_over(spark, tmp_path):
+    table = str(tmp_path)
+    readers = [replace_table(spark.range(size), table) for size in range(1, 6)]
+    assert [version.number for version in versions_of(spark, table).versions()] == [4, 5]
+    assert [readers[3].count(), scan_table(spark, table, version=4).count()] == [4, 4]
+    assert len(list(tmp_path.glob("_versions/data*"))) == 3
+    with pytest.raises(LookupError):
+        scan_table(spark, table, version=3)
+
+
+def _counted_lines(spark, lines: list[str]):
+    """A line table, and a count of how many of its lines have been read."""
+    reads = spark.sparkContext.accumulator(0)
+    given = spark.sparkContext.parallelize(line_rows({"a": lines}), 1)
+    return spark.createDataFrame(given.map(lambda row: reads.add(1) or row), LINE_SCHEMA), reads
+
+
+def test_table_and_quarantine_are_written_from_one_scan(spark, table, tmp_path):
+    lines, reads = _counted_lines(spark, ["1,Northia", "x,Southia", "3,Westia"])
+    quarantine = str(tmp_path / "rejects")
+    store_judged(parse_delimited(lines, STATE_FIELDS), table, quarantine, STATE_FIELDS)
+    assert rows(scan_table(spark, table)) == [("a", 1, 1, "Northia"), ("a", 3, 3, "Westia")]
+    assert rows(scan_table(spark, quarantine)) == [("a", 2, "x,Southia", "bad_value", "code")]
+    assert reads.value == 3
+
+
+@pytest.mark.parametrize(
+    "module, job, line",
+    [
+        (crashes, crashes.load_crashes, crash_line()),
+        (fixed_width, waybills.load_waybills, waybill_line()),
+        (waybills, waybills.convert_waybills, waybill_line()),
+    ],
+    ids=["crashes", "waybills", "conversion"],
+)
+def test_each_load_reads_its_input_once(spark, tmp_path, monkeypatch, caplog, module, job, line):
+    caplog.set_level("INFO", "milepost")
+    lines, reads = _counted_lines(spark, ["cut", "cut", line])
+    monkeypatch.setattr(module, "read_lines", lambda *_: lines)
+    result = job(spark, "unused", str(tmp_path / "table"), str(tmp_path / "rejects"))
+    assert (result[0].count(), reads.value) == (1, 3)
+
+
+def test_one_commit_makes_table_and_quarantine_current(spark, tmp_path, monkeypatch):
+    places = str(tmp_path / "table"), str(tmp_path / "rejects")
+    publish = files.publish_text
+
+    def load(*lines: str) -> list[int]:
+        store_judged(parse_delimited(lines_df(spark, list(lines)), STATE_FIELDS), *places, [])
+        return [scan_table(spark, place).count() for place in places]
+
+    def stop_at_the_table(spark, path: str, text: str) -> None:
+        if "/table/" in path:
+            raise InterruptedError
+        publish(spark, path, text)
+
+    assert load("1,Northia") == [1, 0]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish_text", stop_at_the_table)
+        load("bad", "worse")
+    assert [scan_table(spark, place).count() for place in places] == [1, 0]
+    assert load("bad") == [0, 1]
 
 
 def test_replace_drops_old_rows_only_when_allowed(spark, table):
@@ -32,6 +121,7 @@ def test_update_stores_changes_but_not_added_columns(spark, table):
     assert rows(scan_table(spark, table)) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("table", ["plain path", "plain in the catalog"], indirect=True)
 @pytest.mark.parametrize("committed", [False, True])
 def test_stopped_update_leaves_a_whole_table_and_a_rerun_completes(
     spark, table, monkeypatch, committed
@@ -47,7 +137,7 @@ def test_stopped_update_leaves_a_whole_table_and_a_rerun_completes(
     replace_table(spark.range(2), table)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         if committed:
-            patch.setattr(tables, "replace_table", stop_halfway)
+            patch.setattr(tables, "_write_plain", stop_halfway)
         else:
             patch.setattr(files, "touch", Mock(side_effect=InterruptedError))
         update_table(spark, table, raised)
