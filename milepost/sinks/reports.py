@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.legs import LEG_COLUMNS
 from milepost.schemas.alerts import ALERT_COLUMNS
-from milepost.sinks.text import write_csv, write_lines
+from milepost.sinks.text import write_csv, write_lines, write_lists
 
 EXTRACT_SEPARATOR = "|"
 
@@ -53,9 +53,8 @@ def write_duplicate_report(duplicates: DataFrame, path: str) -> None:
 
     Only a count per file is shuffled. The names are repeated as the record is written.
     """
-    files = F.sort_array(F.collect_list(F.struct("file_path", "extra_copies")))
-    names = F.transform(files, lambda f: F.array_repeat(f.file_path, f.extra_copies.cast("int")))
-    write_csv(duplicates.groupBy("line").agg(F.flatten(names).alias("file_name")), path)
+    named = duplicates.withColumnRenamed("file_path", "file_name")
+    write_lists(named, "line", "file_name", "extra_copies", path)
 
 
 def write_flow_overview(overview: DataFrame, path: str) -> None:

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+_ITEMS_PER_FRAGMENT = 4096
+
 
 def write_csv(
     df: DataFrame,
@@ -35,17 +37,62 @@ def write_csv(
     ).csv(path, mode="overwrite")
 
 
+def _opens_part() -> Column:
+    # The low 33 bits of this id count the rows of a task, and each task writes one part.
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+
+
+def _write_header_alone(spark: SparkSession, header: str, path: str) -> None:
+    spark.range(1, numPartitions=1).select(F.lit(header)).write.mode("overwrite").text(path)
+
+
 def write_lines(df: DataFrame, column: str, path: str, header: str | None = None) -> int:
     """Write a text column exactly as it is, one line per row, and return how many there were."""
     line, written = F.col(column), Observation()
     if header is not None:
-        # The low 33 bits of this id count the rows of a task, and each task writes one part.
-        opens_part = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-        line = F.concat(F.when(opens_part, header + "\n").otherwise(""), line)
+        line = F.concat(F.when(_opens_part(), header + "\n").otherwise(""), line)
     lines = df.select(line).observe(written, F.count("*").alias("lines"))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     count = written.get["lines"]
     if header is not None and not count:
-        only_header = df.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-        only_header.write.mode("overwrite").text(path)
+        _write_header_alone(df.sparkSession, header, path)
     return count
+
+
+def _doubled_quotes(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit('""'))
+
+
+def write_lists(df: DataFrame, key: str, item: str, copies: str, path: str) -> None:
+    """Write a CSV with one record per ``key``, whose second cell is a JSON list of its items.
+
+    Each ``item`` is a text that is listed ``copies`` times, in order. A record may be larger than
+    memory, for it is never put together: a key's rows are sorted, on disk if need be, and go to the
+    file as fragments. Spark ends every row that it writes with a separator, so the fragments are
+    cut just before a quote, and the quote is the separator. A part's last record has no line end.
+    """
+    header, rows = f"{key},{item}", df.select(key, item, copies).toDF("key", "item", "copies")
+    rows = rows.where("copies > 0")
+    if rows.isEmpty():
+        _write_header_alone(df.sparkSession, header, path)
+        return
+    record = Window.partitionBy("key").orderBy("item")
+    fragments = rows.select(
+        "*",
+        F.lag("copies").over(record).isNull().alias("is_first"),
+        F.lead("copies").over(record).isNull().alias("is_last"),
+    ).withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-_ITEMS_PER_FRAGMENT))))
+
+    name, left = F.col("key"), F.col("left")
+    cell = F.when(name.rlike('[",\r\n]'), F.format_string('"%s"', _doubled_quotes(name)))
+    opening = F.concat(F.lit("\n"), F.coalesce(cell, name, F.lit("")), F.lit(',"['))
+    json = F.regexp_replace(F.to_json(F.array("item")), r"\A\[|\]\z", "")
+    count = F.least(left, F.lit(_ITEMS_PER_FRAGMENT)).cast("int")
+    listed = F.repeat(F.concat(F.lit(","), _doubled_quotes(json)), count)
+    text = F.concat(
+        F.when(F.col("is_first") & (left == F.col("copies")), opening).otherwise(","),
+        F.substr(listed, F.lit(2), F.length(listed) - 2),
+        F.when(F.col("is_last") & (left <= _ITEMS_PER_FRAGMENT), '"]').otherwise(""),
+    )
+    written = fragments.select(F.concat(F.when(_opens_part(), header).otherwise(""), text))
+    written.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep='"')

@@ -9,10 +9,12 @@ import pytest
 from milepost import files
 from milepost.jobs import alert_reports, alert_study
 from milepost.jobs.alert_store import AlertStore, CurrentAlerts, load_alert_store
+from milepost.limits import BYTES_PER_BUCKET
 from milepost.operators.decoding import decode_alerts
 from milepost.schemas.alerts import ALERT_COLUMNS
 from milepost.sinks import incremental
 from milepost.sinks.reports import write_duplicate_report, write_study
+from milepost.sources.tables import scan_table
 from milepost.workspace import new_path, scratch_scope
 from tests.builders import (
     NOON,
@@ -57,11 +59,11 @@ def test_study_exports_all_alerts_of_files_with_an_accident(spark, tmp_path):
     with scratch_scope(spark):
         alert_study.run_alert_study(spark, folder, subset, str(output), *DAY)
         assert files.child_names(spark, new_path(spark, "probe").rpartition("/")[0]) == []
-    assert set(column(spark.read.parquet(subset), "file_path")) == {"a.json", "b.json"}
+    assert set(column(scan_table(spark, subset), "file_path")) == {"a.json", "b.json"}
 
     patterns = r"(?P<type>ACCIDENT).*(?P<pubMillis>\d{13})}$", r"(?P<pubMillis>\d{13})}$"
     study = alert_study.run_alert_study(spark, folder, subset, str(output), *DAY, *patterns)
-    assert rows(spark.read.parquet(subset), "line_no", "line") == list(
+    assert rows(scan_table(spark, subset), "line_no", "line") == list(
         enumerate(captures["a.json"], 1)
     )
     assert "".join(part_texts(output / "extract")).splitlines() == [
@@ -69,7 +71,7 @@ def test_study_exports_all_alerts_of_files_with_an_accident(spark, tmp_path):
         f"h|Eastwick|3|0|7|4|0|3|90||{NOON}|2017-06-08 12:00:00.500+00:00|40.2|-85.5",
         f'u1|Eastwick|3|0|7|1|2|3|90|" a|""b"" "|{NOON}|2017-06-08 12:00:00.500+00:00|40.2|-85.5',
     ]
-    assert rows(spark.read.parquet(f"{output}/quarantine"), "line_no", "reason") == [
+    assert rows(scan_table(spark, f"{output}/quarantine"), "line_no", "reason") == [
         (4, "not_json_object")
     ]
     assert rows(study.trace()) == [
@@ -132,6 +134,17 @@ def test_duplicate_list_of_any_length_is_one_record(spark, tmp_path):
     assert json.loads(record[3:-1].replace('""', '"')) == ["a"] * 100_001 + ["b"] * 3
 
 
+def test_duplicate_report_quotes_any_line_and_name(spark, tmp_path):
+    names = ['q"', "a,b", "é\\\n"]
+    counts = [(line, name, 2) for line in ("", ' "x", ', "a\rb") for name in names]
+    duplicates = spark.createDataFrame(counts, "line string, file_path string, extra_copies long")
+    write_duplicate_report(duplicates, str(tmp_path))
+    found = {record["line"]: json.loads(record["file_name"]) for record in records(tmp_path)}
+    assert found == {line: sorted(names * 2) for line, *_ in counts}
+    write_duplicate_report(duplicates.limit(0), str(tmp_path))
+    assert part_texts(tmp_path) == ["line,file_name\n"]
+
+
 def test_counts_and_collapsed_extract_are_written(spark, tmp_path):
     later = alert_line(pubMillis=NOON + 1000, street=None)
     folder = write_files(tmp_path / "in", {"a": [later, alert_line()]})
@@ -236,3 +249,27 @@ def test_small_merge_leaves_stored_files_alone_until_they_are_folded(spark, tmp_
     merge(4, "b")
     seen = ("uuid", "snapshot_id", "observations")
     assert rows(current.read(), *seen) == [("a", 2, 2), ("b", 4, 3), ("c", 1, 1)]
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_baseline_is_read_without_a_shuffle(spark, tmp_path, monkeypatch, capsys, broadcast):
+    monkeypatch.setattr(incremental, "RUNS_PER_FOLD", 2)
+    spark = spark.newSession()
+    spark.conf.set(BYTES_PER_BUCKET.key, 1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    current = CurrentAlerts(spark, str(tmp_path / "current alerts"))
+    for number in (1, 2, 3):
+        alerts = [listed(str(n)) for n in range(0, 60, number)]
+        current.merge(snapshots_df(spark, snapshot(number, alerts, minute=number)))
+    current.read().explain()
+    ancestors, baseline_scans = {}, 0
+    for node in capsys.readouterr().out.strip().splitlines():
+        depth = len(node) - len(node.lstrip(" :+-"))
+        ancestors = {at: own for at, own in ancestors.items() if at < depth} | {depth: node}
+        if "FileScan parquet spark_catalog" in node:
+            baseline_scans += 1
+            assert not any("- Exchange" in own for own in ancestors.values())
+    assert baseline_scans == 2
+    expected = [(str(n), sum(n % step == 0 for step in (1, 2, 3))) for n in range(60)]
+    assert rows(current.read(), "uuid", "observations") == sorted(expected)
+    assert not [table for table in spark.catalog.listTables() if "milepost" in table.name]
