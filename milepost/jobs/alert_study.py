@@ -4,16 +4,25 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.codes import SAFETY_SUBTYPES
+from milepost.functions.patterns import pattern
 from milepost.functions.times import Period
-from milepost.operators.captures import LineRule, file_totals, ingest_counters, selecting_lines
+from milepost.jobs.capture_files import ContentIndex
+from milepost.operators.captures import (
+    LineRule,
+    file_totals,
+    ingest_counters,
+    search_lines,
+    selecting_lines,
+)
+from milepost.operators.content_index import may_have_alert, may_have_stamp
 from milepost.operators.decoding import (
+    flag_selected,
     parse_lines,
     select_alerts,
-    select_lines,
     split_parsed,
     without_decoded_text,
 )
@@ -23,13 +32,14 @@ from milepost.sinks.reports import write_extract, write_study
 from milepost.sinks.tables import replace_table
 from milepost.sources.lines import (
     LINE_KEY,
+    LineSource,
     account_for_files,
-    is_numbered,
+    count_by_status,
     number_lines,
-    only_files,
+    read_lines,
     scan_lines,
 )
-from milepost.sources.tables import Table
+from milepost.sources.tables import Table, is_parquet
 from milepost.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -61,19 +71,40 @@ class Study(NamedTuple):
         )
 
 
-def _count_by_status(files: DataFrame) -> dict[str, int]:
-    counts = dict(files.groupBy("status").count().collect())
-    return {f"files_{status}": counts.get(status, 0) for status in ("read", "empty", "unreadable")}
+class Selection(NamedTuple):
+    """The ``file_path`` of the files that hold what was sought, and how many files were opened."""
+
+    files: DataFrame
+    counters: dict[str, int]
 
 
-def _replace_subset(lines: DataFrame, files: DataFrame, subset: Table) -> DataFrame:
-    content = number_lines(only_files(lines, files)).where("line IS NOT NULL")
-    return replace_table(content, subset)
+def _worth_opening(source: LineSource, index: str, may_match: Column) -> tuple[DataFrame, dict]:
+    """The lines of the files that an index does not rule out, and how many it opens and skips."""
+    if not index:
+        return source.lines, {}
+    judged = ContentIndex(source.spark, index).candidates(source, may_match)
+    counts = dict(judged.groupBy("candidate").count().collect())
+    counters = {"files_opened": counts.get(True, 0), "files_skipped": counts.get(False, 0)}
+    return source.only(judged.where("candidate")), counters
 
 
-def _files_with(lines: DataFrame, subtypes: Sequence[str], period: Period) -> DataFrame:
-    hits = select_lines(lines, subtypes=subtypes, period=period)
-    return materialize(hits.select("file_path").distinct())
+def _replace_subset(source: LineSource, files: DataFrame, subset: Table) -> DataFrame:
+    return replace_table(number_lines(source.only(files)).where("line IS NOT NULL"), subset)
+
+
+def files_with_subtypes(
+    source: LineSource, subtypes: Sequence[str], period: Period, index: str = ""
+) -> Selection:
+    """The files in which a good line has one of the subtypes in the period.
+
+    The same pass accounts for every file that it opens, so unreadable ones are logged and counted.
+    """
+    lines, counters = _worth_opening(source, index, may_have_alert(period, subtypes))
+    flagged = flag_selected(lines, subtypes=subtypes, period=period)
+    accounts = account_for_files(flagged, F.bool_or("selected").alias("selected"))
+    counters |= count_by_status(accounts)
+    log.info("Capture files: %s", counters)
+    return Selection(accounts.where("selected").select("file_path"), counters)
 
 
 def run_alert_study(
@@ -85,6 +116,7 @@ def run_alert_study(
     last_epoch: int,
     file_pattern: str = "",
     record_pattern: str = "",
+    index: str = "",
 ) -> Study:
     """Export the alerts of a period from the capture files that match a pattern.
 
@@ -92,14 +124,19 @@ def run_alert_study(
     (in seconds) replace the working ``subset``. Its lines that match ``record_pattern`` in that
     period are parsed into the table ``output/records``. From there they go to ``output/extract``,
     or to ``output/quarantine`` if they do not decode. ``output/files`` accounts for every file;
-    unreadable ones are logged, counted and passed over.
+    unreadable ones are logged, counted and passed over. An invalid pattern is refused first of all.
+
+    With an ``index`` from ``index_captures``, files without a stamp in the period are not opened,
+    and only counted as skipped. It cannot help if the file pattern has its own time group.
     """
     period = Period.of_seconds(first_epoch, last_epoch)
     file_rule, record_rule = LineRule(period, file_pattern), LineRule(period, record_pattern)
     with scratch_scope(spark):
-        lines = scan_lines(spark, captures, skip_unreadable=True)
+        source = LineSource(spark, captures, skip_unreadable=True)
+        may_match = may_have_stamp(period) | (not file_rule.goes_by_stamp)
+        lines, counters = _worth_opening(source, index, may_match)
         files = replace_table(account_for_files(lines, *file_totals(file_rule)), f"{output}/files")
-        working = _replace_subset(lines, files.where("matched"), subset)
+        working = _replace_subset(source, files.where("matched"), subset)
 
     hits = working.where(record_rule.holds(F.col("line")))
     hits = hits.withColumn("match_millis", record_rule.millis(F.col("line")))
@@ -108,7 +145,7 @@ def run_alert_study(
     replace_table(rejected, f"{output}/quarantine")
     write_study(alerts, f"{output}/extract")
 
-    counters = ingest_counters(files, records).first().asDict() | _count_by_status(files)
+    counters |= ingest_counters(files, records).first().asDict() | count_by_status(files)
     log.info("Alert study: %s", counters)
     return Study(working, records, file_rule, counters)
 
@@ -118,10 +155,26 @@ def audit_capture_files(spark: SparkSession, captures: str, table: Table) -> Dat
     with scratch_scope(spark):
         accounts = account_for_files(scan_lines(spark, captures, skip_unreadable=True))
         files = replace_table(accounts, table)
-    log.info("Capture files: %s", _count_by_status(files))
+    log.info("Capture files: %s", count_by_status(files))
     return files
 
 
+def search_captures(
+    spark: SparkSession, captures: str, table: Table, patterns: Sequence[str], group: str = "value"
+) -> DataFrame:
+    """Store where each of some Python patterns first matches in every capture line but jam lines.
+
+    An invalid pattern is refused before anything is read or written. Unreadable files are logged,
+    counted and passed over. ``group`` names the group whose text is shown.
+    """
+    for number, source in enumerate(patterns, start=1):
+        if reason := pattern(source).why_python:
+            log.warning("Pattern %d is slower than it might be, because %s", number, reason)
+    with scratch_scope(spark):
+        lines = read_lines(spark, captures, skip_unreadable=True)
+        return replace_table(search_lines(lines, patterns, group), table)
+
+
 def write_subtype_subset(
     spark: SparkSession,
     captures: str,
@@ -129,12 +182,17 @@ def write_subtype_subset(
     first_epoch: int,
     last_epoch: int,
     subtypes: Sequence[str] = SAFETY_SUBTYPES,
+    index: str = "",
 ) -> DataFrame:
-    """Replace the working subset with the whole files that hold these subtypes in a period."""
+    """Replace the working subset with the whole files that hold these subtypes in a period.
+
+    With an ``index`` from ``index_captures``, only the files that can match are opened.
+    """
     with scratch_scope(spark):
-        lines = scan_lines(spark, captures, skip_unreadable=True)
-        files = _files_with(lines, subtypes, Period.of_seconds(first_epoch, last_epoch))
-        return _replace_subset(lines, files, subset)
+        source = LineSource(spark, captures, skip_unreadable=True)
+        period = Period.of_seconds(first_epoch, last_epoch)
+        selection = files_with_subtypes(source, subtypes, period, index)
+        return _replace_subset(source, selection.files, subset)
 
 
 def extract_subtypes(
@@ -144,12 +202,19 @@ def extract_subtypes(
     first_epoch: int,
     last_epoch: int,
     subtypes: Sequence[str] = SAFETY_SUBTYPES,
+    index: str = "",
 ) -> DataFrame:
-    """Export the alerts of some subtypes in a period, going by their parsed fields."""
-    lines = scan_lines(spark, captures, skip_unreadable=True)
+    """Export the alerts of some subtypes in a period, going by their parsed fields.
+
+    With an ``index`` from ``index_captures``, only the files that can match are opened.
+    """
+    source = LineSource(spark, captures, skip_unreadable=True)
     period = Period.of_seconds(first_epoch, last_epoch)
-    if not is_numbered(lines):
-        lines = number_lines(only_files(lines, _files_with(lines, subtypes, period)))
+    if is_parquet(captures) and not index:
+        lines = source.lines
+    else:
+        selection = files_with_subtypes(source, subtypes, period, index)
+        lines = number_lines(source.only(selection.files))
     alerts = materialize(select_alerts(lines, subtypes=subtypes, period=period))
     write_extract(alerts, extract)
     return alerts

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost.functions.codes import subtype_code, type_code
 from milepost.functions.text import DECIMAL, contains_any, matches_whole
 from milepost.functions.times import Period, is_usable_time
-from milepost.operators.captures import drop_jam_lines, stripped
+from milepost.operators.captures import drop_jam_lines, is_jam, stripped
 from milepost.operators.evaluation import with_columns_once
 from milepost.operators.validation import Checked
 from milepost.schemas.alerts import ALERT_COLUMNS
@@ -117,16 +117,12 @@ def decode_alerts(lines: DataFrame) -> Checked:
     return split_parsed(parse_lines(drop_jam_lines(lines)))
 
 
-def select_lines(
-    lines: DataFrame,
-    types: Sequence[str] = (),
-    subtypes: Sequence[str] = (),
-    period: Period | None = None,
-) -> DataFrame:
-    """The good lines with one of the given types and subtypes, in any case, and in a period.
+def _selection_tests(
+    types: Sequence[str] = (), subtypes: Sequence[str] = (), period: Period | None = None
+) -> tuple[Column, Column]:
+    """Whether a line's text allows that it is selected, and whether its parsed fields say so.
 
-    The parsed fields decide. Lines whose text rules them out are dropped before the costly parse:
-    a name must be spelled out unless it is escaped, and a time must show its leading digits.
+    A name must be spelled out unless it is escaped, and a time must show its leading digits.
     """
     line = F.col("line")
     possible = wanted = F.lit(True)
@@ -138,9 +134,27 @@ def select_lines(
             names = [name.upper() for name in given]
             possible &= contains_any(F.upper(line), [*names, "\\U"])
             wanted &= F.upper(column).isin(names)
+    return possible, wanted
+
+
+def select_lines(lines: DataFrame, **selection) -> DataFrame:
+    """The good lines with one of some ``types`` and ``subtypes``, in any case, in a ``period``.
+
+    The parsed fields decide. Lines whose text rules them out are dropped before the costly parse.
+    """
+    possible, wanted = _selection_tests(**selection)
     return good_lines(lines.where(possible)).where(wanted)
 
 
+def flag_selected(lines: DataFrame, **selection) -> DataFrame:
+    """All rows, and whether :func:`select_lines` has each ``selected``. No more are parsed."""
+    possible, wanted = _selection_tests(**selection)
+    line = F.col("line")
+    screened = lines.withColumns({"_line": line, "line": F.when(~is_jam(line) & possible, line)})
+    selected = (F.col("reason").isNull() & wanted).eqNullSafe(True).alias("selected")
+    return parse_lines(screened).withColumn("line", F.col("_line")).select(*lines.columns, selected)
+
+
 def select_alerts(lines: DataFrame, **selection) -> DataFrame:
     """The decoded alerts of the lines that :func:`select_lines` selects."""
     return split_parsed(select_lines(lines, **selection)).valid
