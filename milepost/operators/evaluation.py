@@ -1,5 +1,7 @@
 """Keep the optimizer from repeating a costly expression, or from planning a scan anew."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,11 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fixed_plan(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     """``df`` with its physical plan, and so its tasks, settled now. Nothing is stored.
 

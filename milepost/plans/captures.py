@@ -6,13 +6,15 @@ from pyspark.sql.types import StructType
 
 from milepost.functions.codes import SAFETY_SUBTYPES
 from milepost.functions.times import Period
-from milepost.jobs import alert_reports, alert_study
+from milepost.jobs import alert_reports, alert_study, all_keys, capture_files
 from milepost.jobs.alert_store import AlertStore
 from milepost.operators import alerts, capture_audits, captures, decoding, jams, regions
+from milepost.operators.content_index import may_have_alert, subtype_codes
+from milepost.operators.drift import filled_cells
 from milepost.operators.validation import Checked
 from milepost.plans import inputs
 from milepost.schemas.alerts import DECODED_SCHEMA
-from milepost.sources.lines import LINE_KEY
+from milepost.sources.lines import LINE_KEY, LineSource
 from milepost.workspace import new_path
 
 # The standard study periods in epoch seconds. The second bound is not part of the period.
@@ -21,6 +23,17 @@ AUGUST_2017 = (1501545600, 1504223999)
 JUNE_8_2017 = (1496880000, 1496966400)
 JUNE_8_2017_FILE_SEARCH = (1496880000, 1496966399)
 
+# Searches that analysts run on raw captures: key order, a closing time, equal scores, accident
+# subtypes in any case, lines of nothing but brackets, and flags that are set.
+STANDARD_SEARCHES = (
+    r'"location":{"x"',
+    r"\d{,13}}$",
+    r'"reportRating":(?P<value>\d),"confidence":(?P=value),',
+    r'(?i)"subtype":"(?P<value>accident_\w+)',
+    r"\A(?P<value>[][]+)\Z",
+    r'(?<=,)"(?P<value>\w+)":true(?#flag)',
+)
+
 
 def _captures(data_dir: str) -> str:
     return inputs.path(data_dir, "alert_lines")
@@ -91,6 +104,38 @@ def subtype_day_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_study.extract_subtypes(spark, _captures(data_dir), extract, *JUNE_8_2017)
 
 
+def capture_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the standard search patterns matches in every capture line."""
+    table = new_path(spark, "matches")
+    return alert_study.search_captures(spark, _captures(data_dir), table, STANDARD_SEARCHES)
+
+
+def capture_content_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index every capture file, then open only those that may hold a safety alert of one day."""
+    index, day = new_path(spark, "index"), Period.of_seconds(*JUNE_8_2017)
+    capture_files.index_captures(spark, _captures(data_dir), index)
+    source = LineSource(spark, _captures(data_dir), skip_unreadable=True)
+    selected = alert_study.files_with_subtypes(source, SAFETY_SUBTYPES, day, index).files
+    entries = capture_files.ContentIndex(spark, index).read()
+    return entries.join(selected.withColumn("selected", F.lit(True)), "file_path", "left").select(
+        "file_path",
+        "good_lines",
+        "min_pub_millis",
+        "max_pub_millis",
+        subtype_codes().alias("subtypes"),
+        "min_stamp",
+        "max_stamp",
+        may_have_alert(day, SAFETY_SUBTYPES).alias("candidate"),
+        F.col("selected").isNotNull().alias("selected"),
+    )
+
+
+def alert_all_keys_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every key of every alert in a typed column, and list each exported row's cells."""
+    rows, types = all_keys.export_all_keys(spark, _captures(data_dir), new_path(spark, "export"))
+    return rows.select(*rows.columns[:2], filled_cells(types)).toDF(*LINE_KEY, "cells")
+
+
 def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured alert as a flat, typed, coded row."""
     return inputs.alerts(spark, data_dir)

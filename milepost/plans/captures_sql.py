@@ -202,3 +202,73 @@ SELECT file_path, line_no, place::INT AS jam_pos, {_json_number("jam", "level",
     if(whole, list_sum([0] || [{haversine_miles("track[i]", "track[i + 1]")}
         FOR i IN range(1, len(track))]), NULL) AS miles
 FROM tracked"""
+
+CAPTURE_CONTENT_INDEX = f"""WITH {CAPTURES},
+published AS (
+    SELECT file_path, count(*) AS good_lines, min(pub_millis) AS low, max(pub_millis) AS high,
+        list(DISTINCT alert_subtype::INT ORDER BY alert_subtype::INT) AS codes,
+        bool_or({_SAFETY_DAY}) AS has_hit
+    FROM good GROUP BY file_path),
+stamped AS (
+    SELECT file_path, min(stamp) AS min_stamp, max(stamp) AS max_stamp
+    FROM parsed WHERE NOT jam GROUP BY file_path)
+SELECT file_path, coalesce(good_lines, 0) AS good_lines, low AS min_pub_millis,
+    high AS max_pub_millis, coalesce(codes, []) AS subtypes, min_stamp, max_stamp,
+    (list_has_any(codes, [1, 2, 13]) AND high >= 1496880000000 AND low < 1496966400000) IS TRUE
+        AS candidate,
+    has_hit IS TRUE AS selected
+FROM (SELECT DISTINCT file_path FROM alert_lines)
+    LEFT JOIN published USING (file_path) LEFT JOIN stamped USING (file_path)"""
+
+# The standard searches in DuckDB's dialect, which has no back references and cannot look behind:
+# what must come just before the match, the match, and where in it the value is.
+_EQUAL_SCORES = "|".join(f'{digit},"confidence":{digit},' for digit in range(10))
+_SEARCHES = (
+    ("", r'"location":\{"x"', None),
+    ("", r"\d{0,13}\}$", None),
+    ("", f'"reportRating":(?:{_EQUAL_SCORES})', r"(\d)"),
+    ("", r'(?i:"subtype":"accident_)\w+', r"(\w+)$"),
+    ("", r"^[\]\[]+$", "(.+)"),
+    (",", r'"\w+":true', r"(\w+)"),
+)
+
+
+def _search(number: int, before: str, match: str, value: str | None) -> str:
+    pattern = f"'^((?s:.*?){before})({match})'"
+    captured = f"regexp_extract(matched, '{value}', 1)" if value else "NULL::VARCHAR"
+    return f"""
+SELECT {number} AS pattern_no, file_path, line_no,
+    length(regexp_extract(body, {pattern}, 1))::INT + 1 AS match_start,
+    regexp_extract(body, {pattern}, 2) AS matched, {captured} AS value
+FROM stripped WHERE NOT contains(line, 'jams') AND regexp_matches(body, {pattern})
+"""
+
+
+CAPTURE_PATTERN_SEARCH = f"WITH {CAPTURES}" + "UNION ALL".join(
+    _search(number, *search) for number, search in enumerate(_SEARCHES, start=1)
+)
+
+ALERT_ALL_KEYS_EXPORT = f"""WITH RECURSIVE {CAPTURES},
+members(file_path, line_no, name, value) AS (
+    SELECT file_path, line_no, NULL::VARCHAR, doc FROM good
+    UNION ALL
+    SELECT file_path, line_no, concat_ws('.', name, member.key), arg_max(member.value, member.id)
+    FROM (FROM members WHERE json_type(value) = 'OBJECT') AS parent, json_each(parent.value) member
+    GROUP BY ALL),
+leaves AS (
+    SELECT file_path, line_no, name, json_type(value) AS kind, value ->> '$' AS text,
+        kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number
+    FROM members WHERE kind NOT IN ('OBJECT', 'NULL')),
+types AS (
+    SELECT name, CASE
+        WHEN bool_and(kind LIKE '%INT' AND try_cast(text AS BIGINT) IS NOT NULL) THEN 'bigint'
+        WHEN bool_or(is_number)
+            AND bool_and(is_number OR regexp_full_match(text, '[+-]?[0-9]+([.][0-9]+)?'))
+            THEN 'double'
+        WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' ELSE 'string' END AS type
+    FROM leaves GROUP BY name)
+SELECT file_path, line_no, list({{
+        'name': name, 'type': type,
+        'number': if(type IN ('bigint', 'double'), try_cast(text AS DOUBLE), NULL),
+        'text': if(type IN ('bigint', 'double'), NULL, text)}} ORDER BY name) AS cells
+FROM leaves JOIN types USING (name) GROUP BY ALL"""
