@@ -1,4 +1,7 @@
-"""Exact descriptive statistics for measures with few distinct values, such as scores."""
+"""Exact descriptive statistics for measures with few distinct values, such as scores.
+
+For a continuous measure, see :mod:`milepost.operators.quantiles`.
+"""
 
 from collections.abc import Sequence
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.text import matches_whole
 from milepost.operators.legs import DESTINATION, LEG_KEY, ORIGIN, select_railroads
+from milepost.operators.quantiles import describe_continuous
 from milepost.schemas.waybills import (
     CARRIER_COLUMNS,
     DISTANCE_COLUMNS,
@@ -160,6 +161,19 @@ def monthly_commodity_traffic(waybills: DataFrame) -> DataFrame:
     )
 
 
+def freight_rates(waybills: DataFrame) -> DataFrame:
+    """Statistics of the cents paid per ton-mile, per two-digit commodity group and for ``ALL``.
+
+    Each waybill with revenue, tons and miles above 0 counts once.
+    """
+    rated = waybills.where("least(freight_revenue, billed_weight_in_tons, total_distance) > 0")
+    rates = rated.selectExpr(
+        "explode(array(left(stcc_without_haz_codes, 2), 'ALL')) AS commodity_group",
+        "100D * freight_revenue / (billed_weight_in_tons * total_distance) AS rate",
+    )
+    return describe_continuous(rates, ["commodity_group"], "rate")
+
+
 def state_tonnage(waybills: DataFrame) -> DataFrame:
     """Per flagged state: the waybills and tons that touch it, and the tons that only pass."""
     states = [state.upper() for state in FLAGGED_STATES]

@@ -101,3 +101,8 @@ def waybill_flow_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each railroad's tonnage on legs that are new, unrouted, mismatched or sound."""
     routed = inputs.table(spark, data_dir, "waybill_legs")
     return legs.flow_check(waybills.leg_totals(_cleaned(spark, data_dir)), routed)
+
+
+def freight_rate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight rates in cents per ton-mile, with exact quartiles, per commodity and overall."""
+    return waybills.freight_rates(_as_filed(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of :mod:`milepost.plans.waybills` in DuckDB's SQL."""
 
-from milepost.plans.inputs_sql import MOVEMENTS, waybills
+from milepost.plans.inputs_sql import MOVEMENTS, described, waybills
 from milepost.schemas.waybills import FLAGGED_STATES
 
 _LEG = "railroad, orig_splc_or_rule260, dest_splc_or_rule260"
@@ -86,3 +86,11 @@ SELECT railroad,
         ELSE 'ok' END AS status,
     count(*) AS legs, sum(freq)::BIGINT AS freq, sum(total_tons)::BIGINT AS tons
 FROM totals LEFT JOIN known USING ({_LEG}) GROUP BY ALL"""
+
+FREIGHT_RATE_STATISTICS = f"""WITH {waybills()}
+SELECT commodity_group, {described("rate")}
+FROM (
+    SELECT unnest([stcc_without_haz_codes[:2], 'ALL']) AS commodity_group,
+        100::DOUBLE * freight_revenue / (billed_weight_in_tons * total_distance) AS rate
+    FROM filed WHERE freight_revenue > 0 AND billed_weight_in_tons > 0 AND total_distance > 0)
+GROUP BY commodity_group"""
