@@ -81,7 +81,7 @@ def geodesic_nm(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Colum
     """Nautical miles on the WGS-84 ellipsoid, for short ranges.
 
     The closed form is within 0.01 mm of the true geodesic at 3 nautical miles, 1 cm at 50 and
-    10 m at 500.
+    10 m at 500. For any range, see :func:`milepost.functions.geodesic.range_nm`.
     """
     return WGS84.arc(chord(WGS84.position(lon1, lat1), WGS84.position(lon2, lat2)))
 

@@ -1,12 +1,16 @@
-"""The report of airport sites that lie close together."""
+"""Reports on airport sites: which lie close together, and how far each is from some bases."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators.airports import close_sites, latest_sites, neighbor_lists
+from milepost.operators.airports import close_sites, latest_sites, neighbor_lists, ranges_from
 from milepost.operators.proximity import Reach
+from milepost.operators.skew import spread
 from milepost.sinks.reports import write_neighbor_report
+from milepost.sinks.tables import replace_table
 from milepost.sources.tables import Table, scan_table
-from milepost.workspace import materialize
+from milepost.workspace import materialize, scratch_scope
 
 CLOSE_NM = 3.0
 
@@ -29,3 +33,16 @@ def report_close_airports(
     lists = materialize(neighbor_lists(close_sites(first, second, Reach(max_nm))))
     write_neighbor_report(lists, report)
     return lists
+
+
+def measure_site_ranges(
+    spark: SparkSession, sites: Table, table: Table, bases: Sequence[str], list_name: str = ""
+) -> DataFrame:
+    """Store every site's nautical miles on the ellipsoid from each base, at any range.
+
+    A base is written as its longitude and latitude with a space between, such as ``"-71.1 42.4"``.
+    """
+    points = [tuple(map(float, base.split())) for base in bases]
+    with scratch_scope(spark):
+        current = spread(materialize(latest_sites(scan_table(spark, sites), list_name)))
+        return replace_table(ranges_from(current, points), table)

@@ -1,14 +1,18 @@
 """Airport sites: their current positions, neighbors and complexes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import MILES_PER_NM
+from milepost.functions.geo import MILES_PER_NM, is_usable_position
+from milepost.functions.geodesic import range_nm
 from milepost.operators.clustering import cluster_points
 from milepost.operators.nearest import nearest_points
 from milepost.operators.ordering import last_per_key
 from milepost.operators.proximity import Reach, proximity_join
 from milepost.operators.skew import with_group_totals
+from milepost.operators.validation import literal_rows
 
 
 def latest_sites(loaded: DataFrame, list_name: str = "") -> DataFrame:
@@ -50,6 +54,18 @@ def nearest_sites(sites: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def ranges_from(sites: DataFrame, bases: Sequence[tuple[float, float]]) -> DataFrame:
+    """``base_no, apt_id, lat, lon, nm`` for each ``(lon, lat)`` base and site with a position."""
+    if not all(abs(lon) <= 180 and abs(lat) <= 90 for lon, lat in bases):
+        raise ValueError(f"Not all of these are a longitude and a latitude: {bases}")
+    numbered = [{"base_no": n, "x": lon, "y": lat} for n, (lon, lat) in enumerate(bases, start=1)]
+    each_base = F.inline(literal_rows(numbered, "base_no: int, x: double, y: double"))
+    placed = sites.where(is_usable_position(F.col("lon"), F.col("lat")))
+    nm = range_nm(*map(F.col, ("x", "y", "lon", "lat"))).alias("nm")
+    site = ("apt_id", "lat", "lon")
+    return placed.select(*site, each_base).select("base_no", *site, nm)
+
+
 def site_clusters(sites: DataFrame, reach: Reach) -> DataFrame:
     """Each site's complex of chained neighbors, named by its smallest id."""
     clustered = cluster_points(sites.select("apt_id", "lon", "lat"), reach)

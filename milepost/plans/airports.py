@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import MILES_PER_NM, SPHERE
-from milepost.jobs.airports import CLOSE_NM, report_close_airports
+from milepost.jobs.airports import CLOSE_NM, measure_site_ranges, report_close_airports
 from milepost.operators import airports
 from milepost.operators.proximity import Reach
 from milepost.plans import inputs
 from milepost.workspace import new_path
 
+# Longitude and latitude of the origin, of the far side of North America, and of the South Pole.
+RANGE_BASES = ("0 0", "100.6 -41.3", "0 -90")
+
 
 def _two_lists(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     loaded = inputs.table(spark, data_dir, "airport_sites")
@@ -47,3 +50,9 @@ def nearest_airport_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites grouped into complexes by chains of close neighbors."""
     return airports.site_clusters(latest_airport_sites(spark, data_dir), Reach(CLOSE_NM))
+
+
+def airport_geodesic_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's distance on the ellipsoid from three bases, up to the far side of the Earth."""
+    sites = inputs.path(data_dir, "airport_sites")
+    return measure_site_ranges(spark, sites, new_path(spark, "ranges"), RANGE_BASES)
