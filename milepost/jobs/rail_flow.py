@@ -12,14 +12,22 @@ from milepost.operators.legs import (
     flow_overview,
     on_roster,
     select_railroads,
+    worst_legs,
 )
-from milepost.operators.track import link_traffic, route_legs, unroutable_legs
-from milepost.operators.waybills import leg_totals, remap_codes, total_column
+from milepost.operators.track import (
+    link_traffic,
+    route_legs,
+    route_steps,
+    track_pieces,
+    unroutable_legs,
+)
+from milepost.operators.waybills import leg_totals, movements, remap_codes, total_column
 from milepost.schemas.waybills import WAYBILL_FIELDS
 from milepost.sinks.reports import write_flagged_legs, write_flow_overview
 from milepost.sinks.tables import replace_table
 from milepost.sources.fixed_width import scan_fixed_width
 from milepost.sources.tables import Table, scan_table
+from milepost.workspace import scratch_scope
 
 
 class FlowReport(NamedTuple):
@@ -80,6 +88,41 @@ def flow_waybills(
     return Flow(routes, links)
 
 
+def build_map_book(
+    spark: SparkSession,
+    files: str,
+    network: Table,
+    table: Table,
+    tolerance_percent: float = TOLERANCE,
+    count: int = 15,
+    where: str = "",
+    railroads: Sequence[str] = (),
+) -> DataFrame:
+    """Route the waybill legs, and store the worst of them with their routes link by link.
+
+    Those are the ``count`` most frequent legs without a route, and as many of the legs whose route
+    is over the tolerance, by frequency times miles off the waybills' median.
+    """
+    totals = leg_totals(read_waybills(spark, files), where=where, railroads=railroads)
+    track = scan_table(spark, network)
+    with scratch_scope(spark):
+        flagged = flag_legs(route_legs(totals, track), tolerance_percent, "percent")
+        return replace_table(route_steps(worst_legs(flagged, count, "stops"), track), table)
+
+
+def check_connectivity(
+    spark: SparkSession, network: Table, files: str, table: Table, all_railroads: bool = False
+) -> DataFrame:
+    """Store the separate pieces of the track that each railroad owns or may use.
+
+    Railroads that carry no waybill are checked only with ``all_railroads``.
+    """
+    legs = movements(read_waybills(spark, files)).where("railroad IS NOT NULL")
+    with scratch_scope(spark):
+        pieces = track_pieces(legs, scan_table(spark, network))
+        return replace_table(pieces if all_railroads else pieces.where("in_waybills"), table)
+
+
 def check_network(
     spark: SparkSession, files: str, network: Table, table: Table, railroads: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Multiplying by this gives a greater double.
+LEAST_GROWTH = 1 + sys.float_info.epsilon
+
 
 def least_connected(one_end: np.ndarray, other_end: np.ndarray, count: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
@@ -59,21 +62,22 @@ def elect_leaders(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.R
         yield pa.record_batch(columns, names=["node", "component"])
 
 
-def _search(arcs: list[list[tuple[int, float]]], origin: int, targets: set[int]) -> dict:
+def _search(arcs: list[list[tuple[int, float, int]]], origin: int, targets: set[int]) -> dict:
     """Dijkstra's search, stopped once all targets are settled: node -> (miles, previous node).
 
-    Equal miles are decided by the number of links, and then by the previous node.
+    Equal miles are decided by the id of the link from the previous node.
     """
     settled, queue = {}, [(0.0, 0, -1, origin)]
     while targets:
-        miles, hops, previous, node = heapq.heappop(queue)
+        miles, _, previous, node = heapq.heappop(queue)
         if node in settled:
             continue
         settled[node] = (miles, previous)
         targets.discard(node)
-        for neighbor, length in arcs[node]:
+        least = miles * LEAST_GROWTH
+        for neighbor, length, link_id in arcs[node]:
             if neighbor not in settled:
-                heapq.heappush(queue, (miles + length, hops + 1, node, neighbor))
+                heapq.heappush(queue, (max(miles + length, least), link_id, node, neighbor))
     return settled
 
 
@@ -82,9 +86,9 @@ def route_trips(trips: pd.DataFrame, links: pd.DataFrame, *, with_stops: bool) -
     names = pd.Index(sorted({*links["src"], *links["dst"]}))
     src, dst = names.get_indexer(links["src"]), names.get_indexer(links["dst"])
     arcs = [[] for _ in names]
-    for a, b, length in zip(src.tolist(), dst.tolist(), links["miles"].tolist()):
-        arcs[a].append((b, length))
-        arcs[b].append((a, length))
+    for a, b, *link in zip(*[own.tolist() for own in (src, dst, links["miles"], links["link_id"])]):
+        arcs[a].append((b, *link))
+        arcs[b].append((a, *link))
 
     wanted = {}
     origins, ends = names.get_indexer(trips["origin"]), names.get_indexer(trips["destination"])

@@ -76,13 +76,13 @@ def flow_overview(
     )
 
 
-def worst_legs(flagged: DataFrame, count: int = 15) -> DataFrame:
+def worst_legs(flagged: DataFrame, count: int = 15, *more_columns: str) -> DataFrame:
     """The worst legs of each status. The score is the frequency, times the miles off if routed."""
     miles_off = F.abs(F.col("flow_dist_miles") - F.col("wb_median_miles"))
     score = F.zeroifnull("freq") * F.when(F.col("status") == "mismatch", miles_off).otherwise(1.0)
     order = [F.desc("score"), *map(F.asc_nulls_last, LEG_COLUMNS)]
     ranked = top_per_key(flagged.withColumn("score", score), ["status"], order, count, "leg_rank")
-    return ranked.select("status", "leg_rank", *LEG_COLUMNS, "score")
+    return ranked.select("status", "leg_rank", *LEG_COLUMNS, "score", *more_columns)
 
 
 def distance_fit(legs: DataFrame, outlier_miles: float = 750.0) -> DataFrame:

@@ -5,27 +5,33 @@ island whose links are counted and fit one task is copied to at most as many tas
 cores, each of which routes a share of the trips. A larger island is never brought together: all
 its searches advance one link at a time, as joins.
 
-Both ways break ties alike. Of equally long routes the one with the fewest links wins, and then the
-one with the lesser stop at the first difference, going back from the destination.
+Both ways break ties alike: of equally long routes, the one with the lesser link id at the first
+difference from the start wins. To that end every trip is searched backwards, and each point keeps
+the least link that leads on by a shortest way. Inside the searches, the ``origin`` is therefore
+where the trip ends.
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.limits import EDGES_PER_TASK, SEARCHES_PER_TASK
 from milepost.operators.components import connected_components
-from milepost.operators.graph_tasks import route_trips
+from milepost.operators.graph_tasks import LEAST_GROWTH, route_trips
 from milepost.operators.ordering import first_per_key
 from milepost.operators.skew import lookup_join
 from milepost.workspace import LoopTable, materialize, new_path, scratch_scope
 
 _SEARCH = ["island", "origin"]
 _TRIP = [*_SEARCH, "destination"]
-_STATE = [*_TRIP, "miles", "hops", "previous", "wanted"]
+_STATE = [*_TRIP, "miles", "link_id", "hops", "previous", "wanted"]
 _ROUTES = "island string, origin string, destination string, miles double, stops array<string>"
 
+# A link that is too short to show in the sum must still lengthen it, or ties could form a circle.
+_FARTHER = f"greatest(miles + length, miles * {LEAST_GROWTH!r}D)"
+
 
 def islands(links: DataFrame) -> DataFrame:
     """``network, point, island`` for every point on a link of ``network, src, dst``."""
@@ -44,17 +50,23 @@ def shortest_routes(trips: DataFrame, links: DataFrame, with_stops: bool = True)
     """Add ``miles``, and on request the list of ``stops``, to trips; null where no route exists.
 
     ``trips`` has ``network, origin, destination`` and any other columns. ``links`` has
-    ``network, src, dst`` and positive ``miles``, and a link may be used in both directions.
+    ``network, src, dst``, positive ``miles`` and a ``link_id``, which is needed only for the stops.
+    A link may be used in both directions.
     """
     spark = trips.sparkSession
     with scratch_scope(spark) as keep:
-        trips, links = materialize(trips), materialize(links)
+        if not with_stops:
+            links = links.withColumn("link_id", F.lit(0))
+        columns, backwards = trips.columns, {"origin": "destination", "destination": "origin"}
+        turned = [backwards.get(name, name) for name in columns]
+        trips, links = materialize(trips.toDF(*turned)), materialize(links)
         points = islands(links)
         placed = with_island(trips, points, "origin", "island")
         placed = materialize(with_island(placed, points, "destination", "far_island"))
         journeys = placed.where("origin <> destination AND island = far_island")
         journeys = journeys.select(*_TRIP).distinct()
-        links = with_island(links, points, "src", "island").select("island", "src", "dst", "miles")
+        links = with_island(links, points, "src", "island")
+        links = links.select("island", "src", "dst", "miles", "link_id")
 
         searches = journeys.groupBy("island").agg(F.count_distinct("origin").alias("searches"))
         sizes = materialize(searches.join(links.groupBy("island").count(), "island"))
@@ -68,8 +80,10 @@ def shortest_routes(trips: DataFrame, links: DataFrame, with_stops: bool = True)
         stays = F.col("origin") == F.col("destination")
         found = [F.when(stays, 0.0).otherwise(F.col("miles")).alias("miles")]
         if with_stops:
-            found.append(F.when(stays, F.array("origin")).otherwise(F.col("stops")).alias("stops"))
-        return keep(placed.join(routes, _TRIP, "left").select(*trips.columns, *found))
+            stops = F.when(stays, F.array("origin")).otherwise(F.reverse("stops"))
+            found.append(stops.alias("stops"))
+        as_given = [F.col(name).alias(given) for name, given in zip(turned, columns)]
+        return keep(placed.join(routes, _TRIP, "left").select(*as_given, *found))
 
 
 def _search_in_tasks(
@@ -101,15 +115,15 @@ def _search_by_joins(trips: DataFrame, links: DataFrame, with_stops: bool) -> Da
     """
     spark = trips.sparkSession
     arcs = materialize(
-        links.union(links.select("island", "dst", "src", "miles")).toDF(
-            "island", "destination", "onward", "length"
+        links.union(links.select("island", "dst", "src", "miles", "link_id")).toDF(
+            "island", "destination", "onward", "length", "arc"
         )
     )
     starts = trips.select(*_SEARCH).distinct()
     states, progress, finished = LoopTable(), LoopTable(), new_path(spark, "searches")
     state = states.replace(
-        starts.selectExpr(*_SEARCH, "origin AS destination", "0D", "0", "string(NULL)", "false")
-        .union(trips.selectExpr(*_TRIP, "double('inf')", "-1", "NULL", "true"))
+        starts.selectExpr(*_SEARCH, "origin AS start", "0D", "0L", "0", "string(NULL)", "false")
+        .union(trips.selectExpr(*_TRIP, "double('inf')", "0L", "-1", "NULL", "true"))
         .toDF(*_STATE)
     )
     hops = 0
@@ -127,12 +141,13 @@ def _search_by_joins(trips: DataFrame, links: DataFrame, with_stops: bool) -> Da
         frontier = state.where(F.col("going") & (F.col("hops") == hops))
         offers = (
             lookup_join(frontier, arcs, ["island", "destination"])
-            .where("miles + length <= horizon")
-            .selectExpr(*_SEARCH, "onward", "miles + length", "hops + 1", "destination", "false")
+            .where(f"{_FARTHER} <= horizon")
+            .selectExpr(*_SEARCH, "onward", _FARTHER, "arc", "hops + 1", "destination")
+            .withColumn("wanted", F.lit(False))
         )
         known = state.where("going").select(*_STATE).union(offers)
         wanted = F.bool_or("wanted").alias("wanted")
-        state = states.replace(first_per_key(known, _TRIP, ["miles", "hops", "previous"], wanted))
+        state = states.replace(first_per_key(known, _TRIP, ["miles", "link_id", "hops"], wanted))
         hops += 1
 
     reached = spark.read.parquet(finished)
@@ -145,12 +160,14 @@ def _search_by_joins(trips: DataFrame, links: DataFrame, with_stops: bool) -> Da
 def _trace_back(reached: DataFrame) -> DataFrame:
     """The ``stops`` of each wanted point's route, by following ``previous`` to the origin."""
     spark = reached.sparkSession
-    tree = reached.select(*_SEARCH, F.col("destination").alias("stop"), "hops", "previous")
+    tree = reached.select(*_SEARCH, F.col("destination").alias("stop"), "previous")
     steps = new_path(spark, "steps")
-    step = reached.where("wanted").selectExpr(*_TRIP, "destination AS stop", "hops", "previous")
-    for number in range(reached.where("wanted").agg(F.max("hops")).first()[0] + 1):
+    step = reached.where("wanted").selectExpr(*_TRIP, "destination AS stop", "previous")
+    for number in count():
         step.write.parquet(f"{steps}/step={number}")
-        step = spark.read.parquet(f"{steps}/step={number}").selectExpr(*_TRIP, "previous AS stop")
-        step = lookup_join(step, tree, [*_SEARCH, "stop"])
-    in_order = F.sort_array(F.collect_list(F.struct("hops", "stop")))["stop"]
+        onward = spark.read.parquet(f"{steps}/step={number}").where("previous IS NOT NULL")
+        if onward.isEmpty():
+            break
+        step = lookup_join(onward.selectExpr(*_TRIP, "previous AS stop"), tree, [*_SEARCH, "stop"])
+    in_order = F.sort_array(F.collect_list(F.struct("step", "stop")), asc=False)["stop"]
     return spark.read.parquet(steps).groupBy(*_TRIP).agg(in_order.alias("stops"))

@@ -5,12 +5,13 @@ has two different ends and a positive length. It runs both ways, and is open to
 the railroads that have rights on it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.legs import DESTINATION, LEG_KEY, ORIGIN
 from milepost.operators.ordering import first_per_key
 from milepost.operators.routing import islands, shortest_routes, with_island
+from milepost.operators.skew import lookup_join
 from milepost.workspace import materialize
 
 _AS_TRIP = {"railroad": "network", ORIGIN: "origin", DESTINATION: "destination"}
@@ -22,14 +23,26 @@ def sound_links(track: DataFrame) -> DataFrame:
     return track.where("from_point <> to_point AND miles > 0")
 
 
+def _each_user() -> Column:
+    users = F.array_append(F.coalesce("trackage_rights", F.array()), F.col("owner"))
+    return F.explode(F.array_distinct(F.array_compact(users)))
+
+
+def _stretches() -> Column:
+    """The two ends of each step between a route's ``stops``."""
+    return F.expr(
+        """transform(slice(stops, 2, size(stops)), (stop, i) ->
+            struct(least(stops[i], stop) AS src, greatest(stops[i], stop) AS dst))"""
+    )
+
+
 def open_links(track: DataFrame) -> DataFrame:
     """``network, src, dst, miles, link_id``: the link that a railroad takes between two points.
 
     Of parallel links that is the shortest, and then the one with the least id.
     """
-    users = F.array_append(F.coalesce("trackage_rights", F.array()), F.col("owner"))
     granted = sound_links(track).select(
-        F.explode(F.array_compact(users)).alias("network"),
+        _each_user().alias("network"),
         F.least("from_point", "to_point").alias("src"),
         F.greatest("from_point", "to_point").alias("dst"),
         "miles",
@@ -40,19 +53,15 @@ def open_links(track: DataFrame) -> DataFrame:
 
 def route_legs(legs: DataFrame, track: DataFrame) -> DataFrame:
     """Add ``flow_dist_miles`` and ``stops`` to legs. Without a route they are 0 and null."""
-    routes = shortest_routes(legs.withColumnsRenamed(_AS_TRIP), open_links(track).drop("link_id"))
+    routes = shortest_routes(legs.withColumnsRenamed(_AS_TRIP), open_links(track))
     return routes.fillna(0, ["miles"]).withColumnsRenamed({**_AS_LEG, "miles": "flow_dist_miles"})
 
 
 def link_traffic(routes: DataFrame, track: DataFrame, total: str = "total_tons") -> DataFrame:
     """Every sound link, with the movements and the ``total`` that all routes carry either way."""
-    steps = F.expr(
-        """transform(slice(stops, 2, size(stops)), (stop, i) ->
-            struct(least(stops[i], stop) AS src, greatest(stops[i], stop) AS dst))"""
-    )
     sums = F.sum("freq").alias("freq"), F.sum(total).alias(total)
     carried = (
-        routes.select(F.col("railroad").alias("network"), F.inline(steps), "freq", total)
+        routes.select(F.col("railroad").alias("network"), F.inline(_stretches()), "freq", total)
         .groupBy(*_STRETCH)
         .agg(*sums)
         .join(open_links(track), _STRETCH)
@@ -63,6 +72,69 @@ def link_traffic(routes: DataFrame, track: DataFrame, total: str = "total_tons")
     return links.join(carried, "link_id", "left").fillna(0, ["freq", total])
 
 
+def route_steps(routes: DataFrame, track: DataFrame) -> DataFrame:
+    """Routes link by link: ``step_no`` from 1, ``link_id, point_reached, miles_so_far``.
+
+    These take the place of the ``stops``. A leg that uses no link is one row with step 0.
+    """
+    steps = routes.select("*", F.posexplode_outer(_stretches())).selectExpr(
+        "*", "col.*", "railroad AS network", "zeroifnull(pos + 1) AS step_no"
+    )
+    so_far = F.sum("miles").over(Window.partitionBy(*LEG_KEY).orderBy("step_no"))
+    return steps.join(open_links(track), _STRETCH, "left").select(
+        *routes.drop("stops").columns,
+        "step_no",
+        "link_id",
+        F.expr("get(stops, pos + 1) AS point_reached"),
+        so_far.alias("miles_so_far"),
+    )
+
+
+def track_pieces(legs: DataFrame, track: DataFrame) -> DataFrame:
+    """The separate pieces of the track that is open to each railroad of the track or of the legs.
+
+    A piece is named by its least point. It has its ``points, links, miles`` and ``owned_miles``,
+    the ``waybill_points`` at which the railroad's legs start or end, and ``is_main`` if it has the
+    most points. A railroad without track has one empty piece. ``in_waybills`` says if it has legs.
+    """
+    granted = sound_links(track).withColumn("network", _each_user())
+    granted = granted.withColumnsRenamed({"from_point": "src", "to_point": "dst"})
+    points = islands(granted)
+    end = F.explode(F.array(ORIGIN, DESTINATION))
+    served = legs.select("railroad", end, F.lit(1)).toDF("network", "point", "served")
+    served = materialize(served.distinct())
+    owned = F.when(F.col("owner") == F.col("network"), F.col("miles"))
+    lengths = (
+        with_island(granted, points, "src", "island")
+        .groupBy("island")
+        .agg(F.count("*"), F.sum("miles"), F.sum(owned))
+        .toDF("island", "links", "miles", "owned_miles")
+    )
+    pieces = materialize(
+        points.join(served, ["network", "point"], "left")
+        .groupBy("network", "island")
+        .agg(F.min("point"), F.count("*"), F.count("served"))
+        .toDF("network", "island", "piece_id", "points", "waybill_points")
+        .join(lengths, "island")
+    )
+    main = F.min(F.struct(-F.col("points"), "piece_id"))["piece_id"].alias("main_id")
+    carriers = served.drop("point").distinct()
+    railroads = materialize(pieces.groupBy("network").agg(main).join(carriers, "network", "full"))
+    trackless = railroads.where("main_id IS NULL")
+    sizes = ("points", "links", "miles", "owned_miles", "waybill_points")
+    return (
+        lookup_join(pieces, railroads, ["network"])
+        .unionByName(trackless, allowMissingColumns=True)
+        .select(
+            F.col("network").alias("railroad"),
+            "piece_id",
+            *[F.zeroifnull(name).alias(name) for name in sizes],
+            F.expr("(piece_id = main_id) IS TRUE AS is_main"),
+            F.col("served").isNotNull().alias("in_waybills"),
+        )
+    )
+
+
 def unroutable_legs(legs: DataFrame, track: DataFrame) -> DataFrame:
     """The legs with different ends and no route, each with the first ``reason`` that fits.
 

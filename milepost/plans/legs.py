@@ -78,11 +78,27 @@ def rail_tonnage_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all waybill legs over the track, and list both results of the flow in one table.
 
     Rows of kind ``leg`` have the routed miles, or 0 without a route. Rows of kind ``link`` have a
-    link's owner, length and id, and the movements and tons that all railroads put on it.
+    used link's owner, length and id, and the movements and tons that all railroads put on it.
     """
     flow = rail_flow.flow_waybills(spark, *_waybills_and_track(data_dir), new_path(spark, "flow"))
     traffic = ("freq", "total_tons")
     routes = flow.routes.selectExpr("'leg'", *legs.LEG_KEY, "flow_dist_miles", *traffic, "NULL")
     link = ("owner", "from_point", "to_point", "miles")
-    both = routes.union(flow.links.selectExpr("'link'", *link, *traffic, "link_id"))
+    used = flow.links.where("freq > 0")
+    both = routes.union(used.selectExpr("'link'", *link, *traffic, "link_id"))
     return both.toDF("kind", "railroad", *link[1:], "freq", "tons", "link_id")
+
+
+def flow_mapbook_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 worst unrouted and mismatched waybill legs, each with its route link by link."""
+    book = rail_flow.build_map_book(spark, *_waybills_and_track(data_dir), new_path(spark, "book"))
+    key = ("status", "leg_rank", "step_no")
+    ends = {legs.ORIGIN: "from_point", legs.DESTINATION: "to_point"}
+    return book.select(*key, *book.drop(*key).columns).withColumnsRenamed(ends)
+
+
+def railroad_track_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate pieces of every railroad's track, whether or not it has waybills."""
+    waybills, track = _waybills_and_track(data_dir)
+    table = new_path(spark, "pieces")
+    return rail_flow.check_connectivity(spark, track, waybills, table, all_railroads=True)

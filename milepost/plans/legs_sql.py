@@ -112,3 +112,89 @@ FROM legs
     LEFT JOIN components c ON c.node = [railroad, from_point]
     LEFT JOIN components d ON d.node = [railroad, to_point]
 WHERE from_point <> to_point AND (c.root = d.root) IS NOT TRUE"""
+
+# Every sound link once for each railroad that it is ``open_to``, and ``granted`` both ways.
+_OPEN = """
+open_to AS (
+    SELECT unnest(list_distinct([owner] || coalesce(trackage_rights, []))) AS railroad, *
+    FROM rail_links WHERE from_point <> to_point AND miles > 0),
+granted(railroad, a, b, miles, link_id) AS MATERIALIZED (
+    SELECT railroad, from_point, to_point, miles, link_id FROM open_to
+    UNION ALL SELECT railroad, to_point, from_point, miles, link_id FROM open_to)"""
+
+RAILROAD_TRACK_CONNECTIVITY = f"""WITH RECURSIVE {MOVEMENTS}, {_OPEN},
+{components(_ON_TRACK, _OPEN_LINKS)},
+served AS (
+    SELECT DISTINCT [railroad, unnest([orig_splc_or_rule260, dest_splc_or_rule260])] AS node
+    FROM movements WHERE railroad IS NOT NULL),
+pieces AS (
+    SELECT root, root[1] AS railroad, count(*) AS point_count, count(served.node) AS served_count
+    FROM components LEFT JOIN served USING (node) GROUP BY root),
+lengths AS (
+    SELECT root, count(*) AS link_count, sum(miles) AS total,
+        sum(miles) FILTER (owner = railroad) AS owned
+    FROM open_to JOIN components ON node = [railroad, from_point] GROUP BY root)
+SELECT railroad, root[2] AS piece_id, coalesce(point_count, 0) AS points,
+    coalesce(link_count, 0) AS links, coalesce(total, 0) AS miles,
+    coalesce(owned, 0) AS owned_miles, coalesce(served_count, 0) AS waybill_points,
+    root IS NOT NULL AND row_number() OVER (
+        PARTITION BY railroad ORDER BY point_count DESC, root) = 1 AS is_main,
+    carries IS NOT NULL AS in_waybills
+FROM pieces JOIN lengths USING (root)
+    FULL JOIN (SELECT DISTINCT node[1] AS railroad, true AS carries FROM served) USING (railroad)"""
+
+# The waybill ``legs``, how far every point is from each of their ends, and the routes' ``steps``.
+_ROUTES = f"""{MOVEMENTS}, {_OPEN},
+legs AS MATERIALIZED (
+    SELECT railroad, orig_splc_or_rule260 AS from_point, dest_splc_or_rule260 AS to_point,
+        count(*) AS freq, sum(expanded_tons)::BIGINT AS tons, median(miles) AS wb_median_miles
+    FROM movements WHERE railroad IS NOT NULL GROUP BY ALL),
+remaining(railroad, to_point, a, rest) USING KEY (railroad, to_point, a) AS (
+    SELECT DISTINCT railroad, to_point, to_point, 0::DOUBLE FROM legs
+    UNION ALL
+    SELECT r.railroad, r.to_point, g.b, min(r.rest + g.miles)
+    FROM remaining r JOIN granted g USING (railroad, a)
+        LEFT JOIN recurring.remaining old ON old.railroad = r.railroad
+            AND old.to_point = r.to_point AND old.a = g.b
+    WHERE r.rest + g.miles < coalesce(old.rest, 'inf') GROUP BY ALL),
+onward AS MATERIALIZED (
+    SELECT g.railroad, here.to_point, g.a,
+        min({{'link_id': link_id, 'b': b, 'miles': miles}}) AS way
+    FROM remaining here JOIN granted g USING (railroad, a)
+        JOIN remaining there ON there.railroad = g.railroad AND there.to_point = here.to_point
+            AND there.a = g.b
+    WHERE there.rest + g.miles = here.rest GROUP BY ALL),
+steps(railroad, from_point, to_point, step_no, link_id, a, miles_so_far) AS (
+    SELECT railroad, from_point, to_point, 0, NULL::BIGINT, from_point, 0::DOUBLE FROM legs
+    UNION ALL
+    SELECT railroad, from_point, to_point, step_no + 1, way.link_id, way.b, miles_so_far + way.miles
+    FROM steps JOIN onward USING (railroad, to_point, a)),
+routed AS (
+    SELECT legs.*, max(miles_so_far) AS flow_dist_miles
+    FROM legs JOIN steps USING (railroad, from_point, to_point) GROUP BY ALL)"""
+
+RAIL_TONNAGE_FLOW = f"""WITH RECURSIVE {_ROUTES}
+SELECT 'leg' AS kind, railroad, from_point, to_point, flow_dist_miles AS miles, freq, tons,
+    NULL::BIGINT AS link_id
+FROM routed
+UNION ALL
+SELECT 'link', owner, l.from_point, l.to_point, miles, sum(freq)::BIGINT, sum(tons)::BIGINT, link_id
+FROM legs JOIN steps USING (railroad, from_point, to_point) JOIN rail_links l USING (link_id)
+GROUP BY ALL"""
+
+FLOW_MAPBOOK_ROUTES = f"""WITH RECURSIVE {_ROUTES},
+worst AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY status ORDER BY score DESC, railroad, from_point, to_point)::INT AS leg_rank
+    FROM (
+        SELECT *, abs(flow_dist_miles - wb_median_miles) AS miles_off,
+            if(flow_dist_miles = 0, 'no_flow', 'mismatch') AS status,
+            freq * if(flow_dist_miles = 0, 1, miles_off) AS score
+        FROM routed)
+    WHERE status = 'no_flow' OR wb_median_miles <> 0 AND 100 * miles_off > 15 * abs(wb_median_miles)
+    QUALIFY leg_rank <= 15)
+SELECT status, leg_rank, step_no, railroad, from_point, to_point, freq, wb_median_miles,
+    flow_dist_miles, score, link_id, if(step_no > 0, a, NULL) AS point_reached,
+    if(step_no > 0, miles_so_far, NULL) AS miles_so_far
+FROM worst JOIN steps USING (railroad, from_point, to_point)
+WHERE step_no > 0 OR status = 'no_flow'"""

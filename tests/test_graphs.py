@@ -11,6 +11,8 @@ from milepost.operators.graph_tasks import least_connected
 from milepost.operators.routing import shortest_routes
 from tests.brute_force import distances_from, groups, groups_by_label
 
+LINKS = "network string, src string, dst string, miles double, link_id long"
+
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
@@ -48,12 +50,12 @@ def test_routes_are_shortest_and_follow_links(spark, set_limit, edges_per_task):
         "small": [("p0", "p1", 0.5)],
         "bare": [],
     }
-    links = [(name, *link) for name, own in networks.items() for link in own]
+    links = [(name, *link, n) for name, own in networks.items() for n, link in enumerate(own)]
     ends = [*points, "far", "unknown"]
     trips = [(name, a, b) for name in networks for a in ends for b in ends]
     routes = shortest_routes(
         spark.createDataFrame(trips, "network string, origin string, destination string"),
-        spark.createDataFrame(links, "network string, src string, dst string, miles double"),
+        spark.createDataFrame(links, LINKS),
     ).collect()
 
     assert len(routes) == len(trips)
@@ -68,13 +70,23 @@ def test_routes_are_shortest_and_follow_links(spark, set_limit, edges_per_task):
 
 
 @pytest.mark.parametrize("edges_per_task", [1000, 6], ids=["in tasks", "by joins"])
-def test_ties_go_to_fewer_links_and_then_to_the_lesser_stop(spark, set_limit, edges_per_task):
+def test_ties_go_to_the_lesser_link_from_the_start(spark, set_limit, edges_per_task):
     set_limit(EDGES_PER_TASK, edges_per_task)
-    links = [("X", "Z", 20.0), ("X", "A", 10.0), ("A", "Z", 10.0)]
-    links += [("Z", "é", 1.0), ("é", "W", 2.0), ("Z", "b", 2.0), ("b", "W", 1.0)]
-    trips = [("N", "X", "W"), ("N", "W", "X")]
+    grid = "ab bc de ef gh hi ad dg be eh cf fi".split()
+    links = [(*ends, 1.0) for ends in grid] + [("a", "e", 2.0), ("e", "i", 2.0)]
+    random.Random(11).shuffle(links)
+
+    def ways(stops: str, miles: float, ids: tuple):
+        yield miles, ids, stops
+        for number, (a, b, length) in enumerate(links):
+            if (onward := {a: b, b: a}.get(stops[-1], stops[-1])) not in stops:
+                yield from ways(stops + onward, miles + length, (*ids, number))
+
+    best = {}
+    for *_, stops in sorted(way for start in "abcdefghi" for way in ways(start, 0, ())):
+        best.setdefault(("N", stops[0], stops[-1]), stops)
     routes = shortest_routes(
-        spark.createDataFrame(trips, ["network", "origin", "destination"]),
-        spark.createDataFrame([("N", *link) for link in links], ["network", "src", "dst", "miles"]),
+        spark.createDataFrame(list(best), ["network", "origin", "destination"]),
+        spark.createDataFrame([("N", *link, n) for n, link in enumerate(links)], LINKS),
     )
-    assert sorted("".join(route.stops) for route in routes.collect()) == ["WbZX", "XZbW"]
+    assert {route[:3]: "".join(route.stops) for route in routes.collect()} == best

@@ -8,6 +8,7 @@ from milepost.plans.legs import rail_network_check, rail_tonnage_flow
 from milepost.schemas.waybills import KEY_COLUMNS, WAYBILL_FIELDS
 from milepost.sinks.tables import replace_table
 from milepost.sinks.text import write_lines
+from milepost.sources.tables import scan_table
 from tests.brute_force import distances_from
 from tests.builders import (
     LEG_SCHEMA,
@@ -36,7 +37,7 @@ def test_conversion_keeps_values_as_text(spark, tmp_path):
     assert list(record) == [field.name for field in WAYBILL_FIELDS]
     kept = [record[name] for name in ("serial_num", "car_initials", "orig_rr_alpha", "blank")]
     assert kept == ["000012", '"A', "CNUS", ""]
-    assert rows(spark.read.parquet(quarantine), "line", "reason") == [("short", "short_record")]
+    assert rows(scan_table(spark, quarantine), "line", "reason") == [("short", "short_record")]
 
 
 def test_every_part_of_a_text_export_starts_with_the_header(spark, tmp_path):
@@ -64,7 +65,7 @@ def test_junction_correction_changes_nothing_else(spark, tmp_path):
     before = waybills.load_waybills(spark, folder, table, f"{table}-rejects").valid.first().asDict()
     for changed in (1, 0):
         assert column(waybills.correct_junctions(spark, table), "junctions_changed") == [changed]
-    assert spark.read.parquet(table).first().asDict() == {**before, "intrchng_2_rule_260": "NPTL"}
+    assert scan_table(spark, table).first().asDict() == {**before, "intrchng_2_rule_260": "NPTL"}
 
 
 def test_tolerance_in_miles_and_in_percent(spark):
@@ -130,6 +131,40 @@ def test_traffic_flows_over_the_links_open_to_its_railroad(spark, tmp_path):
     assert rows(flow.links, "link_id", "freq", "total_carloads") == traffic
 
 
+def test_map_book_follows_the_worst_routes_link_by_link(spark, tmp_path):
+    links = [("Y", "X", 10.0), ("X", "Z", 25.0), ("Y", "Z", 15.0)]
+    network = add_part(tmp_path / "network", track_table(*[(*own, "A", None) for own in links]))
+    trips = [("X", "Z", 10), ("X", "Z", 20), ("Z", "X", 24), ("X", "Y", 5), ("X", "FAR", 1)]
+    lines = [waybill_line(orig_splc=a, dest_splc=b, rr_dist_1=miles) for a, b, miles in trips]
+    folder = write_files(tmp_path / "in", {"q1.txt": lines})
+    book = rail_flow.build_map_book(spark, folder, network, str(tmp_path / "book"), count=1)
+    assert rows(book, "status", "score", "step_no", "link_id", "point_reached", "miles_so_far") == [
+        ("mismatch", 20.0, 1, 1, "Y", 10.0),
+        ("mismatch", 20.0, 2, 3, "Z", 25.0),
+        ("no_flow", 1.0, 0, None, None, None),
+    ]
+
+
+def test_connectivity_covers_railroads_without_waybills_on_request(spark, tmp_path):
+    track = track_table(
+        ("X", "Y", 1.0, "A", ["IDLE", "IDLE", "A", None]),
+        ("Y", "X", 2.0, None, ["A"]),
+        ("P", "Q", 4.0, "A", None),
+        ("Q", "X", 0.0, "A", None),
+    )
+    lines = [waybill_line(orig_splc="X", dest_splc="FAR", orig_rr_alpha=name) for name in "AB"]
+    places = add_part(tmp_path / "network", track), write_files(tmp_path / "in", {"q1.txt": lines})
+    pieces = [
+        ("A", "P", 2, 1, 4.0, 4.0, 0, True, True),
+        ("A", "X", 2, 2, 3.0, 1.0, 1, False, True),
+        ("B", None, 0, 0, 0.0, 0.0, 0, False, True),
+        ("IDLE", "X", 2, 1, 1.0, 0.0, 0, True, False),
+    ]
+    for everyone, expected in ((False, pieces[:3]), (True, pieces)):
+        found = rail_flow.check_connectivity(spark, *places, str(tmp_path / "out"), everyone)
+        assert rows(found) == expected
+
+
 def test_tonnage_flow_takes_shortest_routes_and_conserves_ton_miles(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     flow = rail_tonnage_flow(spark, data_dir).collect()
