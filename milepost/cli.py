@@ -13,6 +13,8 @@ from milepost.jobs import (
     alert_reports,
     alert_store,
     alert_study,
+    all_keys,
+    capture_files,
     crashes,
     feed,
     rail_flow,
@@ -36,7 +38,10 @@ def query(spark: SparkSession, name: str, data_dir: str, table: Table = "") -> N
 
 JOBS: tuple[Callable, ...] = (
     alert_reports.pack_lines,
+    capture_files.refresh_manifest,
+    capture_files.index_captures,
     alert_study.run_alert_study,
+    alert_study.search_captures,
     alert_study.audit_capture_files,
     alert_study.write_subtype_subset,
     alert_study.extract_subtypes,
@@ -50,6 +55,7 @@ JOBS: tuple[Callable, ...] = (
     alert_store.compact_alert_store,
     alert_store.merge_current_alerts,
     feed.export_observations,
+    all_keys.export_all_keys,
     feed.summarize_scores,
     feed.quarantine_documents,
     feed.archive_snapshots,
@@ -59,15 +65,20 @@ JOBS: tuple[Callable, ...] = (
     crashes.load_crashes,
     crashes.load_state_codes,
     crashes.merge_crash_releases,
+    crashes.publish_crash_releases,
+    crashes.compare_crash_versions,
     crashes.build_crash_alert_grid,
     waybills.convert_waybills,
     waybills.load_waybills,
     waybills.correct_junctions,
     rail_flow.build_leg_totals,
     rail_flow.check_network,
+    rail_flow.check_connectivity,
     rail_flow.flow_waybills,
+    rail_flow.build_map_book,
     rail_flow.report_flow_quality,
     airports.report_close_airports,
+    airports.measure_site_ranges,
     feed_streams.archive_landed_snapshots,
     feed_streams.append_alert_versions,
     feed_streams.count_alerts_hourly,
