@@ -90,7 +90,7 @@ def _decoded(text: str) -> str:
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(text)}
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
 
 
 class Page:

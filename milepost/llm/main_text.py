@@ -20,20 +20,25 @@ _FURNITURE_ROLES = frozenset(
     toolbar""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus footer gdpr login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment comments consent cookie cookies copyright crumbs discussion disqus foot
+    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo recommended related replies reply responses share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 # A header is the site's unless it lies in an article, or one of these words says it is a text's.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
+_LANDMARKS = frozenset("aside footer header nav".split())
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _RUNNING_TEXT = _PARAGRAPHS | {"blockquote", "dd", "dl", "dt", "li", "ol", "ul"}
 _ITEMS = frozenset("dd dt li td th tr".split())
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_WORD = re.compile("[a-z]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# Class names such as "has-sidebar" or "tag-social" say something about an element, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 
 # A container with a greater share of its text in links is a menu.
 _MOST_LINK_SHARE = 2 / 3
@@ -43,7 +48,7 @@ def _is_article(element: Element) -> bool:
     return (
         element.tag in ("article", "main")
         or element.attributes.get("role") in ("article", "main")
-        or element.attributes.get("itemprop") == "articlebody"
+        or element.attributes.get("itemprop") == "articleBody"
     )
 
 
@@ -55,13 +60,14 @@ def _is_furniture(element: Element, in_article: bool, in_paragraph: bool) -> boo
         return element.tag == "header" and not in_article
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    if attributes.get("role") in _FURNITURE_ROLES:
+    if attributes.get("role") in _FURNITURE_ROLES or attributes.get("aria-hidden") == "true":
         return True
     if in_paragraph or element.tag in ("html", "body"):
         return False
-    # The id of a heading or section is usually made from its title.
+    # The id of a heading is usually made from its title.
     name = "" if element.tag in HEADINGS else attributes.get("id", "")
-    words = {element.tag, *_WORD.findall(f"{attributes.get('class', '')} {name}")}
+    labels = _MODIFIER.sub("", f"{attributes.get('class', '')} {name}")
+    words = {element.tag, *map(str.lower, _WORD.findall(labels))}
     is_site_header = "header" in words and not in_article and words.isdisjoint(_ARTICLE_WORDS)
     return is_site_header or not words.isdisjoint(_FURNITURE_WORDS)
 
@@ -117,6 +123,11 @@ class PageText:
     def _left(self):
         return (e for e in self.elements if e.digest is not None and not self.deleted[e.number])
 
+    def _headlines(self) -> list[Element]:
+        """The headings of the first rank, or else those of the second."""
+        headings = [element for element in self._left() if element.tag in ("h1", "h2")]
+        return [heading for heading in headings if heading.tag == "h1"] or headings
+
     def _delete(self, element: Element) -> None:
         size = element.last + 1 - element.number
         self.deleted[element.number : element.last + 1] = [True] * size
@@ -139,17 +150,16 @@ class PageText:
         return numbers
 
     def _delete_furniture(self) -> None:
-        # A form or a "page-with-sidebar" may wrap the content itself.
+        # A form or a "sidebar-layout" may wrap the content itself.
         wrappers = self._around(
             element
             for element in self._left()
             if element.tag == "main" or element.tag == "h1" and self.in_article[element.number]
         )
         prose, _ = self._sizes()
-        for element in self._left():
-            if element.tag == "h1":
-                wrappers |= {n for n in self._around([element]) if 2 * prose[n] > prose[0]}
-                break
+        for number in self._around(self._headlines()[:1]):
+            if 2 * prose[number] > prose[0] and self.elements[number].tag not in _LANDMARKS:
+                wrappers.add(number)
         in_paragraph = self._inside(lambda element: element.tag in _PARAGRAPHS)
         for element in self._left():
             if element.parent and element.number not in wrappers:
@@ -170,20 +180,36 @@ class PageText:
         return prose, linked
 
     def _article(self, prose: list[int]) -> Element:
-        """The marked article, or else the innermost box around the headline with most prose."""
-        headlines = [element for element in self._left() if element.tag == "h1"]
         marked = [element for element in self._left() if _is_article(element)]
-        if marked:
-            titled = self._around(headlines)
-            outer = max(marked, key=lambda e: (e.number in titled, prose[e.number]))
-            inner = [e for e in marked if outer.holds(e) and e.number in titled]
-            is_alone = sum(map(outer.holds, headlines)) == 1
-            return self._with_its_like(inner[-1] if is_alone else outer, prose)
-        box = headlines[-1].parent if headlines else self.elements[0]
-        while box.parent and 2 * prose[box.number] <= prose[0]:
-            box = box.parent
+        box = self._marked_article(marked, prose) if marked else self._unmarked_article(prose)
         return self._with_its_like(box, prose)
 
+    def _marked_article(self, marked: list[Element], prose: list[int]) -> Element:
+        """The longest one with a title, and within that the innermost around its only title."""
+        titles = [element for element in self._left() if element.tag == "h1"]
+        titled = self._around(titles)
+        outer = max(marked, key=lambda element: (element.number in titled, prose[element.number]))
+        if sum(map(outer.holds, titles)) != 1:
+            return outer
+        return [inner for inner in marked if outer.holds(inner) and inner.number in titled][-1]
+
+    def _unmarked_article(self, prose: list[int]) -> Element:
+        """The box with the most text in paragraphs of its own, if it has a headline as well.
+
+        Otherwise it is the innermost box that has both those and over half of all prose.
+        """
+        own = [0] * len(self.elements)
+        for element in self._left():
+            if element.tag in _PARAGRAPHS:
+                own[element.parent.number] += prose[element.number]
+        box, titled = self.elements[own.index(max(own))], self._around(self._headlines())
+        if any(headline.parent is box for headline in self._headlines()):
+            if any(element.parent is box and element.tag == "p" for element in self._left()):
+                return box
+        while box.parent and (box.number not in titled or 2 * prose[box.number] <= prose[0]):
+            box = box.parent
+        return box
+
     def _with_its_like(self, box: Element, prose: list[int]) -> Element:
         """The box, or its parent if the text goes on in another box of the same kind."""
         kind = box.tag, box.attributes.get("class")

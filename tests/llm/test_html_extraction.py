@@ -47,12 +47,14 @@ def test_markup_becomes_blocks_of_text(source, text):
         "<header><h1>Site</h1></header><nav>n</nav><article>{}</article><footer>f</footer>",
         "<main><article>{}<div id=comments><article>No!</article></div></article><p>x</p></main>",
         "<article>{}<div class='share-bar'>Share</div><form>Mail</form><aside>a</aside></article>",
-        "<form><div class=page-with-sidebar><div>{}</div><div class=sidebar>s</div></div></form>",
+        "<form><div class=sidebar-layout><div>{}</div><div class=sidebar>s</div></div></form>",
         "<table><tr><td><a href=a>Home</a> | <a href=b>News</a><td class=k1>{}<td class=k2>Buy",
         "<div class=k1>Sale now</div><div class=k2>{}<ul><li><a href=c>More</a></ul></div>",
         "<div role=dialog>Cookies</div><article>{}</article><aside><article>x</article></aside>",
+        "<div class=k1>{}</div><div class=k2>" + "<div><p>A reader has a view on it.</p></div>" * 9,
+        "<div id=CookieBar>OK?</div><div class='text tag-social has-ads'>{}<p class=topAd>Buy",
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_a_lone_page_loses_what_its_markup_gives_away(layout):
     assert PageText(layout.format(STORY)).text() == STORY_TEXT
