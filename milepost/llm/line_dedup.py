@@ -46,7 +46,8 @@ def drop_repeated_lines(docs: DataFrame, measure: Measure = CharacterSets()) ->
 
     Blank lines always stay, so null and empty texts are left as they are. A document may lose all
     its lines. Null ids come last, and rows equal in id and text are one document and come out
-    alike. Other columns pass through, but for an old ``lines_removed``. No rows give no rows.
+    alike. Texts and lines of any length are compared whole. Other columns pass through, but for an
+    old ``lines_removed``. No rows give no rows.
     """
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     rows = bulky_join(rows, _repeated_lines(docs, measure), "document", "left")

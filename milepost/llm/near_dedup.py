@@ -24,7 +24,8 @@ def near_duplicate_classes(docs: DataFrame, measure: Measure = WordBags()) -> Da
 
     Null, empty and blank texts form one class. A text of under five words matches only the same
     words. Repeated rows come out repeated and all count towards the size. ``class_id`` is null only
-    if no member has an id. Other columns are ignored, and an empty table gives an empty one.
+    if no member has an id. A text of any length is signed and compared whole. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     places = docs.select(document_key().alias("place"))
     return places.join(_duplicates(docs, measure), "place", "left").select(

@@ -42,7 +42,7 @@ def document_pieces(
     32-bit integers.
 
     A null or empty text is one piece that holds just ``end_id``. Every row is a document of its
-    own, even if it is repeated or its id is null. Other columns are ignored.
+    own, even if it is repeated or its id is null. Other columns are ignored, and no rows give none.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

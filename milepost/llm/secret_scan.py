@@ -94,7 +94,8 @@ def redact_secrets(
     """Every row, with each secret of :func:`find_secrets` in ``text`` replaced by a placeholder.
 
     Labels such as ``password=`` stay, and overlapping secrets share one placeholder. Other texts,
-    null ones too, and all other columns are unchanged.
+    null ones too, and all other columns are unchanged. Texts of any length are scanned whole.
+    Repeated rows all stay and are redacted alike, and no rows give no rows.
     """
 
     def redact(texts: pa.Array) -> list[pa.Array]:
