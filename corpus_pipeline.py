@@ -1,7 +1,9 @@
 """From raw documents to a plan of packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the one before kept, and the folder of input
-tables. All but the last return documents with the columns they were given.
+tables. All but the last return documents with the columns they were given, whatever their names,
+and nulls in those are carried along. Every stage reads texts whole, however long they are, and
+gives no rows for no rows.
 """
 
 import argparse
@@ -26,29 +28,51 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words, and those far less likely than ones labelled good."""
+    """Drop the documents that are far less likely than those labelled good.
+
+    Null, empty and blank texts go too. Every row is judged on its own text, so repeated rows share
+    their fate. A perplexity that equals the threshold passes, and a null language is a language.
+    """
     return keep_quality(spread(docs), queries.trusted_ids(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all similar lines. A document that had nothing else to say goes too."""
-    rows = spread(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    shortened = drop_repeated_lines(rows).where(r"lines_removed = 0 OR text RLIKE '\\S'")
+    """Keep the first of all similar lines.
+
+    A document that loses four fifths of its text was a near copy. It goes as a whole, since its few
+    changed lines would match nothing in the next stage. Null and empty texts stay as they are. The
+    least id is first and a null one last, and rows equal in id and text come out alike.
+    """
+    size, rest = F.octet_length("text"), F.struct("*").dropFields("text").alias("rest")
+    rows = drop_repeated_lines(spread(docs).select("doc_id", "text", rest, size.alias("size")))
+    has_more_to_say = F.col("text").rlike(r"\S") & (5 * size > F.col("size"))
+    shortened = rows.where((F.col("lines_removed") == 0) | has_more_to_say)
     return _recounted(shortened.select("rest.*", "text").to(docs.schema))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null, empty and blank texts are one group. Null ids come last, a tie goes by a hash of the text,
+    and of repeated rows one stays.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and card numbers with a placeholder. Every document stays."""
+    """Replace credentials and card numbers with a placeholder.
+
+    Every row stays, also a repeated one, and null and empty texts are unchanged.
+    """
     return _recounted(redact_secrets(spread(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2048 tokens."""
+    """Place every piece of every document in a sequence of at most 2048 tokens.
+
+    A null or empty text is one piece with just the end id, and a long text is cut without loss.
+    Every row is packed, even if it is repeated or has no id.
+    """
     return queries.plan_sequences(spread(docs))
 
 
