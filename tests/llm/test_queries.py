@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import random
 import re
 import zlib
 from collections import Counter
@@ -178,6 +179,40 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
     assert len(cleaned) > 0.65 * len(texts)
 
 
+def test_near_copies_leave_no_scraps(spark, data_dir):
+    rng = random.Random(23)
+    original = " \n".join(corpus.prose(rng, 8) for _ in range(60))
+    texts = [original, *(corpus.edited(rng, original, 6) for _ in range(20)), corpus.prose(rng, 50)]
+    docs = corpus.documents(spark, texts).selectExpr("*", "length(text) AS n_chars")
+    left = corpus_pipeline.dedup_lines(spark, docs, data_dir).collect()
+    assert sorted(row[:2] for row in left) == [(0, original), (21, texts[21])]
+
+
+@pytest.mark.parametrize(
+    "stage, gone",
+    [
+        ("quality", [0, 1, 2, 8]),
+        ("line_dedup", []),
+        ("near_dedup", [1, 2, 4, 8]),
+        ("secrets", []),
+        ("packing", []),
+    ],
+)
+def test_what_each_stage_makes_of_each_odd_row(spark, data_dir, tmp_path, stage, gone):
+    labels = pq.read_table(f"{data_dir}/labels.parquet")
+    pq.write_table(labels.slice(0, 0), tmp_path / "labels.parquet")
+    docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows()))
+    docs = docs.selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars", "1 AS size")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    expected = [row for place, row in enumerate(corpus.odd_rows()) if place not in gone]
+    if stage == "packing":
+        firsts = result.where("piece = 0").collect()
+        assert Counter(row.doc_id for row in firsts) == Counter(row[0] for row in expected)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert Counter(row[:2] for row in result.collect()) == Counter(expected)
+
+
 @pytest.mark.parametrize("query", [queries.toxicity_scores, corpus_pipeline.run])
 def test_results_are_the_same_when_no_lookup_can_be_broadcast(spark, set_limit, data_root, query):
     def result() -> list:
