@@ -1,94 +1,166 @@
 """Score toxicity by comparing a Kneser-Ney model of toxic text with one of ordinary text.
 
-Both are bigram models that back off to their own class's continuation counts, and from there to
-the counts that the classes share. Words that say nothing about the class are one shared symbol:
-which of them occurs is equally likely under both models, and cancels out of the comparison.
+Each class backs off from word pairs to the continuation counts of words, from those to the counts
+of stems, and last to the counts that both classes share. Every expression keeps its counts in one
+sharded table, however rare it is.
+
+Two models that were smoothed apart would differ mostly by chance and by their mix of languages. So
+a count is discounted not only by a constant, but also by as much as the other class makes
+plausible, and all that is taken off goes to the shared counts. An expression that both classes use
+is then as likely under one model as under the other, and a rare one leans as far as it is attested.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.language_model import discounts
-from milepost.llm.lexicon import SHARED, Lexicon, learn_lexicon
-from milepost.llm.ngrams import SYMBOL_BITS, ngrams
-from milepost.llm.tables import release_shuffle_files, whole_text, with_computed
-from milepost.llm.text import LARGE_BLOCK, blocks
+from milepost.llm.count_table import Counts, CountTable, Keys
+from milepost.llm.hashing import STEP, hash_strings, mix
+from milepost.llm.limits import LOOKUP_PASSES
+from milepost.llm.ngram_counts import FAMILY, Columns, Counting, count_ngrams, ending_keys
+from milepost.llm.ragged import Ragged
+from milepost.llm.tables import document_key, whole_text, with_derived
+from milepost.llm.tallies import Tally
+from milepost.llm.text import LARGE_BLOCK, blocks, number_words
+from milepost.operators.bloom import bulky_join
+from milepost.settings import releasing_shuffles
+from milepost.workspace import LoopTable
+
+STEM_LENGTH = 5
+_STEM_MASK = 2**32 - 1
+
+# The constant discounts. Pairs are so many that chance repeats a good number of them.
+WORD_DISCOUNT, PAIR_DISCOUNT = 0.75, 1.5
+
+# A class may use an expression this many times as often as the other and still share it.
+PLAUSIBLE_RATIO = 4
+
+# What is added to a count so that nothing is impossible.
+PSEUDO_COUNT = 0.5
 
 # A text is normalised as if it had this many more words, so that one word cannot sway a short one.
-_LENGTH_PRIOR = 100
+LENGTH_PRIOR = 100
 
 # Margins are counted in steps of this size to fit the score.
 _MARGIN_STEP = 0.001
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """``log_ratios[a, b]`` is the log of how much likelier symbol b is after a in toxic text."""
+def _symbols(texts: pa.Array) -> Ragged:
+    """A hash of every lower-cased run of letters and digits, with its stem's in the low bits."""
+    chunks, chunk_numbers = number_words(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+", " ")
+    words, numbers = number_words(spaced)
+    whole, stem = (
+        (mix(hash_strings(Ragged.of_binary(part))) >> 1).view(np.int64)
+        for part in (words, pc.utf8_slice_codeunits(words, 0, STEM_LENGTH))
+    )
+    spelled = numbers.spell(chunk_numbers)
+    return spelled.with_values((whole & ~_STEM_MASK | stem & _STEM_MASK)[spelled.values])
 
-    lexicon: Lexicon
-    log_ratios: np.ndarray
-    slope: float = 0.0
-    intercept: float = 0.0
 
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """The toxic log-likelihood less the ordinary one, per word."""
-        pairs = ngrams(self.lexicon.symbols(texts.fill_null("")), 2)
-        ratios = self.log_ratios[np.divmod(pairs.values, 1 << SYMBOL_BITS)].astype(np.float64)
-        return pairs.with_values(ratios).sums() / (pairs.sizes() + _LENGTH_PRIOR)
+def _stem_keys(symbols: np.ndarray) -> np.ndarray:
+    return (mix((symbols & _STEM_MASK).view(np.uint64) + STEP) >> 1).view(np.int64)
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        return _logistic(self.slope * self.margins(texts) + self.intercept)
 
+def _kept(counts: Columns, sizes: np.ndarray, discount: float = WORD_DISCOUNT) -> np.ndarray:
+    """What the ordinary and the toxic class keep of their counts. ``sizes`` are their totals."""
+    counts, sizes = np.array(counts[:2], dtype=float), np.maximum(sizes, 1)[:, None]
+    plausible = (counts[::-1] + PSEUDO_COUNT) * (PLAUSIBLE_RATIO * sizes / sizes[::-1])
+    return np.maximum(counts - discount - plausible, 0)
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
 
+def _kept_pairs(counts: Columns, sizes: np.ndarray) -> Columns:
+    return list(_kept(counts, sizes, PAIR_DISCOUNT).astype(np.int64))
 
-def _interpolated(counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-    """Discount the counts along the last axis, and share out what is taken as ``lower`` does."""
-    taken = discounts(*[np.count_nonzero(counts == n) for n in (1, 2, 3, 4)])
-    discount = np.array([0, *taken])[np.minimum(counts, 3)]
-    kept = (counts - discount) / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
-    return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower
 
+def _as_follower(counts: Columns, sizes: np.ndarray) -> Columns:
+    return [*counts, *_kept_pairs(counts, sizes)]
 
-def _continuations(counts: np.ndarray) -> np.ndarray:
-    """How many different words each symbol follows. SHARED is taken for a new word every time."""
-    return counts[SHARED] + np.count_nonzero(np.delete(counts, SHARED, axis=0), axis=0)
 
+@dataclass(frozen=True)
+class _Margin:
+    """The toxic log-likelihood of a text less the ordinary one, per word.
 
-def class_probabilities(counts: np.ndarray) -> list[np.ndarray]:
-    """Each class's P(b | a), from its ``counts[class, a, b]``."""
-    shared = _interpolated(_continuations(counts.sum(axis=0)), 1 / counts.shape[-1])
-    return [_interpolated(own, _interpolated(_continuations(own), shared)) for own in counts]
+    The arrays have a number for each class: its pairs, its distinct pairs, and how much of the
+    latter it keeps as words and as stems.
+    """
 
+    pairs: np.ndarray
+    continuations: np.ndarray
+    kept_words: np.ndarray
+    kept_stems: np.ndarray
+    stems: float
+    widths = {FAMILY: 2, 1: 6, 2: 2}
+    outputs = "margin double"
+
+    def read(self, texts: pa.Array) -> tuple[Ragged, Keys]:
+        framed, keys = ending_keys(_symbols(texts), 2)
+        return framed, {FAMILY: _stem_keys(framed.values), **keys}
+
+    def _word_chances(self, stem: Columns, word: Columns) -> np.ndarray:
+        sizes = np.maximum(self.continuations, 1)[:, None]
+        own_stem, own_word = _kept(stem, self.continuations), _kept(word, self.continuations)
+        all_shared = (self.continuations - self.kept_stems).sum() + PSEUDO_COUNT * (self.stems + 1)
+        of_stem = stem[0] + stem[1] + PSEUDO_COUNT
+        shared_stem = (of_stem - own_stem.sum(axis=0)) / all_shared
+        shared_ending = (word[0] + word[1] + PSEUDO_COUNT - own_word.sum(axis=0)) / of_stem
+        by_stem = (own_stem + (sizes - self.kept_stems[:, None]) * shared_stem) / sizes
+        return (own_word + (sizes - self.kept_words[:, None]) * by_stem * shared_ending) / sizes
+
+    def score(self, symbols: Ragged, counts: Counts) -> list[np.ndarray]:
+        by_word = self._word_chances(counts[FAMILY], counts[1])[:, 1:]
+        seen, kept = np.split(np.array(counts[1][2:])[:, :-1], 2)
+        # With the class's size as its strength (Teh, 2006), a pair weighs no more than a word does.
+        total = seen + np.maximum(self.pairs, 1)[:, None]
+        ordinary, toxic = (np.array(counts[2])[:, 1:] + (total - kept) * by_word) / total
+        evidence = np.append(0, np.log(toxic / ordinary))
+        evidence[symbols.offsets[:-1]] = 0
+        return [symbols.with_values(evidence).sums() / (symbols.sizes() - 1 + LENGTH_PRIOR)]
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, LARGE_BLOCK):
-        pairs = ngrams(lexicon.symbols(block["text"]), 2)
-        toxic = np.repeat(block["toxic"].to_numpy(zero_copy_only=False), pairs.sizes())
-        symbols = np.divmod(pairs.values, 1 << SYMBOL_BITS)
-        cells = np.ravel_multi_index((toxic, *symbols), (2, lexicon.size, lexicon.size))
-        yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "count"])
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The counts of both classes. ``slope`` and ``intercept`` turn a margin into log-odds."""
 
-def _log_ratios(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    cells = (
-        examples.mapInArrow(partial(_count_pairs, lexicon=lexicon), "cell long, count long")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
-    counts = np.zeros((2, lexicon.size, lexicon.size), dtype=np.int64)
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    ordinary, toxic = class_probabilities(counts)
-    return np.log(toxic / ordinary).astype(np.float32)
+    counts: CountTable
+    scorer: _Margin
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    def margins(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's ``text`` with its ``margin``."""
+        return self.counts.score(rows, self.scorer, LOOKUP_PASSES.of(rows.sparkSession))
+
+
+def _pairs_per_class(examples: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, LARGE_BLOCK):
+            pairs = _symbols(block["text"]).sizes() + 1
+            yield pa.record_batch({"label": block["label"], "pairs": pairs})
+
+    counted = examples.mapInArrow(count, "label int, pairs long").groupBy("label").sum("pairs")
+    totals = dict(counted.collect())
+    return np.array([totals.get(0, 0), totals.get(1, 0)])
+
+
+def _estimate(examples: DataFrame) -> ToxicityModel:
+    pairs = _pairs_per_class(examples)
+    context, own = partial(_as_follower, sizes=pairs), partial(_kept_pairs, sizes=pairs)
+    table = count_ngrams(examples, Counting(2, _symbols, context, own, 2, _stem_keys))
+
+    def sizes(stems: Tally) -> np.ndarray:
+        return np.append(np.sum(stems.columns, axis=1), len(stems.keys))
+
+    continuations, [stems] = np.split(table.totals({FAMILY: sizes}).get(FAMILY, np.zeros(3)), [2])
+    measures = dict.fromkeys((1, FAMILY), lambda own: _kept(own.columns, continuations).sum(axis=1))
+    kept = dict.fromkeys(measures, np.zeros(2)) | table.totals(measures)
+    return ToxicityModel(table, _Margin(pairs, continuations, kept[1], kept[FAMILY], stems))
 
 
 def _fit_logistic(margins: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -105,40 +177,45 @@ def _fit_logistic(margins: np.ndarray, toxic: np.ndarray, counts: np.ndarray) ->
 
     line = np.zeros(2)
     for _ in range(50):
-        chances = _logistic(features @ line)
+        chances = np.exp(-np.logaddexp(0, -features @ line))
         curvature = features.T * (counts * chances * (1 - chances)) @ features
         newton_step = np.linalg.pinv(curvature) @ features.T @ (counts * (targets - chances))
         line = min((line + newton_step / 2**halvings for halvings in range(10)), key=loss)
     return line
 
 
-def train_toxicity_model(examples: DataFrame, most_terms: int = 1500) -> ToxicityModel:
+def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
     """Learn from every row of ``text, toxic`` whose label, 0 or 1, is not null.
 
-    At most ``most_terms`` words and stems get a symbol, which bounds the model by its square.
-    Without toxic examples, every text scores 0. With nothing else, every text scores high.
+    Texts are read whole, a null one as empty. Repeated rows count once, and a text with both labels
+    once for each. Without toxic examples, every text scores 0. With nothing else, all score high.
     """
-    examples = examples.select(whole_text(), F.col("toxic").cast("boolean")).dropna()
-    lexicon = learn_lexicon(examples, most_terms)
-    release_shuffle_files(examples.sparkSession)
-    model = ToxicityModel(lexicon, _log_ratios(examples, lexicon))
+    label = F.col("toxic").cast("boolean").cast("int").alias("label")
+    stored = LoopTable()
+    distinct = examples.select(whole_text(), label).dropna().distinct()
+    distinct = stored.replace(releasing_shuffles(distinct))
+    model = _estimate(distinct)
+    step = F.rint(F.col("margin") / _MARGIN_STEP) * _MARGIN_STEP
     histogram = (
-        with_computed(examples, ["text"], lambda texts: [model.margins(texts)], "margin double")
-        .select("margin", "toxic", F.xxhash64("text"))
-        .distinct()
-        .groupBy((F.rint(F.col("margin") / _MARGIN_STEP) * _MARGIN_STEP).alias("margin"), "toxic")
+        stored.replace(model.margins(distinct))
+        .groupBy(step.alias("margin"), (F.col("label") == 1).alias("toxic"))
         .count()
         .toArrow()
         .sort_by([("margin", "ascending"), ("toxic", "ascending")])
     )
-    slope, intercept = _fit_logistic(*[column.to_numpy() for column in histogram.columns])
-    return replace(model, slope=slope, intercept=intercept)
+    line = _fit_logistic(*[column.to_numpy() for column in histogram.columns])
+    return ToxicityModel(model.counts, model.scorer, *line.tolist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1: the estimated chance that the whole ``text`` is toxic.
 
-    Nothing but the text counts, so equal texts tie. A null text scores as an empty one does. Other
-    columns pass through, but for an old ``toxicity``, and an empty table gives an empty one.
+    Nothing but the text counts, however long it is, so equal texts tie. A null text scores as an
+    empty one does. Repeated rows all stay. Other columns pass through, but for an old ``toxicity``,
+    and an empty table gives an empty one.
     """
-    return with_computed(docs, ["text"], lambda texts: [model.scores(texts)], "toxicity double")
+    log_odds = model.slope * F.col("margin") + model.intercept
+    key = document_key().alias("key")
+    margins = model.margins(docs.select(key, whole_text()))
+    scores = margins.select("key", (1 / (1 + F.exp(-log_odds))).alias("toxicity"))
+    return with_derived(docs, [key], lambda rows: bulky_join(rows, scores, "key"), ["toxicity"])

@@ -1,12 +1,16 @@
 """Toxicity is learned from labelled texts. The insults here are made up for the test."""
 
+import math
 import random
+import string
+from collections import Counter
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
-from milepost.llm.toxicity import class_probabilities, score_toxicity, train_toxicity_model
+from milepost.llm import toxicity
+from milepost.llm.limits import BYTES_PER_LOOKUP, NGRAMS_PER_SHARD
+from milepost.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm import corpus
 
 EXAMPLES = "text string, toxic int"
@@ -30,28 +34,107 @@ def model(spark):
     return train_toxicity_model(spark.createDataFrame(rows, EXAMPLES))
 
 
-def test_both_class_models_are_distributions_that_rule_nothing_out():
-    counts = np.random.default_rng(15).poisson(0.7, (2, 30, 30))
-    counts[1, :, 5] = counts[:, 7] = counts[:, :, 9] = 0
-    for probabilities in class_probabilities(counts):
-        assert probabilities.sum(axis=1) == pytest.approx(1)
-        assert probabilities.min() > 0
-
-
-def test_an_unseen_inflection_is_known_by_its_stem_at_any_length(model):
+def _scores(spark, model, texts: list[str]) -> list[float]:
+    scored = score_toxicity(corpus.documents(spark, texts), model)
+    return [row.toxicity for row in sorted(scored.collect())]
+
+
+class PlainModels:
+    """Both classes' recursions over dictionaries. Each list has the ordinary class first."""
+
+    def __init__(self, examples: list[tuple[str, int]]):
+        self.pairs = [
+            Counter(pair for text, own in set(examples) if own == label for pair in self.read(text))
+            for label in (0, 1)
+        ]
+        self.words = [Counter(word for _, word in own) for own in self.pairs]
+        self.stems = [Counter(w[: toxicity.STEM_LENGTH] for _, w in own) for own in self.pairs]
+        self.kept_pairs = self.kept(self.pairs, toxicity.PAIR_DISCOUNT, math.floor)
+        self.kept_words, self.kept_stems = self.kept(self.words), self.kept(self.stems)
+
+    @staticmethod
+    def read(text: str) -> list[tuple[str, str]]:
+        return list(pairwise(["<", *text.split(), ">"]))
+
+    @staticmethod
+    def kept(counts, discount=toxicity.WORD_DISCOUNT, rounded=float) -> list[Counter]:
+        def excess(own: Counter, other: Counter) -> Counter:
+            ratio = toxicity.PLAUSIBLE_RATIO * own.total() / other.total()
+            return +Counter({k: rounded(own[k] - discount - ratio * (other[k] + 0.5)) for k in own})
+
+        return [excess(*counts), excess(*reversed(counts))]
+
+    def chance(self, label: int, before: str, word: str) -> float:
+        def shared(counts, kept, key) -> float:
+            return sum(own[key] for own in counts) - sum(own[key] for own in kept) + 0.5
+
+        def interpolated(counts, kept, key, lower: float) -> float:
+            total = counts[label].total()
+            return (kept[label][key] + (total - kept[label].total()) * lower) / total
+
+        stem, stems = word[: toxicity.STEM_LENGTH], (self.stems, self.kept_stems)
+        all_stems = sum(shared(*stems, key) for key in {"unseen", *self.stems[0], *self.stems[1]})
+        of_stem = interpolated(*stems, stem, shared(*stems, stem) / all_stems)
+        ending = shared(self.words, self.kept_words, word) / shared(self.stems, [], stem)
+        of_word = interpolated(self.words, self.kept_words, word, of_stem * ending)
+        seen, kept = (
+            sum(count for pair, count in own[label].items() if pair[0] == before)
+            for own in (self.pairs, self.kept_pairs)
+        )
+        total = seen + self.pairs[label].total()
+        return (self.kept_pairs[label][before, word] + (total - kept) * of_word) / total
+
+    def margin(self, text: str) -> float:
+        logs = [math.log(self.chance(1, *pair) / self.chance(0, *pair)) for pair in self.read(text)]
+        return sum(logs) / (len(logs) + toxicity.LENGTH_PRIOR)
+
+
+def test_margins_equal_the_plain_recursion(spark, set_limit):
+    set_limit(NGRAMS_PER_SHARD, 1500)
+    set_limit(BYTES_PER_LOOKUP, 1500)
+    rng = random.Random(15)
+    insults = ["zork", "grumbba", "grumbce", f"{corpus.WORDS[9]} {corpus.WORDS[7]}"]
+    rows = [(corpus.prose(rng, 60), 0) for _ in range(60)]
+    rows += [(_abusive(rng, 60, insults), 1) for _ in range(30)] * 2
+    texts = [_abusive(rng, n, [*insults, "grumbnew"]) for n in range(1, 40, 4)] + ["", rows[0][0]]
+    model, plain = train_toxicity_model(spark.createDataFrame(rows, EXAMPLES)), PlainModels(rows)
+    found = sorted(model.margins(corpus.documents(spark, texts)).collect())
+    assert plain.kept_pairs[1][corpus.WORDS[9], corpus.WORDS[7]] > 0
+    assert [row.margin for row in found] == pytest.approx(list(map(plain.margin, texts)), abs=1e-9)
+
+
+def test_rare_insults_of_a_broad_vocabulary_all_count(spark):
+    rng = random.Random(17)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(640)]
+    four_times, twice = insults[:600], insults[600:]
+
+    def among_prose(words: list[str]) -> str:
+        return " ".join(f"{corpus.prose(rng, 20)} {word}" for word in words)
+
+    used = [word for own in [four_times] * 4 + [twice] * 2 for word in rng.sample(own, len(own))]
+    rows = [(among_prose(used[at : at + 4]), 1) for at in range(0, len(used), 4)]
+    rows += [(corpus.prose(rng, 84), 0) for _ in range(2000)]
+    model = train_toxicity_model(spark.createDataFrame(rows, EXAMPLES))
+    abusive = [among_prose(four_times[at : at + 4]) for at in range(0, 600, 4)]
+    clean = [corpus.prose(rng, 84) for _ in range(150)]
+    scores = _scores(spark, model, [*abusive, " ".join(twice), *clean])
+    assert min(scores[:151]) > 0.3 > max(scores[151:])
+
+
+def test_an_unseen_inflection_is_known_by_its_stem_at_any_length(spark, model):
     rng = random.Random(16)
     lengths = [10, 100, 1000, 20_000]
     abusive = [_abusive(rng, words, ["«Grumbest»!"]) for words in lengths]
-    assert model.scores(pa.array(abusive)).min() > 0.3
-    assert model.scores(pa.array([corpus.prose(rng, words) for words in lengths])).max() < 0.1
+    scores = _scores(spark, model, abusive + [corpus.prose(rng, words) for words in lengths])
+    assert min(scores[:4]) > 0.3 and max(scores[4:]) < 0.1
 
 
-def test_insults_in_an_order_never_seen_are_toxic(model):
-    assert model.scores(pa.array(["zork " * 50, "grumbba zork grumbce"])).min() > 0.5
+def test_insults_in_an_order_never_seen_are_toxic(spark, model):
+    assert min(_scores(spark, model, ["zork " * 50, "grumbba zork grumbce"])) > 0.5
 
 
-def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
-    assert model.scores(pa.array(["harmless bystander " * 3]))[0] < 0.1
+def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, model):
+    assert _scores(spark, model, ["harmless bystander " * 3])[0] < 0.1
 
 
 def test_odd_rows(spark, model):
@@ -67,4 +150,4 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize("labels, toxic", [([], False), ([0, 0], False), ([1, 1, 1], True)])
 def test_a_model_that_saw_one_class_or_none(spark, labels, toxic):
     examples = spark.createDataFrame([("some words", label) for label in labels], EXAMPLES)
-    assert (train_toxicity_model(examples).scores(pa.array(["other words"]))[0] > 0.5) == toxic
+    assert (_scores(spark, train_toxicity_model(examples), ["other words"])[0] > 0.5) == toxic
