@@ -248,6 +248,11 @@ CAPTURE_PATTERN_SEARCH = f"WITH {CAPTURES}" + "UNION ALL".join(
     _search(number, *search) for number, search in enumerate(_SEARCHES, start=1)
 )
 
+# Very large and very small fractions have an exponent.
+_AS_JAVA_SPELLS = r"""if(abs(value::DOUBLE) >= 1e7 OR abs(nullif(value::DOUBLE, 0)) < 1e-3,
+    regexp_replace(printf('%.14E', value::DOUBLE), '(\.\d+?)0*E\+?(-?)0?', '\1E\2'),
+    value ->> '$')"""
+
 ALERT_ALL_KEYS_EXPORT = f"""WITH RECURSIVE {CAPTURES},
 members(file_path, line_no, name, value) AS (
     SELECT file_path, line_no, NULL::VARCHAR, doc FROM good
@@ -256,7 +261,8 @@ members(file_path, line_no, name, value) AS (
     FROM (FROM members WHERE json_type(value) = 'OBJECT') AS parent, json_each(parent.value) member
     GROUP BY ALL),
 leaves AS (
-    SELECT file_path, line_no, name, json_type(value) AS kind, value ->> '$' AS text,
+    SELECT file_path, line_no, name, json_type(value) AS kind,
+        if(kind = 'DOUBLE', {_AS_JAVA_SPELLS}, value ->> '$') AS text,
         kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number
     FROM members WHERE kind NOT IN ('OBJECT', 'NULL')),
 types AS (

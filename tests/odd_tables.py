@@ -149,6 +149,7 @@ def _waybill_lines() -> pa.Table:
     longest = {f"intrchng_{i}_rule_260": "PTL" for i in range(1, 8)}
     longest |= {f"intrchng_rr_{i}_alpha": f"R{i}" for i in (1, 2, 4, 5, 6)}
     longest |= {f"rr_dist_{i}": i for i in range(2, 8)}
+    rated = {"freight_revenue": 1, "billed_weight_in_tons": 3, "total_distance": "0.5"}
     variants = [
         {"orig_rr_alpha": "CSXT", "term_rr_alpha": "CN", "al_flag": 1, "orig_state": "AL"},
         {"orig_rr_alpha": "CSXT", "rr_dist_1": "140.5", "other_state_flag": 1, "ar_flag": 2},
@@ -160,6 +161,8 @@ def _waybill_lines() -> pa.Table:
         *[{"total_distance": text} for text in ("-1.5", "1.", "1e3")],
         *[{"car_initials": text} for text in ("ÉÉ", " A", "A\tB", "A\t", "A\vB", '"#"', "")],
         *[{"bridge_1_rr": text} for text in ("7", "x", "\f")],
+        *[{**rated, "freight_revenue": revenue} for revenue in (5, 5, 7, 999_999_999, "-5")],
+        {**rated, "stcc_without_haz_codes": "0112345"},
     ]
     records = [waybill_line(**{**route, **variant}) for variant in variants]
     return line_table(line_rows({"q1.txt": [*records, "", records[0][:899], records[0] + "é\tx"]}))

@@ -3,6 +3,7 @@ import pytest
 from milepost import cli
 from milepost.plans.catalog import QUERIES
 from milepost.sources.tables import DatabaseTable
+from milepost.sources.tables import scan_table
 from tests.builders import alert_line, records, rows, write_files
 
 
@@ -32,7 +33,7 @@ def test_job_runs_with_arguments_from_a_file(spark, tmp_path):
 def test_named_query_is_stored(spark, odd_dir, tmp_path):
     arguments = ["--name", "score_means", "--data-dir", odd_dir, "--table", str(tmp_path)]
     cli.main(["query", *arguments])
-    assert len(rows(spark.read.parquet(str(tmp_path)))) == 1
+    assert len(rows(scan_table(spark, str(tmp_path)))) == 1
 
 
 def test_database_table_is_named_by_url_and_takes_its_options_from_settings(spark):
