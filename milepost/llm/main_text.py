@@ -81,10 +81,9 @@ class PageText:
         self.deleted = [False] * len(self.elements)
         self.in_article = self._inside(_is_article)
         self.in_link = self._inside(lambda element: "href" in element.attributes)
-        self._delete_furniture()
 
     def subtrees(self) -> set[int]:
-        """The digests of the blocks with text that are left."""
+        """The digests of the blocks that have text."""
         return {element.digest for element in self._left() if element.tag in BLOCKS}
 
     def delete_template(self, frequent: Container[int], constant: Container[int]) -> None:
@@ -105,7 +104,8 @@ class PageText:
                 self._delete(element)
 
     def text(self) -> str:
-        """The blocks of the article that are left, one per line, without its lists of links."""
+        """The article's blocks, one per line, once furniture and lists of links are gone too."""
+        self._delete_furniture()
         prose, linked = self._sizes()
         article, dropped = self._article(prose), self.deleted.copy()
         for element in self.elements[article.number + 1 : article.last + 1]:
