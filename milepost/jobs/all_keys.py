@@ -6,10 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.times import DEFAULT_ZONE, Period
 from milepost.operators import drift
 from milepost.operators.captures import stripped
 from milepost.operators.decoding import good_lines
 from milepost.operators.evaluation import with_columns_once
+from milepost.operators.snapshots import enrich, filter_period
 from milepost.schemas.snapshots import WINDOW_COLUMNS, json_key
 from milepost.settings import with_settings
 from milepost.sinks.tables import overwrite_parquet
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 class KeyExport(NamedTuple):
-    """The exported ``rows``: two columns that name their source, and then those in ``types``."""
+    """The exported ``rows``. Their first two columns name the source; the last are ``types``."""
 
     rows: DataFrame
     types: dict[str, str]
@@ -52,26 +54,48 @@ def _document_cells(spark: SparkSession, documents: str) -> DataFrame:
     return rows.where("error IS NULL").drop("error")
 
 
+def _explored(cells: DataFrame, period: Period, zone: str) -> DataFrame:
+    """The alerts of a period, with their local time, calendar features and road label."""
+    numbers = {name: F.col("cells")[json_key(name)] for name in ("pub_millis", "road_type")}
+    typed = cells.withColumn("pub_millis", numbers["pub_millis"].try_cast("bigint"))
+    typed = typed.withColumn("road_type", numbers["road_type"].try_cast("int"))
+    return enrich(filter_period(typed, period), zone).drop(*numbers)
+
+
+def _as_table(cells: DataFrame, types: dict[str, str]) -> DataFrame:
+    """A column per key, after the other columns. Those step aside with ``_`` where names clash."""
+    taken = {name.lower() for name in types}
+
+    def free(name: str) -> str:
+        return free(f"_{name}") if name in taken else name
+
+    if len(taken) < len(types):
+        cells = with_settings(cells, {"spark.sql.caseSensitive": "true"})
+    others = [F.col(name).alias(free(name)) for name in cells.drop("cells").columns]
+    return cells.select(*others, *drift.typed_columns(types))
+
+
 def export_all_keys(
-    spark: SparkSession, folder: str, export: str, snapshots: bool = False, as_csv: bool = False
+    spark: SparkSession,
+    folder: str,
+    export: str,
+    snapshots: bool = False,
+    as_csv: bool = False,
+    after: str = "",
+    before: str = "",
+    zone: str = DEFAULT_ZONE,
 ) -> KeyExport:
     """Overwrite an export with a typed column for every key in some capture files or snapshots.
 
     Nested objects dissolve into dotted names, and names that differ in case are different columns.
     With ``snapshots`` the files are feed documents, whose window fields are repeated on each alert.
+    Given two local dates, only the alerts strictly between them are exported, with local features.
     The export is Parquet unless ``as_csv``. Unreadable files are logged, counted and passed over.
     """
+    period = Period.strictly_between(after, before, zone) if after or before else None
     cells = (_document_cells if snapshots else _capture_cells)(spark, folder)
     types = drift.column_types(cells)
-    taken, sources = {name.lower() for name in types}, []
-    for name in cells.columns[:2]:
-        spare = name
-        while spare in taken:
-            spare = f"_{spare}"
-        sources.append(F.col(name).alias(spare))
-    if len(taken) < len(types):
-        cells = with_settings(cells, {"spark.sql.caseSensitive": "true"})
-    rows = cells.select(*sources, *drift.typed_columns(types))
+    rows = _as_table(_explored(cells, period, zone) if period else cells, types)
     if as_csv:
         write_csv(rows, export)
     else:

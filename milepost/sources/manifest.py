@@ -5,8 +5,11 @@ lists nothing, and sees the tree as it was at the last refresh.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from milepost import files
 from milepost.changelog import ChangeLog
+from milepost.sources.direct import escaped
 from milepost.sources.listing import LISTING_SCHEMA, list_tree
 from milepost.workspace import scratch_scope
 
@@ -22,7 +25,9 @@ class Manifest(ChangeLog):
     def refresh(self, folder: str) -> DataFrame:
         """Record how the tree has changed. Returns ``file_path, change, old, new`` of all files."""
         with scratch_scope(self.spark) as keep:
-            compared = keep(self.differences(list_tree(self.spark, folder)))
+            # A manifest may be kept inside the tree that it lists.
+            is_own = F.col("uri").startswith(escaped(files.qualified(self.spark, self.root)) + "/")
+            compared = keep(self.differences(list_tree(self.spark, folder).where(~is_own)))
         self.apply(compared.where("change <> 'unchanged'").select("file_path", "new.*", "change"))
         return compared
 

@@ -141,13 +141,3 @@ def rejected_documents(spark: SparkSession, folder: str, one_per_line: bool = Fa
     """``file_path, reason, text`` of all that :func:`read_snapshots` passes over in a folder."""
     rejected = _read_documents(spark, [folder], one_per_line).rejected
     return with_hidden_documents(rejected, listed_files(spark, folder))
-
-
-def scan_all_alert_keys(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
-    """One row per listed alert with every key that any document uses, in the feed's own spelling.
-
-    Finding the keys takes an extra pass over the files, so this is for exploring a changed feed.
-    """
-    documents = spark.read.options(**document_options(one_per_line)).json(folder)
-    window = [key for key in map(json_key, WINDOW_COLUMNS) if key in documents.columns]
-    return documents.select(F.inline(F.array_compact("alerts")), *window)

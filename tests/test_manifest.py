@@ -52,8 +52,8 @@ def test_every_file_is_listed_at_any_depth(spark, tree, set_limit, monkeypatch,
     ]
 
 
-def test_refresh_stores_only_differences_and_survives_a_stop(spark, tree, manifest, monkeypatch):
-    folder = write_files(tree, TREE)
+def test_refresh_stores_only_differences_and_survives_a_stop(spark, tree, monkeypatch):
+    folder, manifest = write_files(tree, TREE), str(tree / "kept inside.manifest")
     assert set(column(refresh_manifest(spark, folder, manifest), "change")) == {"added"}
     write_files(tree, {"new/e": ["1"], "empty": ["22"]})
     os.utime(tree / ".d", (0, 0))

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from milepost.jobs.alert_store import CurrentAlerts, merge_current_alerts
+from milepost.jobs.all_keys import export_all_keys
 from milepost.jobs.feed import (
     archive_snapshots,
     export_observations,
@@ -15,7 +16,7 @@ from milepost.jobs.feed import (
 )
 from milepost.operators.snapshots import flatten, with_archive_key
 from milepost.operators.statistics import describe_by
-from milepost.sources.snapshots import read_snapshots, scan_all_alert_keys
+from milepost.sources.snapshots import read_snapshots
 from tests.builders import (
     JULY_10_MILLIS,
     add_part,
@@ -65,9 +66,13 @@ def test_documents_align_by_name(spark, documents):
     ]
 
 
-def test_keys_outside_the_schema_can_be_discovered(spark, documents):
-    alerts = scan_all_alert_keys(spark, documents)
-    assert rows(alerts, "uuid", "unknownKey", "endTimeMillis") == [("a", [1], 5), ("b", None, None)]
+def test_keys_outside_the_schema_can_be_discovered(spark, documents, tmp_path):
+    period = dict(zip(("after", "before"), JULY))
+    alerts, _ = export_all_keys(spark, documents, str(tmp_path / "out"), snapshots=True, **period)
+    assert rows(alerts, "uuid", "unknownKey", "endTimeMillis", "weekday", "road_label") == [
+        ("a", "[1]", 5, 0, "Freeways"),
+        ("b", None, None, 0, "N/A"),
+    ]
 
 
 def test_region_and_capture_time_come_from_the_file_name(spark, documents):
