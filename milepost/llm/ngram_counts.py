@@ -122,7 +122,8 @@ def count_ngrams(texts: DataFrame, counting: Counting) -> CountTable:
     ngrams = order * size / _BYTES_PER_WORD
     least = min(spark.sparkContext.defaultParallelism, 1 + size // 2**18)
     table = CountTable(spark, max(least, math.ceil(ngrams / NGRAMS_PER_SHARD.of(spark))))
-    passes = pass_count(spark, size, COUNTING_PASSES.of(spark) * (order - 1))
+    # Here an n-gram travels with all its symbols, where a lookup sends one key.
+    passes = pass_count(spark, order * size, COUNTING_PASSES.of(spark) * (order - 1))
     done = [(1 - _PASS_RATIO**number) / (1 - _PASS_RATIO**passes) for number in range(passes + 1)]
     settings = {"counting": counting, "shards": table.shards}
 
