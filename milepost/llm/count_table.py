@@ -3,13 +3,17 @@
 Texts are hashed into blocks. A block asks for each of its distinct keys once, the key's shard sends
 back its counts, and the block scores its own texts. So a word or phrase may fill much of the corpus
 without loading any shard, and the traffic grows with the text alone. The table is bucketed by shard
-and never moves.
+and stays where it is, unless there is so much more text than table that every shard is copied to
+several tasks, each of which serves one *lane* of blocks.
+
+With very many shards a task would have only a few keys for each. Parcels then go by way of relays,
+which merge what they get for a range of shards and divide it further, so all parcels stay full.
 """
 
 import math
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.llm import tallies
-from milepost.llm.limits import BYTES_PER_LOOKUP
+from milepost.llm.limits import BYTES_PER_LOOKUP, PARCELS_PER_TASK
 from milepost.llm.ragged import Ragged
 from milepost.llm.tallies import PARCELS, Tally
 from milepost.settings import NO_CHECKSUM_FILES, releasing_shuffles
@@ -27,6 +31,14 @@ from milepost.sinks.bucketed import BucketedFolder
 from milepost.workspace import materialize, new_path
 
 _SHARDS_PER_BUCKET = 2
+
+# Spark's own limit.
+_MOST_BUCKETS = 100_000
+
+# A lane has this many blocks for every shard, so each shard is asked about as much as they ask.
+_BLOCKS_PER_SHARD = 2
+
+_REQUESTS = f"{PARCELS}, lane long, block long"
 _AS_PACKED = {"compression": "none", "parquet.enable.dictionary": "false", **NO_CHECKSUM_FILES}
 
 # Even an empty text has n-grams, which weigh about as much as this many bytes of text.
@@ -62,12 +74,17 @@ def pass_count(spark: SparkSession, size: int, most: int) -> int:
     return max(1, min(most, size // busy))
 
 
-def _ask(block: pa.Table, scorer: Scorer, shards: int) -> pa.Table:
+def _signed(requests: pa.Table, asker: pa.Table, name: str) -> pa.Table:
+    """The requests with the lane and the number under which their answers are to come back."""
+    lane, number = (pa.repeat(asker[own][0], requests.num_rows) for own in ("lane", name))
+    return requests.append_column("lane", lane).append_column("block", number)
+
+
+def _ask(block: pa.Table, scorer: Scorer, deal: Callable) -> pa.Table:
     _, keys = scorer.read(block["text"].combine_chunks())
     ordered = {kind: np.sort(own) for kind, own in keys.items()}
     distinct = [(kind, Tally(own[tallies.opens_run(own)])) for kind, own in ordered.items()]
-    requests = tallies.dealt(distinct, shards)
-    return requests.append_column("block", pa.repeat(block["block"][0], requests.num_rows))
+    return _signed(deal(distinct), block, "block")
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,35 +95,52 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order[opens]], places
 
 
-def _answer(requests: pa.Table, stock: pa.Table, *, widths: Mapping[int, int]) -> pa.Table:
-    """The requests, each with the counts of its keys in their place."""
+def _stocked(stock: pa.Table, kind: int, wanted: np.ndarray, width: int) -> np.ndarray:
+    """The columns that a shard has under some sorted keys."""
+    counts = np.zeros((width, len(wanted)), dtype=np.int64)
+    for keys, columns in tallies.opened(stock, kind):
+        nearest = np.searchsorted(wanted[:-1], keys)
+        hits = np.flatnonzero(wanted[nearest] == keys)
+        for total, column in zip(counts, columns):
+            total[nearest[hits]] += tallies.unpack(column, len(keys), hits)
+    return counts
+
+
+def _received(answers: pa.Table, kind: int) -> list[np.ndarray]:
+    """The columns that came back for the keys of a kind, in their order."""
+    parcels = answers.filter(answers["kind"].to_numpy() == kind).sort_by("shard")
+    sizes = parcels["size"].to_pylist()
+    columns = zip(*parcels["columns"])
+    return [np.concatenate(list(map(tallies.unpack, column, sizes))) for column in columns]
+
+
+def _answer(requests: pa.Table, counts_of: Callable) -> pa.Table:
+    """The requests, each with the ``counts_of(kind, sorted keys)`` in place of its keys."""
     requests, answers = requests.sort_by("kind"), []
     for kind in tallies.kinds(requests):
         asked = [keys for keys, _ in tallies.opened(requests, kind)]
         wanted, places = _numbered(np.concatenate(asked))
-        counts = np.zeros((widths[kind], len(wanted)), dtype=np.int64)
-        for keys, columns in tallies.opened(stock, kind):
-            nearest = np.searchsorted(wanted[:-1], keys)
-            hits = np.flatnonzero(wanted[nearest] == keys)
-            for total, column in zip(counts, columns):
-                total[nearest[hits]] += tallies.unpack(column, len(keys), hits)
+        counts = counts_of(kind, wanted)
         for own in Ragged.of_sizes(places, [len(keys) for keys in asked]):
             answers.append([tallies.pack(column[own]) for column in counts])
     place = requests.schema.get_field_index("columns")
     return requests.set_column(place, "columns", pa.array(answers, pa.list_(pa.binary())))
 
 
+def _from_stock(requests: pa.Table, stock: pa.Table, *, widths: Mapping[int, int]) -> pa.Table:
+    return _answer(requests, lambda kind, wanted: _stocked(stock, kind, wanted, widths[kind]))
+
+
+def _handed_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answer(requests.drop_columns("relay"), lambda kind, _: _received(answers, kind))
+
+
 def _score(block: pa.Table, answers: pa.Table, *, scorer: Scorer, names: list[str]) -> pa.Table:
-    symbols, keys = scorer.read(block["text"].combine_chunks())
-    answers, counts = answers.sort_by("shard"), {}
+    (symbols, keys), counts = scorer.read(block["text"].combine_chunks()), {}
     for kind, own in keys.items():
-        parcels = answers.filter(answers["kind"].to_numpy() == kind)
-        sizes, places = parcels["size"].to_pylist(), _numbered(own)[1]
-        counts[kind] = [
-            np.concatenate([tallies.unpack(*part) for part in zip(column, sizes)])[places]
-            for column in zip(*parcels["columns"])
-        ]
-    carried = block.drop_columns(["block", "text"])
+        places = _numbered(own)[1]
+        counts[kind] = [column[places] for column in _received(answers, kind)]
+    carried = block.drop_columns(["lane", "block", "text"])
     return pa.table([*carried.columns, *scorer.score(symbols, counts)], names)
 
 
@@ -116,22 +150,32 @@ class CountTable:
     def __init__(self, spark: SparkSession, shards: int):
         self.spark, self.shards = spark, shards
         cores = spark.sparkContext.defaultParallelism
-        buckets = max(min(shards, cores), math.ceil(shards / _SHARDS_PER_BUCKET))
+        buckets = min(max(min(shards, cores), shards // _SHARDS_PER_BUCKET), _MOST_BUCKETS)
         path, schema = new_path(spark, "counts"), StructType.fromDDL(PARCELS)
         self._stored = BucketedFolder(spark, path, schema, ["shard"], buckets, _AS_PACKED)
+        hops = max(1, math.ceil(math.log(shards, PARCELS_PER_TASK.of(spark))))
+        # For how many shards together a parcel is on each hop.
+        self._spans = [math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
+
+    @property
+    def dealer(self) -> Callable:
+        """What a task turns its tallies into parcels with."""
+        return partial(tallies.dealt, shards=self.shards, span=self._spans[0])
+
+    def _dealt_again(self, groups: GroupedData, span: int) -> DataFrame:
+        shards = self.shards
+        return groups.applyInArrow(lambda own: tallies.dealt_again(own, shards, span), PARCELS)
 
     def by_shard(self, parcels: DataFrame) -> GroupedData:
+        """Bring the parcels of a :attr:`dealer` to their shards."""
+        for wide, narrow in pairwise(self._spans):
+            relay = F.col("shard") + F.spark_partition_id() % wide
+            parcels = self._dealt_again(parcels.withColumn("relay", relay).groupBy("relay"), narrow)
         return parcels.repartition(self._stored.buckets, "shard").groupBy("shard")
 
     def add(self, parcels: DataFrame) -> None:
         """Store more counts. Those under one key add up, also with earlier ones."""
-        shards = self.shards
-
-        def merge(own: pa.Table) -> pa.Table:
-            return tallies.dealt(((k, tallies.merged(own, k)) for k in tallies.kinds(own)), shards)
-
-        summed = self.by_shard(parcels).applyInArrow(merge, PARCELS)
-        self._stored.append(releasing_shuffles(summed))
+        self._stored.append(releasing_shuffles(self._dealt_again(self.by_shard(parcels), 1)))
 
     def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
         """For each kind that has keys, the sum over all shards of its measure, a short vector."""
@@ -153,35 +197,46 @@ class CountTable:
         by_kind = groupby(sorted(sums.collect()), lambda row: row.kind)
         return {kind: np.array([row[2] for row in own], float) for kind, own in by_kind}
 
+    def _answers(self, requests: DataFrame, scorer: Scorer, lanes: int, hop: int) -> DataFrame:
+        """The answers to requests that are about to make this hop."""
+        if self._spans[hop] == 1:
+            stock, key = self._stored.read(), ["shard"]
+            if lanes > 1:
+                each = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
+                stock, key = stock.withColumn("lane", each), ["shard", "lane"]
+            asked = requests.repartition(self._stored.buckets * lanes, *key).groupBy(*key)
+            answer = partial(_from_stock, widths=scorer.widths)
+            return asked.cogroup(stock.groupBy(*key)).applyInArrow(answer, _REQUESTS)
+
+        shards, (wide, narrow) = self.shards, self._spans[hop : hop + 2]
+        relayed = requests.withColumn("relay", F.col("shard") + F.col("block") % wide)
+        onward = relayed.groupBy("lane", "relay").applyInArrow(
+            lambda own: _signed(tallies.dealt_again(own, shards, narrow), own, "relay"), _REQUESTS
+        )
+        answers = self._answers(onward, scorer, lanes, hop + 1).groupBy("lane", "block")
+        paired = relayed.groupBy("lane", "relay").cogroup(answers)
+        return paired.applyInArrow(_handed_back, _REQUESTS)
+
     def score(self, rows: DataFrame, scorer: Scorer, most_passes: int) -> DataFrame:
         """Replace the ``text`` of each distinct row, which is not null, with the scorer's outputs.
 
         The blocks are worked off in passes, so that only one pass's traffic is on disk at a time.
         """
         size, cores = text_bytes(rows), self.spark.sparkContext.defaultParallelism
-        passes = pass_count(self.spark, size, most_passes)
+        passes, deal = pass_count(self.spark, size, most_passes), self.dealer
         blocks = max(cores, math.ceil(size / passes / BYTES_PER_LOOKUP.of(self.spark)))
-        tasks, shards, stock = max(cores, blocks // 2), self.shards, self._stored.read()
+        tasks, lanes = max(cores, blocks // 2), math.ceil(blocks / self.shards / _BLOCKS_PER_SHARD)
         hashed = rows.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(blocks * passes)))
+        hashed = hashed.withColumn("lane", F.col("block") % lanes)
+        schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(scorer.outputs)])
+        finish = partial(_score, scorer=scorer, names=schema.names)
 
         def one_pass(number: int) -> DataFrame:
             due = hashed.where(F.col("block").between(number * blocks, (number + 1) * blocks - 1))
-            distinct = due.repartition(tasks, "block").distinct()
-            requests = distinct.groupBy("block").applyInArrow(
-                lambda block: _ask(block, scorer, shards), f"{PARCELS}, block long"
-            )
-            answers = (
-                self.by_shard(requests)
-                .cogroup(stock.groupBy("shard"))
-                .applyInArrow(partial(_answer, widths=scorer.widths), requests.schema)
-            )
-            schema = [*distinct.drop("block", "text").schema, *StructType.fromDDL(scorer.outputs)]
-            finish = partial(_score, scorer=scorer, names=[field.name for field in schema])
-            scored = (
-                distinct.groupBy("block")
-                .cogroup(answers.repartition(tasks, "block").groupBy("block"))
-                .applyInArrow(finish, StructType(schema))
-            )
+            texts = due.repartition(tasks, "block").distinct().groupBy("block")
+            requests = texts.applyInArrow(lambda block: _ask(block, scorer, deal), _REQUESTS)
+            answers = self._answers(requests, scorer, lanes, hop=0).repartition(tasks, "block")
+            scored = texts.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
             return materialize(releasing_shuffles(scored))
 
         return reduce(DataFrame.union, map(one_pass, range(passes)))

@@ -23,6 +23,9 @@ NGRAMS_PER_SHARD = Limit("spark.milepost.llm.ngramsPerShard", 3_000_000)
 # Bytes of text in a block, whose n-grams are looked up together.
 BYTES_PER_LOOKUP = Limit("spark.milepost.llm.bytesPerLookup", 4 * 2**20)
 
+# The most shards, or ranges of them, among which a task divides its n-grams.
+PARCELS_PER_TASK = Limit("spark.milepost.llm.parcelsPerTask", 1024)
+
 # A large bigram model is counted, and consulted, in this many passes, so that only a part of the
 # shuffles is on disk at a time. Each further order takes as many again. A pass scans all texts.
 COUNTING_PASSES = Limit("spark.milepost.llm.countingPasses", 3)

@@ -75,7 +75,7 @@ def ending_keys(texts: Ragged, order: int) -> tuple[Ragged, dict[int, np.ndarray
 
 
 def _occurrences(
-    batches: Iterator[pa.RecordBatch], counting: Counting, due: range, shards: int
+    batches: Iterator[pa.RecordBatch], counting: Counting, due: range, deal: Callable
 ) -> Iterator[pa.RecordBatch]:
     """The n-grams whose last symbol but one is due. They share it with their shorter suffixes."""
     order = counting.order
@@ -87,15 +87,15 @@ def _occurrences(
         labels = block["label"].to_numpy()[np.searchsorted(framed.offsets, ends, "right") - 1]
         counts = [labels == label for label in range(counting.classes)]
         counted = tally(_key(symbols), [*symbols, *counts], labels=order)
-        yield from tallies.dealt([(-order, counted)], shards).to_batches()
+        yield from deal([(-order, counted)]).to_batches()
 
 
-def _settle(parcels: pa.Table, length: int, counting: Counting, shards: int) -> pa.Table:
+def _settle(parcels: pa.Table, length: int, counting: Counting, deal: Callable) -> pa.Table:
     """Finish a shard's n-grams of one length, and send word to their contexts and suffixes."""
     settled = parcels.filter(parcels["kind"].to_numpy() >= 0)
     if settled.num_rows == parcels.num_rows:
         return settled
-    keys, columns = tallies.merged(parcels, -length, labels=length)
+    keys, columns = tallies.merged(parcels, -length)
     symbols, counts = columns[:length], columns[length:]
     own, seen = counting.own(counts), [count > 0 for count in counts]
     filled = np.any(own, axis=0)
@@ -112,7 +112,7 @@ def _settle(parcels: pa.Table, length: int, counting: Counting, shards: int) ->
         news.append((1, tally(symbols[1], seen)))
         if counting.family:
             news.append((FAMILY, tally(counting.family(symbols[1]), seen)))
-    sent = tallies.dealt(news, shards)
+    sent = deal(news)
     return pa.concat_tables([sent, settled.cast(sent.schema)])
 
 
@@ -125,7 +125,7 @@ def count_ngrams(texts: DataFrame, counting: Counting) -> CountTable:
     # Here an n-gram travels with all its symbols, where a lookup sends one key.
     passes = pass_count(spark, order * size, COUNTING_PASSES.of(spark) * (order - 1))
     done = [(1 - _PASS_RATIO**number) / (1 - _PASS_RATIO**passes) for number in range(passes + 1)]
-    settings = {"counting": counting, "shards": table.shards}
+    settings = {"counting": counting, "deal": table.dealer}
 
     def settled(parcels: DataFrame, length: int) -> DataFrame:
         shards = table.by_shard(parcels)

@@ -59,17 +59,18 @@ def unpack(packed: pa.Scalar, size: int, wanted: np.ndarray | slice = slice(None
     return cells.view("<i8").ravel()
 
 
-def dealt(tallies: Iterable[tuple[int, Tally]], shards: int) -> pa.Table:
-    """Parcels of the tallies of each kind. A shard is a range of keys."""
-    lowest = np.arange(shards) * (2**63 // shards - 1)
+def dealt(tallies: Iterable[tuple[int, Tally]], shards: int, span: int = 1) -> pa.Table:
+    """Parcels of the tallies of each kind. A shard is a range of keys.
+
+    A parcel is for ``span`` neighboring shards together, and bears the number of the first.
+    """
     parcels = []
     for kind, (keys, columns) in tallies:
-        bounds = np.append(np.searchsorted(keys, lowest), len(keys)).tolist()
-        for shard, (start, end) in enumerate(pairwise(bounds)):
-            if start < end:
-                own = [np.diff(keys[start:end], prepend=keys[start]), keys[start : start + 1]]
-                own += [column[start:end] for column in columns]
-                parcels.append((shard, kind, end - start, [pack(numbers) for numbers in own]))
+        homes = ((keys >> 32) * shards >> 31) // span * span
+        for start, end in pairwise([*np.flatnonzero(opens_run(homes)).tolist(), len(keys)]):
+            own = [np.diff(keys[start:end], prepend=keys[start]), keys[start : start + 1]]
+            own += [column[start:end] for column in columns]
+            parcels.append((homes[start], kind, end - start, [pack(numbers) for numbers in own]))
     return pa.Table.from_pylist([dict(zip(_PARCELS.names, row)) for row in parcels], _PARCELS)
 
 
@@ -84,8 +85,11 @@ def kinds(parcels: pa.Table) -> list[int]:
     return np.unique(parcels["kind"].to_numpy()).tolist()
 
 
-def merged(parcels: pa.Table, kind: int, labels: int = 0) -> Tally:
-    """One :func:`tally` of the parcels of a kind. Columns that a parcel lacks at its end are 0."""
+def merged(parcels: pa.Table, kind: int) -> Tally:
+    """One :func:`tally` of the parcels of a kind. Columns that a parcel lacks at its end are 0.
+
+    A kind of -n has n labels.
+    """
     keys, packed = zip(*opened(parcels, kind))
     columns = np.zeros((max(map(len, packed)), sum(map(len, keys))), dtype=np.int64)
     start = 0
@@ -93,4 +97,9 @@ def merged(parcels: pa.Table, kind: int, labels: int = 0) -> Tally:
         for column, own in zip(columns, own_columns):
             column[start : start + len(own_keys)] = unpack(own, len(own_keys))
         start += len(own_keys)
-    return tally(np.concatenate(keys), columns, labels)
+    return tally(np.concatenate(keys), columns, labels=max(0, -kind))
+
+
+def dealt_again(parcels: pa.Table, shards: int, span: int = 1) -> pa.Table:
+    """The parcels merged, and :func:`dealt` anew."""
+    return dealt(((kind, merged(parcels, kind)) for kind in kinds(parcels)), shards, span)

@@ -10,7 +10,13 @@ import pytest
 
 from milepost.llm.alphabet import END, SHAPE_COUNT, SHAPE_MASK, word_symbols
 from milepost.llm.language_model import discounts, perplexities, train_language_model
-from milepost.llm.limits import BYTES_PER_LOOKUP, COUNTING_PASSES, NGRAMS_PER_SHARD
+from milepost.llm.limits import (
+    BYTES_PER_LOOKUP,
+    COUNTING_PASSES,
+    LOOKUP_PASSES,
+    NGRAMS_PER_SHARD,
+    PARCELS_PER_TASK,
+)
 from milepost.llm.quality import QualityRule, judge_quality, keep_quality
 from tests.llm import corpus
 
@@ -55,10 +61,15 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts(3, 0, 0, 0) == discounts(10, 1, 50, 1) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_perplexity_equals_the_plain_recursion(spark, set_limit, order):
-    set_limit(NGRAMS_PER_SHARD, 2000)
-    set_limit(BYTES_PER_LOOKUP, 200)
+@pytest.mark.parametrize(
+    "order, parcels, block_bytes",
+    [(2, 1024, 200), (3, 1024, 200), (4, 1024, 200), pytest.param(2, 3, 10, id="relays and lanes")],
+)
+def test_perplexity_equals_the_plain_recursion(spark, set_limit, order, parcels, block_bytes):
+    set_limit(NGRAMS_PER_SHARD, 1500)
+    set_limit(PARCELS_PER_TASK, parcels)
+    set_limit(BYTES_PER_LOOKUP, block_bytes)
+    set_limit(LOOKUP_PASSES, 1)
     set_limit(COUNTING_PASSES, 1)
     rng = random.Random(12)
     training = [corpus.prose(rng, rng.randint(0, 150)) for _ in range(100)]
