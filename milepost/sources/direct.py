@@ -102,15 +102,15 @@ class FileSystems:
             yield content
 
 
+def as_batch(entries: Iterable[Entry]) -> pa.RecordBatch:
+    schema = pa.schema(zip(Entry._fields, _ENTRY_TYPES))
+    return pa.RecordBatch.from_pylist([entry._asdict() for entry in entries], schema)
+
+
 def walk(
     entries: Iterable[Entry], children: Callable[[str], Iterable[Entry]], most_folders: float
 ) -> Iterator[pa.RecordBatch]:
     """The files below the entries, level by level, and then the folders that were not reached."""
-
-    def as_batch(rows: Iterable[Entry]) -> pa.RecordBatch:
-        schema = pa.schema(zip(Entry._fields, _ENTRY_TYPES))
-        return pa.RecordBatch.from_pylist([row._asdict() for row in rows], schema)
-
     waiting = deque(entries)
     while waiting and most_folders > 0:
         folder, most_folders = waiting.popleft(), most_folders - 1

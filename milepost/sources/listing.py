@@ -6,6 +6,7 @@ through the driver, so a tree may have any number of files.
 """
 
 import math
+from collections.abc import Iterable
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -43,50 +44,52 @@ def _entries(statuses: list[files.Status]) -> list[Entry]:
     return [Entry(direct.escaped(path), *details) for path, *details in statuses]
 
 
-def _as_table(spark: SparkSession, entries: list[Entry]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist([e._asdict() for e in entries]), ENTRY_SCHEMA)
+def _as_table(spark: SparkSession, batches: Iterable[pa.RecordBatch]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_batches(batches).combine_chunks(), ENTRY_SCHEMA)
 
 
-def _listed_by_hadoop(spark: SparkSession, folders: list[Entry], recursive: bool) -> DataFrame:
-    """For a file system that PyArrow does not know. Python can ask Hadoop only on the driver."""
+def _children_by_hadoop(spark: SparkSession, folder: str) -> list[Entry]:
+    return _entries(files.children(spark, unquote(folder)))
 
-    def children(uri: str) -> list[Entry]:
-        return _entries(files.children(spark, unquote(uri)))
 
-    found = direct.walk(folders, children, math.inf if recursive else len(folders))
-    return spark.createDataFrame(pa.Table.from_batches(found).combine_chunks(), ENTRY_SCHEMA)
-
-
-def _levels(spark: SparkSession, folders: list[Entry], recursive: bool) -> list[DataFrame]:
+def _levels(
+    spark: SparkSession, folders: list[Entry], recursive: bool, head_start: float
+) -> list[DataFrame]:
     """Tables of the entries below the folders."""
-    if not direct.FileSystems().reaches(folders[0].uri):
-        return [_listed_by_hadoop(spark, folders, recursive)]
+    systems = direct.FileSystems()
+    children = systems.children
+    if not systems.reaches(folders[0].uri):
+        # Only Hadoop knows this file system, and Python can ask it only on the driver.
+        children, head_start = partial(_children_by_hadoop, spark), math.inf
+    first = direct.walk(folders, children, head_start if recursive else len(folders))
+    levels = [_as_table(spark, first)]
+
     per_task, cores = FOLDERS_PER_TASK.of(spark), spark.sparkContext.defaultParallelism
-    visit = partial(direct.list_folders, deeper=per_task - 1 if recursive else 0)
-    levels, waiting, count = [], _as_table(spark, folders), len(folders)
-    while count:
-        tasks = max(min(count, cores), math.ceil(count / per_task))
-        dealt = waiting.repartition(tasks, "uri") if count > 1 else waiting
+    visit = partial(direct.list_folders, deeper=per_task - 1)
+    while recursive and not (waiting := levels[-1].where("is_folder")).isEmpty():
+        count = waiting.count()
+        dealt = waiting.repartition(max(min(count, cores), math.ceil(count / per_task)), "uri")
         levels.append(materialize(dealt.mapInArrow(visit, ENTRY_SCHEMA)))
-        waiting = levels[-1].where("is_folder")
-        count = recursive and waiting.count()
     return levels
 
 
-def list_tree(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def list_tree(
+    spark: SparkSession, path: str, recursive: bool = True, head_start: int = 0
+) -> DataFrame:
     """``file_path, uri, size, modified, hidden`` of the files at a folder, a file or a glob.
 
     No file is opened. A file is ``hidden`` if Spark's readers leave it out, for its own name or a
-    folder's. A path that matches nothing is an error.
+    folder's. A path that matches nothing is an error. The driver lists the first ``head_start``
+    folders itself, which spares a small tree the cost of starting tasks.
     """
     roots = _entries(files.statuses(spark, path))
     if not roots:
         raise AnalysisException(f"Path does not exist: {path}")
     folders = [root for root in roots if root.is_folder]
     named = [root._replace(hidden=direct.is_hidden(root)) for root in roots if not root.is_folder]
-    tables = _levels(spark, folders, recursive) if folders else []
+    tables = _levels(spark, folders, recursive, head_start) if folders else []
     if named:
-        tables.append(_as_table(spark, named))
+        tables.append(_as_table(spark, [direct.as_batch(named)]))
     return (
         reduce(DataFrame.union, tables)
         .where("NOT is_folder")

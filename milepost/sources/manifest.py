@@ -13,6 +13,9 @@ from milepost.sources.direct import escaped
 from milepost.sources.listing import LISTING_SCHEMA, list_tree
 from milepost.workspace import scratch_scope
 
+# Without a manifest Spark's readers hold all names on the driver anyway, so it may list this many.
+_SMALL_TREE_FOLDERS = 64
+
 
 def is_manifest(path: str) -> bool:
     return path.rstrip("/").endswith(".manifest")
@@ -40,4 +43,6 @@ class Manifest(ChangeLog):
 
 def listed_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """The files of a manifest, or else those that are found at the path now."""
-    return Manifest(spark, path).read() if is_manifest(path) else list_tree(spark, path, recursive)
+    if is_manifest(path):
+        return Manifest(spark, path).read()
+    return list_tree(spark, path, recursive, _SMALL_TREE_FOLDERS)

@@ -39,12 +39,12 @@ def manifest(tmp_path):
     return str(tmp_path / "captures.manifest")
 
 
-@pytest.mark.parametrize("way", ["one task", "a level at a time", "by Hadoop"])
+@pytest.mark.parametrize("way", ["one task", "a level at a time", "head start", "by Hadoop"])
 def test_every_file_is_listed_at_any_depth(spark, tree, set_limit, monkeypatch, way):
     set_limit(FOLDERS_PER_TASK, 1 if way == "a level at a time" else 1000)
     if way == "by Hadoop":
         monkeypatch.setattr(direct.FileSystems, "reaches", lambda *_: False)
-    listing = list_tree(spark, write_files(tree, TREE))
+    listing = list_tree(spark, write_files(tree, TREE), head_start=2 * (way == "head start"))
     stats = {name: (tree / name).stat() for name in sorted(TREE)}
     assert rows(listing.selectExpr("file_path", "size", "unix_millis(modified)", "hidden")) == [
         (name, stat.st_size, stat.st_mtime_ns // 10**6, "hidden" in "".join(TREE[name]))
@@ -52,6 +52,12 @@ def test_every_file_is_listed_at_any_depth(spark, tree, set_limit, monkeypatch,
     ]
 
 
+def test_an_empty_folder_has_no_files(spark, tmp_path, manifest):
+    assert read_lines(spark, str(tmp_path)).isEmpty()
+    assert refresh_manifest(spark, str(tmp_path), manifest).isEmpty()
+    assert read_lines(spark, manifest).isEmpty()
+
+
 def test_refresh_stores_only_differences_and_survives_a_stop(spark, tree, monkeypatch):
     folder, manifest = write_files(tree, TREE), str(tree / "kept inside.manifest")
     assert set(column(refresh_manifest(spark, folder, manifest), "change")) == {"added"}
