@@ -5,6 +5,7 @@ import random
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -83,7 +84,7 @@ def test_perplexity_equals_the_plain_recursion(spark, set_limit, order, parcels,
     found = sorted(perplexities(corpus.documents(spark, texts), model).collect())
     assert [row.n_words for row in found] == [len(text.split()) for text in texts]
     expected = [plain.perplexity(text) for text in symbols(texts)]
-    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-3)
+    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-9)
 
 
 def _random_strings(rng: random.Random, count: int) -> list[str]:
@@ -120,6 +121,20 @@ def test_each_language_has_its_own_threshold(spark):
     assert [row.keep for row in sorted(verdicts.collect())] == [False, True, True]
 
 
+def test_thresholds_are_quantiles_of_the_trusted_texts_set_aside(spark):
+    rng, rule = random.Random(24), QualityRule(quantile=0.8, headroom=1.1)
+    rows = [(n, corpus.prose(rng, 20 + n % 2 * 60), "ab"[n % 2]) for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 250")
+    set_aside = {row.doc_id for row in trusted.where("xxhash64(text) % 4 = 0").collect()}
+    verdicts = judge_quality(docs, trusted, rule).collect()
+    for row in verdicts:
+        own = [v.perplexity for v in verdicts if v.doc_id in set_aside and v.lang == row.lang]
+        level = np.quantile(np.ceil(np.log(own) * 100) / 100, rule.quantile)
+        assert row.threshold == pytest.approx(rule.headroom * math.exp(level))
+        assert row.keep == (row.perplexity <= row.threshold)
+
+
 def test_a_language_without_trusted_texts_is_held_to_those_of_the_others(spark):
     rng = random.Random(21)
     rows = [(n, corpus.prose(rng, 100), "en") for n in range(100)]
