@@ -4,7 +4,8 @@ Faults are found and edits applied by column expressions. Only a conversation's
 characters a turn, goes to the search in :mod:`milepost.llm.repair_search`.
 
 A long conversation is never brought together. It is cut into parts, any task works out the ways
-through one part, and only those few numbers per part meet to settle which ways join up best.
+through one part, and only those few numbers per part meet, in groups of bounded size, to settle
+which ways join up best.
 """
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm import repair_search
-from milepost.llm.limits import TURNS_PER_PART
+from milepost.llm.limits import PARTS_PER_GROUP, TURNS_PER_PART
 from milepost.llm.repair_search import FINISHED, NOTHING, Crossing
 from milepost.operators.bloom import bulky_join
 from milepost.operators.evaluation import with_columns_once
@@ -24,6 +25,7 @@ FAULTS = ("blank", "duplicate", "truncated")
 # The search recurses once per edit, so a part must stay well within Python's depth of calls.
 _MOST_TURNS_PER_PART = 200
 
+_PART_KEY = ["conversation", "part"]
 _LEGAL_PAIRS = ("su", "ua", "au")
 _CROSSINGS = "array<struct<entry: int, exit: int, cost: long>>"
 _REPAIR = "cost long, audit string, sources array<int>, roles array<string>"
@@ -86,25 +88,47 @@ def _in_parts(rows: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _chained_parts(rows: DataFrame, size: int) -> DataFrame:
-    """The parts of long conversations, with the states in which the best repair passes them."""
-    cross = F.udf(repair_search.crossings, _CROSSINGS, useArrow=True)
+def _as_crossings(runs: list) -> list[list[Crossing]]:
+    return [[Crossing(*way) for way in run] for run in runs]
+
+
+def _ways_taken(parts: DataFrame, width: int) -> DataFrame:
+    """The ``entry`` and ``exit`` of the best repair at each part, given all its ``ways``.
+
+    Up to ``width`` consecutive parts are a group. The groups of a conversation that has several
+    are the parts of the next level, which settles the states between them.
+    """
 
     @F.udf(_CROSSINGS, useArrow=True)
-    def chain(runs: list) -> list[Crossing]:
-        return repair_search.chain([[Crossing(*way) for way in run] for run in runs])
+    def combine(runs: list) -> list[Crossing]:
+        return repair_search.combined(_as_crossings(runs))
 
+    @F.udf(_CROSSINGS, useArrow=True)
+    def chain(runs: list, entry: int, goal: int) -> list[Crossing]:
+        return repair_search.chain(_as_crossings(runs), entry, goal)
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "ways")))["ways"]
+    groups = parts.groupBy("conversation", F.expr(f"part DIV {width}").alias("group"))
+    groups = materialize(groups.agg(in_order.alias("runs")).withColumnRenamed("group", "part"))
+    is_alone = (F.col("part") == 0) & (F.element_at("runs", -1)[0]["exit"] == FINISHED)
+    settled = groups.where(is_alone).withColumns({"entry": F.lit(NOTHING), "exit": F.lit(FINISHED)})
+    if not (several := groups.where(~is_alone)).isEmpty():
+        above = _ways_taken(several.select(*_PART_KEY, combine("runs").alias("ways")), width)
+        settled = settled.unionByName(several.join(above, _PART_KEY))
+    steps = F.posexplode(chain("runs", "entry", "exit")).alias("place", "way")
+    return settled.select(*_PART_KEY, steps).selectExpr(
+        "conversation", f"part * {width} + place AS part", "way.entry", "way.exit"
+    )
+
+
+def _chained_parts(rows: DataFrame, size: int) -> DataFrame:
+    """The parts of long conversations, with the states in which the best repair passes them."""
+    cross = F.udf(repair_search.crossings, _CROSSINGS, useArrow=True)
+    width = max(PARTS_PER_GROUP.of(rows.sparkSession), 2)
     with scratch_scope(rows.sparkSession) as keep:
         parts = materialize(_in_parts(rows, size))
-        ways = parts.select("conversation", "part", cross(_shape(), "is_last").alias("ways"))
-        in_order = F.sort_array(F.collect_list(F.struct("part", "ways")))["ways"]
-        taken = (
-            ways.groupBy("conversation")
-            .agg(in_order.alias("runs"))
-            .select("conversation", F.posexplode(chain("runs")).alias("part", "way"))
-            .select("conversation", "part", "way.entry", "way.exit")
-        )
-        return keep(parts.join(taken, ["conversation", "part"]))
+        ways = parts.select(*_PART_KEY, cross(_shape(), "is_last").alias("ways"))
+        return keep(parts.join(_ways_taken(ways, width), _PART_KEY))
 
 
 def _repair(shapes: pd.Series, entries: pd.Series, exits: pd.Series) -> pd.DataFrame:

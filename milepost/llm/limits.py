@@ -39,3 +39,6 @@ IDS_PER_PACKING = Limit("spark.milepost.llm.idsPerPacking", 2**21)
 
 # Turns of a conversation that are searched for their repair together.
 TURNS_PER_PART = Limit("spark.milepost.llm.turnsPerPart", 64)
+
+# Parts of a long conversation, or groups of them, whose repairs are joined up together.
+PARTS_PER_GROUP = Limit("spark.milepost.llm.partsPerGroup", 1024)

@@ -10,7 +10,7 @@ takes the one role that can come next, so the audit alone determines the repair.
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 # What the repaired turns so far end with. FINISHED is no state, but any in which they may stop.
@@ -119,12 +119,12 @@ def crossings(shape: str, is_last: bool) -> list[Crossing]:
     return [crossing for _, crossing in sorted(found)]
 
 
-def chain(runs: list[list[Crossing]]) -> list[Crossing]:
-    """The crossing of each run that the cheapest, and then least, audit of all of them takes.
+def chain(runs: list[list[Crossing]], entry: int, goal: int) -> list[Crossing] | None:
+    """The crossing of each run that the cheapest, and then least, audit between two states takes.
 
     No audit of a run is the start of another from the same state, so their order settles ties.
     """
-    onward, choices = {FINISHED: 0}, []
+    onward, choices = {goal: 0}, []
     for run in reversed(runs):
         total, choice = {}, {}
         for crossing in run:
@@ -133,7 +133,19 @@ def chain(runs: list[list[Crossing]]) -> list[Crossing]:
                 total[crossing.entry], choice[crossing.entry] = cost, crossing
         onward = total
         choices.append(choice)
-    taken = [choices.pop()[NOTHING]]
+    if entry not in onward:
+        return None
+    taken = [choices.pop()[entry]]
     while choices:
         taken.append(choices.pop()[taken[-1].exit])
     return taken
+
+
+def combined(runs: list[list[Crossing]]) -> list[Crossing]:
+    """The :func:`crossings` of consecutive runs taken as one, found from theirs alone."""
+    found = []
+    for entry, goal in product(STATES, {crossing.exit for crossing in runs[-1]}):
+        if taken := chain(runs, entry, goal):
+            order = [run.index(crossing) for run, crossing in zip(runs, taken)]
+            found.append((order, Crossing(entry, goal, sum(crossing.cost for crossing in taken))))
+    return [crossing for _, crossing in sorted(found)]

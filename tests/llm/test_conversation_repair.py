@@ -6,11 +6,13 @@ from functools import cache
 from itertools import pairwise, product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from milepost.limits import BROADCAST_BYTES
 from milepost.llm.conversation_repair import repair_conversations
-from milepost.llm.limits import TURNS_PER_PART
-from milepost.llm.repair_search import cheapest_repair
+from milepost.llm.limits import PARTS_PER_GROUP, TURNS_PER_PART
+from milepost.llm.repair_search import cheapest_repair, combined, crossings
 from tests.llm import corpus
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -83,11 +85,26 @@ def test_search_finds_the_least_of_the_cheapest_audits_for_every_short_shape():
             assert cheapest_repair(shape) == expected[5:7]
 
 
+CODES = [role + fault for role in "suat" for fault in "bdt--"]
+SHAPES = st.lists(st.sampled_from(CODES), min_size=1, max_size=5).map("".join)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(shapes=st.lists(SHAPES, min_size=1, max_size=5), is_last=st.booleans())
+def test_combined_runs_have_the_crossings_of_their_turns_searched_as_one(shapes, is_last):
+    def by_entry(ways: list) -> list:
+        return sorted(ways, key=lambda way: way.entry)
+
+    runs = [*(crossings(shape, False) for shape in shapes[:-1]), crossings(shapes[-1], is_last)]
+    assert by_entry(combined(runs)) == by_entry(crossings("".join(shapes), is_last))
+
+
 @pytest.mark.parametrize("turns_per_part, broadcast_bytes", [(64, 2**20), (3, 0)])
 def test_whole_and_parted_conversations_equal_the_recursion(
     spark, set_limit, turns_per_part, broadcast_bytes
 ):
     set_limit(TURNS_PER_PART, turns_per_part)
+    set_limit(PARTS_PER_GROUP, 4)
     set_limit(BROADCAST_BYTES, broadcast_bytes)
     rng = random.Random(5)
     roles = ["user", "assistant"] * 4 + ["system", "tool", "", None, "\U0001f600", "User"]
