@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -110,6 +111,15 @@ def test_infill_digests(spark, data_dir):
     assert sorted(map(tuple, queries.infill_digests(spark, data_dir).collect())) == sorted(expected)
 
 
+def test_infill_digests_equal_their_statement(spark, data_dir, tmp_path):
+    texts = [*_column(data_dir, "documents", "text").values(), "a<M>b\n", "\n\n", "a\r\nb\u2028c"]
+    texts += [text for _, text in corpus.odd_rows()]
+    docs = pa.table({"doc_id": range(-5, len(texts) - 5), "text": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    found = queries.infill_digests(spark, str(tmp_path))
+    assert assert_same_rows(found, queries_sql.INFILL_DIGESTS, str(tmp_path)) == len(texts)
+
+
 def test_duplicate_classes_equal_those_of_all_pairs(spark, data_root):
     texts = dict(sorted(_column(f"{data_root}/sf0.001", "documents", "text").items()))
     firsts = corpus.first_of_class([corpus.word_bag(text) for text in texts.values()])
