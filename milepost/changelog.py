@@ -1,14 +1,22 @@
 """A table with one row per file, stored as the differences that each run found.
 
 A run writes its differences under a hidden name and then renames them into place. So a stopped run
-leaves the earlier table readable, and nothing that is stored is ever rewritten. One writer works on
-a table at a time.
+leaves the earlier table readable, nothing that is stored is ever rewritten, and the table can be
+read as it stood after any run. One writer works on a table at a time.
+
+Every 16th run also stores the net effect of the last 16, every 256th that of the last 256, and so
+on. Such *folds* keep the folders that a reader opens, and the copies made of a row, logarithmic in
+the number of runs. One that a stopped run failed to write costs time but never a result.
 """
 
+from bisect import bisect_left
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import files
+from milepost.limits import CHANGES_PER_FOLD
 from milepost.operators.ordering import last_per_key
 from milepost.settings import NO_CHECKSUM_FILES
 
@@ -38,26 +46,71 @@ class ChangeLog:
         self.root = root.rstrip("/")
         self.schema = f"{columns}, change string, run int"
 
-    def read(self) -> DataFrame:
-        """The current row of every file. It is an error if no run has ever begun."""
-        changes = self.spark.read.schema(self.schema).parquet(self.root, recursiveFileLookup=True)
-        latest = last_per_key(changes, ["file_path"], ["run"])
+    def _folder(self, last: int, span: int = 1) -> str:
+        """Where the net effect of the ``span`` runs up to ``last`` is stored."""
+        return f"{self.root}/{last:08}" if span == 1 else f"{self.root}/_folds/{span}/{last:08}"
+
+    def _has(self, last: int, span: int = 1) -> bool:
+        return files.exists(self.spark, self._folder(last, span))
+
+    def _fold_spans(self, last: int) -> list[int]:
+        """The spans of the folds that end with a run, ascending."""
+        width = max(CHANGES_PER_FOLD.of(self.spark), 2)
+        return list(takewhile(lambda span: last % span == 0, (width**n for n in count(1))))
+
+    def _net_changes(self, after: int, last: int) -> DataFrame:
+        """Each file's last change in a range of runs, read from the widest folds that fit."""
+        folders = []
+        while last > after:
+            fitting = [span for span in self._fold_spans(last) if last - span >= after]
+            span = max((span for span in fitting if self._has(last, span)), default=1)
+            folders.append(self._folder(last, span))
+            last -= span
+        if not folders:
+            return self.changes().limit(0)
+        changes = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return last_per_key(changes, ["file_path"], ["run"]) if len(folders) > 1 else changes
+
+    def last_run(self) -> int:
+        """Runs count from 1 without gaps, so the last is found without listing them all."""
+        beyond = next(2**n for n in count() if not self._has(2**n))
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda run: not self._has(run))
+
+    def changes(self) -> DataFrame:
+        """All that any run has stored, with its ``change`` and ``run``."""
+        return self.spark.read.schema(self.schema).parquet(self.root, recursiveFileLookup=True)
+
+    def read(self, run: int | None = None) -> DataFrame:
+        """The row of every file after a run, by default the last. It is an error if none began."""
+        last = self.last_run()
+        if run is not None and not 0 <= run <= last:
+            raise LookupError(f"{self.root} has changed {last} times, not {run}.")
+        latest = self._net_changes(0, last if run is None else run)
         return latest.where("change <> 'removed'").drop("change", "run")
 
+    def removed(self) -> DataFrame:
+        """The ``file_path`` of the files that the table once had and has no longer."""
+        return self._net_changes(0, self.last_run()).where("change = 'removed'").select("file_path")
+
     def differences(self, current: DataFrame) -> DataFrame:
         """:func:`compare` the table, which is begun if need be, with some of its columns now."""
         files.make_folder(self.spark, self.root)
         return compare(self.read(), current)
 
     def apply(self, changes: DataFrame) -> None:
-        """Commit rows that have a ``change``, unless there are none."""
+        """Commit rows that have a ``change``, at most one per file, unless there are none."""
         if changes.isEmpty():
             return
-        runs = [int(name) for name in files.child_names(self.spark, self.root) if name.isdigit()]
-        run, staged = max(runs, default=0) + 1, files.OwnFolder(self.spark, self.root, "_staged")
+        run = self.last_run() + 1
+        self._publish(changes.withColumn("run", F.lit(run)), self._folder(run))
+        for span in self._fold_spans(run):
+            self._publish(self._net_changes(run - span, run), self._folder(run, span))
+
+    def _publish(self, rows: DataFrame, folder: str) -> None:
+        staged = files.OwnFolder(self.spark, self.root, "_staged")
         try:
-            rows = changes.withColumn("run", F.lit(run)).hint("rebalance")
-            rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{staged.path}/rows")
-            files.rename(self.spark, f"{staged.path}/rows", f"{self.root}/{run:08}")
+            rows.hint("rebalance").write.options(**NO_CHECKSUM_FILES).parquet(f"{staged.path}/rows")
+            files.make_folder(self.spark, folder.rpartition("/")[0])
+            files.rename(self.spark, f"{staged.path}/rows", folder)
         finally:
             staged.remove()

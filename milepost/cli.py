@@ -39,6 +39,7 @@ def query(spark: SparkSession, name: str, data_dir: str, table: Table = "") -> N
 JOBS: tuple[Callable, ...] = (
     alert_reports.pack_lines,
     capture_files.refresh_manifest,
+    capture_files.report_manifest_history,
     capture_files.index_captures,
     alert_study.run_alert_study,
     alert_study.search_captures,

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from milepost.changelog import ChangeLog
 from milepost.operators.content_index import SUMMARY_SCHEMA, summarize_files
+from milepost.sinks.tables import replace_table
 from milepost.sources.lines import LineSource, count_by_status
-from milepost.sources.manifest import Manifest, is_manifest
+from milepost.sources.manifest import Manifest
+from milepost.sources.tables import Table
 from milepost.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -25,14 +27,20 @@ def refresh_manifest(spark: SparkSession, folder: str, manifest: str) -> DataFra
     Only the differences are written. Returns every file's ``change``, which is ``added``,
     ``removed``, ``changed`` in size or time, or ``unchanged``, and its bytes before and after.
     """
-    if not is_manifest(manifest):
-        raise ValueError("Jobs know a manifest by its path, which must end in .manifest.")
     compared = Manifest(spark, manifest).refresh(folder)
     if log.isEnabledFor(logging.INFO):
         log.info("Manifest of %s: %s", folder, _count_by_change(compared))
     return compared.selectExpr("file_path", "change", "old.size old_bytes", "new.size new_bytes")
 
 
+def report_manifest_history(spark: SparkSession, manifest: str, report: Table) -> DataFrame:
+    """Store what each refresh of a manifest found, and how large the tree was after it.
+
+    A job that is given the manifest's path with ``@`` and one of these numbers reads that tree.
+    """
+    return replace_table(Manifest(spark, manifest).history(), report)
+
+
 class ContentIndex(ChangeLog):
     """The summary of every capture file, with the ``edition`` of the file that it was made from."""
 

@@ -45,6 +45,9 @@ SEARCHES_PER_TASK = Limit("spark.milepost.searchesPerTask", 200)
 # The folders that one task lists before what lies further down is dealt out again.
 FOLDERS_PER_TASK = Limit("spark.milepost.foldersPerTask", 1_000)
 
+# How many stored differences of a manifest or an index, or folds of them, are folded into one.
+CHANGES_PER_FOLD = Limit("spark.milepost.changesPerFold", 16)
+
 # The bytes of a listed file that one task reads.
 BYTES_PER_BLOCK = Limit("spark.milepost.bytesPerBlock", 64 * 2**20)
 

@@ -1,10 +1,14 @@
 """The manifest of a folder tree: a stored list of its files, for jobs and streams to read instead.
 
 Wherever a job or stream takes a folder, it also takes a path that ends in ``.manifest``. It then
-lists nothing, and sees the tree as it was at the last refresh.
+lists nothing, and sees the tree as it was at the last refresh. The refreshes that find a difference
+are numbered from 1, and a job that is given ``x.manifest@3`` is *pinned* to the third: it reads the
+files that were listed then, and plain ones only as far as they reached then.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost import files
@@ -16,26 +20,66 @@ from milepost.workspace import scratch_scope
 # Without a manifest Spark's readers hold all names on the driver anyway, so it may list this many.
 _SMALL_TREE_FOLDERS = 64
 
+_MANIFEST = re.compile(r"(.*\.manifest)(?:@([0-9]+))?/*", re.DOTALL)
+_CHANGES = ("added", "returned", "changed", "removed")
+
 
 def is_manifest(path: str) -> bool:
-    return path.rstrip("/").endswith(".manifest")
+    return _MANIFEST.fullmatch(path) is not None
 
 
 class Manifest(ChangeLog):
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, LISTING_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str):
+        if not (named := _MANIFEST.fullmatch(path)):
+            raise ValueError("Jobs know a manifest by its path, which must end in .manifest.")
+        super().__init__(spark, named[1], LISTING_SCHEMA)
+        self.pinned = int(named[2]) if named[2] else None
+
+    def _require_unpinned(self) -> None:
+        if self.pinned is not None:
+            raise ValueError(f"{self.root}@{self.pinned} is pinned, so it never changes.")
+
+    def read(self, run: int | None = None) -> DataFrame:
+        return super().read(self.pinned if run is None else run)
 
     def refresh(self, folder: str) -> DataFrame:
-        """Record how the tree has changed. Returns ``file_path, change, old, new`` of all files."""
+        """Record how the tree has changed. Returns ``file_path, change, old, new`` of all files.
+
+        An added file that an earlier refresh saw removed is stored as ``returned``.
+        """
+        self._require_unpinned()
         with scratch_scope(self.spark) as keep:
             # A manifest may be kept inside the tree that it lists.
             is_own = F.col("uri").startswith(escaped(files.qualified(self.spark, self.root)) + "/")
             compared = keep(self.differences(list_tree(self.spark, folder).where(~is_own)))
-        self.apply(compared.where("change <> 'unchanged'").select("file_path", "new.*", "change"))
+        known = self.removed().withColumn("if_known", F.lit("returned"))
+        changes = compared.where("change <> 'unchanged'").join(known, "file_path", "left")
+        self.apply(changes.selectExpr("file_path", "new.*", "coalesce(if_known, change) AS change"))
         return compared
 
+    def history(self) -> DataFrame:
+        """Per ``refresh``, its files by change, and the ``files`` and ``bytes`` listed after it."""
+        size, changes = F.zeroifnull("size"), self.changes()
+        if self.pinned is not None:
+            changes = changes.where(F.col("run") <= self.pinned)
+        growth = size - F.lag(size, 1, 0).over(Window.partitionBy("file_path").orderBy("run"))
+        counts = [F.count_if(F.col("change") == own).alias(f"files_{own}") for own in _CHANGES]
+        gain = F.expr("files_added + files_returned - files_removed")
+        so_far = Window.orderBy("refresh")
+        return (
+            changes.withColumn("growth", growth)
+            .groupBy(F.col("run").alias("refresh"))
+            .agg(*counts, F.sum("growth").alias("growth"))
+            .withColumns({"files": F.sum(gain).over(so_far), "bytes": F.sum("growth").over(so_far)})
+            .drop("growth")
+        )
+
     def arrivals(self) -> DataFrame:
-        """A stream of the files that refreshes add. As in any file stream, edits do not count."""
+        """A stream of the files that refreshes add.
+
+        As in any file stream a path arrives once, even if it is edited, or goes and comes back.
+        """
+        self._require_unpinned()
         reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         changes = reader.parquet(self.root, recursiveFileLookup=True)
         return changes.where("change = 'added'").drop("change", "run")

@@ -9,9 +9,9 @@ import pytest
 
 from milepost import files
 from milepost.jobs.alert_store import AlertStore, load_alert_store
-from milepost.jobs.capture_files import refresh_manifest
+from milepost.jobs.capture_files import refresh_manifest, report_manifest_history
 from milepost.jobs.feed import scan_archive
-from milepost.limits import BYTES_PER_BLOCK, FOLDERS_PER_TASK
+from milepost.limits import BYTES_PER_BLOCK, CHANGES_PER_FOLD, FOLDERS_PER_TASK
 from milepost.sources import direct
 from milepost.sources.lines import account_for_files, read_lines, scan_lines
 from milepost.sources.listing import list_tree
@@ -81,6 +81,36 @@ def test_refresh_stores_only_differences_and_survives_a_stop(spark, tree, monkey
     assert sorted(os.listdir(manifest)) == ["00000001", "00000002"]
 
 
+def test_earlier_refreshes_stay_readable_and_a_returning_file_arrives_once(
+    spark, tree, manifest, tmp_path, set_limit
+):
+    set_limit(CHANGES_PER_FOLD, 2)
+    refresh_manifest(spark, write_files(tree, {"log": ["1"], "blinks": ["22"]}), manifest)
+    (tree / "blinks").unlink()
+    refresh_manifest(spark, write_files(tree, {"log": ["1", "333"]}), manifest)
+    refresh_manifest(spark, write_files(tree, {"blinks": ["22"], "late": []}), manifest)
+
+    assert rows(report_manifest_history(spark, manifest, str(tmp_path / "history"))) == [
+        (1, 2, 0, 0, 0, 2, 5),
+        (2, 0, 0, 1, 1, 1, 6),
+        (3, 1, 1, 0, 0, 3, 9),
+    ]
+    assert rows(read_lines(spark, f"{manifest}@1")) == [("blinks", 1, "22"), ("log", 1, "1")]
+    assert rows(Manifest(spark, f"{manifest}@2").read(), "file_path", "size") == [("log", 6)]
+
+    arrived, state = str(tmp_path / "arrived"), str(tmp_path / "state")
+    stream = Manifest(spark, manifest).arrivals().writeStream.trigger(availableNow=True)
+    stream.start(arrived, checkpointLocation=state).awaitTermination()
+    assert column(spark.read.parquet(arrived), "file_path") == ["blinks", "late", "log"]
+
+
+def test_a_pinned_manifest_is_neither_refreshed_nor_followed(spark, tree, manifest):
+    with pytest.raises(ValueError, match="pinned"):
+        refresh_manifest(spark, str(tree), f"{manifest}@1")
+    with pytest.raises(ValueError, match="pinned"):
+        Manifest(spark, f"{manifest}@1").arrivals()
+
+
 def test_jobs_read_the_listed_files_in_blocks_and_no_others(spark, tree, manifest, set_limit):
     set_limit(BYTES_PER_BLOCK, 7)
     sound = TREE | {"big": [str(number) * (number % 5) for number in range(200)], "gone": ["x"]}
