@@ -18,6 +18,7 @@ from milepost.jobs import (
     crashes,
     feed,
     rail_flow,
+    table_versions,
     waybills,
 )
 from milepost.plans.catalog import QUERIES
@@ -80,6 +81,8 @@ JOBS: tuple[Callable, ...] = (
     rail_flow.report_flow_quality,
     airports.report_close_airports,
     airports.measure_site_ranges,
+    table_versions.report_table_history,
+    table_versions.restore_table,
     feed_streams.archive_landed_snapshots,
     feed_streams.append_alert_versions,
     feed_streams.count_alerts_hourly,

@@ -68,8 +68,17 @@ def report_alert_counts(
     return counts
 
 
-def load_alert_table(spark: SparkSession, extract: str, table: Table, quarantine: Table) -> Checked:
-    """Replace the typed alert table with an extract, keeping times to the second."""
+def load_alert_table(
+    spark: SparkSession,
+    extract: str,
+    table: Table,
+    quarantine: Table,
+    most_rejected_percent: float = 100,
+) -> Checked:
+    """Replace the typed alert table with an extract, keeping times to the second.
+
+    A load that rejects over ``most_rejected_percent`` of its records fails and changes nothing.
+    """
     records = load_quoted(spark, extract, ALERT_FIELDS, EXTRACT_SEPARATOR).rows
     rounded = records.withColumn("report_time_utc", nearest_second(F.col("report_time_utc")))
-    return store_judged(Judged(rounded), table, quarantine, ALERT_FIELDS)
+    return store_judged(Judged(rounded), table, quarantine, ALERT_FIELDS, (), most_rejected_percent)

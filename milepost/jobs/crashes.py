@@ -33,17 +33,30 @@ def load_crashes(
     table: Table,
     quarantine: Table,
     last_year: int = LAST_DATED_YEAR,
+    most_rejected_percent: float = 100,
 ) -> Checked:
-    """Replace the typed crash table, dating the crashes up to ``last_year``."""
+    """Replace the typed crash table, dating the crashes up to ``last_year``.
+
+    A load that rejects over ``most_rejected_percent`` of its records fails and changes nothing.
+    """
     records = parse_crashes(read_lines(spark, files)).rows.drop("release_no")
     dated = Judged(add_crash_datetime(records, last_year))
-    return store_judged(dated, table, quarantine, CRASH_FIELDS)
+    return store_judged(dated, table, quarantine, CRASH_FIELDS, (), most_rejected_percent)
 
 
-def load_state_codes(spark: SparkSession, files: str, table: Table, quarantine: Table) -> Checked:
-    """Replace the lookup table of state codes with a headerless file."""
+def load_state_codes(
+    spark: SparkSession,
+    files: str,
+    table: Table,
+    quarantine: Table,
+    most_rejected_percent: float = 100,
+) -> Checked:
+    """Replace the lookup table of state codes with a headerless file.
+
+    A load that rejects over ``most_rejected_percent`` of its records fails and changes nothing.
+    """
     states = load_delimited(spark, files, STATE_FIELDS)
-    return store_judged(states, table, quarantine, STATE_FIELDS)
+    return store_judged(states, table, quarantine, STATE_FIELDS, (), most_rejected_percent)
 
 
 def _release_lines(spark: SparkSession, files: str, release_no: int) -> DataFrame:

@@ -39,17 +39,25 @@ def convert_waybills(
 
 
 def load_waybills(
-    spark: SparkSession, files: str, table: Table, quarantine: Table, key_fields_only: bool = False
+    spark: SparkSession,
+    files: str,
+    table: Table,
+    quarantine: Table,
+    key_fields_only: bool = False,
+    most_rejected_percent: float = 100,
 ) -> Checked:
     """Replace the typed waybill table, with carrier aliases cleaned up.
 
     The number of waybills that each alias changed in each column is logged.
+    A load that rejects over ``most_rejected_percent`` of its records fails and changes nothing.
     """
     columns = KEY_COLUMNS if key_fields_only else None
     with scratch_scope(spark):
         judged = scan_fixed_width(spark, files, WAYBILL_FIELDS, columns)
         cleaned = Judged(remap_codes(judged.rows.withColumn("filed", F.struct(*CARRIER_COLUMNS))))
-        valid, rejected = store_judged(cleaned, table, quarantine, WAYBILL_FIELDS, notes=["filed"])
+        valid, rejected = store_judged(
+            cleaned, table, quarantine, WAYBILL_FIELDS, ["filed"], most_rejected_percent
+        )
     if log.isEnabledFor(logging.INFO):
         for column, old, new, count in sorted(remap_audit(valid.select("filed.*")).collect()):
             log.info("Changed %s to %s in %s of %d waybills", old, new, column, count)

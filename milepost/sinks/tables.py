@@ -35,6 +35,10 @@ from milepost.workspace import materialize, scratch_scope
 _UNSORTED_ROUTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
+class RefusedLoad(ValueError):
+    """Too few of a load's records were valid, so its table and quarantine are as they were."""
+
+
 def declared_for_database(
     df: DataFrame, fields: Sequence[Field]
 ) -> tuple[DataFrame, dict[str, str]]:
@@ -167,26 +171,60 @@ def update_table(
     return _store(changed, table, fields, [c for c in changed.columns if c not in stored.columns])
 
 
+def restore_version(
+    spark: SparkSession, table: Table, number: int, quarantine: Table = ""
+) -> DataFrame:
+    """Make a readable version current again without copying a row, and return its rows.
+
+    It gets the next number, so the restore can be undone in turn. A ``quarantine`` that was
+    committed with the table goes back in the same commit.
+    """
+    versions = _versioned(spark, table)
+    if versions is None or quarantine and not (own := _versioned(spark, quarantine)):
+        raise ValueError("A plain table keeps no earlier versions.")
+    old = versions.version(number)
+    if old.label:
+        raise ValueError("Labelled versions build on one another; publish a correcting one.")
+    revived = versions.revival(old)
+    if quarantine:
+        own.commit(own.revival(own.companion(versions, old), versions.commit_path(revived)))
+    return _commit(table, versions, revived, versions.rows_of(old), ())
+
+
+def _require_enough_valid(stored: Judged, most_rejected_percent: float) -> None:
+    if most_rejected_percent >= 100:
+        return
+    by_reason = dict(stored.rows.groupBy("_fault.reason").count().collect())
+    valid, rejected = by_reason.pop(None, 0), sum(by_reason.values())
+    if not valid or 100 * rejected > most_rejected_percent * (valid + rejected):
+        raise RefusedLoad(f"{valid} records are valid and {rejected} are rejected: {by_reason}")
+
+
 def store_judged(
     judged: Judged,
     table: Table,
     quarantine: Table,
     fields: Sequence[Field],
     notes: Sequence[str] = (),
+    most_rejected_percent: float = 100,
 ) -> Checked:
     """Replace a table with the valid rows of a load, and its quarantine with the others.
 
     The input is scanned and validated once, by a write that routes each row by its verdict. If both
     are versioned tables at paths, one commit makes both current. The columns ``notes`` are returned
     with the valid rows, but are no part of the table.
+
+    With ``most_rejected_percent`` below 100, a load that rejects more, or has no valid record,
+    raises :class:`RefusedLoad` before anything is committed.
     """
     spark = judged.rows.sparkSession
     versions = _versioned(spark, table)
     if versions is None:
         with scratch_scope(spark):
-            valid, rejected = Judged(materialize(judged.rows))
-            rejected = replace_table(rejected, quarantine)
-            return Checked(_store(valid, table, fields, notes), rejected)
+            stored = Judged(materialize(judged.rows))
+            _require_enough_valid(stored, most_rejected_percent)
+            rejected = replace_table(stored.rejected, quarantine)
+            return Checked(_store(stored.valid, table, fields, notes), rejected)
 
     draft = versions.draft()
     routed = with_defaults(judged.rows.withColumn("verdict", judged.verdict), _UNSORTED_ROUTING)
@@ -198,6 +236,8 @@ def store_judged(
     rejects = judged.rows.limit(0)
     if files.exists(spark, versions.folder_of(rejected)):
         rejects = spark.read.schema(rejects.schema).parquet(versions.folder_of(rejected))
+    written = spark.read.schema(judged.rows.schema).parquet(versions.folder_of(valid))
+    _require_enough_valid(Judged(written.union(rejects)), most_rejected_percent)
 
     if is_path(quarantine) and (own := _versioned(spark, quarantine)):
         rejects = write_version(Judged(rejects).rejected, own, awaits=versions.commit_path(valid))

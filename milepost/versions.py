@@ -9,7 +9,7 @@ expired is written over by a later one. One writer works on a table at a time.
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ from milepost.limits import VERSIONS_KEPT
 class Version:
     """A version lies in ``part`` of the folder ``slot``, and expires those before ``oldest``.
 
-    One that ``awaits`` another table's commit counts only once that commit exists.
+    One that ``awaits`` another table's commit counts only once that commit exists. One that
+    ``restores`` an earlier version shares its files.
     """
 
     number: int
@@ -34,6 +35,7 @@ class Version:
     schema: str = ""
     label: str = ""
     awaits: str = ""
+    restores: int | None = None
 
 
 class VersionedTable:
@@ -69,13 +71,24 @@ class VersionedTable:
     def current(self) -> Version | None:
         return next(self._newest_first(), None)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current version, or of the one with this number."""
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or the readable one with this number."""
         for version in self._newest_first():
             if number in (None, version.number):
-                return self.rows_of(version)
+                return version
         raise LookupError(f"{self.root} has no readable version {number or 'yet'}.")
 
+    def read(self, number: int | None = None) -> DataFrame:
+        return self.rows_of(self.version(number))
+
+    def companion(self, table: "VersionedTable", version: Version) -> Version:
+        """The last version that was committed together with another table, up to one of its own."""
+        commit = table.commit_path(version)
+        for own in self._newest_first():
+            if own.awaits.startswith(f"{table.root}/_versions/") and own.awaits <= commit:
+                return own
+        raise LookupError(f"{self.root} has nothing for version {version.number} of {table.root}.")
+
     def rows_of(self, version: Version, more_columns: Sequence = ()) -> DataFrame:
         columns = [*StructType.fromJson(json.loads(version.schema)), *more_columns]
         return self.spark.read.schema(StructType(columns)).parquet(self.folder_of(version))
@@ -94,5 +107,11 @@ class VersionedTable:
         kept = [*(version.number for version in readable), number][-self.keep :]
         return Version(number, slot, kept[0], uuid.uuid4().hex)
 
+    def revival(self, old: Version, awaits: str = "") -> Version:
+        """The next version, with the files of a readable one. Its commit expires no other."""
+        draft, oldest = self.draft(), self.version().oldest
+        identity = {"number": draft.number, "token": draft.token, "oldest": oldest}
+        return replace(old, **identity, awaits=awaits, restores=old.number)
+
     def commit(self, version: Version) -> None:
         files.publish_text(self.spark, self.commit_path(version), json.dumps(asdict(version)))

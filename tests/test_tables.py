@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from milepost import files
 from milepost.jobs import crashes, waybills
+from milepost.jobs.table_versions import report_table_history, restore_table
 from milepost.schemas.crashes import STATE_FIELDS
 from milepost.sinks import tables
-from milepost.sinks.tables import replace_table, store_judged, update_table
+from milepost.sinks.tables import RefusedLoad, replace_table, store_judged, update_table
 from milepost.sources import fixed_width
 from milepost.sources.delimited import parse_delimited
 from milepost.sources.lines import LINE_SCHEMA
@@ -106,6 +107,60 @@ def test_one_commit_makes_table_and_quarantine_current(spark, tmp_path, monkeypa
     assert load("bad") == [0, 1]
 
 
+def test_a_load_with_too_many_rejects_changes_nothing(spark, table, tmp_path):
+    quarantine = str(tmp_path / "rejects")
+
+    def load(*records: str) -> int:
+        lines, reads = _counted_lines(spark, list(records))
+        judged = parse_delimited(lines, STATE_FIELDS)
+        store_judged(judged, table, quarantine, STATE_FIELDS, most_rejected_percent=50)
+        return reads.value
+
+    assert load("1,Northia", "x,Southia") == 2
+    with pytest.raises(RefusedLoad, match="1 records are valid and 2 are rejected.*bad_value"):
+        load("2,Eastia", "y,Westia", "z,Westia")
+    with pytest.raises(RefusedLoad, match="0 records are valid"):
+        load()
+    assert rows(scan_table(spark, table, ["statename"])) == [("Northia",)]
+    assert rows(scan_table(spark, quarantine, ["line"])) == [("x,Southia",)]
+
+
+@pytest.mark.parametrize("table", ["path", "catalog"], indirect=True)
+def test_a_restored_version_outlives_the_one_whose_files_it_shares(spark, table, tmp_path):
+    replace_table(spark.range(1), table)
+    replace_table(spark.range(2).toDF("renamed"), table)
+    restore_table(spark, table, 1)
+    assert rows(scan_table(spark, table, ["id"])) == [(0,)]
+    history = report_table_history(spark, table, str(tmp_path / "history"))
+    assert rows(history.where("committed_at <= now()").drop("label", "committed_at")) == [
+        (1, None, 1, False),
+        (2, None, 2, False),
+        (3, 1, 1, True),
+    ]
+
+    replace_table(spark.range(4), table)
+    with pytest.raises(Exception, match="broken"):
+        replace_table(_failing(spark), table)
+    assert rows(scan_table(spark, table, version=3)) == [(0,)]
+    with pytest.raises(LookupError):
+        restore_table(spark, table, 2)
+
+
+def test_one_commit_restores_table_and_quarantine(spark, tmp_path, monkeypatch):
+    table, quarantine = places = str(tmp_path / "table"), str(tmp_path / "rejects")
+    for lines in (["1,Northia", "bad"], ["bad", "worse"]):
+        store_judged(parse_delimited(lines_df(spark, lines), STATE_FIELDS), *places, [])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "_commit", Mock(side_effect=InterruptedError))
+        restore_table(spark, table, 1, quarantine)
+    assert [scan_table(spark, place).count() for place in places] == [0, 2]
+    for version, counts in [(1, [1, 1]), (2, [0, 2]), (3, [1, 1])]:
+        restore_table(spark, table, version, quarantine)
+        assert [scan_table(spark, place).count() for place in places] == counts
+    with pytest.raises(ValueError, match="plain table"):
+        restore_table(spark, table, 1, f"{quarantine}.parquet")
+
+
 def test_replace_drops_old_rows_only_when_allowed(spark, table):
     replace_table(spark.range(5), table, drop_existing=False)
     with pytest.raises(AnalysisException):
