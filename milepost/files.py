@@ -78,6 +78,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When the file was last written, in epoch milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()

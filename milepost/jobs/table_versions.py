@@ -13,30 +13,30 @@ from milepost.versions import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_HISTORY_SCHEMA = """version int, label string, restores int, row_count bigint, is_current boolean,
+    committed_at timestamp"""
+
 
 def table_history(versions: VersionedTable) -> DataFrame:
-    """``version, label, restores, row_count, is_current, committed_at`` of each readable one."""
-    current = versions.version()
-    listed = files.children(versions.spark, versions.commit_path(current).rpartition("/")[0])
-    times = {status.path: status.modified for status in listed}
+    """One row per readable version, with the number of the one that it ``restores``, if any."""
+    spark, readable = versions.spark, versions.versions()
 
     def described(version: Version) -> DataFrame:
-        return versions.rows_of(version).agg(
-            F.lit(version.number).alias("version"),
-            F.lit(version.label or None).cast("string").alias("label"),
-            F.lit(version.restores).cast("int").alias("restores"),
-            F.count("*").alias("row_count"),
-            F.lit(version == current).alias("is_current"),
-            F.timestamp_millis(F.lit(times[versions.commit_path(version)])).alias("committed_at"),
-        )
+        committed = F.timestamp_millis(F.lit(files.modified(spark, versions.commit_path(version))))
+        facts = map(F.lit, (version.number, version.label or None, version.restores))
+        is_current = F.lit(version is readable[-1])
+        return versions.rows_of(version).agg(*facts, F.count("*"), is_current, committed)
 
-    known = [version for version in versions.versions() if version.number <= current.number]
-    return reduce(DataFrame.union, map(described, known))
+    nothing = spark.createDataFrame([], _HISTORY_SCHEMA).limit(0)
+    return reduce(DataFrame.union, map(described, readable), nothing)
 
 
 def report_table_history(spark: SparkSession, table: str, report: Table) -> DataFrame:
     """Store which versions of a table can be read, with their sizes and the times of commit."""
-    return replace_table(table_history(versions_of(spark, table)), report)
+    versions = versions_of(spark, table)
+    if not versions.is_begun():
+        raise LookupError(f"{table} is no versioned table.")
+    return replace_table(table_history(versions), report)
 
 
 def restore_table(spark: SparkSession, table: str, version: int, quarantine: str = "") -> DataFrame:

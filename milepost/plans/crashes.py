@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.jobs import crashes as jobs
+from milepost.jobs.table_versions import table_history
 from milepost.operators import crashes, linkage
 from milepost.plans import inputs
 from milepost.schemas.crashes import STATE_FIELDS
 from milepost.sinks.tables import replace_table
 from milepost.sources.delimited import load_delimited
 from milepost.sources.lines import LINE_KEY
+from milepost.sources.tables import versions_of
 from milepost.workspace import new_path
 
 
@@ -57,6 +59,15 @@ def crash_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, changes)
 
 
+def crash_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a version of the crash table per release, and count the cases that each one holds."""
+    table = new_path(spark, "versions")
+    jobs.publish_crash_releases(spark, inputs.path(data_dir, "crash_lines"), table)
+    return table_history(versions_of(spark, table)).selectExpr(
+        "version", "int(label) AS release_no", "row_count AS cases", "is_current"
+    )
+
+
 def crash_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each year's crashes do or do not get a date and time."""
     return crashes.time_audit(inputs.crashes(spark, data_dir))

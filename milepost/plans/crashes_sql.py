@@ -111,3 +111,11 @@ SELECT release_no, year, st_case, if(was IS NULL, 'added', 'restated') AS change
 FROM (
     SELECT *, lag(now) OVER (PARTITION BY year, st_case ORDER BY release_no) AS was FROM statements)
 WHERE now IS DISTINCT FROM was"""
+
+CRASH_TABLE_HISTORY = f"""WITH {CRASHES},
+firsts AS (SELECT min(release_no) AS release_no, st_case FROM crashes GROUP BY year, st_case)
+SELECT (row_number() OVER in_order)::INT AS version, release_no,
+    (sum(count(st_case)) OVER in_order)::BIGINT AS cases,
+    lead(release_no) OVER in_order IS NULL AS is_current
+FROM (SELECT DISTINCT release_no FROM crash_lines) LEFT JOIN firsts USING (release_no)
+GROUP BY release_no WINDOW in_order AS (ORDER BY release_no)"""
