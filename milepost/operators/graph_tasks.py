@@ -3,10 +3,12 @@
 import heapq
 import sys
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with the task, so executors need not have the package installed.
@@ -15,10 +17,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Multiplying by this gives a greater double.
 LEAST_GROWTH = 1 + sys.float_info.epsilon
 
+# Tasks work on numbers, and spell out only about this many nodes at a time.
+_NODES_PER_BATCH = 2**15
+
 
 def least_connected(one_end: np.ndarray, other_end: np.ndarray, count: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
-    label = np.arange(count)
+    label = np.arange(count, dtype=one_end.dtype)
     while (apart := label[one_end] != label[other_end]).any():
         one_end, other_end = label[one_end[apart]], label[other_end[apart]]
         np.minimum.at(label, np.maximum(one_end, other_end), np.minimum(one_end, other_end))
@@ -47,61 +52,160 @@ def _number_by_first_appearance(nodes: pa.Array) -> np.ndarray:
     return numbers
 
 
+def _in_batches(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_NODES_PER_BATCH, len(values), _NODES_PER_BATCH))
+
+
+def _take(nodes: pa.ChunkedArray, places: np.ndarray) -> pa.Array:
+    """The nodes at some places. Arrow's own ``take`` would first copy all chunks into one."""
+    order = np.argsort(places)
+    starts = np.cumsum([0, *map(len, nodes.chunks[:-1])])
+    by_chunk = np.split(places[order], np.searchsorted(places[order], starts[1:]))
+    taken = [chunk.take(own - start) for chunk, own, start in zip(nodes.chunks, by_chunk, starts)]
+    return pa.concat_arrays(taken).take(np.argsort(order))
+
+
+def _number_by_rank(ranks: list[pa.Array]) -> np.ndarray:
+    known = np.concatenate(ranks)
+    known.sort()
+    known = known[np.append(True, known[1:] != known[:-1])]
+    return np.concatenate([np.searchsorted(known, own).astype(np.int32) for own in ranks])
+
+
+def _one_place_each(number: np.ndarray) -> np.ndarray:
+    place = np.empty(number.max() + 1, dtype=np.int32)
+    place[number] = np.arange(len(number), dtype=np.int32)
+    return place
+
+
+def _leaders_in_piece(edges: pa.Table) -> Iterator[pa.RecordBatch]:
+    size = edges.num_rows
+    ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
+    number = _number_by_rank(edges["src_rank"].chunks + edges["dst_rank"].chunks)
+    place = _one_place_each(number)
+    for batch, own in enumerate(_in_batches(number)):
+        given = ends.slice(batch * _NODES_PER_BATCH, len(own)).combine_chunks()
+        if not given.equals(_take(ends, place[own])):
+            # Two nodes drew the same rank, so only their values tell them apart.
+            by_rank = np.argsort(number)
+            number[by_rank] = _number_by_first_appearance(_take(ends, by_rank))
+            place = _one_place_each(number)
+            break
+    leader = least_connected(number[:size], number[size:], len(place))
+    is_source = np.zeros(len(place), dtype=bool)
+    is_source[number[:size]] = True
+    for sources in _in_batches(np.flatnonzero(is_source)):
+        columns = [_take(ends, place[sources]), _take(ends, place[leader[sources]])]
+        yield pa.record_batch(columns, names=["node", "component"])
+
+
 def elect_leaders(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """For each ``src``, the lowest-ranked node that the edges in its piece connect it to."""
-    for edges in _pieces(batches, rows):
-        size = edges.num_rows
-        ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks)
-        by_rank = np.argsort(np.concatenate([edges["src_rank"], edges["dst_rank"]]))
-        number = np.empty(2 * size, dtype=np.int64)
-        number[by_rank] = _number_by_first_appearance(ends.take(by_rank))
-        place = np.unique(number, return_index=True)[1]
-        leader = least_connected(number[:size], number[size:], len(place))
-        sources = np.unique(number[:size])
-        columns = [ends.take(place[sources]), ends.take(place[leader[sources]])]
-        yield pa.record_batch(columns, names=["node", "component"])
+    # No variable names a piece, so that each is freed before the next is read.
+    for leaders in map(_leaders_in_piece, _pieces(batches, rows)):
+        yield from leaders
 
 
-def _search(arcs: list[list[tuple[int, float, int]]], origin: int, targets: set[int]) -> dict:
-    """Dijkstra's search, stopped once all targets are settled: node -> (miles, previous node).
+class _Island:
+    """Two-way links in flat arrays, and Dijkstra's search from one origin at a time.
 
     Equal miles are decided by the id of the link from the previous node.
     """
-    settled, queue = {}, [(0.0, 0, -1, origin)]
-    while targets:
-        miles, _, previous, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled[node] = (miles, previous)
-        targets.discard(node)
-        least = miles * LEAST_GROWTH
-        for neighbor, length, link_id in arcs[node]:
-            if neighbor not in settled:
-                heapq.heappush(queue, (max(miles + length, least), link_id, node, neighbor))
-    return settled
-
-
-def route_trips(trips: pd.DataFrame, links: pd.DataFrame, *, with_stops: bool) -> pd.DataFrame:
-    """The ``miles`` and ``stops`` of trips over the two-way links of their island."""
-    names = pd.Index(sorted({*links["src"], *links["dst"]}))
-    src, dst = names.get_indexer(links["src"]), names.get_indexer(links["dst"])
-    arcs = [[] for _ in names]
-    for a, b, *link in zip(*[own.tolist() for own in (src, dst, links["miles"], links["link_id"])]):
-        arcs[a].append((b, *link))
-        arcs[b].append((a, *link))
-
-    wanted = {}
-    origins, ends = names.get_indexer(trips["origin"]), names.get_indexer(trips["destination"])
-    for origin, end in zip(origins.tolist(), ends.tolist()):
-        wanted.setdefault(origin, []).append(end)
-    name_of, routes = names.tolist(), []
-    for origin, destinations in wanted.items():
-        settled = _search(arcs, origin, set(destinations))
-        for end in destinations:
-            node, stops = end, []
-            while with_stops and node >= 0:
-                stops.append(name_of[node])
-                node = settled[node][1]
-            routes.append((name_of[origin], name_of[end], settled[end][0], stops[::-1] or None))
-    found = pd.DataFrame(routes, columns=["origin", "destination", "miles", "stops"])
-    return found.assign(island=links["island"].iloc[0])
+
+    def __init__(self, links: pa.Table):
+        ends = pa.chunked_array(links["src"].chunks + links["dst"].chunks)
+        self.names = pc.unique(ends).sort()
+        number, count = self.numbers(ends), len(self.names)
+        arcs = np.argsort(number, kind="stable").astype(np.int32)
+        link = arcs % links.num_rows
+        precedence = pc.rank(links["link_id"], tiebreaker="dense").to_numpy().astype(np.int32)
+        # Memory views hand out single values much faster than NumPy does.
+        self._arcs = [
+            memoryview(np.append(0, np.cumsum(np.bincount(number)))),
+            memoryview(np.roll(number, links.num_rows)[arcs]),
+            memoryview(links["miles"].to_numpy()[link]),
+            memoryview(precedence[link]),
+        ]
+        self._miles = memoryview(np.empty(count))
+        self._previous = memoryview(np.empty(count, dtype=np.int32))
+        self._settled_in = memoryview(np.zeros(count, dtype=np.int32))
+        self._search, self._origin, self._queue = 0, None, []
+
+    def numbers(self, names: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(names, self.names).to_numpy()
+
+    def miles(self, origin: int, end: int) -> float:
+        """Search until ``end`` is settled. A search from the same origin as before goes on."""
+        if origin != self._origin:
+            self._search += 1
+            self._origin, self._queue = origin, [(0.0, 0, -1, origin)]
+        first_arc, neighbors, lengths, precedence = self._arcs
+        search, settled_in, queue = self._search, self._settled_in, self._queue
+        while settled_in[end] != search:
+            miles, _, previous, node = heapq.heappop(queue)
+            if settled_in[node] == search:
+                continue
+            settled_in[node], self._miles[node], self._previous[node] = search, miles, previous
+            least = miles * LEAST_GROWTH
+            for arc in range(first_arc[node], first_arc[node + 1]):
+                if settled_in[neighbor := neighbors[arc]] != search:
+                    farther = max(miles + lengths[arc], least)
+                    heapq.heappush(queue, (farther, precedence[arc], node, neighbor))
+        return self._miles[end]
+
+    def stops(self, end: int) -> list[int]:
+        """The way from the latest origin to a settled node."""
+        stops = []
+        while end >= 0:
+            stops.append(end)
+            end = self._previous[end]
+        return stops[::-1]
+
+
+def _routes(island: _Island, trips: pa.RecordBatch, with_stops: bool) -> Iterator[pa.RecordBatch]:
+    numbers = island.numbers(pa.chunked_array([trips["src"], trips["dst"]]))
+    miles, stops, offsets = [], [], [0]
+    for done, (origin, end) in enumerate(zip(*numbers.reshape(2, -1).tolist()), 1):
+        miles.append(island.miles(origin, end))
+        if with_stops:
+            stops += island.stops(end)
+        offsets.append(len(stops))
+        if len(stops) >= _NODES_PER_BATCH or done == trips.num_rows:
+            routed = trips[done - len(miles) : done]
+            names = island.names.take(pa.array(stops, pa.int32()))
+            found = {
+                "island": routed["island"],
+                "origin": routed["src"],
+                "destination": routed["dst"],
+                "miles": pa.array(miles, pa.float64(), from_pandas=True),
+                "stops": pa.ListArray.from_arrays(offsets, names),
+            }
+            yield pa.RecordBatch.from_pydict(found)
+            miles, stops, offsets = [], [], [0]
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever a key changes."""
+    for batch in filter(len, batches):
+        changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+        cuts = np.flatnonzero(np.any(changes, axis=0)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch[start:end]
+
+
+def route_trips(batches: Iterator[pa.RecordBatch], with_stops: bool) -> Iterator[pa.RecordBatch]:
+    """The ``miles`` and ``stops`` of trips over the two-way links of their island.
+
+    Under each ``island, share`` come first the links and then the rows marked ``is_trip``, sorted
+    by ``src``. Only one island's links are held; trips and routes pass through in batches.
+    """
+    keys = ["island", "share", "is_trip"]
+    groups = groupby(_runs(batches, keys), lambda run: [run[key][0].as_py() for key in keys])
+    for (*_, is_trip), runs in groups:
+        if not is_trip:
+            # The last island is let go before the next is read.
+            island = None
+            island = _Island(pa.Table.from_batches(runs))
+        else:
+            for trips in runs:
+                yield from _routes(island, trips, with_stops)

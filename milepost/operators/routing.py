@@ -14,7 +14,7 @@ where the trip ends.
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.limits import EDGES_PER_TASK, SEARCHES_PER_TASK
@@ -94,16 +94,24 @@ def _search_in_tasks(
     copies = F.least(F.ceil(F.col("searches") / SEARCHES_PER_TASK.of(spark)), F.lit(cores))
     shares = sizes.select("island", copies.alias("shares"))
 
-    def by_share(rows: DataFrame, share: Column) -> GroupedData:
+    def by_share(rows: DataFrame, share: Column, is_trip: bool) -> DataFrame:
         shared = lookup_join(rows, shares, ["island"]).select(*rows.columns, share.alias("share"))
-        # The searches cost far more than their bytes suggest, so the task count is fixed.
-        return shared.repartition(2 * cores, "island", "share").groupBy("island", "share")
+        ends = {end: F.col(end).cast("string") for end in ("src", "dst")}
+        return shared.withColumns({**ends, "is_trip": F.lit(is_trip)})
 
     # Trips from one origin share a search. There are no more of them than the island has points.
-    own_share = F.pmod(F.hash("origin"), "shares")
+    own_share = F.pmod(F.hash("src"), "shares")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    paired = by_share(trips, own_share).cogroup(by_share(links, every_share))
-    return paired.applyInPandas(partial(route_trips, with_stops=with_stops), _ROUTES)
+    trips = by_share(trips.toDF("island", "src", "dst"), own_share, True)
+    links = by_share(links.withColumn("miles", F.col("miles").cast("double")), every_share, False)
+    # The searches cost far more than their bytes suggest, so the task count is fixed. The rows are
+    # sorted instead of grouped, because a group's trips and routes would all be held at once.
+    return (
+        links.unionByName(trips, allowMissingColumns=True)
+        .repartition(2 * cores, "island", "share")
+        .sortWithinPartitions("island", "share", "is_trip", "src")
+        .mapInArrow(partial(route_trips, with_stops=with_stops), _ROUTES)
+    )
 
 
 def _search_by_joins(trips: DataFrame, links: DataFrame, with_stops: bool) -> DataFrame:

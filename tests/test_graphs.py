@@ -1,13 +1,15 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milepost.limits import BROADCAST_BYTES, EDGES_PER_TASK, SEARCHES_PER_TASK
 from milepost.operators.components import connected_components
-from milepost.operators.graph_tasks import least_connected
+from milepost.operators.graph_tasks import elect_leaders, least_connected, route_trips
 from milepost.operators.routing import shortest_routes
 from tests.brute_force import distances_from, groups, groups_by_label
 
@@ -90,3 +92,80 @@ def test_ties_go_to_the_lesser_link_from_the_start(spark, set_limit, edges_per_t
         spark.createDataFrame([("N", *link, n) for n, link in enumerate(links)], LINKS),
     )
     assert {route[:3]: "".join(route.stops) for route in routes.collect()} == best
+
+
+def rows_and_peak_bytes(batches) -> tuple[int, int]:
+    """Run a task's step to its end: its rows, and the most memory that it took beyond its input."""
+    rows, arrow_peak, arrow_before = 0, 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for batch in batches:
+            rows += batch.num_rows
+            arrow_peak = max(arrow_peak, pa.total_allocated_bytes() - arrow_before)
+        return rows, tracemalloc.get_traced_memory()[1] + arrow_peak
+    finally:
+        tracemalloc.stop()
+
+
+def ranked_edges(src: np.ndarray, dst: np.ndarray, rank: np.ndarray) -> pa.Table:
+    nodes = pa.array([{"network": "N", "point": f"p{n:08}"} for n in range(len(rank))])
+    columns = [nodes.take(src), nodes.take(dst), rank[src], rank[dst]]
+    return pa.table(columns, names=["src", "dst", "src_rank", "dst_rank"])
+
+
+def test_electing_leaders_takes_less_memory_than_the_edges():
+    chance = np.random.default_rng(5)
+    src, dst = chance.integers(300_000, size=(2, 300_000))
+    edges = ranked_edges(src, dst, chance.permutation(300_000))
+    rows, peak = rows_and_peak_bytes(elect_leaders(iter(edges.to_batches(10_000)), len(edges)))
+    assert rows == len(set(src))
+    assert peak < edges.nbytes
+
+
+@pytest.mark.parametrize("ranks", [2**62, 1000], ids=["own ranks", "shared ranks"])
+def test_leaders_are_the_lowest_ranked_connected_nodes(ranks):
+    chance = np.random.default_rng(6)
+    (src, dst), rank = chance.integers(120_000, size=(2, 45_000)), chance.choice(ranks, 120_000)
+    batches = ranked_edges(src, dst, rank).to_batches(7_000)
+    elected = pa.Table.from_batches(elect_leaders(iter(batches), len(src))).to_pylist()
+    leaders = [[int(end["point"][1:]) for end in row.values()] for row in elected]
+    group_of = {node: group for group in groups(range(120_000), zip(src, dst)) for node in group}
+    assert sorted(node for node, _ in leaders) == sorted(set(src))
+    assert len({leader for _, leader in leaders}) == len({group_of[node] for node in src})
+    for node, leader in leaders:
+        assert leader in group_of[node]
+        assert rank[leader] == min(rank[other] for other in group_of[node])
+
+
+def test_routing_memory_does_not_grow_with_the_trips():
+    def peak_for(origins: int) -> int:
+        links = [("I", 0, False, f"p{n}", f"p{n + 1}", 1.0, n) for n in range(400)]
+        ends = [(f"p{a}", f"p{b}") for a in range(origins) for b in range(300, 400)]
+        trips = [("I", 0, True, *pair, None, None) for pair in ends]
+        names = ["island", "share", "is_trip", "src", "dst", "miles", "link_id"]
+        batches = pa.table(list(zip(*links, *trips)), names=names).to_batches(1000)
+        rows, peak = rows_and_peak_bytes(route_trips(iter(batches), with_stops=True))
+        assert rows == len(trips)
+        return peak
+
+    few, many = peak_for(5), peak_for(50)
+    assert many < 1.5 * few
+
+
+def test_routes_hold_when_islands_and_searches_span_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    session.conf.set(SEARCHES_PER_TASK.key, "1")
+    chance = random.Random(7)
+    lines = {f"N{n}": "".join(chance.sample("abcdef", 6)) for n in range(30)}
+    links, expected = [], []
+    for name, line in lines.items():
+        links += [(name, line[n], line[n + 1], 1.0, n) for n in range(5)]
+        ways = [line[a : b + 1] for a in range(6) for b in range(a + 1, 6)]
+        expected += [(name, way[0], way[-1], len(way) - 1.0, list(way)) for way in ways]
+    trips = [route[:3] for route in expected]
+    routes = shortest_routes(
+        session.createDataFrame(trips, ["network", "origin", "destination"]),
+        session.createDataFrame(links, LINKS),
+    )
+    assert sorted(map(tuple, routes.collect())) == sorted(expected)
