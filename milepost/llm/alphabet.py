@@ -4,6 +4,9 @@ Every word is a symbol of its own, so the vocabulary grows with the corpus. The
 last level of back-off, which makes unseen shouting and stray marks cost more than unseen prose.
 A word that merely repeats the one before becomes a special symbol with each further repeat, since
 a model of words alone finds "the the the" all too likely.
+
+A shape costs more to work out than a hash. So n-grams are counted and looked up by the *keys* of
+their words, which tell the same words apart as symbols do but hold no shape.
 """
 
 import math
@@ -13,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from milepost.llm.hashing import STEP, hash_strings, mix
+from milepost.llm.hashing import STEP, hash_spans, mix
 from milepost.llm.ragged import Ragged
-from milepost.llm.text import number_words
+from milepost.llm.tallies import numbered, opens_run
+from milepost.llm.text import locate_words
 
 _REPEATS = 8
 _LENGTH_STEPS = [1, 5, 9]
@@ -56,10 +60,42 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return np.ravel_multi_index(traits, _SHAPES)
 
 
+def _keys(pieces: Ragged, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each located word, and the places of those that repeat the word before."""
+    hashes = hash_spans(pieces.values, pieces.offsets[:-1:2], pieces.offsets[1::2])
+    # N-grams travel with the keys of their words, and an empty last byte takes no room there.
+    keys = (hashes >> 9 << 8).view(np.int64)
+    fresh = np.append(opens_run(keys), True)
+    fresh[offsets] = True
+    repeats = np.flatnonzero(~fresh)
+    runs = Ragged(repeats, np.flatnonzero(np.append(fresh[repeats - 1], True)))
+    keys[repeats] = _SPECIAL[np.minimum(runs.positions() + 1, _REPEATS)]
+    return keys, repeats
+
+
+def word_keys(texts: pa.Array) -> Ragged:
+    """One key, never negative, for each word between white space."""
+    pieces, offsets = locate_words(texts)
+    return Ragged(_keys(pieces, offsets)[0], offsets)
+
+
+def keys_and_symbols(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """:func:`word_keys` and :func:`word_symbols` in one reading."""
+    pieces, offsets = locate_words(texts)
+    keys, repeats = _keys(pieces, offsets)
+    distinct, numbers = numbered(keys)
+    example = np.empty(len(distinct), dtype=np.intp)
+    example[numbers] = np.arange(len(keys))
+    # Words are fetched faster in the order of the text.
+    example.sort()
+    words = pieces.to_binary().take(2 * example).view(pa.large_string())
+    of_word = distinct & ~SHAPE_MASK
+    of_word[numbers[example]] |= _FIRST_WORD_SHAPE + _shapes(words)
+    symbols = of_word.take(numbers)
+    symbols[repeats] = keys[repeats]
+    return Ragged(keys, offsets), Ragged(symbols, offsets)
+
+
 def word_symbols(texts: pa.Array) -> Ragged:
     """One symbol, never negative, for each word between white space."""
-    words, numbers = number_words(texts)
-    of_word = _symbols(hash_strings(Ragged.of_binary(words)), _FIRST_WORD_SHAPE + _shapes(words))
-    repeat = Ragged.of_sizes(numbers.values, numbers.runs()[1]).positions()
-    of_repeat = _SPECIAL[np.minimum(repeat, _REPEATS)]
-    return numbers.with_values(np.where(repeat > 0, of_repeat, of_word[numbers.values]))
+    return keys_and_symbols(texts)[1]

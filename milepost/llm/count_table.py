@@ -28,7 +28,7 @@ from milepost.llm.ragged import Ragged
 from milepost.llm.tallies import PARCELS, Tally
 from milepost.settings import NO_CHECKSUM_FILES, releasing_shuffles
 from milepost.sinks.bucketed import BucketedFolder
-from milepost.workspace import materialize, new_path
+from milepost.workspace import materialize, new_path, scratch_scope
 
 _SHARDS_PER_BUCKET = 2
 
@@ -44,6 +44,12 @@ _AS_PACKED = {"compression": "none", "parquet.enable.dictionary": "false", **NO_
 # Even an empty text has n-grams, which weigh about as much as this many bytes of text.
 _BYTES_PER_ROW = 16
 
+# Whole texts are scored in runs of about this many places, which fit the processor's cache.
+_PLACES_PER_RUN = 2**13
+
+# Passes share a scan by putting its texts aside. With fewer scans, those would take too much room.
+_FEWEST_SCANS = 4
+
 # By kind, a key for every place in some texts, or the columns that the table has under those keys.
 Keys = Mapping[int, np.ndarray]
 Counts = Mapping[int, list[np.ndarray]]
@@ -57,6 +63,9 @@ class Scorer(Protocol):
     widths: Mapping[int, int]
     outputs: str
 
+    def keys(self, texts: pa.Array) -> Keys:
+        """The same keys as :meth:`read` gives."""
+
     def read(self, texts: pa.Array) -> tuple[Ragged, Keys]:
         """The symbols of the texts, and the keys of each."""
 
@@ -81,29 +90,19 @@ def _signed(requests: pa.Table, asker: pa.Table, name: str) -> pa.Table:
 
 
 def _ask(block: pa.Table, scorer: Scorer, deal: Callable) -> pa.Table:
-    _, keys = scorer.read(block["text"].combine_chunks())
-    ordered = {kind: np.sort(own) for kind, own in keys.items()}
-    distinct = [(kind, Tally(own[tallies.opens_run(own)])) for kind, own in ordered.items()]
+    keys = scorer.keys(block["text"].combine_chunks())
+    distinct = [(kind, Tally(tallies.distinct(own))) for kind, own in keys.items()]
     return _signed(deal(distinct), block, "block")
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the place of each key among them."""
-    order = np.argsort(keys)
-    opens, places = tallies.opens_run(keys[order]), np.empty(len(keys), dtype=np.intp)
-    places[order] = np.cumsum(opens) - 1
-    return keys[order[opens]], places
-
-
-def _stocked(stock: pa.Table, kind: int, wanted: np.ndarray, width: int) -> np.ndarray:
+def _stocked(stock: pa.Table, kind: int, wanted: np.ndarray, width: int) -> list[np.ndarray]:
     """The columns that a shard has under some sorted keys."""
-    counts = np.zeros((width, len(wanted)), dtype=np.int64)
+    counts, find = np.zeros((width, len(wanted)), dtype=np.int64), tallies.finder(wanted)
     for keys, columns in tallies.opened(stock, kind):
-        nearest = np.searchsorted(wanted[:-1], keys)
-        hits = np.flatnonzero(wanted[nearest] == keys)
+        hits, places = find(keys)
         for total, column in zip(counts, columns):
-            total[nearest[hits]] += tallies.unpack(column, len(keys), hits)
-    return counts
+            np.add.at(total, places, tallies.unpack(column, len(keys), hits).astype(np.int64))
+    return [total.astype(np.min_scalar_type(total.max())) for total in counts]
 
 
 def _received(answers: pa.Table, kind: int) -> list[np.ndarray]:
@@ -119,10 +118,10 @@ def _answer(requests: pa.Table, counts_of: Callable) -> pa.Table:
     requests, answers = requests.sort_by("kind"), []
     for kind in tallies.kinds(requests):
         asked = [keys for keys, _ in tallies.opened(requests, kind)]
-        wanted, places = _numbered(np.concatenate(asked))
+        wanted, places = tallies.numbered(np.concatenate(asked))
         counts = counts_of(kind, wanted)
-        for own in Ragged.of_sizes(places, [len(keys) for keys in asked]):
-            answers.append([tallies.pack(column[own]) for column in counts])
+        for own in Ragged.of_sizes(places.astype(np.intp), [len(keys) for keys in asked]):
+            answers.append([tallies.pack(column.take(own)) for column in counts])
     place = requests.schema.get_field_index("columns")
     return requests.set_column(place, "columns", pa.array(answers, pa.list_(pa.binary())))
 
@@ -136,12 +135,18 @@ def _handed_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _score(block: pa.Table, answers: pa.Table, *, scorer: Scorer, names: list[str]) -> pa.Table:
-    (symbols, keys), counts = scorer.read(block["text"].combine_chunks()), {}
+    (symbols, keys), narrow, scores = scorer.read(block["text"].combine_chunks()), {}, []
     for kind, own in keys.items():
-        places = _numbered(own)[1]
-        counts[kind] = [column[places] for column in _received(answers, kind)]
+        places = tallies.numbered(own)[1].astype(np.intp)
+        narrow[kind] = [column.take(places) for column in _received(answers, kind)]
+    cuts = np.flatnonzero(tallies.opens_run(symbols.offsets[:-1] // _PLACES_PER_RUN))
+    for first, last in pairwise([*cuts.tolist(), len(symbols)]):
+        offsets = symbols.offsets[first : last + 1]
+        run = slice(offsets[0], offsets[-1])
+        counts = {kind: [own[run].astype(np.int64) for own in narrow[kind]] for kind in narrow}
+        scores.append(scorer.score(Ragged(symbols.values[run], offsets - run.start), counts))
     carried = block.drop_columns(["lane", "block", "text"])
-    return pa.table([*carried.columns, *scorer.score(symbols, counts)], names)
+    return pa.table([*carried.columns, *map(np.concatenate, zip(*scores))], names)
 
 
 class CountTable:
@@ -228,15 +233,22 @@ class CountTable:
         tasks, lanes = max(cores, blocks // 2), math.ceil(blocks / self.shards / _BLOCKS_PER_SHARD)
         hashed = rows.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(blocks * passes)))
         hashed = hashed.withColumn("lane", F.col("block") % lanes)
-        schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(scorer.outputs)])
-        finish = partial(_score, scorer=scorer, names=schema.names)
+        outputs, results = StructType.fromDDL(scorer.outputs), []
 
-        def one_pass(number: int) -> DataFrame:
-            due = hashed.where(F.col("block").between(number * blocks, (number + 1) * blocks - 1))
+        def one_pass(due: DataFrame) -> DataFrame:
+            schema = StructType([*due.drop("lane", "block", "text").schema, *outputs])
+            finish = partial(_score, scorer=scorer, names=schema.names)
             texts = due.repartition(tasks, "block").distinct().groupBy("block")
             requests = texts.applyInArrow(lambda block: _ask(block, scorer, deal), _REQUESTS)
             answers = self._answers(requests, scorer, lanes, hop=0).repartition(tasks, "block")
             scored = texts.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
-            return materialize(releasing_shuffles(scored))
-
-        return reduce(DataFrame.union, map(one_pass, range(passes)))
+            return releasing_shuffles(scored)
+
+        shared = max(1, passes // _FEWEST_SCANS)
+        for scan, numbers in groupby(range(passes), lambda number: number // shared):
+            with scratch_scope(self.spark) as keep:
+                coming = hashed.where(f"block div {blocks * shared} = {scan}")
+                source = materialize(coming) if shared > 1 else hashed
+                for number in numbers:
+                    results.append(keep(one_pass(source.where(f"block div {blocks} = {number}"))))
+        return reduce(DataFrame.union, results)

@@ -8,6 +8,8 @@ from milepost.llm.ragged import Ragged
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], dtype=np.uint64)
+
 
 def mix(numbers: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers. ``mix(seed + i * STEP)`` is the i-th draw of a stream."""
@@ -25,6 +27,24 @@ def hash_strings(strings: Ragged) -> np.ndarray:
     return strings.with_values(mix(placed * STEP)).sums()
 
 
+def eight_bytes(content: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from each place on as one number, the first byte lowest."""
+    return np.ndarray(max(len(content) - 7, 0), "<u8", content, strides=1)
+
+
+def hash_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of bytes, read eight at a time. Seven more must follow the last span."""
+    eights, sizes = eight_bytes(content), ends - starts
+    heads = eights[starts] & _LOW_BYTES.take(sizes, mode="clip")
+    hashes = mix(heads + sizes.view(np.uint64) * STEP)
+    long = np.flatnonzero(sizes > 8)
+    rest = Ragged.of_repeats((sizes[long] - 1) // 8)
+    back = rest.positions() + 1
+    tails = eights[ends[long][rest.values] - 8 * back]
+    hashes[long] += rest.with_values(mix(tails - back.view(np.uint64) * STEP)).sums()
+    return hashes
+
+
 def hash_windows(rows: Ragged, width: int) -> Ragged:
     """A hash of every ``width`` consecutive values in a row. A shorter row is one window."""
     missing = np.maximum(width - rows.sizes(), 0)

@@ -5,6 +5,7 @@ Single words back off to a guess. It picks a shape by how many distinct words ha
 takes every shape to hold one word more than the model knows in all.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +13,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.alphabet import SHAPE_COUNT, SHAPE_MASK, word_symbols
+from milepost.llm.alphabet import (
+    END,
+    SHAPE_COUNT,
+    SHAPE_MASK,
+    START,
+    keys_and_symbols,
+    word_keys,
+    word_symbols,
+)
 from milepost.llm.count_table import Counts, CountTable, Keys
 from milepost.llm.limits import LOOKUP_PASSES
 from milepost.llm.ngram_counts import Columns, Counting, count_ngrams, ending_keys
 from milepost.llm.ragged import Ragged
 from milepost.llm.tables import whole_text
-from milepost.llm.tallies import Tally
+from milepost.llm.tallies import Tally, distinct
+from milepost.llm.text import LARGE_BLOCK, blocks
+from milepost.settings import releasing_shuffles
+from milepost.workspace import materialize
 
 # For counts of 1, 2 and more, where too little text gives no sensible estimate.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -53,8 +65,12 @@ class _Perplexity:
     def widths(self) -> dict[int, int]:
         return {n: 1 + len(self.root) * (n < len(self.taken)) for n in self.taken}
 
+    def keys(self, texts: pa.Array) -> Keys:
+        return ending_keys(word_keys(texts), len(self.taken))[1]
+
     def read(self, texts: pa.Array) -> tuple[Ragged, Keys]:
-        return ending_keys(word_symbols(texts), len(self.taken))
+        keys, symbols = keys_and_symbols(texts)
+        return symbols.framed([START], [END]), ending_keys(keys, len(self.taken))[1]
 
     def score(self, symbols: Ragged, counts: Counts) -> list[np.ndarray]:
         chance, context = self.guesses[symbols.values[1:] & SHAPE_MASK], self.root
@@ -85,8 +101,21 @@ def _spectrum(ngrams: Tally) -> np.ndarray:
 
 
 def _word_summary(words: Tally) -> np.ndarray:
-    shapes = np.bincount(words.keys[words.columns[0] > 0] & SHAPE_MASK, minlength=SHAPE_MASK + 1)
-    return np.concatenate([_spectrum(words), np.sum(_as_follower(words.columns), axis=1), shapes])
+    return np.concatenate([_spectrum(words), np.sum(_as_follower(words.columns), axis=1)])
+
+
+def _predicted_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, LARGE_BLOCK):
+        symbols = np.append(word_symbols(block["text"]).values, END)
+        yield pa.record_batch({"symbol": distinct(symbols)})
+
+
+def _words_per_shape(texts: DataFrame) -> np.ndarray:
+    """How many distinct symbols have each shape, the end of a text among them."""
+    vocabulary = texts.mapInArrow(_predicted_symbols, "symbol long").distinct()
+    counted = vocabulary.groupBy(F.col("symbol").bitwiseAND(SHAPE_MASK).alias("shape")).count()
+    counts = dict(materialize(releasing_shuffles(counted)).collect())
+    return np.array([counts.get(shape, 0) for shape in range(SHAPE_MASK + 1)])
 
 
 def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
@@ -94,12 +123,12 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     if order < 2:
         raise ValueError("The order must be at least 2.")
     texts = docs.select(whole_text(), F.lit(0).alias("label"))
-    table = count_ngrams(texts, Counting(order, word_symbols, _as_follower))
+    shapes = _words_per_shape(texts)
+    table = count_ngrams(texts, Counting(order, word_keys, _as_follower))
     measures = {1: _word_summary} | dict.fromkeys(range(2, order + 1), _spectrum)
-    totals = dict.fromkeys(measures, np.zeros(8 + SHAPE_MASK + 1)) | table.totals(measures)
+    totals = dict.fromkeys(measures, np.zeros(8)) | table.totals(measures)
     taken = {length: np.array([0, *discounts(*own[:4])]) for length, own in totals.items()}
-    _, root, shapes = np.split(totals[1], [4, 8])
-    known = shapes.sum()
+    root, known = totals[1][4:], shapes.sum()
     guesses = (shapes + 1) / (known + SHAPE_COUNT) / (known + 1)
     return LanguageModel(order, int(known), table, _Perplexity(taken, list(root), guesses))
 

@@ -27,7 +27,8 @@ BYTES_PER_LOOKUP = Limit("spark.milepost.llm.bytesPerLookup", 4 * 2**20)
 PARCELS_PER_TASK = Limit("spark.milepost.llm.parcelsPerTask", 1024)
 
 # A large bigram model is counted, and consulted, in this many passes, so that only a part of the
-# shuffles is on disk at a time. Each further order takes as many again. A pass scans all texts.
+# shuffles is on disk at a time. Each further order takes as many again. A counting pass scans all
+# texts, while several lookup passes may share one scan.
 COUNTING_PASSES = Limit("spark.milepost.llm.countingPasses", 3)
 LOOKUP_PASSES = Limit("spark.milepost.llm.lookupPasses", 6)
 

@@ -4,8 +4,7 @@ A row per n-gram would cost several times its key in a shuffle. A parcel holds a
 for one shard: the keys as differences, and each column in as few bytes as its greatest value needs.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +15,12 @@ _PARCELS = pa.schema(
     {"shard": pa.int32(), "kind": pa.int32(), "size": pa.int32(), "columns": pa.list_(pa.binary())}
 )
 
+# So many that few keys share a slot with a smaller one.
+_SLOTS_PER_KEY = 8
+
+# By number of bytes, the narrowest type that holds them and widens to a signed 64-bit number.
+_CELLS = [np.dtype(name) for name in ("u1", "u1", "<u2", "<u4", "<u4", "<i8", "<i8", "<i8", "<i8")]
+
 
 class Tally(NamedTuple):
     """Distinct keys of 63 evenly spread bits in ascending order, and numbers from 0 up for each."""
@@ -31,32 +36,106 @@ def opens_run(ordered: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return ordered.compress(opens_run(ordered))
+
+
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, which are not negative, in ascending order, and the place that each came from."""
+    # Sorting the leading bits with the place behind them is several times as fast as argsort.
+    place_bits = 2 ** len(keys).bit_length() - 1
+    order = keys & ~place_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= place_bits
+    ordered = keys.take(order)
+    if np.any(ordered[1:] < ordered[:-1]):
+        # Some keys differ only in their last bits. A merge sort makes use of the order so far.
+        exact = np.argsort(ordered, kind="stable")
+        return ordered[exact], order[exact]
+    return ordered, order
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of each key among them."""
+    ordered, order = _in_order(keys)
+    opens, places = opens_run(ordered), np.empty(len(keys), dtype=np.min_scalar_type(len(keys)))
+    places[order] = np.cumsum(opens, dtype=places.dtype) - 1
+    return ordered.compress(opens), places
+
+
+def finder(wanted: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function that tells which of some keys are ``wanted``, and their places among those.
+
+    The wanted keys are distinct and ascending. As keys are evenly spread, the leading bits of most
+    show where they belong, and only the rest need a binary search.
+    """
+    first, last = wanted[0], wanted[-1]
+    shift = (int(last - first) // (_SLOTS_PER_KEY * len(wanted))).bit_length()
+    guide = np.full(((last - first) >> shift) + 1, len(wanted) - 1, np.min_scalar_type(len(wanted)))
+    slots = (wanted - first) >> shift
+    leaders = np.flatnonzero(opens_run(slots))
+    guide[slots[leaders]] = leaders
+
+    def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = guide.take((keys - first) >> shift, mode="clip").astype(np.intp)
+        found = wanted.take(places)
+        further = np.flatnonzero(found < keys)
+        places[further] = np.searchsorted(wanted[:-1], keys[further])
+        found[further] = wanted[places[further]]
+        hits = np.flatnonzero(found == keys)
+        return hits, places[hits]
+
+    return find
+
+
 def tally(keys: np.ndarray, columns: Sequence[np.ndarray], labels: int = 0) -> Tally:
     """Add the columns up by key. The first ``labels`` of them depend on the key, and are kept."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(opens_run(keys[order]))
-    firsts, lasts = order[starts], np.append(starts, len(keys))[1:] - 1
-    running = (np.cumsum(column[order], dtype=np.int64) for column in columns[labels:])
-    sums = [np.diff(total[lasts], prepend=0) for total in running]
-    return Tally(keys[firsts], [*(column[firsts] for column in columns[:labels]), *sums])
+    ordered, order = _in_order(keys)
+    opens = opens_run(ordered)
+    firsts, again = order.compress(opens), np.flatnonzero(~opens)
+    others, places = order.take(again), again - np.arange(1, len(again) + 1)
+    totals = [column.take(firsts).astype(np.int64, copy=False) for column in columns]
+    for total, column in zip(totals[labels:], columns[labels:]):
+        np.add.at(total, places, column.take(others).astype(np.int64, copy=False))
+    return Tally(ordered.compress(opens), totals)
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """The number of bytes that each number needs, and those bytes plane by plane."""
     width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-    cells = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)
+    cell = _CELLS[width]
+    cells = np.ascontiguousarray(numbers, cell).view(np.uint8).reshape(-1, cell.itemsize)
     return bytes([width]) + pa.compress(cells[:, :width].T.copy(), "zstd", asbytes=True)
 
 
-def unpack(packed: pa.Scalar, size: int, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
+def unpack(packed: pa.Scalar, size: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """All numbers or the ``wanted`` ones, in a type that may be too narrow to add them up in."""
     content = packed.as_buffer()
     width = content[0]
     planes = np.frombuffer(pa.decompress(content[1:], width * size, "zstd"), np.uint8)
-    planes = planes.reshape(width, size)[:, wanted]
-    cells = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    for place, plane in enumerate(planes):
-        cells[:, place] = plane
-    return cells.view("<i8").ravel()
+    planes = planes.reshape(width, size) if width else np.zeros((1, size), np.uint8)
+    highest, *lower = (planes if wanted is None else planes.take(wanted, axis=1))[::-1]
+    numbers = highest.astype(_CELLS[width])
+    for plane in lower:
+        numbers <<= 8
+        numbers |= plane
+    return numbers
+
+
+def _pack_keys(keys: np.ndarray) -> list[bytes]:
+    """The upper halves of sorted keys as differences. Their lower halves would not compress."""
+    lower, upper = np.ascontiguousarray(keys, "<i8").view("<u4").reshape(-1, 2).T
+    return [pack(upper[1:] - upper[:-1]), np.concatenate([upper[:1], lower]).tobytes()]
+
+
+def _unpack_keys(steps: pa.Scalar, plain: pa.Scalar) -> np.ndarray:
+    first, lower = np.split(np.frombuffer(plain.as_buffer(), "<u4"), [1])
+    halves = np.empty((len(lower), 2), "<u4")
+    halves[:, 0] = lower
+    np.concatenate([first, unpack(steps, len(lower) - 1)]).cumsum(dtype="u4", out=halves[:, 1])
+    return halves.view("<i8").ravel()
 
 
 def dealt(tallies: Iterable[tuple[int, Tally]], shards: int, span: int = 1) -> pa.Table:
@@ -66,19 +145,22 @@ def dealt(tallies: Iterable[tuple[int, Tally]], shards: int, span: int = 1) -> p
     """
     parcels = []
     for kind, (keys, columns) in tallies:
-        homes = ((keys >> 32) * shards >> 31) // span * span
-        for start, end in pairwise([*np.flatnonzero(opens_run(homes)).tolist(), len(keys)]):
-            own = [np.diff(keys[start:end], prepend=keys[start]), keys[start : start + 1]]
-            own += [column[start:end] for column in columns]
-            parcels.append((homes[start], kind, end - start, [pack(numbers) for numbers in own]))
+        start = 0
+        while start < len(keys):
+            home = (int(keys[start]) * shards >> 63) // span * span
+            greatest = ((min(home + span, shards) << 63) - 1) // shards
+            end = int(keys.searchsorted(greatest, "right"))
+            own = [*_pack_keys(keys[start:end]), *(pack(column[start:end]) for column in columns)]
+            parcels.append((home, kind, end - start, own))
+            start = end
     return pa.Table.from_pylist([dict(zip(_PARCELS.names, row)) for row in parcels], _PARCELS)
 
 
 def opened(parcels: pa.Table, kind: int) -> Iterator[tuple[np.ndarray, list[pa.Scalar]]]:
     """The keys of each parcel of a kind, and its columns, still packed."""
     for row in np.flatnonzero(parcels["kind"].to_numpy() == kind).tolist():
-        steps, first, *columns = parcels["columns"][row]
-        yield np.cumsum(unpack(steps, parcels["size"][row].as_py())) + unpack(first, 1), columns
+        steps, plain, *columns = parcels["columns"][row]
+        yield _unpack_keys(steps, plain), columns
 
 
 def kinds(parcels: pa.Table) -> list[int]:

@@ -7,13 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from milepost.llm.hashing import hash_strings, hash_windows
+from milepost.llm.hashing import eight_bytes, hash_strings, hash_windows
 from milepost.llm.ragged import Ragged
 
 # Work per byte is fastest in blocks that fit the processor's cache. Work per distinct word is
 # cheapest in large blocks, where most words recur.
 SMALL_BLOCK, LARGE_BLOCK = 2**18, 2**23
 
+# White space beyond ASCII, by its number of bytes in UTF-8. These start with C2 or E1 to E3.
+_WIDE_SPACES = {
+    2: [0x85, 0xA0],
+    3: [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
+}
+
 
 def blocks(
     batches: Iterable[pa.RecordBatch], size: int, columns: Sequence[str] = ("text",)
@@ -37,6 +43,30 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(~empty), offsets - np.searchsorted(np.flatnonzero(empty), offsets)
 
 
+def _is_space(content: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 belong to white space. The last seven must be ASCII."""
+    space = (content - 0x09 < 5) | (content - 0x1C < 5)
+    leads = np.flatnonzero((content == 0xC2) | (content - 0xE1 < 3))
+    following = eight_bytes(content)[leads].view(np.int64)
+    for size, points in _WIDE_SPACES.items():
+        encoded = [int.from_bytes(chr(point).encode(), "little") for point in points]
+        space[leads[np.isin(following & (256**size - 1), encoded), None] + np.arange(size)] = True
+    return space
+
+
+def locate_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """As :func:`split_words`, but the words are not copied out one by one.
+
+    They are the even rows of bytes, and the odd rows are the white space after each. A text's last
+    word is followed by at least eight bytes of it.
+    """
+    nothing, gap = (pa.scalar(" " * size, texts.type) for size in (0, 8))
+    padded = Ragged.of_binary(pc.binary_join_element_wise(texts.fill_null(""), nothing, gap))
+    edges = np.flatnonzero(np.diff(_is_space(padded.values), prepend=True, append=False))
+    offsets = np.searchsorted(edges, padded.offsets) // 2
+    return Ragged(padded.values[edges[0] :], edges - edges[0]), offsets
+
+
 def number_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words, and each text as the numbers of its words among them."""
     words, offsets = split_words(texts)

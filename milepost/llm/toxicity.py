@@ -99,6 +99,9 @@ class _Margin:
     widths = {FAMILY: 2, 1: 6, 2: 2}
     outputs = "margin double"
 
+    def keys(self, texts: pa.Array) -> Keys:
+        return self.read(texts)[1]
+
     def read(self, texts: pa.Array) -> tuple[Ragged, Keys]:
         framed, keys = ending_keys(_symbols(texts), 2)
         return framed, {FAMILY: _stem_keys(framed.values), **keys}

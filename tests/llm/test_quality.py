@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from milepost.llm import alphabet
 from milepost.llm.alphabet import END, SHAPE_COUNT, SHAPE_MASK, word_symbols
+from milepost.llm.count_table import text_bytes
 from milepost.llm.language_model import discounts, perplexities, train_language_model
 from milepost.llm.limits import (
     BYTES_PER_LOOKUP,
@@ -19,6 +21,7 @@ from milepost.llm.limits import (
     PARCELS_PER_TASK,
 )
 from milepost.llm.quality import QualityRule, judge_quality, keep_quality
+from milepost.llm.text import split_words
 from tests.llm import corpus
 
 
@@ -101,6 +104,71 @@ def test_every_word_of_a_large_vocabulary_has_a_count_of_its_own(spark):
     assert all(row.perplexity != scored[0].perplexity for row in scored[1:])
 
 
+def test_a_shape_is_worked_out_once_to_train_and_once_to_score(spark, set_limit, monkeypatch):
+    set_limit(BYTES_PER_LOOKUP, 200)
+    set_limit(LOOKUP_PASSES, 1)
+    shaped, shapes = spark.sparkContext.accumulator(0), alphabet._shapes
+
+    def counted(words: pa.Array) -> np.ndarray:
+        shaped.add(len(words))
+        return shapes(words)
+
+    monkeypatch.setattr(alphabet, "_shapes", counted)
+    words = _random_strings(random.Random(25), 2000)
+    docs = corpus.documents(spark, [" ".join(words[n::40]) for n in range(40)])
+    model = train_language_model(docs, order=2)
+    assert shaped.value == len(words)
+    assert perplexities(docs, model).count() == 40
+    assert shaped.value == 2 * len(words)
+
+
+def test_lookup_passes_share_their_scans_and_score_as_one_pass_does(spark, set_limit):
+    rng, read = random.Random(26), spark.sparkContext.accumulator(0)
+    docs = corpus.documents(spark, [corpus.prose(rng, 100) for _ in range(60)])
+    model = train_language_model(docs, order=2)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = docs.mapInArrow(counted, docs.schema).selectExpr("struct(doc_id, 1 AS n) AS key", "text")
+    in_one_pass, one_pass_read = sorted(perplexities(rows, model).collect()), read.value
+    set_limit(BYTES_PER_LOOKUP, text_bytes(docs) // 8 // spark.sparkContext.defaultParallelism)
+    set_limit(LOOKUP_PASSES, 8)
+    read.value = 0
+    assert sorted(perplexities(rows, model).collect()) == in_one_pass
+    assert read.value == one_pass_read + 3 * len(in_one_pass)
+
+
+def test_words_end_at_every_kind_of_white_space_and_nowhere_else():
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = pa.array([f"{character}a{character}b" for character in characters])
+    assert np.array_equal(alphabet.word_keys(texts).offsets, split_words(texts)[1])
+    keys = alphabet.word_keys(pa.array(characters)).values.tolist()
+    assert len({*keys, *alphabet._SPECIAL.tolist()}) == len(keys) + len(alphabet._SPECIAL)
+
+
+def test_a_key_depends_on_every_byte_of_its_word_and_on_nothing_around_it():
+    words = {"a" * n + odd + "a" * m for n in range(27) for m in range(27) for odd in "ab\0é"}
+    words = sorted(words)
+    alone = alphabet.word_keys(pa.array(words)).values.tolist()
+    assert len(set(alone)) == len(words)
+    together = pa.array(["left out", "\u3000\n".join(words)], pa.large_string())[1:]
+    assert alphabet.word_keys(together).values.tolist() == alone
+
+
+def test_keys_and_symbols_count_repeats_within_each_text():
+    texts = pa.array(["a " * 11 + "b b a", "", None, " \n", "a a b"])
+    expected = [0, 1, 2, 3, 4, 5, 6, 7, 8, 8, 8, 11, 1, 0, 0, 1, 11]
+    for found in (alphabet.word_keys(texts), *alphabet.keys_and_symbols(texts)):
+        values = found.values.tolist()
+        assert found.sizes().tolist() == [14, 0, 0, 0, 3]
+        assert [values.index(value) for value in values] == expected
+    assert word_symbols(texts[1:4]).sizes().tolist() == [0, 0, 0]
+    assert len(word_symbols(texts[:0])) == 0
+
+
 def test_random_lower_case_strings_are_rejected(spark):
     rng = random.Random(20)
     texts = [corpus.prose(rng, 200) for _ in range(101)] + [" ".join(_random_strings(rng, 500))]
