@@ -11,6 +11,7 @@ from milepost.operators.crashes import (
     add_crash_datetime,
     case_changes,
     parse_crashes,
+    with_cases_replaced,
     with_release,
 )
 from milepost.operators.decoding import decode_alerts
@@ -120,7 +121,7 @@ def merge_crash_releases(spark: SparkSession, files: str, table: str, release_no
 def stored_releases(spark: SparkSession, table: str) -> dict[int, DataFrame]:
     """The crash table as it stood after each release, in order of release."""
     versions = VersionedTable(spark, table)
-    return {int(own.label): versions.rows_of(own) for own in versions.versions() if own.label}
+    return {int(own.label): versions.keyed_rows_of(own) for own in versions.versions() if own.label}
 
 
 def publish_crash_releases(
@@ -131,6 +132,8 @@ def publish_crash_releases(
     A version has each case's latest valid record up to its release. A run that fails leaves the
     last finished version current, and a rerun goes on from there. Releases are numbered as for
     ``merge_crash_releases``, and one that is stored is not read again. Returns the new ones.
+
+    Versions are stored in buckets of the case, so only a release's own records are shuffled.
     """
     lines = with_release(_release_lines(spark, files, release_no), otherwise=None)
     _require_releases(lines)
@@ -142,9 +145,9 @@ def publish_crash_releases(
     current = stored[max(stored)] if stored else None
     for release in news:
         records = parse_crashes(lines.where(F.col("release_no") == release)).valid
-        records = records if current is None else current.unionByName(records)
         latest = last_per_key(records, CASE_KEY, VERSION_ORDER)
-        current = write_version(latest, versions, label=str(release))
+        latest = latest if current is None else with_cases_replaced(current, latest)
+        current = write_version(latest, versions, label=str(release), keys=CASE_KEY)
     return news
 
 

@@ -182,6 +182,9 @@ class CountTable:
         """Store more counts. Those under one key add up, also with earlier ones."""
         self._stored.append(releasing_shuffles(self._dealt_again(self.by_shard(parcels), 1)))
 
+    def parcels(self, kind: int) -> DataFrame:
+        return self._stored.read().where(F.col("kind") == kind)
+
     def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
         """For each kind that has keys, the sum over all shards of its measure, a short vector."""
 

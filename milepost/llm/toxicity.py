@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.count_table import Counts, CountTable, Keys
 from milepost.llm.hashing import STEP, hash_strings, mix
+from milepost.llm.key_filter import KeyFilter, key_filter
 from milepost.llm.limits import LOOKUP_PASSES
 from milepost.llm.ngram_counts import FAMILY, Columns, Counting, count_ngrams, ending_keys
 from milepost.llm.ragged import Ragged
@@ -47,6 +48,9 @@ PSEUDO_COUNT = 0.5
 # A text is normalised as if it had this many more words, so that one word cannot sway a short one.
 LENGTH_PRIOR = 100
 
+# Few pairs keep any count. All that are known to have none are asked for under this one key.
+_ABSENT_PAIR = 0
+
 # Margins are counted in steps of this size to fit the score.
 _MARGIN_STEP = 0.001
 
@@ -88,7 +92,7 @@ class _Margin:
     """The toxic log-likelihood of a text less the ordinary one, per word.
 
     The arrays have a number for each class: its pairs, its distinct pairs, and how much of the
-    latter it keeps as words and as stems.
+    latter it keeps as words and as stems. ``stored_pairs`` passes every pair that has a count.
     """
 
     pairs: np.ndarray
@@ -96,6 +100,7 @@ class _Margin:
     kept_words: np.ndarray
     kept_stems: np.ndarray
     stems: float
+    stored_pairs: KeyFilter
     widths = {FAMILY: 2, 1: 6, 2: 2}
     outputs = "margin double"
 
@@ -104,6 +109,7 @@ class _Margin:
 
     def read(self, texts: pa.Array) -> tuple[Ragged, Keys]:
         framed, keys = ending_keys(_symbols(texts), 2)
+        keys[2] = np.where(self.stored_pairs.may_hold(keys[2]), keys[2], _ABSENT_PAIR)
         return framed, {FAMILY: _stem_keys(framed.values), **keys}
 
     def _word_chances(self, stem: Columns, word: Columns) -> np.ndarray:
@@ -163,7 +169,9 @@ def _estimate(examples: DataFrame) -> ToxicityModel:
     continuations, [stems] = np.split(table.totals({FAMILY: sizes}).get(FAMILY, np.zeros(3)), [2])
     measures = dict.fromkeys((1, FAMILY), lambda own: _kept(own.columns, continuations).sum(axis=1))
     kept = dict.fromkeys(measures, np.zeros(2)) | table.totals(measures)
-    return ToxicityModel(table, _Margin(pairs, continuations, kept[1], kept[FAMILY], stems))
+    stored_pairs = key_filter(table.parcels(2))
+    scorer = _Margin(pairs, continuations, kept[1], kept[FAMILY], stems, stored_pairs)
+    return ToxicityModel(table, scorer)
 
 
 def _fit_logistic(margins: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -54,6 +54,17 @@ def time_audit(crashes: DataFrame, last_year: int = LAST_DATED_YEAR) -> DataFram
     )
 
 
+def with_cases_replaced(cases: DataFrame, newer: DataFrame) -> DataFrame:
+    """All cases of two tables that have a row per case. Of one in both, the ``newer`` row."""
+    details = [name for name in cases.columns if name not in CASE_KEY]
+    old, new = (
+        table.select(*CASE_KEY, F.struct(*details).alias(side))
+        for side, table in (("old", cases), ("new", newer))
+    )
+    met = old.join(new, list(CASE_KEY), "full").withColumn("row", F.coalesce("new", "old"))
+    return met.select(*CASE_KEY, "row.*").select(*cases.columns)
+
+
 def case_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cases that are ``added``, ``restated`` or ``removed`` between two tables of them.
 

@@ -12,6 +12,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark's own limit.
+_MOST_BUCKETS = 100_000
+
+
+def shuffle_buckets(spark: SparkSession) -> int:
+    """As many buckets as a shuffle has partitions, so that rows grouped by the keys are placed."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return min(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS)
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -19,7 +28,7 @@ def _literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class BucketedFolder:
-    """The rows at ``path``. Each file holds one bucket's rows in the order of the ``keys``."""
+    """The rows at ``path``. Each file holds one bucket's rows, if ``ordered`` by the ``keys``."""
 
     spark: SparkSession
     path: str
@@ -27,15 +36,17 @@ class BucketedFolder:
     keys: Sequence[str]
     buckets: int
     options: Mapping[str, str] = field(default_factory=dict)
+    ordered: bool = True
 
     @contextmanager
     def _in_catalog(self) -> Iterator[str]:
         name, keys = f"milepost_{uuid.uuid4().hex}", ", ".join(f"`{key}`" for key in self.keys)
         options = {**self.options, "path": self.path}.items()
+        order = f"SORTED BY ({keys})" if self.ordered else ""
         self.spark.sql(
             f"""CREATE TABLE {name} ({self.schema.toNullable().toDDL()}) USING parquet
             OPTIONS ({", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options)})
-            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS"""
+            CLUSTERED BY ({keys}) {order} INTO {self.buckets} BUCKETS"""
         )
         try:
             yield name
@@ -53,6 +64,11 @@ class BucketedFolder:
             placed = rows.select(*self.schema.names).repartition(self.buckets, *self.keys)
             placed.write.insertInto(name, overwrite=True)
 
+    def overwrite_placed(self, rows: DataFrame) -> None:
+        """As :meth:`overwrite` without a shuffle, where each bucket's rows are in one task."""
+        with self._in_catalog() as name:
+            rows.select(*self.schema.names).write.insertInto(name, overwrite=True)
+
     def read(self) -> DataFrame:
         with self._in_catalog() as name:
             return self.spark.table(name)

@@ -23,6 +23,7 @@ from milepost.streaming.runtime import (
     for_each_batch,
     snapshot_stream,
     start,
+    with_join_defaults,
 )
 from milepost.streaming.thinning import distinct_rows
 from milepost.streaming.totals import RunningTotals
@@ -180,4 +181,4 @@ def pair_accidents_with_jams(
         .where("accident_uuid <> jam_uuid")
         .drop("slot", "share")
     )
-    return _append(pairs, table, checkpoint, every)
+    return _append(with_join_defaults(pairs), table, checkpoint, every)

@@ -31,13 +31,20 @@ from milepost.workspace import scratch_scope
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A join's state is one database per partition instead of four, and none reserves disk in advance.
+# Its rows are not counted for the progress report, since that takes a lookup before every write.
+_JOIN_STATE_DEFAULTS = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def _reader(spark: SparkSession) -> DataStreamReader:
     """By default Spark ignores a file that is a week older than the newest it has seen."""
@@ -60,6 +67,14 @@ def _with_state_defaults(stream: DataFrame) -> DataFrame:
     return with_defaults(stream, settings)
 
 
+def with_join_defaults(joined: DataFrame) -> DataFrame:
+    """A join of streams with lean RocksDB state. An existing checkpoint keeps its format."""
+    provider = joined.sparkSession.conf.get(_PROVIDER)
+    if provider != _STATE_DEFAULTS[_PROVIDER]:
+        return joined
+    return with_defaults(joined, _JOIN_STATE_DEFAULTS)
+
+
 def file_stream(spark: SparkSession, landing: str) -> DataFrame:
     """A listing's row for each file that arrives in a folder or a manifest. None is opened."""
     if is_manifest(landing):

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from milepost import files
 from milepost.limits import VERSIONS_KEPT
+from milepost.settings import NO_CHECKSUM_FILES
+from milepost.sinks.bucketed import BucketedFolder
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,8 @@ class Version:
     """A version lies in ``part`` of the folder ``slot``, and expires those before ``oldest``.
 
     One that ``awaits`` another table's commit counts only once that commit exists. One that
-    ``restores`` an earlier version shares its files.
+    ``restores`` an earlier version shares its files. One with ``buckets`` is stored by the hash
+    of its ``keys``.
     """
 
     number: int
@@ -36,6 +39,8 @@ class Version:
     label: str = ""
     awaits: str = ""
     restores: int | None = None
+    keys: Sequence[str] = ()
+    buckets: int = 0
 
 
 class VersionedTable:
@@ -93,6 +98,15 @@ class VersionedTable:
         columns = [*StructType.fromJson(json.loads(version.schema)), *more_columns]
         return self.spark.read.schema(StructType(columns)).parquet(self.folder_of(version))
 
+    def buckets_of(self, version: Version) -> BucketedFolder:
+        path, schema = self.folder_of(version), StructType.fromJson(json.loads(version.schema))
+        layout = schema, version.keys, version.buckets
+        return BucketedFolder(self.spark, path, *layout, NO_CHECKSUM_FILES, ordered=False)
+
+    def keyed_rows_of(self, version: Version) -> DataFrame:
+        """As :meth:`rows_of`, but a version in buckets is joined on its keys without a shuffle."""
+        return self.buckets_of(version).read() if version.buckets else self.rows_of(version)
+
     def folder_of(self, version: Version) -> str:
         return f"{self.root}/_versions/data{version.slot}/{version.part}".rstrip("/")
 

@@ -4,11 +4,16 @@ import math
 import random
 import string
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from milepost.limits import FILTER_WORDS
 from milepost.llm import toxicity
+from milepost.llm.key_filter import KeyFilter
 from milepost.llm.limits import BYTES_PER_LOOKUP, NGRAMS_PER_SHARD
 from milepost.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm import corpus
@@ -103,6 +108,27 @@ def test_margins_equal_the_plain_recursion(spark, set_limit):
     assert [row.margin for row in found] == pytest.approx(list(map(plain.margin, texts)), abs=1e-9)
 
 
+def test_pairs_without_a_count_are_not_asked_for(model):
+    rng = random.Random(18)
+    text = " ".join("".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(2000))
+    assert len(set(model.scorer.keys(pa.array([text]))[2])) < 100
+
+
+def test_a_crowded_filter_of_pairs_stays_small_and_changes_no_margin(spark, set_limit):
+    set_limit(FILTER_WORDS, 2)
+    rng = random.Random(19)
+    insults = [f"zork{ending} grumb{ending}" for ending in string.ascii_lowercase]
+    rows = [(corpus.prose(rng, 200), 0) for _ in range(60)] + [(None, 0)]
+    rows += [(_abusive(rng, 200, insults), 1) for _ in range(60)]
+    model = train_toxicity_model(spark.createDataFrame(rows, EXAMPLES))
+    assert len(model.scorer.stored_pairs.words) == 2
+
+    docs = corpus.documents(spark, [text for text, _ in rows[-20:]] + ["", " ", "zorka", "zorka"])
+    passes_all = replace(model.scorer, stored_pairs=KeyFilter(np.array([-1])))
+    expected = replace(model, scorer=passes_all).margins(docs)
+    assert sorted(model.margins(docs).collect()) == sorted(expected.collect())
+
+
 def test_rare_insults_of_a_broad_vocabulary_all_count(spark):
     rng = random.Random(17)
     insults = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(640)]

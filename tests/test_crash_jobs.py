@@ -8,8 +8,12 @@ from pyspark.errors import AnalysisException
 
 from milepost import files
 from milepost.jobs import crashes
+from milepost.operators.crashes import case_changes, parse_crashes
 from milepost.schemas.crashes import CRASH_COLUMNS
+from milepost.sinks.tables import write_version
+from milepost.sources.lines import read_lines
 from milepost.sources.tables import scan_table
+from milepost.versions import VersionedTable
 from tests.builders import CRASH_HEADER, column, crash_line, rows, write_files
 
 
@@ -97,3 +101,58 @@ def test_every_release_is_a_version_and_any_two_can_be_compared(spark, tmp_path,
     ]
     with pytest.raises(ValueError, match="older"):
         crashes.publish_crash_releases(spark, folder, table, release_no=3)
+
+
+def release_of(cases, **values) -> list[str]:
+    return [CRASH_HEADER, *[crash_line(st_case=case, **values) for case in cases]]
+
+
+def test_stored_versions_are_compared_without_a_shuffle(spark, tmp_path, capsys):
+    releases = {"release1/a.csv": release_of(range(40)), "release2/a.csv": release_of([7], day=2)}
+    table = str(tmp_path / "crashes")
+    crashes.publish_crash_releases(spark, write_files(tmp_path / "in", releases), table)
+    changes = case_changes(*crashes.stored_releases(spark, table).values())
+    changes.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows(changes, "st_case", "changed_fields") == [(7, ["day"])]
+
+
+def test_releases_with_repeated_cases_or_none_that_is_valid(spark, tmp_path):
+    releases = {
+        "release1/a.csv": [CRASH_HEADER, "", crash_line(st_case="")],
+        "release2/a.csv": release_of([1, 1, 2]) + [crash_line(st_case=2, fatals=2)],
+        "release3/a.csv": [],
+        "release4/a.csv": release_of([1], fatals=3) + [crash_line(st_case=2, year="")],
+        "release4/b.csv": release_of([1], fatals=4),
+    }
+    table = str(tmp_path / "crashes")
+    crashes.publish_crash_releases(spark, write_files(tmp_path / "in", releases), table)
+    stored = crashes.stored_releases(spark, table)
+    assert {release: rows(own, "st_case", "fatals") for release, own in stored.items()} == {
+        1: [],
+        2: [(1, 1), (2, 2)],
+        3: [(1, 1), (2, 2)],
+        4: [(1, 4), (2, 2)],
+    }
+    assert scan_table(spark, table, version=1).count() == 0
+
+
+def test_releases_build_on_versions_of_any_layout(spark, tmp_path):
+    table, setting = str(tmp_path / "crashes"), "spark.sql.shuffle.partitions"
+    folder = write_files(tmp_path / "in", {"release1/a.csv": release_of(range(60))})
+    versions, usual = VersionedTable(spark, table, keep=0), spark.conf.get(setting)
+    write_version(parse_crashes(read_lines(spark, folder)).valid, versions, label="1")
+    try:
+        for release, partitions in ((2, 3), (3, 5), (4, 2)):
+            spark.conf.set(setting, partitions)
+            restated = release_of(range(10 * release, 70), fatals=release)
+            write_files(tmp_path / "in", {f"release{release}/a.csv": restated})
+            crashes.publish_crash_releases(spark, folder, table)
+    finally:
+        spark.conf.set(setting, usual)
+    assert [own.buckets for own in versions.versions()] == [0, 3, 5, 5]
+    assert len(scan_table(spark, table).inputFiles()) == 5
+    expected = [(case, min(max(case // 10, 1), 4)) for case in range(70)]
+    assert rows(scan_table(spark, table), "st_case", "fatals") == expected
+    changes = crashes.compare_crash_versions(spark, table, 2, 4, str(tmp_path / "report"))
+    assert rows(changes, "st_case", "fatals") == expected[30:]

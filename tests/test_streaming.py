@@ -75,6 +75,43 @@ def test_late_snapshot_joins_two_episodes(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def pair_up(spark, folder: Path, alerts: list[dict]):
+    """Land a snapshot and catch up. Gives the last batch's join state, and all pairs so far."""
+    landing = add_part(folder / "landing.parquet", snapshot_table([snapshot(1, alerts)]))
+    table, checkpoint = str(folder / "pairs"), str(folder / "checkpoint")
+    stream = feed.pair_accidents_with_jams(spark, landing, table, checkpoint)
+    stream.awaitTermination()
+    [join] = [own for own in stream.lastProgress.stateOperators if "Join" in own.operatorName]
+    return join, rows(read_table(spark, table), "accident_uuid", "jam_uuid")
+
+
+def test_pairing_keeps_one_state_store_per_partition(spark, tmp_path):
+    jam = listed("j", type="jam")
+    odd = [None, listed(None), listed("b", street=None), listed("c", pub_millis=None), listed("j")]
+    join, pairs = pair_up(spark, tmp_path, [listed("a"), listed("a"), jam, jam, *odd])
+    assert pairs == [("a", "j")]
+    assert join.numStateStoreInstances == join.numShufflePartitions
+
+
+@pytest.mark.parametrize(
+    "key, value",
+    [
+        ("join.stateFormatVersion", "2"),
+        (
+            "stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+        ),
+    ],
+)
+def test_pairing_resumes_from_state_of_another_kind(spark, tmp_path, key, value):
+    spark.conf.set(f"spark.sql.streaming.{key}", value)
+    try:
+        assert pair_up(spark, tmp_path, [listed("a")])[1] == []
+    finally:
+        spark.conf.unset(f"spark.sql.streaming.{key}")
+    assert pair_up(spark, tmp_path, [listed("a"), listed("j", type="JAM")])[1] == [("a", "j")]
+
+
 def test_totals_carry_over_a_baseline_and_its_replay(spark, tmp_path, set_limit):
     set_limit(BATCHES_PER_BASELINE, 2)
     set_limit(BYTES_PER_BATCH, 1)
