crash_version_changes: shuffle each record as its line

Symptom: Publishing a crash release shuffles more bytes than it needs to pick each case's latest record.
Evidence: That aggregate carried all 52 typed fields, at eight bytes or more each before compression; stored versions are already compared without a shuffle.
Fix: Validate as before, pick the latest record as its line, and type the other fields after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 540 s, shuffle 1.87 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.69 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 218 -> 71 MB; at 6 GB of input CPU 1339 -> 1137 s, shuffle 11.20 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.85 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 537 -> 185 MB; with hot keys, at 1 GB of input CPU 504 -> 600 s, shuffle 1.87 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 71 MB.

@@ -10,6 +10,7 @@ from milepost.operators.crashes import (
     VERSION_ORDER,
     add_crash_datetime,
     case_changes,
+    latest_records,
     parse_crashes,
     with_cases_replaced,
     with_release,
@@ -144,8 +145,7 @@ def publish_crash_releases(
         raise ValueError(f"Release {news[0]} is older than release {max(stored)} of {table}.")
     current = stored[max(stored)] if stored else None
     for release in news:
-        records = parse_crashes(lines.where(F.col("release_no") == release)).valid
-        latest = last_per_key(records, CASE_KEY, VERSION_ORDER)
+        latest = latest_records(lines.where(F.col("release_no") == release))
         latest = latest if current is None else with_cases_replaced(current, latest)
         current = write_version(latest, versions, label=str(release), keys=CASE_KEY)
     return news

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.ordering import last_per_key
 from milepost.operators.statistics import describe, percent
-from milepost.operators.validation import Judged
+from milepost.operators.validation import Judged, typed_sql
 from milepost.schemas.crashes import CRASH_COLUMNS, CRASH_FIELDS
 from milepost.sources.delimited import parse_delimited
 from milepost.sources.lines import LINE_KEY
@@ -30,6 +30,22 @@ def parse_crashes(lines: DataFrame) -> Judged:
     return parse_delimited(with_release(lines), CRASH_FIELDS, first_line=2)
 
 
+def latest_records(lines: DataFrame) -> DataFrame:
+    """Each case's latest valid record among lines that have a ``release_no``.
+
+    A record is shuffled as its line, since a shuffled row spends eight bytes on every typed field.
+    """
+    origin = lines.drop("line").columns
+    valid = parse_crashes(lines.withColumn("_line", F.col("line"))).valid
+    latest = last_per_key(valid.select(*origin, *CASE_KEY, "_line"), CASE_KEY, VERSION_ORDER)
+    # The keys are not typed again, so that a join on them needs no further shuffle.
+    fields = [
+        name if name in CASE_KEY else typed_sql(f"get(_values, {place})", field)
+        for place, (name, field) in enumerate(zip(CRASH_COLUMNS, CRASH_FIELDS))
+    ]
+    return latest.withColumn("_values", F.split("_line", ",")).selectExpr(*origin, *fields)
+
+
 def crash_clock() -> Column:
     """The crash's local date and time; null if no such time exists, as with hour 24 or 99."""
     return F.try_make_timestamp_ntz("year", "month", "day", "hour", "minute", F.lit(0))

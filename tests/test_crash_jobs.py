@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from milepost import files
 from milepost.jobs import crashes
-from milepost.operators.crashes import case_changes, parse_crashes
+from milepost.operators.crashes import case_changes, latest_records, parse_crashes
 from milepost.schemas.crashes import CRASH_COLUMNS
 from milepost.sinks.tables import write_version
 from milepost.sources.lines import read_lines
@@ -117,6 +117,21 @@ def test_stored_versions_are_compared_without_a_shuffle(spark, tmp_path, capsys)
     assert rows(changes, "st_case", "changed_fields") == [(7, ["day"])]
 
 
+def test_latest_records_are_typed_after_the_shuffle(spark, capsys):
+    # Made-up lines: a case that is restated twice alike, and damaged records.
+    restated = (3, crash_line(fatals=2))
+    damaged = enumerate([None, "", "cut,", crash_line(st_case=""), crash_line(fatals="x")], 4)
+    given = [(1, "a.csv", *own) for own in [(2, crash_line()), restated, restated, *damaged]]
+    lines = spark.createDataFrame(given, ["release_no", "file_path", "line_no", "line"])
+    latest, expected = latest_records(lines), parse_crashes(lines).valid.where("line_no = 3")
+    latest.explain()
+    plan = capsys.readouterr().out.splitlines()
+    [shuffled] = [step for step in plan if "partial_max_by" in step]
+    assert "_line" in shuffled and "state" not in shuffled
+    assert latest.dtypes == expected.dtypes
+    assert latest.collect() == expected.collect()[:1]
+
+
 def test_releases_with_repeated_cases_or_none_that_is_valid(spark, tmp_path):
     releases = {
         "release1/a.csv": [CRASH_HEADER, "", crash_line(st_case="")],
